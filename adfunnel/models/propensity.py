@@ -8,8 +8,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +17,10 @@ from adfunnel.functions.scalars import total
 from adfunnel.session import materialize
 from adfunnel.sources.schemas import VISIT_KEY
 
-CATEGORICAL_FEATURES = ("campaign_code", "channel_code")
-NUMERIC_FEATURES = ("viewed", "view_level", "saved", "touch_level")
-# Names are hashed into this many codes, so the model's size is fixed and unseen names need no care.
-HASH_CODES = 1 << 13
+NUMERIC_FEATURES = ("searched", "viewed", "view_level", "saved", "touch_level")
+SEARCH_CHANNEL = "Paid Search"
+# Campaign names are hashed into this many codes, so the model's size doesn't grow with them.
+CAMPAIGN_CODES = 1 << 12
 # Precision of the normal prior on the coefficients: small campaigns stay close to the average.
 PRIOR_PRECISION = 20.0
 # Scores keep this distance from 0 and 1, and are this finely ranked for the area under the curve.
@@ -40,14 +39,14 @@ def visit_features(visits: DataFrame) -> DataFrame:
     """One row per visit, pooling its rows. Lead counts feed only the label `has_lead`, never a feature."""
 
     def level(count: Column) -> Column:
-        return F.round(F.log1p(F.greatest(count, F.lit(0))), 1)
+        return F.rint(4 * F.log1p(F.greatest(count, F.lit(0)))) / 4
 
     views = total("adview_count")
-    codes = {f"{name}_code": F.pmod(F.hash(name), F.lit(HASH_CODES)) for name in ("campaign", "channel")}
-    touches = visits.dropna(subset=list(VISIT_KEY)).withColumns(codes).select("*", F.inline_outer("touches"))
+    touches = visits.dropna(subset=list(VISIT_KEY)).select("*", F.inline_outer("touches"))
     return touches.groupBy(*VISIT_KEY).agg(
         (F.max("lead_count") > 0).eqNullSafe(True).alias("has_lead"),
-        *(F.min(code).alias(code) for code in codes),
+        F.min(F.pmod(F.hash("campaign"), F.lit(CAMPAIGN_CODES))).alias("campaign_code"),
+        F.bool_or(F.col("channel") == SEARCH_CHANNEL).cast("double").alias("searched"),
         (views > 0).cast("double").alias("viewed"),
         level(views).alias("view_level"),
         (total("save_count") > 0).cast("double").alias("saved"),
@@ -62,30 +61,35 @@ def train(features: DataFrame) -> PipelineModel:
     don't grow with the traffic. Half a visit of each outcome is the intercept's prior, which keeps the
     fit finite even if the training visits have only one outcome.
     """
-    inputs = [*CATEGORICAL_FEATURES, *NUMERIC_FEATURES]
+    inputs = ["campaign_code", *NUMERIC_FEATURES]
     merged = features.groupBy(*inputs, F.col("has_lead").cast("double").alias("label"))
     merged = merged.agg(F.count("*").cast("double").alias("weight"))
-    prior = small_table(
-        features.sparkSession,
-        [(*(0 for _ in inputs), label, 0.5) for label in (0.0, 1.0)],
-        merged.schema.toNullable().toDDL(),
-    )
+    half_visits = [(*(0 for _ in inputs), label, 0.5) for label in (0.0, 1.0)]
+    prior = small_table(features.sparkSession, half_visits, merged.schema.toNullable().toDDL())
     examples = materialize(merged.unionByName(prior).orderBy(*merged.columns))
-    weight = examples.agg(F.sum("weight")).first()[0]
-    hasher = FeatureHasher(
-        inputCols=inputs, categoricalCols=list(CATEGORICAL_FEATURES), numFeatures=2 * HASH_CODES, outputCol="features"
-    )
-    regression = LogisticRegression(
-        weightCol="weight", regParam=PRIOR_PRECISION / weight, standardization=False, maxIter=40, tol=1e-5
-    )
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    penalty = PRIOR_PRECISION / examples.agg(F.sum("weight")).first()[0]
+    stages = [
+        OneHotEncoder(inputCol="campaign_code", outputCol="campaign_vector", handleInvalid="keep"),
+        VectorAssembler(inputCols=[*NUMERIC_FEATURES, "campaign_vector"], outputCol="features"),
+        LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=30, tol=1e-4),
+    ]
+    return Pipeline(stages=stages).fit(examples)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Each visit's predicted chance of a lead, strictly between 0 and 1."""
+    """Each visit's predicted chance of a lead, strictly between 0 and 1.
+
+    This equals the model's own `transform`, but as plain arithmetic it builds no vector for each visit.
+    """
+    regression = model.stages[-1]
+    weights = regression.coefficients.toArray().tolist()
+    by_code = enumerate(weights[len(NUMERIC_FEATURES) :])
+    effects = small_table(features.sparkSession, by_code, "campaign_code int, effect double")
+    numeric = sum(F.col(name) * weight for name, weight in zip(NUMERIC_FEATURES, weights))
+    log_odds = numeric + F.coalesce("effect", F.lit(0.0)) + regression.intercept
     margin = 10.0**-SCORE_PLACES
-    chance = F.greatest(F.lit(margin), F.least(F.lit(1 - margin), vector_to_array(F.col("probability"))[1]))
-    return model.transform(features).select(*VISIT_KEY, "has_lead", chance.alias("score"))
+    chance = F.greatest(F.lit(margin), F.least(F.lit(1 - margin), 1 / (1 + F.exp(-log_odds))))
+    return features.join(effects, "campaign_code", "left").select(*VISIT_KEY, "has_lead", chance.alias("score"))
 
 
 def evaluate(scored: DataFrame) -> Quality:

@@ -114,7 +114,7 @@ def rolling_history(touches: DataFrame, as_of_dates: DateRange, rules: FunnelRul
     )
 
     # One row per day at most, so the window stays small even for a client with a third of all visits.
-    earlier = Window.partitionBy(*CELL, "client_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("client_id", *CELL).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
 
     def counts_from(step: str) -> Column:
         previous = F.max(F.when(F.col(step), F.col("date"))).over(earlier)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from adfunnel.functions.dates import DateRange
 from adfunnel.operators.funnel import Grain, Timeframe, count_grains, fill_grid, rank_campaigns, sizeable_campaigns
 from adfunnel.operators.spend import spend_per_period
 from adfunnel.operators.traffic import attributed_touches, keep_verticals, reported_touches
+from adfunnel.session import materialize, run_concurrently
 from adfunnel.sources.warehouse import Sources
 
 
@@ -40,29 +42,32 @@ def count_datasets(
     sources: Sources,
     summaries: Sequence[Timeframe] = (),
     campaigns: Sequence[Timeframe] = (),
+    spend: Sequence[Timeframe] = (),
     rules: FunnelRules = FUNNEL,
 ) -> dict[Timeframe, Dataset]:
-    """Count the wanted summaries and campaign funnels in one scan of the visits, and add the spend.
+    """Compute and materialize each part for the timeframes named, with one scan of the visits for all.
 
     The counts still cover every vertical and have no zero cells, which is what the gates look at.
     """
     grains = [Grain(timeframe) for timeframe in summaries] + [Grain(timeframe, True) for timeframe in campaigns]
-    counts = count_grains(read_attributed_touches(sources, rules), grains)
+    actions = [partial(count_grains, read_attributed_touches(sources, rules), grains)]
+    actions += [partial(materialize, spend_per_period(sources.read("spend"), timeframe)) for timeframe in spend]
+    funnels, *costs = run_concurrently(sources.spark, actions)
 
     def dataset(timeframe: Timeframe) -> Dataset:
-        by_campaign = counts.get(Grain(timeframe, True))
+        by_campaign = funnels.get(Grain(timeframe, True))
         return Dataset(
-            summary=counts.get(Grain(timeframe)),
+            summary=funnels.get(Grain(timeframe)),
             campaigns=None if by_campaign is None else sizeable_campaigns(by_campaign, rules.min_campaign_users),
-            spend=spend_per_period(sources.read("spend"), timeframe),
+            spend=dict(zip(spend, costs)).get(timeframe),
         )
 
-    return {timeframe: dataset(timeframe) for timeframe in {*summaries, *campaigns}}
+    return {timeframe: dataset(timeframe) for timeframe in {*summaries, *campaigns, *spend}}
 
 
 def count_dataset(sources: Sources, timeframe: Timeframe, rules: FunnelRules = FUNNEL) -> Dataset:
     """All three parts of one timeframe's dataset."""
-    return count_datasets(sources, [timeframe], [timeframe], rules)[timeframe]
+    return count_datasets(sources, [timeframe], [timeframe], [timeframe], rules)[timeframe]
 
 
 def reported(counted: Dataset, timeframe: Timeframe, rules: FunnelRules = FUNNEL) -> Dataset:

@@ -16,7 +16,7 @@ from adfunnel.operators.traffic import keep_verticals
 from adfunnel.plans.datasets import count_dataset
 from adfunnel.plans.outcome import Outcome, gate_counts
 from adfunnel.plans.tables import MONTHLY_TABLES
-from adfunnel.session import materialize, run_concurrently
+from adfunnel.session import run_concurrently
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
 
@@ -52,7 +52,7 @@ def _recompute(
         fresh = Dataset(
             summary=fill_grid(counted.summary, rules, ["month"]),
             campaigns=rank_campaigns(keep_verticals(counted.campaigns, rules.verticals), ["month"]),
-            spend=materialize(counted.spend),
+            spend=counted.spend,
         )
         write_months(store, fresh, passed)
     return outcomes

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -15,7 +16,7 @@ from adfunnel.documents.layout import LIVE
 from adfunnel.functions.dates import DateRange, month_of
 from adfunnel.functions.frames import union_all
 from adfunnel.operators import campaigns, diagnosis, goals, health, networks, trends
-from adfunnel.operators.funnel import CELL, Timeframe
+from adfunnel.operators.funnel import CELL, Timeframe, fill_grid
 from adfunnel.operators.periods import ROLLING, YEAR_TO_DATE, year_to_date
 from adfunnel.plans import datasets
 from adfunnel.plans.daily import read_daily
@@ -63,15 +64,16 @@ class Review:
         cls,
         sources: Sources,
         as_of: date,
-        summaries: tuple[Timeframe, ...] = (),
-        campaigns: tuple[Timeframe, ...] = (),
+        summaries: Sequence[Timeframe] = (),
+        campaigns: Sequence[Timeframe] = (),
+        spend: Sequence[Timeframe] = (),
         previous_live: Dataset | None = None,
         rules: ReviewRules = REVIEW,
         funnel_rules: FunnelRules = FUNNEL,
     ) -> Review:
-        """Review fresh counts of just the named summaries and campaign funnels, from one scan."""
+        """Review fresh counts of just the parts and timeframes named, from one scan of the visits."""
         by_unit = {}
-        for timeframe, counted in datasets.count_datasets(sources, summaries, campaigns, funnel_rules).items():
+        for timeframe, counted in datasets.count_datasets(sources, summaries, campaigns, spend, funnel_rules).items():
             if timeframe.unit is None and previous_live is not None:
                 counted = carry_saves(counted, previous_live, funnel_rules)
             by_unit[timeframe.unit] = datasets.reported(counted, timeframe, funnel_rules)
@@ -84,7 +86,10 @@ class Review:
         periods = [] if live is None else [live.withColumn("period", F.lit(ROLLING))]
         if monthly is not None:
             blended = year_to_date(monthly, self.as_of, _PART_KEYS[part])
-            periods += [monthly.withColumnRenamed("month", "period"), blended.withColumn("period", F.lit(YEAR_TO_DATE))]
+            if part == "summary":
+                blended = fill_grid(blended, self.funnel_rules)
+            periods.append(monthly.withColumnRenamed("month", "period"))
+            periods.append(blended.withColumn("period", F.lit(YEAR_TO_DATE)))
         return union_all(periods)
 
     @cached_property

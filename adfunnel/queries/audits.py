@@ -51,7 +51,7 @@ def check_row_counts(spark: SparkSession, location: str, as_of: date = REPORT_DA
     """How each refresh gate would decide, without writing anything."""
     sources = Sources(spark, location)
     rolling, month = timeframes = datasets.rolling_timeframe(as_of), Timeframe(DateRange.month_to_date(as_of), "month")
-    counted = datasets.count_datasets(sources, timeframes, timeframes)
+    counted = datasets.count_datasets(sources, summaries=timeframes, campaigns=timeframes, spend=[rolling])
     tables = {
         LIVE: gated_parts(counted[rolling]),
         MONTHLY: gated_parts(counted[month]),

@@ -27,9 +27,10 @@ def _imported(spark: SparkSession, location: str, kind: str) -> DataFrame:
     return Dataset(*(tables.get(section) for section in SECTIONS)).stacked()
 
 
-def _live_with_saves(spark: SparkSession, location: str, as_of: date) -> Dataset:
+def _live_with_saves(spark: SparkSession, location: str, as_of: date, with_spend: bool) -> Dataset:
     timeframe = datasets.rolling_timeframe(as_of)
-    counted = datasets.count_dataset(Sources(spark, location), timeframe)
+    spend = [timeframe] if with_spend else []
+    counted = datasets.count_datasets(Sources(spark, location), [timeframe], [timeframe], spend)[timeframe]
     previous = archive.latest_dataset(_archive(spark, location), LIVE)
     return datasets.reported(live.carry_saves(counted, previous), timeframe)
 
@@ -64,15 +65,15 @@ def refresh_report(spark: SparkSession, location: str) -> DataFrame:
 
 def carry_saves(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Fresh rolling user counts, with the saves of the newest archived live document."""
-    funnels = _live_with_saves(spark, location, as_of)._replace(spend=None).stacked()
+    funnels = _live_with_saves(spark, location, as_of, with_spend=False).stacked()
     return funnels.select("section", "vertical", "channel", "campaign", "users", "save_users")
 
 
 def export_live_snapshot(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Write the rolling dataset as the live document."""
     path = archive.document_path(Store.scratch(spark), LIVE)
-    dataset = datasets.ranked(_live_with_saves(spark, location, as_of), datasets.rolling_timeframe(as_of))
-    exporting.export_live(dataset, path, as_of)
+    dataset = _live_with_saves(spark, location, as_of, with_spend=True)
+    exporting.export_live(datasets.ranked(dataset, datasets.rolling_timeframe(as_of)), path, as_of)
     return read_scalars(spark, path)
 
 
@@ -87,7 +88,7 @@ def export_monthly_snapshot(spark: SparkSession, location: str, as_of: date = RE
 def export_daily_snapshot(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Write the daily history as the day-keyed document."""
     path, timeframe = archive.document_path(Store.scratch(spark), DAILY), datasets.daily_timeframe(as_of)
-    counted = datasets.count_datasets(Sources(spark, location), summaries=[timeframe])[timeframe]
+    counted = datasets.count_datasets(Sources(spark, location), summaries=[timeframe], spend=[timeframe])[timeframe]
     exporting.export_daily(datasets.reported(counted, timeframe), path, as_of)
     return read_scalars(spark, path)
 

@@ -62,7 +62,8 @@ def recount_save_users(spark: SparkSession, location: str, as_of: date = REPORT_
     """The true number of people who saved an ad in the rolling window, per cell and sizeable campaign."""
     sources, timeframe = Sources(spark, location), datasets.rolling_timeframe(as_of)
     saves_only = sources.overriding(visits=sources.visits(["category_id", "save_count"]))
-    return datasets.reported(datasets.count_dataset(saves_only, timeframe), timeframe)._replace(spend=None).stacked()
+    counted = datasets.count_datasets(saves_only, summaries=[timeframe], campaigns=[timeframe])[timeframe]
+    return datasets.reported(counted, timeframe).stacked()
 
 
 def rolling_spend(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:

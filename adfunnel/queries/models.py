@@ -74,7 +74,8 @@ def forecast_daily_leads(
 
 def learn_root_causes(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The learned cause of every monthly swing, beside the `rule_cause` that the decision tree gives."""
-    review = Review.from_sources(Sources(spark, location), as_of, campaigns=(monthly_timeframe(as_of),))
+    months = [monthly_timeframe(as_of)]
+    review = Review.from_sources(Sources(spark, location), as_of, campaigns=months, spend=months)
     key = ["month", "vertical", "campaign"]
     rated = rate_against_goals(review.swings.withColumn("period", F.col("month")), review.goals)
     rule_cause = likely_cause(F.col("cr_rating") == "red").alias("rule_cause")

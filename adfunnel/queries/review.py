@@ -1,6 +1,7 @@
 """The campaign review, panel by panel. Each report counts only the funnels that it needs."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from adfunnel.plans.review import Review, in_period
 from adfunnel.plans.segments import refresh_segments
 from adfunnel.plans.tables import SEGMENTS
 from adfunnel.queries import REPORT_DATE
+from adfunnel.session import run_concurrently
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
 
@@ -29,15 +31,23 @@ def _rolling_and_monthly(as_of: date) -> tuple[Timeframe, Timeframe]:
     return rolling_timeframe(as_of), monthly_timeframe(as_of)
 
 
-def _campaign_review(spark: SparkSession, location: str, as_of: date) -> Review:
+def _traffic_review(spark: SparkSession, location: str, as_of: date) -> Review:
     return Review.from_sources(Sources(spark, location), as_of, campaigns=_rolling_and_monthly(as_of))
 
 
+def _cost_review(spark: SparkSession, location: str, as_of: date, *timeframes: Timeframe) -> Review:
+    timeframes = timeframes or _rolling_and_monthly(as_of)
+    return Review.from_sources(Sources(spark, location), as_of, campaigns=timeframes, spend=timeframes)
+
+
+def _full_review(spark: SparkSession, location: str, as_of: date, timeframe: Timeframe) -> Review:
+    return Review.from_sources(Sources(spark, location), as_of, [timeframe], [timeframe], [timeframe])
+
+
 def _recent_review(spark: SparkSession, location: str, as_of: date) -> Review:
     """Diagnoses look at the rolling window, this month and the one before, so no other dates are read."""
     since = max((as_of - timedelta(days=as_of.day)).replace(day=1), FUNNEL.history_start)
-    timeframes = rolling_timeframe(as_of), Timeframe(DateRange(since, as_of), "month")
-    return Review.from_sources(Sources(spark, location), as_of, campaigns=timeframes)
+    return _cost_review(spark, location, as_of, rolling_timeframe(as_of), Timeframe(DateRange(since, as_of), "month"))
 
 
 def _sheet(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -46,26 +56,25 @@ def _sheet(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 def year_to_date(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """This year's monthly summary, campaign and spend rows, added up."""
-    months = (monthly_timeframe(as_of),)
-    review = Review.from_sources(Sources(spark, location), as_of, months, months)
+    review = _full_review(spark, location, as_of, monthly_timeframe(as_of))
     return Dataset(*(in_period(review.by_period(part), YEAR_TO_DATE) for part in Dataset._fields)).stacked()
 
 
 def campaign_vertical_share(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The share of each campaign's users in each vertical, with a warning where it inflates the cost."""
-    shares = campaigns.vertical_share(campaigns.merge_channels(_campaign_review(spark, location, as_of).campaigns))
+    shares = campaigns.vertical_share(campaigns.merge_channels(_traffic_review(spark, location, as_of).campaigns))
     return shares.select("period", "vertical", "campaign", "users", "vertical_share", "inflated_cpl")
 
 
 def active_campaigns(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The campaign rows worth reviewing in each period."""
-    return _campaign_review(spark, location, as_of).active.select(*ROW_KEY, *MEASURES, "vertical_share")
+    return _traffic_review(spark, location, as_of).active.select(*ROW_KEY, *MEASURES, "vertical_share")
 
 
 def campaign_efficiency(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Spend, conversion rate and cost per lead of the active campaigns."""
     figures = ["users", "lead_users", "total_leads", "spend", "cr", "cpl", "reported_cpl"]
-    return _campaign_review(spark, location, as_of).efficiency.select(*ROW_KEY, *figures)
+    return _cost_review(spark, location, as_of).efficiency.select(*ROW_KEY, *figures)
 
 
 def campaign_table(
@@ -78,38 +87,39 @@ def campaign_table(
     ascending: bool = True,
 ) -> DataFrame:
     """The active campaigns that match a search, in sorted order; by default the cheapest PMax ones first."""
-    efficiency = _campaign_review(spark, location, as_of).efficiency
+    efficiency = _cost_review(spark, location, as_of).efficiency
     return campaigns.campaign_table(efficiency, search, channel, sort, ascending)
 
 
 def network_split(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The active campaigns rolled up to ad networks."""
-    return _campaign_review(spark, location, as_of).networks()
+    return _cost_review(spark, location, as_of).networks()
 
 
 def overview_kpis(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The six headline figures per period and vertical."""
     sources, timeframes = Sources(spark, location), _rolling_and_monthly(as_of)
     previous = latest_dataset(sources.read("stored_snapshots"), LIVE)
-    return Review.from_sources(sources, as_of, timeframes, timeframes, previous).cards()
+    return Review.from_sources(sources, as_of, timeframes, timeframes, timeframes, previous).cards()
 
 
 def monthly_trend(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Conversion rate and cost per lead by month and vertical, beside their goals."""
-    months = (monthly_timeframe(as_of),)
-    return Review.from_sources(Sources(spark, location), as_of, months, months).monthly_trend()
+    return _full_review(spark, location, as_of, monthly_timeframe(as_of)).monthly_trend()
 
 
 def daily_trend(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Conversion rate and cost per lead by day and vertical, for the year to date."""
     days, months = daily_timeframe(as_of), monthly_timeframe(as_of)
-    return Review.from_sources(Sources(spark, location), as_of, (days,), (months,)).daily_trend()
+    review = Review.from_sources(Sources(spark, location), as_of, summaries=[days], campaigns=[months], spend=[days])
+    return review.daily_trend()
 
 
 def cost_per_user(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The four cost-per-user metrics by month and vertical, against their goals."""
     days, months = daily_timeframe(as_of), monthly_timeframe(as_of)
-    return Review.from_sources(Sources(spark, location), as_of, (days, months), (months,)).cost_per_user()
+    review = Review.from_sources(Sources(spark, location), as_of, [days, months], campaigns=[months], spend=[months])
+    return review.cost_per_user()
 
 
 def goals_from_plan(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -129,18 +139,17 @@ def reconcile_goals(spark: SparkSession, location: str, as_of: date = REPORT_DAT
 
 def rate_campaigns(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Each active campaign's conversion rate and cost per lead, coloured against its vertical's goals."""
-    return _campaign_review(spark, location, as_of).rated
+    return _cost_review(spark, location, as_of).rated
 
 
 def goal_gap(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """How far each vertical's rolling conversion rate and cost per lead are from goal."""
-    rolling = (rolling_timeframe(as_of),)
-    return Review.from_sources(Sources(spark, location), as_of, rolling, rolling).goal_gap()
+    return _full_review(spark, location, as_of, rolling_timeframe(as_of)).goal_gap()
 
 
 def month_over_month(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Each active campaign's change on the month before, classed good, ok or bad."""
-    return Review.from_sources(Sources(spark, location), as_of, campaigns=(monthly_timeframe(as_of),)).swings
+    return _cost_review(spark, location, as_of, monthly_timeframe(as_of)).swings
 
 
 def diagnose_campaigns(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -174,8 +183,9 @@ def supply_demand_health(spark: SparkSession, location: str, as_of: date = REPOR
 def publish_dashboard(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Count all datasets afresh, write every panel and return the manifest."""
     sources, store = Sources(spark, location).pinned(), Store.scratch(spark)
-    timeframes = _rolling_and_monthly(as_of)
+    by_campaign = _rolling_and_monthly(as_of)
+    timeframes = (*by_campaign, daily_timeframe(as_of))
     previous = latest_dataset(sources.read("stored_snapshots"), LIVE)
-    review = Review.from_sources(sources, as_of, (*timeframes, daily_timeframe(as_of)), timeframes, previous)
-    refresh_segments(sources, store)
+    count = partial(Review.from_sources, sources, as_of, timeframes, by_campaign, timeframes, previous)
+    review, _ = run_concurrently(spark, [count, partial(refresh_segments, sources, store)])
     return dashboard.publish_dashboard(review, store.read(SEGMENTS), store)

@@ -11,34 +11,36 @@ from adfunnel.queries import REPORT_DATE
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
 from adfunnel.streaming import daily_funnel, daily_spend, lead_attribution, monthly_campaigns
-from adfunnel.streaming.runner import StreamingJob, replay
-
-
-def _replayed(spark: SparkSession, location: str, job: StreamingJob, *tables: str) -> Store:
-    store = Store.scratch(spark)
-    replay(job, Sources(spark, location), store, tables)
-    return store
+from adfunnel.streaming.runner import replay
 
 
 def stream_daily_funnel(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The exact funnel of every day that has closed, after two days of allowed lateness."""
+    sources, store = Sources(spark, location), Store.scratch(spark)
     job = partial(daily_funnel.stream_daily_funnel, dates=DateRange(FUNNEL.history_start, as_of))
-    return _replayed(spark, location, job, "visits").read(daily_funnel.CLOSED_DAYS)
+    replay(job, {"visits": sources.visits().drop("visit_id", "campaign")}, sources, store)
+    return store.read(daily_funnel.CLOSED_DAYS)
 
 
 def stream_monthly_campaigns(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The monthly funnel of each sizeable campaign, kept current batch by batch."""
+    sources, store = Sources(spark, location), Store.scratch(spark)
     job = partial(monthly_campaigns.stream_monthly_campaigns, dates=DateRange(FUNNEL.history_start, as_of))
-    return monthly_campaigns.read_monthly_campaigns(_replayed(spark, location, job, "visits"))
+    replay(job, {"visits": sources.visits().drop("visit_id")}, sources, store)
+    return monthly_campaigns.read_monthly_campaigns(store)
 
 
 def stream_daily_spend(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Net spend per day and campaign, kept current as costs and refunds arrive."""
+    sources, store = Sources(spark, location), Store.scratch(spark)
     job = partial(daily_spend.stream_daily_spend, dates=DateRange(FUNNEL.history_start, as_of))
-    return daily_spend.read_daily_spend(_replayed(spark, location, job, "spend"))
+    replay(job, {"spend": sources.read("spend")}, sources, store)
+    return daily_spend.read_daily_spend(store)
 
 
 def stream_lead_attribution(spark: SparkSession, location: str) -> DataFrame:
     """Paid property leads per day and listing, matched to their visits as both arrive."""
-    store = _replayed(spark, location, lead_attribution.stream_lead_attribution, "leads", "visits")
+    sources, store = Sources(spark, location), Store.scratch(spark)
+    events = {"leads": sources.read("leads"), "visits": sources.visits().drop("campaign", "touches")}
+    replay(lead_attribution.stream_lead_attribution, events, sources, store)
     return lead_attribution.read_daily_ad_leads(store)

@@ -46,16 +46,25 @@ class Files:
 
         The executors write parts in parallel; those are then chained through a fixed-size buffer.
         """
-        parts_folder = scratch_folder(self._spark, "parts")
-        lines.write.text(parts_folder, compression="none")
-        system, folder = self._resolve(parts_folder)
-        names = [entry.getPath().getName() for entry in system.listStatus(folder)]
-        parts = sorted((int(name.split("-")[1]), name) for name in names if name.startswith("part-"))
-        with self._replacing(path) as stream:
-            for _, name in parts:
-                with closing(system.open(self._hadoop.fs.Path(folder, name))) as part:
-                    self._hadoop.io.IOUtils.copyBytes(part, stream, COPY_BUFFER_BYTES)
-        system.delete(folder, True)
+        with self.temporary_folder("parts") as parts_folder:
+            lines.write.text(parts_folder, compression="none")
+            system, folder = self._resolve(parts_folder)
+            names = [entry.getPath().getName() for entry in system.listStatus(folder)]
+            parts = sorted((int(name.split("-")[1]), name) for name in names if name.startswith("part-"))
+            with self._replacing(path) as stream:
+                for _, name in parts:
+                    with closing(system.open(self._hadoop.fs.Path(folder, name))) as part:
+                        self._hadoop.io.IOUtils.copyBytes(part, stream, COPY_BUFFER_BYTES)
+
+    @contextmanager
+    def temporary_folder(self, purpose: str) -> Iterator[str]:
+        """A new path in the shared folder, which is removed again on exit."""
+        path = scratch_folder(self._spark, purpose)
+        system, folder = self._resolve(path)
+        try:
+            yield path
+        finally:
+            system.delete(folder, True)
 
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         target = self._hadoop.fs.Path(path)

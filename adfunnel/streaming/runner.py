@@ -6,39 +6,43 @@ import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adfunnel.functions.frames import union_all
-from adfunnel.session import run_concurrently, scratch_folder
+from adfunnel.session import run_concurrently
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
 
-# State has an entry per client or event, so it belongs on disk rather than on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+STATE_STORE = "spark.sql.streaming.stateStore"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A replay of at most this many events keeps its state on the heap.
+HEAP_STATE_ROWS = 1_000_000
 # Rows of one delivery that a state partition should get.
-FEWEST_PARTITION_ROWS, MOST_PARTITION_ROWS = 50_000, 5_000_000
+FEWEST_PARTITION_ROWS, MOST_PARTITION_ROWS = 30_000, 5_000_000
 
 
 @dataclass(frozen=True)
 class StreamOptions:
     """How a job runs. Without an `interval` it handles what has arrived and stops, to be resumed later.
 
-    `state_partitions` defaults to the session's shuffle partitions and is fixed by the first run.
+    State has an entry per client or event, so by default it is kept on disk, in as many partitions as the
+    session's shuffles have. Both choices are fixed by a job's first run.
     """
 
     interval: str | None = None
+    state_on_disk: bool = True
     state_partitions: int | None = None
 
+    @classmethod
+    def sized_for(cls, rows: int, deliveries: int, cores: int) -> StreamOptions:
+        """Every state partition costs a commit per batch, so use no more than the rows justify."""
+        fewest, most = (math.ceil(rows / deliveries / size) for size in (MOST_PARTITION_ROWS, FEWEST_PARTITION_ROWS))
+        return cls(state_on_disk=rows > HEAP_STATE_ROWS, state_partitions=max(1, fewest, min(cores, most)))
+
 
 CATCH_UP = StreamOptions()
 StreamingJob = Callable[..., StreamingQuery]
@@ -51,7 +55,13 @@ def start(writer: DataStreamWriter, store: Store, job: str, options: StreamOptio
     settings that the session has chosen itself are respected.
     """
     conf = store.spark.conf
-    settings = {key: conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+    on_disk = {
+        f"{STATE_STORE}.providerClass": ROCKSDB,
+        f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        # Change logs make frequent commits cheap, but every restart has to replay them.
+        f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true" if options.interval else "false",
+    }
+    settings = {key: conf.get(key, value) for key, value in on_disk.items()} if options.state_on_disk else {}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     before = {key: conf.get(key, None) for key in settings}
@@ -68,37 +78,32 @@ def start(writer: DataStreamWriter, store: Store, job: str, options: StreamOptio
                 conf.set(key, value)
 
 
+def _deliveries(events: Mapping[str, DataFrame], count: int) -> tuple[list[Column], int]:
+    """Conditions that divide the events by arrival into about equal parts, and the number of events."""
+    arrivals = union_all(rows.select(F.unix_seconds("loaded_at").alias("second")) for rows in events.values())
+    hours = arrivals.groupBy(F.expr("second div 3600 AS hour")).count()
+    ends = F.percentile("hour", [part / count for part in range(1, count + 1)], F.col("count"))
+    last_hours, rows = hours.agg(ends, F.sum("count")).first()
+    cuts = [F.timestamp_seconds(F.lit(int(hour + 1) * 3600)) for hour in (last_hours or [])[:-1]]
+    starts = [F.lit(True), *(F.col("loaded_at") >= cut for cut in cuts)]
+    stops = [*(F.col("loaded_at") < cut for cut in cuts), F.lit(True)]
+    return [since & until for since, until in zip(starts, stops)], rows or 0
+
+
 def replay(
-    job: StreamingJob, sources: Sources, store: Store, tables: tuple[str, ...], deliveries: int = 3
+    job: StreamingJob, events: Mapping[str, DataFrame], sources: Sources, store: Store, deliveries: int = 3
 ) -> None:
-    """Run `job` over tables at rest, handing it their rows unchanged and in order of arrival.
+    """Run `job` over `events` at rest, handing it their rows unchanged and in order of arrival.
 
     The rows go to an inbox in about equal `deliveries`. After each one the job is started from its saved
-    progress, catches up and stops, just as a scheduled incremental run does.
+    progress, catches up and stops, just as a scheduled incremental run does. Other tables come from `sources`.
     """
     spark = store.spark
-    events = {name: sources.read(name) for name in tables}
-    arrival = F.unix_seconds("loaded_at")
-    cuts, rows = _delivery_cuts(events, deliveries)
-    options = StreamOptions(state_partitions=_state_partitions(rows / deliveries, spark.sparkContext.defaultParallelism))
-    inbox = Sources(spark, scratch_folder(spark, "inbox")).as_streams()
-
-    for after, through in pairwise([-math.inf, *cuts, math.inf]):
-        due = (arrival > after) & (arrival <= through)
-        writes = [partial(events[name].where(due).write.parquet, inbox.path(name), "append") for name in tables]
-        run_concurrently(spark, writes)
-        streams = sources.overriding(**{name: inbox.read(name) for name in tables})
-        job(streams, store, options=options).awaitTermination()
-
-
-def _delivery_cuts(events: Mapping[str, DataFrame], deliveries: int) -> tuple[list[int], int]:
-    """The arrival seconds that divide the events into about equal parts, and the number of events."""
-    shares = [part / deliveries for part in range(1, deliveries + 1)]
-    arrivals = union_all(rows.select(F.unix_seconds("loaded_at").alias("second")) for rows in events.values())
-    ends, rows = arrivals.agg(F.percentile_approx("second", shares, 100), F.count("*")).first()
-    return sorted(set((ends or [])[:-1])), rows
-
-
-def _state_partitions(rows: float, cores: int) -> int:
-    """Every state partition costs a commit per batch, so use no more of them than the rows justify."""
-    return max(1, min(cores, math.ceil(rows / FEWEST_PARTITION_ROWS)), math.ceil(rows / MOST_PARTITION_ROWS))
+    conditions, size = _deliveries(events, deliveries)
+    options = StreamOptions.sized_for(size, deliveries, spark.sparkContext.defaultParallelism)
+    with store.files.temporary_folder("inbox") as inbox:
+        for due in conditions:
+            writers = {name: rows.where(due).write.mode("append") for name, rows in events.items()}
+            run_concurrently(spark, [partial(writer.parquet, f"{inbox}/{name}") for name, writer in writers.items()])
+            streams = {name: spark.readStream.schema(events[name].schema).parquet(f"{inbox}/{name}") for name in events}
+            job(sources.overriding(**streams), store, options=options).awaitTermination()

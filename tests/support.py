@@ -104,7 +104,7 @@ def mapping_of(frame: DataFrame, key: str, value: str) -> dict:
 def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet', can_have_nan = true)")
     return connection
 
 
@@ -124,3 +124,8 @@ def _same(got, wanted) -> bool:
     if isinstance(got, float):
         return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
+
+
+def files_under(folder: str) -> dict[Path, int]:
+    """Each file with the time it was written, to show that nothing has touched it."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

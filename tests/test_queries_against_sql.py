@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state is compared with that SQL, run by DuckDB on the sample tables."""
+"""Every query whose result SQL can state is compared with that SQL, run by DuckDB on the same tables."""
 
 import pytest
 
@@ -18,7 +18,8 @@ from adfunnel.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_matches_sql, write_sources
 
 STATEMENTS = {
     funnels.paid_touches: funnels_sql.PAID_TOUCHES,
@@ -100,3 +101,23 @@ STATEMENTS = {
 def test_query_returns_what_its_sql_states(spark, data_dir, query):
     folder = data_dir / "sf0.01"
     assert_matches_sql(query(spark, str(folder)), folder, STATEMENTS[query])
+
+
+@pytest.fixture(scope="module")
+def awkward_folder(spark, tmp_path_factory):
+    return write_sources(spark, tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="module")
+def empty_folder(spark, tmp_path_factory):
+    return write_sources(spark, tmp_path_factory.mktemp("empty"), categories=[])
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_copes_with_awkward_tables(spark, awkward_folder, query):
+    assert_matches_sql(query(spark, awkward_folder), awkward_folder, STATEMENTS[query])
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_copes_with_empty_tables(spark, empty_folder, query):
+    assert_matches_sql(query(spark, empty_folder), empty_folder, STATEMENTS[query])
