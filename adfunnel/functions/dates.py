@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from calendar import monthrange
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
@@ -42,19 +43,23 @@ class DateRange:
         first = date.fromisoformat(f"{label}-01")
         return cls(first, first.replace(day=monthrange(first.year, first.month)[1]))
 
+    @classmethod
+    def spanning(cls, ranges: Iterable[DateRange]) -> DateRange:
+        """The shortest range that holds all of `ranges`; an empty one if there are none."""
+        firsts, lasts = zip((date.max, date.min), *((dates.first, dates.last) for dates in ranges))
+        return cls(min(firsts), max(lasts))
+
     @property
     def days(self) -> int:
         return max((self.last - self.first).days + 1, 0)
 
+    def __iter__(self) -> Iterator[date]:
+        return (self.first + timedelta(days=offset) for offset in range(self.days))
+
     def covers(self, column: str = "date") -> Column:
         """A predicate with literal bounds on the bare column, which a scan can prune by."""
         return F.col(column).between(self.first, self.last)
 
-    def calendar(self, spark: SparkSession) -> DataFrame:
-        """One `date` row per day of the range."""
-        offsets = spark.range(0, self.days, numPartitions=1)
-        return offsets.select(F.date_add(F.lit(self.first), F.col("id").cast("int")).alias("date"))
-
 
 def month_of(day: date) -> str:
     """The `YYYY-MM` label of a Python date."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +23,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def combinations_table(spark: SparkSession, schema: str, *columns: Iterable) -> DataFrame:
+    """Every combination of a few short lists, such as dates and verticals: the frame of a gapless report."""
+    return small_table(spark, product(*columns), schema)
+
+
 def one_row_each(values: Iterable) -> Column:
     """Repeat a row once for each of a few fixed values."""
     return F.explode(F.lit(list(values)))

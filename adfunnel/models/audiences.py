@@ -66,13 +66,13 @@ def similar_audiences(
     )
 
     both = F.sum("shared")
-    in_name_order = "sort_array(array(struct(small AS name, small_users AS n), struct(large AS name, large_users AS n)))"
+    sides = (F.expr(f"struct({side} AS name, {side}_users AS n)") for side in ("small", "large"))
     return (
         candidates.unionByName(shared_roamers)
         .groupBy(*PAIR)
         .agg((both / (F.col("small_users") + F.col("large_users") - both)).alias("jaccard"))
         .where(F.col("jaccard") >= min_similarity)
-        .withColumn("sides", F.expr(in_name_order))
+        .withColumn("sides", F.sort_array(F.array(*sides)))
         .selectExpr(
             "sides[0].name AS campaign_a",
             "sides[1].name AS campaign_b",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, FunnelRules
 from adfunnel.functions.dates import DateRange
-from adfunnel.functions.frames import one_row_each, union_all
+from adfunnel.functions.frames import combinations_table, union_all
 from adfunnel.functions.scalars import total
 from adfunnel.operators.funnel import CELL
 
@@ -22,8 +22,8 @@ PATTERN_PRIOR_LEADS = 1_000
 
 def daily_leads(touches: DataFrame, dates: DateRange, rules: FunnelRules = FUNNEL) -> DataFrame:
     """Gapless series of `actual_leads`. Leads add up, so no client has to be shuffled."""
-    grid = dates.calendar(touches.sparkSession)
-    grid = grid.withColumn("vertical", one_row_each(rules.verticals)).withColumn("channel", one_row_each(rules.channels))
+    schema = "date date, vertical string, channel string"
+    grid = combinations_table(touches.sparkSession, schema, dates, rules.verticals, rules.channels)
     leads = touches.where(dates.covers()).select("date", *CELL, "lead_count")
     return union_all([leads, grid]).groupBy("date", *CELL).agg(total("lead_count").alias("actual_leads"))
 

@@ -1,13 +1,12 @@
 """Suggests why a campaign is weak from how its rates moved since the month before."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, REVIEW
-from adfunnel.functions.frames import join_null_safe, small_table
+from adfunnel.functions.frames import combinations_table, join_null_safe
 from adfunnel.functions.scalars import lookup
 from adfunnel.operators.goals import COMPARISON_PLACES
 from adfunnel.operators.trends import only_months
@@ -115,5 +114,5 @@ def coverage(
     counts = swept.groupBy(*key).agg(
         F.count("*").alias("red_rows"), F.count_if(~F.col("diagnosed")).alias("undiagnosed_rows")
     )
-    grid = small_table(swept.sparkSession, product(verticals, rule_sets), "vertical string, rule_set string")
+    grid = combinations_table(swept.sparkSession, "vertical string, rule_set string", verticals, rule_sets)
     return grid.join(counts, key, "left").fillna(0).withColumn("passed", F.col("undiagnosed_rows") == 0)

@@ -5,18 +5,14 @@ added up from another. Each is counted from the touches.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, FunnelRules
-from adfunnel.functions.dates import DateRange, month_label, month_start
+from adfunnel.functions.dates import month_label, month_start
 from adfunnel.functions.frames import numbered, one_row_each
 from adfunnel.functions.scalars import totals
-from adfunnel.session import materialize
 
 CELL = ("vertical", "channel")
 MEASURES = ("users", "adview_users", "lead_users", "total_leads")
@@ -25,14 +21,20 @@ MEASURES = ("users", "adview_users", "lead_users", "total_leads")
 STEPS = {"save_users": "save_count", "adview_users": "adview_count", "lead_users": "lead_count"}
 
 
-def reached_steps() -> dict[str, Column]:
-    """For each user count among the `MEASURES`, whether a touch puts its client there."""
+def touch_fields(measures: Sequence[str]) -> list[str]:
+    """The fields of a touch that have to be read to count these measures."""
+    counts = {STEPS.get(measure, "lead_count") for measure in measures if measure != "users"}
+    return ["category_id", *sorted(counts)]
+
+
+def reached_steps(measures: Sequence[str] = MEASURES) -> dict[str, Column]:
+    """For each user count among `measures`, whether a touch puts its client there."""
     known = F.col("client_id").isNotNull()
-    return {"users": known} | {step: known & (F.col(STEPS[step]) > 0) for step in MEASURES if step in STEPS}
+    return {"users": known} | {step: known & (F.col(STEPS[step]) > 0) for step in measures if step in STEPS}
 
 
 def count_funnel(touches: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`users`, every step whose count the touches carry, and `total_leads`, per group.
+    """The four `MEASURES` per group.
 
     Steps are independent: a lead user needn't have viewed an ad. A null client adds leads but no user.
 
@@ -40,14 +42,11 @@ def count_funnel(touches: DataFrame, by: Sequence[str]) -> DataFrame:
     than once per distinct count, spreads a huge campaign over all tasks, collapses a huge client
     before the shuffle, and also runs on a stream.
     """
-    steps = {step: count for step, count in STEPS.items() if count in touches.columns}
-    per_client = [F.bool_or(F.col(count) > 0).alias(step) for step, count in steps.items()]
-    per_group = [F.count(F.when(F.col(step), F.col("client_id"))).alias(step) for step in steps]
-    if "lead_users" in steps:
-        per_client.append(F.sum("lead_count").alias("total_leads"))
-        per_group += totals("total_leads")
-    clients = touches.groupBy(*by, "client_id").agg(*per_client)
-    return clients.groupBy(*by).agg(F.count("client_id").alias("users"), *per_group)
+    steps = [measure for measure in MEASURES if measure in STEPS]
+    reached = [F.expr(f"bool_or({STEPS[step]} > 0) AS {step}") for step in steps]
+    counts = [F.expr(f"count(client_id) FILTER (WHERE {step}) AS {step}") for step in steps]
+    clients = touches.groupBy(*by, "client_id").agg(*reached, F.sum("lead_count").alias("total_leads"))
+    return clients.groupBy(*by).agg(F.count("client_id").alias("users"), *counts, *totals("total_leads"))
 
 
 def count_monthly_funnel(touches: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -95,58 +94,3 @@ def fill_grid(summary: DataFrame, rules: FunnelRules = FUNNEL, by: Sequence[str]
         .withColumn("found", F.try_element_at("cells", F.struct(*CELL)))
         .selectExpr(*by, *CELL, *(f"coalesce(found.{name}, 0) AS {name}" for name in measures))
     )
-
-
-@dataclass(frozen=True)
-class Timeframe:
-    """A range of dates, taken whole or divided by `unit`: "month" or "date"."""
-
-    dates: DateRange
-    unit: str | None = None
-
-    @property
-    def keys(self) -> tuple[str, ...]:
-        """The column that tells its periods apart, if it has several."""
-        return (self.unit,) if self.unit else ()
-
-    def period_start(self) -> Column:
-        """The first day of the period that a row's `date` falls in."""
-        if self.unit is None:
-            return F.lit(self.dates.first)
-        return month_start() if self.unit == "month" else F.col("date")
-
-    def label_periods(self, rows: DataFrame) -> DataFrame:
-        """Turn the `period_start` column of aggregated rows into `keys`."""
-        if self.unit is None:
-            return rows.drop("period_start")
-        rows = rows.withColumnRenamed("period_start", self.unit)
-        return rows.withColumn("month", month_label("month")) if self.unit == "month" else rows
-
-
-@dataclass(frozen=True)
-class Grain:
-    """One level of detail at which people are counted."""
-
-    timeframe: Timeframe
-    by_campaign: bool = False
-
-
-def count_grains(touches: DataFrame, grains: Sequence[Grain]) -> dict[Grain, DataFrame]:
-    """Count the funnel at several grains in one scan of the touches, and materialize the result."""
-    copies = []
-    for number, grain in enumerate(grains):
-        copies += [
-            F.when(grain.timeframe.dates.covers(), number),
-            grain.timeframe.period_start(),
-            F.col("campaign") if grain.by_campaign else F.lit(None).cast("string"),
-        ]
-    per_grain = F.stack(F.lit(len(grains)), *copies).alias("grain", "period_start", "campaign")
-    wanted = touches.where(reduce(or_, (grain.timeframe.dates.covers() for grain in grains)))
-    tagged = wanted.select(per_grain, *touches.drop("campaign").columns).where(F.col("grain").isNotNull())
-    counted = materialize(count_funnel(tagged, ["grain", "period_start", *CELL, "campaign"]))
-
-    def rows_of(number: int, grain: Grain) -> DataFrame:
-        rows = grain.timeframe.label_periods(counted.where(F.col("grain") == number).drop("grain"))
-        return rows if grain.by_campaign else rows.drop("campaign")
-
-    return {grain: rows_of(number, grain) for number, grain in enumerate(grains)}

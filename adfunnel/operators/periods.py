@@ -1,13 +1,15 @@
 """Reporting periods: filters on the `date` column, and the year-to-date blend of monthly rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL
-from adfunnel.functions.dates import DateRange, month_of
+from adfunnel.functions.dates import DateRange, month_label, month_of, month_start
 from adfunnel.functions.scalars import totals
 
 # A `period` column holds a month as YYYY-MM or one of these.
@@ -15,6 +17,39 @@ ROLLING = "rolling"
 YEAR_TO_DATE = "ytd"
 
 
+@dataclass(frozen=True)
+class Timeframe:
+    """A range of dates, taken whole or divided by `unit`: "month" or "date"."""
+
+    dates: DateRange
+    unit: str | None = None
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        """The column that tells its periods apart, if it has several."""
+        return (self.unit,) if self.unit else ()
+
+    def periods(self) -> list[DateRange]:
+        """The dates of each of its periods."""
+        if self.unit is None:
+            return [self.dates]
+        runs = [list(days) for _, days in groupby(self.dates, month_of if self.unit == "month" else None)]
+        return [DateRange(days[0], days[-1]) for days in runs]
+
+    def period_start(self) -> Column:
+        """The first day of the period that a row's `date` falls in."""
+        if self.unit is None:
+            return F.lit(self.dates.first)
+        return month_start() if self.unit == "month" else F.col("date")
+
+    def label_periods(self, rows: DataFrame) -> DataFrame:
+        """Turn the `period_start` column of aggregated rows into `keys`."""
+        if self.unit is None:
+            return rows.drop("period_start")
+        rows = rows.withColumnRenamed("period_start", self.unit)
+        return rows.withColumn("month", month_label("month")) if self.unit == "month" else rows
+
+
 def date_range(rows: DataFrame, start: date, end: date) -> DataFrame:
     """Rows dated from `start` through `end`."""
     return rows.where(DateRange(start, end).covers())

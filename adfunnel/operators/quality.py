@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, RUN_TIME
 from adfunnel.functions.dates import DateRange, month_label, month_start, utc_date
-from adfunnel.functions.frames import join_null_safe, stack
+from adfunnel.functions.frames import combinations_table, join_null_safe, stack
 from adfunnel.functions.scalars import first_match, lookup, total, totals
 from adfunnel.operators.funnel import CELL, count_funnel
 
@@ -59,7 +59,7 @@ def audit_daily_loads(
     start = F.coalesce("range_start", F.lit(run_dates.first))
     rows = F.coalesce("funnel_rows", F.lit(0))
     status = daily_load_status(rows, F.datediff("run_date", start) + 1)
-    schedule = run_dates.calendar(touches.sparkSession).toDF("run_date")
+    schedule = combinations_table(touches.sparkSession, "run_date date", run_dates)
     return schedule.join(runs, "run_date", "left").select(
         "run_date", start.alias("range_start"), rows.alias("funnel_rows"), status.alias("status"), "last_day"
     )

@@ -1,167 +1,169 @@
-"""Exact distinct users over groups that overlap: totals, sliding windows and running months.
+"""Exact distinct users over groups that overlap: several periods, totals, sliding windows.
 
 Copying each touch into every group it belongs to would multiply the shuffle by the number of groups.
-These operators shuffle a client about once, and fan out only what has been counted.
+Here a group is one bit instead. A client is shuffled once, with the bits it reached at each step, and only
+what has been counted fans out to the groups.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, FunnelRules
 from adfunnel.functions.dates import DateRange, month_label, month_start
-from adfunnel.functions.frames import one_row_each, union_all
-from adfunnel.functions.scalars import total, totals
-from adfunnel.operators.funnel import CELL, MEASURES, reached_steps
-from adfunnel.operators.periods import date_range
+from adfunnel.functions.frames import combinations_table, one_row_each, small_table
+from adfunnel.functions.scalars import lookup, total
+from adfunnel.operators.funnel import CELL, MEASURES, STEPS
+from adfunnel.operators.periods import Timeframe
+from adfunnel.session import materialize
 
 ALL = "all"
-MASK_BITS = 63
-QUARTERS = (1, 2, 3, 4)
+# Groups that fit in one integer. More are spread over blocks, and a client has a row per block it touches.
+BLOCK_BITS = 63
 
 
-def _index_in(values: Sequence, column: Column) -> Column:
-    return F.array_position(F.lit(list(values)), column).cast("int") - 1
+@dataclass(frozen=True)
+class Groups:
+    """For each group's label, the keys of the touches in it. The schemas name the parts of both tuples.
 
+    They come from the calendar and the rules, never from the data, which bounds the tables made of them.
+    Groups that share touches should stand close together, so that they share a block.
+    """
+
+    label_schema: str
+    key_schema: str
+    members: Mapping[tuple, Iterable[tuple]]
+
+    def tables(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """Each key's `mask` of groups per block, and each label's `bit` in its block."""
+        masks, bits = defaultdict(int), []
+        for position, (label, keys) in enumerate(self.members.items()):
+            block, place = divmod(position, BLOCK_BITS)
+            bits.append((*label, block, 1 << place))
+            for key in keys:
+                masks[(*key, block)] |= 1 << place
+        by_key = [(*key, mask) for key, mask in masks.items()]
+        return (
+            small_table(spark, by_key, f"{self.key_schema}, block int, mask bigint"),
+            small_table(spark, bits, f"{self.label_schema}, block int, bit bigint"),
+        )
 
-def _bit(index: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), index)
 
+def count_groups(
+    touches: DataFrame, groups: Groups, by: Sequence[str] = (), measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """The funnel per group and `by`, as `count_funnel` would give it for each group on its own."""
+    masks, bits = groups.tables(touches.sparkSession)
+    keys, labels = masks.columns[:-2], bits.columns[:-2]
+    reach = {"users": "bit_or(mask)"}
+    reach |= {step: f"bit_or(if({STEPS[step]} > 0, mask, 0))" for step in measures if step in STEPS}
+
+    # Bits can't hold a sum. So a touch with leads gets a second row, keyed by its mask instead of its client.
+    leads = "lead_count" if "total_leads" in measures else "0L"
+    rows = (
+        touches.join(F.broadcast(masks), keys)
+        .withColumn("is_sum", F.expr(f"explode(if({leads} != 0, array(false, true), array(false)))"))
+        .withColumns({"client_id": F.expr("if(is_sum, NULL, client_id)"), "summed": F.expr("if(is_sum, mask, 0)")})
+    )
+    profiles = (
+        rows.groupBy("block", *by, "client_id", "summed")
+        .agg(*(F.expr(formula).alias(step) for step, formula in reach.items()), F.expr(f"sum({leads}) AS leads"))
+        .groupBy("block", *by, "summed", *reach)
+        .agg(F.count("client_id").alias("clients"), F.sum("leads").alias("leads"))
+    )
+    counts = {step: f"sum(if({step} & bit != 0, clients, 0))" for step in reach}
+    counts["total_leads"] = "sum(if(summed & bit != 0, leads, 0))"
+    return (
+        profiles.join(F.broadcast(bits), "block")
+        .where("users & bit != 0")
+        .groupBy(*labels, *by)
+        .agg(*(F.expr(counts[measure]).alias(measure) for measure in measures))
+    )
 
-def _mask(members: Iterable[bool]) -> int:
-    return sum(1 << index for index, member in enumerate(members) if member)
 
+@dataclass(frozen=True)
+class Grain:
+    """One level of detail at which people are counted."""
 
-def _one_row_per_mask(masks: Mapping[str, int]) -> Column:
-    return F.explode(F.map_from_arrays(F.lit(list(masks)), F.lit(list(masks.values()))))
+    timeframe: Timeframe
+    by_campaign: bool = False
 
 
-def _running_totals(changes: DataFrame, dates: DateRange, groups: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Accumulate dated changes into one row per date and group. A window spans one calendar."""
-    grid = dates.calendar(changes.sparkSession)
-    for name, values in groups.items():
-        grid = grid.withColumn(name, one_row_each(values))
-    measures = [column for column in changes.columns if column not in grid.columns]
-    so_far = Window.partitionBy(*groups).orderBy("date")
-    return (
-        union_all([changes, grid])
-        .groupBy("date", *groups)
-        .agg(*totals(*measures))
-        .withColumns({name: F.sum(name).over(so_far) for name in measures})
-        .where(dates.covers())
+def count_grains(
+    touches: DataFrame, grains: Sequence[Grain], measures: Sequence[str] = MEASURES
+) -> dict[Grain, DataFrame]:
+    """Count the funnel at several grains in one scan of the touches, and materialize the result."""
+    periods = sorted(
+        (grain.by_campaign, dates.last, dates.first, number)
+        for number, grain in enumerate(grains)
+        for dates in grain.timeframe.periods()
     )
+    members = {(number, first): product([level], DateRange(first, last)) for level, last, first, number in periods}
+    groups = Groups("grain int, period_start date", "by_campaign boolean, date date", members)
+    levels = (
+        touches.where(DateRange.spanning(grain.timeframe.dates for grain in grains).covers())
+        .withColumn("by_campaign", one_row_each({grain.by_campaign for grain in grains}))
+        .withColumn("campaign", F.when(F.col("by_campaign"), F.col("campaign")))
+    )
+    counted = materialize(count_groups(levels, groups, [*CELL, "campaign"], measures))
 
+    def rows_of(number: int, grain: Grain) -> DataFrame:
+        rows = grain.timeframe.label_periods(counted.where(F.col("grain") == number).drop("grain"))
+        return rows if grain.by_campaign else rows.drop("campaign")
 
-def funnel_rollup(touches: DataFrame, as_of: date, rules: FunnelRules = FUNNEL) -> DataFrame:
-    """The year-to-date funnel by quarter and year, each with true totals over verticals and channels.
+    return {grain: rows_of(number, grain) for number, grain in enumerate(grains)}
 
-    Every combination of quarter, vertical and channel is one bit. A client is reduced to the bits it
-    reached at each step, and belongs to every total whose bits overlap them.
-    """
-    slices = list(product(QUARTERS, rules.verticals, rules.channels))
-    if len(slices) > MASK_BITS:
-        raise ValueError(f"A rollup can hold {MASK_BITS} quarter, vertical and channel combinations.")
-    index = F.quarter("date") - 1
-    for name, values in (("vertical", rules.verticals), ("channel", rules.channels)):
-        index = index * len(values) + _index_in(values, F.col(name))
-
-    # Leads add up, so they ride along in one extra row per bit instead of in the client rows.
-    bit = F.col("bit")
-    reach = [F.bit_or(F.when(reached, bit)).alias(step) for step, reached in reached_steps().items()]
-    profiles = (
-        touches.where(DateRange.year_to_date(as_of).covers())
-        .withColumn("bit", _bit(index))
-        .groupingSets([["client_id"], ["bit"]], "client_id", "bit")
-        .agg(*reach, total("lead_count").alias("leads"))
-        .groupBy("bit", *reached_steps())
-        .agg(F.count("client_id").alias("clients"), F.sum("leads").alias("leads"))
-    )
 
-    labels = {
-        "period": ({quarter: f"{as_of.year}-Q{quarter}" for quarter in QUARTERS}, str(as_of.year)),
-        "vertical": ({name: name for name in rules.verticals}, ALL),
-        "channel": ({name: name for name in rules.channels}, ALL),
+def funnel_rollup(touches: DataFrame, as_of: date, rules: FunnelRules = FUNNEL) -> DataFrame:
+    """The year-to-date funnel by quarter and year, each with true totals over verticals and channels."""
+    quarters = range(1, (as_of.month + 2) // 3 + 1)
+    periods = {f"{as_of.year}-Q{quarter}": [quarter] for quarter in quarters} | {str(as_of.year): quarters}
+    verticals = {name: [name] for name in rules.verticals} | {ALL: rules.verticals}
+    channels = {name: [name] for name in rules.channels} | {ALL: rules.channels}
+    members = {
+        (period, vertical, channel): product(periods[period], verticals[vertical], channels[channel])
+        for period, vertical, channel in product(periods, verticals, channels)
     }
-    for position, (column, (parts, whole)) in enumerate(labels.items()):
-        masks = {label: _mask(key[position] == value for key in slices) for value, label in parts.items()}
-        masks[whole] = sum(masks.values())
-        profiles = profiles.select("*", _one_row_per_mask(masks).alias(column, f"{column}_mask"))
+    cell = "vertical string, channel string"
+    this_year = touches.where(DateRange.year_to_date(as_of).covers()).withColumn("quarter", F.quarter("date"))
+    return count_groups(this_year, Groups(f"period string, {cell}", f"quarter int, {cell}", members))
 
-    def overlaps(bits: str) -> Column:
-        return F.expr(f"({bits} & period_mask & vertical_mask & channel_mask) != 0")
 
-    users = [total(F.when(overlaps(step), F.col("clients"))).alias(step) for step in reached_steps()]
-    leads = F.sum(F.when(overlaps("bit"), F.col("leads"))).alias("total_leads")
-    return profiles.groupBy(*labels).agg(*users, leads).where("total_leads IS NOT NULL")
+def _count_windows(
+    touches: DataFrame, windows: Mapping[date, DateRange], by: Mapping[str, Sequence[str]], measures: Sequence[str]
+) -> DataFrame:
+    """The funnel of each date's window, with a row for every `date` and combination of the values in `by`."""
+    groups = Groups("date date", "date date", {(day,): product(dates) for day, dates in windows.items()})
+    counted = count_groups(touches.where(DateRange.spanning(windows.values()).covers()), groups, list(by), measures)
+    schema = ", ".join(["date date", *(f"{name} string" for name in by)])
+    grid = combinations_table(touches.sparkSession, schema, windows, *by.values())
+    return grid.join(counted, grid.columns, "left").fillna(0)
 
 
 def rolling_history(touches: DataFrame, as_of_dates: DateRange, rules: FunnelRules = FUNNEL) -> DataFrame:
-    """The rolling funnel as it stood on each of `as_of_dates`.
-
-    An active day keeps its client in the window until it expires. It adds a user from the moment the
-    client's previous active day has expired, so a client's spans never overlap and can be summed.
-    """
-    width = rules.window_days + 1
-    first_needed = DateRange.rolling(as_of_dates.first, rules.window_days).first
-    steps = reached_steps()
-    active_days = (
-        date_range(touches, first_needed, as_of_dates.last)
-        .groupBy(*CELL, "client_id", "date")
-        .agg(*(F.bool_or(hit).alias(step) for step, hit in steps.items()), F.sum("lead_count").alias("leads"))
-    )
-
-    # One row per day at most, so the window stays small even for a client with a third of all visits.
-    earlier = Window.partitionBy("client_id", *CELL).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-
-    def counts_from(step: str) -> Column:
-        previous = F.max(F.when(F.col(step), F.col("date"))).over(earlier)
-        return F.when(F.col(step), F.greatest("date", F.date_add(previous, width)))
-
-    amounts = {step: F.isnotnull(step).cast("bigint") for step in steps} | {"total_leads": F.col("leads")}
-    starts = {step: F.col(step) for step in steps} | {"total_leads": F.when(F.col("leads") != 0, F.col("date"))}
-    nothing = F.lit(0).cast("bigint")
-    events = [F.date_add("date", width), *(-amounts[name] for name in MEASURES)]
-    for measure, start in starts.items():
-        events += [start, *(amounts[name] if name == measure else nothing for name in MEASURES)]
-    changes = (
-        active_days.withColumns({step: counts_from(step) for step in steps})
-        .select(*CELL, F.stack(F.lit(len(starts) + 1), *events).alias("date", *MEASURES))
-        .where(F.col("date").isNotNull())
-    )
+    """The rolling funnel as it stood on each of `as_of_dates`."""
+    windows = {day: DateRange.rolling(day, rules.window_days) for day in as_of_dates}
     cells = {"vertical": rules.verticals, "channel": rules.channels}
-    return _running_totals(changes, as_of_dates, cells).withColumnRenamed("date", "as_of")
+    return _count_windows(touches, windows, cells, MEASURES).withColumnRenamed("date", "as_of")
 
 
 def month_to_date_progress(
     touches: DataFrame, dates: DateRange, verticals: Sequence[str] = FUNNEL.verticals
 ) -> DataFrame:
-    """Each vertical's distinct users and leads from the first of the month through each date.
-
-    A client counts from its first day in the month, and everything is taken off again when the month ends.
-    """
-    sets = [["vertical", "month", "client_id"], ["vertical", "day"]]
-    gains = (
-        date_range(touches, dates.first.replace(day=1), dates.last)
-        .withColumns({"month": month_start(), "day": F.col("date")})
-        .groupingSets(sets, "vertical", "month", "client_id", "day")
-        .agg(F.min("date").alias("date"), F.sum("lead_count").alias("leads"))
-        .groupBy("date", "vertical")
-        .agg(F.count("client_id").alias("users"), total(F.when(F.isnotnull("day"), F.col("leads"))).alias("leads"))
-    )
-    changes = gains.selectExpr(
-        "vertical",
-        "stack(2, date, users, leads, last_day(date) + 1, -users, -leads) AS (date, users, total_leads)",
-    )
-    return _running_totals(changes, dates, {"vertical": verticals})
+    """Each vertical's distinct users and leads from the first of the month through each date."""
+    windows = {day: DateRange.month_to_date(day) for day in dates}
+    return _count_windows(touches, windows, {"vertical": verticals}, ["users", "total_leads"])
 
 
 def vertical_overlap(touches: DataFrame, verticals: Sequence[str] = FUNNEL.verticals) -> DataFrame:
     """Per month and pair of verticals: how many clients, and lead senders, the two have in common."""
     names = sorted(verticals)
-    bit = _bit(_index_in(names, F.col("vertical")))
+    bit = lookup(F.col("vertical"), {name: 1 << place for place, name in enumerate(names)}).cast("bigint")
     profiles = (
         touches.where(F.col("client_id").isNotNull())
         .groupBy(month_start().alias("month"), "client_id")

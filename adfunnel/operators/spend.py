@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from adfunnel.functions.frames import join_null_safe
 from adfunnel.functions.scalars import total
-from adfunnel.operators.funnel import Timeframe, count_monthly_funnel
+from adfunnel.operators.funnel import count_monthly_funnel
+from adfunnel.operators.periods import Timeframe
 
 UNALLOCATED = "unallocated"
 

@@ -10,14 +10,12 @@ from adfunnel.dataset import Dataset
 from adfunnel.documents.layout import DAILY
 from adfunnel.functions.dates import DateRange, month_label
 from adfunnel.operators.funnel import CELL, MEASURES, fill_grid, funnel_summary
-from adfunnel.operators.periods import date_range
+from adfunnel.operators.periods import Timeframe, date_range
 from adfunnel.operators.quality import SKIPPED, WRITTEN, daily_load_status
-from adfunnel.operators.spend import campaign_spend
-from adfunnel.operators.traffic import keep_verticals, paid_traffic
-from adfunnel.plans.datasets import read_attributed_touches, read_reported_touches
+from adfunnel.operators.traffic import paid_traffic
+from adfunnel.plans.datasets import count_datasets, read_reported_touches, reported
 from adfunnel.plans.outcome import Outcome
 from adfunnel.plans.tables import DAILY_SPEND, DAILY_SUMMARY
-from adfunnel.session import materialize
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
 
@@ -51,27 +49,41 @@ def day_cursor(store: Store) -> date | None:
     return finished.agg(F.max("date")).first()[0]
 
 
-def append_days(sources: Sources, store: Store, as_of: date, rules: FunnelRules = FUNNEL) -> Outcome:
-    """Load the days after the cursor, through `as_of`. The first run backfills the whole history.
+def pending_days(store: Store, as_of: date, rules: FunnelRules = FUNNEL) -> Timeframe:
+    """The days after the cursor, through `as_of`. For an empty store that is the whole history."""
+    cursor = day_cursor(store)
+    return Timeframe(DateRange(cursor + timedelta(days=1) if cursor else rules.history_start, as_of), "date")
+
+
+def commit_days(store: Store, counted: Dataset, pending: Timeframe, rules: FunnelRules = FUNNEL) -> Outcome:
+    """Store the counted `pending_days`, if they had any paid traffic.
 
     The cursor moves only once both tables are written and both writes can be repeated, so the next run
-    repairs an interrupted one. Days behind the cursor are left to `merge_late_days`.
+    repairs an interrupted one.
     """
-    cursor = day_cursor(store)
-    days = DateRange(cursor + timedelta(days=1) if cursor else rules.history_start, as_of)
-    if days.days == 0:
-        return Outcome(SKIPPED, f"up to date; the next day to load is {days.first}")
-
-    cells = materialize(funnel_summary(read_attributed_touches(sources, rules).where(days.covers()), ["date"]))
+    dates = pending.dates
+    if dates.days == 0:
+        return Outcome(SKIPPED, f"up to date; the next day to load is {dates.first}")
     reported_day = F.when(F.col("vertical").isin(*rules.verticals), F.col("date"))
-    status, last_day = cells.agg(daily_load_status(F.count("*"), F.lit(days.days)), F.max(reported_day)).first()
+    verdict = counted.summary.agg(daily_load_status(F.count("*"), F.lit(dates.days)), F.max(reported_day))
+    status, last_day = verdict.first()
     if status != WRITTEN:
-        return Outcome(status, f"no paid traffic from {days.first} to {days.last}; the next run tries again")
+        return Outcome(status, f"no paid traffic from {dates.first} to {dates.last}; the next run tries again")
+
+    write_spend_days(store, counted.spend)
+    write_summary_days(store, reported(counted, pending, rules).summary)
+    cursor = {"last_day": last_day} if last_day else {}
+    store.record(DAILY, history_start=rules.history_start, exported=False, **cursor)
+    return Outcome(WRITTEN, f"loaded what has arrived for {dates.first} to {dates.last}")
 
-    write_spend_days(store, campaign_spend(sources.read("spend").where(days.covers()), ["date"]))
-    write_summary_days(store, fill_grid(keep_verticals(cells, rules.verticals), rules, ["date"]))
-    store.record(DAILY, history_start=rules.history_start, last_day=last_day or cursor, exported=False)
-    return Outcome(WRITTEN, f"loaded from {days.first}; the history now ends on {last_day or cursor}")
+
+def append_days(sources: Sources, store: Store, as_of: date, rules: FunnelRules = FUNNEL) -> Outcome:
+    """Load only the days that the history lacks. Those behind the cursor are left to `merge_late_days`."""
+    pending = pending_days(store, as_of, rules)
+    counted = Dataset()
+    if pending.dates.days:
+        counted = count_datasets(sources, summaries=[pending], spend=[pending], rules=rules)[pending]
+    return commit_days(store, counted, pending, rules)
 
 
 def merge_late_days(sources: Sources, store: Store, as_of: date, rules: FunnelRules = FUNNEL) -> Outcome:

@@ -5,18 +5,30 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.frames import small_table, stack
-from adfunnel.plans.review import Review
-from adfunnel.session import run_concurrently
+from adfunnel.functions.frames import combinations_table, stack
+from adfunnel.operators import diagnosis
+from adfunnel.operators.periods import ROLLING
+from adfunnel.plans.review import Review, in_period
+from adfunnel.session import materialize, run_concurrently
 from adfunnel.sources.store import Store, Table
 
 MANIFEST = Table("dashboard/manifest", "panel string, vertical string, row_count bigint, total_leads bigint")
+UNDIAGNOSED = Table(
+    "undiagnosed_campaigns", "rule_set string, vertical string, channel string, campaign string, cr double"
+)
 
 
 class UndiagnosedCampaigns(RuntimeError):
     """The dashboard would show a red campaign without telling its owner what to do."""
 
 
+def sweep_diagnoses(review: Review, store: Store) -> DataFrame:
+    """List in `UNDIAGNOSED` the red campaigns that each rule set misses, and return the counts per vertical."""
+    swept = materialize(diagnosis.sweep_rule_sets(in_period(review.rated, ROLLING), review.diagnoses))
+    store.replace(UNDIAGNOSED, swept.where(~F.col("diagnosed")))
+    return diagnosis.coverage(swept, verticals=review.funnel_rules.verticals)
+
+
 def _manifest(store: Store, tables: dict[str, Table], verticals: tuple[str, ...]) -> DataFrame:
     """Rows and leads per panel and vertical, counted from what was really written."""
     written = {
@@ -26,8 +38,7 @@ def _manifest(store: Store, tables: dict[str, Table], verticals: tuple[str, ...]
     key = ["panel", "vertical"]
     sizes = stack("panel", **written).groupBy(*key)
     sizes = sizes.agg(F.count("*").alias("row_count"), F.sum("total_leads").alias("total_leads"))
-    grid = [(panel, vertical) for panel in tables for vertical in verticals]
-    expected = small_table(store.spark, grid, "panel string, vertical string")
+    expected = combinations_table(store.spark, "panel string, vertical string", tables, verticals)
     return expected.join(sizes, key, "left").fillna({"row_count": 0})
 
 

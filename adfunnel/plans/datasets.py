@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from adfunnel.config import FUNNEL, FunnelRules
 from adfunnel.dataset import Dataset
 from adfunnel.functions.dates import DateRange
-from adfunnel.operators.funnel import Grain, Timeframe, count_grains, fill_grid, rank_campaigns, sizeable_campaigns
+from adfunnel.operators.funnel import MEASURES, fill_grid, rank_campaigns, sizeable_campaigns, touch_fields
+from adfunnel.operators.periods import Timeframe
+from adfunnel.operators.reach import Grain, count_grains
 from adfunnel.operators.spend import spend_per_period
 from adfunnel.operators.traffic import attributed_touches, keep_verticals, reported_touches
 from adfunnel.session import materialize, run_concurrently
@@ -44,13 +46,15 @@ def count_datasets(
     campaigns: Sequence[Timeframe] = (),
     spend: Sequence[Timeframe] = (),
     rules: FunnelRules = FUNNEL,
+    measures: Sequence[str] = MEASURES,
 ) -> dict[Timeframe, Dataset]:
     """Compute and materialize each part for the timeframes named, with one scan of the visits for all.
 
     The counts still cover every vertical and have no zero cells, which is what the gates look at.
     """
     grains = [Grain(timeframe) for timeframe in summaries] + [Grain(timeframe, True) for timeframe in campaigns]
-    actions = [partial(count_grains, read_attributed_touches(sources, rules), grains)]
+    touches = attributed_touches(sources.visits(touch_fields(measures)), sources.read("categories"), rules)
+    actions = [partial(count_grains, touches, grains, measures)]
     actions += [partial(materialize, spend_per_period(sources.read("spend"), timeframe)) for timeframe in spend]
     funnels, *costs = run_concurrently(sources.spark, actions)
 
@@ -65,9 +69,11 @@ def count_datasets(
     return {timeframe: dataset(timeframe) for timeframe in {*summaries, *campaigns, *spend}}
 
 
-def count_dataset(sources: Sources, timeframe: Timeframe, rules: FunnelRules = FUNNEL) -> Dataset:
+def count_dataset(
+    sources: Sources, timeframe: Timeframe, rules: FunnelRules = FUNNEL, measures: Sequence[str] = MEASURES
+) -> Dataset:
     """All three parts of one timeframe's dataset."""
-    return count_datasets(sources, [timeframe], [timeframe], [timeframe], rules)[timeframe]
+    return count_datasets(sources, [timeframe], [timeframe], [timeframe], rules, measures)[timeframe]
 
 
 def reported(counted: Dataset, timeframe: Timeframe, rules: FunnelRules = FUNNEL) -> Dataset:

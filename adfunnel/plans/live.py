@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from adfunnel.config import FUNNEL, MINIMUM_ROWS, FunnelRules
 from adfunnel.dataset import Dataset
 from adfunnel.documents.layout import LIVE
+from adfunnel.operators.funnel import MEASURES
 from adfunnel.operators.quality import WRITTEN
 from adfunnel.operators.saves import carry_campaign_saves, carry_summary_saves
 from adfunnel.plans.datasets import count_dataset, ranked, reported, rolling_timeframe
 from adfunnel.plans.outcome import Outcome, gate_tables, gated_parts
 from adfunnel.plans.tables import LIVE_TABLES
 from adfunnel.session import run_concurrently
-from adfunnel.sources.schemas import TOUCH_FIELDS
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
 
@@ -48,6 +48,24 @@ def carry_saves(counted: Dataset, previous: Dataset, rules: FunnelRules = FUNNEL
     )
 
 
+def live_measures(recount_saves: bool) -> tuple[str, ...]:
+    """Saves can be counted in the same scan as the rest, at the price of one more field of the touches."""
+    return (*MEASURES, "save_users") if recount_saves else MEASURES
+
+
+def commit_live(
+    store: Store, counted: Dataset, as_of: date, rules: FunnelRules, minimums: Mapping[str, int]
+) -> Outcome:
+    """Store the counted window unless it is thin. If it has no saves, the stored ones are carried over."""
+    outcome = gate_tables(gated_parts(counted), minimums)
+    if outcome.status == WRITTEN:
+        if "save_users" not in counted.summary.columns:
+            counted = carry_saves(counted, read_live(store), rules)
+        timeframe = rolling_timeframe(as_of, rules)
+        write_live(store, ranked(reported(counted, timeframe, rules), timeframe), as_of)
+    return outcome
+
+
 def refresh_live(
     sources: Sources,
     store: Store,
@@ -56,18 +74,6 @@ def refresh_live(
     minimums: Mapping[str, int] = MINIMUM_ROWS[LIVE],
     recount_saves: bool = False,
 ) -> Outcome:
-    """Recompute the rolling window and replace the stored dataset, unless the result is thin.
-
-    Saves are carried over from the stored dataset. `recount_saves` counts them in the same scan instead,
-    at the price of reading one more field of the touches.
-    """
-    timeframe = rolling_timeframe(as_of, rules)
-    if recount_saves:
-        sources = sources.overriding(visits=sources.visits(TOUCH_FIELDS))
-    counted = count_dataset(sources, timeframe, rules)
-    outcome = gate_tables(gated_parts(counted), minimums)
-    if outcome.status == WRITTEN:
-        if not recount_saves:
-            counted = carry_saves(counted, read_live(store), rules)
-        write_live(store, ranked(reported(counted, timeframe, rules), timeframe), as_of)
-    return outcome
+    """Recompute the rolling window and replace the stored dataset, unless the result is thin."""
+    counted = count_dataset(sources, rolling_timeframe(as_of, rules), rules, live_measures(recount_saves))
+    return commit_live(store, counted, as_of, rules, minimums)

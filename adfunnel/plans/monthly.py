@@ -10,7 +10,8 @@ from adfunnel.dataset import Dataset
 from adfunnel.documents.layout import MONTHLY
 from adfunnel.functions.dates import DateRange, month_of
 from adfunnel.functions.frames import stack
-from adfunnel.operators.funnel import Timeframe, fill_grid, rank_campaigns
+from adfunnel.operators.funnel import fill_grid, rank_campaigns
+from adfunnel.operators.periods import Timeframe
 from adfunnel.operators.quality import FAILED, SKIPPED, WRITTEN
 from adfunnel.operators.traffic import keep_verticals
 from adfunnel.plans.datasets import count_dataset
@@ -33,31 +34,52 @@ def write_months(store: Store, dataset: Dataset, months: Collection[str]) -> Non
     run_concurrently(store.spark, writes)
 
 
-def _recompute(
-    sources: Sources, store: Store, spans: Sequence[DateRange], rules: FunnelRules, minimums: Mapping[str, int]
+def _replace_passing_months(
+    store: Store, counted: Dataset, months: Sequence[str], rules: FunnelRules, minimums: Mapping[str, int]
 ) -> dict[str, Outcome]:
-    """Count the given spans, one per month, in a single scan; gate each alone and write those that pass."""
-    hull = DateRange(min(span.first for span in spans), max(span.last for span in spans))
-    counted = count_dataset(sources.dated_within(spans), Timeframe(hull, "month"), rules)
-
     sizes = stack("check", funnel=counted.summary, campaigns=counted.campaigns).groupBy("month", "check").count()
     counts = defaultdict(dict)
     for month, check, size in sizes.collect():
         counts[month][check] = size
-    months = [month_of(span.first) for span in spans]
     outcomes = {month: gate_counts(counts[month], minimums) for month in months}
 
     passed = [month for month, outcome in outcomes.items() if outcome.status == WRITTEN]
     if passed:
-        fresh = Dataset(
+        fresh = counted._replace(
             summary=fill_grid(counted.summary, rules, ["month"]),
             campaigns=rank_campaigns(keep_verticals(counted.campaigns, rules.verticals), ["month"]),
-            spend=counted.spend,
         )
         write_months(store, fresh, passed)
     return outcomes
 
 
+def open_months(as_of: date, rules: FunnelRules = FUNNEL) -> Timeframe:
+    """The month to date and, within its first `rules.closing_days`, the month before.
+
+    Without closing days a month is never revisited and ends as its last run saw it, without its final day.
+    """
+    oldest = as_of - timedelta(days=as_of.day) if as_of.day <= rules.closing_days else as_of
+    return Timeframe(DateRange(oldest.replace(day=1), as_of), "month")
+
+
+def commit_month(
+    store: Store, counted: Dataset, as_of: date, rules: FunnelRules, minimums: Mapping[str, int]
+) -> Outcome:
+    """Store each of the counted `open_months` unless it is thin.
+
+    While the month before is being closed, a new month that is still thin is skipped instead of failed.
+    """
+    through = {month_of(dates.last): dates.last for dates in open_months(as_of, rules).periods()}
+    outcomes = _replace_passing_months(store, counted, list(through), rules, minimums)
+    written = [month for month, outcome in outcomes.items() if outcome.status == WRITTEN]
+    if written:
+        store.record(MONTHLY, current_month=written[-1], current_month_through=through[written[-1]])
+    reason = "; ".join(f"{month} has {outcome.reason}" for month, outcome in outcomes.items())
+    if min(through) not in written:
+        return Outcome(FAILED, reason)
+    return Outcome(WRITTEN if month_of(as_of) in written else SKIPPED, reason)
+
+
 def refresh_month(
     sources: Sources,
     store: Store,
@@ -65,25 +87,8 @@ def refresh_month(
     rules: FunnelRules = FUNNEL,
     minimums: Mapping[str, int] = MINIMUM_ROWS[MONTHLY],
 ) -> Outcome:
-    """Replace the month of `as_of` with its figures to date, unless they are thin.
-
-    By default earlier months are never revisited, so a month ends as its last run saw it, without its
-    final day. Within the first `rules.closing_days` of a month the previous one is recomputed too, and a
-    new month that is still thin is skipped instead of failed.
-    """
-    spans = [DateRange.month_to_date(as_of)]
-    closing = as_of.day <= rules.closing_days
-    if closing:
-        spans.append(DateRange.month_to_date(as_of - timedelta(days=as_of.day)))
-    current, *earlier = _recompute(sources, store, spans, rules, minimums).values()
-    if current.status == WRITTEN:
-        store.record(MONTHLY, current_month=month_of(as_of), current_month_through=as_of)
-    if closing and earlier[0].status == FAILED:
-        return Outcome(FAILED, f"the previous month has {earlier[0].reason}")
-    if closing and current.status == FAILED:
-        store.record(MONTHLY, current_month=month_of(spans[1].last), current_month_through=spans[1].last)
-        return Outcome(SKIPPED, f"closed the previous month; the new one has {current.reason}")
-    return current
+    """Replace the month of `as_of` with its figures to date, unless they are thin."""
+    return commit_month(store, count_dataset(sources, open_months(as_of, rules), rules), as_of, rules, minimums)
 
 
 def backfill_months(
@@ -93,7 +98,9 @@ def backfill_months(
     rules: FunnelRules = FUNNEL,
     minimums: Mapping[str, int] = MINIMUM_ROWS[MONTHLY],
 ) -> dict[str, Outcome]:
-    """Recompute whole calendar months, named YYYY-MM. Thin and unlisted months stay as they are."""
+    """Recompute whole months, named YYYY-MM, in one scan. Thin and unlisted months stay as they are."""
     if not months:
         return {}
-    return _recompute(sources, store, [DateRange.month(month) for month in months], rules, minimums)
+    spans = [DateRange.month(month) for month in months]
+    counted = count_dataset(sources.dated_within(spans), Timeframe(DateRange.spanning(spans), "month"), rules)
+    return _replace_passing_months(store, counted, months, rules, minimums)

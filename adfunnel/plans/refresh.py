@@ -14,9 +14,10 @@ from adfunnel.functions.frames import stack
 from adfunnel.functions.scalars import total
 from adfunnel.operators.quality import FAILED
 from adfunnel.plans.archive import export_if_changed
-from adfunnel.plans.daily import append_days, read_daily
-from adfunnel.plans.live import read_live, refresh_live
-from adfunnel.plans.monthly import read_monthly, refresh_month
+from adfunnel.plans.daily import commit_days, pending_days, read_daily
+from adfunnel.plans.datasets import count_datasets, rolling_timeframe
+from adfunnel.plans.live import commit_live, live_measures, read_live
+from adfunnel.plans.monthly import commit_month, open_months, read_monthly
 from adfunnel.plans.outcome import Outcome
 from adfunnel.plans.segments import refresh_segments
 from adfunnel.plans.tables import SEGMENTS
@@ -71,14 +72,18 @@ def refresh_all(
 ) -> list[StageReport]:
     """Refresh the live, monthly, daily and segment datasets, and publish their JSON documents.
 
+    The three funnel datasets overlap in time, so they are counted together and then committed in order.
     A stage that its gate blocks stops the later ones; a skipped stage doesn't. What earlier stages wrote
     stays and is published, even if a later one fails or raises.
     """
     sources.verify(WAREHOUSE_SCHEMAS)
+    window, months, days = rolling_timeframe(as_of, rules), open_months(as_of, rules), pending_days(store, as_of, rules)
+    timeframes = [window, months, days]
+    counted = count_datasets(sources, timeframes, [window, months], timeframes, rules, live_measures(recount_saves))
     stages = {
-        LIVE: partial(refresh_live, sources, store, as_of, rules, minimums[LIVE], recount_saves),
-        MONTHLY: partial(refresh_month, sources, store, as_of, rules, minimums[MONTHLY]),
-        DAILY: partial(append_days, sources, store, as_of, rules),
+        LIVE: partial(commit_live, store, counted[window], as_of, rules, minimums[LIVE]),
+        MONTHLY: partial(commit_month, store, counted[months], as_of, rules, minimums[MONTHLY]),
+        DAILY: partial(commit_days, store, counted[days], days, rules),
         SEGMENT: partial(refresh_segments, sources, store, segment_rules, rules, minimums[SEGMENT]),
     }
     outcomes = {}

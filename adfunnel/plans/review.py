@@ -16,8 +16,8 @@ from adfunnel.documents.layout import LIVE
 from adfunnel.functions.dates import DateRange, month_of
 from adfunnel.functions.frames import union_all
 from adfunnel.operators import campaigns, diagnosis, goals, health, networks, trends
-from adfunnel.operators.funnel import CELL, Timeframe, fill_grid
-from adfunnel.operators.periods import ROLLING, YEAR_TO_DATE, year_to_date
+from adfunnel.operators.funnel import CELL, fill_grid
+from adfunnel.operators.periods import ROLLING, YEAR_TO_DATE, Timeframe, year_to_date
 from adfunnel.plans import datasets
 from adfunnel.plans.daily import read_daily
 from adfunnel.plans.live import carry_saves, read_live

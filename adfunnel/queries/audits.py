@@ -11,8 +11,7 @@ from adfunnel.functions.dates import DateRange
 from adfunnel.functions.frames import stack
 from adfunnel.operators import networks, quality
 from adfunnel.operators.demand import latest_week
-from adfunnel.operators.funnel import Timeframe
-from adfunnel.operators.periods import rolling_window
+from adfunnel.operators.periods import Timeframe, rolling_window
 from adfunnel.operators.spend import campaign_spend
 from adfunnel.operators.traffic import explode_touches, paid_traffic
 from adfunnel.plans import datasets

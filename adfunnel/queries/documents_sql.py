@@ -101,7 +101,8 @@ WITH cells AS (
     FROM {_descend_sql("daily", "$.daily_summary", "period", "vertical", "channel")}
 ), listed AS (
     SELECT *, node IS NOT NULL AS readable, node ->> 'current_month' AS current_month,
-           CASE WHEN readable AND kind <> 'live' THEN coalesce(json_keys(node, '$.' || kind || '_summary'), []) END AS held
+           CASE WHEN readable AND kind <> 'live'
+                THEN coalesce(json_keys(node, '$.' || kind || '_summary'), []) END AS held
     FROM {DOCUMENTS} WHERE kind IN ('live', 'monthly', 'daily')
 )
 SELECT snapshot_id, kind, readable,
@@ -115,7 +116,9 @@ SELECT snapshot_id, kind, readable,
 FROM listed AS d
 """
 
-PREVIOUS_LIVE = f"SELECT * EXCLUDE (snapshot_id) FROM ({IMPORT_LIVE_SNAPSHOTS}) WHERE snapshot_id = {latest_id_sql('live')}"
+PREVIOUS_LIVE = f"""
+SELECT * EXCLUDE (snapshot_id) FROM ({IMPORT_LIVE_SNAPSHOTS}) WHERE snapshot_id = {latest_id_sql("live")}
+"""
 
 CARRY_SAVES = f"""
 WITH previous AS ({PREVIOUS_LIVE}), by_cell AS (

@@ -8,7 +8,7 @@ from adfunnel.config import FUNNEL
 from adfunnel.functions.dates import DateRange
 from adfunnel.operators import funnel, reach, spend, traffic, trends
 from adfunnel.operators.goals import sheet
-from adfunnel.operators.periods import date_range, rolling_window
+from adfunnel.operators.periods import Timeframe, date_range, rolling_window
 from adfunnel.plans import datasets
 from adfunnel.queries import REPORT_DATE
 from adfunnel.sources.warehouse import Sources
@@ -22,7 +22,7 @@ def _history(spark: SparkSession, location: str, as_of: date) -> DataFrame:
     return date_range(_touches(spark, location), FUNNEL.history_start, as_of)
 
 
-def _spend(spark: SparkSession, location: str, timeframe: funnel.Timeframe) -> DataFrame:
+def _spend(spark: SparkSession, location: str, timeframe: Timeframe) -> DataFrame:
     return spend.spend_per_period(Sources(spark, location).read("spend"), timeframe)
 
 
@@ -60,10 +60,9 @@ def daily_funnel(spark: SparkSession, location: str, as_of: date = REPORT_DATE)
 
 def recount_save_users(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The true number of people who saved an ad in the rolling window, per cell and sizeable campaign."""
-    sources, timeframe = Sources(spark, location), datasets.rolling_timeframe(as_of)
-    saves_only = sources.overriding(visits=sources.visits(["category_id", "save_count"]))
-    counted = datasets.count_datasets(saves_only, summaries=[timeframe], campaigns=[timeframe])[timeframe]
-    return datasets.reported(counted, timeframe).stacked()
+    window = datasets.rolling_timeframe(as_of)
+    counted = datasets.count_datasets(Sources(spark, location), [window], [window], measures=["users", "save_users"])
+    return datasets.reported(counted[window], window).stacked()
 
 
 def rolling_spend(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:

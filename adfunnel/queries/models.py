@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adfunnel.config import FUNNEL
 from adfunnel.functions.dates import DateRange
 from adfunnel.functions.frames import join_null_safe
-from adfunnel.models import assists, audiences, forecast, prices, propensity, root_causes, user_sketches
+from adfunnel.models import assists, audiences, forecast, prices, root_causes, user_sketches
 from adfunnel.operators.diagnosis import likely_cause
 from adfunnel.operators.goals import rate_against_goals
 from adfunnel.operators.listings import eligible_ads

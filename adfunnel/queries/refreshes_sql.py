@@ -23,7 +23,8 @@ _PROFILES = [
     _profile_sql("effectiveness", "week_ending"),
 ]
 LANDED_SOURCES = f"""
-SELECT * FROM ({" UNION ALL ".join(_PROFILES)}) AS landed(table_name, row_count, null_cells, first_date, last_date, days)
+SELECT * FROM ({" UNION ALL ".join(_PROFILES)})
+    AS landed(table_name, row_count, null_cells, first_date, last_date, days)
 """
 
 REFRESHED_LIVE = f"""

@@ -4,15 +4,14 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL
 from adfunnel.dataset import Dataset
 from adfunnel.documents.layout import LIVE
 from adfunnel.functions.dates import DateRange
 from adfunnel.operators import campaigns, diagnosis, goals
-from adfunnel.operators.funnel import MEASURES, Timeframe
-from adfunnel.operators.periods import ROLLING, YEAR_TO_DATE
+from adfunnel.operators.funnel import MEASURES
+from adfunnel.operators.periods import YEAR_TO_DATE, Timeframe
 from adfunnel.plans import dashboard
 from adfunnel.plans.archive import latest_dataset
 from adfunnel.plans.datasets import daily_timeframe, monthly_timeframe, rolling_timeframe
@@ -159,15 +158,14 @@ def diagnose_campaigns(spark: SparkSession, location: str, as_of: date = REPORT_
 
 def diagnosis_coverage(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Shows that every red campaign has a diagnosis, and that the check fails without the catch-alls."""
-    review = _recent_review(spark, location, as_of)
-    return diagnosis.coverage(diagnosis.sweep_rule_sets(in_period(review.rated, ROLLING), review.diagnoses))
+    return dashboard.sweep_diagnoses(_recent_review(spark, location, as_of), Store.scratch(spark))
 
 
 def undiagnosed_campaigns(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The red campaigns behind the counts of `diagnosis_coverage`, with vertical and conversion rate."""
-    review = _recent_review(spark, location, as_of)
-    swept = diagnosis.sweep_rule_sets(in_period(review.rated, ROLLING), review.diagnoses)
-    return swept.where(~F.col("diagnosed")).drop("diagnosed")
+    store = Store.scratch(spark)
+    dashboard.sweep_diagnoses(_recent_review(spark, location, as_of), store)
+    return store.read(dashboard.UNDIAGNOSED)
 
 
 def campaign_detail(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:

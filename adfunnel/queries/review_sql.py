@@ -14,7 +14,7 @@ _SUMS = ", ".join(
 
 GOALS_FROM_PLAN = f"""
 WITH fed AS (
-    SELECT vertical, metric, amount, unnest([period, '2026', CASE WHEN period >= '2026-07' THEN '2026-H2' END]) AS period
+    SELECT vertical, metric, amount, unnest([period, '2026', if(period >= '2026-07', '2026-H2', NULL)]) AS period
     FROM vertical_figures WHERE sheet = 'plan' AND regexp_full_match(vertical_figures.period, '2026-(0[1-9]|1[0-2])')
 ), ratios AS (
     SELECT {_METRICS} AS name, unnest(['lead_users', 'budget', 'budget', 'budget', 'budget', 'budget']) AS above,
@@ -72,7 +72,8 @@ monthly_costs AS ({funnels.MONTHLY_SPEND}),
 daily_cells AS ({funnels.DAILY_FUNNEL}),
 goals AS ({RESOLVE_GOALS}),
 rated_goals AS (
-    SELECT period, vertical, max(target) FILTER (metric = 'cr') AS cr_goal, max(target) FILTER (metric = 'cpl') AS cpl_goal
+    SELECT period, vertical, max(target) FILTER (metric = 'cr') AS cr_goal,
+           max(target) FILTER (metric = 'cpl') AS cpl_goal
     FROM goals GROUP BY ALL
 ), cells AS (
     SELECT 'rolling' AS period, * FROM ({funnels.ROLLING_FUNNEL})
@@ -93,7 +94,8 @@ rated_goals AS (
 ), active AS (
     SELECT * FROM (
         SELECT c.*, vertical_share FROM campaigns AS c
-        JOIN shares AS s ON s.period = c.period AND s.vertical = c.vertical AND s.campaign IS NOT DISTINCT FROM c.campaign
+        JOIN shares AS s ON s.period = c.period AND s.vertical = c.vertical
+            AND s.campaign IS NOT DISTINCT FROM c.campaign
     )
     WHERE vertical_share >= 0.5 AND (campaign IN ('veh_search_lunarlane', 'pty_b2s.surround_lunarloft')
                                      OR contains({LOWER_NAME}, 'install')) IS NOT TRUE
@@ -141,7 +143,8 @@ rated_goals AS (
           WHERE period = 'rolling')
 ), swept AS (
     SELECT unnest(['full', 'no_catch_all']) AS rule_set, r.vertical, r.channel, r.campaign, cr,
-           unnest([cause IS NULL, coalesce(cause IN ('no_history', 'improving_below_goal', 'below_goal'), true)]) AS missed
+           unnest([cause IS NULL,
+                   cause IS NULL OR cause IN ('no_history', 'improving_below_goal', 'below_goal')]) AS missed
     FROM rated AS r LEFT JOIN diagnoses AS d
         ON d.vertical = r.vertical AND d.channel = r.channel AND d.campaign IS NOT DISTINCT FROM r.campaign
     WHERE period = 'rolling' AND r.cr_rating = 'red'

@@ -7,7 +7,8 @@ WEEK_ROWS = f"(SELECT * FROM effectiveness WHERE week_ending = {LATEST_WEEK})"
 
 _TIERED = """(
 WITH scaled AS (
-    SELECT ads.* REPLACE (nullif(price, 'NaN') AS price), year(make_timestamp(epoch_us(approved_at)))::INT AS approval_year,
+    SELECT ads.* REPLACE (nullif(price, 'NaN') AS price),
+           year(make_timestamp(epoch_us(approved_at)))::INT AS approval_year,
            CASE approval_year WHEN 2024 THEN 1e0 WHEN 2025 THEN 1.10e0
                 WHEN 2026 THEN CASE city_name = 'Hà Nội' WHEN true THEN 1.3225e0 WHEN false THEN 1.265e0 END
            END AS factor,
@@ -80,7 +81,8 @@ SEGMENT_TOTAL = f"""
 SELECT *, {_PAID_SHARE} AS paid_share
 FROM (
     SELECT week_ending, coalesce(sum(distinct_ads), 0)::BIGINT AS distinct_ads,
-           round_even(coalesce(sum(lead_users), 0), 1) AS lead_users, coalesce(sum(total_leads), 0)::BIGINT AS total_leads,
+           round_even(coalesce(sum(lead_users), 0), 1) AS lead_users,
+           coalesce(sum(total_leads), 0)::BIGINT AS total_leads,
            round_even(coalesce(sum(lead_need), 0), 1) AS lead_need,
            round_even(coalesce(sum(lead_deficit), 0), 1) AS lead_deficit, sum(paid_leads)::BIGINT AS paid_leads
     FROM {_WEEK_WITH_PAID} GROUP BY week_ending

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from adfunnel.session import scratch_folder
@@ -18,7 +18,7 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._context = spark.sparkContext
-        self._hadoop = self._context._jvm.org.apache.hadoop
+        self._path = self._hadoop("fs.Path")
         self._settings = self._context._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
@@ -53,8 +53,8 @@ class Files:
             parts = sorted((int(name.split("-")[1]), name) for name in names if name.startswith("part-"))
             with self._replacing(path) as stream:
                 for _, name in parts:
-                    with closing(system.open(self._hadoop.fs.Path(folder, name))) as part:
-                        self._hadoop.io.IOUtils.copyBytes(part, stream, COPY_BUFFER_BYTES)
+                    with closing(system.open(self._path(folder, name))) as part:
+                        self._hadoop("io.IOUtils").copyBytes(part, stream, COPY_BUFFER_BYTES)
 
     @contextmanager
     def temporary_folder(self, purpose: str) -> Iterator[str]:
@@ -66,8 +66,11 @@ class Files:
         finally:
             system.delete(folder, True)
 
+    def _hadoop(self, class_name: str) -> JavaClass:
+        return getattr(self._context._jvm, f"org.apache.hadoop.{class_name}")
+
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
-        target = self._hadoop.fs.Path(path)
+        target = self._path(path)
         system = target.getFileSystem(self._settings)
         # Local checksum side files would make a file unreadable once another tool has edited it.
         return (system.getRaw() if system.getUri().getScheme() == "file" else system), target
@@ -76,14 +79,14 @@ class Files:
     def _replacing(self, path: str) -> Iterator[JavaObject]:
         """A stream to a draft that takes the place of `path` only once it is complete."""
         system, target = self._resolve(path)
-        draft = self._hadoop.fs.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
-        rename = self._hadoop.fs.Options.Rename
+        draft = self._path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+        rename = self._hadoop("fs.Options$Rename")
         overwrite = self._context._gateway.new_array(rename, 1)
         overwrite[0] = rename.OVERWRITE
         try:
             with closing(system.create(draft)) as stream:
                 yield stream
-            context = self._hadoop.fs.FileContext.getFileContext(system.getUri(), self._settings)
+            context = self._hadoop("fs.FileContext").getFileContext(system.getUri(), self._settings)
             context.rename(draft, target, overwrite)
         finally:
             system.delete(draft, False)

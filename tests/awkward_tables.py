@@ -71,20 +71,52 @@ def _snapshots() -> list:
     return [(1, "live", json.dumps(live)), (2, "monthly", json.dumps(monthly)), (3, "live", '{"summary": {')]
 
 
-def awkward_tables(seed: int = 7) -> dict[str, list]:
-    rng = random.Random(seed)
-    visits = _visits(rng)
-    leads = [
-        lead(client, rng.choice([None, *range(1, 70)]), day, number, rng.choice([1000, 1010, 1050, 1051, 2010, None]),
-             loaded + timedelta(hours=rng.choice([-48.001, -48, 0, 48, 48.001])))
+def _leads(rng: random.Random, visits: list) -> list:
+    return [
+        lead(
+            client,
+            ad=rng.choice([None, *range(1, 70)]),
+            day=day,
+            number=number,
+            category=rng.choice([1000, 1010, 1050, 1051, 2010, None]),
+            loaded=loaded + timedelta(hours=rng.choice([-48.001, -48, 0, 48, 48.001])),
+        )
         for day, client, number, *_, loaded in rng.choices(visits, k=4_000)
     ]
-    ads = [
-        ad(ad_id, rng.choice([None, NAN, 0.0, 99.0, 100.0, 110.0, 130.0, 160.0, 250.0]),
-           rng.choice([None, 2023, 2024, 2025, 2026, 2026, 2027]), rng.choice([1000, 1010, 1010, 1010, 2010, None]),
-           rng.choice(CITIES), rng.choice(["sell", "sell", "let", "Sell", None]), rng.choice([1, 1, 2, None]))
+
+
+def _ads(rng: random.Random) -> list:
+    return [
+        ad(
+            ad_id,
+            price=rng.choice([None, NAN, 0.0, 99.0, 100.0, 110.0, 130.0, 160.0, 250.0]),
+            year=rng.choice([None, 2023, 2024, 2025, 2026, 2026, 2027]),
+            category=rng.choice([1000, 1010, 1010, 1010, 2010, None]),
+            city=rng.choice(CITIES),
+            ad_type=rng.choice(["sell", "sell", "let", "Sell", None]),
+            city_id=rng.choice([1, 1, 2, None]),
+        )
         for ad_id in range(1, 65)
     ]
+
+
+def _spend(rng: random.Random) -> list:
+    return [
+        cost(
+            rng.choice([None, 0, 0.4, 2.5, 3.5, -700, 900]),
+            campaign,
+            day,
+            leads=rng.choice([None, 0, 4]),
+            loaded=at(day, rng.choice([2, 25, 25, 400])),
+        )
+        for campaign in [*CAMPAIGNS[:-1], *(f"offline {n}" for n in range(25))]
+        for day in rng.choices(DAYS, k=20)
+    ]
+
+
+def awkward_tables(seed: int = 7) -> dict[str, list]:
+    rng = random.Random(seed)
+    visits = _visits(rng)
     segments = [None] + [
         f"{domain}-Apartments-{region}-{tier}"
         for domain in ("rental", "secondary_sale", "primary_sale")
@@ -93,15 +125,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     ]
     return {
         "visits": visits,
-        "leads": leads,
+        "leads": _leads(rng, visits),
+        "ads": _ads(rng),
+        "spend": _spend(rng),
         "categories": CATEGORIES,
-        "spend": [
-            cost(rng.choice([None, 0, 0.4, 2.5, 3.5, -700, 900]), campaign, day, rng.choice([None, 0, 4]),
-                 at(day, rng.choice([2, 25, 25, 400])))
-            for campaign in [*CAMPAIGNS[:-1], *(f"offline {n}" for n in range(25))]
-            for day in rng.choices(DAYS, k=20)
-        ],
-        "ads": ads,
         "primary_ads": [(None,), (999,), *((rng.randrange(1, 30),) for _ in range(25))],
         "price_tiers": [(1, 1010, "sell", 100.0, 160.0)] * 2
         + [(1, 1010, "let", None, 160.0), (2, 1010, "sell", NAN, None), (None, 1010, "sell", 1.0, 2.0)],

@@ -7,15 +7,14 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
-from adfunnel.dataset import Dataset
+from adfunnel.dataset import SECTIONS, Dataset
 from adfunnel.documents import exporting, importing
 from adfunnel.documents.json_file import MEMBER_SCHEMA, read_scalars, write_json
 from adfunnel.functions.frames import small_table
 from adfunnel.plans import archive
 from adfunnel.queries import documents, funnels_sql, refreshes_sql, segments_sql
-from tests.support import AS_OF, duckdb_over, mapping_of, rows_of, table
+from tests.support import AS_OF, duckdb_over, rows_of, table
 
 STAMP = "2026-08-22T03:00:00+00:00"
 ODD_NAMES = ['a/b~c "quoted" \\', "line\nbreak\r ", "🌙", "", " ,leading", "ends with {", "}", "x" * 3_000]
@@ -54,7 +53,8 @@ def as_scalars(frame) -> dict:
 
 
 def test_only_complete_objects_with_the_layouts_types_are_readable(spark):
-    readable = ["{}", ' {\n"other": [1, {"a": null}], "summary": null}\n', '{"campaigns": {"a": null, "b": [null, []]}}']
+    readable = ["{}", ' {\n"other": [1, {"a": null}], "summary": null}\n']
+    readable += ['{"campaigns": {"a": null, "b": [null, []]}}']
     readable += ['{"campaigns": {"a": [[null, "x", 1, null, 3, 4, 5, "extra"]]}}', '{"malformed": 1}']
     unreadable = [None, "", " ", "null", "[]", "[{}]", "3", '"text"', "{", "{} {}", "{},{}", "{}]", "{} x", "{'a': 1}"]
     unreadable += ['{"summary": []}', '{"summary": {"a": {"b": {"dau": "1"}}}}', '{"generated_at": 5}', '{"x": NaN}']
@@ -62,7 +62,8 @@ def test_only_complete_objects_with_the_layouts_types_are_readable(spark):
     unreadable += ['{"campaigns": {"a": null, "b": [[1, "x"]]}}', '{"campaigns": {"a": [null, ["x", "y", "3"]]}}']
     parsed = importing.parse_documents(archive_of(spark, "live", *readable, *unreadable), "live")
     verdicts = [verdict for _, verdict in rows_of(parsed, "snapshot_id", "readable")]
-    assert dict(zip(readable + unreadable, verdicts)) == dict.fromkeys(readable, True) | dict.fromkeys(unreadable, False)
+    expected = dict.fromkeys(readable, True) | dict.fromkeys(unreadable, False)
+    assert dict(zip(expected, verdicts, strict=True)) == expected
 
 
 @pytest.mark.parametrize(
@@ -79,7 +80,8 @@ def test_a_wrong_type_makes_any_kind_of_document_unreadable(spark, kind, body):
 
 
 def test_of_repeated_keys_the_last_counts_at_every_level(spark):
-    body = """{"summary": {"pty": {"Display": {"dau": 1}}, "veh": {"Display": {"dau": 2}, "Display": {"dau": 3, "dau": 4}},
+    body = """{"summary": {"pty": {"Display": {"dau": 1}},
+                           "veh": {"Display": {"dau": 2}, "Display": {"dau": 3, "dau": 4}},
                            "pty": {}},
                "spend_last30": {"x": {"spend": 1}},
                "spend_last30": {"null": {"spend": 5, "lead": 5}, "y": null, "null": {"spend": 6}},
@@ -87,7 +89,8 @@ def test_of_repeated_keys_the_last_counts_at_every_level(spark):
     dataset = imported(spark, "live", body)
     assert rows_of(dataset.summary, "vertical", "users") == [("veh", 4)]
     assert rows_of(dataset.spend) == [("null", None, 6), ("y", None, None)]
-    assert rows_of(dataset.campaigns, "rank", "campaign", "users") == [(1, "same", 7), (2, "same", None), (3, None, None)]
+    campaigns = rows_of(dataset.campaigns, "rank", "campaign", "users")
+    assert campaigns == [(1, "same", 7), (2, "same", None), (3, None, None)]
 
 
 def test_invalid_days_give_no_rows_but_are_reported(spark):
@@ -110,7 +113,8 @@ def test_an_import_lists_unreadable_documents_and_goes_on(spark, store, caplog):
 def test_a_file_written_and_read_in_many_pieces_is_one_valid_document(spark, tmp_path, many_partitions):
     expected = {"top": None, "empty": {"list": [], "object": {}}, "names": {name: {"v": name} for name in ODD_NAMES}}
     expected["lists"] = {name: {"items": [[n, n / 8, n % 2 == 0] for n in range(150)]} for name in ODD_NAMES[:3]}
-    members = [([], False, "top", "null"), (["empty", "list"], True, None, None), (["empty", "object"], False, None, None)]
+    members = [([], False, "top", "null")]
+    members += [(["empty", name], name == "list", None, None) for name in expected["empty"]]
     members += [(["names"], False, name, json.dumps(value)) for name, value in expected["names"].items()]
     members += [
         (["lists", name, "items"], True, f"{n:03d}", json.dumps(item))
@@ -206,13 +210,14 @@ def expected_sections(folder, names, summary_sql, campaigns_sql, spend_sql, peri
     for node, row, funnel in placed(names[1], f"{campaigns_sql} ORDER BY rank") if campaigns_sql else ():
         node.setdefault(row["vertical"], []).append([row["campaign"], row["channel"], *funnel.values()])
     for node, row, _ in placed(names[2], f"{spend_sql} ORDER BY campaign NULLS FIRST"):
-        node["null" if row["campaign"] is None else row["campaign"]] = {"lead": row["spend_leads"], "spend": row["spend"]}
+        key = "null" if row["campaign"] is None else row["campaign"]
+        node[key] = {"lead": row["spend_leads"], "spend": row["spend"]}
     return sections
 
 
 def test_the_live_export_holds_the_rolling_dataset(spark, data_dir):
     folder = data_dir / "sf0.01"
-    parts = [f"FROM ({refreshes_sql.REFRESHED_LIVE}) WHERE section = '{name}'" for name in ("summary", "campaign", "spend")]
+    parts = [f"FROM ({refreshes_sql.REFRESHED_LIVE}) WHERE section = '{name}'" for name in SECTIONS]
     expected = expected_sections(folder, ["summary", "campaigns", "spend_last30"], *parts)
     expected |= {"generated_at": STAMP, "window_days": 30}
     assert as_scalars(documents.export_live_snapshot(spark, str(folder))) == scalars(expected)

@@ -8,8 +8,9 @@ from adfunnel.config import FunnelRules
 from adfunnel.functions.dates import DateRange
 from adfunnel.functions.frames import small_table
 from adfunnel.operators import funnel, reach, spend
-from adfunnel.operators.funnel import MEASURES, Grain, Timeframe
-from adfunnel.operators.periods import month_to_date, rolling_window, week_window
+from adfunnel.operators.funnel import MEASURES
+from adfunnel.operators.periods import Timeframe, month_to_date, rolling_window, week_window
+from adfunnel.operators.reach import Grain
 from adfunnel.operators.saves import carry_campaign_saves
 from adfunnel.plans.datasets import read_reported_touches
 from tests.support import AS_OF, DAY, cost, mapping_of, rows_of, sources_of, table, touch, visit
@@ -92,7 +93,7 @@ def test_grains_counted_together_equal_those_counted_alone(spark):
     visits = [visit(f"c{n % 5}", day=DATES.first + timedelta(n % 7), campaign=[None, "x"][n % 2]) for n in range(30)]
     touches = touches_of(spark, *visits)
     whole, monthly = Grain(Timeframe(DATES)), Grain(Timeframe(DATES, "month"), by_campaign=True)
-    together, chosen = funnel.count_grains(touches, [whole, monthly]), touches.where(DATES.covers())
+    together, chosen = reach.count_grains(touches, [whole, monthly]), touches.where(DATES.covers())
     assert rows_of(together[whole]) == rows_of(funnel.funnel_summary(chosen))
     assert rows_of(together[monthly]) == rows_of(funnel.count_monthly_funnel(chosen, [*funnel.CELL, "campaign"]))
 

@@ -25,8 +25,11 @@ IDENTIFIED = "client_id NOT IN ('', 'opt-out0')"
 
 def test_sketched_users_are_close_to_the_exact_counts(spark, data_dir):
     folder = data_dir / "sf0.1"
-    periods = f"SELECT *, unnest([month, 'ytd', if({IN_WINDOW}, 'rolling', NULL)]) AS period FROM {TOUCHES}"
-    sql = f"SELECT period, vertical, channel, {FUNNEL} FROM ({periods}) WHERE period NOTNULL AND {IN_HISTORY} GROUP BY ALL"
+    periods = {"month": IN_HISTORY, "'ytd'": IN_HISTORY, "'rolling'": IN_WINDOW}
+    sql = " UNION ALL ".join(
+        f"SELECT {period}, vertical, channel, {FUNNEL} FROM {TOUCHES} WHERE {dates} GROUP BY ALL"
+        for period, dates in periods.items()
+    )
     exact = sorted(duckdb_over(folder).execute(sql).fetchall())
     for estimate, truth in zip(rows_of(models.approx_period_users(spark, str(folder))), exact, strict=True):
         assert estimate[:3] == truth[:3] and estimate[6] == truth[6]
@@ -34,7 +37,8 @@ def test_sketched_users_are_close_to_the_exact_counts(spark, data_dir):
 
 
 def test_sketches_count_the_empty_client_and_keep_zeros_exact(spark):
-    touches = read_reported_touches(sources_of(spark, visits=[visit(""), visit("", day=AS_OF), visit(None, touch(leads=2))]))
+    visits = [visit(""), visit("", day=AS_OF), visit(None, touch(leads=2))]
+    touches = read_reported_touches(sources_of(spark, visits=visits))
     estimate = user_sketches.estimate_periods(user_sketches.daily_sketches(touches), {"all": DateRange(DAY, AS_OF)})
     assert rows_of(estimate) == [("all", "pty", "Display", 1, 0, 0, 2)]
 
@@ -53,7 +57,8 @@ def test_similar_audiences_equal_all_pairs_compared_by_hand(spark, roaming_from)
     rng = random.Random(3)
     members = [(f"k{n}", "crawler") for n in range(60)]
     members += [(f"k{n}", f"c{int(9_000 * rng.random() ** 3)}") for n in range(60) for _ in range(20 + n * n // 20)]
-    members += [(name, client) for name in ("tiny", "twin") for client in ["crawler", "c0", *(f"{name}{n}" for n in range(23))]]
+    for name in ("tiny", "twin"):
+        members += [(name, client) for client in ["crawler", "c0", *(f"{name}{n}" for n in range(23))]]
     found = audiences.similar_audiences(
         small_table(spark, members, "campaign string, client_id string"), roaming_from=roaming_from
     )
@@ -71,7 +76,8 @@ def test_campaign_overlap_on_the_sample_tables(spark, data_dir):
 def test_terciles_are_prices_of_the_right_rank(spark, data_dir):
     folder = data_dir / "sf0.1"
     sql = """SELECT city_id, category, ad_type, year(make_timestamp(epoch_us(approved_at))), list(price) FROM ads
-             WHERE category BETWEEN 1000 AND 1050 AND approved_at NOTNULL AND price > 0 AND isfinite(price) GROUP BY ALL"""
+             WHERE category BETWEEN 1000 AND 1050 AND approved_at NOTNULL AND price > 0 AND isfinite(price)
+             GROUP BY ALL"""
     groups = {row[:4]: np.array(row[4]) for row in duckdb_over(folder).execute(sql).fetchall()}
     for *key, count, lower, upper in models.approx_price_quantiles(spark, str(folder)).collect():
         group = groups.pop(tuple(key))
@@ -84,7 +90,11 @@ def test_terciles_are_prices_of_the_right_rank(spark, data_dir):
 def test_uplifts_equal_a_dense_least_squares_fit_and_are_null_where_undetermined(spark):
     rng = random.Random(5)
     years_by_city = {1: [2023, 2024], 2: [2024, 2025, 2023], 3: [2025, 2026]}
-    sample = [(city, rng.choice(years), rng.uniform(1, 9) * 10**city) for city, years in years_by_city.items() for _ in range(30)]
+    sample = [
+        (city, rng.choice(years), rng.uniform(1, 9) * 10**city)
+        for city, years in years_by_city.items()
+        for _ in range(30)
+    ]
     ads = [ad(n, price, year, city_id=city) for n, (city, year, price) in enumerate(sample)]
     ads += [ad(100, year=2020, city_id=4), ad(101, year=2021, city_id=4), ad(102, year=2025, city="Hà Nội")]
     ads += [ad(103, float("nan")), ad(104, float("inf")), ad(105, 0.0), ad(106, city=None)]
@@ -114,26 +124,39 @@ def chain_by_hand(steps) -> dict:
             if following and not journey[step]:
                 onward[index[step[2]], index[following[2]]] += 1
     rates = np.linalg.solve(np.diag(count) - onward, converted)
-    return {name: pytest.approx((count[at], converted[at] / count[at], rates[at]), abs=1e-11) for name, at in index.items()}
+    return {name: pytest.approx(row, abs=1e-11) for name, row in zip(index, zip(count, converted / count, rates))}
+
+
+def visits_of(spark, steps):
+    rows = [
+        visit(client, touch(leads=1 if converts else None), day=day, number=number, campaign=campaign)
+        for client, day, number, campaign, converts in steps
+    ]
+    return table(spark, "visits", rows)
 
 
 def test_assisted_conversion_solves_the_chain_of_random_journeys(spark):
     rng = random.Random(9)
     steps = [
-        (rng.choice(["hot", f"c{n % 60}"]), DAY + timedelta(rng.randrange(4)), *rng.choices([None, 1, 2, 3], k=2), n % 9 == 0)
+        (
+            rng.choice(["hot", f"c{n % 60}"]),
+            DAY + timedelta(rng.randrange(4)),
+            rng.choice([None, 1, 2, 3]),
+            rng.choice([None, "k1", "k2", "k3"]),
+            n % 9 == 0,
+        )
         for n in range(400)
     ]
     steps = [(client, day, number, name and f"k{name}", converts) for client, day, number, name, converts in steps]
-    visits = [visit(c, touch(leads=int(hit) or None), day=day, number=n, campaign=name) for c, day, n, name, hit in steps]
-    rates = assists.assisted_conversion(table(spark, "visits", visits))
+    rates = assists.assisted_conversion(visits_of(spark, steps))
     assert {row[0]: row[1:] for row in rows_of(rates)} == chain_by_hand(steps)
 
 
 def test_a_chain_too_large_for_memory_is_solved_by_joins(spark):
-    steps = [("a", DAY, 1, "x", False), ("a", DAY, 2, "x", False), ("a", DAY, 3, None, False), ("a", AS_OF, 1, "x", True)]
+    steps = [("a", DAY, 1, "x", False), ("a", DAY, 2, "x", False), ("a", DAY, 3, None, False)]
+    steps += [("a", AS_OF, 1, "x", True)]
     steps += [(f"c{n}", DAY, 1, ["x", None][n % 2], n < 9) for n in range(200)]
-    visits = [visit(c, touch(leads=int(hit)), day=day, number=n, campaign=name) for c, day, n, name, hit in steps]
-    rates = assists.assisted_conversion(table(spark, "visits", visits), in_memory_transitions=0)
+    rates = assists.assisted_conversion(visits_of(spark, steps), in_memory_transitions=0)
     assert {row[0]: row[1:] for row in rows_of(rates)} == chain_by_hand(steps)
 
 
@@ -180,7 +203,8 @@ def test_propensity_beats_the_simple_baselines_and_reports_its_quality(spark, da
 
 @pytest.mark.parametrize("training_visits", [0, 1, 200])
 def test_held_out_leads_never_affect_the_scores(spark, store, training_visits):
-    history = [visit(f"c{n}", touch(adviews=n % 5, leads=n % 5 // 4), day=date(2026, 1, 1)) for n in range(training_visits)]
+    earlier = date(2026, 1, 1)
+    history = [visit(f"c{n}", touch(adviews=n % 5, leads=n % 5 // 4), day=earlier) for n in range(training_visits)]
 
     def scores(leads):
         recent = [visit("a", touch(adviews=3, leads=leads), campaign="unseen"), (*visit("b")[:6], None, visit()[7])]
@@ -200,7 +224,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir, size):
     for row in rows:
         same_weekday = date(2026, 8, (row.date.day - 1) % 7 + 1)
         assert (row.actual_leads, row.baseline_leads) == (leads[row[:3]], leads[(same_weekday, *row[1:3])])
-    errors = [sum(abs(row[column] - row.actual_leads) for row in rows) for column in ("forecast_leads", "baseline_leads")]
+    errors = [sum(abs(row[name] - row.actual_leads) for row in rows) for name in ("forecast_leads", "baseline_leads")]
     assert errors[0] < errors[1]
 
 
@@ -209,7 +233,8 @@ def test_the_forecast_learns_the_weekly_pattern_and_never_sees_the_future(spark)
     days = [training.first + timedelta(days=n) for n in range(training.days)]
     history = [visit("c", touch(leads=20_000 if day.weekday() == 6 else 10_000), day=day) for day in days]
     future = [visit("c", touch(category, leads=10**6), day=DAY) for category in ("1010", "2010")]
-    rows = forecast.forecast_leads(read_reported_touches(sources_of(spark, visits=history + future)), training).collect()
+    touches = read_reported_touches(sources_of(spark, visits=history + future))
+    rows = forecast.forecast_leads(touches, training).collect()
     for row in rows:
         usual = 20_000 if row.date.weekday() == 6 else 10_000
         assert row.forecast_leads == pytest.approx(usual if row[1:3] == ("pty", "Display") else 0, rel=0.01, abs=0)

@@ -16,7 +16,20 @@ from adfunnel.plans.refresh import refresh_all
 from adfunnel.plans.review import Review
 from adfunnel.plans.tables import DAILY_SPEND, DAILY_SUMMARY, LIVE_TABLES, SEGMENT_TOTALS, SEGMENTS
 from adfunnel.sources.store import Store
-from tests.support import AS_OF, DAY, at, cost, files_under, mapping_of, rows_of, sources_of, table, touch, visit, week_row
+from tests.support import (
+    AS_OF,
+    DAY,
+    at,
+    cost,
+    files_under,
+    mapping_of,
+    rows_of,
+    sources_of,
+    table,
+    touch,
+    visit,
+    week_row,
+)
 
 RULES = FunnelRules(min_campaign_users=1, history_start=date(2026, 7, 1))
 MINIMUMS = {
@@ -70,7 +83,8 @@ def saves_of(store) -> list:
 def test_a_thin_live_result_leaves_the_store_untouched_and_reports_its_counts(spark, store):
     restore_saves(store)
     before = files_under(store.root)
-    outcome = live.refresh_live(sources_of(spark, visits=[visit()], spend=[cost(5)]), store, AS_OF, RULES, MINIMUMS["live"])
+    sources = sources_of(spark, visits=[visit()], spend=[cost(5)])
+    outcome = live.refresh_live(sources, store, AS_OF, RULES, MINIMUMS["live"])
     assert outcome == ("failed", "too few rows: funnel 1 (needs 1), campaigns 1 (needs 2), spend 1 (needs 1)")
     assert files_under(store.root) == before
 
@@ -95,7 +109,8 @@ def test_a_month_is_replaced_whole_and_other_months_are_not_touched(spark, store
     sources = sources_of(spark, visits=two_campaigns() + two_campaigns(JULY))
     assert monthly.refresh_month(sources, store, AS_OF, RULES, MINIMUMS["monthly"]).status == "written"
     held = monthly.read_monthly(store).checksums("month")
-    assert rows_of(held, "month", "cells", "campaign_rows", "spend_rows") == [("2026-07", 0, 0, 1), ("2026-08", 8, 1, 0)]
+    sizes = rows_of(held, "month", "cells", "campaign_rows", "spend_rows")
+    assert sizes == [("2026-07", 0, 0, 1), ("2026-08", 8, 1, 0)]
     assert files_under(store.path("monthly_spend", "month=2026-07")) == july
     assert store.progress("monthly")["current_month_through"] == "2026-08-22"
 
@@ -132,7 +147,8 @@ def test_daily_loads_tell_lag_from_a_gap_just_as_the_audit_predicts(spark, store
         happened.append((as_of, outcome.status, daily.day_cursor(store)))
     assert [run[1] for run in happened] == ["skipped", "written", "skipped", "failed", "written", "written"]
     assert [run[2] for run in happened] == [None, day[1], day[1], day[1], day[2], day[2]]
-    assert rows_of(audit_daily_loads(read_attributed_touches(sources), runs), "run_date", "status", "last_day") == happened
+    audit = audit_daily_loads(read_attributed_touches(sources), runs)
+    assert rows_of(audit, "run_date", "status", "last_day") == happened
     assert mapping_of(daily.read_daily(store).checksums("date"), "date", "user_cell_sum") == {day[1]: 1, day[2]: 1}
     assert daily.append_days(sources, store, day[2], RULES).reason.startswith("up to date")
 

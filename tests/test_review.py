@@ -57,7 +57,8 @@ def test_active_campaigns_keep_half_shares_and_unnamed_campaigns(spark):
         ("gds", "Display", "split", 200, 0),
         *(("jobs", "Display", name, 100, 0) for name in (None, "reINSTALL", "veh_search_lunarlane")),
     )
-    assert rows_of(campaigns.active_campaigns(rows), "vertical", "campaign") == [("jobs", None)] + [("pty", "split")] * 2
+    active = campaigns.active_campaigns(rows)
+    assert rows_of(active, "vertical", "campaign") == [("jobs", None), ("pty", "split"), ("pty", "split")]
     assert rows_of(campaigns.vertical_share(rows).where("inflated_cpl"), "vertical") == [("gds",)]
 
 
@@ -169,7 +170,8 @@ def test_every_red_campaign_is_diagnosed_whatever_its_swing(spark):
 def test_a_vertical_is_healthy_exactly_on_the_thresholds_but_not_without_a_reading(spark):
     bounds = {"ad_coverage": 0.7, "buyer_coverage": 0.7, "demand_balance": 0.5}
     supply = {"on": 1.0, "under": 0.999, "nan": float("nan"), "null": None}
-    rows = [("pty", case, *pair) for case, value in supply.items() for pair in {**bounds, "supply_balance": value}.items()]
+    rows = [("pty", case, "supply_balance", value) for case, value in supply.items()]
+    rows += [("pty", case, metric, value) for case in supply for metric, value in bounds.items()]
     checked = health.supply_demand_health(health.readings_by_period(small_table(spark, rows, SHEET)))
     assert rows_of(checked, "period", "supply_balance_ok", "badge") == [
         ("nan", None, "weak"),

@@ -134,15 +134,16 @@ def test_every_live_listing_is_covered_or_has_one_issue(spark, data_dir):
 
 def test_estimated_segments_account_for_a_verticals_listings_and_leads(spark, store):
     cities = ["Hà Nội", "Đà Nẵng"]
+    vehicles = [ad(n, float(n), 2022, 2010, cities[n % 2], ["sell", "let"][n // 2 % 2]) for n in range(1, 61)]
     sources = sources_of(
         spark,
-        ads=[ad(n, float(n), 2022, 2010, cities[n % 2], ["sell", "let"][n // 2 % 2]) for n in range(1, 61)],
+        ads=[*vehicles, ad(99, category=3010)],
         visits=[visit("paid"), visit("organic", channel="Direct")],
         leads=[lead("paid", 1, category=2010), lead("organic", 1, category=2010), lead("paid", 60, category=2010)],
         effectiveness=[week_row("upstream", leads=10, need=20.0)],
     )
-    outcomes = refresh_estimated_segments(sources, store, ["veh", "gds", "boats"])
-    assert [outcome.status for outcome in outcomes.values()] == ["written", "failed", "skipped"]
+    outcomes = refresh_estimated_segments(sources, store, ["veh", "gds", "jobs", "boats"])
+    assert [outcome.status for outcome in outcomes.values()] == ["written", "failed", "skipped", "skipped"]
     segments = store.read(SEGMENTS)
     sums = segments.groupBy("vertical").sum("distinct_ads", "total_leads", "paid_leads", "lead_need")
     assert rows_of(sums) == [("veh", 60, 3, 2, 6.0)]
