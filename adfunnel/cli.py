@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. The exit status is 1 if a gate blocked a write."""
 
 import argparse
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -115,11 +116,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, run, reads_sources: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run, sources="", format="parquet")
+        options.set_defaults(run=run, sources="", format="parquet", columns={})
         options.add_argument("--store", required=True, help="folder of the result tables and documents")
         if reads_sources:
             options.add_argument("--sources", required=True, help="folder or database of the input tables")
             options.add_argument("--format", choices=["parquet", "orc", CATALOG])
+            options.add_argument("--columns", type=json.loads, help='renames, as {"table": {"theirs": "ours"}}')
             options.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today, in UTC")
             options.add_argument("--history-start", type=date.fromisoformat, default=FUNNEL.history_start)
             options.add_argument("--min-campaign-users", type=int, default=FUNNEL.min_campaign_users)
@@ -150,8 +152,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("adfunnel").setLevel(logging.INFO)
     spark = session_builder().getOrCreate()
-    sources, store = Sources(spark, arguments.sources, arguments.format), Store(spark, arguments.store)
-    outcomes = arguments.run(sources, store, arguments)
+    sources = Sources(spark, arguments.sources, arguments.format, arguments.columns)
+    outcomes = arguments.run(sources, Store(spark, arguments.store), arguments)
     for name, (status, reason) in outcomes.items():
         print(f"{name}: {status} ({reason})")
     return int(any(outcome.status == FAILED for outcome in outcomes.values()))

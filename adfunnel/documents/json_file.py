@@ -103,27 +103,31 @@ def _named_value(text: Column) -> Column:
     return F.get(F.map_entries(wrapped.cast("map<string, variant>")), 0)
 
 
-def _read_members(spark: SparkSession, path: str) -> DataFrame:
-    """Each member's JSON Pointer `path` and its `value`, reading the file split by split.
-
-    A member belongs to the container that was opened last, possibly in an earlier split. Only the `runs`
-    of members between openings are brought together: one row per container and split.
-    """
-    text = F.col("text")
-    opens = text.endswith("{") | text.endswith("[")
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that hold a member or that `opens` a container. Each opening starts a new `run` in its split."""
+    text = F.ltrim("value", F.lit(" ,"))
     lines = spark.read.text(path).select(
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         (F.length("value") - F.length(F.ltrim("value"))).alias("depth"),
-        F.ltrim("value", F.lit(" ,")).alias("text"),
+        text.alias("text"),
+        (text.endswith("{") | text.endswith("[")).alias("opens"),
     )
     so_far = Window.partitionBy("split").orderBy("serial")
-    lines = materialize(lines.where(~text.isin("}", "]")).withColumn("run", F.count_if(opens).over(so_far)))
+    return materialize(lines.where(~F.col("text").isin("}", "]")).withColumn("run", F.count_if("opens").over(so_far)))
+
 
-    name = _named_value(F.concat(F.left(text, F.length(text) - 1), F.lit("0")))["key"]
+def _locate_runs(lines: DataFrame) -> DataFrame:
+    """For each run of members: the pointer of its `parent`, and the `shift` from serials to list indexes.
+
+    The parent is the container that was opened last, possibly in an earlier split. Finding it takes one
+    sorted pass, but over just one row per container and split.
+    """
+    opens, text, depth = F.col("opens"), F.col("text"), F.col("depth")
+    name = _named_value(F.concat(F.left(text, F.length(text) - 1), F.lit("null")))["key"]
     runs = lines.groupBy("split", "run").agg(
-        F.max(F.when(opens, F.col("depth"))).alias("depth"),
-        F.max(F.when(opens & (F.col("depth") > 0), _pointer(F.lit(""), name))).alias("step"),
+        F.max(F.when(opens, depth)).alias("depth"),
+        F.max(F.when(opens & (depth > 0), _pointer(F.lit(""), name))).alias("step"),
         F.max(F.when(opens, text.endswith("["))).alias("is_list"),
         F.min(F.when(~opens, F.col("serial"))).alias("first_serial"),
         F.count_if(~opens).alias("size"),
@@ -134,12 +138,12 @@ def _read_members(spark: SparkSession, path: str) -> DataFrame:
         return F.last(value, ignorenulls=True).over(in_file)
 
     steps = [
-        F.when(latest(F.col("depth")) >= depth, latest(F.when(F.col("depth") == depth, F.col("step"))))
-        for depth in range(1, CONTAINER_DEPTH + 1)
+        F.when(latest(depth) >= level, latest(F.when(depth == level, F.col("step"))))
+        for level in range(1, CONTAINER_DEPTH + 1)
     ]
     members_before = F.col("members_through") - F.col("size")
-    first_index = members_before - latest(F.when(F.isnotnull("depth"), members_before))
-    located = runs.withColumn("members_through", F.sum("size").over(in_file)).select(
+    first_index = members_before - latest(F.when(depth.isNotNull(), members_before))
+    return runs.withColumn("members_through", F.sum("size").over(in_file)).select(
         "split",
         "run",
         F.concat_ws("", *steps).alias("parent"),
@@ -147,12 +151,16 @@ def _read_members(spark: SparkSession, path: str) -> DataFrame:
         (first_index - F.col("first_serial")).alias("shift"),
     )
 
+
+def _read_members(spark: SparkSession, path: str) -> DataFrame:
+    """Each member's JSON Pointer `path` and its `value`."""
+    lines = _read_lines(spark, path)
     index = (F.col("serial") + F.col("shift")).cast("string")
-    item = F.struct(index.alias("key"), F.parse_json(text).alias("value"))
-    member = F.when(F.col("in_list"), item).otherwise(_named_value(text))
+    item = F.struct(index.alias("key"), F.parse_json("text").alias("value"))
+    member = F.when(F.col("in_list"), item).otherwise(_named_value(F.col("text")))
     return (
-        lines.where(~opens)
-        .join(located, ["split", "run"])
+        lines.where(~F.col("opens"))
+        .join(_locate_runs(lines), ["split", "run"])
         .select("parent", F.inline(F.array(member)))
         .select(_pointer(F.col("parent"), F.col("key")).alias("path"), "value")
     )

@@ -14,6 +14,8 @@ from adfunnel.session import materialize
 
 # Most rows that `numbered` lets one task sort.
 SINGLE_TASK_ROWS = 1_000_000
+# Most rows of a lookup table that is sent to every executor.
+BROADCAST_ROWS = 100_000
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -43,6 +45,14 @@ def stack(label: str, **frames: DataFrame) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow table for broadcast once it has proved small; otherwise leave the join to Spark.
+
+    Without statistics Spark learns a table's size only after it has shuffled the large side of the join.
+    """
+    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join on which null matches null, keeping one copy of the key columns."""
     other = {key: f"_right_{key}" for key in keys}

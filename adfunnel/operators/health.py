@@ -1,7 +1,6 @@
 """Marketplace health: whether a vertical's supply and demand can absorb the traffic it is sent."""
 
 from collections.abc import Mapping
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from adfunnel.config import FUNNEL, HEALTH_THRESHOLDS, FunnelRules
 from adfunnel.functions.dates import DateRange, utc_date
 from adfunnel.functions.frames import small_table
-from adfunnel.functions.scalars import nan_to_null, total
+from adfunnel.functions.scalars import nan_to_null, total, totals
 from adfunnel.operators.goals import metric_total
 from adfunnel.operators.traffic import attribute_verticals, explode_touches, keep_verticals
 from adfunnel.session import materialize
@@ -31,15 +30,56 @@ def supply_demand_health(readings: DataFrame, thresholds: Mapping[str, float] =
     return readings.withColumns(flags).withColumn("badge", badge)
 
 
-def _category_markets(ads: DataFrame, leads: DataFrame, dates: DateRange, listing_days: int) -> DataFrame:
-    """Per category and city: live `listings`, how many of them were `contacted`, and their `leads`."""
+def _traffic(touches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each vertical's `visitors`, `viewers` and `buyers`, and each category's ad `views`, from one scan."""
+    levels = [["vertical", "client_id"], ["vertical", "category"]]
+    counted = materialize(
+        touches.groupingSets(levels, "vertical", "category", "client_id")
+        .agg(F.sum("adview_count").alias("views"), F.max("lead_count").alias("most_leads"))
+        .groupBy("vertical", "category")
+        .agg(
+            total("views").alias("views"),
+            F.count("client_id").alias("visitors"),
+            F.count(F.when(F.col("views") > 0, F.col("client_id"))).alias("viewers"),
+            F.count(F.when(F.col("most_leads") > 0, F.col("client_id"))).alias("buyers"),
+        )
+    )
+    audience = counted.where(F.isnull("category")).select("vertical", "visitors", "viewers", "buyers")
+    return audience, counted.where(F.isnotnull("category")).select("category", "views")
+
+
+def _supply(ads: DataFrame, leads: DataFrame, approved: DateRange, leads_needed: float) -> DataFrame:
+    """Per category: its live `listings`, those `contacted`, and those `served` by a market with enough leads."""
     contacts = leads.groupBy("ad_id").agg(F.count("*").alias("leads"))
-    recent = utc_date("approved_at").between(dates.last - timedelta(days=listing_days), dates.last)
-    return (
+    markets = (
         ads.join(contacts, "ad_id", "left")
-        .where(recent | F.col("leads").isNotNull())
+        .where(utc_date("approved_at").between(approved.first, approved.last) | F.isnotnull("leads"))
         .groupBy("category", "city_id")
-        .agg(F.count("*").alias("listings"), F.count("leads").alias("contacted"), total("leads").alias("leads"))
+        .agg(F.count("*").alias("listings"), F.count("leads").alias("contacted"), *totals("leads"))
+    )
+    served = F.when(F.col("leads") >= F.col("listings") * leads_needed, F.col("listings"))
+    return markets.groupBy("category").agg(*totals("listings", "contacted"), total(served).alias("served"))
+
+
+def _listing_shares(categories: DataFrame) -> DataFrame:
+    """The readings that are shares of a vertical's live listings, from its categories' supply and views."""
+    listings, views, vertical = F.col("listings"), F.col("views"), Window.partitionBy("vertical")
+    average_views = F.sum(views).over(vertical) / F.sum(listings).over(vertical)
+    idle = listings - F.col("contacted")
+
+    def share(part: Column) -> Column:
+        return total(part) / F.sum(listings)
+
+    return (
+        categories.withColumn("well_seen", (views > 0) & (views / listings >= average_views))
+        .groupBy("vertical")
+        .agg(
+            F.sum(listings).alias("live_listings"),
+            share(F.col("contacted")).alias("ad_coverage"),
+            share(F.col("served")).alias("demand_balance"),
+            share(F.when(F.col("well_seen"), idle)).alias("conversion_issue_rate"),
+            share(F.when(~F.col("well_seen"), idle)).alias("demand_issue_rate"),
+        )
     )
 
 
@@ -70,52 +110,9 @@ def measure_readings(
     """
     categories = keep_verticals(categories, rules.verticals)
     humans = visits.where(dates.covers() & ~F.col("is_bot").eqNullSafe(True))
-    traffic = materialize(
-        attribute_verticals(explode_touches(humans), categories)
-        .groupingSets([["vertical", "client_id"], ["vertical", "category"]], "vertical", "category", "client_id")
-        .agg(F.sum("adview_count").alias("views"), F.max("lead_count").alias("most_leads"))
-        .groupBy("vertical", "category")
-        .agg(
-            total("views").alias("views"),
-            F.count("client_id").alias("visitors"),
-            F.count(F.when(F.col("views") > 0, F.col("client_id"))).alias("viewers"),
-            F.count(F.when(F.col("most_leads") > 0, F.col("client_id"))).alias("buyers"),
-        )
-    )
-    audience = traffic.where(F.isnull("category")).select("vertical", "visitors", "viewers", "buyers")
-
-    listings = F.col("listings")
-    supply = (
-        _category_markets(ads, leads.where(dates.covers()), dates, listing_days)
-        .groupBy("category")
-        .agg(
-            F.sum(listings).alias("listings"),
-            F.sum("contacted").alias("contacted"),
-            total(F.when(F.col("leads") >= listings * leads_needed, listings)).alias("served"),
-        )
-        .join(categories, "category")
-        .join(traffic.select("category", "views"), "category", "left")
-        .fillna({"views": 0})
-    )
-    vertical = Window.partitionBy("vertical")
-    average_views = F.sum("views").over(vertical) / F.sum(listings).over(vertical)
-    well_seen = (F.col("views") > 0) & (F.col("views") / listings >= average_views)
-    idle = listings - F.col("contacted")
-
-    def share(part: Column) -> Column:
-        return total(part) / F.sum(listings)
-
-    shares = (
-        supply.withColumn("well_seen", well_seen)
-        .groupBy("vertical")
-        .agg(
-            F.sum(listings).alias("live_listings"),
-            share(F.col("contacted")).alias("ad_coverage"),
-            share(F.col("served")).alias("demand_balance"),
-            share(F.when(F.col("well_seen"), idle)).alias("conversion_issue_rate"),
-            share(F.when(~F.col("well_seen"), idle)).alias("demand_issue_rate"),
-        )
-    )
+    audience, views = _traffic(attribute_verticals(explode_touches(humans), categories))
+    supply = _supply(ads, leads.where(dates.covers()), DateRange.rolling(dates.last, listing_days), leads_needed)
+    shares = _listing_shares(supply.join(categories, "category").join(views, "category", "left").fillna({"views": 0}))
     periods = [(name, dates.last.isoformat()) for name in rules.verticals]
     return (
         small_table(ads.sparkSession, periods, "vertical string, period string")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.config import PROPERTY, SegmentRules, Uplift
 from adfunnel.functions.dates import utc_date
+from adfunnel.functions.frames import broadcast_if_small
 from adfunnel.functions.scalars import first_match, lookup, nan_to_null
 from adfunnel.sources.schemas import JOIN_KEYS
 
@@ -38,8 +39,8 @@ def eligible_ads(ads: DataFrame, rules: SegmentRules = PROPERTY) -> DataFrame:
 
 def attach_price_thresholds(ads: DataFrame, price_tiers: DataFrame, legacy_tiers: DataFrame) -> DataFrame:
     """Look up the current thresholds by city id and the legacy threshold by city name."""
-    current = ads.join(price_tiers, list(JOIN_KEYS["price_tiers"]), "left")
-    return current.join(legacy_tiers, list(JOIN_KEYS["legacy_tiers"]), "left")
+    current = ads.join(broadcast_if_small(price_tiers), list(JOIN_KEYS["price_tiers"]), "left")
+    return current.join(broadcast_if_small(legacy_tiers), list(JOIN_KEYS["legacy_tiers"]), "left")
 
 
 def _factor(uplift: Uplift) -> Column:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, RUN_TIME
 from adfunnel.functions.dates import DateRange, month_label, month_start, utc_date
-from adfunnel.functions.frames import combinations_table, join_null_safe, stack
+from adfunnel.functions.frames import broadcast_if_small, combinations_table, join_null_safe, stack
 from adfunnel.functions.scalars import first_match, lookup, total, totals
 from adfunnel.operators.funnel import CELL, count_funnel
+from adfunnel.operators.reach import Groups, count_groups
 
 # How a refresh can end.
 WRITTEN, SKIPPED, FAILED = "written", "skipped", "failed"
@@ -33,6 +34,12 @@ def daily_load_status(funnel_rows: Column, days: Column) -> Column:
     return F.when(funnel_rows > 0, WRITTEN).when(days <= 1, SKIPPED).otherwise(FAILED)
 
 
+def _first_run_to_see(loaded_at: Column) -> Column:
+    """The date of the first scheduled run that starts at or after `loaded_at`."""
+    just_after_run = timedelta(hours=RUN_TIME.hour, minutes=RUN_TIME.minute, microseconds=1)
+    return utc_date(loaded_at + F.lit(timedelta(days=1) - just_after_run))
+
+
 def audit_daily_loads(
     touches: DataFrame, run_dates: DateRange, verticals: Sequence[str] = FUNNEL.verticals
 ) -> DataFrame:
@@ -41,8 +48,7 @@ def audit_daily_loads(
     Runs depend on each other only through the cursor, which is the latest reported day seen so far. So
     one scan for each cell's first arrival settles all runs, and the rest is bounded by the calendar.
     """
-    until_midnight = timedelta(days=1) - timedelta(hours=RUN_TIME.hour, minutes=RUN_TIME.minute, microseconds=1)
-    first_run = F.greatest("date", utc_date(F.min("loaded_at") + F.lit(until_midnight)))
+    first_run = F.greatest("date", _first_run_to_see(F.min("loaded_at")))
     cells = touches.where(run_dates.covers()).groupBy("date", *CELL).agg(first_run.alias("seen_on"))
 
     reported_day = F.when(F.col("vertical").isin(*verticals), F.col("date"))
@@ -65,6 +71,22 @@ def audit_daily_loads(
     )
 
 
+def unclosed_month_gap(touches: DataFrame) -> DataFrame:
+    """Per month and cell: the users and leads that the month's last run saw, beside the complete figures."""
+    in_time = _first_run_to_see(F.col("loaded_at")) <= F.last_day("date")
+    views = Groups("complete boolean", "in_time boolean", {(False,): [(True,)], (True,): [(True,), (False,)]})
+    dated = touches.withColumns({"month": month_start(), "in_time": in_time})
+    counted = count_groups(dated, views, ["month", *CELL], ["users", "total_leads"])
+    complete = F.col("complete")
+    figures = [
+        total(F.when(view, F.col(measure))).alias(f"{prefix}{measure}")
+        for measure in ("users", "total_leads")
+        for prefix, view in (("", complete), ("stored_", ~complete))
+    ]
+    missed = 1 - F.try_divide("stored_total_leads", "total_leads")
+    return counted.groupBy(month_label("month").alias("month"), *CELL).agg(*figures).withColumn("missed_share", missed)
+
+
 def arrival_lag(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per table, month and days of delay, with the share that has arrived by that delay."""
     lag = F.datediff(utc_date("loaded_at"), "date").alias("lag_days")
@@ -108,7 +130,7 @@ def unmapped_touches(
         ]
     )
     return (
-        touches.join(categories.withColumn("listed", F.lit(True)), "category", "left")
+        touches.join(broadcast_if_small(categories).withColumn("listed", F.lit(True)), "category", "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .groupBy("reason", "category_id", "client_id")

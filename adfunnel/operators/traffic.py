@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, FunnelRules
-from adfunnel.functions.frames import join_null_safe
+from adfunnel.functions.frames import broadcast_if_small, join_null_safe
 from adfunnel.functions.scalars import decimal_integer, total
 from adfunnel.sources.schemas import VISIT_KEY
 
@@ -36,11 +36,10 @@ def explode_touches(visits: DataFrame) -> DataFrame:
 def attribute_verticals(touches: DataFrame, categories: DataFrame) -> DataFrame:
     """Give each touch its category's vertical, and drop those without one.
 
-    Attribution is by touch, so one visit can credit several verticals. The join has no hint: Spark
-    broadcasts the categories when their measured size allows it.
+    Attribution is by touch, so one visit can credit several verticals.
     """
     # A plain join would add a not-null filter on `category`, which parses every id a second time.
-    return join_null_safe(touches, categories.dropna(), ["category"], "inner")
+    return join_null_safe(touches, broadcast_if_small(categories.dropna()), ["category"], "inner")
 
 
 def keep_verticals(rows: DataFrame, verticals: Sequence[str] = FUNNEL.verticals) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reports on data quality and on the hand-kept naming rules."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +11,12 @@ from adfunnel.functions.dates import DateRange
 from adfunnel.functions.frames import stack
 from adfunnel.operators import networks, quality
 from adfunnel.operators.demand import latest_week
-from adfunnel.operators.periods import Timeframe, rolling_window
+from adfunnel.operators.periods import Timeframe, date_range, rolling_window
 from adfunnel.operators.spend import campaign_spend
 from adfunnel.operators.traffic import explode_touches, paid_traffic
 from adfunnel.plans import datasets
+from adfunnel.plans.archive import latest_dataset
+from adfunnel.plans.live import carry_saves
 from adfunnel.plans.outcome import gated_parts
 from adfunnel.plans.segments import week_rows
 from adfunnel.queries import REPORT_DATE
@@ -66,6 +68,24 @@ def check_daily_load(spark: SparkSession, location: str, as_of: date = REPORT_DA
     return quality.audit_daily_loads(touches, DateRange(FUNNEL.history_start, as_of))
 
 
+def month_close_gap(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """What each finished month lacks if it is left as its last run saw it: the case for closing days."""
+    touches = datasets.read_reported_touches(Sources(spark, location))
+    return quality.unclosed_month_gap(date_range(touches, FUNNEL.history_start, as_of - timedelta(days=as_of.day)))
+
+
+def stale_saves(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The save counts that a refresh would carry over, beside the true ones: the case for a recount."""
+    sources, window = Sources(spark, location), datasets.rolling_timeframe(as_of)
+    counted = datasets.count_datasets(sources, [window], [window], measures=["users", "save_users"])[window]
+    previous = latest_dataset(sources.read("stored_snapshots"), LIVE)
+    both = carry_saves(counted.map(lambda rows: rows.withColumnRenamed("save_users", "true_saves")), previous)
+    summary, campaigns, _ = datasets.reported(both, window)
+    figures = ["users", "save_users AS carried_saves", "true_saves", "save_users - true_saves AS drift"]
+    rows = stack("section", summary=summary, campaign=campaigns)
+    return rows.selectExpr("section", "vertical", "channel", "campaign", *figures)
+
+
 def source_lag(spark: SparkSession, location: str) -> DataFrame:
     """How many days late each event table's rows arrive."""
     sources = Sources(spark, location)

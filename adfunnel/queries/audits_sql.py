@@ -1,5 +1,6 @@
 """The data quality reports as plain DuckDB SQL, with no regard for cost."""
 
+from adfunnel.queries.documents_sql import CARRY_SAVES
 from adfunnel.queries.funnels_sql import (
     ANY_TOUCHES,
     FUNNEL,
@@ -7,6 +8,7 @@ from adfunnel.queries.funnels_sql import (
     IN_WINDOW,
     IS_PAID,
     RAW_TOUCHES,
+    RECOUNT_SAVE_USERS,
     ROLLING_SPEND,
     TOUCHES,
     VERTICAL_LIST,
@@ -76,6 +78,22 @@ SELECT run_date, range_start, funnel_rows,
 FROM runs WHERE range_start IS NOT NULL
 """
 
+MONTH_CLOSE_GAP = f"""
+SELECT month, vertical, channel, count(DISTINCT client_id) AS users,
+       count(DISTINCT client_id) FILTER (in_time) AS stored_users, coalesce(sum(lead_count), 0)::BIGINT AS total_leads,
+       coalesce(sum(lead_count) FILTER (in_time), 0)::BIGINT AS stored_total_leads,
+       1 - stored_total_leads / nullif(total_leads, 0) AS missed_share
+FROM (SELECT *, epoch_us(loaded_at) <= epoch_us(last_day(date) + TIME '03:00:00') AS in_time FROM {TOUCHES})
+WHERE date BETWEEN DATE '2026-01-01' AND DATE '2026-07-31' GROUP BY month, vertical, channel
+"""
+
+STALE_SAVES = f"""
+SELECT c.* EXCLUDE (save_users), c.save_users AS carried_saves, r.save_users AS true_saves,
+       c.save_users - r.save_users AS drift
+FROM ({CARRY_SAVES}) AS c JOIN ({RECOUNT_SAVE_USERS}) AS r ON r.section = c.section AND r.vertical = c.vertical
+    AND r.channel = c.channel AND r.campaign IS NOT DISTINCT FROM c.campaign
+"""
+
 SOURCE_LAG = """
 WITH counted AS (
     SELECT table_name, strftime(date, '%Y-%m') AS month,

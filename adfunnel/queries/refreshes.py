@@ -1,6 +1,6 @@
 """Rehearsals of the refresh jobs: each runs them as a schedule would, on a new store, and returns it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import date
 
@@ -45,9 +45,12 @@ def _restored(sources: Sources, kind: str) -> Store:
     return store
 
 
-def load_sources(spark: SparkSession, location: str) -> DataFrame:
-    """Check and land the nine warehouse tables, and describe the landed copies."""
-    return landing.describe_sources(landing.load_sources(Sources(spark, location), Store.scratch(spark)))
+def load_sources(
+    spark: SparkSession, location: str, columns: Mapping[str, Mapping[str, str]] | None = None
+) -> DataFrame:
+    """Check and land the nine warehouse tables, renaming `columns` per table, and describe the copies."""
+    sources = Sources(spark, location, columns=columns or {})
+    return landing.describe_sources(landing.load_sources(sources, Store.scratch(spark)))
 
 
 def refresh_all(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:

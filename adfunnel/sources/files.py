@@ -25,6 +25,11 @@ class Files:
         system, target = self._resolve(path)
         return system.exists(target)
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's entries; none if it doesn't exist."""
+        system, target = self._resolve(folder)
+        return [entry.getPath().getName() for entry in system.listStatus(target)] if system.exists(target) else []
+
     def qualified(self, path: str) -> str:
         """The absolute form of `path`, with its scheme."""
         system, target = self._resolve(path)
@@ -46,15 +51,14 @@ class Files:
 
         The executors write parts in parallel; those are then chained through a fixed-size buffer.
         """
-        with self.temporary_folder("parts") as parts_folder:
-            lines.write.text(parts_folder, compression="none")
-            system, folder = self._resolve(parts_folder)
-            names = [entry.getPath().getName() for entry in system.listStatus(folder)]
-            parts = sorted((int(name.split("-")[1]), name) for name in names if name.startswith("part-"))
+        with self.temporary_folder("parts") as folder:
+            lines.write.text(folder, compression="none")
+            parts = [name for name in self.names_in(folder) if name.startswith("part-")]
             with self._replacing(path) as stream:
-                for _, name in parts:
-                    with closing(system.open(self._path(folder, name))) as part:
-                        self._hadoop("io.IOUtils").copyBytes(part, stream, COPY_BUFFER_BYTES)
+                for name in sorted(parts, key=lambda part: int(part.split("-")[1])):
+                    system, source = self._resolve(f"{folder}/{name}")
+                    with closing(system.open(source)) as content:
+                        self._hadoop("io.IOUtils").copyBytes(content, stream, COPY_BUFFER_BYTES)
 
     @contextmanager
     def temporary_folder(self, purpose: str) -> Iterator[str]:

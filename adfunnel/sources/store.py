@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,10 @@ class Table:
         return StructType.fromDDL(self.schema).names
 
 
+def _partitions_of(table: Table, rows: DataFrame) -> list[str]:
+    return rows.agg(F.collect_set(table.partition)).first()[0]
+
+
 class Store:
     """Reads and writes the tables and progress records under `root`."""
 
@@ -68,10 +73,10 @@ class Store:
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make `rows` the content of the listed partitions, and leave all others as they are."""
         rows = rows.where(F.col(table.partition).isin(*partitions))
-        folders = {value: self.path(table.name, f"{table.partition}={value}") for value in partitions}
-        emptied = {value for value, folder in folders.items() if self.files.exists(folder)}
+        folders = self._partition_folders(table)
+        emptied = folders.keys() & set(partitions)
         if emptied:
-            emptied -= set(rows.agg(F.collect_set(table.partition)).first()[0])
+            emptied -= set(_partitions_of(table, rows))
         self._overwrite(table, rows, "dynamic")
         # A dynamic overwrite passes over partitions that get no rows, which would keep their old ones.
         for value in emptied:
@@ -89,7 +94,7 @@ class Store:
         if not self.holds(table):
             self._overwrite(table, inserted, "dynamic")
             return
-        partitions = rows.agg(F.collect_set(table.partition)).first()[0]
+        partitions = _partitions_of(table, rows)
         stored = self.read(table).where(F.col(table.partition).isin(partitions))
         kept = join_null_safe(stored, rows.select(*keys), keys, "left_anti")
         merged = kept.unionByName(inserted.select(*table.columns))
@@ -108,6 +113,12 @@ class Store:
         text = json.dumps({**self.progress(job), **values}, default=str)
         self.files.write_text(self.path("progress", f"{job}.json"), text)
 
+    def _partition_folders(self, table: Table) -> dict[str, str]:
+        """The table's own folders by partition value. They are listed, so no value can point elsewhere."""
+        prefix = f"{table.partition}="
+        names = (name for name in self.files.names_in(self.path(table.name)) if name.startswith(prefix))
+        return {unquote(name.removeprefix(prefix)): self.path(table.name, name) for name in names}
+
     def _overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = rows.select(*table.columns).write.option("partitionOverwriteMode", mode)
         writer.parquet(self.path(table.name), mode="overwrite", partitionBy=table.partition)

@@ -6,6 +6,7 @@ from io import StringIO
 
 import pytest
 
+from adfunnel.functions.frames import broadcast_if_small
 from adfunnel.queries import audits, funnels, segments
 from adfunnel.sources.warehouse import Sources
 from tests.support import CATEGORIES, table, visit
@@ -68,3 +69,9 @@ def test_visits_filed_by_date_are_pruned_by_partition(spark, tmp_path):
     table(spark, "categories", CATEGORIES).write.parquet(sources.path("categories"))
     (scan,) = visit_scans(plan_of(funnels.rolling_funnel(spark, str(tmp_path))))
     assert re.search(r"PartitionFilters: .*>= 2026-07-23.*<= 2026-08-22", scan)
+
+
+@pytest.mark.parametrize(("max_rows", "join"), [(5, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_up_to_its_size_limit(spark, max_rows, join):
+    facts = spark.range(100).hint("merge")
+    assert join in plan_of(facts.join(broadcast_if_small(spark.range(5), max_rows), "id"))

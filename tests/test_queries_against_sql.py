@@ -71,6 +71,8 @@ STATEMENTS = {
     audits.network_rule_change: audits_sql.NETWORK_RULE_CHANGE,
     audits.check_row_counts: audits_sql.CHECK_ROW_COUNTS,
     audits.check_daily_load: audits_sql.CHECK_DAILY_LOAD,
+    audits.month_close_gap: audits_sql.MONTH_CLOSE_GAP,
+    audits.stale_saves: audits_sql.STALE_SAVES,
     audits.source_lag: audits_sql.SOURCE_LAG,
     audits.join_key_audit: audits_sql.JOIN_KEY_AUDIT,
     audits.unmapped_touches: audits_sql.UNMAPPED_TOUCHES,

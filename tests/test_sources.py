@@ -74,6 +74,14 @@ def test_replacing_partitions_empties_those_without_rows_and_touches_no_other(sp
     assert files_under(store.path("notes", "month=03")) == untouched
 
 
+def test_a_partition_value_cannot_reach_outside_its_table(spark, store):
+    escape = "01/../../progress"
+    store.record("job", done=True)
+    store.replace(NOTES, notes(spark, ("a", 1, "01"), ("b", 1, escape)))
+    store.replace_partitions(NOTES, notes(spark), [escape])
+    assert rows_of(store.read(NOTES)) == [("a", 1, "01")] and store.progress("job") == {"done": True}
+
+
 def test_upsert_inserts_updates_and_deletes_with_null_as_a_key(spark, store):
     store.upsert(NOTES, notes(spark, (None, 1, "01"), ("kept", 1, "01"), ("gone", 1, "02")), ["name"])
     changes = notes(spark, (None, 5, "01"), ("new", None, "01"), ("gone", 0, "02"))
