@@ -84,6 +84,9 @@ class SegmentRules:
     category_range: tuple[int, int]
     category_names: Mapping[int, str]
     regions: Mapping[str, str]
+    # The domain of each ad type, and where it differs, that of listings on the primary-market list.
+    domains: Mapping[str, str]
+    primary_domains: Mapping[str, str]
     # Thresholds are stated at this year's prices; older listings use the two-band legacy thresholds.
     base_year: int
     uplifts: tuple[Uplift, ...]
@@ -91,12 +94,14 @@ class SegmentRules:
     default_factor: float | None = None
 
 
-# Property category codes, the cities reported on their own, and yearly price growth.
+# Property category codes, the cities reported on their own, the markets, and yearly price growth.
 PROPERTY = SegmentRules(
     vertical="pty",
     category_range=(1000, 1050),
     category_names={1010: "Apartments", 1020: "Houses", 1030: "Offices", 1040: "Land", 1050: "Rooms"},
     regions={"Tp Hồ Chí Minh": "HCM", "Bình Dương": "BD", "Hà Nội": "HN", "Đà Nẵng": "DN"},
+    domains={"sell": "secondary_sale", "let": "rental"},
+    primary_domains={"sell": "primary_sale"},
     base_year=2024,
     uplifts=(Uplift(2024, 1.0), Uplift(2025, 1.10), Uplift(2026, 1.265, {"Hà Nội": 1.3225})),
 )

@@ -1,23 +1,23 @@
 """Learns from all campaigns' history which lever lies behind one campaign's monthly swing.
 
-Cost per lead is the product of four levers. No confirmed causes exist to train on, so this is a mixture
-model without labels: in any month either all levers just wobble, by sampling noise and by their usual
-drift, or one of them also takes a shock. The drift, the size of shocks and how often each lever takes one
-are learned; a swing's cause is the most probable explanation under them.
+Cost per lead is the product of four levers. A lever's observed change is a real change plus sampling noise,
+which the decision tree can't tell apart. No confirmed causes exist to train on, so this fits a random-effects
+model instead (DerSimonian and Laird, 1986): it learns how much each lever really moves from month to month,
+and shrinks every observed change to the part that is likely to be real.
 """
 
-from typing import NamedTuple
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.scalars import lookup, totals
+from adfunnel.functions.scalars import totals
 from adfunnel.operators.diagnosis import previous_month
 from adfunnel.operators.funnel import MEASURES
 from adfunnel.operators.trends import only_months
 from adfunnel.session import materialize
 
-ORDINARY = "ordinary_variation"
+NO_REAL_CHANGE = "no_real_change"
 # Each lever as a ratio that is worse when it rises. Together they multiply to spend over leads.
 LEVERS = {
     "auction_cost": ("spend", "users"),
@@ -25,104 +25,72 @@ LEVERS = {
     "landing_or_intent": ("adview_users", "lead_users"),
     "contact_depth": ("lead_users", "total_leads"),
 }
-# The median of a squared standard normal, which turns a median square into a variance.
-MEDIAN_SQUARE = 0.4549
-MIN_DRIFT_VARIANCE = 0.02**2
-MAX_ITERATIONS = 15
-CONVERGED_BELOW = 0.002
+KEY = ["month", "vertical", "campaign"]
 
-
-class SwingModel(NamedTuple):
-    """Variances are those of a lever's monthly change on the log scale."""
-
-    drift_variance: dict[str, float]
-    shock_variance: float
-    prevalence: dict[str, float]
-
-
-# What is believed before any data, with the weight of this many campaign months.
-PRIOR = SwingModel({}, 0.4**2, {ORDINARY: 0.8, **dict.fromkeys(LEVERS, 0.05)})
-PRIOR_WEIGHT = 5
+# No variance on the log scale is taken to be smaller than this.
+MIN_VARIANCE = 1e-6
+# With this slope the logistic curve stays within 0.01 of the normal distribution function.
+NORMAL_SLOPE = 1.702
 
 
 def lever_shifts(efficiency: DataFrame) -> DataFrame:
-    """Per month, vertical and campaign: each lever's log change, and its sampling variance `<lever>_noise`."""
-    months = only_months(efficiency).groupBy(F.col("period").alias("month"), "vertical", "campaign")
-    months = months.agg(*totals(*MEASURES), F.max("spend").alias("spend"))
+    """Per month, vertical, campaign and `lever`: its log `shift`, and the variance of the `noise` in that."""
 
     def smoothed(name: str) -> Column:
         return F.when(F.col(name) >= 0, F.col(name) + 0.5)
 
-    columns = {}
-    for lever, (dividend, divisor) in LEVERS.items():
+    def change(dividend: str, divisor: str) -> Column:
         level = F.log(smoothed(dividend) / smoothed(divisor))
-        noise = F.abs(1 / smoothed(divisor) - 1 / smoothed(dividend))
-        columns |= {lever: level - previous_month(level), f"{lever}_noise": noise + previous_month(noise)}
-    shifts = months.withColumns(columns).select("month", "vertical", "campaign", *columns)
-    return shifts.dropna("all", subset=list(LEVERS))
-
-
-def _with_posteriors(shifts: DataFrame, model: SwingModel) -> DataFrame:
-    """Add the probability `p_<cause>` of each explanation. A lever without a value explains nothing."""
-    log_odds = {ORDINARY: f"ln({model.prevalence[ORDINARY]:e})"}
-    for lever in LEVERS:
-        usual = f"({lever}_noise + {model.drift_variance[lever]:e})"
-        shocked = f"({usual} + {model.shock_variance:e})"
-        evidence = f"(ln({usual} / {shocked}) + {lever} * {lever} * (1 / {usual} - 1 / {shocked})) / 2"
-        log_odds[lever] = f"ln({model.prevalence[lever]:e}) + {evidence}"
-    best = f"greatest({', '.join(f'log_{cause}' for cause in log_odds)})"
-    overall = " + ".join(f"odds_{cause}" for cause in log_odds)
+        # The binomial variance of a share's logarithm, kept above zero where the two counts happen to agree.
+        noise = (F.abs(F.col(dividend) - F.col(divisor)) + 1) / (smoothed(dividend) * smoothed(divisor))
+        both_months = F.greatest(noise + previous_month(noise), F.lit(MIN_VARIANCE))
+        return F.struct((level - previous_month(level)).alias("shift"), both_months.alias("noise"))
+
     return (
-        shifts.selectExpr("*", *(f"{formula} AS log_{cause}" for cause, formula in log_odds.items()))
-        .selectExpr("*", *(f"coalesce(exp(log_{cause} - {best}), 0) AS odds_{cause}" for cause in log_odds))
-        .selectExpr(*shifts.columns, *(f"odds_{cause} / ({overall}) AS p_{cause}" for cause in log_odds))
+        only_months(efficiency)
+        .withColumnRenamed("period", "month")
+        .groupBy(*KEY)
+        .agg(*totals(*MEASURES), F.max("spend").alias("spend"))
+        .withColumns({lever: change(*ratio) for lever, ratio in LEVERS.items()})
+        .unpivot(KEY, list(LEVERS), "lever", "change")
+        .select(*KEY, "lever", "change.*")
+        .dropna(subset="shift")
     )
 
 
-def _usual_drift(shifts: DataFrame) -> dict[str, float]:
-    """Each lever's variance beyond sampling noise, from medians so that shocks don't inflate it."""
-    estimates = [
-        f"greatest(approx_percentile({lever} * {lever}, 0.5) / {MEDIAN_SQUARE:e}"
-        f" - approx_percentile({lever}_noise, 0.5), {MIN_DRIFT_VARIANCE:e}) AS {lever}"
-        for lever in LEVERS
-    ]
-    return shifts.selectExpr(*estimates).first().asDict()
+def fit_levers(shifts: DataFrame) -> DataFrame:
+    """Per `lever`: the `drift` that all campaigns share, and the variance (`spread`) of real changes about it."""
+    sums = shifts.selectExpr("lever", "shift", "1 / noise AS weight").groupBy("lever").agg(
+        F.expr("count(*) AS n"),
+        F.expr("sum(weight) AS weights"),
+        F.expr("sum(weight * weight) AS squared_weights"),
+        F.expr("sum(weight * shift) / sum(weight) AS drift"),
+        F.expr("sum(weight * shift * shift) AS squares"),
+    )
+    beyond_noise = F.expr("squares - weights * drift * drift - (n - 1)")
+    spread = F.when(F.col("n") > 1, F.try_divide(beyond_noise, F.expr("weights - squared_weights / weights")))
+    return sums.select("lever", "drift", F.greatest(spread, F.lit(MIN_VARIANCE)).alias("spread"), "weights")
+
 
+def explain_swings(efficiency: DataFrame, min_effect: float = 0.1, min_chance: float = 0.9) -> DataFrame:
+    """The `learned_cause` of each campaign month that follows another: the lever that really moved most.
 
-def fit_swing_model(shifts: DataFrame) -> SwingModel:
-    """Alternate between weighing each swing's explanations and re-estimating the model from those weights."""
-    model = PRIOR._replace(drift_variance=_usual_drift(shifts))
-    unexplained = " + ".join(
-        f"coalesce(p_{lever} * greatest({lever} * {lever} - {lever}_noise - {variance:e}, 0), 0)"
-        for lever, variance in model.drift_variance.items()
-    )
-    sums = [f"coalesce(sum(p_{cause}), 0)" for cause in model.prevalence] + [f"coalesce(sum({unexplained}), 0)"]
-    for _ in range(MAX_ITERATIONS):
-        *found, excess = _with_posteriors(shifts, model).selectExpr(*sums).first()
-        counts = {cause: n + PRIOR_WEIGHT * PRIOR.prevalence[cause] for cause, n in zip(model.prevalence, found)}
-        months = sum(counts.values())
-        prior_shocks = PRIOR_WEIGHT * (1 - PRIOR.prevalence[ORDINARY])
-        before, model = model, model._replace(
-            shock_variance=(excess + prior_shocks * PRIOR.shock_variance) / (months - counts[ORDINARY]),
-            prevalence={cause: count / months for cause, count in counts.items()},
-        )
-        if max(abs(model.prevalence[cause] - share) for cause, share in before.prevalence.items()) < CONVERGED_BELOW:
-            break
-    return model
-
-
-def explain_swings(efficiency: DataFrame) -> DataFrame:
-    """The `learned_cause` of each campaign month that follows another, with the model's `confidence`.
-
-    `cpl_effect` is the relative change in cost per lead that this lever accounts for on its own.
+    `cpl_effect` is the relative change in cost per lead that this lever accounts for, and `chance_real` the
+    probability that its true effect is beyond `min_effect`. Below `min_chance` the cause is "no_real_change".
     """
     shifts = materialize(lever_shifts(efficiency))
-    model = fit_swing_model(shifts)
-    candidates = ", ".join(f"struct(p_{cause} AS confidence, '{cause}' AS cause)" for cause in model.prevalence)
-    effect = F.expm1(lookup(F.col("best.cause"), {lever: F.col(lever) for lever in LEVERS}))
+    trust = F.col("spread") / (F.col("spread") + F.col("noise"))
+    real = F.col("drift") + trust * (F.col("shift") - F.col("drift"))
+    # The drift is an estimate too, and counts for more the less a campaign's own figures are trusted.
+    uncertainty = F.sqrt(trust * F.col("noise") + (1 - trust) ** 2 / F.col("weights"))
+    chance_real = 1 / (1 + F.exp(-NORMAL_SLOPE * (F.abs(real) - math.log1p(min_effect)) / uncertainty))
+    candidate = F.struct(F.abs(real), "lever", chance_real.alias("chance_real"), F.expm1(real).alias("cpl_effect"))
+    credible = F.col("chance_real") >= min_chance
     return (
-        _with_posteriors(shifts, model)
-        .withColumn("best", F.expr(f"greatest({candidates})"))
-        .withColumns({"learned_cause": F.col("best.cause"), "cpl_effect": effect})
-        .select("month", "vertical", "campaign", "learned_cause", "best.confidence", "cpl_effect")
+        shifts.join(fit_levers(shifts), "lever")
+        .groupBy(*KEY)
+        .agg(F.max(candidate).alias("largest"))
+        .select(*KEY, "largest.*")
+        .withColumn("learned_cause", F.when(credible, F.col("lever")).otherwise(NO_REAL_CHANGE))
+        .select(*KEY, "learned_cause", "chance_real", "cpl_effect")
     )

@@ -13,7 +13,6 @@ from adfunnel.functions.frames import broadcast_if_small
 from adfunnel.functions.scalars import first_match, lookup, nan_to_null
 from adfunnel.sources.schemas import JOIN_KEYS
 
-FOR_SALE, TO_LET = "sell", "let"
 SEGMENT_PARTS = ("domain", "category_name", "region", "tier")
 
 
@@ -29,7 +28,7 @@ def is_eligible(rules: SegmentRules = PROPERTY) -> Column:
 
 def has_segment(rules: SegmentRules = PROPERTY) -> Column:
     """Whether an eligible listing's category and type give it a segment key."""
-    return F.col("category").isin(*rules.category_names) & F.col("ad_type").isin(FOR_SALE, TO_LET)
+    return F.col("category").isin(*rules.category_names) & F.col("ad_type").isin(*rules.domains)
 
 
 def eligible_ads(ads: DataFrame, rules: SegmentRules = PROPERTY) -> DataFrame:
@@ -72,11 +71,10 @@ def flag_primary(ads: DataFrame, primary_ads: DataFrame) -> DataFrame:
     return ads.join(listed, "ad_id", "left").fillna({"is_primary": False})
 
 
-def label_domain(ads: DataFrame) -> DataFrame:
-    """Add the `domain`: primary sale, secondary sale or rental. Wanted ads have none."""
-    kind = F.col("ad_type")
-    sale = F.when(F.col("is_primary"), "primary_sale").otherwise("secondary_sale")
-    return ads.withColumn("domain", F.when(kind == FOR_SALE, sale).when(kind == TO_LET, "rental"))
+def label_domain(ads: DataFrame, rules: SegmentRules = PROPERTY) -> DataFrame:
+    """Add the `domain`, such as primary sale or rental. Wanted ads have none."""
+    primary = F.when(F.col("is_primary"), lookup(F.col("ad_type"), rules.primary_domains))
+    return ads.withColumn("domain", F.coalesce(primary, lookup(F.col("ad_type"), rules.domains)))
 
 
 def label_category(ads: DataFrame, rules: SegmentRules = PROPERTY) -> DataFrame:
@@ -105,8 +103,13 @@ def tiered_ads(
 
 def segmented_ads(tiered: DataFrame, primary_ads: DataFrame, rules: SegmentRules = PROPERTY) -> DataFrame:
     """Tiered listings with their segment and its parts."""
-    labelled = label_region(label_category(label_domain(flag_primary(tiered, primary_ads)), rules), rules)
-    return segment_key(labelled)
+    return (
+        flag_primary(tiered, primary_ads)
+        .transform(label_domain, rules)
+        .transform(label_category, rules)
+        .transform(label_region, rules)
+        .transform(segment_key)
+    )
 
 
 def count_listings(primary_ads: DataFrame) -> DataFrame:

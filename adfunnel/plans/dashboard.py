@@ -55,9 +55,9 @@ def publish_dashboard(review: Review, segments: DataFrame, store: Store) -> Data
         "monthly_trend": review.monthly_trend(),
         "daily_trend": review.daily_trend(),
         "goal_gap": review.goal_gap(),
-        "health": review.health(),
+        "health": review.market_health(),
         "segments": segments,
-        "networks": review.networks(),
+        "networks": review.network_split(),
         "campaigns": review.rated,
         "details": review.details(),
     }

@@ -38,6 +38,8 @@ def plain_rules(vertical: str, categories: Sequence[int]) -> SegmentRules:
         vertical=vertical,
         category_range=(min(categories), max(categories)),
         category_names={code: str(code) for code in categories},
+        domains={"sell": "offer", "let": "rental"},
+        primary_domains={},
         base_year=MINYEAR,
         uplifts=(),
         default_factor=1.0,

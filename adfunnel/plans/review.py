@@ -93,16 +93,19 @@ class Review:
         return union_all(periods)
 
     @cached_property
-    def campaigns(self) -> DataFrame:
+    def campaign_rows(self) -> DataFrame:
+        """The funnel of every sizeable campaign in every period."""
         return self.by_period("campaigns").drop("rank", "save_users")
 
     @cached_property
     def spend(self) -> DataFrame:
+        """Every campaign's cost in every period."""
         return self.by_period("spend")
 
     @cached_property
     def active(self) -> DataFrame:
-        return campaigns.active_campaigns(self.campaigns, self.rules)
+        """The campaign rows that are worth reviewing."""
+        return campaigns.active_campaigns(self.campaign_rows, self.rules)
 
     @cached_property
     def efficiency(self) -> DataFrame:
@@ -110,22 +113,26 @@ class Review:
         return materialize(campaigns.campaign_efficiency(self.active, self.spend))
 
     @cached_property
-    def goals(self) -> DataFrame:
+    def targets(self) -> DataFrame:
+        """The goal that applies to each vertical, period and metric."""
         stored = goals.sheet(self.sources.read("vertical_figures"), "goal")
         return goals.resolve_goals(stored, self.as_of, self.funnel_rules.verticals)
 
     @cached_property
     def kpis(self) -> DataFrame:
+        """Funnel totals, spend and rates per period and vertical."""
         return trends.overview_kpis(self.by_period("summary"), campaigns.average_cpl(self.efficiency))
 
     @cached_property
     def rated(self) -> DataFrame:
-        rated = goals.rate_against_goals(self.efficiency, self.goals, self.rules.goal_margin)
+        """The active campaigns' rates, coloured against their goals."""
+        rated = goals.rate_against_goals(self.efficiency, self.targets, self.rules.goal_margin)
         ratings = ["cr", "cpl", "cr_goal", "cpl_goal", "cr_rating", "cpl_rating"]
         return rated.select("period", *diagnosis.ROW_KEY, *ratings)
 
     @cached_property
     def swings(self) -> DataFrame:
+        """The active campaigns' changes from month to month."""
         return diagnosis.month_over_month(self.efficiency, self.rules.swing)
 
     @cached_property
@@ -135,20 +142,25 @@ class Review:
         return diagnosis.diagnose_campaigns(in_period(self.rated, ROLLING), latest)
 
     def undiagnosed(self) -> DataFrame:
+        """The red campaigns that `diagnoses` has no advice for."""
         return diagnosis.undiagnosed_campaigns(in_period(self.rated, ROLLING), self.diagnoses)
 
     def cards(self) -> DataFrame:
+        """The six headline figures."""
         figures = ["users", "save_users", "adview_users", "lead_users", "total_leads"]
         return self.kpis.select("period", "vertical", *figures, F.col("cpl").alias("average_cpl"))
 
     def goal_gap(self) -> DataFrame:
-        return goals.goal_gap(self.kpis, self.goals)
+        """Each vertical's distance from its goals in the rolling window."""
+        return goals.goal_gap(self.kpis, self.targets)
 
-    def networks(self) -> DataFrame:
+    def network_split(self) -> DataFrame:
+        """The active campaigns rolled up to ad networks."""
         return networks.network_split(self.efficiency, self.rules.networks)
 
     def monthly_trend(self) -> DataFrame:
-        return trends.monthly_trend(self.kpis, self.goals, self.as_of)
+        """Each month's rates beside their goals."""
+        return trends.monthly_trend(self.kpis, self.targets, self.as_of)
 
     def daily_trend(self, period: str = YEAR_TO_DATE) -> DataFrame:
         """The days of one period: "ytd", "rolling" or a month."""
@@ -161,13 +173,16 @@ class Review:
         return trends.daily_trend(days.summary, days.spend, in_period(self.active, period))
 
     def cost_per_user(self) -> DataFrame:
-        return trends.cost_per_user(self.kpis, self.daily.summary, self.goals)
+        """Each month's cost per user, counted four ways, against goal."""
+        return trends.cost_per_user(self.kpis, self.daily.summary, self.targets)
 
-    def health(self) -> DataFrame:
+    def market_health(self) -> DataFrame:
+        """The hand-kept supply and demand readings, checked against their thresholds."""
         readings = health.readings_by_period(goals.sheet(self.sources.read("vertical_figures"), "health"))
         flags = [f"{metric}_ok" for metric in HEALTH_THRESHOLDS]
         return health.supply_demand_health(readings).select("vertical", "period", *flags, "badge", *health.ISSUE_RATES)
 
     def details(self) -> DataFrame:
-        rolling = in_period(self.campaigns, ROLLING), in_period(self.spend, ROLLING)
+        """Everything known about each rolling campaign, in one record."""
+        rolling = in_period(self.campaign_rows, ROLLING), in_period(self.spend, ROLLING)
         return campaigns.campaign_detail(*rolling, self.diagnoses, self.sources.read("landing_pages"), self.rules)

@@ -76,8 +76,7 @@ def learn_root_causes(spark: SparkSession, location: str, as_of: date = REPORT_D
     """The learned cause of every monthly swing, beside the `rule_cause` that the decision tree gives."""
     months = [monthly_timeframe(as_of)]
     review = Review.from_sources(Sources(spark, location), as_of, campaigns=months, spend=months)
-    key = ["month", "vertical", "campaign"]
-    rated = rate_against_goals(review.swings.withColumn("period", F.col("month")), review.goals)
+    rated = rate_against_goals(review.swings.withColumn("period", F.col("month")), review.targets)
     rule_cause = likely_cause(F.col("cr_rating") == "red").alias("rule_cause")
-    by_rule = rated.select(*key, "cr_change", "cpl_change", rule_cause)
-    return join_null_safe(root_causes.explain_swings(review.efficiency), by_rule, key)
+    by_rule = rated.select(*root_causes.KEY, "cr_change", "cpl_change", rule_cause)
+    return join_null_safe(root_causes.explain_swings(review.efficiency), by_rule, root_causes.KEY)

@@ -61,7 +61,7 @@ def year_to_date(spark: SparkSession, location: str, as_of: date = REPORT_DATE)
 
 def campaign_vertical_share(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The share of each campaign's users in each vertical, with a warning where it inflates the cost."""
-    shares = campaigns.vertical_share(campaigns.merge_channels(_traffic_review(spark, location, as_of).campaigns))
+    shares = campaigns.vertical_share(campaigns.merge_channels(_traffic_review(spark, location, as_of).campaign_rows))
     return shares.select("period", "vertical", "campaign", "users", "vertical_share", "inflated_cpl")
 
 
@@ -92,7 +92,7 @@ def campaign_table(
 
 def network_split(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The active campaigns rolled up to ad networks."""
-    return _cost_review(spark, location, as_of).networks()
+    return _cost_review(spark, location, as_of).network_split()
 
 
 def overview_kpis(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -175,7 +175,7 @@ def campaign_detail(spark: SparkSession, location: str, as_of: date = REPORT_DAT
 
 def supply_demand_health(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Each vertical's hand-kept marketplace readings, checked against the thresholds."""
-    return Review(Sources(spark, location), as_of).health()
+    return Review(Sources(spark, location), as_of).market_health()
 
 
 def publish_dashboard(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:

@@ -243,7 +243,7 @@ def test_the_forecast_learns_the_weekly_pattern_and_never_sees_the_future(spark)
 def test_planted_shocks_are_traced_to_their_levers(spark):
     rng, rows, planted = random.Random(2), [], {}
     for number in range(200):
-        cause = planted[f"k{number}"] = rng.choice([root_causes.ORDINARY] * 12 + list(root_causes.LEVERS))
+        cause = planted[f"k{number}"] = rng.choice([root_causes.NO_REAL_CHANGE] * 12 + list(root_causes.LEVERS))
         for month in ("2026-07", "2026-08"):
             cost, view, intent, depth = (
                 math.exp(rng.gauss(0, 0.03)) * (1.6 if month == "2026-08" and lever == cause else 1)
@@ -252,14 +252,18 @@ def test_planted_shocks_are_traced_to_their_levers(spark):
             funnel = np.cumprod([50_000, 0.7 / view, 0.2 / intent, 3 / depth]).astype(int).tolist()
             rows.append((month, "pty", f"k{number}", *funnel, int(1e7 * cost)))
     rows += [(month, "pty", None, 100, 0, 0, 0, None) for month in ("2026-07", "2026-08")]
+    # Half as many leads, but of so few that it may well be chance.
+    rows += [("2026-07", "pty", "tiny", 100, 70, 4, 12, 20_000), ("2026-08", "pty", "tiny", 100, 70, 2, 6, 20_000)]
     schema = (
         "period string, vertical string, campaign string, "
         "users long, adview_users long, lead_users long, total_leads long, spend long"
     )
     explained = root_causes.explain_swings(small_table(spark, rows, schema)).collect()
-    assert len(explained) == 201 and all(0.2 <= row.confidence <= 1 for row in explained)
+    assert len(explained) == 202 and all(0 <= row.chance_real <= 1 for row in explained)
+    assert all((row.learned_cause in root_causes.LEVERS) == (row.chance_real >= 0.9) for row in explained)
     assert sum(row.learned_cause == planted.get(row.campaign) for row in explained) >= 195
-    effects = [row.cpl_effect for row in explained if row.learned_cause != root_causes.ORDINARY]
+    assert [row.learned_cause for row in explained if row.campaign == "tiny"] == [root_causes.NO_REAL_CHANGE]
+    effects = [row.cpl_effect for row in explained if row.learned_cause != root_causes.NO_REAL_CHANGE]
     assert np.median(effects) == pytest.approx(0.6, abs=0.05)
 
 

@@ -148,6 +148,6 @@ def test_estimated_segments_account_for_a_verticals_listings_and_leads(spark, st
     sums = segments.groupBy("vertical").sum("distinct_ads", "total_leads", "paid_leads", "lead_need")
     assert rows_of(sums) == [("veh", 60, 3, 2, 6.0)]
     assert mapping_of(segments.where("paid_leads > 0"), "segment", "paid_share") == {
-        "secondary_sale-2010-DN-low": 0.5,
-        "secondary_sale-2010-HN-high": 1.0,
+        "offer-2010-DN-low": 0.5,
+        "offer-2010-HN-high": 1.0,
     }
