@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job. The exit status is 1 if a gate blocked a write."""
+"""The command line: one subcommand per job. The exit status is 1 if a check blocked a write."""
 
 import argparse
 import json
@@ -16,12 +16,12 @@ from adfunnel.operators.quality import FAILED, WRITTEN
 from adfunnel.plans import archive, daily, dashboard, landing, monthly, refresh
 from adfunnel.plans.estimated_segments import refresh_estimated_segments
 from adfunnel.plans.outcome import Outcome
-from adfunnel.plans.review import Review
+from adfunnel.plans.review import NeverRefreshed, Review
 from adfunnel.plans.scoring import train_and_score
 from adfunnel.plans.tables import SEGMENTS
 from adfunnel.session import session_builder
 from adfunnel.sources.store import Store
-from adfunnel.sources.warehouse import CATALOG, Sources
+from adfunnel.sources.warehouse import CATALOG, SchemaMismatch, Sources
 from adfunnel.streaming.daily_funnel import stream_daily_funnel
 from adfunnel.streaming.daily_spend import stream_daily_spend
 from adfunnel.streaming.lead_attribution import stream_lead_attribution
@@ -111,7 +111,7 @@ def _month(text: str) -> str:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adfunnel", description="Paid-marketing analytics on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     today = datetime.now(UTC).date()
 
     def command(name: str, run, reads_sources: bool = True) -> argparse.ArgumentParser:
@@ -153,7 +153,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("adfunnel").setLevel(logging.INFO)
     spark = session_builder().getOrCreate()
     sources = Sources(spark, arguments.sources, arguments.format, arguments.columns)
-    outcomes = arguments.run(sources, Store(spark, arguments.store), arguments)
+    try:
+        outcomes = arguments.run(sources, Store(spark, arguments.store), arguments)
+    except (SchemaMismatch, NeverRefreshed, dashboard.UndiagnosedCampaigns) as refusal:
+        outcomes = {arguments.command: Outcome(FAILED, str(refusal))}
     for name, (status, reason) in outcomes.items():
         print(f"{name}: {status} ({reason})")
     return int(any(outcome.status == FAILED for outcome in outcomes.values()))

@@ -15,6 +15,7 @@ from adfunnel.documents.json_file import MEMBER_SCHEMA, containers, list_items,
 from adfunnel.documents.layout import DAILY, LIVE, MONTHLY, PERIOD_KEYS, SECTION_KEYS, SEGMENT
 from adfunnel.functions.dates import month_of
 from adfunnel.functions.frames import small_table, union_all
+from adfunnel.functions.json_text import json_list, json_scalar, object_nodes
 
 
 def _json_object(fields: Mapping[str, str]) -> Column:
@@ -22,10 +23,6 @@ def _json_object(fields: Mapping[str, str]) -> Column:
     return F.to_json(F.expr(f"struct({', '.join(members)})"), {"ignoreNullFields": "false"})
 
 
-def _json_text(value: Column) -> Column:
-    return F.to_json(value.cast("string").cast("variant"))
-
-
 def _header(spark: SparkSession, kind: str, as_of: date, stamps: Mapping[str, object]) -> DataFrame:
     """The top-level scalars, and the sections, which are written even if they are empty."""
     stamps = {"generated_at": run_instant(as_of).isoformat(), **stamps}
@@ -54,8 +51,7 @@ def _dataset_members(dataset: Dataset, kind: str, as_of: date, stamps: Mapping[s
         object_members(spend, spend_path, F.col("name"), _json_object(layout.SPEND_FIELDS)),
     ]
     if sections.campaigns:
-        columns = ["campaign", "channel", *held(dataset.campaigns).values()]
-        row = F.to_json(F.array(*(F.col(column).cast("variant") for column in columns)))
+        row = json_list("campaign", "channel", *held(dataset.campaigns).values())
         list_path = [F.lit(sections.campaigns), *period, vertical]
         parts += [
             list_items(dataset.campaigns, list_path, F.col("rank"), row),
@@ -88,7 +84,7 @@ def export_monthly(dataset: Dataset, path: str, as_of: date, through: date | Non
 def export_daily(dataset: Dataset, path: str, as_of: date, rules: FunnelRules = FUNNEL) -> None:
     """Write the daily history. `last_day` is the latest day with traffic, and `as_of` only without any."""
     latest = dataset.summary.agg(F.coalesce(F.max("date"), F.lit(as_of)).alias("date"))
-    last_day = object_members(latest, [], F.lit("last_day"), _json_text(F.col("date")))
+    last_day = object_members(latest, [], F.lit("last_day"), json_scalar("date"))
     members = _dataset_members(dataset, DAILY, as_of, {"history_start": rules.history_start})
     write_json(members.unionByName(last_day), path)
 
@@ -104,7 +100,7 @@ def export_segments(segments: DataFrame, grand_totals: DataFrame, path: str, as_
         for fields in (layout.SEGMENT_FIELDS, layout.TOTAL_FIELDS)
     )
     stamps = {
-        "week_ending": _json_text(F.col("week_ending")),
+        "week_ending": json_scalar("week_ending"),
         "generated_at": F.lit(json.dumps(run_instant(as_of).isoformat())),
         "grand_total": total,
     }
@@ -112,13 +108,17 @@ def export_segments(segments: DataFrame, grand_totals: DataFrame, path: str, as_
     # The layout has a place for the total of extra users needed, but always shows 0 there.
     headers = grand_totals.withColumn("extra_users_needed", F.lit(0.0)).select("vertical", named)
 
-    entries = F.explode(F.from_json("body", "map<string, variant>", {"mode": "FAILFAST"}))
-    existing = read_document_file(segments.sparkSession, path, SEGMENT).select(entries.alias("vertical", "entry"))
+    entry = F.when(F.col("is_string"), json_scalar("text")).otherwise(F.translate("text", "\r\n", ""))
+    existing = (
+        read_document_file(segments.sparkSession, path, SEGMENT)
+        .select(F.inline(object_nodes(F.col("body"))))
+        .select(F.col("key").alias("vertical"), F.coalesce(entry, F.lit("null")).alias("entry"))
+    )
     others = existing.join(grand_totals, "vertical", "left_anti")
     parts = [
         object_members(headers, vertical, F.col("key"), F.col("value")),
         containers(grand_totals, [*vertical, F.lit("segments")], is_list=True),
         list_items(segments, [*vertical, F.lit("segments")], F.col("rank"), row),
-        object_members(others, [], F.col("vertical"), F.to_json("entry")),
+        object_members(others, [], F.col("vertical"), F.col("entry")),
     ]
     write_json(union_all(parts), path)

@@ -37,39 +37,38 @@ _MEASURES = {
 }
 
 
-def _struct(types: Mapping[str, str]) -> str:
-    """Text is parsed as a variant and checked afterwards, because Spark would read any value as text."""
-    fields = (f"{name}: {'variant' if kind == 'string' else kind}" for name, kind in types.items())
-    return f"struct<{', '.join(fields)}>"
-
-
 def _keyed(depth: int, value: str) -> str:
     return "map<string, " * depth + value + ">" * depth
 
 
-def document_schema(kind: str) -> str:
-    """The declared type of one kind of document."""
+def document_schema(kind: str, text_type: str = "string") -> str:
+    """The declared type of one kind of document. Text, and the items of campaign rows, get `text_type`."""
+
+    def struct(types: Mapping[str, str]) -> str:
+        members = (f"{name}: {text_type if declared == 'string' else declared}" for name, declared in types.items())
+        return f"struct<{', '.join(members)}>"
+
     fields = dict.fromkeys(_STAMPS[kind], "string")
     if kind == SEGMENT:
         row, grand_total = (
-            _struct({name: spec[1] for name, spec in part.items()})
+            struct({name: spec[1] for name, spec in part.items()})
             for part in (layout.SEGMENT_FIELDS, layout.TOTAL_FIELDS)
         )
-        return _keyed(1, _struct(fields | {"segments": f"array<{row}>", "grand_total": grand_total}))
+        return _keyed(1, struct(fields | {"segments": f"array<{row}>", "grand_total": grand_total}))
 
     keys, periods = SECTION_KEYS[kind], len(PERIOD_KEYS[kind])
     cell = layout.FUNNEL_FIELDS_WITHOUT_SAVES if kind == DAILY else layout.FUNNEL_FIELDS
-    fields[keys.summary] = _keyed(periods + 2, _struct(dict.fromkeys(cell, "bigint")))
-    fields[keys.spend] = _keyed(periods + 1, _struct(dict.fromkeys(layout.SPEND_FIELDS, "bigint")))
+    fields[keys.summary] = _keyed(periods + 2, struct(dict.fromkeys(cell, "bigint")))
+    fields[keys.spend] = _keyed(periods + 1, struct(dict.fromkeys(layout.SPEND_FIELDS, "bigint")))
     if keys.campaigns:
-        fields[keys.campaigns] = _keyed(periods + 1, "array<array<variant>>")
+        fields[keys.campaigns] = _keyed(periods + 1, f"array<array<{text_type}>>")
     if kind == LIVE:
         fields["window_days"] = "bigint"
-    return _struct(fields)
+    return struct(fields)
 
 
-def _variants_are_well_typed(kind: str) -> Column:
-    """Whether the values that were parsed as variants are null or of the layout's type."""
+def _text_is_well_typed(kind: str) -> Column:
+    """Spark reads any JSON value as text, so those values are checked in the document's `variants` form."""
 
     def holds(value: str, expected: str = "'STRING'") -> str:
         return f"coalesce(schema_of_variant({value}), 'VOID') IN ({expected}, 'VOID')"
@@ -78,11 +77,11 @@ def _variants_are_well_typed(kind: str) -> Column:
         labels = [holds(f"item.{name}") for name, spec in layout.SEGMENT_FIELDS.items() if spec[1] == "string"]
         entry = [holds(f"entry.{name}") for name in _STAMPS[kind]]
         entry.append(f"forall(entry.segments, item -> {' AND '.join(labels)})")
-        checks = [f"forall(map_values(document), entry -> {' AND '.join(entry)})"]
+        checks = [f"forall(map_values(variants), entry -> {' AND '.join(entry)})"]
     else:
-        checks = [holds(f"document.{name}") for name in _STAMPS[kind]]
+        checks = [holds(f"variants.{name}") for name in _STAMPS[kind]]
     if kind in (LIVE, MONTHLY):
-        lists = f"map_values(document.{SECTION_KEYS[kind].campaigns})"
+        lists = f"map_values(variants.{SECTION_KEYS[kind].campaigns})"
         if kind == MONTHLY:
             lists = f"flatten(array_compact(transform({lists}, verticals -> map_values(verticals))))"
         fits = holds("value", "if(index < 2, 'STRING', 'BIGINT')")
@@ -104,14 +103,16 @@ def parse_documents(archive: DataFrame, kind: str) -> DataFrame:
     # The parser stops after the first JSON value. Inside an envelope, anything after it is an error.
     envelope = F.concat(F.lit('{"documents":['), "body", F.lit('],"complete":true}'))
     schema = f"documents array<{document_schema(kind)}>, complete boolean, malformed string"
+    variants = F.from_json("body", document_schema(kind, text_type="variant"))
     # As a generator the parse runs once, instead of once for each use of its result.
-    parsed = F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON)))
+    parsed = F.inline(F.array(F.struct(F.from_json(envelope, schema, _STRICT_JSON), variants)))
     whole = F.expr("malformed IS NULL AND complete AND array_size(documents) = 1 AND document IS NOT NULL")
     return (
         archive.where(F.col("kind") == kind)
-        .select("snapshot_id", parsed)
+        .select("snapshot_id", parsed.alias("envelope", "variants"))
+        .select("*", "envelope.*")
         .withColumn("document", F.get("documents", 0))
-        .withColumn("readable", (whole & _variants_are_well_typed(kind)).eqNullSafe(True))
+        .withColumn("readable", (whole & _text_is_well_typed(kind)).eqNullSafe(True))
         .select("snapshot_id", "readable", F.when(F.col("readable"), F.col("document")).alias("document"))
     )
 
@@ -174,10 +175,10 @@ def flatten_segments(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The segment rows and the grand totals held by parsed segment documents."""
 
     def values(fields: Mapping[str, tuple[str, str]]) -> list[str]:
-        return [f"CAST(item.{field} AS {kind}) AS {column}" for field, (column, kind) in fields.items()]
+        return [f"item.{field} AS {column}" for field, (column, _) in fields.items()]
 
     key = ["snapshot_id", "vertical", "week_ending"]
-    week = _iso_date(F.col("node.week_ending").cast("string"))
+    week = _iso_date(F.col("node.week_ending"))
     verticals = _unnest(documents, "document", ["vertical"]).withColumn("week_ending", week)
     segments = verticals.select(*key, F.posexplode("node.segments").alias("index", "item"))
     grand_totals = verticals.select(*key, F.col("node.grand_total").alias("item")).dropna(subset="item")
@@ -193,14 +194,14 @@ def _report(archive: DataFrame, kind: str) -> DataFrame:
     keep = ["document.current_month"] if kind == MONTHLY else []
     cells = _unnest(documents, summary, [*PERIOD_KEYS[kind], "vertical", "channel"], keep)
     if kind == MONTHLY:
-        cells = cells.where(F.col("month") == F.col("current_month").cast("string"))
+        cells = cells.where(F.col("month") == F.col("current_month"))
     users = cells.groupBy("snapshot_id").agg(total("node.dau").alias("users"))
 
     readable = F.col("readable")
     held = F.when(readable & F.lit(kind != LIVE), F.coalesce(F.array_distinct(F.map_keys(summary)), F.array()))
     cursor_ok = F.lit(None).cast("boolean")
     if kind == DAILY:
-        last_day = F.col("document.last_day").cast("string")
+        last_day = F.col("document.last_day")
         cursor_ok = F.when(F.array_size(held) > 0, last_day.eqNullSafe(F.array_max(held)))
     facts = {
         "periods": F.array_size(held).cast("bigint"),

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.frames import small_table, union_all
+from adfunnel.functions.json_text import json_scalar, list_nodes, object_nodes
 from adfunnel.session import materialize
 from adfunnel.sources.files import Files
 
@@ -52,7 +53,7 @@ def containers(rows: DataFrame, path: Sequence[Column], is_list: bool = False) -
 
 
 def _label(name: Column) -> Column:
-    return F.concat(F.to_json(name.cast("variant")), F.lit(": "))
+    return F.concat(json_scalar(name), F.lit(": "))
 
 
 def _lines(members: DataFrame) -> DataFrame:
@@ -93,14 +94,13 @@ def write_json(members: DataFrame, path: str) -> None:
 
 
 def _pointer(parent: Column, key: Column) -> Column:
-    escaped = F.replace(F.replace(key.cast("string"), F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+    escaped = F.replace(F.replace(key, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
     return F.concat(parent, F.lit("/"), escaped)
 
 
-def _named_value(text: Column) -> Column:
-    """The `key` and `value` of a line like `"name": 1`."""
-    wrapped = F.parse_json(F.concat(F.lit("{"), text, F.lit("}")))
-    return F.get(F.map_entries(wrapped.cast("map<string, variant>")), 0)
+def _as_object(*text: Column | str) -> Column:
+    """Parse a line like `"name": 1` as an object with that one member."""
+    return object_nodes(F.concat(F.lit("{"), *text, F.lit("}")))
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -118,13 +118,13 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _locate_runs(lines: DataFrame) -> DataFrame:
-    """For each run of members: the pointer of its `parent`, and the `shift` from serials to list indexes.
+    """For each run of members: the `path` of its parent, and the `shift` from serials to list indexes.
 
     The parent is the container that was opened last, possibly in an earlier split. Finding it takes one
     sorted pass, but over just one row per container and split.
     """
     opens, text, depth = F.col("opens"), F.col("text"), F.col("depth")
-    name = _named_value(F.concat(F.left(text, F.length(text) - 1), F.lit("null")))["key"]
+    name = _as_object(F.left(text, F.length(text) - 1), F.lit("null"))[0]["key"]
     runs = lines.groupBy("split", "run").agg(
         F.max(F.when(opens, depth)).alias("depth"),
         F.max(F.when(opens & (depth > 0), _pointer(F.lit(""), name))).alias("step"),
@@ -146,24 +146,16 @@ def _locate_runs(lines: DataFrame) -> DataFrame:
     return runs.withColumn("members_through", F.sum("size").over(in_file)).select(
         "split",
         "run",
-        F.concat_ws("", *steps).alias("parent"),
+        F.concat_ws("", *steps).alias("path"),
         latest(F.col("is_list")).alias("in_list"),
         (first_index - F.col("first_serial")).alias("shift"),
     )
 
 
-def _read_members(spark: SparkSession, path: str) -> DataFrame:
-    """Each member's JSON Pointer `path` and its `value`."""
-    lines = _read_lines(spark, path)
-    index = (F.col("serial") + F.col("shift")).cast("string")
-    item = F.struct(index.alias("key"), F.parse_json("text").alias("value"))
-    member = F.when(F.col("in_list"), item).otherwise(_named_value(F.col("text")))
-    return (
-        lines.where(~F.col("opens"))
-        .join(_locate_runs(lines), ["split", "run"])
-        .select("parent", F.inline(F.array(member)))
-        .select(_pointer(F.col("parent"), F.col("key")).alias("path"), "value")
-    )
+def _descend(parents: DataFrame, nodes: Column) -> DataFrame:
+    """Replace each row by `nodes`, extending its `path` by their keys. A node without a key stays in place."""
+    path = F.coalesce(_pointer(F.col("path"), F.col("key")), "path")
+    return parents.select("path", F.inline(nodes)).select(path.alias("path"), "text", "is_string")
 
 
 def read_scalars(spark: SparkSession, path: str) -> DataFrame:
@@ -173,23 +165,21 @@ def read_scalars(spark: SparkSession, path: str) -> DataFrame:
     """
     if not Files(spark).exists(path):
         return small_table(spark, [], "path string, text_value string, number_value double")
-    value = F.col("value")
-
-    def child(key: Column, content: Column) -> Column:
-        return F.struct(_pointer(F.col("path"), key).alias("path"), content.alias("value"))
-
-    entries = F.map_entries(value.try_cast("map<string, variant>"))
-    one_level_down = F.coalesce(
-        F.transform(entries, lambda entry: child(entry["key"], entry["value"])),
-        F.transform(value.try_cast("array<variant>"), lambda item, index: child(index, item)),
-        F.array(F.struct("path", "value")),
+    lines = _read_lines(spark, path)
+    index = F.when(F.col("in_list"), _label((F.col("serial") + F.col("shift")).cast("string"))).otherwise("")
+    members = lines.where(~F.col("opens")).join(_locate_runs(lines), ["split", "run"])
+    # Parsing costs far more than reading, so it is spread wider than the file's splits.
+    nodes = _descend(members.repartition(spark.sparkContext.defaultParallelism), _as_object(index, "text"))
+
+    text, is_string = F.col("text"), F.col("is_string")
+    one_level_down = (
+        F.when(~is_string & text.startswith("{"), object_nodes(text))
+        .when(~is_string & text.startswith("["), list_nodes(text))
+        .otherwise(F.expr("array(struct(string(NULL) AS key, text, is_string))"))
     )
-    nodes = _read_members(spark, path)
     for _ in range(VALUE_DEPTH):
-        nodes = nodes.select(F.inline(one_level_down))
-    is_number = F.to_json(value).rlike(r"\A[-0-9]")
+        nodes = _descend(nodes, one_level_down)
+    is_text = is_string | text.isin("true", "false")
     return nodes.select(
-        "path",
-        F.when(~is_number, value.cast("string")).alias("text_value"),
-        F.when(is_number, value.cast("double")).alias("number_value"),
+        "path", F.when(is_text, text).alias("text_value"), F.when(~is_text, text.cast("double")).alias("number_value")
     )

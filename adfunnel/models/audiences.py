@@ -8,6 +8,7 @@ clients go through a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006), wh
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adfunnel.functions.frames import broadcast_if_small
 from adfunnel.session import materialize
 
 # Each pair is ordered by audience size, so that it is checked from its smaller side.
@@ -44,8 +45,9 @@ def similar_audiences(
     """
     members = materialize(touches.select("campaign", "client_id").dropna().distinct())
     sizes = members.groupBy("campaign").agg(F.count("*").alias("users")).where(F.col("users") >= min_users)
+    # Joined straight from their aggregate, the sizes would keep Spark from splitting a huge campaign.
     shared = materialize(
-        members.join(sizes, "campaign")
+        members.join(broadcast_if_small(materialize(sizes)), "campaign")
         .withColumn("audiences", F.count("*").over(Window.partitionBy("client_id")))
         .where(F.col("audiences") > 1)
     )

@@ -84,7 +84,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     regression = model.stages[-1]
     weights = regression.coefficients.toArray().tolist()
     by_code = enumerate(weights[len(NUMERIC_FEATURES) :])
-    effects = small_table(features.sparkSession, by_code, "campaign_code int, effect double")
+    effects = F.broadcast(small_table(features.sparkSession, by_code, "campaign_code int, effect double"))
     numeric = sum(F.col(name) * weight for name, weight in zip(NUMERIC_FEATURES, weights))
     log_odds = numeric + F.coalesce("effect", F.lit(0.0)) + regression.intercept
     margin = 10.0**-SCORE_PLACES

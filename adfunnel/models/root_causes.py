@@ -87,7 +87,7 @@ def explain_swings(efficiency: DataFrame, min_effect: float = 0.1, min_chance: f
     candidate = F.struct(F.abs(real), "lever", chance_real.alias("chance_real"), F.expm1(real).alias("cpl_effect"))
     credible = F.col("chance_real") >= min_chance
     return (
-        shifts.join(fit_levers(shifts), "lever")
+        shifts.join(F.broadcast(fit_levers(shifts)), "lever")
         .groupBy(*KEY)
         .agg(F.max(candidate).alias("largest"))
         .select(*KEY, "largest.*")

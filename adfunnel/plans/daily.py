@@ -1,5 +1,6 @@
 """Grows the daily history from a cursor, and restates days whose visits came late."""
 
+import logging
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from adfunnel.plans.tables import DAILY_SPEND, DAILY_SUMMARY
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
 
+log = logging.getLogger(__name__)
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -68,7 +71,9 @@ def commit_days(store: Store, counted: Dataset, pending: Timeframe, rules: Funne
     verdict = counted.summary.agg(daily_load_status(F.count("*"), F.lit(dates.days)), F.max(reported_day))
     status, last_day = verdict.first()
     if status != WRITTEN:
-        return Outcome(status, f"no paid traffic from {dates.first} to {dates.last}; the next run tries again")
+        reason = f"no paid traffic from {dates.first} to {dates.last}; the next run tries again"
+        log.log(logging.INFO if status == SKIPPED else logging.WARNING, "Daily load %s: %s", status, reason)
+        return Outcome(status, reason)
 
     write_spend_days(store, counted.spend)
     write_summary_days(store, reported(counted, pending, rules).summary)

@@ -8,7 +8,7 @@ from dataclasses import replace
 from datetime import MINYEAR, date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, PROPERTY, FunnelRules, SegmentRules
@@ -64,20 +64,19 @@ def estimate_effectiveness(
         .agg((F.count("client_id") / DateRange.week(week_ending).days).alias("lead_users"), *totals("total_leads"))
     )
     supply = live.groupBy(*key).agg(F.count("*").alias("distinct_ads"))
+    figures = materialize(supply.join(demand, "segment", "left").fillna(0, ["lead_users", "total_leads"]))
 
     ads, got, need = F.col("distinct_ads"), F.col("total_leads"), F.col("lead_need")
-    everything = Window.partitionBy()
+    averages = figures.agg(F.try_divide(F.sum(got), F.sum(ads)), F.try_divide(F.sum("lead_users"), F.sum(got)))
+    leads_per_ad, users_per_lead = averages.first()
     quadrant = (
         F.when(ads < THIN_MARKET_ADS, "thin_market")
         .when(got < need * (1 - BALANCED_WITHIN), "short_of_buyers")
         .when(got > need * (1 + BALANCED_WITHIN), "short_of_listings")
         .otherwise("balanced")
     )
-    users_per_lead = F.try_divide(F.sum("lead_users").over(everything), F.sum(got).over(everything))
     return (
-        supply.join(demand, "segment", "left")
-        .fillna(0, ["lead_users", "total_leads"])
-        .withColumn("lead_need", need_ratio * ads * F.sum(got).over(everything) / F.sum(ads).over(everything))
+        figures.withColumn("lead_need", ads * need_ratio * leads_per_ad)
         .withColumn("lead_deficit", F.greatest(need - got, F.lit(0.0)))
         .withColumn("extra_users_needed", F.col("lead_deficit") * users_per_lead)
         .withColumns({"quadrant": quadrant, "is_focus": F.lit(False), "week_ending": F.lit(week_ending)})
@@ -93,7 +92,7 @@ def estimated_sources(sources: Sources, rules: SegmentRules, week_ending: date,
     # The legacy thresholds and the new-build list are about property only.
     legacy, primary = (sources.read(name).where(F.lit(False)) for name in ("legacy_tiers", "primary_ads"))
     segmented = listings.segmented_ads(listings.tiered_ads(ads, tiers, legacy, rules), primary, rules)
-    figures = materialize(estimate_effectiveness(segmented, leads, week_ending, need_ratio))
+    figures = estimate_effectiveness(segmented, leads, week_ending, need_ratio)
     return sources.overriding(
         ads=ads, leads=leads, price_tiers=tiers, legacy_tiers=legacy, primary_ads=primary, effectiveness=figures
     )

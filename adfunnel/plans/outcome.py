@@ -1,5 +1,6 @@
 """How a job ended, and the row-count gate that the refresh jobs share."""
 
+import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame
 from adfunnel.dataset import Dataset
 from adfunnel.operators.quality import FAILED, WRITTEN, check_row_counts
 
+log = logging.getLogger(__name__)
+
 
 class Outcome(NamedTuple):
     """A job's `status` ("written", "skipped" or "failed") and the reason for it."""
@@ -27,6 +30,7 @@ def gate_counts(counts: Mapping[str, int], minimums: Mapping[str, int]) -> Outco
     listing = ", ".join(f"{name} {found[name]} (needs {least})" for name, least in minimums.items())
     if all(found[name] >= least for name, least in minimums.items()):
         return Outcome(WRITTEN, f"enough rows: {listing}")
+    log.warning("A thin result was not stored: %s", listing)
     return Outcome(FAILED, f"too few rows: {listing}")
 
 

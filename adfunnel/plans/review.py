@@ -29,6 +29,10 @@ from adfunnel.sources.warehouse import Sources
 _PART_KEYS = {"summary": CELL, "campaigns": (*CELL, "campaign"), "spend": ("campaign",)}
 
 
+class NeverRefreshed(RuntimeError):
+    """A store holds no refreshed datasets to review."""
+
+
 def in_period(rows: DataFrame, period: str) -> DataFrame:
     return rows.where(F.col("period") == period)
 
@@ -55,7 +59,7 @@ class Review:
         """Review what the refresh jobs stored, as of their last run. No visits are read."""
         as_of = store.progress(LIVE).get("as_of")
         if as_of is None:
-            raise ValueError(f"The store at {store.root} has never been refreshed.")
+            raise NeverRefreshed(f"The store at {store.root} has never been refreshed.")
         stored = read_live(store), read_monthly(store), read_daily(store)
         return cls(sources, date.fromisoformat(as_of), *stored, rules, funnel_rules)
 

@@ -20,11 +20,12 @@ CATEGORIES = [(1010, "pty"), (1020, "pty"), (2010, "veh"), (3010, "gds"), (6010,
 
 
 def local_session(warehouse: Path) -> SparkSession:
-    """A session in a zone far from UTC, so that any dependence on the zone shows."""
+    """A session in a zone far from UTC and with ASCII as its default charset, so that relying on either shows."""
     spark = (
         session_builder("adfunnel-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-Dfile.encoding=US-ASCII")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(warehouse))

@@ -29,6 +29,11 @@ def test_a_blocked_refresh_exits_with_an_error(spark, tmp_path, store, capsys):
     assert "live: failed (too few rows" in capsys.readouterr().out
 
 
+def test_publishing_before_any_refresh_is_refused(store, capsys):
+    assert main(["publish", "--sources", "unused", "--store", store.root]) == 1
+    assert "never been refreshed" in capsys.readouterr().out
+
+
 def test_landed_sources_can_be_streamed(spark, tmp_path, store):
     location = write_sources(spark, tmp_path / "in", spend=[cost(7)])
     assert main(["land", "--sources", location, "--store", store.root]) == 0

@@ -21,7 +21,7 @@ ODD_NAMES = ['a/b~c "quoted" \\', "line\nbreak\r ", "🌙", "", " ,leading", "
 CELL = {"dau": 9, "adview": 3, "lead": 2, "totalLead": 5}
 TOTAL = {"distinct_ads": 1, "dau_w_lead": 0.5, "total_leads": 0, "total_lead_need": 1e21, "lead_gap": -2.5}
 TOTAL |= {"dwl_gap": 0, "digital_leads": 3, "digital_pct": None}
-LABELS = {"segment_full": None, "domain": "rental", "category_name": "Rooms", "region": "HN", "tier": "low"}
+LABELS = {"segment_full": None, "domain": "rental", "category_name": "Phòng", "region": "HN", "tier": "low"}
 LABELS |= {"is_focus_segment": True, "quadrant_demand_supply": None}
 SEGMENT_ENTRY = {"week_ending": "2026-08-16", "generated_at": STAMP, "segments": [LABELS | TOTAL], "grand_total": TOTAL}
 
@@ -176,12 +176,13 @@ def export_segment_entry(spark, path: Path) -> None:
 
 
 def test_a_segment_export_replaces_its_vertical_and_keeps_the_others(spark, tmp_path):
-    path, other = tmp_path / "segment.json", SEGMENT_ENTRY | {"note": ["kept as it is"]}
-    path.write_text(json.dumps({"pty": {"stale": 1}, "veh": other}, indent=2))
+    path, other = tmp_path / "segment.json", SEGMENT_ENTRY | {"note": ["kept as it is 🌙"]}
+    others = {"veh": other, "text": '{"not": "an object"}', "digits": "12", "nothing": None}
+    path.write_text(json.dumps({"pty": {"stale": 1}, **others}, indent=2))
     for _ in range(2):
         export_segment_entry(spark, path)
-        assert json.loads(path.read_bytes()) == {"pty": SEGMENT_ENTRY, "veh": other}
-    assert as_scalars(read_scalars(spark, str(path))) == scalars({"pty": SEGMENT_ENTRY, "veh": other})
+        assert json.loads(path.read_bytes()) == {"pty": SEGMENT_ENTRY, **others}
+    assert as_scalars(read_scalars(spark, str(path))) == scalars({"pty": SEGMENT_ENTRY, **others})
 
 
 def test_a_segment_export_does_not_overwrite_a_file_it_cannot_read(spark, tmp_path):
