@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -24,6 +26,8 @@ HEAP_STATE_ROWS = 1_000_000
 # Rows of one delivery that a state partition should get.
 FEWEST_PARTITION_ROWS, MOST_PARTITION_ROWS = 30_000, 5_000_000
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -48,34 +52,44 @@ CATCH_UP = StreamOptions()
 StreamingJob = Callable[..., StreamingQuery]
 
 
-def start(writer: DataStreamWriter, store: Store, job: str, options: StreamOptions) -> StreamingQuery:
-    """Start a job, or resume it from the progress it keeps in the store.
-
-    A query copies the session's settings as it starts, so ours are in force only for that moment. State
-    settings that the session has chosen itself are respected.
-    """
-    conf = store.spark.conf
+def _state_settings(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
+    """The settings that carry out `options`. State store settings of the session's own take precedence."""
     on_disk = {
         f"{STATE_STORE}.providerClass": ROCKSDB,
         f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         # Change logs make frequent commits cheap, but every restart has to replay them.
         f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true" if options.interval else "false",
     }
-    settings = {key: conf.get(key, value) for key, value in on_disk.items()} if options.state_on_disk else {}
+    settings = {key: spark.conf.get(key, value) for key, value in on_disk.items()} if options.state_on_disk else {}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    before = {key: conf.get(key, None) for key in settings}
+    return settings
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def start(writer: DataStreamWriter, store: Store, job: str, options: StreamOptions) -> StreamingQuery:
+    """Start a job, or resume it from the progress it keeps in the store.
+
+    A query copies the session's settings as it starts, so ours are in force only for that moment.
+    """
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    try:
-        for key, value in settings.items():
-            conf.set(key, value)
+    with _temporarily(store.spark, _state_settings(store.spark, options)):
         return writer.trigger(**trigger).option("checkpointLocation", store.path("progress", job)).start()
-    finally:
-        for key, value in before.items():
-            if value is None:
-                conf.unset(key)
-            else:
-                conf.set(key, value)
 
 
 def _deliveries(events: Mapping[str, DataFrame], count: int) -> tuple[list[Column], int]:

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with that SQL, run by DuckDB on the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from adfunnel.queries import (
@@ -99,27 +101,29 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_returns_what_its_sql_states(spark, data_dir, query):
-    folder = data_dir / "sf0.01"
-    assert_matches_sql(query(spark, str(folder)), folder, STATEMENTS[query])
-
-
 @pytest.fixture(scope="module")
-def awkward_folder(spark, tmp_path_factory):
-    return write_sources(spark, tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def folders(spark, data_dir, tmp_path_factory):
+    return {
+        "sample": str(data_dir / "sf0.01"),
+        "awkward": write_sources(spark, tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": write_sources(spark, tmp_path_factory.mktemp("empty"), categories=[]),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_folder(spark, tmp_path_factory):
-    return write_sources(spark, tmp_path_factory.mktemp("empty"), categories=[])
+def comparisons(request, spark, folders):
+    """Starts the selected comparisons side by side, since each of them alone leaves most cores idle."""
 
+    def compare(query, tables):
+        assert_matches_sql(query(spark, folders[tables]), folders[tables], STATEMENTS[query])
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_copes_with_awkward_tables(spark, awkward_folder, query):
-    assert_matches_sql(query(spark, awkward_folder), awkward_folder, STATEMENTS[query])
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_copes_with_empty_tables(spark, empty_folder, query):
-    assert_matches_sql(query(spark, empty_folder), empty_folder, STATEMENTS[query])
+def test_query_returns_what_its_sql_states(comparisons, query, tables):
+    comparisons[query, tables].result()

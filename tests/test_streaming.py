@@ -107,6 +107,18 @@ def test_leads_match_visits_within_48_hours_in_either_order_exactly_once(store,
     assert set(rows_of(store.read(WAITING_EVENTS).where("slot = '0'"), "client_id")) == {("new",), ("newer",)}
 
 
+def test_a_job_with_an_interval_keeps_running(spark, store, feed):
+    streams = feed(None).streams
+    query = stream_daily_spend(streams, store, DATES, StreamOptions("100 milliseconds", state_partitions=1))
+    try:
+        for total in (5, 10):
+            table(spark, "spend", [cost(5)]).write.parquet(streams.path("spend"), mode="append")
+            query.processAllAvailable()
+            assert rows_of(read_daily_spend(store), "spend") == [(total,)] and query.isActive
+    finally:
+        query.stop()
+
+
 def test_replay_options_grow_with_the_input():
     assert StreamOptions.sized_for(0, 3, 8) == StreamOptions(state_on_disk=False, state_partitions=1)
     assert StreamOptions.sized_for(10**7, 3, 8) == StreamOptions(state_on_disk=True, state_partitions=8)
