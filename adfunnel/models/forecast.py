@@ -18,6 +18,8 @@ from adfunnel.operators.funnel import CELL
 PATTERN_WEEKS = 12
 # A weekday factor trusts its own data over its prior from about this many leads.
 PATTERN_PRIOR_LEADS = 1_000
+# The last week's level is trusted over the trend line from about this many leads in that week.
+LEVEL_PRIOR_LEADS = 500
 
 
 def daily_leads(touches: DataFrame, dates: DateRange, rules: FunnelRules = FUNNEL) -> DataFrame:
@@ -44,6 +46,31 @@ def _with_weekday_factor(series: DataFrame) -> DataFrame:
     )
 
 
+def _with_trend(series: DataFrame, half_life_days: float) -> DataFrame:
+    """Add each series' seasonally adjusted `level` on the last training day, and its daily `slope`.
+
+    They come from a least-squares line in which a day's weight halves with every `half_life_days` of age.
+    A line lags behind a sudden shift, so the level then moves towards the last week's, as far as that week
+    has enough leads to be believed.
+    """
+    day, cell = F.col("day"), Window.partitionBy(*CELL)
+    adjusted = F.col("known") / F.col("factor")
+    weight = F.when(day <= 0, F.pow(2.0, day / half_life_days))
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(cell) / F.sum(weight).over(cell)
+
+    moments = {"x": mean(day), "y": mean(adjusted), "xx": mean(day * day), "xy": mean(day * adjusted)}
+    last_week = F.greatest(F.avg(F.when(day > -7, adjusted)).over(cell), F.lit(0))
+    return (
+        series.withColumns({**moments, "last_week": last_week})
+        .withColumn("slope", F.expr("coalesce(try_divide(xy - x * y, xx - x * x), 0)"))
+        .withColumn("midweek", F.expr("y + slope * (-3 - x)"))
+        .withColumn("trust", F.expr(f"7 * last_week / (7 * last_week + {LEVEL_PRIOR_LEADS})"))
+        .withColumn("level", F.expr("midweek + trust * (last_week - midweek) + 3 * slope"))
+    )
+
+
 def forecast_leads(
     touches: DataFrame,
     training: DateRange,
@@ -54,35 +81,21 @@ def forecast_leads(
 ) -> DataFrame:
     """`forecast_leads` for the days after `training`, beside the actual leads and a naive baseline.
 
-    The trend is a least-squares line through the seasonally adjusted days, each weighted down by half for
-    every `half_life_days` of age. Ahead, its daily step shrinks by `damping`. The baseline repeats the
-    last week of training.
+    The trend's step shrinks by `damping` with each day ahead. The baseline repeats the last training week.
     """
     dates = DateRange(training.first, training.last + timedelta(days=horizon_days))
     day = F.col("day")
-    series = (
+    same_weekday = F.max(F.when(day > -7, F.col("known"))).over(Window.partitionBy("weekday", *CELL))
+    steps_ahead = day if damping == 1 else damping * (1 - F.pow(damping, day)) / (1 - damping)
+    expected = (F.col("level") + F.col("slope") * steps_ahead) * F.col("factor")
+    return (
         daily_leads(touches, dates, rules)
         .withColumns({"day": F.datediff("date", F.lit(training.last)), "weekday": F.dayofweek("date")})
         .withColumn("known", F.when(day <= 0, F.col("actual_leads")))
-    )
-
-    cell = Window.partitionBy(*CELL)
-    weight = F.when(day <= 0, F.pow(2.0, day / half_life_days))
-
-    def mean(value: Column) -> Column:
-        return F.sum(weight * value).over(cell) / F.sum(weight).over(cell)
-
-    adjusted = F.col("known") / F.col("factor")
-    moments = {"x": mean(day), "y": mean(adjusted), "xx": mean(day * day), "xy": mean(day * adjusted)}
-    slope = F.expr("coalesce(try_divide(xy - x * y, xx - x * x), 0)")
-    steps_ahead = day if damping == 1 else damping * (1 - F.pow(damping, day)) / (1 - damping)
-    trend = F.col("y") + slope * (steps_ahead - F.col("x"))
-    last_week = F.max(F.when(day > -7, F.col("known"))).over(Window.partitionBy("weekday", *CELL))
-    return (
-        _with_weekday_factor(series)
-        .withColumn("baseline_leads", last_week)
-        .withColumns(moments)
+        .transform(_with_weekday_factor)
+        .withColumn("baseline_leads", same_weekday)
+        .transform(_with_trend, half_life_days)
         .where(day > 0)
-        .withColumn("forecast_leads", F.greatest(trend * F.col("factor"), F.lit(0.0)))
+        .withColumn("forecast_leads", F.greatest(expected, F.lit(0.0)))
         .select("date", *CELL, "actual_leads", "baseline_leads", "forecast_leads")
     )

@@ -240,6 +240,13 @@ def test_the_forecast_learns_the_weekly_pattern_and_never_sees_the_future(spark)
         assert row.forecast_leads == pytest.approx(usual if row[1:3] == ("pty", "Display") else 0, rel=0.01, abs=0)
 
 
+def test_the_forecast_follows_a_clear_shift_in_the_last_week(spark):
+    training = DateRange(date(2026, 5, 1), date(2026, 8, 7))
+    history = [visit("c", touch(leads=15_000 if day.month == 8 else 10_000), day=day) for day in training]
+    ahead = forecast.forecast_leads(read_reported_touches(sources_of(spark, visits=history)), training, horizon_days=1)
+    assert ahead.agg(F.max("forecast_leads")).first()[0] == pytest.approx(15_000, rel=0.02)
+
+
 def test_planted_shocks_are_traced_to_their_levers(spark):
     rng, rows, planted = random.Random(2), [], {}
     for number in range(200):
