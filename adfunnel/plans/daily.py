@@ -23,6 +23,7 @@ from adfunnel.sources.warehouse import Sources
 log = logging.getLogger(__name__)
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MAX_WRITE_TASKS = 64
 
 
 def read_daily(store: Store) -> Dataset:
@@ -30,14 +31,20 @@ def read_daily(store: Store) -> Dataset:
     return Dataset(summary=store.read(DAILY_SUMMARY).drop("month"), spend=store.read(DAILY_SPEND).drop("month"))
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """A backfill writes hundreds of small files, so the days are dealt out over several tasks."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.withColumn("month", month_label()).repartition(min(cores, MAX_WRITE_TASKS), "date")
+
+
 def write_summary_days(store: Store, summary: DataFrame) -> None:
     """Add or replace whole days of the funnel."""
-    store.upsert(DAILY_SUMMARY, summary.withColumn("month", month_label()), ["date"])
+    store.upsert(DAILY_SUMMARY, _by_day(summary), ["date"])
 
 
 def write_spend_days(store: Store, spend: DataFrame) -> None:
     """Add or replace spend by date and campaign."""
-    store.upsert(DAILY_SPEND, spend.withColumn("month", month_label()), ["date", "campaign"])
+    store.upsert(DAILY_SPEND, _by_day(spend), ["date", "campaign"])
 
 
 def day_cursor(store: Store) -> date | None:
@@ -46,10 +53,8 @@ def day_cursor(store: Store) -> date | None:
     It never comes from the run date: the sources lag, and a cursor on an empty day would skip it forever.
     """
     recorded = store.progress(DAILY).get("last_day")
-    if recorded is None:
-        return None
-    finished = store.read(DAILY_SUMMARY).where(F.col("date") <= date.fromisoformat(recorded))
-    return finished.agg(F.max("date")).first()[0]
+    finished = [day for day in store.partition_folders(DAILY_SUMMARY) if day <= recorded] if recorded else []
+    return date.fromisoformat(max(finished)) if finished else None
 
 
 def pending_days(store: Store, as_of: date, rules: FunnelRules = FUNNEL) -> Timeframe:

@@ -25,9 +25,9 @@ MONTHLY_TABLES = (
     Table("monthly_spend", f"month string, {_SPEND}", "month"),
 )
 
-# A day has only a few summary rows, so days are filed by month to keep the files from being tiny.
-DAILY_SUMMARY = Table("daily_summary", f"date date, {_CELLS}, month string", "month")
-DAILY_SPEND = Table("daily_spend", f"date date, {_SPEND}, month string", "month")
+# Each day is its own partition, so that no write, finished or not, touches the files of another day.
+DAILY_SUMMARY = Table("daily_summary", f"date date, {_CELLS}, month string", "date", filed_under=("month",))
+DAILY_SPEND = Table("daily_spend", f"date date, {_SPEND}, month string", "date", filed_under=("month",))
 
 SEGMENTS = Table(
     "segments",

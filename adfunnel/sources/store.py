@@ -22,11 +22,15 @@ from adfunnel.sources.files import Files
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Its `partition` column, if any, is the unit in which it is rewritten."""
+    """A stored table. Its `partition` column, if any, is the unit in which it is rewritten.
+
+    Many partitions can be `filed_under` coarser columns, which keeps every folder quick to list.
+    """
 
     name: str
     schema: str
     partition: str | None = None
+    filed_under: tuple[str, ...] = ()
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, partition: str | None = None) -> Table:
@@ -36,8 +40,12 @@ class Table:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    @property
+    def folder_columns(self) -> list[str]:
+        return [*self.filed_under, self.partition] if self.partition else []
+
 
-def _partitions_of(table: Table, rows: DataFrame) -> list[str]:
+def _partitions_of(table: Table, rows: DataFrame) -> list:
     return rows.agg(F.collect_set(table.partition)).first()[0]
 
 
@@ -60,6 +68,18 @@ class Store:
     def holds(self, table: Table) -> bool:
         return self.files.exists(self.path(table.name))
 
+    def partition_folders(self, table: Table) -> dict[str, str]:
+        """The table's own folders by partition value. They are listed, so no value can point elsewhere."""
+        folders = {"": self.path(table.name)}
+        for column in table.folder_columns:
+            folders = {
+                unquote(name.removeprefix(f"{column}=")): f"{parent}/{name}"
+                for parent in folders.values()
+                for name in self.files.names_in(parent)
+                if name.startswith(f"{column}=")
+            }
+        return folders
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; one that was never written is empty."""
         if not self.holds(table):
@@ -70,13 +90,13 @@ class Store:
         """Replace the whole table."""
         self._overwrite(table, rows, "static")
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection) -> None:
         """Make `rows` the content of the listed partitions, and leave all others as they are."""
         rows = rows.where(F.col(table.partition).isin(*partitions))
-        folders = self._partition_folders(table)
-        emptied = folders.keys() & set(partitions)
+        folders = self.partition_folders(table)
+        emptied = folders.keys() & set(map(str, partitions))
         if emptied:
-            emptied -= set(_partitions_of(table, rows))
+            emptied -= set(map(str, _partitions_of(table, rows)))
         self._overwrite(table, rows, "dynamic")
         # A dynamic overwrite passes over partitions that get no rows, which would keep their old ones.
         for value in emptied:
@@ -113,12 +133,6 @@ class Store:
         text = json.dumps({**self.progress(job), **values}, default=str)
         self.files.write_text(self.path("progress", f"{job}.json"), text)
 
-    def _partition_folders(self, table: Table) -> dict[str, str]:
-        """The table's own folders by partition value. They are listed, so no value can point elsewhere."""
-        prefix = f"{table.partition}="
-        names = (name for name in self.files.names_in(self.path(table.name)) if name.startswith(prefix))
-        return {unquote(name.removeprefix(prefix)): self.path(table.name, name) for name in names}
-
     def _overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = rows.select(*table.columns).write.option("partitionOverwriteMode", mode)
-        writer.parquet(self.path(table.name), mode="overwrite", partitionBy=table.partition)
+        writer.parquet(self.path(table.name), mode="overwrite", partitionBy=table.folder_columns)

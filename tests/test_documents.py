@@ -1,7 +1,9 @@
 """All documents here are made up for the tests, and some are corrupted on purpose."""
 
 import json
+import random
 from datetime import date
+from itertools import repeat
 from pathlib import Path
 
 import pytest
@@ -24,6 +26,29 @@ TOTAL |= {"dwl_gap": 0, "digital_leads": 3, "digital_pct": None}
 LABELS = {"segment_full": None, "domain": "rental", "category_name": "Phòng", "region": "HN", "tier": "low"}
 LABELS |= {"is_focus_segment": True, "quadrant_demand_supply": None}
 SEGMENT_ENTRY = {"week_ending": "2026-08-16", "generated_at": STAMP, "segments": [LABELS | TOTAL], "grand_total": TOTAL}
+SPEND = {name: {"lead": 1, "spend": 2**40} for name in ODD_NAMES}
+FUNNEL_DOCUMENTS = {
+    "live": {
+        "window_days": 30,
+        "summary": {"pty": {"Display": CELL | {"save": 4}}, "veh": {"Paid Search": CELL | {"save": 0}}},
+        "campaigns": {"pty": [[name, "Display", 5, 4, 3, 2, 1] for name in [None, *ODD_NAMES] * 2], "veh": []},
+        "spend_last30": SPEND,
+    },
+    "monthly": {
+        "current_month": "2026-08",
+        "current_month_through": "2026-08-22",
+        "monthly_summary": {month: {"pty": {"Display": CELL | {"save": 0}}} for month in ("2026-07", "2026-08")},
+        "monthly_campaigns": {"2026-07": {"pty": []}, "2026-08": {"pty": [[None, "Display", 4, 3, 2, 1]]}},
+        "spend_by_month": {"2026-07": {}, "2026-08": SPEND},
+    },
+    "daily": {
+        "history_start": "2026-01-01",
+        "last_day": "2026-08-20",
+        "daily_summary": {"2026-08-20": {"pty": {"Display": CELL}}},
+        "spend_by_day": {"2026-08-21": SPEND},
+    },
+}
+EXPORTS = {"live": exporting.export_live, "monthly": exporting.export_monthly, "daily": exporting.export_daily}
 
 
 def archive_of(spark, kind, *bodies):
@@ -79,6 +104,41 @@ def test_a_wrong_type_makes_any_kind_of_document_unreadable(spark, kind, body):
     assert importing.latest_document(archive_of(spark, kind, body), kind).isEmpty()
 
 
+def fits(value, layout) -> bool:
+    """Whether parsed JSON has a layout's types: "*" stands for any key, and a tuple for a positional list."""
+    if value is None:
+        return True
+    if isinstance(layout, dict):
+        known = isinstance(value, dict) and [(value[k], layout.get(k, layout.get("*"))) for k in value]
+        return known is not False and all(fits(item, kind) for item, kind in known if kind)
+    if isinstance(layout, list | tuple):
+        kinds = repeat(layout[0]) if isinstance(layout, list) else layout
+        return isinstance(value, list) and all(map(fits, value, kinds))
+    return type(value) is layout
+
+
+def damaged(node, rng: random.Random):
+    if rng.random() < 0.02:
+        return rng.choice([None, 7, 1.5, "7", "", True, [], {}, [[]], [1], {"x": 1}, {"x": {}}])
+    if isinstance(node, dict):
+        return {key: damaged(value, rng) for key, value in node.items()}
+    return [damaged(item, rng) for item in node] if isinstance(node, list) else node
+
+
+def test_randomly_damaged_documents_are_judged_as_a_plain_type_check_judges_them(spark):
+    layout = dict.fromkeys(["current_month", "current_month_through"], str)
+    layout["monthly_summary"] = {"*": {"*": {"*": dict.fromkeys([*CELL, "save"], int)}}}
+    layout["monthly_campaigns"] = {"*": {"*": [(str, str, int, int, int, int)]}}
+    layout["spend_by_month"] = {"*": {"*": {"lead": int, "spend": int}}}
+    rng, whole = random.Random(4), FUNNEL_DOCUMENTS["monthly"]
+    bodies = [damaged(whole, rng) for _ in range(600)]
+    cut_off = [json.dumps(whole)[:length] for length in range(600)]
+    parsed = importing.parse_documents(archive_of(spark, "monthly", *map(json.dumps, bodies), *cut_off), "monthly")
+    expected = [body is not None and fits(body, layout) for body in bodies] + [False] * len(cut_off)
+    assert rows_of(parsed, "snapshot_id", "readable") == list(enumerate(expected))
+    assert all(expected[row.snapshot_id] for row in importing.flatten_dataset(parsed, "monthly").stacked().collect())
+
+
 def test_of_repeated_keys_the_last_counts_at_every_level(spark):
     body = """{"summary": {"pty": {"Display": {"dau": 1}},
                            "veh": {"Display": {"dau": 2}, "Display": {"dau": 3, "dau": 4}},
@@ -129,31 +189,6 @@ def test_a_file_written_and_read_in_many_pieces_is_one_valid_document(spark, tmp
     assert list(tmp_path.iterdir()) == [path]
 
 
-SPEND = {name: {"lead": 1, "spend": 2**40} for name in ODD_NAMES}
-FUNNEL_DOCUMENTS = {
-    "live": {
-        "window_days": 30,
-        "summary": {"pty": {"Display": CELL | {"save": 4}}, "veh": {"Paid Search": CELL | {"save": 0}}},
-        "campaigns": {"pty": [[name, "Display", 5, 4, 3, 2, 1] for name in [None, *ODD_NAMES] * 2], "veh": []},
-        "spend_last30": SPEND,
-    },
-    "monthly": {
-        "current_month": "2026-08",
-        "current_month_through": "2026-08-22",
-        "monthly_summary": {month: {"pty": {"Display": CELL | {"save": 0}}} for month in ("2026-07", "2026-08")},
-        "monthly_campaigns": {"2026-07": {"pty": []}, "2026-08": {"pty": [[None, "Display", 4, 3, 2, 1]]}},
-        "spend_by_month": {"2026-07": {}, "2026-08": SPEND},
-    },
-    "daily": {
-        "history_start": "2026-01-01",
-        "last_day": "2026-08-20",
-        "daily_summary": {"2026-08-20": {"pty": {"Display": CELL}}},
-        "spend_by_day": {"2026-08-21": SPEND},
-    },
-}
-EXPORTS = {"live": exporting.export_live, "monthly": exporting.export_monthly, "daily": exporting.export_daily}
-
-
 @pytest.mark.parametrize("kind", FUNNEL_DOCUMENTS)
 def test_import_then_export_gives_the_document_back_with_whole_numbers(spark, tmp_path, kind):
     document, path = {"generated_at": STAMP, **FUNNEL_DOCUMENTS[kind]}, tmp_path / "out.json"

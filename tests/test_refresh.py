@@ -183,13 +183,14 @@ def test_a_restored_cursor_that_ran_past_its_data_is_not_trusted(store):
 def test_a_merge_restates_only_days_with_late_visits_and_is_idempotent(spark, store):
     on_time = [visit(day=JULY), visit(day=DAY), visit(day=date(2026, 8, 1))]
     daily.merge_late_days(sources_of(spark, visits=on_time), store, AS_OF, RULES)
-    july = files_under(store.path("daily_summary", "month=2026-07"))
+    neighbour = store.path("daily_summary", "month=2026-08", "date=2026-08-01")
+    untouched = files_under(neighbour)
     # The other days' visits are gone from the source, so recounting those days would show.
     sources = sources_of(spark, visits=[on_time[1], *(visit(client, loaded=at(AS_OF)) for client in "cd")])
     assert daily.merge_late_days(sources, store, AS_OF, RULES).status == "written"
     users = mapping_of(daily.read_daily(store).checksums("date"), "date", "user_cell_sum")
     assert users == {JULY: 1, date(2026, 8, 1): 1, DAY: 2}
-    assert files_under(store.path("daily_summary", "month=2026-07")) == july
+    assert untouched and files_under(neighbour) == untouched
     merged = files_under(store.root)
     assert daily.merge_late_days(sources, store, AS_OF, RULES).status == "skipped"
     assert files_under(store.root) == merged

@@ -89,6 +89,14 @@ def test_upsert_inserts_updates_and_deletes_with_null_as_a_key(spark, store):
     assert mapping_of(store.read(NOTES), "name", "size") == {None: 5, "kept": 1, "new": None}
 
 
+def test_a_partition_filed_under_another_column_can_be_emptied(spark, store):
+    days = Table("days", "size int, month string, date date", "date", filed_under=("month",))
+    rows = small_table(spark, [(1, "08", DAY), (2, "08", date(2026, 8, 1))], days.schema)
+    store.upsert(days, rows, ["date"])
+    store.upsert(days, rows.where("size = 2"), ["date"], delete=F.lit(True))
+    assert rows_of(store.read(days)) == [(1, "08", DAY)]
+
+
 def test_progress_records_are_updated_key_by_key(store):
     store.record("job", day=DAY, done=False)
     store.record("job", done=True)
