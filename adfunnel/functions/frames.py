@@ -1,4 +1,4 @@
-"""General DataFrame helpers: constant tables, unions, null-safe joins and numbering."""
+"""General DataFrame helpers: constant tables, unions, joins and numbering."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from adfunnel.session import materialize
 
-# Most rows that `numbered` lets one task sort.
+# Most rows of one group or key that a single task is given.
 SINGLE_TASK_ROWS = 1_000_000
 # Most rows of a lookup table that is sent to every executor.
 BROADCAST_ROWS = 100_000
@@ -63,6 +63,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*other.values())
 
 
+def join_salted(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner", single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
+    """An inner or left equi-join that splits each key with too many rows in `many` over several tasks.
+
+    Spark's own skew handling can't do that where `few` comes straight from an aggregate on the same keys.
+    Without such a key this is a plain join, which reuses that aggregate's partitioning.
+    """
+    many = materialize(many)
+    sizes = many.groupBy(*keys).agg(F.ceil(F.count("*") / single_task_rows).alias("_pieces"))
+    hot = materialize(sizes.where(F.col("_pieces") > 1))
+    if hot.isEmpty():
+        return many.join(few, list(keys), how)
+
+    hot, pieces = broadcast_if_small(hot), F.coalesce("_pieces", F.lit(1))
+    spread = join_null_safe(many, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(*many.columns), pieces))
+    copied = join_null_safe(few, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
+
+
 def numbered(
     rows: DataFrame,
     name: str,

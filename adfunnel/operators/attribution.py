@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, PROPERTY, SegmentRules
 from adfunnel.functions.dates import month_label, month_start
+from adfunnel.functions.frames import join_salted
 from adfunnel.functions.scalars import first_match, totals
 from adfunnel.operators.listings import has_segment, in_categories, is_eligible
 from adfunnel.operators.traffic import is_paid, paid_traffic
@@ -27,7 +28,7 @@ def attribute_leads(
     """
     sent = leads.where(in_categories(rules)).groupBy(*VISIT_KEY, "ad_id").agg(F.count("*").alias("lead_rows"))
     paid = paid_traffic(visits, channels).groupBy(*VISIT_KEY, *visit_columns)
-    matched = sent.join(paid.agg(F.count("*").alias("visit_rows")), list(VISIT_KEY))
+    matched = join_salted(sent, paid.agg(F.count("*").alias("visit_rows")), VISIT_KEY)
     pairs = F.col("lead_rows") * F.col("visit_rows")
     return matched.select(*VISIT_KEY, *visit_columns, "ad_id", pairs.alias("paid_leads"))
 
@@ -78,7 +79,7 @@ def lead_outcomes(
     # Only leads that got this far need their listing; the rest collapse to a few rows per month.
     open_ad = F.when(visit_outcome.isNull(), F.col("ad_id")).alias("ad_id")
     traced = (
-        sent.join(known_visits, list(VISIT_KEY), "left")
+        join_salted(sent, known_visits, VISIT_KEY, "left")
         .groupBy(month_start().alias("month"), visit_outcome.alias("visit_outcome"), open_ad)
         .agg(*totals("lead_rows"))
     )

@@ -26,7 +26,11 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def many_partitions(spark):
     """Spread even tiny inputs over many tasks, the way large ones are."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "2k"}
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "2k",
+    }
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adfunnel.functions.dates import DateRange, utc_date
-from adfunnel.functions.frames import join_null_safe, numbered, small_table
+from adfunnel.functions.frames import join_null_safe, join_salted, numbered, small_table
 from adfunnel.functions.scalars import contains_ignoring_case, decimal_integer
 from tests.support import at, mapping_of, rows_of
 
@@ -46,6 +46,16 @@ def test_null_safe_full_join_matches_nulls_and_keeps_one_key(spark):
     assert rows_of(join_null_safe(left, right, ["key"], "full")) == [("a", 2, None), ("b", None, 4), (None, 1, 3)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, many_partitions, how):
+    keys = ["hot"] * 500 + [None] * 100 + ["hot but unknown"] * 100 + ["cold", "cold", "unknown"]
+    many = small_table(spark, enumerate(keys), "serial int, key string")
+    few = small_table(spark, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4), ("spare", 5)], "key string, value int")
+    salted = join_salted(many, few, ["key"], how, single_task_rows=20)
+    assert rows_of(salted) == rows_of(many.join(few, "key", how))
+    assert len(set(rows_of(salted.select("key", F.spark_partition_id()).where("key = 'hot'")))) > 4
+
+
 @pytest.mark.parametrize("single_task_rows", [0, 10_000], ids=["in ranges", "in one window"])
 def test_numbering_follows_the_order_within_each_group(spark, many_partitions, single_task_rows):
     rng = random.Random(1)
