@@ -6,7 +6,7 @@ what has been counted fans out to the groups.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import combinations, product
@@ -37,7 +37,7 @@ class Groups:
 
     label_schema: str
     key_schema: str
-    members: Mapping[tuple, Iterable[tuple]]
+    members: Mapping[tuple, Sequence[tuple]]
 
     def tables(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """Each key's `mask` of groups per block, and each label's `bit` in its block."""
@@ -57,7 +57,11 @@ class Groups:
 def count_groups(
     touches: DataFrame, groups: Groups, by: Sequence[str] = (), measures: Sequence[str] = MEASURES
 ) -> DataFrame:
-    """The funnel per group and `by`, as `count_funnel` would give it for each group on its own."""
+    """The funnel per group and `by`, as `count_funnel` would give it for each group on its own.
+
+    Touches are reduced to each client's masks, clients with equal masks are counted as one profile, and
+    each profile is added to the groups whose bits it has.
+    """
     masks, bits = groups.tables(touches.sparkSession)
     keys, labels = masks.columns[:-2], bits.columns[:-2]
     reach = {"users": "bit_or(mask)"}
@@ -103,7 +107,10 @@ def count_grains(
         for number, grain in enumerate(grains)
         for dates in grain.timeframe.periods()
     )
-    members = {(number, first): product([level], DateRange(first, last)) for level, last, first, number in periods}
+    members = {
+        (number, first): [(by_campaign, day) for day in DateRange(first, last)]
+        for by_campaign, last, first, number in periods
+    }
     groups = Groups("grain int, period_start date", "by_campaign boolean, date date", members)
     levels = (
         touches.where(DateRange.spanning(grain.timeframe.dates for grain in grains).covers())
@@ -126,7 +133,7 @@ def funnel_rollup(touches: DataFrame, as_of: date, rules: FunnelRules = FUNNEL)
     verticals = {name: [name] for name in rules.verticals} | {ALL: rules.verticals}
     channels = {name: [name] for name in rules.channels} | {ALL: rules.channels}
     members = {
-        (period, vertical, channel): product(periods[period], verticals[vertical], channels[channel])
+        (period, vertical, channel): list(product(periods[period], verticals[vertical], channels[channel]))
         for period, vertical, channel in product(periods, verticals, channels)
     }
     cell = "vertical string, channel string"
@@ -138,7 +145,7 @@ def _count_windows(
     touches: DataFrame, windows: Mapping[date, DateRange], by: Mapping[str, Sequence[str]], measures: Sequence[str]
 ) -> DataFrame:
     """The funnel of each date's window, with a row for every `date` and combination of the values in `by`."""
-    groups = Groups("date date", "date date", {(day,): product(dates) for day, dates in windows.items()})
+    groups = Groups("date date", "date date", {(end,): [(day,) for day in dates] for end, dates in windows.items()})
     counted = count_groups(touches.where(DateRange.spanning(windows.values()).covers()), groups, list(by), measures)
     schema = ", ".join(["date date", *(f"{name} string" for name in by)])
     grid = combinations_table(touches.sparkSession, schema, windows, *by.values())
