@@ -169,7 +169,8 @@ def read_scalars(spark: SparkSession, path: str) -> DataFrame:
     index = F.when(F.col("in_list"), _label((F.col("serial") + F.col("shift")).cast("string"))).otherwise("")
     members = lines.where(~F.col("opens")).join(_locate_runs(lines), ["split", "run"])
     # Parsing costs far more than reading, so it is spread wider than the file's splits.
-    nodes = _descend(members.repartition(spark.sparkContext.defaultParallelism), _as_object(index, "text"))
+    spread = members.repartition(spark.sparkContext.defaultParallelism, "serial")
+    nodes = _descend(spread, _as_object(index, "text"))
 
     text, is_string = F.col("text"), F.col("is_string")
     one_level_down = (
