@@ -3,7 +3,7 @@
 import argparse
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
@@ -20,6 +20,7 @@ from adfunnel.plans.review import NeverRefreshed, Review
 from adfunnel.plans.scoring import train_and_score
 from adfunnel.plans.tables import SEGMENTS
 from adfunnel.session import session_builder
+from adfunnel.sources.schemas import WAREHOUSE_SCHEMAS
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import CATALOG, SchemaMismatch, Sources
 from adfunnel.streaming.daily_funnel import stream_daily_funnel
@@ -31,6 +32,15 @@ from adfunnel.streaming.runner import StreamOptions
 Arguments = argparse.Namespace
 Outcomes = Mapping[str, Outcome]
 
+TRAFFIC = ("visits", "categories")
+# The tables that each streaming job reads.
+STREAM_SOURCES = {
+    "daily-funnel": TRAFFIC,
+    "monthly-campaigns": TRAFFIC,
+    "daily-spend": ("spend",),
+    "lead-attribution": ("leads", "visits"),
+}
+
 
 def _rules(arguments: Arguments) -> FunnelRules:
     return replace(FUNNEL, history_start=arguments.history_start, min_campaign_users=arguments.min_campaign_users)
@@ -45,6 +55,7 @@ def _refresh(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
 
 def _backfill(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
     """Recompute whole past months."""
+    sources.verify([*TRAFFIC, "spend"])
     outcomes = monthly.backfill_months(sources, store, arguments.months, _rules(arguments))
     archive.export_if_changed(store, MONTHLY, arguments.as_of, _rules(arguments))
     return outcomes
@@ -52,6 +63,7 @@ def _backfill(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
 
 def _merge_late(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
     """Restate the days of the daily funnel that got late visits."""
+    sources.verify(TRAFFIC)
     outcome = daily.merge_late_days(sources, store, arguments.as_of, _rules(arguments))
     archive.export_if_changed(store, DAILY, arguments.as_of, _rules(arguments))
     return {DAILY: outcome}
@@ -59,6 +71,7 @@ def _merge_late(sources: Sources, store: Store, arguments: Arguments) -> Outcome
 
 def _estimate_segments(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
     """Refresh the segments of verticals that have no upstream figures."""
+    sources.verify(WAREHOUSE_SCHEMAS)
     outcomes = refresh_estimated_segments(sources, store, arguments.verticals, _rules(arguments))
     archive.export_if_changed(store, SEGMENT, arguments.as_of)
     return outcomes
@@ -67,6 +80,7 @@ def _estimate_segments(sources: Sources, store: Store, arguments: Arguments) ->
 def _publish(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
     """Write the dashboard's panels from the stored datasets."""
     review = Review.from_store(sources, store, funnel_rules=_rules(arguments))
+    sources.verify(["vertical_figures", "landing_pages"])
     dashboard.publish_dashboard(review, store.read(SEGMENTS), store)
     return {"dashboard": Outcome(WRITTEN, f"as of {review.as_of}, under {store.path('dashboard')}")}
 
@@ -87,12 +101,14 @@ def _restore(_sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
 
 def _score(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
     """Train the lead propensity model and score the rolling window's visits."""
+    sources.verify(["visits"])
     quality = train_and_score(sources, store, DateRange.rolling(arguments.as_of, FUNNEL.window_days))
     return {"scores": Outcome(WRITTEN, str(quality))}
 
 
 def _stream(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
     """Run a streaming job over source folders that files keep arriving in."""
+    sources.verify(STREAM_SOURCES[arguments.job])
     dates, rules = DateRange(arguments.history_start, date.max), _rules(arguments)
     jobs = {
         "daily-funnel": partial(stream_daily_funnel, dates=dates, rules=rules),
@@ -114,7 +130,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     today = datetime.now(UTC).date()
 
-    def command(name: str, run, reads_sources: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[..., Outcomes], reads_sources: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run, sources="", format="parquet", columns={})
         options.add_argument("--store", required=True, help="folder of the result tables and documents")
@@ -142,7 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("kind", choices=[LIVE, MONTHLY, DAILY, SEGMENT])
     options.add_argument("file")
     options = command("stream", _stream)
-    options.add_argument("job", choices=["daily-funnel", "monthly-campaigns", "daily-spend", "lead-attribution"])
+    options.add_argument("job", choices=STREAM_SOURCES)
     options.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch e.g. every "5 minutes"')
     return parser
 

@@ -80,7 +80,7 @@ class Sources:
     def verify(self, names: Iterable[str]) -> None:
         """Raise `SchemaMismatch` naming every declared column that is missing or wrongly typed.
 
-        A plain read would turn a missing column into nulls, so jobs that write call this first.
+        A plain read would turn a missing column into nulls, so call this before a job that writes.
         """
         checks = [partial(self._mismatches, name) for name in names if name not in self.overrides]
         problems = [problem for found in run_concurrently(self.spark, checks) for problem in found]

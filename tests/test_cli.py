@@ -1,13 +1,15 @@
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyarrow import parquet
 
 from adfunnel.cli import main
 from adfunnel.plans.live import read_live
 from adfunnel.sources.store import Store
 from adfunnel.streaming.daily_spend import read_daily_spend
-from tests.support import DAY, cost, rows_of, write_sources
+from tests.support import DAY, cost, rows_of, visit, write_sources
 
 
 def test_refresh_publish_and_move_to_another_store(spark, data_dir, tmp_path, store, capsys):
@@ -34,6 +36,15 @@ def test_publishing_before_any_refresh_is_refused(store, capsys):
     assert "never been refreshed" in capsys.readouterr().out
 
 
+def test_a_source_with_a_missing_column_is_refused_unless_it_is_mapped(spark, tmp_path, store, capsys):
+    location = write_sources(spark, tmp_path / "in", visits=[visit()])
+    parquet.write_table(pa.table({"category": [1010], "line": ["pty"]}), f"{location}/categories.parquet")
+    command = ["merge-late", "--sources", location, "--store", store.root, "--as-of", "2026-08-22"]
+    assert main(command) == 1 and "categories.vertical is missing" in capsys.readouterr().out
+    assert not Path(store.root).exists()
+    assert main([*command, "--columns", '{"categories": {"line": "vertical"}}']) == 0
+
+
 def test_landed_sources_can_be_streamed(spark, tmp_path, store):
     location = write_sources(spark, tmp_path / "in", spend=[cost(7)])
     assert main(["land", "--sources", location, "--store", store.root]) == 0

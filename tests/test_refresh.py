@@ -229,6 +229,16 @@ def test_a_failed_stage_stops_the_later_ones_and_keeps_the_earlier(spark, store)
     assert [path.name for path in files_under(store.path("documents"))] == ["live.json"]
 
 
+def test_a_new_year_closes_december_and_starts_a_new_year_to_date(spark, store):
+    old_year, new_year = date(2026, 12, 31), date(2027, 1, 1)
+    sources = sources_of(spark, visits=two_campaigns(old_year) + two_campaigns(new_year), spend=[cost(5, day=old_year)])
+    refresh_all(sources, store, date(2027, 1, 2), replace(RULES, closing_days=2), minimums=MINIMUMS)
+    review = Review.from_store(sources, store)
+    leads = mapping_of(review.cards().where("vertical = 'pty'"), "period", "total_leads")
+    assert leads == {"rolling": 4, "2026-12": 2, "2027-01": 2, "ytd": 2}
+    assert mapping_of(review.swings, "month", "cr_class") == {"2026-12": "unknown", "2027-01": "ok"}
+
+
 def test_the_dashboard_is_published_from_a_refreshed_store_unless_a_diagnosis_is_missing(spark, store, monkeypatch):
     sources = sources_of(
         spark,
