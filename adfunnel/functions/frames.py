@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from adfunnel.session import materialize
+from adfunnel.session import materialize, materialize_measuring
 
 # Most rows of one group or key that a single task is given.
 SINGLE_TASK_ROWS = 1_000_000
 # Most rows of a lookup table that is sent to every executor.
 BROADCAST_ROWS = 100_000
+# A key bitmap has at most this many 64-bit words, however many keys it stands for.
+BITMAP_WORDS = 1 << 19
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -50,7 +52,7 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
 
     Without statistics Spark learns a table's size only after it has shuffled the large side of the join.
     """
-    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
+    return F.broadcast(lookup) if lookup.offset(max_rows).isEmpty() else lookup
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -63,40 +65,78 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*other.values())
 
 
-def join_salted(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner", single_task_rows: int = SINGLE_TASK_ROWS
+class KeyBitmap:
+    """The hashed join keys of a table as a broadcast bitmap, which thins out the other side before its shuffle.
+
+    It is lossless: a row with a partner always passes. Its size is bounded, so with tens of millions of keys
+    it merely lets more rows through. Each word also counts the table's rows, which reveals the hot keys.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], single_task_rows: int = SINGLE_TASK_ROWS):
+        hashed = F.xxhash64(*keys)
+        self._word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
+        self._bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+        pieces = F.ceil(F.count("*") / single_task_rows).alias("_pieces")
+        words = table.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bit).alias("_bits"), pieces)
+        self._words = F.broadcast(words)
+
+    def possible_partners(self, rows: DataFrame) -> DataFrame:
+        """The rows whose keys may be in the table."""
+        return self.with_pieces(rows).drop("_pieces")
+
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """`possible_partners`, with the number of task-sized `_pieces` that the table's rows for their key make."""
+        placed = rows.withColumn("_word", self._word).join(self._words, "_word")
+        return placed.where(F.col("_bits").bitwiseAND(self._bit) != 0).drop("_word", "_bits")
+
+
+def join_summary(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[Column],
+    by: Sequence[str] = (),
+    how: str = "inner",
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
-    """An inner or left equi-join that splits each key with too many rows in `many` over several tasks.
+    """An inner or left join of `rows` with the `measures` of far more numerous `facts` per `keys` and `by`.
 
-    Spark's own skew handling can't do that where `few` comes straight from an aggregate on the same keys.
-    Without such a key this is a plain join, which reuses that aggregate's partitioning.
+    Facts whose keys no row has are dropped before they are shuffled, and a key with too many rows is salted.
+    Spark's own skew handling couldn't split that key, because the join's other side is an aggregate.
     """
-    many = materialize(many)
-    sizes = many.groupBy(*keys).agg(F.ceil(F.count("*") / single_task_rows).alias("_pieces"))
-    hot = materialize(sizes.where(F.col("_pieces") > 1))
-    if hot.isEmpty():
-        return many.join(few, list(keys), how)
-
-    hot, pieces = broadcast_if_small(hot), F.coalesce("_pieces", F.lit(1))
-    spread = join_null_safe(many, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(*many.columns), pieces))
-    copied = join_null_safe(few, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    rows = materialize(rows)
+    bitmap = KeyBitmap(rows, keys, single_task_rows)
+    summary = bitmap.with_pieces(facts).groupBy(*keys, *by, "_pieces").agg(*measures)
+    copied = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+    spread = bitmap.with_pieces(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_pieces"))
     return spread.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
 
 
+def repeat_rows(rows: DataFrame, times: Column, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Each row `times` times, which is at least once. The copies of a much repeated row are made by several tasks."""
+    firsts = F.explode(F.sequence(F.lit(1), times, F.lit(single_task_rows)))
+    pieces = rows.select("*", firsts.alias("_first")).repartition(*rows.columns, "_first")
+    copies = F.least(times - F.col("_first") + 1, F.lit(single_task_rows)).cast("int")
+    return pieces.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies))).select(*rows.columns)
+
+
 def numbered(
     rows: DataFrame,
     name: str,
     within: Sequence[str],
     order: Sequence[Column],
     single_task_rows: int = SINGLE_TASK_ROWS,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1 by `order`, which must leave no ties.
 
     A window sorts a whole group in one task, so it is used only once the input has proved small.
     Larger inputs are sorted in ranges, and each range continues where the one before it ended.
+    A caller who has already stored and counted the rows says so with `at_most`.
     """
-    rows = materialize(rows)
-    if rows.count() <= single_task_rows:
+    if at_most is None:
+        rows, at_most = materialize_measuring(rows, F.count("*"))
+    if at_most <= single_task_rows:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
 
     in_order = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)

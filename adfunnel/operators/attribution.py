@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, PROPERTY, SegmentRules
 from adfunnel.functions.dates import month_label, month_start
-from adfunnel.functions.frames import join_salted
+from adfunnel.functions.frames import join_summary
 from adfunnel.functions.scalars import first_match, totals
 from adfunnel.operators.listings import has_segment, in_categories, is_eligible
 from adfunnel.operators.traffic import is_paid, paid_traffic
@@ -24,11 +24,12 @@ def attribute_leads(
     """Count, as `paid_leads` per visit and listing, the pairs of a lead and a paid visit row.
 
     Nothing is de-duplicated: a lead whose visit row comes twice counts twice. Both sides are counted
-    before they meet and the counts multiplied, so repeated rows never fan out in the join.
+    before they meet and the counts multiplied, so repeated rows never fan out in the join. Few visits
+    have a lead, and the others are dropped before the shuffle.
     """
     sent = leads.where(in_categories(rules)).groupBy(*VISIT_KEY, "ad_id").agg(F.count("*").alias("lead_rows"))
-    paid = paid_traffic(visits, channels).groupBy(*VISIT_KEY, *visit_columns)
-    matched = join_salted(sent, paid.agg(F.count("*").alias("visit_rows")), VISIT_KEY)
+    visit_rows = F.count("*").alias("visit_rows")
+    matched = join_summary(sent, paid_traffic(visits, channels), VISIT_KEY, [visit_rows], visit_columns)
     pairs = F.col("lead_rows") * F.col("visit_rows")
     return matched.select(*VISIT_KEY, *visit_columns, "ad_id", pairs.alias("paid_leads"))
 
@@ -68,7 +69,7 @@ def lead_outcomes(
     """Count every lead row once, per month, under the first step of attribution that it fails."""
     foreign = _fails(in_categories(rules)).alias("foreign")
     sent = leads.groupBy(*VISIT_KEY, "ad_id", foreign).agg(F.count("*").alias("lead_rows"))
-    known_visits = visits.groupBy(*VISIT_KEY).agg(_fails(F.bool_or(is_paid(channels))).alias("unpaid"))
+    unpaid = _fails(F.bool_or(is_paid(channels))).alias("unpaid")
     visit_outcome = first_match(
         [
             (F.col("foreign"), "other_category"),
@@ -79,7 +80,7 @@ def lead_outcomes(
     # Only leads that got this far need their listing; the rest collapse to a few rows per month.
     open_ad = F.when(visit_outcome.isNull(), F.col("ad_id")).alias("ad_id")
     traced = (
-        join_salted(sent, known_visits, VISIT_KEY, "left")
+        join_summary(sent, visits, VISIT_KEY, [unpaid], how="left")
         .groupBy(month_start().alias("month"), visit_outcome.alias("visit_outcome"), open_ad)
         .agg(*totals("lead_rows"))
     )

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Result = TypeVar("Result")
 
@@ -54,6 +54,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+    """`materialize`, and the value of one aggregate over the rows, which the same job computes on the way."""
+    observation = Observation()
+    return materialize(rows.observe(observation, measure.alias("measure"))), observation.get["measure"]
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together and return their results in order.
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adfunnel.functions.dates import DateRange, utc_date
-from adfunnel.functions.frames import join_null_safe, join_salted, numbered, small_table
+from adfunnel.functions.frames import KeyBitmap, join_null_safe, join_summary, numbered, repeat_rows, small_table
 from adfunnel.functions.scalars import contains_ignoring_case, decimal_integer
 from tests.support import at, mapping_of, rows_of
 
@@ -51,11 +51,24 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, many_partitio
     keys = ["hot"] * 500 + [None] * 100 + ["hot but unknown"] * 100 + ["cold", "cold", "unknown"]
     many = small_table(spark, enumerate(keys), "serial int, key string")
     few = small_table(spark, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4), ("spare", 5)], "key string, value int")
-    salted = join_salted(many, few, ["key"], how, single_task_rows=20)
-    assert rows_of(salted) == rows_of(many.join(few, "key", how))
+    salted = join_summary(many, few, ["key"], [F.count("*")], ["value"], how, single_task_rows=20)
+    assert rows_of(salted) == rows_of(many.join(few.groupBy("key", "value").count(), "key", how))
     assert len(set(rows_of(salted.select("key", F.spark_partition_id()).where("key = 'hot'")))) > 4
 
 
+def test_a_key_bitmap_keeps_every_partner_and_few_others(spark):
+    passed = KeyBitmap(spark.range(0, 200_000, 10), ["id"]).possible_partners(spark.range(200_000))
+    partners, others = passed.agg(F.count_if(F.col("id") % 10 == 0), F.count_if(F.col("id") % 10 != 0)).first()
+    assert partners == 20_000 and others < 300
+
+
+def test_the_copies_of_a_much_repeated_row_come_from_several_tasks(spark, many_partitions):
+    rows = small_table(spark, [("hot", 205), ("even", 20), ("once", 1)], "key string, times bigint")
+    copies = rows_of(repeat_rows(rows, F.col("times"), single_task_rows=10).select("key", F.spark_partition_id()))
+    assert [key for key, _ in copies] == ["even"] * 20 + ["hot"] * 205 + ["once"]
+    assert len({task for key, task in copies if key == "hot"}) > 4
+
+
 @pytest.mark.parametrize("single_task_rows", [0, 10_000], ids=["in ranges", "in one window"])
 def test_numbering_follows_the_order_within_each_group(spark, many_partitions, single_task_rows):
     rng = random.Random(1)
