@@ -37,7 +37,7 @@ def default_vocabulary(folder: str | None = None) -> byte_bpe.Vocabulary:
 
 def toxicity_model(spark: SparkSession, location: str) -> toxicity.ToxicityModel:
     """The toxicity model that the labelled documents outside the held-out fold teach."""
-    return toxicity.fit(_examples(spark, location, "toxic", toxicity.SAMPLE_SIZE))
+    return toxicity.fit(_examples(spark, location, "toxic", toxicity.SAMPLE_SIZE, balanced=True))
 
 
 def ngram_jaccard_join(spark: SparkSession, location: str) -> DataFrame:
@@ -128,8 +128,9 @@ def secret_spans(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _examples(spark: SparkSession, location: str, label: str, size: SampleSize) -> DataFrame:
-    return labelled_texts(read_table(spark, location, "documents"), read_table(spark, location, "labels"), label, size)
+def _examples(spark: SparkSession, location: str, label: str, size: SampleSize, balanced: bool = False) -> DataFrame:
+    documents, labels = (read_table(spark, location, name) for name in ("documents", "labels"))
+    return labelled_texts(documents, labels, label, size, balanced)
 
 
 def _verdicts(documents: DataFrame, score: Column, threshold: float) -> DataFrame:

@@ -6,6 +6,7 @@ same in a line as in a book.
 """
 
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,15 @@ from adfunnel.llm.arrays import (
 )
 from adfunnel.llm.training import SampleSize, bounded_sample
 
-SAMPLE_SIZE = SampleSize(rows=8_000, bytes=10_000_000)
+SAMPLE_SIZE = SampleSize(rows=6_000, bytes=10_000_000)
 # A word is paired with the next one, as a bigram, and with the one after that, as a skip-gram.
 PAIR_DISTANCES = (1, 2)
+# Imagined documents, with the usual share of toxic ones, that every feature is taken to have been seen in.
+PRIOR_DOCUMENTS = 4
+# A feature is considered if the log of its frequency in toxic over clean documents exceeds this.
+MIN_LOG_RATIO = 1.0
+# The bias is exempt from the penalties. It starts here and has its own `alpha`.
+START_BIAS, BIAS_RATE = -2.0, 0.3
 _NO_FEATURE = 0
 
 
@@ -34,15 +41,16 @@ _NO_FEATURE = 0
 class Ftrl:
     """The optimiser's settings. A feature's rate is `alpha / (beta + root of its summed squared gradients)`.
 
-    `l1` is charged per pass over the sample. A feature thus gets a weight only if it explains about that many
-    documents which nothing else does, however many passes are made.
+    `l1` is charged per pass over the sample, so that sparsity doesn't fade with more passes. In each pass a toxic
+    text loses the share `dropout` of its features, or else its most common insult would explain the rarer ones away.
     """
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 3.0
     l2: float = 0.0
-    epochs: int = 12
+    dropout: float = 0.4
+    epochs: int = 10
 
 
 @dataclass(frozen=True)
@@ -66,47 +74,45 @@ class ToxicityModel:
 
 
 def fit(examples: DataFrame, size: SampleSize = SAMPLE_SIZE, ftrl: Ftrl = Ftrl()) -> ToxicityModel:
-    """Learn from a sample of at most `size` of the rows of `text` and `label`, which is 1 for toxic and else 0.
+    """Learn from a balanced sample of at most `size` of the rows of `text` and `label`: 1 for toxic, else 0.
+
+    A feature's value is the log ratio of its frequencies in toxic and clean texts (Wang and Manning, 2012), which makes
+    telling features cheap under the L1 penalty. Only features that point to toxicity get a weight, so padding a text
+    with harmless words can't lower its score. The sample bounds the number of weights.
 
     Other columns are ignored, repeated rows count once and rows without a label not at all. Without any example the
-    model has no weights and scores every text 0.1. The number of weights is bounded by the sample's size.
+    model has no weights and scores every text about 0.12.
     """
-    sample = bounded_sample(examples, size)
-    labels = sample["label"].to_numpy().astype(float)
+    sample = bounded_sample(examples, size, balanced=True)
+    labels = sample["label"].to_numpy() == 1
     texts = [row for chunk in chunks(sample["text"].combine_chunks()) for row in _feature_sets(chunk)]
-
-    # No gradient exceeds 1, so a feature of `l1` documents or fewer can never leave zero and needs no state.
-    hashes = _more_frequent_than(int(ftrl.l1), texts)
-    slots = HashTable(hashes, np.arange(1, len(hashes) + 1, dtype=np.int32))
-    texts = [(found := slots.get(row))[found > 0] - 1 for row in texts]
-    weights, bias = follow_the_regularised_leader(texts, labels, len(hashes), ftrl)
-    return ToxicityModel(HashTable(hashes[weights != 0], weights[weights != 0]), bias)
+    hashes, ratios = _telling_features(texts, labels)
+    weights, bias = follow_the_regularised_leader(_indexed(texts, hashes), ratios, labels, ftrl)
+    return ToxicityModel(HashTable(hashes[weights > 0], (weights * ratios)[weights > 0]), bias)
 
 
 def follow_the_regularised_leader(
-    examples: list[np.ndarray], labels: np.ndarray, dimensions: int, ftrl: Ftrl
+    examples: list[np.ndarray], values: np.ndarray, labels: np.ndarray, ftrl: Ftrl
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias for examples given as the distinct indexes of their features.
-
-    Weights are kept from going negative, so that padding a toxic text with harmless words can't lower its score.
-    """
-    pull, squares = np.zeros(dimensions), np.zeros(dimensions)
-    bias, bias_squares = np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9)), 0.0
+    """Non-negative weights, and a bias, for examples given as the distinct indexes of their features."""
+    pull, squares = np.zeros(len(values)), np.zeros(len(values))
+    bias, bias_squares, chance = START_BIAS, 0.0, np.random.default_rng(0)
 
-    def solve(pull: np.ndarray, root: np.ndarray, penalty: float) -> np.ndarray:
-        return np.maximum(pull - penalty, 0) / ((ftrl.beta + root) / ftrl.alpha + ftrl.l2)
+    def solve(pull: np.ndarray, root: np.ndarray, epoch: int) -> np.ndarray:
+        return np.maximum(pull - ftrl.l1 * epoch, 0) / ((ftrl.beta + root) / ftrl.alpha + ftrl.l2)
 
     for epoch in range(1, ftrl.epochs + 1):
-        for features, label in zip(examples, labels):
-            own_pull, own_squares = pull[features], squares[features]
-            root = np.sqrt(own_squares)
-            weights = solve(own_pull, root, ftrl.l1 * epoch)
-            gradient = sigmoid(bias + weights.sum()) - label
-            squares[features] = own_squares = own_squares + gradient**2
-            pull[features] = own_pull - gradient + (np.sqrt(own_squares) - root) / ftrl.alpha * weights
-            bias_squares += gradient**2
-            bias -= ftrl.alpha * gradient / (ftrl.beta + np.sqrt(bias_squares))
-    return solve(pull, np.sqrt(squares), ftrl.l1 * ftrl.epochs), float(bias)
+        for features, toxic in zip(examples, labels.tolist()):
+            if toxic:
+                features = features[chance.random(len(features)) >= ftrl.dropout]
+            value, root = values[features], np.sqrt(squares[features])
+            weights = solve(pull[features], root, epoch)
+            error = float(sigmoid(bias + weights @ value)) - toxic
+            squares[features] += (error * value) ** 2
+            pull[features] += (np.sqrt(squares[features]) - root) / ftrl.alpha * weights - error * value
+            bias_squares += error**2
+            bias -= BIAS_RATE * error / (ftrl.beta + bias_squares**0.5)
+    return solve(pull, np.sqrt(squares), ftrl.epochs), bias
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,8 +132,21 @@ def _feature_sets(texts: pa.Array) -> list[np.ndarray]:
     return [sorted_distinct(row[row != _NO_FEATURE]) for row in np.split(features, np.cumsum(counts))[:-1]]
 
 
-def _more_frequent_than(documents: int, feature_sets: list[np.ndarray]) -> np.ndarray:
-    seen = np.concatenate([np.empty(0, np.int64), *feature_sets])
+def _indexed(feature_sets: list[np.ndarray], hashes: np.ndarray) -> list[np.ndarray]:
+    """Each set as places in `hashes`, without the features that aren't there."""
+    places = HashTable(hashes, np.arange(1, len(hashes) + 1, dtype=np.int32))
+    return [(found := places.get(features))[found > 0] - 1 for features in feature_sets]
+
+
+def _telling_features(feature_sets: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features of two or more toxic texts that are clearly more frequent in those, and their log ratios."""
+    seen = np.concatenate([np.empty(0, np.int64), *compress(feature_sets, labels)])
     seen.sort()
-    later = seen[documents:]
-    return sorted_distinct(later[later == seen[: len(later)]])
+    hashes = sorted_distinct(seen[1:][seen[1:] == seen[:-1]])
+    counts = np.zeros((2, len(hashes)))
+    for features, toxic in zip(_indexed(feature_sets, hashes), labels.tolist()):
+        counts[int(toxic), features] += 1
+    texts = np.bincount(labels, minlength=2)[:, None] + 0.5
+    in_clean, in_toxic = counts / texts + PRIOR_DOCUMENTS / texts.sum()
+    ratios = np.log(in_toxic / in_clean)
+    return hashes[ratios > MIN_LOG_RATIO], ratios[ratios > MIN_LOG_RATIO]

@@ -4,10 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.functions.frames import small_table
+from adfunnel.llm.graph import summary_by
+from adfunnel.session import materialize
 
 
 @dataclass(frozen=True)
@@ -23,22 +25,23 @@ def is_held_out(doc_id: Column) -> Column:
     return (F.crc32(doc_id.cast("string").cast("binary")) % 4).eqNullSafe(2)
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, size: SampleSize) -> DataFrame:
+def labelled_texts(
+    documents: DataFrame, labels: DataFrame, label: str, size: SampleSize, balanced: bool = False
+) -> DataFrame:
     """`text` and `label` of at most `size.rows` documents outside the held-out fold that are marked 0 or 1.
 
     The ids are chosen first, so that no text is shuffled. A document that is marked both ways counts as 1.
     """
     marks = labels.select("doc_id", F.col(label).try_cast("int").alias("label"))
-    chosen = (
+    marked = (
         marks.where(F.col("label").isin(0, 1) & ~is_held_out(F.col("doc_id")))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(size.rows)
     )
+    chosen = _first_by_key(marked.withColumn("key", F.xxhash64("doc_id")), size.rows, balanced)
     ids = documents.sparkSession.createDataFrame(chosen.toArrow(), chosen.schema)
-    return documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "label")
+    return materialize(documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "label"))
 
 
 def bounded_sample(examples: DataFrame, size: SampleSize, balanced: bool = False) -> pa.Table:
@@ -49,12 +52,24 @@ def bounded_sample(examples: DataFrame, size: SampleSize, balanced: bool = False
     """
     rows = examples.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), "label")
     keyed = rows.where(F.col("label").isNotNull()).withColumn("key", F.xxhash64("text", "label"))
-    listed = keyed.select("key", F.octet_length("text").alias("bytes"), F.xxhash64("label").alias("class")).distinct()
-    turn = F.row_number().over(Window.partitionBy("class").orderBy("key")) if balanced else F.lit(1)
-    first = listed.withColumn("turn", turn).where(F.col("turn") <= size.rows).orderBy("turn", "key").limit(size.rows)
-    keys = _fitting(first.select("key", "bytes").collect(), size.bytes)
-    taken = F.broadcast(small_table(examples.sparkSession, keys, "key long"))
-    return keyed.join(taken, "key", "left_semi").distinct().toArrow().sort_by("key").select(["text", "label"])
+    listed = keyed.select("key", F.octet_length("text").alias("bytes"), "label").distinct()
+    keys = _fitting(_first_by_key(listed, size.rows, balanced).select("key", "bytes").collect(), size.bytes)
+    taken = keyed.join(F.broadcast(small_table(examples.sparkSession, keys, "key long")), "key", "left_semi")
+    # A rare label's keys reach higher than a common one's, so the order needs another hash.
+    shuffled = taken.distinct().withColumn("key", F.xxhash64("key"))
+    return shuffled.toArrow().sort_by("key").select(["text", "label"])
+
+
+def _first_by_key(rows: DataFrame, count: int, balanced: bool) -> DataFrame:
+    """The rows with the smallest hashed `key`, overall or in turns by `label`.
+
+    A row's turn is estimated as its key's quantile times its label's rows, so no label is sorted in one task.
+    """
+    turn = F.col("key") / 2.0**64 + 0.5
+    if balanced:
+        rows = rows.join(summary_by(rows, ["label"], F.count("*").alias("label_rows")), "label")
+        turn *= F.col("label_rows")
+    return rows.orderBy(turn, "key").limit(count).drop("label_rows")
 
 
 def _fitting(candidates: Sequence[tuple[int, int]], room: int) -> list[tuple[int]]:
