@@ -43,7 +43,7 @@ TAG_GROUPS = {
 # Where the bins are divided for a node's characters, its share of linked text and its share of the page's text.
 LENGTH_BINS = (20, 80, 250, 1000)
 LINK_BINS = (0.05, 0.3, 0.7)
-PAGE_SHARE_BINS = (0.05, 0.2, 0.5)
+PAGE_SHARE_BINS = (0.05, 0.2, 0.5, 1.0)
 # The kinds of edges, named after the child.
 TEXT, PLAIN, TOP_LEVEL, CONTENT, BOILERPLATE = range(5)
 
@@ -112,7 +112,8 @@ def prior() -> RandomField:
     nodes = np.zeros(len(_FEATURES))
     nodes[_FEATURES["kind", CONTENT]] = 3.0
     nodes[_FEATURES["links", len(LINK_BINS)]] = -1.5
-    nodes[_FEATURES["page share", len(PAGE_SHARE_BINS)]] = 1.0
+    nodes[_FEATURES["page share", len(PAGE_SHARE_BINS) - 1]] = 1.0
+    nodes[_FEATURES["page share", len(PAGE_SHARE_BINS)]] = 6.0
     # Rows are the parent's label and columns the child's, boilerplate first.
     edges = {
         TEXT: [[0, -20], [-20, 0]],
@@ -149,7 +150,7 @@ def _declared_content(tree: list[Node]) -> list[bool]:
 
 
 def _wrappers(tree: list[Node]) -> set[int]:
-    """The elements around the page's first `main`, `h1` or `article`, which frame it whatever they are called."""
+    """The elements around the first `main`, `article` or `h1` that hold most text, whatever their names."""
     landmarks = (index for tag in ("main", "article", "h1") for index, node in enumerate(tree) if node.tag == tag)
     index, around = next(landmarks, 0), set()
     while index:
@@ -175,23 +176,32 @@ def _edge_kinds(tree: list[Node]) -> list[int]:
     return kinds
 
 
+def _emphasis(tree: list[Node], node: Node, kind: int) -> float:
+    """How much a node's features count: fully for a section of the page, and within one by its share of the text.
+
+    A mere wrapper doesn't count at all. Thus neither long lists nor deep nesting can outvote the rest of the page.
+    """
+    if kind in (TOP_LEVEL, CONTENT):
+        return 1.0
+    return 0.0 if kind != TEXT and node.chars == tree[node.parent].chars else node.chars / tree[0].chars
+
+
 def _forest(trees: list[list[Node]]) -> Forest:
-    parents, depths, kinds, features = [], [], [], []
+    rows, emphasis = [], []
     for tree in trees:
-        first, page_chars = len(parents), max(1, tree[0].chars - tree[0].link_chars)
+        first, page_chars = len(rows), max(1, tree[0].chars - tree[0].link_chars)
         for node, kind in zip(tree, _edge_kinds(tree)):
-            parents.append(first + node.parent)
-            depths.append(node.depth)
-            kinds.append(kind)
-            features += (
+            features = (
                 _FEATURES["tag", _GROUP_OF.get(node.tag, "other")],
                 _FEATURES["kind", kind],
                 _FEATURES["length", bisect(LENGTH_BINS, node.chars)],
                 _FEATURES["links", bisect(LINK_BINS, node.link_chars / max(1, node.chars))],
                 _FEATURES["page share", bisect(PAGE_SHARE_BINS, (node.chars - node.link_chars) / page_chars)],
             )
-    nodes = np.repeat(np.arange(len(parents)), len(features) // max(1, len(parents)))
-    return Forest(*(np.array(values, int) for values in (parents, depths, kinds, nodes, features)))
+            rows.append((first + node.parent, node.depth, kind, *features))
+            emphasis.append(_emphasis(tree, node, kind))
+    table = np.array(rows, int) if rows else np.empty((0, 3), int)
+    return Forest(*table[:, :3].T, table[:, 3:], np.array(emphasis))
 
 
 def _joined(tree: list[Node], is_content: list[bool]) -> str:

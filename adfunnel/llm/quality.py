@@ -104,9 +104,7 @@ def _chains(bins: np.ndarray, lines_per_text: np.ndarray, chain_lengths: np.ndar
     before = np.where(place == 0, _BINS - 1, np.roll(bins, 1, axis=0))
     after = np.where(is_last, _BINS - 1, np.roll(bins, -1, axis=0))
     features = np.hstack([bins, before + _BINS, after + 2 * _BINS])
-    lines = np.arange(count)
-    nodes = np.repeat(lines, features.shape[1])
-    return Forest(lines - 1, places_within(chain_lengths), np.zeros(count, int), nodes, features.ravel())
+    return Forest(np.arange(count) - 1, places_within(chain_lengths), np.zeros(count, int), features)
 
 
 def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -13,18 +13,23 @@ import numpy as np
 from adfunnel.llm.arrays import sigmoid
 
 
+@dataclass
 class Forest:
-    """Numbered nodes with their parents, the kind of the edge to the parent, and features.
+    """Numbered nodes, each with its parent, the kind of the edge to it, and a row of feature indexes.
 
-    Roots have depth 0, and their parent and edge kind aren't read. Node `nodes[i]` has feature `features[i]`.
+    Roots have depth 0, and their parent and edge kind aren't read. A node's features all have its `emphasis` as value.
     """
 
-    def __init__(
-        self, parents: np.ndarray, depths: np.ndarray, edge_kinds: np.ndarray, nodes: np.ndarray, features: np.ndarray
-    ):
-        self.parents, self.edge_kinds, self.nodes, self.features = parents, edge_kinds, nodes, features
-        self.roots, *self.levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
-        self.children = np.flatnonzero(depths)
+    parents: np.ndarray
+    depths: np.ndarray
+    edge_kinds: np.ndarray
+    features: np.ndarray
+    emphasis: np.ndarray | float = 1.0
+
+    def __post_init__(self):
+        by_depth, level_ends = np.argsort(self.depths, kind="stable"), np.cumsum(np.bincount(self.depths))
+        self.roots, *self.levels = np.split(by_depth, level_ends[:-1])
+        self.children = np.flatnonzero(self.depths)
 
 
 @dataclass(frozen=True)
@@ -40,8 +45,7 @@ class RandomField:
 
     def sum_product(self, forest: Forest) -> tuple[np.ndarray, np.ndarray, float]:
         """The marginals, each node's probability of 1 given either label of its parent, and the log normaliser."""
-        count = len(forest.parents)
-        odds = np.bincount(forest.nodes, self.node_weights[forest.features], count).astype(float)
+        odds = self.node_weights[forest.features].sum(axis=1) * forest.emphasis
         edges = self.edge_weights[forest.edge_kinds]
         for level in reversed(forest.levels):
             message = np.logaddexp(edges[level, :, 0], edges[level, :, 1] + odds[level, None])
@@ -76,7 +80,8 @@ def fit_field(forest: Forest, labels: np.ndarray, prior: RandomField, l2: float,
         parent, child = ones[forest.parents[children]], given_parent[children]
         joint = np.stack([1 - parent, parent], 1)[:, :, None] * np.stack([1 - child, child], 2)
         by_kind = [joint[forest.edge_kinds[children] == kind].sum(0) for kind in range(len(prior.edge_weights))]
-        by_feature = np.bincount(forest.features, ones[forest.nodes], len(prior.node_weights))
+        values = np.repeat(ones * forest.emphasis, forest.features.shape[1])
+        by_feature = np.bincount(forest.features.ravel(), values, len(prior.node_weights))
         return RandomField(by_feature, np.array(by_kind)).flattened()
 
     labels, centre = labels.astype(float), prior.flattened()
