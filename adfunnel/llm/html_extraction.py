@@ -172,7 +172,8 @@ def _edge_kinds(tree: list[Node]) -> list[int]:
             kinds.append(CONTENT)
         else:
             splits_page = tree[node.parent].chars == tree[0].chars and kinds[node.parent] == TOP_LEVEL
-            kinds.append(TOP_LEVEL if splits_page and node.tag not in _GROUP_OF else PLAIN)
+            is_section = node.tag not in _GROUP_OF or 2 * node.link_chars > node.chars
+            kinds.append(TOP_LEVEL if splits_page and is_section else PLAIN)
     return kinds
 
 
