@@ -120,6 +120,14 @@ def repeat_rows(rows: DataFrame, times: Column, single_task_rows: int = SINGLE_T
     return pieces.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies))).select(*rows.columns)
 
 
+def spread_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out over all cores for a write that is partitioned by the first key.
+
+    A small partition stays in one task and becomes one file, while a large one is split along the other keys.
+    """
+    return rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def numbered(
     rows: DataFrame,
     name: str,

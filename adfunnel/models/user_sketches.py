@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adfunnel.functions.dates import DateRange, month_label
 from adfunnel.functions.scalars import total, totals
 from adfunnel.operators.funnel import CELL, reached_steps
+from adfunnel.session import materialize
 from adfunnel.sources.store import Store, Table
 
 # A HyperLogLog sketch of 2^13 registers takes at most 8 KiB and has a standard error of about 1.2%.
@@ -34,7 +35,8 @@ def daily_sketches(touches: DataFrame, log_registers: int = LOG_REGISTERS) -> Da
 
 def store_sketches(store: Store, sketches: DataFrame) -> None:
     """Add or replace whole days of `DAILY_SKETCHES`."""
-    store.upsert(DAILY_SKETCHES, sketches.withColumn("month", month_label()), ["date"])
+    fresh = materialize(sketches.withColumn("month", month_label()))
+    store.overwrite_partitions(DAILY_SKETCHES, store.upserted(DAILY_SKETCHES, fresh, ["date"]))
 
 
 def estimate_periods(sketches: DataFrame, periods: Mapping[str, DateRange]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Grows the daily history from a cursor, and restates days whose visits came late."""
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from adfunnel.config import FUNNEL, FunnelRules
 from adfunnel.dataset import Dataset
 from adfunnel.documents.layout import DAILY
 from adfunnel.functions.dates import DateRange, month_label
+from adfunnel.functions.frames import spread_in_ranges
 from adfunnel.operators.funnel import CELL, MEASURES, fill_grid, funnel_summary
 from adfunnel.operators.periods import Timeframe, date_range
 from adfunnel.operators.quality import SKIPPED, WRITTEN, daily_load_status
@@ -17,13 +19,12 @@ from adfunnel.operators.traffic import paid_traffic
 from adfunnel.plans.datasets import count_datasets, read_reported_touches, reported
 from adfunnel.plans.outcome import Outcome
 from adfunnel.plans.tables import DAILY_SPEND, DAILY_SUMMARY
-from adfunnel.sources.store import Store
+from adfunnel.sources.store import Store, Table
 from adfunnel.sources.warehouse import Sources
 
 log = logging.getLogger(__name__)
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-MAX_WRITE_TASKS = 64
 
 
 def read_daily(store: Store) -> Dataset:
@@ -31,20 +32,19 @@ def read_daily(store: Store) -> Dataset:
     return Dataset(summary=store.read(DAILY_SUMMARY).drop("month"), spend=store.read(DAILY_SPEND).drop("month"))
 
 
-def _by_day(rows: DataFrame) -> DataFrame:
-    """A backfill writes hundreds of small files, so the days are dealt out over several tasks."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.withColumn("month", month_label()).repartition(min(cores, MAX_WRITE_TASKS), "date")
+def _write_days(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    store.overwrite_partitions(table, spread_in_ranges(rows, keys).withColumn("month", month_label()))
 
 
 def write_summary_days(store: Store, summary: DataFrame) -> None:
     """Add or replace whole days of the funnel."""
-    store.upsert(DAILY_SUMMARY, _by_day(summary), ["date"])
+    _write_days(store, DAILY_SUMMARY, summary, ["date", *CELL])
 
 
 def write_spend_days(store: Store, spend: DataFrame) -> None:
     """Add or replace spend by date and campaign."""
-    store.upsert(DAILY_SPEND, _by_day(spend), ["date", "campaign"])
+    keys = ["date", "campaign"]
+    _write_days(store, DAILY_SPEND, store.upserted(DAILY_SPEND, spend, keys), keys)
 
 
 def day_cursor(store: Store) -> date | None:

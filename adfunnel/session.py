@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -60,11 +61,26 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return materialize(rows.observe(observation, measure.alias("measure"))), observation.get["measure"]
 
 
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark actions together and return their results in order.
+@contextmanager
+def alongside(spark: SparkSession) -> Iterator[Callable[[Callable[[], Result]], Future]]:
+    """A function that starts a Spark action while the block goes on.
 
-    All of them have ended by the time the first error is raised, so nothing is still writing then.
+    All such actions have ended when the block is left, so nothing is still writing when an error is raised.
     """
+    started = []
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+        def start(action: Callable[[], Result]) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(action)))
+            return started[-1]
+
+        yield start
+    for action in started:
+        action.result()
+
+
+def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions `alongside` each other and return their results in order."""
+    with alongside(spark) as start:
+        running = [start(action) for action in actions]
     return [action.result() for action in running]

@@ -11,12 +11,12 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adfunnel.functions.frames import join_null_safe, small_table
-from adfunnel.session import materialize, scratch_folder
+from adfunnel.session import scratch_folder
 from adfunnel.sources.files import Files
 
 
@@ -103,25 +103,19 @@ class Store:
             no_rows = small_table(self.spark, [], table.schema).drop(table.partition)
             no_rows.write.mode("overwrite").parquet(folders[value])
 
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str], delete: Column | None = None) -> None:
-        """Put `rows` in the place of stored rows with the same keys, null matching null.
+    def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` fall in."""
+        self._overwrite(table, rows, "dynamic")
+
+    def upserted(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """`rows`, and those rows of their partitions whose keys they don't replace, null matching null.
 
-        A row for which `delete` is true only removes its stored counterpart. Just the partitions that
-        `rows` fall in are read and rewritten.
+        No other partition is read. `rows` are read twice, so they should be cheap to read.
         """
-        rows = materialize(rows)
-        inserted = rows if delete is None else rows.where(~delete.eqNullSafe(True))
         if not self.holds(table):
-            self._overwrite(table, inserted, "dynamic")
-            return
-        partitions = _partitions_of(table, rows)
-        stored = self.read(table).where(F.col(table.partition).isin(partitions))
-        kept = join_null_safe(stored, rows.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(inserted.select(*table.columns))
-        if delete is None:
-            self._overwrite(table, merged, "dynamic")
-        else:
-            self.replace_partitions(table, materialize(merged), partitions)
+            return rows
+        stored = self.read(table).where(F.col(table.partition).isin(_partitions_of(table, rows)))
+        return join_null_safe(stored, rows.select(*keys), keys, "left_anti").select(*rows.columns).unionByName(rows)
 
     def progress(self, job: str) -> dict:
         """What `job` recorded at the end of its last completed run; empty before the first."""

@@ -1,32 +1,38 @@
 """Keeps daily campaign spend current as cost rows and late refunds arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adfunnel.functions.dates import DateRange, month_label
+from adfunnel.functions.dates import DateRange
+from adfunnel.functions.frames import join_null_safe
 from adfunnel.operators.spend import net_spend
-from adfunnel.sources.store import Store, Table
+from adfunnel.sources.store import Store
+from adfunnel.sources.versioned import VersionedTable
 from adfunnel.sources.warehouse import Sources
 from adfunnel.streaming.runner import CATCH_UP, StreamOptions, start
 
-RUNNING_SPEND = Table(
-    "running_daily_spend", "date date, campaign string, spend_leads bigint, spend bigint, month string", "month"
+KEY = ("date", "campaign")
+RUNNING_SPEND = VersionedTable(
+    "running_daily_spend", "date date, campaign string, spend_leads bigint, spend bigint", KEY
 )
 
 
+def _with_totals(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    unchanged = join_null_safe(stored, totals.select(*KEY), KEY, "left_anti")
+    return unchanged.unionByName(totals.where("has_cost").drop("has_cost"))
+
+
 def stream_daily_spend(
     streams: Sources, store: Store, dates: DateRange, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
-    """After each batch, insert, update and delete the rows of `RUNNING_SPEND` that it affects.
+    """After each batch, insert, update and delete the rows of `RUNNING_SPEND` that it affects, day by day.
 
     The state holds exact sums, also those that aren't positive, so a refund can remove a row and later
-    spend can bring it back. Batches deliver totals and not differences, so repeating one does no harm.
+    spend can bring it back.
     """
 
-    def apply_totals(totals: DataFrame, _batch_id: int) -> None:
-        rows = totals.withColumn("month", month_label())
-        store.upsert(RUNNING_SPEND, rows, ["date", "campaign"], delete=~F.col("has_cost"))
+    def apply_totals(totals: DataFrame, batch_id: int) -> None:
+        RUNNING_SPEND.apply(store, batch_id, totals, _with_totals)
 
     totals = net_spend(streams.read("spend").where(dates.covers()), ["date"])
     writer = totals.writeStream.outputMode("update").foreachBatch(apply_totals)
@@ -35,4 +41,4 @@ def stream_daily_spend(
 
 def read_daily_spend(store: Store) -> DataFrame:
     """The streamed spend per date and campaign."""
-    return store.read(RUNNING_SPEND).drop("month")
+    return RUNNING_SPEND.read(store)

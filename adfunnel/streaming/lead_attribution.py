@@ -1,97 +1,65 @@
-"""Matches leads to paid visits as both arrive, in either order.
-
-Each batch is joined with the events still waiting for a partner, which are kept in a table. A
-stream-to-stream join would put every visit through the state store, though few ever get a lead, and would
-send all copies of a repeated row to one task. Here copies are counted before they are shuffled.
-"""
+"""Matches leads to paid visits as both arrive, in either order, with a watermarked stream-to-stream join."""
 
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adfunnel.config import FUNNEL, PROPERTY, FunnelRules, SegmentRules
-from adfunnel.functions.frames import stack, union_all
-from adfunnel.operators.attribution import leads_per_ad
+from adfunnel.functions.frames import one_row_each
 from adfunnel.operators.listings import in_categories
-from adfunnel.operators.traffic import paid_traffic
-from adfunnel.session import run_concurrently
+from adfunnel.operators.traffic import is_paid
 from adfunnel.sources.schemas import VISIT_KEY
 from adfunnel.sources.store import Store, Table
 from adfunnel.sources.warehouse import Sources
 from adfunnel.streaming.runner import CATCH_UP, StreamOptions, start
 
-LEAD, VISIT = "lead", "visit"
-_EVENT = "date date, client_id string, visit_id bigint, ad_id bigint"
-
-# Equal pairs share a row, with their number in `paid_leads`.
 MATCHED_LEADS = Table(
     "matched_leads",
-    f"{_EVENT}, lead_loaded_at timestamp, visit_loaded_at timestamp, paid_leads bigint, batch string",
-    "batch",
+    "date date, client_id string, visit_id bigint, ad_id bigint, lead_loaded_at timestamp, visit_loaded_at timestamp",
 )
-# A batch reads one slot and writes the other, so it finds the same input if it has to run again.
-WAITING_EVENTS = Table("waiting_events", f"side string, {_EVENT}, loaded_at timestamp, slot string", "slot")
 
 # A lead and a visit match if they arrive within this time of each other.
 MATCH_WITHIN = timedelta(hours=48)
+# How far a row may be out of arrival order. Rows of one instant can be split over batches, so this can't be zero.
+DISORDER = "1 minute"
+# The tasks that share the copies of one visit. Like the state's partitions, this is fixed by a job's first run.
+VISIT_SALTS = 8
 
 
-def _micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
-
-
-def matchable_events(
-    leads: DataFrame, visits: DataFrame, segment_rules: SegmentRules = PROPERTY, rules: FunnelRules = FUNNEL
-) -> DataFrame:
-    """The vertical's leads and the paid visits in one frame, told apart by `side`."""
-    sides = {
-        LEAD: leads.where(in_categories(segment_rules)).select(*VISIT_KEY, "ad_id", "loaded_at"),
-        VISIT: paid_traffic(visits, rules.channels).select(*VISIT_KEY, "loaded_at"),
-    }
-    return stack("side", **sides).dropna(subset=list(VISIT_KEY))
-
-
-def new_pairs(events: DataFrame, within: timedelta = MATCH_WITHIN) -> DataFrame:
-    """The pairs among `events` of which at least one side `is_new`; earlier batches wrote the others."""
+def _clocked(events: DataFrame, wanted: Column, arrival: str, *columns: Column | str) -> DataFrame:
+    """The wanted events with their key, on a clock that every arrival moves.
 
-    def side(name: str, *columns: str) -> DataFrame:
-        own = [F.col("loaded_at").alias(f"{name}_loaded_at"), F.col("is_new").alias(f"{name}_is_new")]
-        rows = events.where(F.col("side") == name).groupBy(*VISIT_KEY, *columns, *own)
-        return rows.agg(F.count("*").alias(f"{name}_rows"))
+    Spark would run a plain filter ahead of the watermark. It can't if the condition reads the event time.
+    """
+    clocked = events.withWatermark("loaded_at", DISORDER)
+    kept = clocked.where(F.when(wanted, F.col("loaded_at")) == F.col("loaded_at"))
+    # The join would also send its not-null conditions on the keys ahead, unless those read the event time too.
+    keys = (F.when(F.isnotnull("loaded_at"), F.col(name)).alias(name) for name in VISIT_KEY)
+    return kept.select(*keys, F.col("loaded_at").alias(arrival), *columns)
 
-    apart = F.abs(F.unix_micros("lead_loaded_at") - F.unix_micros("visit_loaded_at"))
-    return (
-        side(LEAD, "ad_id")
-        .join(side(VISIT), list(VISIT_KEY))
-        .where((F.col("lead_is_new") | F.col("visit_is_new")) & (apart <= _micros(within)))
-        .withColumn("paid_leads", F.col("lead_rows") * F.col("visit_rows"))
-    )
-
-
-def still_waiting(events: DataFrame, within: timedelta = MATCH_WITHIN) -> DataFrame:
-    """The events that a later arrival can still match: the other stream hasn't yet moved past them."""
-    arrival = F.unix_micros("loaded_at")
-    for side, newest in events.groupBy("side").agg(F.max(arrival)).collect():
-        events = events.where((F.col("side") == side) | (arrival >= newest - _micros(within)))
-    return events
 
+def matched_pairs(
+    leads: DataFrame,
+    visits: DataFrame,
+    within: timedelta = MATCH_WITHIN,
+    segment_rules: SegmentRules = PROPERTY,
+    rules: FunnelRules = FUNNEL,
+    salts: int = VISIT_SALTS,
+) -> DataFrame:
+    """One row per pair of a lead and a paid visit row, as a stream. State goes once both streams have passed it.
 
-def match_batch(store: Store, within: timedelta, arrivals: DataFrame, batch_id: int) -> None:
-    """Write one batch's pairs and the events left waiting. Running it again gives the same tables."""
-    batch, previous_slot, slot = str(batch_id), str((batch_id - 1) % 2), str(batch_id % 2)
-    waiting = store.read(WAITING_EVENTS).where(F.col("slot") == previous_slot).drop("slot")
-    events = union_all([arrivals.withColumn("is_new", F.lit(True)), waiting.withColumn("is_new", F.lit(False))])
-    events.persist()
-    try:
-        pairs = new_pairs(events, within).withColumn("batch", F.lit(batch))
-        left = still_waiting(events, within).withColumn("slot", F.lit(slot))
-        writes = [(MATCHED_LEADS, pairs, [batch]), (WAITING_EVENTS, left, [slot])]
-        run_concurrently(store.spark, [partial(store.replace_partitions, *write) for write in writes])
-    finally:
-        events.unpersist()
+    Copies of a visit are alike in every column, so each gets a random salt. The far fewer leads wait under every
+    salt, which makes the result the same however the salts fall.
+    """
+    sent = _clocked(leads, in_categories(segment_rules), "lead_loaded_at", "ad_id")
+    paid = _clocked(visits, is_paid(rules.channels), "visit_loaded_at")
+    sent = sent.dropna(subset=VISIT_KEY).withColumn("salt", one_row_each(range(salts)))
+    paid = paid.dropna(subset=VISIT_KEY).withColumn("salt", (F.rand(0) * salts).cast("int"))
+    arrival = F.col("visit_loaded_at")
+    timely = F.col("lead_loaded_at").between(arrival - F.lit(within), arrival + F.lit(within))
+    return sent.join(paid, [*VISIT_KEY, "salt"]).where(timely).select(*MATCHED_LEADS.columns)
 
 
 def stream_lead_attribution(
@@ -102,12 +70,12 @@ def stream_lead_attribution(
     rules: FunnelRules = FUNNEL,
     options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
-    """Write each pair to `MATCHED_LEADS` once. Each of the two streams must come in order of arrival."""
-    events = matchable_events(streams.read("leads"), streams.visits(), segment_rules, rules)
-    writer = events.writeStream.foreachBatch(partial(match_batch, store, within))
+    """Append each pair to `MATCHED_LEADS` exactly once. Each of the two streams must come in order of arrival."""
+    pairs = matched_pairs(streams.read("leads"), streams.visits(), within, segment_rules, rules)
+    writer = pairs.writeStream.format("parquet").option("path", store.path(MATCHED_LEADS.name))
     return start(writer, store, MATCHED_LEADS.name, options)
 
 
 def read_daily_ad_leads(store: Store) -> DataFrame:
     """The streamed paid leads per date and listing."""
-    return leads_per_ad(store.read(MATCHED_LEADS), ["date"])
+    return store.read(MATCHED_LEADS).groupBy("date", "ad_id").agg(F.count("*").alias("paid_leads"))

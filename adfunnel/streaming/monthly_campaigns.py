@@ -1,79 +1,73 @@
 """Keeps the monthly campaign funnel current as visits arrive, however late."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adfunnel.config import FUNNEL, FunnelRules
 from adfunnel.functions.dates import DateRange, month_label, month_start
-from adfunnel.functions.frames import join_null_safe
-from adfunnel.functions.scalars import total
-from adfunnel.operators.funnel import CELL, reached_steps, sizeable_campaigns
+from adfunnel.functions.frames import union_all
+from adfunnel.functions.scalars import total, totals
+from adfunnel.operators.funnel import CELL, MEASURES, reached_steps, sizeable_campaigns
 from adfunnel.plans.datasets import read_reported_touches
-from adfunnel.session import materialize
-from adfunnel.sources.store import Store, Table
+from adfunnel.sources.store import Store
+from adfunnel.sources.versioned import VersionedTable
 from adfunnel.sources.warehouse import Sources
 from adfunnel.streaming.runner import CATCH_UP, StreamOptions, start
 
-# Small campaigns are kept too, since they may yet reach the floor. `batch_id` is a row's latest change.
-CAMPAIGN_TOTALS = Table(
+KEY = ("month", *CELL, "campaign")
+# Small campaigns are kept too, since they may yet reach the floor.
+CAMPAIGN_TOTALS = VersionedTable(
     "running_campaign_totals",
     "month string, vertical string, channel string, campaign string, "
-    "users bigint, adview_users bigint, lead_users bigint, total_leads bigint, batch_id bigint",
-    "month",
+    "users bigint, adview_users bigint, lead_users bigint, total_leads bigint",
+    KEY,
 )
-KEY = ["month", *CELL, "campaign"]
 
 
 def client_updates(touches: DataFrame) -> DataFrame:
-    """For update mode: which steps each client of the batch has reached for the first time.
+    """For update mode: the batch's own touches, and for each of its clients their touches `so_far`, per step.
 
-    The state remembers the batch in which a client first reached each step. Unlike de-duplication, an
-    aggregate combines rows before the shuffle, so a hot client doesn't overload one task. An extra row
-    per campaign carries its running `total_leads`.
+    The state is a plain aggregate. Unlike de-duplication it combines rows before the shuffle, so a hot client
+    doesn't overload one task.
     """
-    now = F.current_timestamp()
     steps = reached_steps()
-    return (
-        touches.withColumns({"month": month_start(), "batch_time": now})
-        .groupingSets([[*KEY, "client_id"], KEY], *KEY, "client_id")
-        .agg(
-            *(F.min(F.when(reached, F.col("batch_time"))).alias(step) for step, reached in steps.items()),
-            F.when(F.grouping("client_id") == 1, total("lead_count")).alias("total_leads"),
-        )
-        .withColumns({step: F.isnotnull("client_id") & (F.col(step) == now) for step in steps})
-    )
-
-
-def apply_updates(store: Store, updates: DataFrame, batch_id: int) -> None:
-    """Add one batch's new clients to the stored totals. Rows that already hold this batch are left alone."""
+    counts = (reached.eqNullSafe(True).cast("bigint").alias(step) for step, reached in steps.items())
+    own = touches.withColumn("month", month_start()).select(*KEY, "client_id", "lead_count", *counts)
+    so_far = own.groupBy(*KEY, "client_id").agg(*totals(*steps))
+    return union_all([own.withColumn("so_far", F.lit(False)), so_far.withColumn("so_far", F.lit(True))])
+
+
+def campaign_gains(updates: DataFrame) -> DataFrame:
+    """What one batch adds to each campaign. A client is new to a step if all their touches there are the batch's."""
+
+    def is_new(step: str):
+        in_batch, ever = (total(F.when(F.col("so_far") == so_far, F.col(step))) for so_far in (False, True))
+        return ((in_batch > 0) & (in_batch == ever)).alias(step)
+
     steps = list(reached_steps())
-    gains = materialize(
-        updates.groupBy(*KEY)
-        .agg(*(F.count_if(step).alias(step) for step in steps), F.max("total_leads").alias("total_leads"))
-        .withColumn("month", month_label("month"))
-    )
-    stored = store.read(CAMPAIGN_TOTALS).select(*KEY, F.struct(*steps, "batch_id").alias("stored"))
-    changed = (
-        join_null_safe(gains, stored, KEY)
-        .where(F.isnull("stored") | (F.col("stored.batch_id") < batch_id))
-        .withColumns({step: F.col(step) + F.coalesce(f"stored.{step}", F.lit(0)) for step in steps})
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    )
-    store.upsert(CAMPAIGN_TOTALS, changed.drop("stored"), KEY)
+    clients = updates.groupBy(*KEY, "client_id").agg(*map(is_new, steps), total("lead_count").alias("total_leads"))
+    gains = clients.groupBy(*KEY).agg(*(F.count_if(step).alias(step) for step in steps), *totals("total_leads"))
+    return gains.withColumn("month", month_label("month"))
+
+
+def _with_gains(stored: DataFrame, gains: DataFrame) -> DataFrame:
+    return stored.unionByName(gains).groupBy(*KEY).agg(*totals(*MEASURES))
 
 
 def stream_monthly_campaigns(
     streams: Sources, store: Store, dates: DateRange, rules: FunnelRules = FUNNEL, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
-    """Upsert the campaigns that each batch changes into `CAMPAIGN_TOTALS`."""
+    """Upsert the campaigns that each batch changes into `CAMPAIGN_TOTALS`, reading only the batch's months."""
+
+    def apply_updates(updates: DataFrame, batch_id: int) -> None:
+        CAMPAIGN_TOTALS.apply(store, batch_id, campaign_gains(updates), _with_gains)
+
     updates = client_updates(read_reported_touches(streams, rules).where(dates.covers()))
-    writer = updates.writeStream.outputMode("update").foreachBatch(partial(apply_updates, store))
+    writer = updates.writeStream.outputMode("update").foreachBatch(apply_updates)
     return start(writer, store, CAMPAIGN_TOTALS.name, options)
 
 
 def read_monthly_campaigns(store: Store, rules: FunnelRules = FUNNEL) -> DataFrame:
     """The streamed campaigns that have reached the user floor."""
-    return sizeable_campaigns(store.read(CAMPAIGN_TOTALS), rules.min_campaign_users).drop("batch_id")
+    return sizeable_campaigns(CAMPAIGN_TOTALS.read(store), rules.min_campaign_users)

@@ -21,8 +21,6 @@ from adfunnel.sources.warehouse import Sources
 STATE_STORE = "spark.sql.streaming.stateStore"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# A replay of at most this many events keeps its state on the heap.
-HEAP_STATE_ROWS = 1_000_000
 # Rows of one delivery that a state partition should get.
 FEWEST_PARTITION_ROWS, MOST_PARTITION_ROWS = 30_000, 5_000_000
 
@@ -33,19 +31,18 @@ _SETTINGS_LOCK = threading.Lock()
 class StreamOptions:
     """How a job runs. Without an `interval` it handles what has arrived and stops, to be resumed later.
 
-    State has an entry per client or event, so by default it is kept on disk, in as many partitions as the
-    session's shuffles have. Both choices are fixed by a job's first run.
+    State has an entry per client or event, so it is always kept on disk, by default in as many partitions as
+    the session's shuffles have. Their number is fixed by a job's first run.
     """
 
     interval: str | None = None
-    state_on_disk: bool = True
     state_partitions: int | None = None
 
     @classmethod
     def sized_for(cls, rows: int, deliveries: int, cores: int) -> StreamOptions:
         """Every state partition costs a commit per batch, so use no more than the rows justify."""
         fewest, most = (math.ceil(rows / deliveries / size) for size in (MOST_PARTITION_ROWS, FEWEST_PARTITION_ROWS))
-        return cls(state_on_disk=rows > HEAP_STATE_ROWS, state_partitions=max(1, fewest, min(cores, most)))
+        return cls(state_partitions=max(1, fewest, min(cores, most)))
 
 
 CATCH_UP = StreamOptions()
@@ -60,7 +57,7 @@ def _state_settings(spark: SparkSession, options: StreamOptions) -> dict[str, st
         # Change logs make frequent commits cheap, but every restart has to replay them.
         f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true" if options.interval else "false",
     }
-    settings = {key: spark.conf.get(key, value) for key, value in on_disk.items()} if options.state_on_disk else {}
+    settings = {key: spark.conf.get(key, value) for key, value in on_disk.items()}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     return settings

@@ -82,18 +82,17 @@ def test_a_partition_value_cannot_reach_outside_its_table(spark, store):
     assert rows_of(store.read(NOTES)) == [("a", 1, "01")] and store.progress("job") == {"done": True}
 
 
-def test_upsert_inserts_updates_and_deletes_with_null_as_a_key(spark, store):
-    store.upsert(NOTES, notes(spark, (None, 1, "01"), ("kept", 1, "01"), ("gone", 1, "02")), ["name"])
-    changes = notes(spark, (None, 5, "01"), ("new", None, "01"), ("gone", 0, "02"))
-    store.upsert(NOTES, changes, ["name"], delete=F.col("size") == 0)
-    assert mapping_of(store.read(NOTES), "name", "size") == {None: 5, "kept": 1, "new": None}
+def test_an_upsert_inserts_and_updates_with_null_as_a_key(spark, store):
+    for rows in ([(None, 1, "01"), ("kept", 1, "01"), ("elsewhere", 1, "02")], [(None, 5, "01"), ("new", None, "01")]):
+        store.overwrite_partitions(NOTES, store.upserted(NOTES, notes(spark, *rows), ["name"]))
+    assert mapping_of(store.read(NOTES), "name", "size") == {None: 5, "kept": 1, "new": None, "elsewhere": 1}
 
 
 def test_a_partition_filed_under_another_column_can_be_emptied(spark, store):
     days = Table("days", "size int, month string, date date", "date", filed_under=("month",))
     rows = small_table(spark, [(1, "08", DAY), (2, "08", date(2026, 8, 1))], days.schema)
-    store.upsert(days, rows, ["date"])
-    store.upsert(days, rows.where("size = 2"), ["date"], delete=F.lit(True))
+    store.overwrite_partitions(days, rows)
+    store.replace_partitions(days, rows.where(F.lit(False)), [date(2026, 8, 1)])
     assert rows_of(store.read(days)) == [(1, "08", DAY)]
 
 

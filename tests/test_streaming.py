@@ -1,23 +1,36 @@
+import re
 from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from adfunnel.config import FunnelRules
 from adfunnel.functions.dates import DateRange
 from adfunnel.sources.schemas import FACTS
+from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
 from adfunnel.streaming.daily_funnel import CLOSED_DAYS, stream_daily_funnel
-from adfunnel.streaming.daily_spend import read_daily_spend, stream_daily_spend
-from adfunnel.streaming.lead_attribution import WAITING_EVENTS, read_daily_ad_leads, stream_lead_attribution
+from adfunnel.streaming.daily_spend import RUNNING_SPEND, read_daily_spend, stream_daily_spend
+from adfunnel.streaming.lead_attribution import MATCHED_LEADS, VISIT_SALTS, read_daily_ad_leads, stream_lead_attribution
 from adfunnel.streaming.monthly_campaigns import read_monthly_campaigns, stream_monthly_campaigns
 from adfunnel.streaming.runner import StreamOptions
-from tests.support import AS_OF, CATEGORIES, DAY, at, cost, lead, mapping_of, rows_of, table, touch, visit
+from tests.support import AS_OF, CATEGORIES, DAY, at, cost, files_under, lead, mapping_of, rows_of, table, touch, visit
 
 DATES = DateRange(date(2026, 1, 1), AS_OF)
 
 
+class HalfSwappingStore(Store):
+    """Leaves the partitions that it should write with neither their old rows nor their new ones."""
+
+    def overwrite_partitions(self, table, rows):
+        ruined = {name: F.lit(-1).cast("bigint") for name, kind in rows.dtypes if kind == "bigint"}
+        super().overwrite_partitions(table, rows.withColumns(ruined))
+        raise OSError("stopped within the swap")
+
+
 class Feed:
     """Delivers rows to source folders and lets a job catch up, restarting it each time."""
 
@@ -35,6 +48,16 @@ class Feed:
         query.awaitTermination()
         return query
 
+    def stop_within_swap(self, **tables):
+        """Deliver rows to a run that dies while it swaps partitions, and give that batch a clock from years ago."""
+        healthy, self.store = self.store, HalfSwappingStore(self.store.spark, self.store.root)
+        with pytest.raises(StreamingQueryException, match="within the swap"):
+            self.deliver(**tables)
+        self.store = healthy
+        planned = max(Path(healthy.path("progress")).glob("*/offsets/[0-9]"))
+        planned.write_text(re.sub(r'"batchTimestampMs":\d+', '"batchTimestampMs":1000', planned.read_text()))
+        planned.with_name(f".{planned.name}.crc").unlink(missing_ok=True)
+
     def repeat_last_batch(self):
         """As after a crash that came when the output was written but the batch not yet marked as done."""
         (commits,) = Path(self.store.path("progress")).glob("*/commits")
@@ -67,7 +90,7 @@ def test_a_day_is_emitted_once_when_any_arrival_closes_it(spark, store, feed):
     assert spark.conf.getAll == settings
 
 
-def test_a_client_counts_once_per_month_across_batches_and_repeats(store, feed):
+def test_a_client_counts_once_per_month_across_batches_stops_and_clocks(store, feed):
     def result():
         streamed = read_monthly_campaigns(store, FunnelRules(min_campaign_users=2))
         return rows_of(streamed, "campaign", "users", "adview_users", "lead_users", "total_leads")
@@ -78,7 +101,9 @@ def test_a_client_counts_once_per_month_across_batches_and_repeats(store, feed):
     stream.deliver(visits=[visit(client, touch(leads=1), campaign=None, day=date(2026, 8, 1)) for client in "aab"])
     assert result() == [(None, 2, 1, 2, 8)]
     stream.repeat_last_batch()
-    stream.deliver(visits=[visit("b", touch(adviews=1), campaign=None), visit("a"), visit("b")])
+    stream.stop_within_swap(visits=[visit("b", touch(adviews=1), campaign=None), visit("a"), visit("b")])
+    assert result() == [(None, 2, 1, 2, 8)]
+    stream.deliver()
     assert result() == [("spring", 2, 0, 0, 0), (None, 2, 2, 2, 8)]
 
 
@@ -93,6 +118,17 @@ def test_a_refund_removes_a_spend_row_and_later_spend_brings_it_back(store, feed
     assert rows_of(read_daily_spend(store)) == [(DAY, None, 4, 2)]
 
 
+def test_a_spend_batch_survives_a_stop_and_touches_only_its_own_days(store, feed):
+    stream = feed(partial(stream_daily_spend, dates=DATES))
+    stream.deliver(spend=[cost(5, "kept"), cost(5), cost(7, day=AS_OF)])
+    other_day, before = files_under(store.path(RUNNING_SPEND.name, f"date={AS_OF}")), rows_of(read_daily_spend(store))
+    stream.stop_within_swap(spend=[cost(-2)])
+    assert rows_of(read_daily_spend(store)) == before
+    stream.deliver()
+    assert rows_of(read_daily_spend(store)) == [(DAY, "kept", 1, 5), (DAY, "spring", 2, 3), (AS_OF, "spring", 1, 7)]
+    assert other_day and files_under(store.path(RUNNING_SPEND.name, f"date={AS_OF}")) == other_day
+
+
 def test_leads_match_visits_within_48_hours_in_either_order_exactly_once(store, feed):
     stream = feed(stream_lead_attribution)
     edge, past = at(DAY, 48), at(DAY, 48) + timedelta(microseconds=1)
@@ -103,8 +139,16 @@ def test_leads_match_visits_within_48_hours_in_either_order_exactly_once(store,
     stream.deliver(visits=[visit("b", loaded=past)])
     assert mapping_of(read_daily_ad_leads(store), "ad_id", "paid_leads") == {None: 4, 2: 1}
 
-    stream.deliver(leads=[lead("new", loaded=at(AS_OF))], visits=[visit("newer", loaded=at(AS_OF))])
-    assert set(rows_of(store.read(WAITING_EVENTS).where("slot = '0'"), "client_id")) == {("new",), ("newer",)}
+
+def test_copies_of_a_visit_are_spread_and_any_arrivals_release_their_state(store, feed):
+    stream = feed(stream_lead_attribution)
+    stream.deliver(visits=[visit()] * 100, leads=[lead()])
+    assert mapping_of(read_daily_ad_leads(store), "ad_id", "paid_leads") == {1: 100}
+    assert len(set(rows_of(store.read(MATCHED_LEADS).select(F.input_file_name())))) == 2
+
+    unpaid, foreign = visit(None, channel="Direct", loaded=at(AS_OF)), lead(None, category=2010, loaded=at(AS_OF))
+    (join,) = stream.deliver(visits=[unpaid], leads=[foreign]).lastProgress["stateOperators"]
+    assert join["numRowsRemoved"] == 100 + VISIT_SALTS
 
 
 def test_a_job_with_an_interval_keeps_running(spark, store, feed):
@@ -120,6 +164,6 @@ def test_a_job_with_an_interval_keeps_running(spark, store, feed):
 
 
 def test_replay_options_grow_with_the_input():
-    assert StreamOptions.sized_for(0, 3, 8) == StreamOptions(state_on_disk=False, state_partitions=1)
-    assert StreamOptions.sized_for(10**7, 3, 8) == StreamOptions(state_on_disk=True, state_partitions=8)
+    assert StreamOptions.sized_for(0, 3, 8) == StreamOptions(state_partitions=1)
+    assert StreamOptions.sized_for(10**7, 3, 8) == StreamOptions(state_partitions=8)
     assert StreamOptions.sized_for(3 * 10**11, 3, 4_000).state_partitions == 20_000
