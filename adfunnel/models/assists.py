@@ -4,101 +4,71 @@ Journeys are read as an absorbing Markov chain over campaigns: a step converts,
 of the client's next step, or ends the journey. A campaign's eventual rate is its chance of converting.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adfunnel.functions.frames import join_null_safe, small_table
-from adfunnel.functions.scalars import total
-from adfunnel.session import materialize
+from adfunnel.functions.scalars import totals
+from adfunnel.session import materialize, materialize_measuring
 from adfunnel.sources.schemas import VISIT_KEY
 
 # Solving stops once no rate can change by more than this.
 TOLERANCE = 1e-13
-# A chain with at most this many transitions, some tens of megabytes, is solved in memory.
-IN_MEMORY_TRANSITIONS = 1_000_000
+STEPS_PER_CHECKPOINT = 12
 
-RATES_SCHEMA = "campaign string, step_count bigint, direct_rate double, eventual_rate double"
 
+def linked_steps(visits: DataFrame) -> DataFrame:
+    """Each step's campaign as `node`, whether it `converts`, and otherwise the `next` node of its client, if any.
 
-def count_transitions(visits: DataFrame) -> DataFrame:
-    """Per campaign: its `steps` and `conversions`, by whether and to which `next_campaign` they pass on.
-
-    No window spans a whole journey, which could be huge. Steps are first linked within their day, and then
-    only each day's last step looks for the client's next day.
+    A node is a struct, which tells a step without a campaign from no step. Journeys are sorted in ranges, so one of
+    any length is spread over tasks. Steps are first linked within their `range`, and then only a client's last
+    step in each range looks for the first in the next.
     """
     converts = F.bool_or((F.array_max("touches.lead_count") > 0).eqNullSafe(True))
     steps = visits.groupBy(*VISIT_KEY, "campaign").agg(converts.alias("converts"))
+    order = [F.asc("date"), F.asc_nulls_last("visit_id"), F.asc_nulls_last("campaign")]
+    ranged = steps.repartitionByRange("client_id", *order).withColumn("range", F.spark_partition_id())
 
-    # The struct tells a next step without a campaign from no next step.
-    step = F.struct("campaign")
-    day = Window.partitionBy("client_id", "date").orderBy(F.asc_nulls_last("visit_id"), F.asc_nulls_last("campaign"))
-    ends_day = F.isnull("next_today")
-    days = Window.partitionBy("client_id", F.when(~ends_day, F.col("date"))).orderBy("date")
-    following = F.when(~F.col("converts"), F.coalesce("next_today", F.lead("first_today").over(days)))
+    stretch = Window.partitionBy("client_id", "range").orderBy(*order)
+    stretches = Window.partitionBy("client_id", F.when(F.isnotnull("next_here"), F.col("range"))).orderBy("range")
+    following = F.when(~F.col("converts"), F.coalesce("next_here", F.lead("first_here").over(stretches)))
     return (
-        steps.withColumns({"next_today": F.lead(step).over(day), "first_today": F.nth_value(step, 1).over(day)})
-        .withColumn("next", following)
-        .groupBy("campaign", F.isnotnull("next").alias("passes_on"), F.col("next.campaign").alias("next_campaign"))
-        .agg(F.count("*").alias("steps"), F.count_if("converts").alias("conversions"))
+        ranged.withColumn("node", F.struct("campaign"))
+        .withColumns({"next_here": F.lead("node").over(stretch), "first_here": F.nth_value("node", 1).over(stretch)})
+        .select("client_id", "range", "node", "converts", following.alias("next"))
     )
 
 
-def _chain(transitions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The campaigns, and the links between different ones.
+def _chain(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The campaigns, and the `chance` of each link between different ones.
 
     A step that passes on to its own campaign changes no odds. Leaving those out, and dividing by the
     `leaving` steps that remain, gives the same solution in far fewer iterations.
     """
-    loops = F.col("passes_on") & F.col("campaign").eqNullSafe(F.col("next_campaign"))
-    campaigns = transitions.groupBy("campaign").agg(
-        F.sum("steps").alias("step_count"),
-        F.sum("conversions").alias("conversions"),
-        F.sum(F.when(~loops, F.col("steps"))).alias("leaving"),
-    )
-    return campaigns, transitions.where(F.col("passes_on") & ~loops).select("campaign", "next_campaign", "steps")
-
-
-def _solve_in_memory(campaigns: DataFrame, links: DataFrame) -> DataFrame:
-    nodes, edges = campaigns.toArrow().to_pydict(), links.toArrow().to_pydict()
-    index = {name: at for at, name in enumerate(nodes["campaign"])}
-    source, target = (np.array([index[name] for name in edges[end]], int) for end in ("campaign", "next_campaign"))
-    step_count, conversions, leaving = (np.array(nodes[name]) for name in ("step_count", "conversions", "leaving"))
-    chance = np.array(edges["steps"]) / leaving[source]
-
-    def one_step_on(values: np.ndarray) -> np.ndarray:
-        return np.bincount(source, chance * values[target], len(index))
+    counts = F.count("*").alias("step_count"), F.count_if("converts").alias("conversions")
+    transitions = materialize(steps.groupBy("node", "next").agg(*counts))
+    leaves = ~F.col("node").eqNullSafe(F.col("next"))
+    leaving = F.sum(F.when(leaves, F.col("step_count"))).alias("leaving")
+    campaigns = materialize(transitions.groupBy("node").agg(*totals("step_count", "conversions"), leaving))
+    links = transitions.where(leaves & F.isnotnull("next")).join(campaigns.select("node", "leaving"), "node")
+    return campaigns, materialize(links.selectExpr("node AS origin", "next AS node", "step_count / leaving AS chance"))
 
-    rate, undecided = np.zeros(len(index)), np.ones(len(index))
-    while undecided.max(initial=0) > TOLERANCE:
-        rate, undecided = conversions / leaving + one_step_on(rate), one_step_on(undecided)
-    rows = zip(index, nodes["step_count"], (conversions / step_count).tolist(), rate.tolist())
-    return small_table(campaigns.sparkSession, rows, RATES_SCHEMA)
 
-
-def _solve_by_joins(campaigns: DataFrame, links: DataFrame) -> DataFrame:
-    campaigns = materialize(campaigns)
-    state = campaigns.withColumns({"rate": F.lit(0.0), "undecided": F.lit(1.0)})
-    while not state.where(F.col("undecided") > TOLERANCE).isEmpty():
-        targets = state.selectExpr("campaign AS next_campaign", "rate", "undecided")
-        onward = join_null_safe(links, targets, ["next_campaign"], "inner").groupBy("campaign")
-        onward = onward.agg(*(total(F.col("steps") * F.col(name)).alias(name) for name in ("rate", "undecided")))
-        updated = {
-            "rate": F.expr("(conversions + coalesce(rate, 0)) / leaving"),
-            "undecided": F.expr("coalesce(undecided, 0) / leaving"),
-        }
-        state = materialize(join_null_safe(campaigns, onward, ["campaign"]).withColumns(updated))
-    return state.selectExpr(
-        "campaign", "step_count", "conversions / step_count AS direct_rate", "rate AS eventual_rate"
-    )
-
-
-def assisted_conversion(visits: DataFrame, in_memory_transitions: int = IN_MEMORY_TRANSITIONS) -> DataFrame:
+def assisted_conversion(visits: DataFrame) -> DataFrame:
     """Each campaign's `step_count`, `direct_rate` and `eventual_rate`, from visits of identified clients.
 
-    Each iteration follows all journeys one step further and tracks the chance that one is still
-    undecided, which bounds the remaining error. Every journey ends, so that chance falls to zero.
+    Each iteration follows all journeys one step further and tracks the chance that one is still undecided, which
+    bounds the remaining error. Every journey ends, so that chance falls to zero. An iteration is one shuffle of the
+    rates: those between two checkpoints share one shuffle of the links, and the checkpoint measures the error.
     """
-    transitions = materialize(count_transitions(visits))
-    solve = _solve_in_memory if transitions.count() <= in_memory_transitions else _solve_by_joins
-    return solve(*_chain(transitions)).withColumn("eventual_rate", F.least("eventual_rate", F.lit(1.0)))
+    campaigns, links = _chain(linked_steps(visits))
+    direct = campaigns.selectExpr("node", "conversions / leaving AS rate", "0D AS undecided")
+    state, undecided = direct.withColumn("undecided", F.lit(1.0)), 1.0
+    while undecided and undecided > TOLERANCE:
+        for _ in range(STEPS_PER_CHECKPOINT):
+            reached = links.join(state.hint("merge"), "node")
+            onward = reached.selectExpr("origin", "chance * rate", "chance * undecided")
+            state = direct.union(onward).groupBy("node").agg(*totals("rate", "undecided"))
+        state, undecided = materialize_measuring(state, F.max("undecided"))
+    return campaigns.join(state, "node").selectExpr(
+        "node.campaign", "step_count", "conversions / step_count AS direct_rate", "least(rate, 1D) AS eventual_rate"
+    )

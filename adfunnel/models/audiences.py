@@ -5,38 +5,49 @@ who is in very many, like an unflagged crawler, would link nearly all campaigns
 clients go through a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006), which loses no similar pair.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adfunnel.functions.frames import broadcast_if_small
+from adfunnel.functions.frames import SINGLE_TASK_ROWS, broadcast_if_small, numbered
 from adfunnel.session import materialize
 
 # Each pair is ordered by audience size, so that it is checked from its smaller side.
 PAIR = ["small", "small_users", "large", "large_users"]
 
 
-def _linked_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
-    """One row per client and two of its campaigns whose sizes are close enough for them to be similar."""
+def _linked_pairs(members: DataFrame, min_similarity: float, task_audiences: int) -> DataFrame:
+    """One row per client and two of its campaigns whose sizes are close enough for them to be similar.
+
+    A client in more than `task_audiences` campaigns is split over several tasks.
+    """
+    pieces = F.ceil(F.col("audiences") / task_audiences)
+    placements = {"small": F.pmod(F.xxhash64("campaign"), pieces), "large": F.explode(F.sequence(F.lit(0), pieces - 1))}
     small, large = (
-        members.selectExpr("client_id", f"campaign AS {side}", f"users AS {side}_users")
-        for side in ("small", "large")
+        members.withColumn("piece", piece).selectExpr("client_id", "piece", f"campaign {side}", f"users {side}_users")
+        for side, piece in placements.items()
     )
     ordered = F.expr("small_users < large_users OR (small_users = large_users AND small < large)")
     comparable = F.col("small_users") / F.col("large_users") >= min_similarity
-    return small.join(large, "client_id").where(ordered & comparable).select(*PAIR)
+    return small.join(large, ["client_id", "piece"]).where(ordered & comparable).select(*PAIR)
 
 
-def _prefixes(roamers: DataFrame, min_similarity: float, min_users: int) -> DataFrame:
+def _prefixes(roamers: DataFrame, min_similarity: float, min_users: int, single_task_rows: int) -> DataFrame:
     """Leave out each campaign's most widespread clients, one fewer than any similar pair has to share."""
     users = F.col("users")
     overlap = min_similarity * F.greatest(users, (users + min_users) / (1 + min_similarity))
     fewest_shared = F.ceil(F.round(overlap, 6))
-    most_widespread = Window.partitionBy("campaign").orderBy(F.desc("audiences"), "client_id")
-    return roamers.withColumn("place", F.row_number().over(most_widespread)).where(F.col("place") >= fewest_shared)
+    placed = numbered(roamers, "place", ["campaign"], [F.desc("audiences"), F.asc("client_id")], single_task_rows)
+    return placed.where(F.col("place") >= fewest_shared)
 
 
 def similar_audiences(
-    touches: DataFrame, min_similarity: float = 0.03, min_users: int = 25, roaming_from: int = 16
+    touches: DataFrame,
+    min_similarity: float = 0.03,
+    min_users: int = 25,
+    roaming_from: int = 16,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Pairs of campaigns with at least `min_users` whose `jaccard` similarity reaches `min_similarity`.
 
@@ -54,8 +65,9 @@ def similar_audiences(
     settled = shared.where(F.col("audiences") < roaming_from)
     roamers = shared.where(F.col("audiences") >= roaming_from)
 
-    counted = _linked_pairs(settled, min_similarity).withColumn("shared", F.lit(1))
-    suspected = _linked_pairs(_prefixes(roamers, min_similarity, min_users), min_similarity)
+    prefixes = _prefixes(roamers, min_similarity, min_users, single_task_rows)
+    counted = _linked_pairs(settled, min_similarity, math.isqrt(single_task_rows)).withColumn("shared", F.lit(1))
+    suspected = _linked_pairs(prefixes, min_similarity, math.isqrt(single_task_rows))
     candidates = materialize(
         counted.unionByName(suspected.withColumn("shared", F.lit(0)))
         .groupBy(*PAIR)

@@ -14,8 +14,8 @@ from adfunnel.functions.frames import combinations_table, union_all
 from adfunnel.functions.scalars import total
 from adfunnel.operators.funnel import CELL
 
-# The weekly pattern is learned from this many recent weeks.
-PATTERN_WEEKS = 12
+# In the weekly pattern, a week counts half as much as one that is this many weeks younger.
+PATTERN_HALF_LIFE_WEEKS = 8
 # A weekday factor trusts its own data over its prior from about this many leads.
 PATTERN_PRIOR_LEADS = 1_000
 # The last week's level is trusted over the trend line from about this many leads in that week.
@@ -32,15 +32,15 @@ def daily_leads(touches: DataFrame, dates: DateRange, rules: FunnelRules = FUNNE
 
 def _with_weekday_factor(series: DataFrame) -> DataFrame:
     """A weekday's leads relative to its week, pulled towards the pattern that all series share."""
-    recent = F.when(F.col("day").between(1 - 7 * PATTERN_WEEKS, 0), F.greatest("known", F.lit(0)))
-    week = Window.partitionBy(*CELL, F.ceil(F.col("day") / 7))
+    leads, age = F.when(F.col("day") <= 0, F.greatest("known", F.lit(0))), -F.ceil(F.col("day") / 7)
+    week, weight = Window.partitionBy(*CELL, age), F.pow(0.5, age / PATTERN_HALF_LIFE_WEEKS)
 
     def factor(scope: WindowSpec, prior: Column) -> Column:
-        seen, expected = (F.coalesce(F.sum(value).over(scope), F.lit(0)) for value in (recent, "week_mean"))
+        seen, expected = (F.coalesce(F.sum(weight * it).over(scope), F.lit(0)) for it in (leads, F.col("week_mean")))
         return (seen + PATTERN_PRIOR_LEADS * prior) / (expected + PATTERN_PRIOR_LEADS)
 
     return (
-        series.withColumn("week_mean", F.avg(recent).over(week))
+        series.withColumn("week_mean", F.avg(leads).over(week))
         .withColumn("shared_factor", factor(Window.partitionBy("weekday"), F.lit(1)))
         .withColumn("factor", factor(Window.partitionBy("weekday", *CELL), F.col("shared_factor")))
     )

@@ -19,8 +19,9 @@ from adfunnel.sources.schemas import VISIT_KEY
 
 NUMERIC_FEATURES = ("searched", "viewed", "view_level", "saved", "touch_level")
 SEARCH_CHANNEL = "Paid Search"
-# Campaign names are hashed into this many codes, so the model's size doesn't grow with them.
+# By default campaign names are hashed into this many codes, so the model's size doesn't grow with them.
 CAMPAIGN_CODES = 1 << 12
+MAX_ITERATIONS = 100
 # Precision of the normal prior on the coefficients: small campaigns stay close to the average.
 PRIOR_PRECISION = 20.0
 # Scores keep this distance from 0 and 1, and are this finely ranked for the area under the curve.
@@ -35,7 +36,7 @@ class Quality(NamedTuple):
     area_under_curve: float | None
 
 
-def visit_features(visits: DataFrame) -> DataFrame:
+def visit_features(visits: DataFrame, campaign_codes: int = CAMPAIGN_CODES) -> DataFrame:
     """One row per visit, pooling its rows. Lead counts feed only the label `has_lead`, never a feature."""
 
     def level(count: Column) -> Column:
@@ -45,7 +46,7 @@ def visit_features(visits: DataFrame) -> DataFrame:
     touches = visits.dropna(subset=list(VISIT_KEY)).select("*", F.inline_outer("touches"))
     return touches.groupBy(*VISIT_KEY).agg(
         (F.max("lead_count") > 0).eqNullSafe(True).alias("has_lead"),
-        F.min(F.pmod(F.hash("campaign"), F.lit(CAMPAIGN_CODES))).alias("campaign_code"),
+        F.min(F.pmod(F.hash("campaign"), F.lit(campaign_codes))).alias("campaign_code"),
         F.bool_or(F.col("channel") == SEARCH_CHANNEL).cast("double").alias("searched"),
         (views > 0).cast("double").alias("viewed"),
         level(views).alias("view_level"),
@@ -54,7 +55,7 @@ def visit_features(visits: DataFrame) -> DataFrame:
     )
 
 
-def train(features: DataFrame) -> PipelineModel:
+def train(features: DataFrame, max_iterations: int = MAX_ITERATIONS) -> PipelineModel:
     """Fit a logistic regression.
 
     All features are coarse, so equal visits are merged into weighted rows first and the solver's passes
@@ -71,11 +72,19 @@ def train(features: DataFrame) -> PipelineModel:
     stages = [
         OneHotEncoder(inputCol="campaign_code", outputCol="campaign_vector", handleInvalid="keep"),
         VectorAssembler(inputCols=[*NUMERIC_FEATURES, "campaign_vector"], outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=30, tol=1e-4),
+        LogisticRegression(
+            weightCol="weight", regParam=penalty, standardization=False, maxIter=max_iterations, tol=1e-4
+        ),
     ]
     return Pipeline(stages=stages).fit(examples)
 
 
+def converged(model: PipelineModel) -> bool:
+    """Whether a freshly trained model's solver reached its tolerance before its last allowed iteration."""
+    regression = model.stages[-1]
+    return regression.summary.totalIterations < regression.getMaxIter()
+
+
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Each visit's predicted chance of a lead, strictly between 0 and 1.
 

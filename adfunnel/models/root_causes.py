@@ -1,8 +1,8 @@
 """Learns from all campaigns' history which lever lies behind one campaign's monthly swing.
 
 Cost per lead is the product of four levers. A lever's observed change is a real change plus sampling noise,
-which the decision tree can't tell apart. No confirmed causes exist to train on, so this fits a random-effects
-model instead (DerSimonian and Laird, 1986): it learns how much each lever really moves from month to month,
+which the decision tree can't tell apart. This fits a random-effects model (DerSimonian and Laird, 1986),
+which needs no confirmed causes: it learns how much each lever really moves from month to month,
 and shrinks every observed change to the part that is likely to be real.
 """
 
@@ -11,6 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adfunnel.functions.frames import join_null_safe
 from adfunnel.functions.scalars import totals
 from adfunnel.operators.diagnosis import previous_month
 from adfunnel.operators.funnel import MEASURES
@@ -72,25 +73,65 @@ def fit_levers(shifts: DataFrame) -> DataFrame:
     return sums.select("lever", "drift", F.greatest(spread, F.lit(MIN_VARIANCE)).alias("spread"), "weights")
 
 
-def explain_swings(efficiency: DataFrame, min_effect: float = 0.1, min_chance: float = 0.9) -> DataFrame:
-    """The `learned_cause` of each campaign month that follows another: the lever that really moved most.
-
-    `cpl_effect` is the relative change in cost per lead that this lever accounts for, and `chance_real` the
-    probability that its true effect is beyond `min_effect`. Below `min_chance` the cause is "no_real_change".
-    """
+def real_shifts(efficiency: DataFrame) -> DataFrame:
+    """Each lever's shift, shrunk to the part that is likely to be `real`, with the `uncertainty` of that."""
     shifts = materialize(lever_shifts(efficiency))
     trust = F.col("spread") / (F.col("spread") + F.col("noise"))
     real = F.col("drift") + trust * (F.col("shift") - F.col("drift"))
     # The drift is an estimate too, and counts for more the less a campaign's own figures are trusted.
     uncertainty = F.sqrt(trust * F.col("noise") + (1 - trust) ** 2 / F.col("weights"))
+    fitted = shifts.join(F.broadcast(fit_levers(shifts)), "lever")
+    return fitted.select(*KEY, "lever", real.alias("real"), uncertainty.alias("uncertainty"))
+
+
+def explain_swings(efficiency: DataFrame, min_effect: float = 0.1, min_chance: float = 0.9) -> DataFrame:
+    """The `learned_cause` of each campaign month that follows another: the credible lever that moved most.
+
+    `cpl_effect` is the relative change in cost per lead that this lever accounts for, and `chance_real` the
+    probability that its true effect is beyond `min_effect`. A lever is credible from `min_chance`. If none is,
+    the cause is "no_real_change", and the figures are those of the lever that seemed to move most.
+    """
+    real, uncertainty = F.col("real"), F.col("uncertainty")
     chance_real = 1 / (1 + F.exp(-NORMAL_SLOPE * (F.abs(real) - math.log1p(min_effect)) / uncertainty))
-    candidate = F.struct(F.abs(real), "lever", chance_real.alias("chance_real"), F.expm1(real).alias("cpl_effect"))
+    figures = chance_real.alias("chance_real"), F.expm1(real).alias("cpl_effect")
+    candidate = F.struct(chance_real >= min_chance, F.abs(real), "lever", *figures)
     credible = F.col("chance_real") >= min_chance
     return (
-        shifts.join(F.broadcast(fit_levers(shifts)), "lever")
+        real_shifts(efficiency)
         .groupBy(*KEY)
         .agg(F.max(candidate).alias("largest"))
         .select(*KEY, "largest.*")
         .withColumn("learned_cause", F.when(credible, F.col("lever")).otherwise(NO_REAL_CHANGE))
         .select(*KEY, "learned_cause", "chance_real", "cpl_effect")
     )
+
+
+def predict_findings(efficiency: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """What a look into each campaign month's account would likely find, learned from the `confirmed` findings.
+
+    This is naive Bayes over the `real_shifts`, with a mean per cause and lever and one variance per lever. A month is
+    predicted from the findings of all other months, so `predicted_cause` can be held against its `confirmed_cause`.
+    """
+    findings = confirmed.select(*KEY, F.col("cause").alias("confirmed_cause")).dropna(subset="confirmed_cause")
+    shifts = materialize(join_null_safe(real_shifts(efficiency), findings.distinct(), KEY))
+    moments = map(F.expr, ("count(*) AS n", "sum(real) AS sum", "sum(real * real) AS squares"))
+    by_month = shifts.dropna(subset="confirmed_cause").groupBy(F.expr("month AS source"), "lever", "confirmed_cause")
+    lever = "OVER (PARTITION BY month, lever)"
+    models = (
+        shifts.select("month", "lever")
+        .distinct()
+        .join(by_month.agg(*moments), "lever")
+        .where("source != month")
+        .groupBy("month", "lever", F.col("confirmed_cause").alias("cause"))
+        .agg(*totals("n", "sum", "squares"))
+        .selectExpr(
+            *("month", "lever", "cause", "sum / n AS mean", f"n / sum(n) {lever} AS prior"),
+            f"greatest(sum(squares - sum * sum / n) {lever} / sum(n) {lever}, {MIN_VARIANCE}) AS variance",
+        )
+    )
+    log_odds = F.expr("avg(ln(prior)) - sum(pow(real - mean, 2) / variance) / 2 AS odds")
+    scored = shifts.join(models, ["month", "lever"]).groupBy(*KEY, "confirmed_cause", "cause").agg(log_odds)
+    ranked = F.sort_array(F.collect_list(F.struct("odds", "cause")), asc=False).alias("ranked")
+    chance = "1 / aggregate(ranked, 0D, (total, it) -> total + exp(it.odds - ranked[0].odds)) AS chance"
+    best = scored.groupBy(*KEY, "confirmed_cause").agg(ranked)
+    return best.selectExpr(*KEY, "ranked[0].cause AS predicted_cause", chance, "confirmed_cause")

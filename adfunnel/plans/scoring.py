@@ -26,20 +26,28 @@ def load_model(store: Store) -> PipelineModel:
 
 
 def train_and_score(
-    sources: Sources, store: Store, scored_dates: DateRange, rules: FunnelRules = FUNNEL
+    sources: Sources,
+    store: Store,
+    scored_dates: DateRange,
+    rules: FunnelRules = FUNNEL,
+    campaign_codes: int = propensity.CAMPAIGN_CODES,
+    max_iterations: int = propensity.MAX_ITERATIONS,
 ) -> propensity.Quality:
     """Train on the paid visits before `scored_dates` and score those within them.
 
-    The model, the scores and their held-out quality are all kept in the store.
+    The model, whether its fit converged, the scores and their held-out quality are all kept in the store.
     """
     visits = paid_traffic(sources.visits(["adview_count", "lead_count", "save_count"]), rules.channels)
-    features = propensity.visit_features(visits)
-    model = propensity.train(features.where(F.col("date") < scored_dates.first))
+    features = propensity.visit_features(visits, campaign_codes)
+    model = propensity.train(features.where(F.col("date") < scored_dates.first), max_iterations)
+    if not (converged := propensity.converged(model)):
+        log.warning("The propensity model had not converged after %d iterations", max_iterations)
     scores = propensity.score(model, features.where(scored_dates.covers()))
     save_model = partial(model.write().overwrite().save, store.path("models", JOB))
     run_concurrently(store.spark, [save_model, partial(store.replace, SCORES, scores)])
 
     quality = propensity.evaluate(store.read(SCORES))
-    store.record(JOB, scored_from=scored_dates.first, scored_through=scored_dates.last, **quality._asdict())
+    dates = {"scored_from": scored_dates.first, "scored_through": scored_dates.last}
+    store.record(JOB, converged=converged, campaign_codes=campaign_codes, **dates, **quality._asdict())
     log.info("Scored %d visits: log loss %s, area under the ROC curve %s", *quality)
     return quality

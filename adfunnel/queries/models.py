@@ -72,11 +72,26 @@ def forecast_daily_leads(
     return forecast.forecast_leads(read_reported_touches(Sources(spark, location)), training, horizon_days)
 
 
-def learn_root_causes(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The learned cause of every monthly swing, beside the `rule_cause` that the decision tree gives."""
+def _monthly_review(spark: SparkSession, location: str, as_of: date) -> Review:
     months = [monthly_timeframe(as_of)]
-    review = Review.from_sources(Sources(spark, location), as_of, campaigns=months, spend=months)
+    return Review.from_sources(Sources(spark, location), as_of, campaigns=months, spend=months)
+
+
+def _with_rule_cause(causes: DataFrame, review: Review) -> DataFrame:
     rated = rate_against_goals(review.swings.withColumn("period", F.col("month")), review.targets)
     rule_cause = likely_cause(F.col("cr_rating") == "red").alias("rule_cause")
     by_rule = rated.select(*root_causes.KEY, "cr_change", "cpl_change", rule_cause)
-    return join_null_safe(root_causes.explain_swings(review.efficiency), by_rule, root_causes.KEY)
+    return join_null_safe(causes, by_rule, root_causes.KEY)
+
+
+def learn_root_causes(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The learned cause of every monthly swing, beside the `rule_cause` that the decision tree gives."""
+    review = _monthly_review(spark, location, as_of)
+    return _with_rule_cause(root_causes.explain_swings(review.efficiency), review)
+
+
+def predict_confirmed_causes(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The cause that past findings suggest for every monthly swing, beside the confirmed one and the tree's."""
+    review = _monthly_review(spark, location, as_of)
+    predicted = root_causes.predict_findings(review.efficiency, review.sources.read("confirmed_causes"))
+    return _with_rule_cause(predicted, review)

@@ -45,12 +45,19 @@ WAREHOUSE_SCHEMAS = {
     ),
 }
 
-# The warehouse tables, the hand-kept sheets behind the campaign review, and the document archive.
+# The warehouse tables, the sheets behind the campaign review, the document archive, and further teams' tables.
 SCHEMAS = {
     **WAREHOUSE_SCHEMAS,
     "vertical_figures": "sheet string, vertical string, period string, metric string, amount double",
     "landing_pages": "campaign string, vertical string, url string",
     "stored_snapshots": "snapshot_id bigint, kind string, body string",
+    "listing_periods": "ad_id bigint, live_from date, live_until date",
+    "other_price_tiers": (
+        "city_id bigint, category bigint, ad_type string, approval_year bigint, mid_price double, "
+        "high_price double, category_name string"
+    ),
+    "other_effectiveness": f"vertical string, {WAREHOUSE_SCHEMAS['effectiveness']}",
+    "confirmed_causes": "month string, vertical string, campaign string, cause string",
 }
 
 # Event tables: each row has the `date` it belongs to and the `loaded_at` time it arrived.

@@ -52,16 +52,15 @@ def similar_by_hand(members, threshold) -> list:
     return [pair for pair in scored if pair[4] >= threshold]
 
 
-@pytest.mark.parametrize("roaming_from", [2, 5, 1_000])
-def test_similar_audiences_equal_all_pairs_compared_by_hand(spark, roaming_from):
+@pytest.mark.parametrize(("roaming_from", "single_task_rows"), [(2, 16), (5, 10**6), (1_000, 10**6)])
+def test_similar_audiences_equal_all_pairs_compared_by_hand(spark, roaming_from, single_task_rows):
     rng = random.Random(3)
     members = [(f"k{n}", "crawler") for n in range(60)]
     members += [(f"k{n}", f"c{int(9_000 * rng.random() ** 3)}") for n in range(60) for _ in range(20 + n * n // 20)]
     for name in ("tiny", "twin"):
         members += [(name, client) for client in ["crawler", "c0", *(f"{name}{n}" for n in range(23))]]
-    found = audiences.similar_audiences(
-        small_table(spark, members, "campaign string, client_id string"), roaming_from=roaming_from
-    )
+    touches = small_table(spark, members, "campaign string, client_id string")
+    found = audiences.similar_audiences(touches, roaming_from=roaming_from, single_task_rows=single_task_rows)
     expected = similar_by_hand(members, 0.03)
     assert rows_of(found) == expected and ("tiny", "twin", 25, 25, 2 / 48) in expected
 
@@ -152,11 +151,18 @@ def test_assisted_conversion_solves_the_chain_of_random_journeys(spark):
     assert {row[0]: row[1:] for row in rows_of(rates)} == chain_by_hand(steps)
 
 
-def test_a_chain_too_large_for_memory_is_solved_by_joins(spark):
+def test_one_clients_huge_day_is_linked_across_several_tasks(spark, many_partitions):
+    steps = [("crawler", DAY, number, f"k{number:03d}", False) for number in range(400)]
+    linked = assists.linked_steps(visits_of(spark, steps)).select("node.campaign", "next.campaign", "range").collect()
+    assert sorted(row[:2] for row in linked) == list(pairwise([*(step[3] for step in steps), None]))
+    assert len({row.range for row in linked}) > 4
+
+
+def test_steps_within_one_campaign_and_without_any_are_solved(spark):
     steps = [("a", DAY, 1, "x", False), ("a", DAY, 2, "x", False), ("a", DAY, 3, None, False)]
     steps += [("a", AS_OF, 1, "x", True)]
     steps += [(f"c{n}", DAY, 1, ["x", None][n % 2], n < 9) for n in range(200)]
-    rates = assists.assisted_conversion(visits_of(spark, steps), in_memory_transitions=0)
+    rates = assists.assisted_conversion(visits_of(spark, steps))
     assert {row[0]: row[1:] for row in rows_of(rates)} == chain_by_hand(steps)
 
 
@@ -193,7 +199,7 @@ def test_propensity_beats_the_simple_baselines_and_reports_its_quality(spark, da
     assert quality == pytest.approx((len(held_out), log_loss(held_out.score), area), abs=1e-4)
     assert quality.log_loss < log_loss(facts[facts.date < str(window.first)].sent.mean())
     assert area > area_under_curve(held_out.views, held_out.sent)
-    assert store.progress(scoring.JOB)["log_loss"] == quality.log_loss
+    assert store.progress(scoring.JOB)["log_loss"] == quality.log_loss and store.progress(scoring.JOB)["converged"]
 
     model = scoring.load_model(store)
     features = propensity.visit_features(paid_traffic(sources.read("visits")).where(F.col("date") == DAY))
@@ -216,6 +222,20 @@ def test_held_out_leads_never_affect_the_scores(spark, store, training_visits):
     assert scores(5) == without_leads
 
 
+def test_a_fit_that_runs_out_of_iterations_says_so(spark):
+    visits = table(spark, "visits", [visit(f"c{n}", touch(adviews=n % 5, leads=n % 5 // 4)) for n in range(200)])
+    assert not propensity.converged(propensity.train(propensity.visit_features(visits, 8), max_iterations=1))
+
+
+def test_even_the_oldest_weeks_shape_the_weekly_pattern(spark):
+    training = DateRange(date(2026, 1, 1), date(2026, 8, 7))
+    leads = {day: 30_000 if day.weekday() == 6 and day.month < 5 else 10_000 for day in training}
+    sources = sources_of(spark, visits=[visit("c", touch(leads=count), day=day) for day, count in leads.items()])
+    ahead = forecast.forecast_leads(read_reported_touches(sources), training, 2).where("forecast_leads > 0")
+    (_, saturday), (_, sunday) = rows_of(ahead, "date", "forecast_leads")
+    assert 1.2 < sunday / saturday < 2
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_the_last_week(spark, data_dir, size):
     rows = models.forecast_daily_leads(spark, str(data_dir / size)).collect()
@@ -261,15 +281,21 @@ def test_planted_shocks_are_traced_to_their_levers(spark):
     rows += [(month, "pty", None, 100, 0, 0, 0, None) for month in ("2026-07", "2026-08")]
     # Half as many leads, but of so few that it may well be chance.
     rows += [("2026-07", "pty", "tiny", 100, 70, 4, 12, 20_000), ("2026-08", "pty", "tiny", 100, 70, 2, 6, 20_000)]
+    # A certain rise in cost per user, beside a larger but doubtful fall in conversion.
+    rows += [("2026-07", "pty", "both", 90_000, 60_000, 40, 120, 10_000_000)]
+    rows += [("2026-08", "pty", "both", 90_000, 60_000, 8, 24, 11_100_000)]
     schema = (
         "period string, vertical string, campaign string, "
         "users long, adview_users long, lead_users long, total_leads long, spend long"
     )
     explained = root_causes.explain_swings(small_table(spark, rows, schema)).collect()
-    assert len(explained) == 202 and all(0 <= row.chance_real <= 1 for row in explained)
+    assert len(explained) == 203 and all(0 <= row.chance_real <= 1 for row in explained)
     assert all((row.learned_cause in root_causes.LEVERS) == (row.chance_real >= 0.9) for row in explained)
     assert sum(row.learned_cause == planted.get(row.campaign) for row in explained) >= 195
     assert [row.learned_cause for row in explained if row.campaign == "tiny"] == [root_causes.NO_REAL_CHANGE]
+    assert [row.learned_cause for row in explained if row.campaign == "both"] == ["auction_cost"]
+    shifts = root_causes.real_shifts(small_table(spark, rows, schema)).where("campaign = 'both'")
+    assert shifts.orderBy(F.desc("real")).first().lever == "landing_or_intent"
     effects = [row.cpl_effect for row in explained if row.learned_cause != root_causes.NO_REAL_CHANGE]
     assert np.median(effects) == pytest.approx(0.6, abs=0.05)
 
@@ -278,3 +304,12 @@ def test_learned_causes_stand_beside_those_of_the_decision_tree(spark, data_dir)
     rows = models.learn_root_causes(spark, str(data_dir / "sf0.01")).collect()
     assert len({row[:3] for row in rows}) == len(rows) > 0
     assert all(row.rule_cause for row in rows if row.cr_change and row.cr_change < -0.15)
+    assert {row.learned_cause for row in rows} > {root_causes.NO_REAL_CHANGE, "auction_cost"}
+
+
+def test_causes_learned_from_other_months_match_more_findings_than_the_tree(spark, data_dir):
+    rows = models.predict_confirmed_causes(spark, str(data_dir / "sf0.1")).dropna(subset="confirmed_cause").collect()
+    by_tree = [row.rule_cause if row.rule_cause in root_causes.LEVERS else "no_fault" for row in rows]
+    learned = np.mean([row.predicted_cause == row.confirmed_cause for row in rows])
+    assert learned > np.mean([cause == row.confirmed_cause for cause, row in zip(by_tree, rows)]) and learned > 0.6
+    assert len(rows) > 100 and all(0.25 <= row.chance <= 1 for row in rows)
