@@ -57,6 +57,8 @@ class ReviewRules:
     excluded_text: str = "install"
     min_vertical_share: float = 0.5
     inflated_below_share: float = 0.3
+    # Smaller campaign rows stay out of the average cost per lead, whatever floor the stored rows have.
+    min_average_users: int = 100
     # A result this much worse than its goal is still yellow rather than red.
     goal_margin: float = 0.2
     # A monthly change of this size counts as a swing.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adfunnel.config import REVIEW, ReviewRules
 from adfunnel.functions.frames import join_null_safe, numbered
 from adfunnel.functions.scalars import contains_ignoring_case, totals
-from adfunnel.operators.funnel import MEASURES
+from adfunnel.operators.funnel import MEASURES, sizeable_campaigns
 
 TABLE_COLUMNS = ("campaign", "channel", "users", "lead_users", "total_leads", "cr", "cpl")
 
@@ -88,9 +88,10 @@ def pool_campaigns(efficiency: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def average_cpl(efficiency: DataFrame) -> DataFrame:
-    """Total `spend` and average `cpl` per period and vertical."""
-    return pool_campaigns(efficiency, ["period", "vertical"]).select("period", "vertical", "spend", "cpl")
+def average_cpl(efficiency: DataFrame, min_users: int = REVIEW.min_average_users) -> DataFrame:
+    """Total `spend` and average `cpl` per period and vertical, over the rows with at least `min_users`."""
+    sizeable = sizeable_campaigns(efficiency, min_users)
+    return pool_campaigns(sizeable, ["period", "vertical"]).select("period", "vertical", "spend", "cpl")
 
 
 def campaign_table(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, REVIEW
 from adfunnel.functions.frames import one_row_each, small_table
+from adfunnel.functions.scalars import nan_to_null
 from adfunnel.operators.periods import ROLLING, YEAR_TO_DATE
 
 # Each goal metric as the ratio of two plan figures.
@@ -134,7 +135,7 @@ def rate_against_goals(
     """
 
     def rating(metric: str, higher_is_better: bool) -> Column:
-        goal = F.col(f"{metric}_goal")
+        goal = nan_to_null(f"{metric}_goal")
         excess = F.when(goal > 0, F.col(metric) / goal - 1)
         shortfall = F.round(-excess if higher_is_better else excess, COMPARISON_PLACES)
         return F.when(shortfall <= 0, "green").when(shortfall <= margin, "yellow").when(shortfall > margin, "red")
@@ -145,7 +146,7 @@ def rate_against_goals(
 
 def compare_with_goals(actuals: DataFrame, resolved: DataFrame) -> DataFrame:
     """Add `target` and `met` to rows holding one metric's `actual`. Rates aim up, costs aim down."""
-    actual, target = F.col("actual"), F.col("target")
+    actual, target = F.col("actual"), nan_to_null("target")
     met = F.when(F.col("metric") == "cr", actual >= target).otherwise(actual <= target)
     return actuals.join(resolved.drop("goal_period"), GOAL_KEY, "left").withColumn("met", met)
 

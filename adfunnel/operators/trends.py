@@ -1,5 +1,6 @@
 """Figures per vertical over time. They add the two channel cells, so a client in both counts twice."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -34,15 +35,15 @@ def monthly_trend(kpis: DataFrame, resolved: DataFrame, as_of: date) -> DataFram
     )
 
 
-def daily_trend(summary: DataFrame, spend: DataFrame, active: DataFrame) -> DataFrame:
-    """Each day's `cr` and `cpl` per vertical, given one period's `active` campaigns.
+def daily_trend(summary: DataFrame, spend: DataFrame, active: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each day's `cr` and `cpl` per vertical, given the `active` campaigns of one period or of each one `by`.
 
     Daily traffic isn't kept by campaign, so `cpl` divides by the leads that the networks report. A
     campaign's cost goes to the vertical it is active in, the alphabetically first of two.
     """
-    key = ["date", "vertical"]
-    homes = active.groupBy("campaign").agg(F.min("vertical").alias("vertical"))
-    cost = join_null_safe(spend, homes, ["campaign"], "inner").groupBy(*key).agg(*totals("spend", "spend_leads"))
+    key = [*by, "date", "vertical"]
+    homes = active.groupBy(*by, "campaign").agg(F.min("vertical").alias("vertical"))
+    cost = join_null_safe(spend, homes, [*by, "campaign"], "inner").groupBy(*key).agg(*totals("spend", "spend_leads"))
     rates = summary.groupBy(*key).agg(F.try_divide(F.sum("lead_users"), F.sum("users")).alias("cr"))
     return rates.join(cost, key, "left").withColumn("cpl", F.try_divide("spend", "spend_leads"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -22,7 +22,7 @@ from adfunnel.plans import datasets
 from adfunnel.plans.daily import read_daily
 from adfunnel.plans.live import carry_saves, read_live
 from adfunnel.plans.monthly import read_monthly
-from adfunnel.session import materialize
+from adfunnel.session import alongside, materialize
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
 
@@ -71,15 +71,21 @@ class Review:
         summaries: Sequence[Timeframe] = (),
         campaigns: Sequence[Timeframe] = (),
         spend: Sequence[Timeframe] = (),
-        previous_live: Dataset | None = None,
+        previous_live: Callable[[], Dataset] | None = None,
         rules: ReviewRules = REVIEW,
         funnel_rules: FunnelRules = FUNNEL,
     ) -> Review:
-        """Review fresh counts of just the parts and timeframes named, from one scan of the visits."""
+        """Review fresh counts of just the parts and timeframes named, from one scan of the visits.
+
+        Saves are carried over from the dataset that `previous_live` loads, which it does during that scan.
+        """
+        with alongside(sources.spark) as start:
+            previous = previous_live and start(previous_live)
+            counts = datasets.count_datasets(sources, summaries, campaigns, spend, funnel_rules)
         by_unit = {}
-        for timeframe, counted in datasets.count_datasets(sources, summaries, campaigns, spend, funnel_rules).items():
-            if timeframe.unit is None and previous_live is not None:
-                counted = carry_saves(counted, previous_live, funnel_rules)
+        for timeframe, counted in counts.items():
+            if timeframe.unit is None and previous:
+                counted = carry_saves(counted, previous.result(), funnel_rules)
             by_unit[timeframe.unit] = datasets.reported(counted, timeframe, funnel_rules)
         fresh = (by_unit.get(unit, Dataset()) for unit in (None, "month", "date"))
         return cls(sources, as_of, *fresh, rules, funnel_rules)
@@ -125,7 +131,8 @@ class Review:
     @cached_property
     def kpis(self) -> DataFrame:
         """Funnel totals, spend and rates per period and vertical."""
-        return trends.overview_kpis(self.by_period("summary"), campaigns.average_cpl(self.efficiency))
+        averages = campaigns.average_cpl(self.efficiency, self.rules.min_average_users)
+        return trends.overview_kpis(self.by_period("summary"), averages)
 
     @cached_property
     def rated(self) -> DataFrame:

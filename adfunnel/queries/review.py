@@ -11,7 +11,7 @@ from adfunnel.documents.layout import LIVE
 from adfunnel.functions.dates import DateRange
 from adfunnel.operators import campaigns, diagnosis, goals
 from adfunnel.operators.funnel import MEASURES
-from adfunnel.operators.periods import YEAR_TO_DATE, Timeframe
+from adfunnel.operators.periods import ROLLING, YEAR_TO_DATE, Timeframe
 from adfunnel.plans import dashboard
 from adfunnel.plans.archive import latest_dataset
 from adfunnel.plans.datasets import daily_timeframe, monthly_timeframe, rolling_timeframe
@@ -98,7 +98,7 @@ def network_split(spark: SparkSession, location: str, as_of: date = REPORT_DATE)
 def overview_kpis(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The six headline figures per period and vertical."""
     sources, timeframes = Sources(spark, location), _rolling_and_monthly(as_of)
-    previous = latest_dataset(sources.read("stored_snapshots"), LIVE)
+    previous = partial(latest_dataset, sources.read("stored_snapshots"), LIVE)
     return Review.from_sources(sources, as_of, timeframes, timeframes, timeframes, previous).cards()
 
 
@@ -107,11 +107,12 @@ def monthly_trend(spark: SparkSession, location: str, as_of: date = REPORT_DATE)
     return _full_review(spark, location, as_of, monthly_timeframe(as_of)).monthly_trend()
 
 
-def daily_trend(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Conversion rate and cost per lead by day and vertical, for the year to date."""
-    days, months = daily_timeframe(as_of), monthly_timeframe(as_of)
-    review = Review.from_sources(Sources(spark, location), as_of, summaries=[days], campaigns=[months], spend=[days])
-    return review.daily_trend()
+def daily_trend(spark: SparkSession, location: str, as_of: date = REPORT_DATE, period: str = YEAR_TO_DATE) -> DataFrame:
+    """Conversion rate and cost per lead by day and vertical, within "ytd", "rolling" or a month."""
+    days = daily_timeframe(as_of)
+    homes = rolling_timeframe(as_of) if period == ROLLING else monthly_timeframe(as_of)
+    review = Review.from_sources(Sources(spark, location), as_of, summaries=[days], campaigns=[homes], spend=[days])
+    return review.daily_trend(period)
 
 
 def cost_per_user(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -183,7 +184,7 @@ def publish_dashboard(spark: SparkSession, location: str, as_of: date = REPORT_D
     sources, store = Sources(spark, location).pinned(), Store.scratch(spark)
     by_campaign = _rolling_and_monthly(as_of)
     timeframes = (*by_campaign, daily_timeframe(as_of))
-    previous = latest_dataset(sources.read("stored_snapshots"), LIVE)
+    previous = partial(latest_dataset, sources.read("stored_snapshots"), LIVE)
     count = partial(Review.from_sources, sources, as_of, timeframes, by_campaign, timeframes, previous)
     review, _ = run_concurrently(spark, [count, partial(refresh_segments, sources, store)])
     return dashboard.publish_dashboard(review, store.read(SEGMENTS), store)

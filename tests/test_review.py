@@ -69,12 +69,14 @@ def test_spend_counts_once_for_a_campaign_in_two_channels(spark):
         ("pty", "Paid Search", "both", 100, 9),
         ("pty", "Display", "free", 100, 50),
         ("pty", "Display", "barren", 100, 0),
+        ("pty", "Display", "small", 99, 1),
     )
-    efficiency = campaigns.campaign_efficiency(rows, spend_rows(spark, both=100, barren=20))
+    efficiency = campaigns.campaign_efficiency(rows, spend_rows(spark, both=100, barren=20, small=8))
     assert rows_of(efficiency, "campaign", "cpl", "reported_cpl") == [
         ("barren", None, 5.0),
         *[("both", 10.0, 25.0)] * 2,
         ("free", None, None),
+        ("small", 8.0, 2.0),
     ]
     assert rows_of(campaigns.average_cpl(efficiency), "spend", "cpl") == [(120, 12.0)]
 
@@ -179,3 +181,11 @@ def test_a_vertical_is_healthy_exactly_on_the_thresholds_but_not_without_a_readi
         ("on", True, "healthy"),
         ("under", False, "weak"),
     ]
+
+
+def test_a_goal_that_is_not_a_number_rates_nothing_and_is_never_met(spark):
+    sheet = small_table(spark, [("pty", "2026-H2", metric, float("nan")) for metric in ("cr", "cpl")], SHEET)
+    resolved = goals.resolve_goals(sheet, AS_OF)
+    results = small_table(spark, [("rolling", "pty", 0.1, 5.0)], "period string, vertical string, cr double, cpl double")
+    assert rows_of(goals.rate_against_goals(results, resolved), "cr_rating", "cpl_rating") == [(None, None)]
+    assert rows_of(goals.goal_gap(results, resolved), "met") == [(None,)] * 2
