@@ -15,12 +15,12 @@ from adfunnel.functions.dates import DateRange
 from adfunnel.operators.quality import FAILED, WRITTEN
 from adfunnel.plans import archive, daily, dashboard, landing, monthly, refresh
 from adfunnel.plans.estimated_segments import refresh_estimated_segments
+from adfunnel.plans.other_segments import refresh_other_segments
 from adfunnel.plans.outcome import Outcome
 from adfunnel.plans.review import NeverRefreshed, Review
 from adfunnel.plans.scoring import train_and_score
 from adfunnel.plans.tables import SEGMENTS
 from adfunnel.session import session_builder
-from adfunnel.sources.schemas import WAREHOUSE_SCHEMAS
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import CATALOG, SchemaMismatch, Sources
 from adfunnel.streaming.daily_funnel import stream_daily_funnel
@@ -56,6 +56,7 @@ def _refresh(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
 def _backfill(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
     """Recompute whole past months."""
     sources.verify([*TRAFFIC, "spend"])
+    archive.adopt_document(store, MONTHLY)
     outcomes = monthly.backfill_months(sources, store, arguments.months, _rules(arguments))
     archive.export_if_changed(store, MONTHLY, arguments.as_of, _rules(arguments))
     return outcomes
@@ -64,14 +65,25 @@ def _backfill(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
 def _merge_late(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
     """Restate the days of the daily funnel that got late visits."""
     sources.verify(TRAFFIC)
+    archive.adopt_document(store, DAILY)
     outcome = daily.merge_late_days(sources, store, arguments.as_of, _rules(arguments))
     archive.export_if_changed(store, DAILY, arguments.as_of, _rules(arguments))
     return {DAILY: outcome}
 
 
+def _other_segments(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
+    """Refresh the segments of verticals whose own teams deliver figures and price thresholds."""
+    sources.verify([*TRAFFIC, "leads", "ads", "other_price_tiers", "other_effectiveness"])
+    archive.adopt_document(store, SEGMENT)
+    outcomes = refresh_other_segments(sources, store, arguments.verticals, _rules(arguments))
+    archive.export_if_changed(store, SEGMENT, arguments.as_of)
+    return outcomes
+
+
 def _estimate_segments(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
     """Refresh the segments of verticals that have no upstream figures."""
-    sources.verify(WAREHOUSE_SCHEMAS)
+    sources.verify([*TRAFFIC, "leads", "ads", "listing_periods", "effectiveness"])
+    archive.adopt_document(store, SEGMENT)
     outcomes = refresh_estimated_segments(sources, store, arguments.verticals, _rules(arguments))
     archive.export_if_changed(store, SEGMENT, arguments.as_of)
     return outcomes
@@ -150,6 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command("backfill", _backfill).add_argument("months", nargs="+", type=_month, metavar="YYYY-MM")
     command("merge-late", _merge_late)
+    command("other-segments", _other_segments).add_argument("verticals", nargs="+", metavar="vertical")
     command("estimate-segments", _estimate_segments).add_argument("verticals", nargs="+", metavar="vertical")
     command("publish", _publish)
     command("land", _land)
@@ -171,7 +184,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     sources = Sources(spark, arguments.sources, arguments.format, arguments.columns)
     try:
         outcomes = arguments.run(sources, Store(spark, arguments.store), arguments)
-    except (SchemaMismatch, NeverRefreshed, dashboard.UndiagnosedCampaigns) as refusal:
+    except (SchemaMismatch, NeverRefreshed, archive.UnreadableDocument, dashboard.UndiagnosedCampaigns) as refusal:
         outcomes = {arguments.command: Outcome(FAILED, str(refusal))}
     for name, (status, reason) in outcomes.items():
         print(f"{name}: {status} ({reason})")

@@ -2,12 +2,12 @@
 
 import json
 from collections.abc import Mapping
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.config import FUNNEL, FunnelRules, run_instant
+from adfunnel.config import FUNNEL, FunnelRules
 from adfunnel.dataset import Dataset
 from adfunnel.documents import layout
 from adfunnel.documents.importing import read_document_file
@@ -23,15 +23,19 @@ def _json_object(fields: Mapping[str, str]) -> Column:
     return F.to_json(F.expr(f"struct({', '.join(members)})"), {"ignoreNullFields": "false"})
 
 
-def _header(spark: SparkSession, kind: str, as_of: date, stamps: Mapping[str, object]) -> DataFrame:
+def _stamp(generated_at: datetime) -> str:
+    return generated_at.astimezone(UTC).isoformat(timespec="seconds")
+
+
+def _header(spark: SparkSession, kind: str, generated_at: datetime, stamps: Mapping[str, object]) -> DataFrame:
     """The top-level scalars, and the sections, which are written even if they are empty."""
-    stamps = {"generated_at": run_instant(as_of).isoformat(), **stamps}
+    stamps = {"generated_at": _stamp(generated_at), **stamps}
     scalars = [([], False, name, json.dumps(value, default=str)) for name, value in stamps.items()]
     sections = [([name], False, None, None) for name in SECTION_KEYS[kind] if name]
     return small_table(spark, scalars + sections, MEMBER_SCHEMA)
 
 
-def _dataset_members(dataset: Dataset, kind: str, as_of: date, stamps: Mapping[str, object]) -> DataFrame:
+def _dataset_members(dataset: Dataset, kind: str, generated_at: datetime, stamps: Mapping[str, object]) -> DataFrame:
     sections = SECTION_KEYS[kind]
     period = [F.col(key) for key in PERIOD_KEYS[kind]]
     vertical, campaign = F.col("vertical"), F.col("campaign")
@@ -46,7 +50,7 @@ def _dataset_members(dataset: Dataset, kind: str, as_of: date, stamps: Mapping[s
     spend_path = [F.lit(sections.spend), *period]
     cell_path = [F.lit(sections.summary), *period, vertical]
     parts = [
-        _header(dataset.summary.sparkSession, kind, as_of, stamps),
+        _header(dataset.summary.sparkSession, kind, generated_at, stamps),
         object_members(dataset.summary, cell_path, F.col("channel"), _json_object(held(dataset.summary))),
         object_members(spend, spend_path, F.col("name"), _json_object(layout.SPEND_FIELDS)),
     ]
@@ -61,35 +65,27 @@ def _dataset_members(dataset: Dataset, kind: str, as_of: date, stamps: Mapping[s
     return union_all(parts)
 
 
-def export_live(dataset: Dataset, path: str, as_of: date, rules: FunnelRules = FUNNEL) -> None:
+def export_live(dataset: Dataset, path: str, generated_at: datetime, rules: FunnelRules = FUNNEL) -> None:
     """Write the rolling dataset, whose summary and ranked campaigns carry `save_users`."""
-    write_json(_dataset_members(dataset, LIVE, as_of, {"window_days": rules.window_days}), path)
-
+    write_json(_dataset_members(dataset, LIVE, generated_at, {"window_days": rules.window_days}), path)
 
-def export_monthly(dataset: Dataset, path: str, as_of: date, through: date | None = None) -> None:
-    """Write the months that have a summary. Saves aren't counted by month, so their cells show 0.
 
-    `through` is the date up to which the current month is counted, if that isn't `as_of`.
-    """
-    through = through or as_of
-    dataset = Dataset(
-        summary=dataset.summary.withColumn("save_users", F.lit(0)),
-        campaigns=dataset.campaigns,
-        spend=dataset.spend.join(dataset.summary, "month", "left_semi"),
-    )
+def export_monthly(dataset: Dataset, path: str, generated_at: datetime, through: date) -> None:
+    """Write the monthly history, counted `through` that date. Saves aren't counted by month, so they show 0."""
+    dataset = dataset._replace(summary=dataset.summary.withColumn("save_users", F.lit(0)))
     stamps = {"current_month": month_of(through), "current_month_through": through}
-    write_json(_dataset_members(dataset, MONTHLY, as_of, stamps), path)
+    write_json(_dataset_members(dataset, MONTHLY, generated_at, stamps), path)
 
 
-def export_daily(dataset: Dataset, path: str, as_of: date, rules: FunnelRules = FUNNEL) -> None:
+def export_daily(dataset: Dataset, path: str, generated_at: datetime, as_of: date, rules: FunnelRules = FUNNEL) -> None:
     """Write the daily history. `last_day` is the latest day with traffic, and `as_of` only without any."""
     latest = dataset.summary.agg(F.coalesce(F.max("date"), F.lit(as_of)).alias("date"))
     last_day = object_members(latest, [], F.lit("last_day"), json_scalar("date"))
-    members = _dataset_members(dataset, DAILY, as_of, {"history_start": rules.history_start})
+    members = _dataset_members(dataset, DAILY, generated_at, {"history_start": rules.history_start})
     write_json(members.unionByName(last_day), path)
 
 
-def export_segments(segments: DataFrame, grand_totals: DataFrame, path: str, as_of: date) -> None:
+def export_segments(segments: DataFrame, grand_totals: DataFrame, path: str, generated_at: datetime) -> None:
     """Write each given vertical's week, and keep the entries of other verticals in an existing file.
 
     An existing file that can't be parsed is an error, since overwriting it would lose those entries.
@@ -101,7 +97,7 @@ def export_segments(segments: DataFrame, grand_totals: DataFrame, path: str, as_
     )
     stamps = {
         "week_ending": json_scalar("week_ending"),
-        "generated_at": F.lit(json.dumps(run_instant(as_of).isoformat())),
+        "generated_at": F.lit(json.dumps(_stamp(generated_at))),
         "grand_total": total,
     }
     named = F.explode(F.map_from_arrays(F.lit(list(stamps)), F.array(*stamps.values())))
@@ -111,8 +107,10 @@ def export_segments(segments: DataFrame, grand_totals: DataFrame, path: str, as_
     entry = F.when(F.col("is_string"), json_scalar("text")).otherwise(F.translate("text", "\r\n", ""))
     existing = (
         read_document_file(segments.sparkSession, path, SEGMENT)
-        .select(F.inline(object_nodes(F.col("body"))))
-        .select(F.col("key").alias("vertical"), F.coalesce(entry, F.lit("null")).alias("entry"))
+        .select(F.posexplode(object_nodes(F.col("body"))).alias("place", "node"))
+        .select("place", "node.*")
+        .groupBy(F.col("key").alias("vertical"))
+        .agg(F.max_by(F.coalesce(entry, F.lit("null")), "place").alias("entry"))
     )
     others = existing.join(grand_totals, "vertical", "left_anti")
     parts = [

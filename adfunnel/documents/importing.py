@@ -10,19 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.dataset import Dataset
-from adfunnel.documents import layout
+from adfunnel.documents import layout, typed_json
 from adfunnel.documents.layout import DAILY, LIVE, MONTHLY, PERIOD_KEYS, SECTION_KEYS, SEGMENT
-from adfunnel.functions.frames import small_table, union_all
+from adfunnel.documents.typed_json import Fields, Items, Keyed, Layout, Positions
+from adfunnel.functions.frames import small_table, stack, union_all
 from adfunnel.functions.scalars import total
+from adfunnel.operators.periods import ROLLING
 from adfunnel.sources.files import Files
 from adfunnel.sources.schemas import SCHEMAS
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
-
 # Top-level text fields, and the measures that each kind of document keeps.
 _STAMPS = {
     LIVE: ("generated_at",),
@@ -37,57 +33,30 @@ _MEASURES = {
 }
 
 
-def _keyed(depth: int, value: str) -> str:
-    return "map<string, " * depth + value + ">" * depth
-
+def _keyed(depth: int, value: Layout) -> Layout:
+    return Keyed(_keyed(depth - 1, value)) if depth else value
 
-def document_schema(kind: str, text_type: str = "string") -> str:
-    """The declared type of one kind of document. Text, and the items of campaign rows, get `text_type`."""
 
-    def struct(types: Mapping[str, str]) -> str:
-        members = (f"{name}: {text_type if declared == 'string' else declared}" for name, declared in types.items())
-        return f"struct<{', '.join(members)}>"
-
-    fields = dict.fromkeys(_STAMPS[kind], "string")
+def document_layout(kind: str) -> Layout:
+    """The declared types of one kind of document."""
+    fields: dict[str, Layout] = dict.fromkeys(_STAMPS[kind], "string")
     if kind == SEGMENT:
         row, grand_total = (
-            struct({name: spec[1] for name, spec in part.items()})
+            Fields({name: spec[1] for name, spec in part.items()})
             for part in (layout.SEGMENT_FIELDS, layout.TOTAL_FIELDS)
         )
-        return _keyed(1, struct(fields | {"segments": f"array<{row}>", "grand_total": grand_total}))
+        return Keyed(Fields(fields | {"segments": Items(row), "grand_total": grand_total}))
 
     keys, periods = SECTION_KEYS[kind], len(PERIOD_KEYS[kind])
     cell = layout.FUNNEL_FIELDS_WITHOUT_SAVES if kind == DAILY else layout.FUNNEL_FIELDS
-    fields[keys.summary] = _keyed(periods + 2, struct(dict.fromkeys(cell, "bigint")))
-    fields[keys.spend] = _keyed(periods + 1, struct(dict.fromkeys(layout.SPEND_FIELDS, "bigint")))
+    fields[keys.summary] = _keyed(periods + 2, Fields(dict.fromkeys(cell, "bigint")))
+    fields[keys.spend] = _keyed(periods + 1, Fields(dict.fromkeys(layout.SPEND_FIELDS, "bigint")))
     if keys.campaigns:
-        fields[keys.campaigns] = _keyed(periods + 1, f"array<array<{text_type}>>")
+        row = {"campaign": "string", "channel": "string"} | dict.fromkeys(_MEASURES[kind].values(), "bigint")
+        fields[keys.campaigns] = _keyed(periods + 1, Items(Positions(row)))
     if kind == LIVE:
         fields["window_days"] = "bigint"
-    return struct(fields)
-
-
-def _text_is_well_typed(kind: str) -> Column:
-    """Spark reads any JSON value as text, so those values are checked in the document's `variants` form."""
-
-    def holds(value: str, expected: str = "'STRING'") -> str:
-        return f"coalesce(schema_of_variant({value}), 'VOID') IN ({expected}, 'VOID')"
-
-    if kind == SEGMENT:
-        labels = [holds(f"item.{name}") for name, spec in layout.SEGMENT_FIELDS.items() if spec[1] == "string"]
-        entry = [holds(f"entry.{name}") for name in _STAMPS[kind]]
-        entry.append(f"forall(entry.segments, item -> {' AND '.join(labels)})")
-        checks = [f"forall(map_values(variants), entry -> {' AND '.join(entry)})"]
-    else:
-        checks = [holds(f"variants.{name}") for name in _STAMPS[kind]]
-    if kind in (LIVE, MONTHLY):
-        lists = f"map_values(variants.{SECTION_KEYS[kind].campaigns})"
-        if kind == MONTHLY:
-            lists = f"flatten(array_compact(transform({lists}, verticals -> map_values(verticals))))"
-        fits = holds("value", "if(index < 2, 'STRING', 'BIGINT')")
-        row_fits = f"array_min(transform(slice(item, 1, {2 + len(_MEASURES[kind])}), (value, index) -> {fits}))"
-        checks.append(f"forall({lists}, items -> forall(items, item -> {row_fits}))")
-    return F.expr(f"({' AND '.join(checks)}) IS NOT FALSE")
+    return Fields(fields)
 
 
 def read_document_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -98,45 +67,43 @@ def read_document_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return body.select(F.lit(1).cast("bigint"), F.lit(kind), "value").toDF("snapshot_id", "kind", "body")
 
 
+def _checked(archive: DataFrame, kind: str) -> DataFrame:
+    """The documents of this kind with their top `node`, and whether they are `readable`."""
+    # As a generator the parse runs once, instead of once for each use of its result.
+    node = F.explode(F.array(typed_json.single_value(F.col("body")))).alias("node")
+    readable = F.isnotnull("node") & typed_json.fits("node", document_layout(kind)).eqNullSafe(True)
+    return archive.where(F.col("kind") == kind).select("snapshot_id", "body", node).withColumn("readable", readable)
+
+
+def _with_document(checked: DataFrame, kind: str) -> DataFrame:
+    document = F.when(F.col("readable"), typed_json.typed("node", document_layout(kind)))
+    return checked.select("snapshot_id", "readable", F.explode(F.array(document)).alias("document"))
+
+
 def parse_documents(archive: DataFrame, kind: str) -> DataFrame:
     """`snapshot_id`, `readable` and the typed `document` (null if unreadable) of each body of this kind."""
-    # The parser stops after the first JSON value. Inside an envelope, anything after it is an error.
-    envelope = F.concat(F.lit('{"documents":['), "body", F.lit('],"complete":true}'))
-    schema = f"documents array<{document_schema(kind)}>, complete boolean, malformed string"
-    variants = F.from_json("body", document_schema(kind, text_type="variant"))
-    # As a generator the parse runs once, instead of once for each use of its result.
-    parsed = F.inline(F.array(F.struct(F.from_json(envelope, schema, _STRICT_JSON), variants)))
-    whole = F.expr("malformed IS NULL AND complete AND array_size(documents) = 1 AND document IS NOT NULL")
-    return (
-        archive.where(F.col("kind") == kind)
-        .select("snapshot_id", parsed.alias("envelope", "variants"))
-        .select("*", "envelope.*")
-        .withColumn("document", F.get("documents", 0))
-        .withColumn("readable", (whole & _text_is_well_typed(kind)).eqNullSafe(True))
-        .select("snapshot_id", "readable", F.when(F.col("readable"), F.col("document")).alias("document"))
-    )
+    return _with_document(_checked(archive, kind), kind)
 
 
-def latest_document(archive: DataFrame, kind: str) -> DataFrame:
-    """The newest readable document of this kind, parsed; no row if there is none."""
-    newest = parse_documents(archive, kind).where("readable").agg(F.max("snapshot_id")).first()[0]
-    return parse_documents(archive.where(F.col("snapshot_id") == newest), kind)
+def _latest(archive: DataFrame, kind: str) -> DataFrame:
+    return _checked(archive, kind).where("readable").orderBy(F.desc("snapshot_id")).limit(1)
+
 
+def latest_body(archive: DataFrame, kind: str) -> DataFrame:
+    """The text of the newest readable document of this kind; no row if there is none."""
+    return _latest(archive, kind).select("body")
 
-def _members(json_object: str) -> Column:
-    """An object's members as (key, value) rows. Of repeated keys, which the parser keeps, the last counts."""
-    by_key = f"sort_array(transform(map_keys({json_object}), (key, index) -> struct(key, index)))"
-    followed_by = f"slice({by_key}, 2, size({json_object}))"
-    last_of_key = f"zip_with({by_key}, {followed_by}, (this, next) -> if(this.key = next.key, NULL, this))"
-    member = f"struct(kept.key AS key, map_values({json_object})[kept.index] AS value)"
-    return F.inline(F.expr(f"transform(array_compact({last_of_key}), kept -> {member})"))
+
+def latest_document(archive: DataFrame, kind: str) -> DataFrame:
+    """The newest readable document of this kind, parsed; no row if there is none."""
+    return _with_document(_latest(archive, kind), kind)
 
 
 def _unnest(documents: DataFrame, path: str, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Descend one level of objects per name in `keys`, giving those columns and the `node` below them."""
     rows = documents.select("snapshot_id", *keep, F.col(path).alias("node"))
     for key in keys:
-        rows = rows.select(*rows.columns[:-1], _members("node").alias(key, "node"))
+        rows = rows.select(*rows.columns[:-1], F.explode("node").alias(key, "node"))
     return rows
 
 
@@ -153,12 +120,10 @@ def flatten_dataset(documents: DataFrame, kind: str) -> Dataset:
         return _unnest(documents, f"document.{section}", keys).selectExpr("snapshot_id", *keys, *values)
 
     def lists(section: str, keys: Sequence[str]) -> DataFrame:
-        types = {"campaign": "string", "channel": "string"} | dict.fromkeys(_MEASURES[kind].values(), "bigint")
-        values = (f"CAST(get(item, {at}) AS {types[column]}) AS {column}" for at, column in enumerate(types))
         return (
             _unnest(documents, f"document.{section}", keys)
             .select("snapshot_id", *keys, F.posexplode("node").alias("index", "item"))
-            .selectExpr("snapshot_id", *keys, "index + 1 AS rank", *values)
+            .selectExpr("snapshot_id", *keys, "index + 1 AS rank", "item.*")
         )
 
     dataset = Dataset(
@@ -171,6 +136,11 @@ def flatten_dataset(documents: DataFrame, kind: str) -> Dataset:
     return dataset
 
 
+def segment_entries(documents: DataFrame) -> DataFrame:
+    """Each vertical's entry in parsed segment documents, as `node`, with its `week_ending`."""
+    return _unnest(documents, "document", ["vertical"]).withColumn("week_ending", _iso_date(F.col("node.week_ending")))
+
+
 def flatten_segments(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The segment rows and the grand totals held by parsed segment documents."""
 
@@ -178,8 +148,7 @@ def flatten_segments(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         return [f"item.{field} AS {column}" for field, (column, _) in fields.items()]
 
     key = ["snapshot_id", "vertical", "week_ending"]
-    week = _iso_date(F.col("node.week_ending"))
-    verticals = _unnest(documents, "document", ["vertical"]).withColumn("week_ending", week)
+    verticals = segment_entries(documents)
     segments = verticals.select(*key, F.posexplode("node.segments").alias("index", "item"))
     grand_totals = verticals.select(*key, F.col("node.grand_total").alias("item")).dropna(subset="item")
     return (
@@ -188,6 +157,34 @@ def flatten_segments(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def describe_periods(documents: DataFrame, kind: str) -> DataFrame:
+    """Per `period` of each parsed document: when it was generated, and counts and sums of what it holds.
+
+    The period is "rolling", a month or a date, and in a segment document the vertical.
+    """
+    if kind == SEGMENT:
+        segments, grand_totals = flatten_segments(documents)
+        stamps = segment_entries(documents).select("snapshot_id", "vertical", "node.generated_at")
+        rows = stack("section", summary=segments, total=grand_totals).join(stamps, ["snapshot_id", "vertical"])
+        period = F.col("vertical")
+    else:
+        stamps = documents.select("snapshot_id", "document.generated_at")
+        rows = flatten_dataset(documents, kind).stacked().join(stamps, "snapshot_id")
+        period = F.lit(ROLLING) if kind == LIVE else F.col(*PERIOD_KEYS[kind]).cast("string")
+
+    def summed(name: str, section: str) -> Column:
+        value = F.col(name) if name in rows.columns else F.lit(0)
+        return total(F.when(F.col("section") == section, value)).alias(name)
+
+    return rows.groupBy("snapshot_id", period.alias("period"), "generated_at").agg(
+        F.count_if(F.col("section") == "summary").alias("entries"),
+        summed("total_leads", "summary"),
+        summed("save_users", "summary"),
+        F.count_if(F.col("section") == "campaign").alias("campaign_rows"),
+        summed("spend", "spend"),
+    )
+
+
 def _report(archive: DataFrame, kind: str) -> DataFrame:
     documents = parse_documents(archive, kind)
     summary = f"document.{SECTION_KEYS[kind].summary}"

@@ -16,15 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adfunnel.functions.frames import small_table, union_all
+from adfunnel.functions.frames import small_table
 from adfunnel.functions.json_text import json_scalar, list_nodes, object_nodes
-from adfunnel.session import materialize
+from adfunnel.session import materialize, materialize_measuring
 from adfunnel.sources.files import Files
 
 MEMBER_SCHEMA = "parent array<string>, in_list boolean, key string, json string"
-# How deep containers nest in a document, and how deep values nest within one line.
-CONTAINER_DEPTH = 3
-VALUE_DEPTH = 3
 
 # Prefixes that order a container's lines.
 _VALUE, _NESTED, _CLOSE = "0", "1", "2"
@@ -56,40 +53,52 @@ def _label(name: Column) -> Column:
     return F.concat(json_scalar(name), F.lit(": "))
 
 
-def _lines(members: DataFrame) -> DataFrame:
-    """Every line's `text`, with the `container` it stands in and its `slot` there."""
+def _containers(placed: DataFrame) -> DataFrame:
+    """Every `container` on some member's path, whether it `is_list`, and the `first_slot` of its content."""
+    path, depth = F.col("container"), F.col("depth")
+    is_parent = depth == F.array_size(path)
+    on_paths = placed.withColumn("depth", F.explode(F.sequence(F.lit(0), F.array_size(path))))
+    return on_paths.groupBy(F.slice(path, 1, depth).alias("container")).agg(
+        F.bool_or(is_parent & F.col("in_list")).alias("is_list"),
+        F.min(F.when(is_parent, F.col("slot")).otherwise(F.get(path, depth))).alias("first_slot"),
+    )
 
-    def line(container: Column, slot: Column, text: Column) -> Column:
-        return F.struct(container.alias("container"), slot.alias("slot"), text.alias("text"))
 
-    path, in_list, json = F.col("path"), F.col("in_list"), F.col("json")
+def _brackets(outlines: DataFrame) -> DataFrame:
+    """The lines that open each container within its parent, and that close it."""
 
-    def brackets(name: Column, depth: Column) -> Column:
-        is_list = in_list & (depth + 1 == F.array_size(path))
-        opening = F.concat(_label(name), F.when(is_list, "[").otherwise("{"))
-        return F.array(
-            line(F.slice(path, 1, depth), F.get(path, depth), opening),
-            line(F.slice(path, 1, depth + 1), F.lit(_CLOSE), F.when(is_list, "]").otherwise("}")),
-        )
+    def line(container: Column, slot: Column, text: Column) -> Column:
+        return F.struct(container.alias("container"), slot.alias("slot"), text.alias("text"))
 
-    placed = members.withColumn("path", F.transform("parent", lambda name: F.concat(F.lit(_NESTED), name)))
-    text = F.when(in_list, json).otherwise(F.concat(_label(F.col("key")), json))
-    own = F.array(line(path, F.concat(F.lit(_VALUE), "key"), text))
-    needed = placed.select(F.inline(F.concat(own, F.flatten(F.transform("parent", brackets)))))
+    path, is_list = F.col("container"), F.col("is_list")
+    step = F.element_at(path, -1)
+    opening = F.concat(_label(F.substr(step, F.lit(2))), F.when(is_list, "[").otherwise("{"))
+    both = F.array(
+        line(F.slice(path, 1, F.array_size(path) - 1), step, opening),
+        line(path, F.lit(_CLOSE), F.when(is_list, "]").otherwise("}")),
+    )
     root = [([], "", "{"), ([], _CLOSE, "}")]
-    outermost = small_table(members.sparkSession, root, "container array<string>, slot string, text string")
-    return union_all([needed.dropna(subset="text"), outermost]).distinct()
+    outermost = small_table(outlines.sparkSession, root, "container array<string>, slot string, text string")
+    return outlines.select(F.inline(F.when(F.array_size(path) > 0, both))).unionByName(outermost)
 
 
 def write_json(members: DataFrame, path: str) -> None:
     """Create or replace the file at `path`. Readers see the old or the new document, never a part."""
-    lines = materialize(_lines(members))
-    slot = F.col("slot")
+    json, slot = F.col("json"), F.col("slot")
+    placed = materialize(
+        members.select(
+            F.transform("parent", lambda name: F.concat(F.lit(_NESTED), name)).alias("container"),
+            F.when(json.isNotNull(), F.concat(F.lit(_VALUE), "key")).alias("slot"),
+            F.when(F.col("in_list"), json).otherwise(F.concat(_label(F.col("key")), json)).alias("text"),
+            "in_list",
+        )
+    )
+    outlines = _containers(placed)
+    lines = placed.where(slot.isNotNull()).drop("in_list").unionByName(_brackets(outlines))
     is_content = slot.startswith(_VALUE) | slot.startswith(_NESTED)
-    firsts = lines.where(is_content).groupBy("container").agg(F.min(slot).alias("first_slot"))
     indent = F.repeat(F.lit(" "), F.array_size("container") + is_content.cast("int"))
     comma = F.when(is_content & (slot > F.col("first_slot")), ",").otherwise("")
-    in_order = lines.join(firsts, "container", "left").orderBy(F.array_append("container", slot))
+    in_order = lines.join(outlines, "container", "left").orderBy(F.array_append("container", slot))
     Files(members.sparkSession).write_lines(path, in_order.select(F.concat(indent, comma, "text")))
 
 
@@ -98,13 +107,11 @@ def _pointer(parent: Column, key: Column) -> Column:
     return F.concat(parent, F.lit("/"), escaped)
 
 
-def _as_object(*text: Column | str) -> Column:
-    """Parse a line like `"name": 1` as an object with that one member."""
-    return object_nodes(F.concat(F.lit("{"), *text, F.lit("}")))
+def _read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """The lines that hold a member or that `opens` a container, and how deep the containers nest.
 
-
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines that hold a member or that `opens` a container. Each opening starts a new `run` in its split."""
+    Each opening starts a new `run` in its split.
+    """
     text = F.ltrim("value", F.lit(" ,"))
     lines = spark.read.text(path).select(
         F.col("_metadata.file_block_start").alias("split"),
@@ -114,17 +121,18 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
         (text.endswith("{") | text.endswith("[")).alias("opens"),
     )
     so_far = Window.partitionBy("split").orderBy("serial")
-    return materialize(lines.where(~F.col("text").isin("}", "]")).withColumn("run", F.count_if("opens").over(so_far)))
+    in_runs = lines.where(~F.col("text").isin("}", "]")).withColumn("run", F.count_if("opens").over(so_far))
+    return materialize_measuring(in_runs, F.max(F.when(F.col("opens"), F.col("depth"))))
 
 
-def _locate_runs(lines: DataFrame) -> DataFrame:
+def _locate_runs(lines: DataFrame, deepest: int) -> DataFrame:
     """For each run of members: the `path` of its parent, and the `shift` from serials to list indexes.
 
     The parent is the container that was opened last, possibly in an earlier split. Finding it takes one
     sorted pass, but over just one row per container and split.
     """
     opens, text, depth = F.col("opens"), F.col("text"), F.col("depth")
-    name = _as_object(F.left(text, F.length(text) - 1), F.lit("null"))[0]["key"]
+    name = F.json_object_keys(F.concat(F.lit("{"), F.left(text, F.length(text) - 1), F.lit("null}")))[0]
     runs = lines.groupBy("split", "run").agg(
         F.max(F.when(opens, depth)).alias("depth"),
         F.max(F.when(opens & (depth > 0), _pointer(F.lit(""), name))).alias("step"),
@@ -139,7 +147,7 @@ def _locate_runs(lines: DataFrame) -> DataFrame:
 
     steps = [
         F.when(latest(depth) >= level, latest(F.when(depth == level, F.col("step"))))
-        for level in range(1, CONTAINER_DEPTH + 1)
+        for level in range(1, deepest + 1)
     ]
     members_before = F.col("members_through") - F.col("size")
     first_index = members_before - latest(F.when(depth.isNotNull(), members_before))
@@ -152,10 +160,30 @@ def _locate_runs(lines: DataFrame) -> DataFrame:
     )
 
 
-def _descend(parents: DataFrame, nodes: Column) -> DataFrame:
-    """Replace each row by `nodes`, extending its `path` by their keys. A node without a key stays in place."""
-    path = F.coalesce(_pointer(F.col("path"), F.col("key")), "path")
-    return parents.select("path", F.inline(nodes)).select(path.alias("path"), "text", "is_string")
+def _scalars(path: Column, members: Column) -> Column:
+    """The scalars within some members of the container at `path`, at any depth, each with its own pointer as `key`.
+
+    The fold opens one level per step. It has a step for every opening bracket, which is never too few, and a step
+    that finds nothing left to open costs nothing.
+    """
+
+    def is_container(node: Column) -> Column:
+        return (~node.is_string & F.left(node.text, F.lit(1)).isin("{", "[")).eqNullSafe(True)
+
+    def children(node: Column) -> Column:
+        found = F.when(node.text.startswith("{"), object_nodes(node.text)).otherwise(list_nodes(node.text))
+        return F.transform(found, lambda child: child.withField("key", _pointer(node.key, child.key)))
+
+    def open_level(state: Column, _: Column) -> Column:
+        done, pending = state[0], state[1]
+        opened = F.flatten(F.transform(F.filter(pending, is_container), children))
+        moved_on = F.array(F.concat(done, F.filter(pending, lambda node: ~is_container(node))), opened)
+        return F.when(F.exists(pending, is_container), moved_on).otherwise(state)
+
+    whole = F.struct(path, F.concat(F.lit("{"), members, F.lit("}")), F.lit(False))
+    start = F.array(F.array(), F.array(whole)).cast("array<array<struct<key: string, text: string, is_string: boolean>>>")
+    steps = F.sequence(F.lit(0), F.regexp_count(members, F.lit(r"[{\[]")))
+    return F.aggregate(steps, start, open_level, lambda state: F.flatten(state))
 
 
 def read_scalars(spark: SparkSession, path: str) -> DataFrame:
@@ -165,21 +193,14 @@ def read_scalars(spark: SparkSession, path: str) -> DataFrame:
     """
     if not Files(spark).exists(path):
         return small_table(spark, [], "path string, text_value string, number_value double")
-    lines = _read_lines(spark, path)
+    lines, deepest = _read_lines(spark, path)
     index = F.when(F.col("in_list"), _label((F.col("serial") + F.col("shift")).cast("string"))).otherwise("")
-    members = lines.where(~F.col("opens")).join(_locate_runs(lines), ["split", "run"])
+    members = lines.where(~F.col("opens")).join(_locate_runs(lines, deepest), ["split", "run"])
     # Parsing costs far more than reading, so it is spread wider than the file's splits.
     spread = members.repartition(spark.sparkContext.defaultParallelism, "serial")
-    nodes = _descend(spread, _as_object(index, "text"))
+    nodes = spread.select(F.inline(_scalars(F.col("path"), F.concat(index, "text"))).alias("path", "text", "is_string"))
 
     text, is_string = F.col("text"), F.col("is_string")
-    one_level_down = (
-        F.when(~is_string & text.startswith("{"), object_nodes(text))
-        .when(~is_string & text.startswith("["), list_nodes(text))
-        .otherwise(F.expr("array(struct(string(NULL) AS key, text, is_string))"))
-    )
-    for _ in range(VALUE_DEPTH):
-        nodes = _descend(nodes, one_level_down)
     is_text = is_string | text.isin("true", "false")
     return nodes.select(
         "path", F.when(is_text, text).alias("text_value"), F.when(~is_text, text.cast("double")).alias("number_value")

@@ -1,12 +1,12 @@
-"""Expressions that build and take apart JSON text.
-
-Spark decodes a variant's strings with the JVM's default charset, which garbles them wherever that isn't
-UTF-8. So variants are used only to learn a value's type, never to carry its text.
-"""
+"""Expressions that build and take apart JSON text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# No JSON value other than a marked string begins with this character.
+STRING_MARK = "_"
+_REST_OF_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+
 
 def json_scalar(value: Column | str) -> Column:
     """The JSON text of a string, number, date or null."""
@@ -19,8 +19,13 @@ def json_list(*values: Column | str) -> Column:
     return F.concat(F.lit("["), F.concat_ws(",", *map(json_scalar, values)), F.lit("]"))
 
 
-def _node(key: Column, text: Column, typed: Column) -> Column:
-    is_string = F.schema_of_variant(typed).eqNullSafe("STRING")
+def mark_strings(json: Column) -> Column:
+    """Begin every string and key with `STRING_MARK`. Spark reads any value as text; this shows which ones were."""
+    return F.regexp_replace(json, _REST_OF_STRING, f'"{STRING_MARK}$1')
+
+
+def _node(key: Column, text: Column, marked: Column) -> Column:
+    is_string = marked.startswith(STRING_MARK).eqNullSafe(True)
     return F.struct(key.cast("string").alias("key"), text.alias("text"), is_string.alias("is_string"))
 
 
@@ -29,11 +34,12 @@ def object_nodes(json: Column) -> Column:
 
     A string's `text` is unescaped, that of null is null, and any other value's is its JSON.
     """
-    texts, typed = (F.from_json(json, f"map<string, {kind}>", {"mode": "FAILFAST"}) for kind in ("string", "variant"))
-    return F.zip_with(F.map_entries(texts), F.map_values(typed), lambda it, kind: _node(it["key"], it["value"], kind))
+    texts, marks = (F.from_json(it, "map<string, string>", {"mode": "FAILFAST"}) for it in (json, mark_strings(json)))
+    return F.zip_with(F.map_entries(texts), F.map_values(marks), lambda it, mark: _node(it["key"], it["value"], mark))
 
 
 def list_nodes(json: Column) -> Column:
     """A list's items in the form of `object_nodes`, keyed by their index from 0."""
-    items = F.arrays_zip(*(F.from_json(json, f"array<{kind}>").alias(kind) for kind in ("string", "variant")))
-    return F.transform(items, lambda item, index: _node(index, item["string"], item["variant"]))
+    texts, marks = (F.from_json(it, "array<string>") for it in (json, mark_strings(json)))
+    items = F.zip_with(texts, marks, lambda text, mark: F.array(text, mark))
+    return F.transform(items, lambda item, index: _node(index, item[0], item[1]))

@@ -72,10 +72,13 @@ def campaign_funnel(
     return sizeable_campaigns(count_funnel(touches, [*by, *CELL, "campaign"]), min_users)
 
 
-def rank_campaigns(campaigns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add each row's `rank` in its vertical: most users first, then by channel and name."""
+def rank_campaigns(campaigns: DataFrame, by: Sequence[str] = (), at_most: int | None = None) -> DataFrame:
+    """Add each row's `rank` in its vertical: most users first, then by channel and name.
+
+    `at_most` is the number of rows, where a gate has just counted them.
+    """
     order = [F.desc("users"), F.asc("channel"), F.asc_nulls_last("campaign")]
-    return numbered(campaigns, "rank", [*by, "vertical"], order)
+    return numbered(campaigns, "rank", [*by, "vertical"], order, at_most=at_most)
 
 
 def fill_grid(summary: DataFrame, rules: FunnelRules = FUNNEL, by: Sequence[str] = ()) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, HEALTH_THRESHOLDS, FunnelRules
-from adfunnel.functions.dates import DateRange, utc_date
+from adfunnel.functions.dates import DateRange
 from adfunnel.functions.frames import small_table
 from adfunnel.functions.scalars import nan_to_null, total, totals
 from adfunnel.operators.goals import metric_total
+from adfunnel.operators.listings import live_ads
 from adfunnel.operators.traffic import attribute_verticals, explode_touches, keep_verticals
 from adfunnel.session import materialize
 
@@ -48,14 +49,10 @@ def _traffic(touches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return audience, counted.where(F.isnotnull("category")).select("category", "views")
 
 
-def _supply(ads: DataFrame, leads: DataFrame, approved: DateRange, leads_needed: float) -> DataFrame:
+def _supply(live: DataFrame, leads_needed: float) -> DataFrame:
     """Per category: its live `listings`, those `contacted`, and those `served` by a market with enough leads."""
-    contacts = leads.groupBy("ad_id").agg(F.count("*").alias("leads"))
-    markets = (
-        ads.join(contacts, "ad_id", "left")
-        .where(utc_date("approved_at").between(approved.first, approved.last) | F.isnotnull("leads"))
-        .groupBy("category", "city_id")
-        .agg(F.count("*").alias("listings"), F.count("leads").alias("contacted"), *totals("leads"))
+    markets = live.groupBy("category", "city_id").agg(
+        F.count("*").alias("listings"), F.count_if(F.col("leads") > 0).alias("contacted"), *totals("leads")
     )
     served = F.when(F.col("leads") >= F.col("listings") * leads_needed, F.col("listings"))
     return markets.groupBy("category").agg(*totals("listings", "contacted"), total(served).alias("served"))
@@ -88,14 +85,14 @@ def measure_readings(
     visits: DataFrame,
     leads: DataFrame,
     categories: DataFrame,
+    listing_periods: DataFrame,
     dates: DateRange,
     rules: FunnelRules = FUNNEL,
-    listing_days: int = 365,
     leads_needed: float = 1.0,
 ) -> DataFrame:
     """Compute each vertical's six readings over `dates`, from human traffic of all channels.
 
-    A listing is live if it was approved in the last `listing_days` or got a lead. A market is a category
+    A listing is live if it had a spell on the site within `dates` or got a lead. A market is a category
     in a city.
 
     - `ad_coverage`: live listings that got a lead, as a share of all live listings.
@@ -111,7 +108,7 @@ def measure_readings(
     categories = keep_verticals(categories, rules.verticals)
     humans = visits.where(dates.covers() & ~F.col("is_bot").eqNullSafe(True))
     audience, views = _traffic(attribute_verticals(explode_touches(humans), categories))
-    supply = _supply(ads, leads.where(dates.covers()), DateRange.rolling(dates.last, listing_days), leads_needed)
+    supply = _supply(live_ads(ads, listing_periods, leads, dates), leads_needed)
     shares = _listing_shares(supply.join(categories, "category").join(views, "category", "left").fillna({"views": 0}))
     periods = [(name, dates.last.isoformat()) for name in rules.verticals]
     return (

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.config import PROPERTY, SegmentRules, Uplift
-from adfunnel.functions.dates import utc_date
-from adfunnel.functions.frames import broadcast_if_small
-from adfunnel.functions.scalars import first_match, lookup, nan_to_null
+from adfunnel.functions.dates import DateRange, utc_date
+from adfunnel.functions.frames import broadcast_if_small, union_all
+from adfunnel.functions.scalars import first_match, lookup, nan_to_null, totals
 from adfunnel.sources.schemas import JOIN_KEYS
 
 SEGMENT_PARTS = ("domain", "category_name", "region", "tier")
@@ -36,9 +36,21 @@ def eligible_ads(ads: DataFrame, rules: SegmentRules = PROPERTY) -> DataFrame:
     return ads.where(is_eligible(rules)).withColumn("approval_year", F.year(utc_date("approved_at")))
 
 
+def live_ads(ads: DataFrame, listing_periods: DataFrame, leads: DataFrame, dates: DateRange) -> DataFrame:
+    """The listings that had a spell on the site within `dates`, or else got a lead then, with their `leads`.
+
+    Spells may repeat and overlap. One without an end is still running, and one that ends before it begins is ignored.
+    """
+    first, last = F.greatest("live_from", F.lit(dates.first)), F.least("live_until", F.lit(dates.last))
+    spells = listing_periods.where(first <= last).select("ad_id")
+    contacts = leads.where(dates.covers()).select("ad_id", F.lit(1).alias("leads"))
+    return ads.join(union_all([spells, contacts]).groupBy("ad_id").agg(*totals("leads")), "ad_id")
+
+
 def attach_price_thresholds(ads: DataFrame, price_tiers: DataFrame, legacy_tiers: DataFrame) -> DataFrame:
-    """Look up the current thresholds by city id and the legacy threshold by city name."""
-    current = ads.join(broadcast_if_small(price_tiers), list(JOIN_KEYS["price_tiers"]), "left")
+    """Look up the current thresholds by city id, and by year if they have one, and the legacy one by city name."""
+    yearly = ["approval_year"] if "approval_year" in price_tiers.columns else []
+    current = ads.join(broadcast_if_small(price_tiers), [*JOIN_KEYS["price_tiers"], *yearly], "left")
     return current.join(broadcast_if_small(legacy_tiers), list(JOIN_KEYS["legacy_tiers"]), "left")
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,55 +17,95 @@ from adfunnel.plans.live import read_live, write_live
 from adfunnel.plans.monthly import read_monthly, write_months
 from adfunnel.plans.segments import write_segments
 from adfunnel.plans.tables import SEGMENT_TOTALS, SEGMENTS
-from adfunnel.session import materialize, run_concurrently
+from adfunnel.session import materialize, materialize_measuring, run_concurrently
 from adfunnel.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
 
+class UnreadableDocument(ValueError):
+    """A store's only copy of a dataset is a document that can't be read, so it must not be overwritten."""
+
+
 def document_path(store: Store, kind: str) -> str:
     """Where the dashboard finds the JSON document of one dataset."""
     return store.path("documents", f"{kind}.json")
 
 
-def export_if_changed(store: Store, kind: str, as_of: date, rules: FunnelRules = FUNNEL) -> None:
-    """Write a dataset's JSON document if its tables have changed since it was last written."""
-    progress, path = store.progress(kind), document_path(store, kind)
-    if progress.get("exported", True):
+def export_if_changed(
+    store: Store, kind: str, as_of: date, rules: FunnelRules = FUNNEL, generated_at: datetime | None = None
+) -> None:
+    """Write a dataset's JSON document if its tables have changed since, stamped by default with the time of now.
+
+    In the segment document only the verticals that changed are written anew.
+    """
+    progress, path, stamp = store.progress(kind), document_path(store, kind), generated_at or datetime.now(UTC)
+    if progress.get("exported", True) or progress.get("adopting"):
         return
     if kind == LIVE:
-        exporting.export_live(read_live(store), path, as_of, rules)
+        exporting.export_live(read_live(store), path, stamp, rules)
     elif kind == MONTHLY:
         through = date.fromisoformat(progress.get("current_month_through", as_of.isoformat()))
-        exporting.export_monthly(read_monthly(store), path, as_of, through)
+        exporting.export_monthly(read_monthly(store), path, stamp, through)
     elif kind == DAILY:
-        exporting.export_daily(read_daily(store), path, as_of, rules)
+        exporting.export_daily(read_daily(store), path, stamp, as_of, rules)
     else:
-        exporting.export_segments(store.read(SEGMENTS), store.read(SEGMENT_TOTALS), path, as_of)
-    store.record(kind, exported=True)
+        published = progress.get("published", []) if store.files.exists(path) else []
+        changed = (store.read(table).where(~F.col("vertical").isin(published)) for table in (SEGMENTS, SEGMENT_TOTALS))
+        exporting.export_segments(*changed, path, stamp)
+    _record_exported(store, kind)
+
+
+def _record_exported(store: Store, kind: str, **more: object) -> None:
+    verticals = {"published": list(store.progress(kind).get("weeks", {}))} if kind == SEGMENT else {}
+    store.record(kind, exported=True, **verticals, **more)
+
+
+def adopt_document(store: Store, kind: str) -> None:
+    """Fill a dataset's tables from its document, if the store has only that, so no save or past period is lost.
+
+    The document stays as it is. An adoption that was interrupted starts over, and nothing is exported meanwhile.
+    """
+    progress, path = store.progress(kind), document_path(store, kind)
+    if (progress and not progress.get("adopting")) or not store.files.exists(path):
+        return
+    document = importing.latest_document(importing.read_document_file(store.spark, path, kind), kind)
+    document, readable = materialize_measuring(document, F.count("*"))
+    if not readable:
+        raise UnreadableDocument(f"{path} is no readable {kind} document; repair it or move it away")
+    store.record(kind, adopting=True)
+    _write_tables(store, document, kind)
+    _record_exported(store, kind, adopting=False)
 
 
 def latest_dataset(archive: DataFrame, kind: str) -> Dataset:
     """The tables of the newest readable live, monthly or daily document; empty if there is none."""
-    document = materialize(importing.latest_document(archive, kind))
+    return _dataset_of(materialize(importing.latest_document(archive, kind)), kind)
+
+
+def _dataset_of(document: DataFrame, kind: str) -> Dataset:
     return importing.flatten_dataset(document, kind).map(lambda rows: rows.drop("snapshot_id"))
 
 
 def restore(store: Store, archive: DataFrame, kind: str) -> None:
     """Seed the store from the newest readable document of one kind, so the jobs carry on from there."""
+    _write_tables(store, materialize(importing.latest_document(archive, kind)), kind)
+
+
+def _write_tables(store: Store, document: DataFrame, kind: str) -> None:
+    if kind == SEGMENT:
+        weeks = importing.segment_entries(document).select("vertical", "week_ending").collect()
+        write_segments(store, *importing.flatten_segments(document), dict(weeks))
+        return
+    history = _dataset_of(document, kind)
     if kind == LIVE:
-        write_live(store, latest_dataset(archive, kind), as_of=None)
+        write_live(store, history, as_of=None)
     elif kind == MONTHLY:
-        history = latest_dataset(archive, kind)
         write_months(store, history, history.stacked().agg(F.collect_set("month")).first()[0])
-    elif kind == DAILY:
-        history = latest_dataset(archive, kind)
+    else:
         write_spend_days(store, history.spend)
         write_summary_days(store, history.summary)
         store.record(DAILY, last_day=history.summary.agg(F.max("date")).first()[0], exported=False)
-    else:
-        segments, grand_totals = importing.flatten_segments(materialize(importing.latest_document(archive, kind)))
-        write_segments(store, segments, grand_totals, dict(grand_totals.select("vertical", "week_ending").collect()))
 
 
 def import_archive(store: Store, archive: DataFrame, kind: str) -> Mapping[str, DataFrame]:

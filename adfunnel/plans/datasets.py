@@ -83,6 +83,6 @@ def reported(counted: Dataset, timeframe: Timeframe, rules: FunnelRules = FUNNEL
     return Dataset(grid, campaigns, counted.spend)
 
 
-def ranked(dataset: Dataset, timeframe: Timeframe) -> Dataset:
+def ranked(dataset: Dataset, timeframe: Timeframe, at_most: int | None = None) -> Dataset:
     """Add `rank` to the campaigns, so that their order survives storage."""
-    return dataset._replace(campaigns=rank_campaigns(dataset.campaigns, timeframe.keys))
+    return dataset._replace(campaigns=rank_campaigns(dataset.campaigns, timeframe.keys, at_most))

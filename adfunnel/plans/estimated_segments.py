@@ -4,24 +4,23 @@ Both are estimated from the vertical's own listings and leads, and then go throu
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
-from datetime import MINYEAR, date
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.config import FUNNEL, PROPERTY, FunnelRules, SegmentRules
-from adfunnel.functions.dates import DateRange, utc_date
+from adfunnel.config import FUNNEL, FunnelRules, SegmentRules
+from adfunnel.functions.dates import DateRange
 from adfunnel.functions.scalars import totals
 from adfunnel.models.prices import PRICE_CELL, price_terciles
 from adfunnel.operators import listings
 from adfunnel.operators.demand import latest_week
 from adfunnel.operators.periods import week_window
 from adfunnel.operators.quality import SKIPPED
-from adfunnel.operators.traffic import keep_verticals
+from adfunnel.plans.other_segments import NO_CATEGORIES, category_codes, plain_rules, vertical_sources
 from adfunnel.plans.outcome import Outcome
-from adfunnel.plans.segments import refresh_segments, week_rows
+from adfunnel.plans.segments import already_stored, refresh_segments, week_rows
 from adfunnel.session import materialize, run_concurrently
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
@@ -31,30 +30,15 @@ THIN_MARKET_ADS = 5
 BALANCED_WITHIN = 0.2
 
 
-def plain_rules(vertical: str, categories: Sequence[int]) -> SegmentRules:
-    """Segment by category code and the usual regions, with the same thresholds for all approval years."""
-    return replace(
-        PROPERTY,
-        vertical=vertical,
-        category_range=(min(categories), max(categories)),
-        category_names={code: str(code) for code in categories},
-        domains={"sell": "offer", "let": "rental"},
-        primary_domains={},
-        base_year=MINYEAR,
-        uplifts=(),
-        default_factor=1.0,
-    )
-
-
 def estimate_effectiveness(
     segmented: DataFrame, leads: DataFrame, week_ending: date, need_ratio: float = 1.0
 ) -> DataFrame:
-    """One week of supply and demand figures per segment, in the shape that upstream delivers them.
+    """One week of supply and demand figures for live listings, in the shape that upstream delivers them.
 
     A listing is taken to need `need_ratio` times the leads that the vertical's average listing got.
     """
     key = ["segment", *listings.SEGMENT_PARTS]
-    live = segmented.where(F.isnotnull("segment") & (utc_date("approved_at") <= week_ending)).select("ad_id", *key)
+    live = segmented.where(F.isnotnull("segment")).select("ad_id", *key)
     contacts = week_window(leads, week_ending).groupBy("ad_id", "date", "client_id").count()
     demand = (
         contacts.join(live, "ad_id")
@@ -85,17 +69,15 @@ def estimate_effectiveness(
 
 def estimated_sources(sources: Sources, rules: SegmentRules, week_ending: date, need_ratio: float) -> Sources:
     """One vertical's sources, with price terciles for thresholds and estimated weekly figures."""
-    own = F.col("category").isin(*rules.category_names)
-    ads, leads = sources.read("ads").where(own), sources.read("leads").where(own)
+    own = vertical_sources(sources, list(rules.category_names))
+    ads, leads = own.read("ads"), own.read("leads")
     terciles = price_terciles(listings.eligible_ads(ads, rules), PRICE_CELL)
     tiers = materialize(terciles.selectExpr(*PRICE_CELL, "lower_tercile AS mid_price", "upper_tercile AS high_price"))
-    # The legacy thresholds and the new-build list are about property only.
-    legacy, primary = (sources.read(name).where(F.lit(False)) for name in ("legacy_tiers", "primary_ads"))
-    segmented = listings.segmented_ads(listings.tiered_ads(ads, tiers, legacy, rules), primary, rules)
+    live = listings.live_ads(ads, own.read("listing_periods"), leads, DateRange.week(week_ending))
+    tiered = listings.tiered_ads(live, tiers, own.read("legacy_tiers"), rules)
+    segmented = listings.segmented_ads(tiered, own.read("primary_ads"), rules)
     figures = estimate_effectiveness(segmented, leads, week_ending, need_ratio)
-    return sources.overriding(
-        ads=ads, leads=leads, price_tiers=tiers, legacy_tiers=legacy, primary_ads=primary, effectiveness=figures
-    )
+    return own.overriding(price_tiers=tiers, effectiveness=figures)
 
 
 def refresh_estimated_segments(
@@ -103,15 +85,16 @@ def refresh_estimated_segments(
 ) -> dict[str, Outcome]:
     """Refresh these verticals for the latest upstream week, so that all verticals show the same week.
 
-    Their need for leads stands in the same proportion to their leads as upstream finds for its own.
+    Their need for leads stands in the same proportion to their leads as upstream finds for its own. For a vertical
+    whose week is already stored, neither listings nor leads are read.
     """
-    outcomes = dict.fromkeys(verticals, Outcome(SKIPPED, "upstream has no week, or the vertical no categories"))
     week_ending = latest_week(sources.read("effectiveness"))
     if week_ending is None:
-        return outcomes
+        return dict.fromkeys(verticals, Outcome(SKIPPED, "upstream has no week"))
+    outcomes = {vertical: already_stored(store, vertical, week_ending) or NO_CATEGORIES for vertical in verticals}
+    due = category_codes(sources, [vertical for vertical, outcome in outcomes.items() if outcome is NO_CATEGORIES])
     ratio = week_rows(sources, week_ending).selectExpr("try_divide(sum(lead_need), sum(total_leads))").first()[0]
-    taxonomy = keep_verticals(sources.read("categories"), verticals).groupBy("vertical")
-    all_rules = [plain_rules(*row) for row in taxonomy.agg(F.sort_array(F.collect_set("category"))).collect()]
+    all_rules = [plain_rules(vertical, codes, {code: str(code) for code in codes}) for vertical, codes in due.items()]
     estimates = [partial(estimated_sources, sources, each, week_ending, ratio or 1.0) for each in all_rules]
     for segment_rules, inputs in zip(all_rules, run_concurrently(store.spark, estimates)):
         outcomes[segment_rules.vertical] = refresh_segments(inputs, store, segment_rules, rules)

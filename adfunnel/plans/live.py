@@ -13,7 +13,7 @@ from adfunnel.operators.funnel import MEASURES
 from adfunnel.operators.quality import WRITTEN
 from adfunnel.operators.saves import carry_campaign_saves, carry_summary_saves
 from adfunnel.plans.datasets import count_dataset, ranked, reported, rolling_timeframe
-from adfunnel.plans.outcome import Outcome, gate_tables, gated_parts
+from adfunnel.plans.outcome import Outcome, gate_counts, gated_parts, table_sizes
 from adfunnel.plans.tables import LIVE_TABLES
 from adfunnel.session import run_concurrently
 from adfunnel.sources.store import Store
@@ -57,12 +57,13 @@ def commit_live(
     store: Store, counted: Dataset, as_of: date, rules: FunnelRules, minimums: Mapping[str, int]
 ) -> Outcome:
     """Store the counted window unless it is thin. If it has no saves, the stored ones are carried over."""
-    outcome = gate_tables(gated_parts(counted), minimums)
+    sizes = table_sizes(gated_parts(counted))
+    outcome = gate_counts(sizes, minimums)
     if outcome.status == WRITTEN:
         if "save_users" not in counted.summary.columns:
             counted = carry_saves(counted, read_live(store), rules)
         timeframe = rolling_timeframe(as_of, rules)
-        write_live(store, ranked(reported(counted, timeframe, rules), timeframe), as_of)
+        write_live(store, ranked(reported(counted, timeframe, rules), timeframe, sizes["campaigns"]), as_of)
     return outcome
 
 

@@ -1,10 +1,14 @@
 """Keeps the monthly history current, and recomputes past months on request."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from adfunnel.config import FUNNEL, MINIMUM_ROWS, FunnelRules
 from adfunnel.dataset import Dataset
 from adfunnel.documents.layout import MONTHLY
@@ -21,6 +25,8 @@ from adfunnel.session import run_concurrently
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
 
+log = logging.getLogger(__name__)
+
 
 def read_monthly(store: Store) -> Dataset:
     """The stored monthly history; empty if there is none yet."""
@@ -45,9 +51,10 @@ def _replace_passing_months(
 
     passed = [month for month, outcome in outcomes.items() if outcome.status == WRITTEN]
     if passed:
+        campaign_rows = sum(found.get("campaigns", 0) for found in counts.values())
         fresh = counted._replace(
             summary=fill_grid(counted.summary, rules, ["month"]),
-            campaigns=rank_campaigns(keep_verticals(counted.campaigns, rules.verticals), ["month"]),
+            campaigns=rank_campaigns(keep_verticals(counted.campaigns, rules.verticals), ["month"], campaign_rows),
         )
         write_months(store, fresh, passed)
     return outcomes
@@ -62,22 +69,49 @@ def open_months(as_of: date, rules: FunnelRules = FUNNEL) -> Timeframe:
     return Timeframe(DateRange(oldest.replace(day=1), as_of), "month")
 
 
-def commit_month(
+def commit_open_months(
     store: Store, counted: Dataset, as_of: date, rules: FunnelRules, minimums: Mapping[str, int]
-) -> Outcome:
-    """Store each of the counted `open_months` unless it is thin.
-
-    While the month before is being closed, a new month that is still thin is skipped instead of failed.
-    """
+) -> dict[str, Outcome]:
+    """Store each of the counted `open_months` unless it is thin. A month still empty on its first day is skipped."""
     through = {month_of(dates.last): dates.last for dates in open_months(as_of, rules).periods()}
     outcomes = _replace_passing_months(store, counted, list(through), rules, minimums)
     written = [month for month, outcome in outcomes.items() if outcome.status == WRITTEN]
     if written:
         store.record(MONTHLY, current_month=written[-1], current_month_through=through[written[-1]])
+    if as_of.day == 1 and counted.summary.where(F.col("month") == month_of(as_of)).isEmpty():
+        outcomes[month_of(as_of)] = Outcome(SKIPPED, "no traffic yet on its first day")
+    return outcomes
+
+
+def commit_month(
+    store: Store, counted: Dataset, as_of: date, rules: FunnelRules, minimums: Mapping[str, int]
+) -> Outcome:
+    """`commit_open_months` as one stage, which fails unless the oldest open month is written.
+
+    While the month before is being closed, a new month that is still thin therefore only skips the stage.
+    """
+    outcomes = commit_open_months(store, counted, as_of, rules, minimums)
     reason = "; ".join(f"{month} has {outcome.reason}" for month, outcome in outcomes.items())
-    if min(through) not in written:
+    if outcomes[min(outcomes)].status != WRITTEN:
         return Outcome(FAILED, reason)
-    return Outcome(WRITTEN if month_of(as_of) in written else SKIPPED, reason)
+    return Outcome(WRITTEN if outcomes[month_of(as_of)].status == WRITTEN else SKIPPED, reason)
+
+
+def close_months(
+    sources: Sources,
+    store: Store,
+    as_of: date,
+    closing_days: int,
+    rules: FunnelRules = FUNNEL,
+    minimums: Mapping[str, int] = MINIMUM_ROWS[MONTHLY],
+) -> dict[str, Outcome]:
+    """Refresh the month to date and, within its first `closing_days`, the whole month before. Each is gated alone."""
+    rules = replace(rules, closing_days=closing_days)
+    counted = count_dataset(sources, open_months(as_of, rules), rules)
+    outcomes = commit_open_months(store, counted, as_of, rules, minimums)
+    for month, outcome in outcomes.items():
+        log.info("%s %s: %s", month, *outcome)
+    return outcomes
 
 
 def refresh_month(

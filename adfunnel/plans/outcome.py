@@ -34,7 +34,11 @@ def gate_counts(counts: Mapping[str, int], minimums: Mapping[str, int]) -> Outco
     return Outcome(FAILED, f"too few rows: {listing}")
 
 
+def table_sizes(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows in each table, counted in one action."""
+    return dict(check_row_counts(tables, dict.fromkeys(tables, 0)).select("check_name", "row_count").collect())
+
+
 def gate_tables(tables: Mapping[str, DataFrame], minimums: Mapping[str, int]) -> Outcome:
-    """`gate_counts` on the sizes of the tables, counted in one action."""
-    checks = check_row_counts(tables, minimums).select("check_name", "row_count")
-    return gate_counts(dict(checks.collect()), minimums)
+    """`gate_counts` on the sizes of the tables."""
+    return gate_counts(table_sizes(tables), minimums)

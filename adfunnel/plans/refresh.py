@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from adfunnel.documents.layout import DAILY, LIVE, MONTHLY, SEGMENT
 from adfunnel.functions.frames import stack
 from adfunnel.functions.scalars import total
 from adfunnel.operators.quality import FAILED
-from adfunnel.plans.archive import export_if_changed
+from adfunnel.plans.archive import UnreadableDocument, adopt_document, export_if_changed
 from adfunnel.plans.daily import commit_days, pending_days, read_daily
 from adfunnel.plans.datasets import count_datasets, rolling_timeframe
 from adfunnel.plans.live import commit_live, live_measures, read_live
@@ -21,7 +21,7 @@ from adfunnel.plans.monthly import commit_month, open_months, read_monthly
 from adfunnel.plans.outcome import Outcome
 from adfunnel.plans.segments import refresh_segments
 from adfunnel.plans.tables import SEGMENTS
-from adfunnel.session import run_concurrently
+from adfunnel.session import alongside, run_concurrently
 from adfunnel.sources.schemas import WAREHOUSE_SCHEMAS
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
@@ -61,6 +61,15 @@ def _holdings(store: Store) -> dict[str, list]:
     return {stage: figures for stage, *figures in sizes.collect()}
 
 
+def _adopted(store: Store, kind: str) -> Outcome | None:
+    """Start from an existing document. One that can't be read gives the failure of its stage."""
+    try:
+        adopt_document(store, kind)
+    except UnreadableDocument as refusal:
+        return Outcome(FAILED, str(refusal))
+    return None
+
+
 def refresh_all(
     sources: Sources,
     store: Store,
@@ -69,14 +78,20 @@ def refresh_all(
     segment_rules: SegmentRules = PROPERTY,
     minimums: Mapping[str, Mapping[str, int]] = MINIMUM_ROWS,
     recount_saves: bool = False,
+    generated_at: datetime | None = None,
 ) -> list[StageReport]:
     """Refresh the live, monthly, daily and segment datasets, and publish their JSON documents.
 
     The three funnel datasets overlap in time, so they are counted together and then committed in order.
     A stage that its gate blocks stops the later ones; a skipped stage doesn't. What earlier stages wrote
     stays and is published, even if a later one fails or raises.
+
+    A store that holds documents but no tables is taken over, with its saves and history. The documents are
+    stamped `generated_at`, by default the time at which the run starts.
     """
+    generated_at, kinds = generated_at or datetime.now(UTC), (LIVE, MONTHLY, DAILY, SEGMENT)
     sources.verify(WAREHOUSE_SCHEMAS)
+    refusals = dict(zip(kinds, run_concurrently(store.spark, [partial(_adopted, store, kind) for kind in kinds])))
     window, months, days = rolling_timeframe(as_of, rules), open_months(as_of, rules), pending_days(store, as_of, rules)
     timeframes = [window, months, days]
     counted = count_datasets(sources, timeframes, [window, months], timeframes, rules, live_measures(recount_saves))
@@ -87,14 +102,14 @@ def refresh_all(
         SEGMENT: partial(refresh_segments, sources, store, segment_rules, rules, minimums[SEGMENT]),
     }
     outcomes = {}
-    try:
+    with alongside(store.spark) as start:
         for stage, refresh in stages.items():
-            outcomes[stage] = refresh()
+            outcomes[stage] = refusals[stage] or refresh()
             log.info("%s %s: %s", stage, *outcomes[stage])
+            start(partial(export_if_changed, store, stage, as_of, rules, generated_at))
             if outcomes[stage].status == FAILED:
                 break
-    finally:
-        run_concurrently(store.spark, [partial(export_if_changed, store, done, as_of, rules) for done in outcomes])
+        holdings = _holdings(store)
 
-    holdings, not_run = _holdings(store), Outcome(NOT_RUN, "an earlier stage failed")
+    not_run = Outcome(NOT_RUN, "an earlier stage failed")
     return [StageReport(stage, *outcomes.get(stage, not_run), *holdings.get(stage, ())) for stage in stages]

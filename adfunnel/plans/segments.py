@@ -55,13 +55,21 @@ def write_segments(store: Store, segments: DataFrame, grand_totals: DataFrame, w
 
     Their stored weeks are withdrawn meanwhile, so half-written tables never pass for up to date.
     """
-    stored = store.progress(SEGMENT).get("weeks", {})
-    store.record(SEGMENT, weeks=stored | dict.fromkeys(weeks))
+    progress = store.progress(SEGMENT)
+    stored, published = progress.get("weeks", {}), [name for name in progress.get("published", []) if name not in weeks]
+    store.record(SEGMENT, weeks=stored | dict.fromkeys(weeks), published=published)
     tables = {SEGMENTS: segments, SEGMENT_TOTALS: grand_totals}
     run_concurrently(store.spark, [partial(store.replace_partitions, *pair, weeks) for pair in tables.items()])
     store.record(SEGMENT, weeks=stored | weeks, exported=False)
 
 
+def already_stored(store: Store, vertical: str, week_ending: date) -> Outcome | None:
+    """The reason to skip a vertical whose stored week is this one."""
+    if store.progress(SEGMENT).get("weeks", {}).get(vertical) != week_ending.isoformat():
+        return None
+    return Outcome(SKIPPED, f"the week ending {week_ending} is already stored")
+
+
 def refresh_segments(
     sources: Sources,
     store: Store,
@@ -78,8 +86,8 @@ def refresh_segments(
     week_ending = demand.latest_week(sources.read("effectiveness"))
     if week_ending is None:
         return Outcome(SKIPPED, "upstream has no week")
-    if store.progress(SEGMENT).get("weeks", {}).get(vertical) == week_ending.isoformat():
-        return Outcome(SKIPPED, f"the week ending {week_ending} is already stored")
+    if skipped := already_stored(store, vertical, week_ending):
+        return skipped
 
     week = week_rows(sources, week_ending)
     outcome = gate_tables({"effectiveness": week}, minimums)

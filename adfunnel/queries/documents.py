@@ -1,10 +1,12 @@
 """Imports and exports of the dashboard's JSON documents. An export returns its file, one row per scalar."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfunnel.config import run_instant
 from adfunnel.dataset import SECTIONS, Dataset
 from adfunnel.documents import exporting
 from adfunnel.documents.importing import report_documents
@@ -12,6 +14,7 @@ from adfunnel.documents.json_file import read_scalars
 from adfunnel.documents.layout import DAILY, LIVE, MONTHLY, SEGMENT, SEGMENT_FIELDS
 from adfunnel.functions.frames import stack
 from adfunnel.plans import archive, datasets, live
+from adfunnel.plans.past_reviews import replay_reviews
 from adfunnel.plans.segments import refresh_segments
 from adfunnel.queries import REPORT_DATE
 from adfunnel.sources.store import Store
@@ -63,6 +66,11 @@ def refresh_report(spark: SparkSession, location: str) -> DataFrame:
     return report_documents(_archive(spark, location))
 
 
+def replay_archived_reviews(spark: SparkSession, location: str, periods: Sequence[str] | None = None) -> DataFrame:
+    """The daily trend and average cost per lead that each archived day's dashboard showed, for every period."""
+    return replay_reviews(_archive(spark, location), periods)
+
+
 def carry_saves(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Fresh rolling user counts, with the saves of the newest archived live document."""
     funnels = _live_with_saves(spark, location, as_of, with_spend=False).stacked()
@@ -73,15 +81,16 @@ def export_live_snapshot(spark: SparkSession, location: str, as_of: date = REPOR
     """Write the rolling dataset as the live document."""
     path = archive.document_path(Store.scratch(spark), LIVE)
     dataset = _live_with_saves(spark, location, as_of, with_spend=True)
-    exporting.export_live(datasets.ranked(dataset, datasets.rolling_timeframe(as_of)), path, as_of)
+    exporting.export_live(datasets.ranked(dataset, datasets.rolling_timeframe(as_of)), path, run_instant(as_of))
     return read_scalars(spark, path)
 
 
 def export_monthly_snapshot(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Write the monthly history as the month-keyed document."""
+    """Write the months that had paid traffic as the month-keyed document."""
     path, timeframe = archive.document_path(Store.scratch(spark), MONTHLY), datasets.monthly_timeframe(as_of)
     dataset = datasets.reported(datasets.count_dataset(Sources(spark, location), timeframe), timeframe)
-    exporting.export_monthly(datasets.ranked(dataset, timeframe), path, as_of)
+    dataset = dataset._replace(spend=dataset.spend.join(dataset.summary, "month", "left_semi"))
+    exporting.export_monthly(datasets.ranked(dataset, timeframe), path, run_instant(as_of), as_of)
     return read_scalars(spark, path)
 
 
@@ -89,7 +98,7 @@ def export_daily_snapshot(spark: SparkSession, location: str, as_of: date = REPO
     """Write the daily history as the day-keyed document."""
     path, timeframe = archive.document_path(Store.scratch(spark), DAILY), datasets.daily_timeframe(as_of)
     counted = datasets.count_datasets(Sources(spark, location), summaries=[timeframe], spend=[timeframe])[timeframe]
-    exporting.export_daily(datasets.reported(counted, timeframe), path, as_of)
+    exporting.export_daily(datasets.reported(counted, timeframe), path, run_instant(as_of), as_of)
     return read_scalars(spark, path)
 
 
@@ -97,5 +106,5 @@ def export_segment_snapshot(spark: SparkSession, location: str, as_of: date = RE
     """Refresh the property segments and write them as the segment document, if the refresh passes."""
     store = Store.scratch(spark)
     refresh_segments(Sources(spark, location), store)
-    archive.export_if_changed(store, SEGMENT, as_of)
+    archive.export_if_changed(store, SEGMENT, as_of, generated_at=run_instant(as_of))
     return read_scalars(spark, archive.document_path(store, SEGMENT))

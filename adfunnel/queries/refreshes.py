@@ -2,24 +2,31 @@
 
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
-from datetime import date
+from datetime import UTC, date, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, PROPERTY, run_instant
-from adfunnel.documents.layout import LIVE, MONTHLY
-from adfunnel.functions.frames import small_table
-from adfunnel.plans import archive, daily, landing, live, monthly, refresh, segments
+from adfunnel.documents import importing
+from adfunnel.documents.layout import DAILY, LIVE, MONTHLY, SEGMENT
+from adfunnel.functions.frames import small_table, stack, union_all
+from adfunnel.functions.scalars import lookup
+from adfunnel.operators.quality import SKIPPED
+from adfunnel.plans import archive, daily, landing, live, monthly, other_segments, refresh, segments
 from adfunnel.plans.estimated_segments import refresh_estimated_segments
 from adfunnel.plans.tables import SEGMENTS
 from adfunnel.queries import REPORT_DATE
-from adfunnel.session import materialize
+from adfunnel.session import materialize, materialize_measuring, run_concurrently
 from adfunnel.sources.store import Store, Table
 from adfunnel.sources.warehouse import Sources
 
 MONTHLY_RUNS = (date(2026, 7, 31), date(2026, 8, 15), REPORT_DATE)
 DAILY_RUNS = (date(2026, 8, 10), date(2026, 8, 11), date(2026, 8, 12), date(2026, 8, 13), REPORT_DATE)
+CLOSING_RUNS = (date(2026, 7, 31), date(2026, 8, 1), date(2026, 8, 2), date(2026, 8, 3))
+TAKEOVER_TIME = datetime(2026, 8, 22, 7, 41, 9, tzinfo=UTC)
+OTHER_VERTICALS = tuple(vertical for vertical in FUNNEL.verticals if vertical != PROPERTY.vertical)
 PAST_MONTHS = tuple(f"{REPORT_DATE.year}-{month:02d}" for month in range(1, REPORT_DATE.month))
 
 
@@ -32,10 +39,10 @@ class StoppingStore(Store):
 
     _has_written = False
 
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str], delete: Column | None = None) -> None:
+    def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
         if self._has_written:
             raise Interrupted(f"stopped before writing {table.name}")
-        super().upsert(table, rows, keys, delete)
+        super().overwrite_partitions(table, rows)
         self._has_written = True
 
 
@@ -56,10 +63,32 @@ def load_sources(
 def refresh_all(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Run the whole daily refresh twice and report each stage. The second run changes no figure."""
     sources, store = Sources(spark, location), Store.scratch(spark)
-    reports = [(run, *stage) for run in (1, 2) for stage in refresh.refresh_all(sources, store, as_of)]
+    run_once = partial(refresh.refresh_all, sources, store, as_of, generated_at=run_instant(as_of))
+    reports = [(run, *stage) for run in (1, 2) for stage in run_once()]
     return small_table(spark, reports, f"run int, {refresh.STAGE_REPORT_SCHEMA}").drop("reason")
 
 
+def refresh_from_documents(spark: SparkSession, location: str, run_time: datetime = TAKEOVER_TIME) -> DataFrame:
+    """Run the daily refresh on a store that holds only the newest archived documents, and describe them afterwards."""
+    sources, store, kinds = Sources(spark, location), Store.scratch(spark), (LIVE, MONTHLY, DAILY, SEGMENT)
+
+    def install(kind: str) -> None:
+        body, found = materialize_measuring(importing.latest_body(sources.read("stored_snapshots"), kind), F.count("*"))
+        if found:
+            store.files.write_lines(archive.document_path(store, kind), body)
+
+    def describe(kind: str) -> DataFrame:
+        file = importing.read_document_file(spark, archive.document_path(store, kind), kind)
+        return importing.describe_periods(materialize(importing.parse_documents(file, kind)), kind)
+
+    run_concurrently(spark, [partial(install, kind) for kind in kinds])
+    reports = refresh.refresh_all(sources, store, run_time.date(), generated_at=run_time)
+    held = stack("kind", **dict(zip(kinds, run_concurrently(spark, [partial(describe, kind) for kind in kinds]))))
+    status = lookup(F.col("kind"), {report.stage: report.status for report in reports}).alias("status")
+    figures = ["entries", "total_leads", "save_users", "campaign_rows", "spend"]
+    return held.select("kind", "period", status, "generated_at", *figures)
+
+
 def refresh_live(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Refresh the rolling dataset, starting from the newest archived one, which stays if the gate fails."""
     sources = Sources(spark, location)
@@ -77,6 +106,20 @@ def refresh_month(spark: SparkSession, location: str, run_dates: Sequence[date]
     return monthly.read_monthly(store).stacked()
 
 
+def close_month(
+    spark: SparkSession, location: str, run_dates: Sequence[date] = CLOSING_RUNS, closing_days: int = 2
+) -> DataFrame:
+    """The monthly history after each run across a month's end, with what that run did to each month."""
+    sources = Sources(spark, location)
+    store, states = _restored(sources, MONTHLY), []
+    for as_of in run_dates:
+        outcomes = monthly.close_months(sources.as_loaded_by(run_instant(as_of)), store, as_of, closing_days)
+        tried = {month: outcome.status for month, outcome in outcomes.items() if outcome.status != SKIPPED}
+        held = monthly.read_monthly(store).stacked().withColumn("status", lookup(F.col("month"), tried, "kept"))
+        states.append(materialize(held.select(F.lit(as_of).alias("as_of"), "*")))
+    return union_all(states)
+
+
 def backfill_months(spark: SparkSession, location: str, months: Sequence[str] = PAST_MONTHS) -> DataFrame:
     """Recompute past months in the newest archived history, and sum up every month asked for or held."""
     sources = Sources(spark, location)
@@ -128,8 +171,14 @@ def refresh_segments(spark: SparkSession, location: str) -> DataFrame:
 
 
 def refresh_other_segments(spark: SparkSession, location: str) -> DataFrame:
-    """The weekly segment table for vehicles, goods and jobs, from estimated supply and demand figures."""
+    """The weekly segment table for vehicles, goods and jobs, each for the latest week that its team has delivered."""
+    store = Store.scratch(spark)
+    other_segments.refresh_other_segments(Sources(spark, location), store, OTHER_VERTICALS)
+    return store.read(SEGMENTS)
+
+
+def estimate_other_segments(spark: SparkSession, location: str) -> DataFrame:
+    """The same table without those teams' figures: supply, demand and price tiers are estimated from the events."""
     store = Store.scratch(spark)
-    others = [vertical for vertical in FUNNEL.verticals if vertical != PROPERTY.vertical]
-    refresh_estimated_segments(Sources(spark, location), store, others)
+    refresh_estimated_segments(Sources(spark, location), store, OTHER_VERTICALS)
     return store.read(SEGMENTS)

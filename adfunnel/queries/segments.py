@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL
 from adfunnel.functions.dates import DateRange
+from adfunnel.functions.frames import repeat_rows
 from adfunnel.operators import attribution, demand, health, listings
 from adfunnel.plans.segments import leads_by_segment, week_rows, weekly_ad_leads
 from adfunnel.queries import REPORT_DATE
@@ -28,10 +29,11 @@ def ad_price_tiers(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ad_segments(spark: SparkSession, location: str) -> DataFrame:
-    """Each property listing's market segment."""
+    """Each property listing's market segment, once for each time it is on the new-build list and at least once."""
     sources = Sources(spark, location)
-    segmented = listings.segmented_ads(_tiered(sources), sources.read("primary_ads"))
-    return segmented.select("ad_id", *listings.SEGMENT_PARTS, "segment")
+    segmented = listings.segmented_ads(_tiered(sources), listings.count_listings(sources.read("primary_ads")))
+    counted = segmented.select("ad_id", *listings.SEGMENT_PARTS, "segment", "times_listed")
+    return repeat_rows(counted, F.coalesce("times_listed", F.lit(1))).drop("times_listed")
 
 
 def paid_leads_per_ad(spark: SparkSession, location: str) -> DataFrame:
@@ -80,8 +82,10 @@ def lead_attribution_losses(spark: SparkSession, location: str) -> DataFrame:
 
 
 def supply_demand_metrics(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The six marketplace readings and the health badge, measured over the rolling window."""
+    """The six marketplace readings, measured over the rolling window.
+
+    They get no badge, because the thresholds were set for the hand-kept readings, whose formulas are unknown.
+    """
     sources = Sources(spark, location)
-    tables = sources.read("ads"), sources.visits(), sources.read("leads"), sources.read("categories")
-    readings = health.measure_readings(*tables, DateRange.rolling(as_of, FUNNEL.window_days))
-    return health.supply_demand_health(readings)
+    tables = sources.read("ads"), sources.visits(), *map(sources.read, ("leads", "categories", "listing_periods"))
+    return health.measure_readings(*tables, DateRange.rolling(as_of, FUNNEL.window_days))

@@ -2,7 +2,8 @@
 
 import json
 import random
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 from itertools import repeat
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from adfunnel.queries import documents, funnels_sql, refreshes_sql, segments_sql
 from tests.support import AS_OF, duckdb_over, rows_of, table
 
 STAMP = "2026-08-22T03:00:00+00:00"
+RUN_TIME = datetime.fromisoformat(STAMP)
 ODD_NAMES = ['a/b~c "quoted" \\', "line\nbreak\r ", "🌙", "", " ,leading", "ends with {", "}", "x" * 3_000]
 CELL = {"dau": 9, "adview": 3, "lead": 2, "totalLead": 5}
 TOTAL = {"distinct_ads": 1, "dau_w_lead": 0.5, "total_leads": 0, "total_lead_need": 1e21, "lead_gap": -2.5}
@@ -48,7 +50,11 @@ FUNNEL_DOCUMENTS = {
         "spend_by_day": {"2026-08-21": SPEND},
     },
 }
-EXPORTS = {"live": exporting.export_live, "monthly": exporting.export_monthly, "daily": exporting.export_daily}
+EXPORTS = {
+    "live": exporting.export_live,
+    "monthly": partial(exporting.export_monthly, through=AS_OF),
+    "daily": partial(exporting.export_daily, as_of=AS_OF),
+}
 
 
 def archive_of(spark, kind, *bodies):
@@ -85,6 +91,9 @@ def test_only_complete_objects_with_the_layouts_types_are_readable(spark):
     unreadable += ['{"summary": []}', '{"summary": {"a": {"b": {"dau": "1"}}}}', '{"generated_at": 5}', '{"x": NaN}']
     unreadable += ['{"spend_last30": {"a": {"spend": 1.5}}}', '{"window_days": true}', '{"summary": {"a": 1}}']
     unreadable += ['{"campaigns": {"a": null, "b": [[1, "x"]]}}', '{"campaigns": {"a": [null, ["x", "y", "3"]]}}']
+    readable += ['{"spend_last30":{"a":{"spend":"x"},"a":{"spend":1}}}', '{"summary": 5, "summary": {}}']
+    unreadable += ['{}],"x":[1', '{}],"complete":true} junk', '{"campaigns":{"pty":[["x","Display",{"a":1,"a":2}]]}}']
+    unreadable += ['{"summary": "{}"}', '{"window_days": 9223372036854775808}', '{"summary": {}, "summary": 5}']
     parsed = importing.parse_documents(archive_of(spark, "live", *readable, *unreadable), "live")
     verdicts = [verdict for _, verdict in rows_of(parsed, "snapshot_id", "readable")]
     expected = dict.fromkeys(readable, True) | dict.fromkeys(unreadable, False)
@@ -125,16 +134,34 @@ def damaged(node, rng: random.Random):
     return [damaged(item, rng) for item in node] if isinstance(node, list) else node
 
 
+def with_repeated_keys(node, rng: random.Random) -> str:
+    """JSON text in which some keys come twice, with a stray value before or after the proper one."""
+    if not isinstance(node, dict):
+        return json.dumps(node)
+    members = [(key, with_repeated_keys(value, rng)) for key, value in node.items()]
+    for key in (key for key in node if rng.random() < 0.03):
+        members.insert(rng.randrange(len(members) + 1), (key, rng.choice(["7", '"7"', "null", "[]", '{"a":1,"a":[]}'])))
+    return "{" + ",".join(f"{json.dumps(key)}:{text}" for key, text in members) + "}"
+
+
+def loaded(text: str):
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
+
+
 def test_randomly_damaged_documents_are_judged_as_a_plain_type_check_judges_them(spark):
     layout = dict.fromkeys(["current_month", "current_month_through"], str)
     layout["monthly_summary"] = {"*": {"*": {"*": dict.fromkeys([*CELL, "save"], int)}}}
     layout["monthly_campaigns"] = {"*": {"*": [(str, str, int, int, int, int)]}}
     layout["spend_by_month"] = {"*": {"*": {"lead": int, "spend": int}}}
     rng, whole = random.Random(4), FUNNEL_DOCUMENTS["monthly"]
-    bodies = [damaged(whole, rng) for _ in range(600)]
-    cut_off = [json.dumps(whole)[:length] for length in range(600)]
-    parsed = importing.parse_documents(archive_of(spark, "monthly", *map(json.dumps, bodies), *cut_off), "monthly")
-    expected = [body is not None and fits(body, layout) for body in bodies] + [False] * len(cut_off)
+    texts = [json.dumps(damaged(whole, rng)) for _ in range(600)] + [json.dumps(whole)[:length] for length in range(600)]
+    texts += [with_repeated_keys(whole, rng) for _ in range(300)]
+    texts += ["{}" + "".join(rng.choices([*' \n]},:["1', '"x"'], k=rng.randrange(1, 6))) for _ in range(300)]
+    parsed = importing.parse_documents(archive_of(spark, "monthly", *texts), "monthly")
+    expected = [body is not None and fits(body, layout) for body in map(loaded, texts)]
     assert rows_of(parsed, "snapshot_id", "readable") == list(enumerate(expected))
     assert all(expected[row.snapshot_id] for row in importing.flatten_dataset(parsed, "monthly").stacked().collect())
 
@@ -173,7 +200,8 @@ def test_an_import_lists_unreadable_documents_and_goes_on(spark, store, caplog):
 def test_a_file_written_and_read_in_many_pieces_is_one_valid_document(spark, tmp_path, many_partitions):
     expected = {"top": None, "empty": {"list": [], "object": {}}, "names": {name: {"v": name} for name in ODD_NAMES}}
     expected["lists"] = {name: {"items": [[n, n / 8, n % 2 == 0] for n in range(150)]} for name in ODD_NAMES[:3]}
-    members = [([], False, "top", "null")]
+    expected["a"] = {"b": {"c": {"d": {"e": {"f": 1}}}}}
+    members = [([], False, "top", "null"), (list("abcde"), False, "f", "1")]
     members += [(["empty", name], name == "list", None, None) for name in expected["empty"]]
     members += [(["names"], False, name, json.dumps(value)) for name, value in expected["names"].items()]
     members += [
@@ -192,14 +220,14 @@ def test_a_file_written_and_read_in_many_pieces_is_one_valid_document(spark, tmp
 @pytest.mark.parametrize("kind", FUNNEL_DOCUMENTS)
 def test_import_then_export_gives_the_document_back_with_whole_numbers(spark, tmp_path, kind):
     document, path = {"generated_at": STAMP, **FUNNEL_DOCUMENTS[kind]}, tmp_path / "out.json"
-    EXPORTS[kind](imported(spark, kind, document), str(path), AS_OF)
+    EXPORTS[kind](imported(spark, kind, document), str(path), RUN_TIME)
     assert json.loads(path.read_bytes(), parse_float=pytest.fail) == document
 
 
 def test_the_unnamed_campaign_is_keyed_null_unless_a_campaign_has_that_name(spark, tmp_path):
     rows = [(date(2026, 1, 1), None, 1, 1), (date(2026, 1, 2), None, 2, 9), (date(2026, 1, 2), "null", 3, 3)]
     spend = small_table(spark, rows, "date date, campaign string, spend_leads long, spend long")
-    exporting.export_daily(imported(spark, "daily", {})._replace(spend=spend), str(tmp_path / "out.json"), AS_OF)
+    EXPORTS["daily"](imported(spark, "daily", {})._replace(spend=spend), str(tmp_path / "out.json"), RUN_TIME)
     document = json.loads((tmp_path / "out.json").read_bytes())
     assert [day["null"]["spend"] for day in document["spend_by_day"].values()] == [1, 3]
     assert (document["daily_summary"], document["last_day"]) == ({}, "2026-08-22")
@@ -207,12 +235,13 @@ def test_the_unnamed_campaign_is_keyed_null_unless_a_campaign_has_that_name(spar
 
 def export_segment_entry(spark, path: Path) -> None:
     parsed = importing.parse_documents(archive_of(spark, "segment", {"pty": SEGMENT_ENTRY}), "segment")
-    exporting.export_segments(*importing.flatten_segments(parsed), str(path), AS_OF)
+    exporting.export_segments(*importing.flatten_segments(parsed), str(path), RUN_TIME)
 
 
 def test_a_segment_export_replaces_its_vertical_and_keeps_the_others(spark, tmp_path):
     path, other = tmp_path / "segment.json", SEGMENT_ENTRY | {"note": ["kept as it is 🌙"]}
     others = {"veh": other, "text": '{"not": "an object"}', "digits": "12", "nothing": None}
+    others["deep"] = {"segments": [{"tags": ["a", [[[{"b": [1, {}]}]]]]}]}
     path.write_text(json.dumps({"pty": {"stale": 1}, **others}, indent=2))
     for _ in range(2):
         export_segment_entry(spark, path)

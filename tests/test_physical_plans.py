@@ -63,6 +63,14 @@ def test_attribution_reads_one_week_of_visits_without_their_touches(spark, data_
     assert "GreaterThanOrEqual(date,2026-08-10)" in scan and "touches" not in scan
 
 
+@pytest.mark.parametrize("query", [segments.paid_leads_per_ad, segments.lead_attribution_losses])
+def test_visits_without_a_lead_are_dropped_before_their_shuffle(spark, data_dir, query):
+    with redirect_stdout(StringIO()) as text:
+        query(spark, str(data_dir / "sf0.001")).explain()
+    above_scan = re.split(r"FileScan parquet [^ ]*is_bot", text.getvalue())[0]
+    assert "_bits" in above_scan.rpartition("Exchange hashpartitioning")[2]
+
+
 def test_visits_filed_by_date_are_pruned_by_partition(spark, tmp_path):
     sources = Sources(spark, str(tmp_path))
     table(spark, "visits", [visit()]).write.partitionBy("date").parquet(sources.path("visits"))

@@ -117,8 +117,10 @@ def test_measured_readings_on_a_tiny_market(spark):
         ads=[ad(1, year=2022), ad(2, year=2026), ad(3, year=2022), *(ad(n, year=2026, category=1020) for n in (4, 5))],
         visits=[visit("a", touch(adviews=9, leads=1), channel="Direct"), visit("b"), visit("bot", bot=True)],
         leads=[lead("a"), lead("a")],
+        listing_periods=[(2, WEEK, None), (3, date(2022, 6, 1), date(2026, 7, 22)), (3, AS_OF, WEEK)]
+        + [(4, WEEK, WEEK), (4, WEEK, AS_OF), (5, date(2026, 6, 1), date(2026, 7, 23))],
     )
-    tables = [sources.read(name) for name in ("ads", "visits", "leads", "categories")]
+    tables = [sources.read(name) for name in ("ads", "visits", "leads", "categories", "listing_periods")]
     readings = health.measure_readings(*tables, DateRange.rolling(AS_OF, 30))
     by_vertical = {row[0]: row[1:] for row in rows_of(readings, "vertical", *health.READINGS)}
     assert by_vertical["pty"] == (0.25, 0.5, 0.5, 4.0, 0.25, 0.5)
@@ -137,7 +139,8 @@ def test_estimated_segments_account_for_a_verticals_listings_and_leads(spark, st
     vehicles = [ad(n, float(n), 2022, 2010, cities[n % 2], ["sell", "let"][n // 2 % 2]) for n in range(1, 61)]
     sources = sources_of(
         spark,
-        ads=[*vehicles, ad(99, category=3010)],
+        ads=[*vehicles, ad(98, None, category=2010), ad(99, category=3010)],
+        listing_periods=[(n, date(2022, 6, 1), date(2023, 1, 1) if n == 98 else None) for n in range(1, 100)],
         visits=[visit("paid"), visit("organic", channel="Direct")],
         leads=[lead("paid", 1, category=2010), lead("organic", 1, category=2010), lead("paid", 60, category=2010)],
         effectiveness=[week_row("upstream", leads=10, need=20.0)],
@@ -148,6 +151,8 @@ def test_estimated_segments_account_for_a_verticals_listings_and_leads(spark, st
     sums = segments.groupBy("vertical").sum("distinct_ads", "total_leads", "paid_leads", "lead_need")
     assert rows_of(sums) == [("veh", 60, 3, 2, 6.0)]
     assert mapping_of(segments.where("paid_leads > 0"), "segment", "paid_share") == {
-        "offer-2010-DN-low": 0.5,
-        "offer-2010-HN-high": 1.0,
+        "sale-2010-DN-low": 0.5,
+        "sale-2010-HN-high": 1.0,
     }
+    again = refresh_estimated_segments(sources.overriding(ads=None, leads=None, visits=None), store, ["veh"])
+    assert again["veh"].status == "skipped"
