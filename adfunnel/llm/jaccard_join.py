@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.frames import broadcast_if_small
+from adfunnel.functions.frames import KeyBitmap, broadcast_if_small
 from adfunnel.llm.graph import connected_components, summary_by, with_component
 from adfunnel.llm.shingles import common_shingles, set_profile, shingle_set
-from adfunnel.session import materialize
+from adfunnel.session import materialize, materialize_measuring
 
 # Prefix shingles that a candidate pair must share, and so the size of the enumerated subsets.
 OVERLAP = 2
@@ -56,7 +56,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     members, postings = _index(texts, similarity)
     candidates = _candidates(postings.withColumn("component", F.col("id")), similarity)
     membership = members.select("doc_id", "n_shingles", F.col("id").alias("representative"))
-    return _verified(candidates, texts, similarity), membership
+    return _verified(candidates, texts, similarity).distinct(), membership
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -71,7 +71,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     """
     texts = _texts(documents)
     members, postings = _index(texts, similarity)
-    groups = connected_components(_verified(_likeliest_partners(postings), texts, similarity))
+    groups = connected_components(_verified(_likeliest_partners(postings, similarity.percent), texts, similarity))
     bridges = _verified(_candidates(with_component(postings, groups), similarity), texts, similarity)
     classes = connected_components(bridges.select("a", "b").union(groups))
     return with_component(members, classes).select("doc_id", "n_shingles", F.col("component").alias("component_id"))
@@ -120,20 +120,29 @@ def _index(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     shared = materialize(lists.where(F.col("count") > 1).select("shingle"))
     most_in_common = F.col("size") - F.col("place") + (OVERLAP - 1)
     reach = F.floor(most_in_common * (100 + percent) / percent) - F.col("size")
-    postings = materialize(postings.join(shared, "shingle", "left_semi").withColumn("reach", reach))
+    kept = KeyBitmap(shared, ["shingle"]).possible_partners(postings).join(shared, "shingle", "left_semi")
+    postings = materialize(kept.withColumn("reach", reach))
     return members.select("doc_id", F.col("size").alias("n_shingles"), "id"), postings
 
 
-def _likeliest_partners(postings: DataFrame) -> DataFrame:
-    """At most one pair per set: itself as `b`, and as `a` the set that leads most of its lists.
+def _likeliest_partners(postings: DataFrame, percent: int) -> DataFrame:
+    """At most one pair per set: itself as `b`, and as `a` the set that leads most of its lists, if that is enough.
 
     A list's leader has the shingle earliest in its prefix. Among near copies that is the one with the fewest edits.
     """
     leaders = summary_by(postings, ["shingle"], F.min(F.struct("place", "id", "size")).alias("leader"))
-    led = postings.join(leaders, "shingle").where(
-        (F.col("leader.id") != F.col("id")) & (F.col("leader.size") <= F.col("reach"))
+    sizes = F.col("size"), F.col("leader.size")
+    # The overlap that a link needs, less what could lie beyond the prefixes.
+    in_prefixes = (sizes[0] + sizes[1]) * percent / (100 + percent) - F.greatest(*sizes) * percent / 100
+    likely = F.count("*") >= F.min(in_prefixes) / 2
+    return (
+        postings.join(leaders, "shingle")
+        .where((F.col("leader.id") != F.col("id")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)))
+        .groupBy(F.col("id").alias("b"))
+        .agg(F.mode("leader.id", deterministic=True).alias("a"), likely.alias("likely"))
+        .where("likely")
+        .select("a", "b")
     )
-    return led.groupBy(F.col("id").alias("b")).agg(F.mode("leader.id", deterministic=True).alias("a"))
 
 
 def _candidates(postings: DataFrame, similarity: Similarity) -> DataFrame:
@@ -165,10 +174,9 @@ def _candidates(postings: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _open_prefixes(postings: DataFrame) -> DataFrame:
-    """Each set's `prefix` without the shingles that no other component has, and the summed length of their lists."""
-    lists = summary_by(
-        postings, ["shingle"], F.count("*").alias("length"), (F.min("component") < F.max("component")).alias("open")
-    )
+    """Each set's `prefix` without the shingles that no other component has, and about what scanning its lists costs."""
+    length = F.approx_count_distinct("component", rsd=0.25).alias("length")
+    lists = summary_by(postings, ["shingle"], length, (F.min("component") < F.max("component")).alias("open"))
     return (
         postings.join(lists.where("open"), "shingle")
         .groupBy("id", "size", "component")
@@ -223,39 +231,37 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     not once per pair, and is streamed past the block.
     """
     pairs = materialize(pairs)
-    ends = pairs.select(F.posexplode(F.array("a", "b")).alias("end", "doc_id"))
-    needed = materialize(ends.groupBy("doc_id").agg((F.max("end") == 1).alias("is_b")))
-    shingles = shingle_set(F.col("text"), similarity.width).alias("shingles")
-    sets = materialize(texts.join(broadcast_if_small(needed), "doc_id").select("doc_id", "is_b", shingles))
-
-    held_shingles = sets.where("is_b").agg(F.sum(F.length("shingles") / 8)).first()[0] or 1
-    blocks = F.lit(math.ceil(held_shingles / similarity.block_shingles))
-    held = sets.where("is_b").withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
-    visits = pairs.groupBy(F.col("a").alias("doc_id"), F.pmod(F.xxhash64("b"), blocks).alias("block"))
-    visiting = visits.agg(F.collect_list("b").alias("partners")).join(sets, "doc_id")
+    needed = KeyBitmap(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), ["doc_id"]).possible_partners(texts)
+    sets = needed.select("doc_id", shingle_set(F.col("text"), similarity.width).alias("shingles"))
+    sets, shingles = materialize_measuring(sets, F.sum(F.length("shingles") / 8))
+
+    blocks = math.ceil((shingles or 1) / similarity.block_shingles)
+    roles = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.lit(None).cast("long").alias("b")))
     return (
-        held.unionByName(visiting, allowMissingColumns=True)
+        pairs.select(F.pmod(F.xxhash64("b"), F.lit(blocks)).alias("block"), F.inline(roles).alias("doc_id", "partner"))
+        .groupBy("block", "doc_id", F.col("partner").isNotNull().alias("visits"))
+        .agg(F.collect_list("partner").alias("partners"))
+        .join(sets, "doc_id")
         .repartition("block")
-        .sortWithinPartitions("block", F.col("partners").isNotNull())
+        .sortWithinPartitions("block", "visits")
         .mapInArrow(lambda batches: _compare(batches, similarity.percent), "a long, b long, jaccard double")
     )
 
 
 def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Hold each block's sets, which come first and have no partners, and intersect the visiting sets with them."""
+    """Hold each block's sets, which come first, and intersect the visiting sets with them."""
     schema = pa.schema({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
-    block, held = None, defaultdict(list)
+    block, held = None, defaultdict(set)
     for batch in batches:
         for row in batch.to_pylist():
             if row["block"] != block:
-                block, held = row["block"], defaultdict(list)
-            own = np.frombuffer(row["shingles"], np.int64)
-            if row["partners"] is None:
-                held[row["doc_id"]].append(own)
+                block, held = row["block"], defaultdict(set)
+            if not row["visits"]:
+                held[row["doc_id"]].add(row["shingles"])
                 continue
-            links = []
+            own, links = np.frombuffer(row["shingles"], np.int64), []
             for partner in row["partners"]:
-                for other in held[partner]:
+                for other in (np.frombuffer(packed, np.int64) for packed in held[partner]):
                     common = len(np.intersect1d(own, other, assume_unique=True))
                     union = len(own) + len(other) - common
                     if 100 * common >= percent * union:
