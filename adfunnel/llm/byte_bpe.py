@@ -3,15 +3,12 @@
 Merging is done per distinct word, and no text is shuffled. The words that recur in the corpus are merged once and
 broadcast as a lexicon of bounded size. The words of a document that the lexicon lacks are merged in place by the same
 fold. Python only splits texts into words and looks them up, except for the odd word that is too long for the fold.
-
-Inside the fold a byte string is spelled in Latin-1, one character to a byte, because a literal map needs text keys.
 """
 
 import base64
 import heapq
 import json
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -19,40 +16,41 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.arrays import TextBytes, map_texts
+from adfunnel.llm.arrays import TextBytes, chunks, map_texts
+from adfunnel.llm.word_split import split_words
 from adfunnel.session import materialize
 
-# The split pattern of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The lexicon's bounds: its number of words, and the bytes of each.
 LEXICON_WORDS = 1_000_000
 LEXICON_WORD_BYTES = 32
 # The fold takes time quadratic in a word's length, so longer words are merged with a heap, to the same result.
 FOLDED_WORD_BYTES = 512
 # Spark searches a map from end to end, so the rank map is stored as an array of this many small maps.
-RANK_BUCKETS = 8192
+RANK_BUCKETS = 1 << 14
+
+_OFFSET_BITS = FOLDED_WORD_BYTES.bit_length()
+_OFFSET_MASK = (1 << _OFFSET_BITS) - 1
+_UNRANKED = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Byte strings with their ranks, which are both merge priorities and token ids, and the pattern of a word."""
+    """Byte strings with their ranks, which are both merge priorities and token ids."""
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary must rank each of the 256 single bytes.")
 
     @classmethod
-    def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def from_file(cls, path: str | Path) -> "Vocabulary":
         """Read a rank file, which has a Base64 token and its rank on each line."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
@@ -63,13 +61,13 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LE
     """
     context = documents.sparkSession.sparkContext
     lexicon = context.broadcast(_lexicon(documents, vocabulary, lexicon_words))
-    ranks, pattern = context.broadcast(vocabulary.ranks), vocabulary.pattern
+    ranks = context.broadcast(vocabulary.ranks)
     stretches = map_texts(
         F.col("text"),
-        lambda texts: _stretches(texts, pattern, lexicon.value, ranks.value),
+        lambda texts: _stretches(texts, lexicon.value, ranks.value),
         "array<struct<known: array<int>, unknown: binary>>",
     )
-    completed = F.transform(stretches, lambda stretch: F.concat(stretch.known, merge_word(stretch.unknown, vocabulary)))
+    completed = F.transform(stretches, lambda part: F.concat(part.known, _merge_word(part.unknown, vocabulary)))
     return documents.withColumn("token_ids", F.flatten(completed))
 
 
@@ -82,44 +80,60 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "").cast("binary")
 
 
-def merge_word(word: Column, vocabulary: Vocabulary) -> Column:
-    """The token ids of one binary word: its best-ranked adjacent pair is merged until no pair has a rank."""
+def _merge_word(word: Column, vocabulary: Vocabulary) -> Column:
+    """The token ids of one binary word: its best-ranked adjacent pair is merged until no pair has a rank.
+
+    The fold's state has an entry per byte, which is null unless a piece ends there. Otherwise it packs, from the
+    highest bits down, the rank of joining that piece to the next and the pair's first and last byte. So the smallest
+    entry is the leftmost of the best pairs, and a merge changes only its two neighbours.
+    """
     rank_of = _rank_lookup(vocabulary)
 
-    def ranked(pieces: Column, rank_at: Callable[[Column, Column], Column]) -> Column:
-        """The fold's state: the pieces, and for each the rank of joining it to the next."""
-        ranks = F.transform(pieces, lambda piece, at: rank_at(F.concat(piece, F.get(pieces, at + 1)), at))
-        return F.struct(pieces.alias("pieces"), ranks.alias("ranks"))
+    def first_of(pair: Column) -> Column:
+        return F.shiftright(pair, _OFFSET_BITS).bitwiseAND(_OFFSET_MASK).cast("int")
+
+    def last_of(pair: Column) -> Column:
+        return pair.bitwiseAND(_OFFSET_MASK).cast("int")
 
-    def merged_at(state: Column, best: Column) -> Column:
-        """Join the piece at `best` to the next. Only the two pairs around the new piece need a lookup."""
-        old = state.pieces
-        joined = F.array(F.concat(old[best], old[best + 1]))
+    def rank_between(first: Column, last: Column) -> Column:
+        return _let(F.substring(word, first + 1, last - first + 1), rank_of)
 
-        def rank_at(pair: Column, at: Column) -> Column:
-            return F.when(at < best - 1, state.ranks[at]).when(at > best, state.ranks[at + 1]).otherwise(rank_of(pair))
+    def pair_around(at: Column, first: Column, last: Column) -> Column:
+        rank = F.coalesce(F.when(at < last, rank_between(first, last)), F.lit(_UNRANKED)).cast("long")
+        return F.shiftleft(rank, 2 * _OFFSET_BITS) + (F.shiftleft(first, _OFFSET_BITS) + last)
 
-        pieces = F.concat(F.slice(old, 1, best), joined, F.slice(old, best + 3, F.size(old)))
-        return _let(pieces, lambda new: ranked(new, rank_at))
+    def merged(pairs: Column, best: Column, first: Column, last: Column) -> Column:
+        def after_merge(pair: Column, at: Column) -> Column:
+            return (
+                F.when(at > last, pair)
+                .when(at == last, pair_around(at, first, last_of(pair)))
+                .when(at == first - 1, pair_around(at, first_of(pair), last))
+                .when(pair != best, pair)
+            )
 
-    def step(state: Column, _: Column) -> Column:
-        best = (F.array_position(state.ranks, F.array_min(state.ranks)) - 1).cast("int")
-        return _let(best, lambda at: F.when(at.isNull(), state).otherwise(merged_at(state, at)))
+        return F.transform(pairs, after_merge)
 
-    def fold(single_bytes: Column) -> Column:
-        start = ranked(single_bytes, lambda pair, _: rank_of(pair))
-        state_type = "struct<pieces: array<string>, ranks: array<int>>"
-        return F.aggregate(single_bytes, start.cast(state_type), step, lambda state: state.pieces)
+    def step(pairs: Column, best: Column) -> Column:
+        merge = _let(first_of(best), lambda first: _let(last_of(best), lambda last: merged(pairs, best, first, last)))
+        return F.when(best < _UNRANKED << 2 * _OFFSET_BITS, merge).otherwise(pairs)
 
-    def pieces_of(spelled: Column) -> Column:
-        whole = F.when(spelled == "", F.array()).when(rank_of(spelled).isNotNull(), F.array(spelled))
-        return whole.otherwise(_let(F.split(spelled, ""), fold))
+    def ids_of(pairs: Column) -> Column:
+        ids = F.transform(pairs, lambda pair, at: F.when(pair.isNotNull(), rank_between(first_of(pair), at)))
+        return F.array_compact(ids)
 
-    return F.transform(_let(F.decode(word, "ISO-8859-1"), pieces_of), rank_of)
+    def fold(last: Column) -> Column:
+        places = F.sequence(F.lit(0), last)
+        single_bytes = F.transform(places, lambda at: pair_around(at, at, F.least(at + 1, last))).cast("array<long>")
+        return F.aggregate(
+            places, single_bytes, lambda pairs, _: _let(F.array_min(pairs), lambda best: step(pairs, best)), ids_of
+        )
+
+    whole = _let(rank_of(word), lambda rank: F.when(rank.isNotNull(), F.array(rank)))
+    return F.when(F.length(word) == 0, F.array()).otherwise(F.coalesce(whole, _let(F.length(word) - 1, fold)))
 
 
 def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """As `merge_word`, in O(n log n): the pairs wait in a heap, and the pieces form a linked list of offsets."""
+    """The fold's result in O(n log n): the pairs wait in a heap, and the pieces form a linked list of offsets."""
     if word in ranks:
         return [ranks[word]]
     end_of = {start: start + 1 for start in range(len(word))}
@@ -147,31 +161,25 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _rank_lookup(vocabulary: Vocabulary) -> Callable[[Column], Column]:
-    """A function from a spelled piece to its rank or null. The optimiser folds the parsed JSON into a literal."""
+    """A function from a binary piece to its rank or null. The optimiser folds the parsed JSON into a literal."""
     buckets = [{} for _ in range(RANK_BUCKETS)]
     for piece, rank in vocabulary.ranks.items():
-        spelled = piece.decode("latin-1")
-        buckets[zlib.crc32(spelled.encode()) % RANK_BUCKETS][spelled] = rank
+        buckets[zlib.crc32(piece) % RANK_BUCKETS][piece.hex().upper()] = rank
     table = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string, int>>")
-    return lambda piece: table[(F.crc32(piece.cast("binary")) % RANK_BUCKETS).cast("int")][piece]
+    return lambda piece: table[F.crc32(piece).bitwiseAND(RANK_BUCKETS - 1)][F.hex(piece)]
 
 
-def _lexicon(documents: DataFrame, vocabulary: Vocabulary, max_words: int) -> pa.RecordBatch:
-    """At most `max_words` of the most frequent words, as `word` and `ids`, sorted by their `hash`."""
-    pattern = vocabulary.pattern
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = pa.chunked_array([split_words(texts)[0] for texts in chunks(batch["text"])]).value_counts()
+        yield pa.record_batch(counts.flatten(), ["word", "uses"])
 
-    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find_words = regex.compile(pattern).findall
-        for batch in batches:
-            counts = Counter()
-            for text in batch["text"].drop_null():
-                counts.update(find_words(text.as_py()))
-            words, uses = pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())
-            yield pa.record_batch({"word": words, "uses": uses})
 
+def _lexicon(documents: DataFrame, vocabulary: Vocabulary, max_words: int) -> pa.RecordBatch:
+    """At most `max_words` of the most frequent words, as `word` and `ids`, sorted by their `hash`."""
     texts = documents.select(F.col("text").cast("string"))
     counted = materialize(
-        texts.mapInArrow(recurring, "word string, uses long")
+        texts.mapInArrow(_word_counts, "word binary, uses long")
         .where(F.octet_length("word").between(1, LEXICON_WORD_BYTES))
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"))
@@ -181,7 +189,7 @@ def _lexicon(documents: DataFrame, vocabulary: Vocabulary, max_words: int) -> pa
     tiers = counted.groupBy("tier").count().orderBy(F.desc("tier")).collect()
     words_down_to = np.cumsum([tier["count"] for tier in tiers])
     fitting = [tier["tier"] for tier, words in zip(tiers, words_down_to) if words <= max_words]
-    ids = merge_word(F.col("word").cast("binary"), vocabulary)
+    ids = _merge_word(F.col("word"), vocabulary)
     frequent = counted.where(F.col("tier").isin(fitting))
     spread = frequent.repartition(documents.sparkSession.sparkContext.defaultParallelism)
     table = spread.select("word", ids.alias("ids")).toArrow()
@@ -200,25 +208,19 @@ def _known_ids(words: pa.Array, lexicon: pa.RecordBatch, ranks: dict[bytes, int]
     slots = pa.array(slots, mask=slots == len(lexicon))
     ids = lexicon["ids"].take(pc.if_else(pc.equal(lexicon["word"].take(slots), words), slots, None))
     too_long = np.flatnonzero(pc.binary_length(words).to_numpy() > FOLDED_WORD_BYTES)
-    merged = pa.array([merge_long_word(word.encode(), ranks) for word in words.take(too_long).to_pylist()], ids.type)
+    merged = pa.array([merge_long_word(word, ranks) for word in words.take(too_long).to_pylist()], ids.type)
     rows = np.arange(len(words))
     rows[too_long] = len(words) + np.arange(len(too_long))
     return pa.concat_arrays([ids, merged]).take(rows)
 
 
-def _stretches(texts: pa.Array, pattern: str, lexicon: pa.RecordBatch, ranks: dict[bytes, int]) -> pa.Array:
+def _stretches(texts: pa.Array, lexicon: pa.RecordBatch, ranks: dict[bytes, int]) -> pa.Array:
     """Each text as stretches of `known` ids that end in one `unknown` word. An empty word closes the text."""
-    find_words = regex.compile(pattern).findall
-    words, text_ends = [], [0]
-    for text in texts.to_pylist():
-        words += find_words(text)
-        words.append("")
-        text_ends.append(len(words))
-    coded = pa.array(words, pa.string()).dictionary_encode()
+    words, firsts = split_words(texts)
+    coded = words.dictionary_encode()
     ids = _known_ids(coded.dictionary, lexicon, ranks).take(coded.indices)
 
     unknown = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
     known = pa.ListArray.from_arrays(np.append(0, ids.offsets.to_numpy()[unknown]).astype(np.int32), ids.values)
-    unknown_words = coded.dictionary.take(coded.indices.take(unknown)).cast(pa.binary())
-    stretches = pa.StructArray.from_arrays([known, unknown_words], ["known", "unknown"])
-    return pa.ListArray.from_arrays(np.searchsorted(unknown, text_ends).astype(np.int32), stretches)
+    stretches = pa.StructArray.from_arrays([known, words.take(unknown)], ["known", "unknown"])
+    return pa.ListArray.from_arrays(np.searchsorted(unknown, firsts).astype(np.int32), stretches)
