@@ -34,13 +34,18 @@ class Rule:
 
 # Assigned passwords and keys, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+    ),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 # Published formats of other common credentials.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----"),
     Rule("github_token", r"\bgh[opsur]_[A-Za-z0-9]{30,}"),
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe_key", r"\b[rs]k_(?:live|test)_[A-Za-z0-9]{16,}"),
@@ -93,7 +98,8 @@ def redact_secrets(text: Column, rules: Sequence[Rule] = RULES, placeholder: str
 
     def redact(texts: pa.Array) -> pa.Array:
         found = zip(texts, scanner.spans(texts))
-        return pa.array([_masked(text.as_py(), spans, placeholder) if spans else None for text, spans in found], "string")
+        changed = [_masked(text.as_py(), spans, placeholder) if spans else None for text, spans in found]
+        return pa.array(changed, pa.string())
 
     return F.coalesce(map_texts(text, redact, "string"), text)
 

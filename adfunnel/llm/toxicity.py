@@ -19,6 +19,7 @@ from adfunnel.llm.arrays import (
     chunks,
     extend_hash,
     map_texts,
+    mix,
     offsets_of,
     sigmoid,
     sorted_distinct,
@@ -28,6 +29,8 @@ from adfunnel.llm.training import SampleSize, bounded_sample
 SAMPLE_SIZE = SampleSize(rows=6_000, bytes=10_000_000)
 # A word is paired with the next one, as a bigram, and with the one after that, as a skip-gram.
 PAIR_DISTANCES = (1, 2)
+# A word also counts by its first few bytes, so that the forms of one insult share their evidence.
+STEM_BYTES = (5, 7)
 # Imagined documents, with the usual share of toxic ones, that every feature is taken to have been seen in.
 PRIOR_DOCUMENTS = 4
 # A feature is considered if the log of its frequency in toxic over clean documents exceeds this.
@@ -45,9 +48,9 @@ class Ftrl:
     text loses the share `dropout` of its features, or else its most common insult would explain the rarer ones away.
     """
 
-    alpha: float = 1.0
+    alpha: float = 0.3
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 1.5
     l2: float = 0.0
     dropout: float = 0.4
     epochs: int = 10
@@ -116,14 +119,19 @@ def follow_the_regularised_leader(
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each word and of the pairs that it begins, and how many such entries each text has."""
-    words, counts = TextBytes.normalised(texts).words(ALPHANUMERIC)
+    """The hashes of each word, its stems and the pairs that it begins, and how many such entries each text has."""
+    buffer = TextBytes.normalised(texts)
+    starts, ends = buffer.runs(ALPHANUMERIC)
+    words, counts = buffer.hashes(starts, ends), buffer.per_text(starts)
     owners = np.repeat(np.arange(len(counts)), counts)
-    features = np.full((len(words), 1 + len(PAIR_DISTANCES)), _NO_FEATURE, np.uint64)
+    features = np.full((len(words), 1 + len(PAIR_DISTANCES) + len(STEM_BYTES)), _NO_FEATURE, np.uint64)
     features[:, 0] = words
     for column, distance in enumerate(PAIR_DISTANCES, 1):
         pairs = extend_hash(words[:-distance] + np.uint64(distance), words[distance:])
         features[:-distance, column] = np.where(owners[:-distance] == owners[distance:], pairs, _NO_FEATURE)
+    for column, length in enumerate(STEM_BYTES, 1 + len(PAIR_DISTANCES)):
+        has_stem = ends - starts >= length
+        features[has_stem, column] = mix(buffer.hashes(starts[has_stem], starts[has_stem] + length))
     return features.view(np.int64).ravel(), counts * features.shape[1]
 
 
