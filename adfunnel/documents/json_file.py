@@ -181,7 +181,8 @@ def _scalars(path: Column, members: Column) -> Column:
         return F.when(F.exists(pending, is_container), moved_on).otherwise(state)
 
     whole = F.struct(path, F.concat(F.lit("{"), members, F.lit("}")), F.lit(False))
-    start = F.array(F.array(), F.array(whole)).cast("array<array<struct<key: string, text: string, is_string: boolean>>>")
+    done_and_pending = "array<array<struct<key: string, text: string, is_string: boolean>>>"
+    start = F.array(F.array(), F.array(whole)).cast(done_and_pending)
     steps = F.sequence(F.lit(0), F.regexp_count(members, F.lit(r"[{\[]")))
     return F.aggregate(steps, start, open_level, lambda state: F.flatten(state))
 

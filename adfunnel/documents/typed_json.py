@@ -60,7 +60,8 @@ class Keyed:
         """The parser keeps repeated keys. Sorted by key and place, the last of each is followed by another key."""
         entries = f"map_entries(from_json({node}, 'map<string, string>'))"
         placed = f"transform({entries}, (entry, at) -> named_struct('key', entry.key, 'at', at, 'text', entry.value))"
-        return _let("sorted", f"sort_array({placed})", "filter(sorted, (it, at) -> !(it.key <=> get(sorted, at + 1).key))")
+        last_of_each = "filter(sorted, (it, at) -> !(it.key <=> get(sorted, at + 1).key))"
+        return _let("sorted", f"sort_array({placed})", last_of_each)
 
 
 @dataclass(frozen=True)

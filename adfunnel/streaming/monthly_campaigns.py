@@ -1,6 +1,6 @@
 """Keeps the monthly campaign funnel current as visits arrive, however late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,7 +41,7 @@ def client_updates(touches: DataFrame) -> DataFrame:
 def campaign_gains(updates: DataFrame) -> DataFrame:
     """What one batch adds to each campaign. A client is new to a step if all their touches there are the batch's."""
 
-    def is_new(step: str):
+    def is_new(step: str) -> Column:
         in_batch, ever = (total(F.when(F.col("so_far") == so_far, F.col(step))) for so_far in (False, True))
         return ((in_batch > 0) & (in_batch == ever)).alias(step)
 

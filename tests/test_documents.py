@@ -157,7 +157,8 @@ def test_randomly_damaged_documents_are_judged_as_a_plain_type_check_judges_them
     layout["monthly_campaigns"] = {"*": {"*": [(str, str, int, int, int, int)]}}
     layout["spend_by_month"] = {"*": {"*": {"lead": int, "spend": int}}}
     rng, whole = random.Random(4), FUNNEL_DOCUMENTS["monthly"]
-    texts = [json.dumps(damaged(whole, rng)) for _ in range(600)] + [json.dumps(whole)[:length] for length in range(600)]
+    texts = [json.dumps(damaged(whole, rng)) for _ in range(600)]
+    texts += [json.dumps(whole)[:length] for length in range(600)]
     texts += [with_repeated_keys(whole, rng) for _ in range(300)]
     texts += ["{}" + "".join(rng.choices([*' \n]},:["1', '"x"'], k=rng.randrange(1, 6))) for _ in range(300)]
     parsed = importing.parse_documents(archive_of(spark, "monthly", *texts), "monthly")

@@ -186,6 +186,6 @@ def test_a_vertical_is_healthy_exactly_on_the_thresholds_but_not_without_a_readi
 def test_a_goal_that_is_not_a_number_rates_nothing_and_is_never_met(spark):
     sheet = small_table(spark, [("pty", "2026-H2", metric, float("nan")) for metric in ("cr", "cpl")], SHEET)
     resolved = goals.resolve_goals(sheet, AS_OF)
-    results = small_table(spark, [("rolling", "pty", 0.1, 5.0)], "period string, vertical string, cr double, cpl double")
-    assert rows_of(goals.rate_against_goals(results, resolved), "cr_rating", "cpl_rating") == [(None, None)]
-    assert rows_of(goals.goal_gap(results, resolved), "met") == [(None,)] * 2
+    rates = small_table(spark, [("rolling", "pty", 0.1, 5.0)], "period string, vertical string, cr double, cpl double")
+    assert rows_of(goals.rate_against_goals(rates, resolved), "cr_rating", "cpl_rating") == [(None, None)]
+    assert rows_of(goals.goal_gap(rates, resolved), "met") == [(None,)] * 2

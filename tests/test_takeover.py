@@ -66,8 +66,8 @@ def test_a_refresh_carries_on_from_documents_alone(spark, tmp_path):
 def test_an_unreadable_document_fails_its_stage_and_stays_as_do_the_later_ones(spark, store):
     kept = {"monthly": '{"monthly_summary": {', "daily": json.dumps(DOCUMENTS["daily"])}
     paths = {kind: install(store, kind, body) for kind, body in kept.items()}
-    started = datetime.now(UTC)
-    reports = refresh_all(sources_of(spark, visits=two_campaigns(), spend=[cost(5)]), store, AS_OF, RULES, minimums=MINIMUMS)
+    sources, started = sources_of(spark, visits=two_campaigns(), spend=[cost(5)]), datetime.now(UTC)
+    reports = refresh_all(sources, store, AS_OF, RULES, minimums=MINIMUMS)
     assert [report.status for report in reports] == ["written", "failed", "not_run", "not_run"]
     assert {kind: path.read_text() for kind, path in paths.items()} == kept
     stamp = json.loads(Path(archive.document_path(store, "live")).read_bytes())["generated_at"]

@@ -42,7 +42,8 @@ def market() -> dict[str, list]:
         "ads": [ad(1), ad(2, ad_type="let"), ad(3, 60.0, 2025), ad(4, 50.0, 2025, 2010)],
         "price_tiers": [(1, 1010, "sell", 100.0, 160.0)],
         "primary_ads": [(1,), (1,), (None,)],
-        "effectiveness": [week_row(NEW_BUILDS, leads=5), week_row(RENTALS, WEEK, 20, 0.0), week_row(RENTALS, LAST_WEEK, 0)],
+        "effectiveness": [week_row(NEW_BUILDS, WEEK, 5), week_row(RENTALS, WEEK, 20, 0.0)]
+        + [week_row(RENTALS, LAST_WEEK, 0)],
         "vertical_figures": [("goal", "pty", "2026-H2", metric, amount) for metric, amount in GOALS.items()]
         + [("plan", "pty", "2026-08", "monthly_users", 620.0), ("plan", "pty", "2026-08", "leads", 31.0)],
         "landing_pages": [(GOOGLE, "pty", url) for url in ("/b", "/a", "/a", None)] + [(GOOGLE, "veh", "/c")],
