@@ -1,9 +1,9 @@
 """An exact Jaccard self-join of word-shingle sets, by a size-aware heavy-light join (Deng, Tao and Li, 2018).
 
-Equal sets are joined once. Two different sets that are similar enough share two shingles of their rare-first
-prefixes, which turns the task into an overlap join of the prefixes. Small prefixes find each other by enumerating
-their two-element subsets, pairs with a large one are found by scanning inverted lists, and the boundary between
-small and large is the one with the lowest estimated cost. Every candidate is then verified on the whole sets.
+Equal sets are joined once. Two different sets that are similar enough share two or more shingles of their
+rare-first prefixes, which turns the task into an overlap join of the prefixes. Small prefixes find each other by
+enumerating their two-element subsets, pairs with a large one are found by scanning inverted lists, and the boundary
+between small and large is the one with the lowest estimated cost. Every candidate is then verified on the whole sets.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -23,8 +23,11 @@ from adfunnel.llm.graph import connected_components, summary_by, with_component
 from adfunnel.llm.shingles import common_shingles, set_profile, shingle_set
 from adfunnel.session import materialize, materialize_measuring
 
-# Prefix shingles that a candidate pair must share, and so the size of the enumerated subsets.
+# Prefix shingles that any candidate pair must share, and so the size of the enumerated subsets.
 OVERLAP = 2
+# A set's prefix is one longer for every so many shingles, and has to share one more. Otherwise any passage that two
+# long texts have in common would make them a candidate.
+SHINGLES_PER_EXTRA_OVERLAP = 100
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,11 @@ def cheapest_boundary(costs: Iterable[tuple[int, float, float]]) -> int:
     return boundary
 
 
+def _overlap(size: Column | np.ndarray) -> Column | np.ndarray:
+    """The prefix shingles that a set shares with any partner of its own size or more."""
+    return OVERLAP + (size - size % SHINGLES_PER_EXTRA_OVERLAP) / SHINGLES_PER_EXTRA_OVERLAP
+
+
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
@@ -104,7 +112,7 @@ def _index(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     A posting's `reach` is the size of the largest set that could still link through a shingle this late in the prefix.
     """
     width, percent = similarity.width, similarity.percent
-    profile = set_profile(F.col("text"), width, common_shingles(texts, width), percent, OVERLAP)
+    profile = set_profile(F.col("text"), width, common_shingles(texts, width), percent, _overlap)
     profiles = materialize(texts.select("doc_id", profile.alias("set")).select("doc_id", "set.*"))
     can_link = (F.col("size") > 0) & F.col("doc_id").isNotNull()
     sets = materialize(
@@ -118,9 +126,10 @@ def _index(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     postings = sets.select("id", "size", F.posexplode("prefix").alias("place", "shingle"))
     lists = postings.groupBy("shingle").count()
     shared = materialize(lists.where(F.col("count") > 1).select("shingle"))
-    most_in_common = F.col("size") - F.col("place") + (OVERLAP - 1)
+    most_in_common = F.col("size") - F.col("place") + _overlap(F.col("size")) - 1
     reach = F.floor(most_in_common * (100 + percent) / percent) - F.col("size")
-    kept = KeyBitmap(shared, ["shingle"]).possible_partners(postings).join(shared, "shingle", "left_semi")
+    # An inner join, because Spark would move a semi-join, and with it the shuffle, ahead of the bitmap.
+    kept = KeyBitmap(shared, ["shingle"]).possible_partners(postings).join(shared, "shingle")
     postings = materialize(kept.withColumn("reach", reach))
     return members.select("doc_id", F.col("size").alias("n_shingles"), "id"), postings
 
@@ -146,8 +155,8 @@ def _likeliest_partners(postings: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs `a < b` in different components whose prefixes share two shingles early enough to link."""
-    prefixes = materialize(_open_prefixes(postings))
+    """The pairs `a < b` in different components whose prefixes share enough shingles, early enough, to link."""
+    prefixes = materialize(_open_prefixes(postings, similarity.percent))
     boundary = cheapest_boundary(_costs(prefixes)) if similarity.boundary is None else similarity.boundary
     entries = materialize(_entries(prefixes, boundary))
 
@@ -170,10 +179,11 @@ def _candidates(postings: DataFrame, similarity: Similarity) -> DataFrame:
         .where(100 * F.col("size") >= similarity.percent * F.col("other_size"))
     )
     pairs = met.groupBy(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
-    return pairs.agg(F.sum("shingles").alias("shared")).where(F.col("shared") >= OVERLAP).select("a", "b")
+    enough = F.sum("shingles") >= _overlap(F.min("size"))
+    return pairs.agg(enough.alias("enough")).where("enough").select("a", "b")
 
 
-def _open_prefixes(postings: DataFrame) -> DataFrame:
+def _open_prefixes(postings: DataFrame, percent: int) -> DataFrame:
     """Each set's `prefix` without the shingles that no other component has, and about what scanning its lists costs."""
     length = F.approx_count_distinct("component", rsd=0.25).alias("length")
     lists = summary_by(postings, ["shingle"], length, (F.min("component") < F.max("component")).alias("open"))
@@ -181,7 +191,7 @@ def _open_prefixes(postings: DataFrame) -> DataFrame:
         postings.join(lists.where("open"), "shingle")
         .groupBy("id", "size", "component")
         .agg(F.collect_list(F.struct("shingle", "reach")).alias("prefix"), F.sum("length").alias("scanned"))
-        .where(F.size("prefix") >= OVERLAP)
+        .where(F.size("prefix") >= _overlap(F.floor(F.col("size") * percent / 100)))
     )
 
 

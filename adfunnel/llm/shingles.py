@@ -1,7 +1,7 @@
 """Texts as sets of hashed word shingles, and the rare-first order that set joins read them in."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -75,17 +75,17 @@ def common_shingles(documents: DataFrame, width: int, limit: int = COMMON_SHINGL
     return HashTable(top["shingle"].to_numpy(), np.log2(top["repeats"].to_numpy()).astype(np.uint8) + 1)
 
 
-def set_profile(text: Column, width: int, common: HashTable, percent: int, overlap: int) -> Column:
+def set_profile(text: Column, width: int, common: HashTable, percent: int, overlap: Callable) -> Column:
     """A struct of the shingle set's `size`, a 128-bit `fingerprint` of it, and its `prefix` of rarest shingles.
 
-    Two sets with a Jaccard similarity of `percent` have the first `overlap` of their common shingles in both prefixes.
+    Two sets with a Jaccard similarity of `percent` have `overlap(the smaller size)` common shingles in both prefixes.
     """
 
     def profiles(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, width)
         sizes = np.array([len(row) for row in sets], np.int64)
         commonness = common.get(np.concatenate(sets))
-        lengths = sizes - (sizes * percent + 99) // 100 + overlap
+        lengths = sizes - (sizes * percent + 99) // 100 + overlap(sizes).astype(np.int64)
         prefixes = [
             row[np.argsort(commonness[start:end], kind="stable")[:length]]
             for row, length, (start, end) in zip(sets, lengths.tolist(), pairwise(offsets_of(sizes).tolist()))
