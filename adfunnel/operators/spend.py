@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adfunnel.functions.dates import DateRange
 from adfunnel.functions.frames import join_null_safe
 from adfunnel.functions.scalars import total
 from adfunnel.operators.funnel import count_monthly_funnel
 from adfunnel.operators.periods import Timeframe
+from adfunnel.session import materialize
 
 UNALLOCATED = "unallocated"
 
@@ -38,6 +40,18 @@ def spend_per_period(spend: DataFrame, timeframe: Timeframe) -> DataFrame:
     return timeframe.label_periods(campaign_spend(spend.where(timeframe.dates.covers()), [period]))
 
 
+def spend_per_timeframe(spend: DataFrame, timeframes: Sequence[Timeframe]) -> dict[Timeframe, DataFrame]:
+    """`spend_per_period` for one or more timeframes, materialized from one scan."""
+    starts = F.array(*(F.when(timeframe.dates.covers(), timeframe.period_start()) for timeframe in timeframes))
+    dated = spend.where(DateRange.spanning(timeframe.dates for timeframe in timeframes).covers())
+    placed = dated.select("*", F.posexplode(starts).alias("timeframe", "period_start")).dropna(subset="period_start")
+    summed = materialize(campaign_spend(placed, ["timeframe", "period_start"]))
+    return {
+        timeframe: timeframe.label_periods(summed.where(F.col("timeframe") == number).drop("timeframe"))
+        for number, timeframe in enumerate(timeframes)
+    }
+
+
 def allocate_by_users(monthly_spend: DataFrame, touches: DataFrame) -> DataFrame:
     """Split each campaign's monthly cost over verticals in proportion to its users there.
 

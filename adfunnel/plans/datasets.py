@@ -12,9 +12,9 @@ from adfunnel.functions.dates import DateRange
 from adfunnel.operators.funnel import MEASURES, fill_grid, rank_campaigns, sizeable_campaigns, touch_fields
 from adfunnel.operators.periods import Timeframe
 from adfunnel.operators.reach import Grain, count_grains
-from adfunnel.operators.spend import spend_per_period
+from adfunnel.operators.spend import spend_per_timeframe
 from adfunnel.operators.traffic import attributed_touches, keep_verticals, reported_touches
-from adfunnel.session import materialize, run_concurrently
+from adfunnel.session import run_concurrently
 from adfunnel.sources.warehouse import Sources
 
 
@@ -48,22 +48,21 @@ def count_datasets(
     rules: FunnelRules = FUNNEL,
     measures: Sequence[str] = MEASURES,
 ) -> dict[Timeframe, Dataset]:
-    """Compute and materialize each part for the timeframes named, with one scan of the visits for all.
+    """Compute and materialize each part for the timeframes named, with one scan of the visits and one of the spend.
 
     The counts still cover every vertical and have no zero cells, which is what the gates look at.
     """
     grains = [Grain(timeframe) for timeframe in summaries] + [Grain(timeframe, True) for timeframe in campaigns]
     touches = attributed_touches(sources.visits(touch_fields(measures)), sources.read("categories"), rules)
-    actions = [partial(count_grains, touches, grains, measures)]
-    actions += [partial(materialize, spend_per_period(sources.read("spend"), timeframe)) for timeframe in spend]
-    funnels, *costs = run_concurrently(sources.spark, actions)
+    sum_spend = partial(spend_per_timeframe, sources.read("spend"), spend) if spend else dict
+    funnels, costs = run_concurrently(sources.spark, [partial(count_grains, touches, grains, measures), sum_spend])
 
     def dataset(timeframe: Timeframe) -> Dataset:
         by_campaign = funnels.get(Grain(timeframe, True))
         return Dataset(
             summary=funnels.get(Grain(timeframe)),
             campaigns=None if by_campaign is None else sizeable_campaigns(by_campaign, rules.min_campaign_users),
-            spend=dict(zip(spend, costs)).get(timeframe),
+            spend=costs.get(timeframe),
         )
 
     return {timeframe: dataset(timeframe) for timeframe in {*summaries, *campaigns, *spend}}

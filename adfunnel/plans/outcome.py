@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from adfunnel.dataset import Dataset
-from adfunnel.operators.quality import FAILED, WRITTEN, check_row_counts
+from adfunnel.functions.frames import stack
+from adfunnel.operators.quality import FAILED, WRITTEN
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,8 @@ def gate_counts(counts: Mapping[str, int], minimums: Mapping[str, int]) -> Outco
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of rows in each table, counted in one action."""
-    return dict(check_row_counts(tables, dict.fromkeys(tables, 0)).select("check_name", "row_count").collect())
+    names = stack("name", **{name: rows.select() for name, rows in tables.items()})
+    return dict.fromkeys(tables, 0) | dict(names.groupBy("name").count().collect())
 
 
 def gate_tables(tables: Mapping[str, DataFrame], minimums: Mapping[str, int]) -> Outcome:

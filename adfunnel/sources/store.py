@@ -11,7 +11,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,14 +92,12 @@ class Store:
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection) -> None:
         """Make `rows` the content of the listed partitions, and leave all others as they are."""
-        rows = rows.where(F.col(table.partition).isin(*partitions))
+        partition, written = F.col(table.partition), Observation()
+        listed = rows.where(partition.isin(*partitions)).observe(written, F.collect_set(partition).alias("partitions"))
         folders = self.partition_folders(table)
-        emptied = folders.keys() & set(map(str, partitions))
-        if emptied:
-            emptied -= set(map(str, _partitions_of(table, rows)))
-        self._overwrite(table, rows, "dynamic")
+        self.overwrite_partitions(table, listed)
         # A dynamic overwrite passes over partitions that get no rows, which would keep their old ones.
-        for value in emptied:
+        for value in folders.keys() & set(map(str, partitions)) - set(map(str, written.get["partitions"])):
             no_rows = small_table(self.spark, [], table.schema).drop(table.partition)
             no_rows.write.mode("overwrite").parquet(folders[value])
 
