@@ -11,15 +11,17 @@ import json
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.arrays import TextBytes, chunks, map_texts
+from adfunnel.llm.arrays import HashTable, TextBytes, chunks, map_texts
 from adfunnel.llm.word_split import split_words
 from adfunnel.session import materialize
 
@@ -60,13 +62,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LE
     or not, with all its columns; one that is named `token_ids` is replaced. `lexicon_words` changes only the speed.
     """
     context = documents.sparkSession.sparkContext
-    lexicon = context.broadcast(_lexicon(documents, vocabulary, lexicon_words))
-    ranks = context.broadcast(vocabulary.ranks)
-    stretches = map_texts(
-        F.col("text"),
-        lambda texts: _stretches(texts, lexicon.value, ranks.value),
-        "array<struct<known: array<int>, unknown: binary>>",
-    )
+    frequent = _frequent_words(documents, vocabulary, lexicon_words)
+    lexicon = _Lexicon(context.broadcast(frequent), context.broadcast(vocabulary.ranks))
+    stretches = map_texts(F.col("text"), lexicon.stretches, "array<struct<known: array<int>, unknown: binary>>")
     completed = F.transform(stretches, lambda part: F.concat(part.known, _merge_word(part.unknown, vocabulary)))
     return documents.withColumn("token_ids", F.flatten(completed))
 
@@ -81,55 +79,55 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _merge_word(word: Column, vocabulary: Vocabulary) -> Column:
-    """The token ids of one binary word: its best-ranked adjacent pair is merged until no pair has a rank.
+    """The token ids of one binary word."""
+    rank_of = _rank_lookup(vocabulary)
+    return _let(word, lambda held: F.when(F.length(held) > 0, _fold(held, rank_of)).otherwise(F.array()))
+
+
+def _fold(word: Column, rank_of: Callable[[Column], Column]) -> Column:
+    """Unless the word is a token itself, its best-ranked adjacent pair is merged until no pair has a rank.
 
     The fold's state has an entry per byte, which is null unless a piece ends there. Otherwise it packs, from the
-    highest bits down, the rank of joining that piece to the next and the pair's first and last byte. So the smallest
-    entry is the leftmost of the best pairs, and a merge changes only its two neighbours.
+    highest bits down, the rank of joining that piece to the next, the byte before that pair and the pair's last byte.
+    So the smallest entry is the leftmost of the best pairs, and a merge changes only the two entries that it names.
     """
-    rank_of = _rank_lookup(vocabulary)
 
-    def first_of(pair: Column) -> Column:
-        return F.shiftright(pair, _OFFSET_BITS).bitwiseAND(_OFFSET_MASK).cast("int")
+    def before_of(pair: Column) -> Column:
+        return F.shiftright(pair, _OFFSET_BITS).bitwiseAND(_OFFSET_MASK).cast("int") - 1
 
     def last_of(pair: Column) -> Column:
         return pair.bitwiseAND(_OFFSET_MASK).cast("int")
 
-    def rank_between(first: Column, last: Column) -> Column:
-        return _let(F.substring(word, first + 1, last - first + 1), rank_of)
+    def rank_between(before: Column, last: Column) -> Column:
+        return _let(F.substring(word, before + 2, last - before), rank_of)
 
-    def pair_around(at: Column, first: Column, last: Column) -> Column:
-        rank = F.coalesce(F.when(at < last, rank_between(first, last)), F.lit(_UNRANKED)).cast("long")
-        return F.shiftleft(rank, 2 * _OFFSET_BITS) + (F.shiftleft(first, _OFFSET_BITS) + last)
+    def pair_around(at: Column, before: Column, last: Column) -> Column:
+        rank = F.coalesce(F.when(at < last, rank_between(before, last)), F.lit(_UNRANKED)).cast("long")
+        return F.shiftleft(rank, 2 * _OFFSET_BITS) + (F.shiftleft(before + 1, _OFFSET_BITS) + last)
 
-    def merged(pairs: Column, best: Column, first: Column, last: Column) -> Column:
+    def merged(pairs: Column, before: Column, last: Column) -> Column:
         def after_merge(pair: Column, at: Column) -> Column:
-            return (
-                F.when(at > last, pair)
-                .when(at == last, pair_around(at, first, last_of(pair)))
-                .when(at == first - 1, pair_around(at, first_of(pair), last))
-                .when(pair != best, pair)
-            )
+            grown = F.when(at == last, F.array(before, last_of(pair))).otherwise(F.array(before_of(pair), last))
+            neighbour = _let(grown, lambda ends: pair_around(at, ends[0], ends[1]))
+            return F.when(at > last, pair).when(at < before, pair).when((at == last) | (at == before), neighbour)
 
         return F.transform(pairs, after_merge)
 
     def step(pairs: Column, best: Column) -> Column:
-        merge = _let(first_of(best), lambda first: _let(last_of(best), lambda last: merged(pairs, best, first, last)))
+        merge = _let(before_of(best), lambda before: _let(last_of(best), lambda last: merged(pairs, before, last)))
         return F.when(best < _UNRANKED << 2 * _OFFSET_BITS, merge).otherwise(pairs)
 
     def ids_of(pairs: Column) -> Column:
-        ids = F.transform(pairs, lambda pair, at: F.when(pair.isNotNull(), rank_between(first_of(pair), at)))
+        ids = F.transform(pairs, lambda pair, at: F.when(pair.isNotNull(), rank_between(before_of(pair), at)))
         return F.array_compact(ids)
 
     def fold(last: Column) -> Column:
         places = F.sequence(F.lit(0), last)
-        single_bytes = F.transform(places, lambda at: pair_around(at, at, F.least(at + 1, last))).cast("array<long>")
-        return F.aggregate(
-            places, single_bytes, lambda pairs, _: _let(F.array_min(pairs), lambda best: step(pairs, best)), ids_of
-        )
+        start = F.transform(places, lambda at: pair_around(at, at - 1, F.least(at + 1, last))).cast("array<long>")
+        return F.aggregate(places, start, lambda pairs, _: _let(F.array_min(pairs), lambda it: step(pairs, it)), ids_of)
 
     whole = _let(rank_of(word), lambda rank: F.when(rank.isNotNull(), F.array(rank)))
-    return F.when(F.length(word) == 0, F.array()).otherwise(F.coalesce(whole, _let(F.length(word) - 1, fold)))
+    return F.coalesce(whole, _let(F.length(word) - 1, fold))
 
 
 def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -175,8 +173,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(counts.flatten(), ["word", "uses"])
 
 
-def _lexicon(documents: DataFrame, vocabulary: Vocabulary, max_words: int) -> pa.RecordBatch:
-    """At most `max_words` of the most frequent words, as `word` and `ids`, sorted by their `hash`."""
+def _frequent_words(documents: DataFrame, vocabulary: Vocabulary, max_words: int) -> pa.Table:
+    """At most `max_words` of the most frequent words, as `word` and `ids`."""
     texts = documents.select(F.col("text").cast("string"))
     counted = materialize(
         texts.mapInArrow(_word_counts, "word binary, uses long")
@@ -192,35 +190,46 @@ def _lexicon(documents: DataFrame, vocabulary: Vocabulary, max_words: int) -> pa
     ids = _merge_word(F.col("word"), vocabulary)
     frequent = counted.where(F.col("tier").isin(fitting))
     spread = frequent.repartition(documents.sparkSession.sparkContext.defaultParallelism)
-    table = spread.select("word", ids.alias("ids")).toArrow()
-    words, ids = table["word"].combine_chunks(), table["ids"].combine_chunks()
-    return pa.record_batch({"hash": _hashes(words), "word": words, "ids": ids}).sort_by("hash")
+    return spread.select("word", ids.alias("ids")).toArrow()
 
 
 def _hashes(words: pa.Array, at_once: int = 1 << 16) -> np.ndarray:
     buffers = (TextBytes.of(words.slice(start, at_once)) for start in range(0, len(words) + 1, at_once))
-    return np.concatenate([buffer.hashes(buffer.offsets[:-1], buffer.offsets[1:]) for buffer in buffers])
-
-
-def _known_ids(words: pa.Array, lexicon: pa.RecordBatch, ranks: dict[bytes, int]) -> pa.ListArray:
-    """The ids of the distinct words that are in the lexicon or too long to fold, and null for the others."""
-    slots = np.searchsorted(lexicon["hash"].to_numpy(), _hashes(words))
-    slots = pa.array(slots, mask=slots == len(lexicon))
-    ids = lexicon["ids"].take(pc.if_else(pc.equal(lexicon["word"].take(slots), words), slots, None))
-    too_long = np.flatnonzero(pc.binary_length(words).to_numpy() > FOLDED_WORD_BYTES)
-    merged = pa.array([merge_long_word(word, ranks) for word in words.take(too_long).to_pylist()], ids.type)
-    rows = np.arange(len(words))
-    rows[too_long] = len(words) + np.arange(len(too_long))
-    return pa.concat_arrays([ids, merged]).take(rows)
-
-
-def _stretches(texts: pa.Array, lexicon: pa.RecordBatch, ranks: dict[bytes, int]) -> pa.Array:
-    """Each text as stretches of `known` ids that end in one `unknown` word. An empty word closes the text."""
-    words, firsts = split_words(texts)
-    coded = words.dictionary_encode()
-    ids = _known_ids(coded.dictionary, lexicon, ranks).take(coded.indices)
-
-    unknown = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
-    known = pa.ListArray.from_arrays(np.append(0, ids.offsets.to_numpy()[unknown]).astype(np.int32), ids.values)
-    stretches = pa.StructArray.from_arrays([known, words.take(unknown)], ["known", "unknown"])
-    return pa.ListArray.from_arrays(np.searchsorted(unknown, firsts).astype(np.int32), stretches)
+    return np.concatenate([buffer.hashes(buffer.offsets[:-1], buffer.offsets[1:]) for buffer in buffers]).view(np.int64)
+
+
+class _Lexicon:
+    """Looks words up within a task, which indexes the broadcast table on first use."""
+
+    def __init__(self, frequent_words: Broadcast, ranks: Broadcast):
+        self._frequent_words, self._ranks = frequent_words, ranks
+
+    def stretches(self, texts: pa.Array) -> pa.Array:
+        """Each text as stretches of `known` ids that end in one `unknown` word. An empty word closes the text."""
+        words, firsts = split_words(texts)
+        coded = words.dictionary_encode()
+        ids = self._known_ids(coded.dictionary).take(coded.indices)
+
+        unknown = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
+        known = pa.ListArray.from_arrays(np.append(0, ids.offsets.to_numpy()[unknown]).astype(np.int32), ids.values)
+        stretches = pa.StructArray.from_arrays([known, words.take(unknown)], ["known", "unknown"])
+        return pa.ListArray.from_arrays(np.searchsorted(unknown, firsts).astype(np.int32), stretches)
+
+    @cached_property
+    def _index(self) -> tuple[pa.Array, pa.Array, HashTable]:
+        """The words, their ids, and each word's row from 1 by its hash."""
+        words, ids = (column.combine_chunks() for column in self._frequent_words.value.columns)
+        return words, ids, HashTable(_hashes(words), np.arange(1, len(words) + 1, dtype=np.int32))
+
+    def _known_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of the distinct words that are in the table or too long to fold, and null for the others."""
+        listed_words, listed_ids, rows_by_hash = self._index
+        found = rows_by_hash.get(_hashes(words))
+        slots = pa.array(found - 1, mask=found == 0)
+        ids = listed_ids.take(pc.if_else(pc.equal(listed_words.take(slots), words), slots, None))
+
+        too_long = np.flatnonzero(pc.binary_length(words).to_numpy() > FOLDED_WORD_BYTES)
+        merged = [merge_long_word(word, self._ranks.value) for word in words.take(too_long).to_pylist()]
+        rows = np.arange(len(words))
+        rows[too_long] = len(words) + np.arange(len(too_long))
+        return pa.concat_arrays([ids, pa.array(merged, ids.type)]).take(rows)
