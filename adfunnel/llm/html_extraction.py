@@ -19,6 +19,8 @@ from adfunnel.llm.random_field import Forest, RandomField, fit_field
 from adfunnel.llm.training import SampleSize, bounded_sample
 
 SAMPLE_SIZE = SampleSize(rows=400, bytes=8_000_000)
+# Each step of training walks every level, so the rare page that nests deeper than this isn't learned from.
+SAMPLE_DEPTH = 256
 BLOCK_SEPARATOR = "\n\n"
 
 # Tags, and words in class, id and role attributes, by which pages declare what a part of them is.
@@ -127,7 +129,8 @@ def prior() -> RandomField:
 
 def _fit_trees(trees: list[list[Node]], content: list[list[bool]], l2: float = 10.0, steps: int = 60) -> ContentModel:
     """Fit on every page as it is and once more without its declarations, to learn pages that make none."""
-    labels = [label for tree, texts in zip(trees, content) for label in _node_labels(tree, texts)]
+    pages = [(tree, texts) for tree, texts in zip(trees, content) if max(node.depth for node in tree) <= SAMPLE_DEPTH]
+    trees, labels = [tree for tree, _ in pages], [label for page in pages for label in _node_labels(*page)]
     undeclared = [
         [replace(node, tag=node.tag if node.tag in _GROUP_OF else "div", names=[]) for node in tree] for tree in trees
     ]

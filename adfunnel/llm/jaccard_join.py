@@ -28,6 +28,8 @@ OVERLAP = 2
 # A set's prefix is one longer for every so many shingles, and has to share one more. Otherwise any passage that two
 # long texts have in common would make them a candidate.
 SHINGLES_PER_EXTRA_OVERLAP = 100
+# A longer prefix counts as large whatever the costs, because its subsets wouldn't fit in one row.
+LONGEST_SMALL_PREFIX = 512
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ def cheapest_boundary(costs: Iterable[tuple[int, float, float]]) -> int:
     boundary, extra, least_extra = 0, 0.0, 0.0
     for length, subset_cost, scan_cost in sorted(costs):
         extra += subset_cost - scan_cost
-        if extra < least_extra:
+        if extra < least_extra and length <= LONGEST_SMALL_PREFIX:
             boundary, least_extra = length + 1, extra
     return boundary
 

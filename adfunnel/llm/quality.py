@@ -26,8 +26,10 @@ from adfunnel.llm.random_field import Forest, RandomField, fit_field
 from adfunnel.llm.training import SampleSize, bounded_sample
 
 SAMPLE_SIZE = SampleSize(rows=6_000, bytes=12_000_000)
-# Documents that are joined into one training chain. Labels are per document, so only the joints show a change of label.
-DOCUMENTS_PER_CHAIN = 2
+SAMPLE_LINES = 100_000
+# For training, the documents' lines are laid end to end and cut into chains of this length. Labels are per document,
+# so only the joints show a change of label. In long chains the model would learn little more than to copy labels.
+TRAINING_CHAIN_LINES = 4
 
 _SHARES = (0.001, 0.02, 0.05, 0.1, 0.2, 0.35, 0.6)
 # What is measured of a line, and where each measure's bins are divided. Every bin is a feature.
@@ -82,8 +84,10 @@ class QualityModel:
         return pa.StructArray.from_arrays([scores, line_scores], ["score", "line_scores"])
 
 
-def fit(examples: DataFrame, size: SampleSize = SAMPLE_SIZE, l2: float = 1.0, steps: int = 60) -> QualityModel:
-    """Learn from a sample of at most `size` of the rows of `text` and `label`, which is 1 for good and else 0.
+def fit(
+    examples: DataFrame, size: SampleSize = SAMPLE_SIZE, lines: int = SAMPLE_LINES, l2: float = 0.3, steps: int = 60
+) -> QualityModel:
+    """Learn from a sample of at most `size` and `lines` of the rows of `text` and `label`: 1 for good, else 0.
 
     Every line takes its document's label. Other columns are ignored, repeated rows count once and rows without a label
     not at all. Without any example every line scores 0.5.
@@ -91,10 +95,14 @@ def fit(examples: DataFrame, size: SampleSize = SAMPLE_SIZE, l2: float = 1.0, st
     sample = bounded_sample(examples, size)
     described = [_describe_lines(chunk) for chunk in chunks(sample["text"].combine_chunks())]
     bins, _, counts = (np.concatenate(parts) for parts in zip(*described))
-    chain_lengths = np.add.reduceat(counts, np.arange(0, len(counts), DOCUMENTS_PER_CHAIN))
-    labels = np.repeat(sample["label"].to_numpy(), counts)
+    # If there are too many lines, the documents with the most are the ones to go.
+    by_lines, taken = np.argsort(counts, kind="stable"), np.empty(len(counts), bool)
+    taken[by_lines] = np.cumsum(counts[by_lines]) <= lines
+    bins, labels = bins[np.repeat(taken, counts)], np.repeat(sample["label"].to_numpy()[taken], counts[taken])
+
+    chain_lengths = np.diff(np.arange(0, len(bins), TRAINING_CHAIN_LINES), append=len(bins))
     untrained = RandomField(np.zeros(3 * _BINS), np.zeros((1, 2, 2)))
-    return QualityModel(fit_field(_chains(bins, counts, chain_lengths), labels, untrained, l2, steps))
+    return QualityModel(fit_field(_chains(bins, counts[taken], chain_lengths), labels, untrained, l2, steps))
 
 
 def _chains(bins: np.ndarray, lines_per_text: np.ndarray, chain_lengths: np.ndarray) -> Forest:

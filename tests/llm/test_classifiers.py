@@ -61,7 +61,7 @@ def shouted(text):
 
 def test_quality_marks_bad_lines_and_weighs_them_by_length(spark):
     rows = [(prose(30 + n, n), 1) if n % 3 else (shouted(prose(30 + n, n)), 0) for n in range(150)]
-    model = quality.fit(examples_table(spark, rows))
+    model = quality.fit(examples_table(spark, [*rows, ("x\n" * 200_000, 0)]))
     good, bad = prose(108, "good"), shouted(prose(108, "bad"))
     texts = [good, bad, f"{good}\n\n \n{bad}", prose(200_000, "book"), *BLANKS]
     clean, junk, mixed, book, *blank = applied(spark, texts, model.assess(F.col("text")))

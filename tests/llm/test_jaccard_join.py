@@ -103,7 +103,7 @@ def test_an_empty_table_has_no_classes(results):
 
 def test_the_boundary_is_where_subsets_stop_paying():
     assert cheapest_boundary([(8, 500, 100), (2, 10, 50), (3, 30, 25), (4, 20, 60)]) == 5
-    assert cheapest_boundary([(2, 10, 5)]) == cheapest_boundary([]) == 0
+    assert cheapest_boundary([(2, 10, 5)]) == cheapest_boundary([(10_000, 5, 10)]) == cheapest_boundary([]) == 0
 
 
 def test_a_similarity_of_a_half_is_refused():
