@@ -17,6 +17,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import parquet
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ RANK_BUCKETS = 1 << 14
 _OFFSET_BITS = FOLDED_WORD_BYTES.bit_length()
 _OFFSET_MASK = (1 << _OFFSET_BITS) - 1
 _UNRANKED = 2**31 - 1
+_LEXICON = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 
 @dataclass(frozen=True)
@@ -80,8 +82,15 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 def _merge_word(word: Column, vocabulary: Vocabulary) -> Column:
     """The token ids of one binary word."""
-    rank_of = _rank_lookup(vocabulary)
-    return _let(word, lambda held: F.when(F.length(held) > 0, _fold(held, rank_of)).otherwise(F.array()))
+
+    def with_table(table: Column) -> Column:
+        def rank_of(piece: Column) -> Column:
+            return table[F.crc32(piece).bitwiseAND(RANK_BUCKETS - 1)][F.hex(piece)]
+
+        return _let(word, lambda held: F.when(F.length(held) > 0, _fold(held, rank_of)).otherwise(F.array()))
+
+    # Bound once, or else the plan would hold a copy of the whole map for each place that looks something up.
+    return _let(_rank_map(vocabulary), with_table)
 
 
 def _fold(word: Column, rank_of: Callable[[Column], Column]) -> Column:
@@ -158,13 +167,19 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _rank_lookup(vocabulary: Vocabulary) -> Callable[[Column], Column]:
-    """A function from a binary piece to its rank or null. The optimiser folds the parsed JSON into a literal."""
+def _rank_map(vocabulary: Vocabulary) -> Column:
+    """Ranks by the piece's CRC-32 and then its hexadecimal form. The optimiser folds the parsed JSON into a literal."""
     buckets = [{} for _ in range(RANK_BUCKETS)]
     for piece, rank in vocabulary.ranks.items():
         buckets[zlib.crc32(piece) % RANK_BUCKETS][piece.hex().upper()] = rank
-    table = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string, int>>")
-    return lambda piece: table[F.crc32(piece).bitwiseAND(RANK_BUCKETS - 1)][F.hex(piece)]
+    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string, int>>")
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        file = pa.BufferOutputStream()
+        parquet.write_table(pa.table(batch).sort_by("word"), file, compression="zstd")
+        yield pa.record_batch({"part": [file.getvalue().to_pybytes()]})
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,8 +188,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(counts.flatten(), ["word", "uses"])
 
 
-def _frequent_words(documents: DataFrame, vocabulary: Vocabulary, max_words: int) -> pa.Table:
-    """At most `max_words` of the most frequent words, as `word` and `ids`."""
+def _frequent_words(documents: DataFrame, vocabulary: Vocabulary, max_words: int) -> list[bytes]:
+    """At most `max_words` of the most frequent words with their ids, in parts that the tasks have compressed."""
     texts = documents.select(F.col("text").cast("string"))
     counted = materialize(
         texts.mapInArrow(_word_counts, "word binary, uses long")
@@ -190,7 +205,8 @@ def _frequent_words(documents: DataFrame, vocabulary: Vocabulary, max_words: int
     ids = _merge_word(F.col("word"), vocabulary)
     frequent = counted.where(F.col("tier").isin(fitting))
     spread = frequent.repartition(documents.sparkSession.sparkContext.defaultParallelism)
-    return spread.select("word", ids.alias("ids")).toArrow()
+    parts = spread.select("word", ids.alias("ids")).mapInArrow(_compressed, "part binary")
+    return [bytes(row.part) for row in parts.collect()]
 
 
 def _hashes(words: pa.Array, at_once: int = 1 << 16) -> np.ndarray:
@@ -218,7 +234,9 @@ class _Lexicon:
     @cached_property
     def _index(self) -> tuple[pa.Array, pa.Array, HashTable]:
         """The words, their ids, and each word's row from 1 by its hash."""
-        words, ids = (column.combine_chunks() for column in self._frequent_words.value.columns)
+        parts = (parquet.ParquetFile(pa.BufferReader(part)).read() for part in self._frequent_words.value)
+        table = pa.concat_tables([_LEXICON.empty_table(), *(part.cast(_LEXICON) for part in parts)])
+        words, ids = (column.combine_chunks() for column in table.columns)
         return words, ids, HashTable(_hashes(words), np.arange(1, len(words) + 1, dtype=np.int32))
 
     def _known_ids(self, words: pa.Array) -> pa.ListArray:

@@ -5,6 +5,7 @@ so the model is a short list of hashes. Features count by presence and aren't sc
 same in a line as in a book.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -24,7 +25,7 @@ from adfunnel.llm.arrays import (
     sigmoid,
     sorted_distinct,
 )
-from adfunnel.llm.training import SampleSize, bounded_sample
+from adfunnel.llm.training import SampleSize, sampled_rows
 
 SAMPLE_SIZE = SampleSize(rows=6_000, bytes=10_000_000)
 # A word is paired with the next one, as a bigram, and with the one after that, as a skip-gram.
@@ -81,17 +82,29 @@ def fit(examples: DataFrame, size: SampleSize = SAMPLE_SIZE, ftrl: Ftrl = Ftrl()
 
     A feature's value is the log ratio of its frequencies in toxic and clean texts (Wang and Manning, 2012), which makes
     telling features cheap under the L1 penalty. Only features that point to toxicity get a weight, so padding a text
-    with harmless words can't lower its score. The sample bounds the number of weights.
+    with harmless words can't lower its score. One task fits the sample, and only the weights come back.
 
     Other columns are ignored, repeated rows count once and rows without a label not at all. Without any example the
     model has no weights and scores every text about 0.12.
     """
-    sample = bounded_sample(examples, size, balanced=True)
+    sample = sampled_rows(examples, size, balanced=True).repartition(1)
+    fitted = sample.mapInArrow(lambda batches: _fitted_weights(list(batches), ftrl), "feature long, weight double")
+    weights = dict(fitted.collect())
+    bias = weights.pop(_NO_FEATURE, START_BIAS)
+    return ToxicityModel(HashTable(np.array(list(weights), np.int64), np.array(list(weights.values()))), bias)
+
+
+def _fitted_weights(batches: list[pa.RecordBatch], ftrl: Ftrl) -> Iterator[pa.RecordBatch]:
+    """The non-zero weights that the bounded sample teaches, and the bias as the weight of no feature."""
+    if not batches:
+        return
+    sample = pa.Table.from_batches(batches).sort_by("key")
     labels = sample["label"].to_numpy() == 1
     texts = [row for chunk in chunks(sample["text"].combine_chunks()) for row in _feature_sets(chunk)]
     hashes, ratios = _telling_features(texts, labels)
     weights, bias = follow_the_regularised_leader(_indexed(texts, hashes), ratios, labels, ftrl)
-    return ToxicityModel(HashTable(hashes[weights > 0], (weights * ratios)[weights > 0]), bias)
+    features, weights = np.append(hashes[weights > 0], _NO_FEATURE), np.append((weights * ratios)[weights > 0], bias)
+    yield pa.record_batch({"feature": features, "weight": weights})
 
 
 def follow_the_regularised_leader(

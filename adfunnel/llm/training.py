@@ -45,7 +45,12 @@ def labelled_texts(
 
 
 def bounded_sample(examples: DataFrame, size: SampleSize, balanced: bool = False) -> pa.Table:
-    """A repeatable sample of the distinct rows of `text` and `label`, in random order and within `size`.
+    """`sampled_rows` in memory and in their random order."""
+    return sampled_rows(examples, size, balanced).toArrow().sort_by("key").select(["text", "label"])
+
+
+def sampled_rows(examples: DataFrame, size: SampleSize, balanced: bool = False) -> DataFrame:
+    """A repeatable sample of the distinct rows of `text` and `label` within `size`, with a `key` that shuffles them.
 
     Texts are taken whole, and one that no longer fits is passed over. A null text is empty, and rows without a label
     are left out. With `balanced` the labels take turns, so that rare ones are as well represented as they can be.
@@ -56,8 +61,7 @@ def bounded_sample(examples: DataFrame, size: SampleSize, balanced: bool = False
     keys = _fitting(_first_by_key(listed, size.rows, balanced).select("key", "bytes").collect(), size.bytes)
     taken = keyed.join(F.broadcast(small_table(examples.sparkSession, keys, "key long")), "key", "left_semi")
     # A rare label's keys reach higher than a common one's, so the order needs another hash.
-    shuffled = taken.distinct().withColumn("key", F.xxhash64("key"))
-    return shuffled.toArrow().sort_by("key").select(["text", "label"])
+    return taken.distinct().withColumn("key", F.xxhash64("key"))
 
 
 def _first_by_key(rows: DataFrame, count: int, balanced: bool) -> DataFrame:
