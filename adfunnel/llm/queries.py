@@ -78,11 +78,9 @@ def byte_bpe_round_trip(spark: SparkSession, location: str, tokenizer_dir: str |
 def curriculum_mix(spark: SparkSession, location: str) -> DataFrame:
     """The words that the mix takes of each document, and the training `position` of its first use, in that order."""
     plan = curriculum.plan_mix(read_table(spark, location, "documents"))
-    taken, position = F.col("size") * F.size("positions"), F.get("positions", 0)
-    report = plan.select(
-        "document.doc_id", "size", "source_size", "target", taken.alias("taken"), position.alias("position")
-    )
-    return report.orderBy(F.asc_nulls_last("position"), "doc_id")
+    uses = {"taken": F.col("size") * F.size("positions"), "position": F.get("positions", 0)}
+    report = plan.select("document.doc_id", "size", "source_size", "target", "positions").withColumns(uses)
+    return report.drop("positions").orderBy(F.asc_nulls_last("position"), "doc_id")
 
 
 def language_predictions(spark: SparkSession, location: str) -> DataFrame:
