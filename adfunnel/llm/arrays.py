@@ -1,17 +1,21 @@
 """NumPy views of the Arrow batches that tasks work on: texts as bytes, words as hashes, lists as offsets."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Text that is worked on at once. A longer text is still taken whole.
 CHUNK_BYTES = 1 << 20
+# Text that Spark hands to a worker at once. Both sides hold a batch several times over while it is in transit.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -86,12 +90,46 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array
         yield texts.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and each would otherwise stay at its largest size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size to `BATCH_BYTES`, unless it has a setting of its own."""
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, BATCH_BYTES))
+
+
+def text_windows(batches: Iterable[pa.RecordBatch], window_bytes: int) -> Iterator[Iterator[pa.Array]]:
+    """The chunks of the `text` column, in consecutive groups of about `window_bytes` that may span batches."""
+
+    def placed() -> Iterator[tuple[int, pa.Array]]:
+        position = 0
+        for batch in releasing_memory(batches):
+            for chunk in chunks(batch["text"]):
+                yield position // window_bytes, chunk
+                position += chunk.nbytes
+
+    return (map(itemgetter(1), window) for _, window in groupby(placed(), itemgetter(0)))
+
+
+def releasing_memory(batches: Iterable) -> Iterator:
+    """The same batches, with `release_memory` before the first and after the last."""
+    release_memory()
+    yield from batches
+    release_memory()
+
+
 def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column with one value of `compute` per text. It sees a chunk of texts at a time, nulls as empty."""
 
-    def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(chunk.fill_null("")) for chunk in chunks(texts)])
+    def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in releasing_memory(batches):
+            for chunk in chunks(texts):
+                yield compute(chunk.fill_null(""))
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(per_text, result_type)(text.cast("string"))
 
 

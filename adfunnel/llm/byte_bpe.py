@@ -22,13 +22,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.arrays import HashTable, TextBytes, chunks, map_texts
+from adfunnel.llm.arrays import HashTable, TextBytes, limit_batches, map_texts, release_memory, text_windows
 from adfunnel.llm.word_split import split_words
 from adfunnel.session import materialize
 
 # The lexicon's bounds: its number of words, and the bytes of each.
 LEXICON_WORDS = 1_000_000
 LEXICON_WORD_BYTES = 32
+# Text within which words are counted before the shuffle.
+COUNTING_BYTES = 32 << 20
 # The fold takes time quadratic in a word's length, so longer words are merged with a heap, to the same result.
 FOLDED_WORD_BYTES = 512
 # Spark searches a map from end to end, so the rank map is stored as an array of this many small maps.
@@ -183,13 +185,14 @@ def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = pa.chunked_array([split_words(texts)[0] for texts in chunks(batch["text"])]).value_counts()
+    for window in text_windows(batches, COUNTING_BYTES):
+        counts = pa.chunked_array([split_words(texts)[0] for texts in window]).value_counts()
         yield pa.record_batch(counts.flatten(), ["word", "uses"])
 
 
 def _frequent_words(documents: DataFrame, vocabulary: Vocabulary, max_words: int) -> list[bytes]:
     """At most `max_words` of the most frequent words with their ids, in parts that the tasks have compressed."""
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col("text").cast("string"))
     counted = materialize(
         texts.mapInArrow(_word_counts, "word binary, uses long")
@@ -234,10 +237,15 @@ class _Lexicon:
     @cached_property
     def _index(self) -> tuple[pa.Array, pa.Array, HashTable]:
         """The words, their ids, and each word's row from 1 by its hash."""
-        parts = (parquet.ParquetFile(pa.BufferReader(part)).read() for part in self._frequent_words.value)
-        table = pa.concat_tables([_LEXICON.empty_table(), *(part.cast(_LEXICON) for part in parts)])
-        words, ids = (column.combine_chunks() for column in table.columns)
-        return words, ids, HashTable(_hashes(words), np.arange(1, len(words) + 1, dtype=np.int32))
+        words, ids = map(self._column, _LEXICON)
+        rows_by_hash = HashTable(_hashes(words), np.arange(1, len(words) + 1, dtype=np.int32))
+        release_memory()
+        return words, ids, rows_by_hash
+
+    def _column(self, field: pa.Field) -> pa.Array:
+        files = (parquet.ParquetFile(pa.BufferReader(part)) for part in self._frequent_words.value)
+        parts = [chunk for file in files for chunk in file.read([field.name], use_threads=False)[0].chunks]
+        return pa.chunked_array([part.cast(field.type) for part in parts], field.type).combine_chunks()
 
     def _known_ids(self, words: pa.Array) -> pa.ListArray:
         """The ids of the distinct words that are in the table or too long to fold, and null for the others."""

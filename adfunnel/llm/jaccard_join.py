@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.functions.frames import KeyBitmap, broadcast_if_small
+from adfunnel.llm.arrays import releasing_memory
 from adfunnel.llm.graph import connected_components, summary_by, with_component
 from adfunnel.llm.shingles import common_shingles, set_profile, shingle_set
 from adfunnel.session import materialize, materialize_measuring
@@ -264,8 +265,8 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
     """Hold each block's sets, which come first, and intersect the visiting sets with them."""
     schema = pa.schema({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
     block, held = None, defaultdict(set)
-    for batch in batches:
-        for row in batch.to_pylist():
+    for batch in releasing_memory(batches):
+        for row in (one.as_py() for one in batch.to_struct_array()):
             if row["block"] != block:
                 block, held = row["block"], defaultdict(set)
             if not row["visits"]:

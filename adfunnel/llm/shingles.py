@@ -14,12 +14,13 @@ from adfunnel.llm.arrays import (
     NON_SPACE,
     HashTable,
     TextBytes,
-    chunks,
     extend_hash,
+    limit_batches,
     list_array,
     map_texts,
     offsets_of,
     sorted_distinct,
+    text_windows,
 )
 
 # Most shingles whose frequency is collected and sent to the executors.
@@ -62,13 +63,13 @@ def common_shingles(documents: DataFrame, width: int, limit: int = COMMON_SHINGL
     """
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in chunks(batch["text"], COUNTING_BYTES):
-                seen = np.concatenate([row for chunk in chunks(texts) for row in shingle_sets(chunk, width)])
-                seen.sort()
-                again, times = np.unique(seen[1:][seen[1:] == seen[:-1]], return_counts=True)
-                yield pa.record_batch({"shingle": again, "repeats": times})
+        for window in text_windows(batches, COUNTING_BYTES):
+            seen = np.concatenate([row for texts in window for row in shingle_sets(texts, width)])
+            seen.sort()
+            again, times = np.unique(seen[1:][seen[1:] == seen[:-1]], return_counts=True)
+            yield pa.record_batch({"shingle": again, "repeats": times})
 
+    limit_batches(documents.sparkSession)
     counted = documents.select("text").mapInArrow(repeats, "shingle long, repeats long")
     totals = counted.groupBy("shingle").agg(F.sum("repeats").alias("repeats"))
     top = totals.orderBy(F.desc("repeats"), "shingle").limit(limit).toArrow()

@@ -22,6 +22,7 @@ from adfunnel.llm.arrays import (
     map_texts,
     mix,
     offsets_of,
+    releasing_memory,
     sigmoid,
     sorted_distinct,
 )
@@ -88,17 +89,17 @@ def fit(examples: DataFrame, size: SampleSize = SAMPLE_SIZE, ftrl: Ftrl = Ftrl()
     model has no weights and scores every text about 0.12.
     """
     sample = sampled_rows(examples, size, balanced=True).repartition(1)
-    fitted = sample.mapInArrow(lambda batches: _fitted_weights(list(batches), ftrl), "feature long, weight double")
+    fitted = sample.mapInArrow(lambda batches: _fitted_weights(batches, ftrl), "feature long, weight double")
     weights = dict(fitted.collect())
     bias = weights.pop(_NO_FEATURE, START_BIAS)
     return ToxicityModel(HashTable(np.array(list(weights), np.int64), np.array(list(weights.values()))), bias)
 
 
-def _fitted_weights(batches: list[pa.RecordBatch], ftrl: Ftrl) -> Iterator[pa.RecordBatch]:
+def _fitted_weights(batches: Iterator[pa.RecordBatch], ftrl: Ftrl) -> Iterator[pa.RecordBatch]:
     """The non-zero weights that the bounded sample teaches, and the bias as the weight of no feature."""
-    if not batches:
+    if not (parts := list(releasing_memory(batches))):
         return
-    sample = pa.Table.from_batches(batches).sort_by("key")
+    sample = pa.Table.from_batches(parts).sort_by("key")
     labels = sample["label"].to_numpy() == 1
     texts = [row for chunk in chunks(sample["text"].combine_chunks()) for row in _feature_sets(chunk)]
     hashes, ratios = _telling_features(texts, labels)
