@@ -8,10 +8,11 @@ fold. Python only splits texts into words and looks them up, except for the odd
 import base64
 import heapq
 import json
+import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import parquet
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm.arrays import HashTable, TextBytes, limit_batches, map_texts, release_memory, text_windows
@@ -66,10 +67,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LE
     or not, with all its columns; one that is named `token_ids` is replaced. `lexicon_words` changes only the speed.
     """
     context = documents.sparkSession.sparkContext
-    frequent = _frequent_words(documents, vocabulary, lexicon_words)
+    rank_map = _rank_map(documents.sparkSession, vocabulary)
+    frequent = _frequent_words(documents, rank_map, lexicon_words)
     lexicon = _Lexicon(context.broadcast(frequent), context.broadcast(vocabulary.ranks))
     stretches = map_texts(F.col("text"), lexicon.stretches, "array<struct<known: array<int>, unknown: binary>>")
-    completed = F.transform(stretches, lambda part: F.concat(part.known, _merge_word(part.unknown, vocabulary)))
+    completed = F.transform(stretches, lambda part: F.concat(part.known, _merge_word(part.unknown, rank_map)))
     return documents.withColumn("token_ids", F.flatten(completed))
 
 
@@ -82,7 +84,7 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "").cast("binary")
 
 
-def _merge_word(word: Column, vocabulary: Vocabulary) -> Column:
+def _merge_word(word: Column, rank_map: Column) -> Column:
     """The token ids of one binary word."""
 
     def with_table(table: Column) -> Column:
@@ -92,7 +94,7 @@ def _merge_word(word: Column, vocabulary: Vocabulary) -> Column:
         return _let(word, lambda held: F.when(F.length(held) > 0, _fold(held, rank_of)).otherwise(F.array()))
 
     # Bound once, or else the plan would hold a copy of the whole map for each place that looks something up.
-    return _let(_rank_map(vocabulary), with_table)
+    return _let(rank_map, with_table)
 
 
 def _fold(word: Column, rank_of: Callable[[Column], Column]) -> Column:
@@ -169,12 +171,25 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    """Ranks by the piece's CRC-32 and then its hexadecimal form. The optimiser folds the parsed JSON into a literal."""
+@lru_cache(maxsize=8)
+def _session_constant(spark: SparkSession, json_text: str, schema: str) -> Column:
+    """A large literal, by way of a session variable.
+
+    The optimiser puts the variable's value into the plan in binary form. A literal that was built in place would be
+    spelled out in every description of the plan, megabytes at a time.
+    """
+    name = f"session.constant_{uuid.uuid4().hex}"
+    spark.sql(f"DECLARE VARIABLE {name} {schema}")
+    spark.sql(f"SET VARIABLE {name} = from_json(:text, '{schema}')", {"text": json_text})
+    return F.expr(name)
+
+
+def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
+    """Ranks by the piece's CRC-32 and then by its hexadecimal form."""
     buckets = [{} for _ in range(RANK_BUCKETS)]
     for piece, rank in vocabulary.ranks.items():
         buckets[zlib.crc32(piece) % RANK_BUCKETS][piece.hex().upper()] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string, int>>")
+    return _session_constant(spark, json.dumps(buckets, separators=(",", ":")), "array<map<string, int>>")
 
 
 def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +205,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(counts.flatten(), ["word", "uses"])
 
 
-def _frequent_words(documents: DataFrame, vocabulary: Vocabulary, max_words: int) -> list[bytes]:
+def _frequent_words(documents: DataFrame, rank_map: Column, max_words: int) -> list[bytes]:
     """At most `max_words` of the most frequent words with their ids, in parts that the tasks have compressed."""
     limit_batches(documents.sparkSession)
     texts = documents.select(F.col("text").cast("string"))
@@ -205,7 +220,7 @@ def _frequent_words(documents: DataFrame, vocabulary: Vocabulary, max_words: int
     tiers = counted.groupBy("tier").count().orderBy(F.desc("tier")).collect()
     words_down_to = np.cumsum([tier["count"] for tier in tiers])
     fitting = [tier["tier"] for tier, words in zip(tiers, words_down_to) if words <= max_words]
-    ids = _merge_word(F.col("word"), vocabulary)
+    ids = _merge_word(F.col("word"), rank_map)
     frequent = counted.where(F.col("tier").isin(fitting))
     spread = frequent.repartition(documents.sparkSession.sparkContext.defaultParallelism)
     parts = spread.select("word", ids.alias("ids")).mapInArrow(_compressed, "part binary")

@@ -13,6 +13,7 @@ from adfunnel.llm.byte_bpe import Vocabulary, decode, encode, merge_long_word
 from adfunnel.llm.queries import default_vocabulary
 from adfunnel.llm.word_split import SPLIT_PATTERN, split_words
 from tests.llm.support import side_by_side, texts_table
+from tests.test_physical_plans import plan_of
 
 
 def odd_texts():
@@ -57,6 +58,10 @@ def test_ids_equal_the_library_and_decode_to_the_text(results, library, route):
     assert [bytes(decoded) for _, _, decoded in results[route]] == [(text or "").encode() for text in TEXTS]
 
 
+def test_the_rank_map_is_not_spelled_out_in_the_plan(spark, vocabulary):
+    assert len(plan_of(encode(texts_table(spark, ["a b"]), vocabulary))) < 20_000
+
+
 def test_an_empty_table_encodes_to_no_rows(results):
     assert results["empty"] == []
 
