@@ -139,14 +139,17 @@ def numbered(
     """Number the rows of each group from 1 by `order`, which must leave no ties.
 
     A window sorts a whole group in one task, so it is used only once the input has proved small.
-    Larger inputs are sorted in ranges, and each range continues where the one before it ended.
     A caller who has already stored and counted the rows says so with `at_most`.
     """
     if at_most is None:
         rows, at_most = materialize_measuring(rows, F.count("*"))
     if at_most <= single_task_rows:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
+    return numbered_in_ranges(rows, name, within, order).withColumn(name, F.col(name).cast("int"))
 
+
+def numbered_in_ranges(rows: DataFrame, name: str, within: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """`numbered` as longs, for groups of any size. Each sorted range continues where the one before it ended."""
     in_order = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
     ranges = materialize(
         in_order.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
@@ -154,5 +157,5 @@ def numbered(
     pieces = ranges.groupBy(*within, "_range").agg(F.count("*").alias("size"), F.min("_serial").alias("start"))
     rows_before = F.sum("size").over(Window.partitionBy(*within).orderBy("_range")) - F.col("size")
     shifts = pieces.select(*within, "_range", (rows_before + 1 - F.col("start")).alias("_shift"))
-    number = (F.col("_serial") + F.col("_shift")).cast("int")
+    number = F.col("_serial") + F.col("_shift")
     return join_null_safe(ranges, shifts, [*within, "_range"]).select(*rows.columns, number.alias(name))
