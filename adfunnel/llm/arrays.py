@@ -73,6 +73,18 @@ def list_array(rows: list[np.ndarray], dtype: type) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of([len(row) for row in rows]).astype(np.int32), values)
 
 
+def binary_array(data: bytes | np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    """A buffer cut at ascending offsets, as an Arrow column that shares its memory."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def spans_of(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Ascending spans of a buffer, which must not overlap, as an Arrow column."""
+    gaps_and_spans = binary_array(data, np.append(0, np.column_stack([starts, ends])))
+    return gaps_and_spans.take(np.arange(1, len(gaps_and_spans), 2))
+
+
 def padded_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of number lists without nulls as a matrix, shorter rows filled up with zeros."""
     lengths = pc.list_value_length(lists).to_numpy()

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from adfunnel.llm import (
     byte_bpe,
+    collocations,
     curriculum,
     embedding_dedup,
     html_extraction,
     jaccard_join,
     language_id,
     quality,
+    resampling,
     secret_scan,
+    sharding,
     top_k,
     toxicity,
 )
@@ -23,10 +26,11 @@ from adfunnel.llm.training import SampleSize, is_held_out, labelled_texts
 RANK_FILE = "byte_bpe_50k.tiktoken"
 GOOD_FROM = 0.7
 TOXIC_FROM = 0.3
+RECORD_HEADER_BYTES = 16
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """One of the corpus tables: `documents`, `labels`, `embeddings` or `pages`."""
+    """One of the corpus tables: `documents`, `labels`, `benchmark`, `embeddings` or `pages`."""
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
@@ -126,6 +130,37 @@ def secret_spans(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur 30 times or more."""
+    return collocations.mine_collocations(read_table(spark, location, "documents"))
+
+
+def balanced_shards(spark: SparkSession, location: str, shards: int = 40) -> DataFrame:
+    """Each document's shard and slot, with its size and checksum. The shards' row counts are at most one apart."""
+    text = F.coalesce("text", F.lit(""))
+    described = read_table(spark, location, "documents").select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + RECORD_HEADER_BYTES).alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64("text").alias("fingerprint"),
+    )
+    return sharding.assign_shards(described, sharding.Ring(shards), key="fingerprint").select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def importance_resampling(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's likeness to the benchmark's texts, and its rank if it is in the tenth that is drawn."""
+    documents, target = (read_table(spark, location, name) for name in ("documents", "benchmark"))
+    return resampling.draw(documents, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _examples(spark: SparkSession, location: str, label: str, size: SampleSize, balanced: bool = False) -> DataFrame:
     documents, labels = (read_table(spark, location, name) for name in ("documents", "labels"))
     return labelled_texts(documents, labels, label, size, balanced)

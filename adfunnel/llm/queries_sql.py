@@ -35,3 +35,65 @@ WITH vectors AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scores QUALIFY rank <= 5
 """
+
+COHESIVE_PHRASES = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents)
+), occurrences AS (
+    SELECT lang, size, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+    FROM pieces, range(1, 5) AS sizes(size)
+), counts AS (
+    SELECT lang, size, words, count(*) AS f FROM occurrences GROUP BY ALL
+), candidates AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM counts WHERE size > 1 AND f >= 30
+), weakest_cuts AS (
+    SELECT c.lang, phrase, c.f AS a, x.f AS l, y.f AS r, (2000000 * c.f::HUGEINT // (x.f + y.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates) AS c
+    JOIN counts AS x ON x.lang = c.lang AND x.words = c.words[:k]
+    JOIN counts AS y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, encode(phrase)) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest_cuts AS c JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (
+    FROM candidates AS longer WHERE longer.lang = c.lang AND longer.phrase <> c.phrase AND 100 * longer.f >= 80 * c.a
+        AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))
+QUALIFY rank <= 2000
+"""
+
+IMPORTANCE_DRAW = r"""
+WITH features AS (
+    SELECT doc_id, is_target, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM (SELECT doc_id, false AS is_target, text FROM documents UNION ALL SELECT NULL, true, text FROM benchmark)
+), word_bits AS (
+    SELECT word, [(('0x' || substr(hex(word), 2 * (i // 8) + 1, 2))::BIGINT >> (i % 8)) & 1
+                  FOR i IN range(8 * strlen(word))] AS bits
+    FROM (SELECT DISTINCT word FROM features)
+), hashed AS (
+    -- CRC-32, one bit at a time.
+    SELECT doc_id, is_target, bucket FROM features JOIN (
+        SELECT word, xor(list_reduce(bits, lambda crc, next: xor(crc >> 1, (xor(crc, next) & 1) * 3988292384),
+                                     4294967295), 4294967295) % 10000 AS bucket
+        FROM word_bits) USING (word)
+), gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000))))::BIGINT AS gain
+    FROM (SELECT bucket, count(*) FILTER (is_target)::DOUBLE AS t, count(*) FILTER (NOT is_target)::DOUBLE AS s
+          FROM hashed GROUP BY bucket)
+), scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+           weight + floor(-1000 * ln(-ln(
+               (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296)))::BIGINT AS score
+    FROM documents LEFT JOIN (hashed JOIN gains USING (bucket)) USING (doc_id) GROUP BY doc_id
+), drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank FROM scored WHERE n_features >= 20
+    QUALIFY rank <= 10 * count(*) OVER () // 100
+)
+SELECT doc_id, n_features, weight, score, rank FROM scored LEFT JOIN drawn USING (doc_id)
+"""

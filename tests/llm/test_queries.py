@@ -29,7 +29,16 @@ QUERIES = [
     queries.language_predictions,
     queries.toxicity_scores,
     queries.secret_spans,
+    queries.phrase_collocations,
+    queries.balanced_shards,
+    queries.importance_resampling,
 ]
+STATEMENTS = {
+    queries.ngram_jaccard_join: queries_sql.NEAR_DUPLICATE_CLASSES,
+    queries.exact_top_k: queries_sql.BEST_MATCHES,
+    queries.phrase_collocations: queries_sql.COHESIVE_PHRASES,
+    queries.importance_resampling: queries_sql.IMPORTANCE_DRAW,
+}
 
 
 @pytest.fixture(scope="module")
@@ -60,16 +69,20 @@ def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [(queries.ngram_jaccard_join, queries_sql.NEAR_DUPLICATE_CLASSES), (queries.exact_top_k, queries_sql.BEST_MATCHES)],
-    ids=["near duplicates", "best matches"],
-)
-def test_query_returns_what_its_sql_states(results, folder, query, sql):
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_returns_what_its_sql_states(results, folder, query):
     connection = duckdb.connect()
-    for table in ("documents", "embeddings"):
+    for table in ("documents", "embeddings", "benchmark"):
         connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-    assert results[query] == sorted(connection.execute(sql).fetchall())
+    assert results[query] and results[query] == sorted(connection.execute(STATEMENTS[query]).fetchall())
+
+
+def test_every_document_has_one_slot_of_an_even_shard(results, folder):
+    rows, texts = results[queries.balanced_shards], column_by_id(folder, "documents", "text")
+    described = [(key, len(text.encode()) + 16, zlib.crc32(text.encode()), "rows") for key, text in texts.items()]
+    assert [row[:4] for row in rows] == described
+    assert sorted((row.slot, row.shard) for row in rows) == [divmod(place, 40) for place in range(len(rows))]
+    assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
 
 
 @pytest.mark.parametrize(
