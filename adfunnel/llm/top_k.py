@@ -8,6 +8,7 @@ range of the next pass. Once every range is a single value, a last pass keeps wh
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,7 @@ from pyspark.sql import functions as F
 from adfunnel.llm.arrays import padded_matrix
 from adfunnel.session import materialize
 
-# Below this squared length every score, and the width of every range of scores, fits in 64 bits.
-MAX_SQUARED_LENGTH = 2.0**61
+LOWEST_SCORE, HIGHEST_SCORE = -(2**63), 2**63 - 1
 # Scores that a task holds at once.
 SCORES_AT_ONCE = 1 << 21
 
@@ -39,10 +39,15 @@ class Selection:
 def quantise(embedding: Column, scale: float = 256) -> Column:
     """floor(scale * x) for each component x.
 
-    It is null for a vector that is null, has a null or non-finite component, or is too long for 64-bit scores.
+    It is null for a vector that is null or has a null or non-finite component. A result beyond 64 bits is an error.
     """
-    scaled = F.transform(embedding.cast("array<double>"), lambda x: x * scale)
-    return F.when(_squared_length(scaled) < MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
+
+    def step(x: Column) -> Column:
+        fits = (x * scale >= -(2.0**63)) & (x * scale < 2.0**63)
+        return F.when(fits, F.floor(x * scale)).otherwise(F.raise_error("A quantised component exceeds 64 bits."))
+
+    vector = embedding.cast("array<double>")
+    return F.when(F.forall(vector, lambda x: F.abs(x) < math.inf), F.transform(vector, step))
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int, selection: Selection = Selection()) -> DataFrame:
@@ -52,6 +57,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, selection: Selectio
     id is skipped. Ties go to the smaller id, and a query with fewer candidates gets them all. Rows with a null id,
     vector or component take no part, and components that a shorter vector lacks count as 0. Repeated candidates each
     count. Of queries that share an id, the one with the smallest vector is asked. Empty input gives no rows.
+    Vectors may be of any length and size, but a score that itself exceeds 64 bits is an error.
     """
     if k < 1:
         raise ValueError("k must be 1 or more.")
@@ -67,8 +73,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, selection: Selectio
 
     # A query's k-th score is the `wanted`-th best of those from `low` to `high`. No range has over `width` values.
     bound = math.ceil(query_length * candidate_length * (1 + 1e-9))
-    ranges = queries.withColumns({"low": F.lit(-bound), "high": F.lit(bound), "wanted": F.lit(k)})
-    width = 2 * bound + 1
+    low, high = max(-bound, LOWEST_SCORE), min(bound, HIGHEST_SCORE)
+    ranges = queries.withColumns({"low": F.lit(low), "high": F.lit(high), "wanted": F.lit(k)})
+    width = high - low + 1
     while width > 1:
         step = -(-width // selection.bins)
         histograms = grid.scan(ranges, _histograms(step), "bin", "count")
@@ -112,7 +119,7 @@ def _squared_length(vector: Column) -> Column:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return rows.where(F.col("vec_id").isNotNull() & (_squared_length(F.col("vector")) < MAX_SQUARED_LENGTH))
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
 
 
 def _extent(vectors: DataFrame) -> tuple[int, float]:
@@ -136,19 +143,31 @@ def _scores(queries: pa.Table, candidates: pa.Table) -> Iterator[np.ndarray]:
     """One row of scores per query. Doubles are multiplied instead of integers as long as they stay exact."""
     asked, held = padded_matrix(queries["vector"]), padded_matrix(candidates["vector"])
     shared = min(asked.shape[1], held.shape[1])
-    largest = shared * float(np.abs(asked).max(initial=0)) * float(np.abs(held).max(initial=0))
+    largest = shared * math.prod(np.abs(matrix.astype(float)).max(initial=0) for matrix in (asked, held))
     number = np.float64 if largest < 2.0**53 else np.int64
     asked, held = asked[:, :shared].astype(number), held[:, :shared].astype(number)
     rows = max(1, SCORES_AT_ONCE // max(1, len(held)))
     for start in range(0, len(asked), rows):
+        if largest >= 2.0**62:
+            others = queries["query_id"].to_numpy()[start : start + rows, None] != candidates["vec_id"].to_numpy()
+            _refuse_overflow(asked[start : start + rows], held, others)
         yield from (asked[start : start + rows] @ held.T).astype(np.int64)
 
 
+def _refuse_overflow(asked: np.ndarray, held: np.ndarray, wanted: np.ndarray) -> None:
+    """Integer sums wrap around, so a score is right whenever it fits. The few that may not are redone unbounded."""
+    doubtful = np.abs(asked.astype(float)) @ np.abs(held.astype(float)).T >= 2.0**62
+    for row, column in np.argwhere(doubtful & wanted):
+        score = math.sumprod(asked[row].tolist(), held[column].tolist())
+        if not LOWEST_SCORE <= score <= HIGHEST_SCORE:
+            raise OverflowError(f"The score {score} exceeds 64 bits. Quantise the vectors with a smaller scale.")
+
+
 def _histograms(step: int) -> Reducer:
     def histogram(query: dict, _: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The occupied bins from the top down to the block's own k-th score. The global one can't lie lower."""
         offsets = scores[(scores >= query["low"]) & (scores <= query["high"])] - query["low"]
-        counts = np.bincount(offsets // step)
+        counts = np.bincount((offsets.view(np.uint64) // np.uint64(step)).view(np.int64))
         occupied = np.flatnonzero(counts)[::-1]
         needed = occupied[: np.searchsorted(np.cumsum(counts[occupied]), query["wanted"]) + 1]
         return needed, counts[needed]
@@ -167,8 +186,10 @@ def _narrowed(ranges: DataFrame, histograms: DataFrame, step: int) -> DataFrame:
         .groupBy("query_id")
         .agg(F.min("bin").alias("bin"), F.max("above").alias("above"))
     )
-    low = F.col("low") + F.col("bin") * step
-    narrowed = {"low": low, "high": F.least("high", low + (step - 1)), "wanted": F.col("wanted") - F.col("above")}
+    # A range can be wider than the largest long.
+    low = F.col("low") + F.col("bin").cast("int") * F.lit(Decimal(step))
+    high = F.least("high", low + F.lit(Decimal(step - 1)))
+    narrowed = {"low": low.cast("long"), "high": high.cast("long"), "wanted": F.col("wanted") - F.col("above")}
     return ranges.join(chosen, "query_id").withColumns(narrowed).drop("bin", "above")
 
 

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from adfunnel.functions.frames import small_table
@@ -64,7 +65,7 @@ def best_by_hand(rows, k):
     vectors = [
         (vec_id, [math.floor(256 * x) for x in vector])
         for vec_id, vector, _ in rows
-        if vec_id is not None and is_finite(vector) and max(map(abs, vector), default=0) < 1e9
+        if vec_id is not None and is_finite(vector)
     ]
     best = []
     for query_id, query in dict(vectors).items():
@@ -75,6 +76,10 @@ def best_by_hand(rows, k):
 
 # Scores beyond 2^53 that differ by 1, which doubles couldn't tell apart.
 HUGE = [(0, [2.0**21, 1 / 256], 0), (1, [2.0**21, 0.0], 0), (2, [2.0**21, 1 / 256], 0)]
+# Scores near both ends of 64 bits, and products beyond them that cancel.
+LONG = [(0, [1.0, 0.0], 0), (1, [1e7, 0.0], 0), (2, [0.5, 0.5], 0), (50, [1e7, 1.0], 0), (3, [-1.1e7, 0.0], 0)]
+LONG += [(4, [0.0, 0.0, 1e12, 1e12], 0), (5, [0.0, 1.0, 1e12, -1e12], 0)]
+SEARCHED = [row for row in ROWS if row[1] != [1e200, 2e200]]
 
 
 @pytest.fixture(scope="module")
@@ -90,8 +95,9 @@ def results(spark):
     actions = {
         "duplicates": lambda: near_duplicate_vectors(table(ROWS), Screening(block_rows=64)).collect(),
         "no duplicates": lambda: near_duplicate_vectors(table([])).collect(),
-        "best": lambda: search(ROWS, Selection(bins=100, query_block=200, candidate_block=90)),
+        "best": lambda: search(SEARCHED, Selection(bins=100, query_block=200, candidate_block=90)),
         "few": lambda: search(HUGE, Selection(bins=1 << 20)),
+        "long": lambda: search(LONG, Selection(bins=1 << 22)),
         "no best": lambda: search([], Selection()),
     }
     return side_by_side(spark, actions)
@@ -102,7 +108,7 @@ def test_links_and_classes_equal_brute_force_across_bands_and_blocks(results):
 
 
 def test_top_k_equals_brute_force_with_ties_across_blocks(results):
-    assert results["best"] == best_by_hand(ROWS, 5)
+    assert results["best"] == best_by_hand(SEARCHED, 5)
 
 
 def test_a_query_with_few_candidates_gets_all_in_exact_order(results):
@@ -110,6 +116,18 @@ def test_a_query_with_few_candidates_gets_all_in_exact_order(results):
     assert results["few"][:2] == [(0, 1, 2, 2**58 + 1), (0, 2, 1, 2**58)]
 
 
+def test_every_finite_vector_takes_part_however_long(results):
+    assert results["long"] == best_by_hand(LONG, 5)
+
+
+@pytest.mark.parametrize("size", [1e8, 1e200], ids=["score", "component"])
+def test_a_true_overflow_is_an_error_and_not_a_missing_row(spark, size):
+    rows = small_table(spark, [(0, [size], 0), (1, [size], 0)], SCHEMA)
+    vectors = rows.withColumn("vector", quantise(F.col("embedding")))
+    with pytest.raises(PySparkException, match="exceeds 64 bits"):
+        top_k(vectors, vectors, 1).collect()
+
+
 def test_empty_tables_give_no_rows(results):
     assert results["no duplicates"] == results["no best"] == []
 
