@@ -27,9 +27,9 @@ from adfunnel.llm.arrays import HashTable, TextBytes, limit_batches, map_texts,
 from adfunnel.llm.word_split import split_words
 from adfunnel.session import materialize
 
-# The lexicon's bounds: its number of words, and the bytes of each.
+# The lexicon's bounds: its number of words, and the bytes of all of them.
 LEXICON_WORDS = 1_000_000
-LEXICON_WORD_BYTES = 32
+LEXICON_BYTES = 32_000_000
 # Text within which words are counted before the shuffle.
 COUNTING_BYTES = 32 << 20
 # The fold takes time quadratic in a word's length, so longer words are merged with a heap, to the same result.
@@ -206,20 +206,20 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent_words(documents: DataFrame, rank_map: Column, max_words: int) -> list[bytes]:
-    """At most `max_words` of the most frequent words with their ids, in parts that the tasks have compressed."""
+    """The words whose repeats have the most bytes, within the lexicon's bounds, with their ids in compressed parts."""
     limit_batches(documents.sparkSession)
     texts = documents.select(F.col("text").cast("string"))
     counted = materialize(
         texts.mapInArrow(_word_counts, "word binary, uses long")
-        .where(F.octet_length("word").between(1, LEXICON_WORD_BYTES))
+        .where(F.octet_length("word").between(1, FOLDED_WORD_BYTES))
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"))
         .where(F.col("uses") > 1)
-        .select("word", F.floor(4 * F.log2("uses")).alias("tier"))
+        .select("word", F.floor(8 * F.log2((F.col("uses") - 1) * F.octet_length("word"))).alias("tier"))
     )
-    tiers = counted.groupBy("tier").count().orderBy(F.desc("tier")).collect()
-    words_down_to = np.cumsum([tier["count"] for tier in tiers])
-    fitting = [tier["tier"] for tier, words in zip(tiers, words_down_to) if words <= max_words]
+    tiers = sorted(counted.groupBy("tier").agg(F.count("*"), F.sum(F.octet_length("word"))).collect(), reverse=True)
+    sizes_down_to = np.cumsum([tier[1:] for tier in tiers], axis=0)
+    fitting = [tier["tier"] for tier, size in zip(tiers, sizes_down_to) if all(size <= (max_words, LEXICON_BYTES))]
     ids = _merge_word(F.col("word"), rank_map)
     frequent = counted.where(F.col("tier").isin(fitting))
     spread = frequent.repartition(documents.sparkSession.sparkContext.defaultParallelism)

@@ -7,8 +7,10 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
+from adfunnel.llm import byte_bpe
 from adfunnel.llm.byte_bpe import Vocabulary, decode, encode, merge_long_word
 from adfunnel.llm.queries import default_vocabulary
 from adfunnel.llm.word_split import SPLIT_PATTERN, split_words
@@ -20,7 +22,7 @@ def odd_texts():
     rng = random.Random(3)
     alphabet = "aab  \n\t'sll0é漢😀!\0\x1c\x85\xa0 ́"
     scrambled = ["".join(rng.choices(alphabet, k=rng.randrange(60))) for _ in range(150)]
-    runs = ["a" * length for length in (7, 511, 512, 513, 60_000)]
+    runs = ["a" * length for length in (7, 300, 300, 511, 512, 513, 60_000)]
     return [None, "", " ", "I'll've  done\r\n\r\nit  ", "<|endoftext|>", "again " * 40_000, *runs, *scrambled, "x", "x"]
 
 
@@ -62,6 +64,12 @@ def test_the_rank_map_is_not_spelled_out_in_the_plan(spark, vocabulary):
     assert len(plan_of(encode(texts_table(spark, ["a b"]), vocabulary))) < 20_000
 
 
+def test_a_long_word_that_recurs_is_folded_once(spark, vocabulary):
+    documents = texts_table(spark, ["=" * 500, "=" * 500, "twice", "twice", "once"])
+    parts = byte_bpe._frequent_words(documents, byte_bpe._rank_map(spark, vocabulary), max_words=1)
+    assert [parquet.read_table(pa.BufferReader(part))["word"].to_pylist() for part in parts] == [[b"=" * 500]]
+
+
 def test_an_empty_table_encodes_to_no_rows(results):
     assert results["empty"] == []
 
