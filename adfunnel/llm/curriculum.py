@@ -8,6 +8,7 @@ epoch, and a document's training position is the moment at which the demand reac
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from adfunnel.session import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 # Ranges of the random order that each source is cut into, per shuffle partition. Results don't depend on it.
 SLICES_PER_PARTITION = 4
+# The name of a data file holds the number of the task that wrote it, and its own number within that task.
+_PART_FILE = r"^part-(\d+)-.*[-.]c(\d+)\."
 
 
 def natural_to_target(source: Column, natural: Column, target: Column) -> Column:
@@ -55,14 +58,14 @@ def plan_mix(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
     `doc_id`, `source` and `text` decide; other columns of any name pass through inside `document`. Null is a source
     like any other. A null or blank text has size 0 and is never taken. Repeated rows and rows with null ids count
-    as separate documents, and an empty table gives an empty plan.
+    as separate documents, and an empty table gives an empty plan. Documents of different sources may tie in position.
     """
     slices = SLICES_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = F.xxhash64(F.lit(mix.seed), "doc_id", "text")
     # Carried under neutral names rather than in a struct, so that Spark can still prune the unused ones.
     carried = {f"column_{place}": name for place, name in enumerate(documents.columns)}
     sized = documents.select(
-        *(documents[place].alias(neutral) for place, neutral in enumerate(carried)),
+        *(F.col(f"`{name.replace('`', '``')}`").alias(neutral) for neutral, name in carried.items()),
         # Never null, so that it joins plainly, and with the null source last.
         F.coalesce(F.concat(F.lit("+"), "source"), F.lit("-")).alias("source_key"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -85,11 +88,29 @@ def plan_mix(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 
 def training_order(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The mixed corpus: the input's columns, a row for each time `plan_mix` takes it, range-sorted by position."""
+    """The mixed corpus: the input's columns, a row for each time `plan_mix` takes it, range-sorted by position.
+
+    Equal positions go in order of `doc_id`. Once the rows are written, `stored_position` gives their order back.
+    """
     draws = plan_mix(documents, mix).select("document", F.explode("positions").alias("position"))
     return draws.orderBy("position", "document.doc_id").select("document.*")
 
 
+def stored_position(rows: DataFrame) -> Column:
+    """A number that rises, with gaps, in the order in which Spark wrote these rows to a Parquet folder.
+
+    A scan takes files in any order, so the number is made of the file's own numbers and the row's place in it. Rows
+    that come from elsewhere are numbered in their present order.
+    """
+    present = F.monotonically_increasing_id()
+    try:
+        stored = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return present
+    task, file = (F.regexp_extract(stored.file_name, _PART_FILE, group).try_cast("long") for group in (1, 2))
+    return F.coalesce(F.shiftleft(task, 42) + F.shiftleft(file, 32) + stored.row_index, present)
+
+
 def _sum_before(measure: str, within: list[str], order: str) -> Column:
     so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(measure).over(so_far) - F.col(measure)

@@ -4,6 +4,11 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. Its result is
 written as Parquet and read again, so a lost executor never repeats an earlier stage.
+
+Parquet files have no order of their own, so sort the result by `training_position` to get the training order.
+
+In every stage texts of any length are taken whole, an empty table gives an empty table, and further columns of any
+name pass through unless the stage says that it sets them.
 """
 
 import argparse
@@ -17,30 +22,47 @@ from adfunnel.session import scratch_folder, session_builder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model trained on the folder's labels rejects. A null or empty text is never toxic."""
+    """Drop what the model trained on the folder's labels rejects, from a score of `TOXIC_FROM` up.
+
+    A null or empty text is never toxic. Repeated rows stay or go together.
+    """
     toxic = toxicity_model(spark, sf_dir).score(F.col("text")) >= TOXIC_FROM
     return docs.where(~toxic | (F.coalesce(F.octet_length("text"), F.lit(0)) == 0))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Texts without words all stay."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Texts without words and rows without an id all stay, and so do rows that tie because they repeat that id.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and count the characters again. No document goes, and null stays null."""
+    """Replace every secret by a placeholder and set `n_chars` anew. Overlapping secrets share one placeholder.
+
+    No row goes, repeated or not, and null stays null.
+    """
     redacted = docs.withColumn("text", secret_scan.redact_secrets(F.col("text")))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's weight calls for, from never to twice, in training order."""
+    """Take each document as often as its source's weight calls for, from never to twice, in training order.
+
+    Null is a source like any other, and a null or blank text is never taken. Repeated rows count as separate
+    documents. Rows that tie in position go in order of `doc_id`.
+    """
     return curriculum.training_order(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids`, and count them. A null text has none."""
-    encoded = byte_bpe.encode(docs, default_vocabulary()).drop("text")
+    """Replace each text by its `token_ids`, and set `n_tokens` and `training_position`, the rows' stored order.
+
+    A null or empty text has no tokens. Repeated rows each get a position, so positions never tie.
+    """
+    placed = docs.withColumn("training_position", curriculum.stored_position(docs))
+    encoded = byte_bpe.encode(placed, default_vocabulary()).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
