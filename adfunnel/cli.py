@@ -9,8 +9,9 @@ from datetime import UTC, date, datetime
 from functools import partial
 
 from adfunnel.config import FUNNEL, FunnelRules
-from adfunnel.documents.importing import latest_document, read_document_file
+from adfunnel.documents.importing import read_document
 from adfunnel.documents.layout import DAILY, LIVE, MONTHLY, SEGMENT
+from adfunnel.documents.splitting import UnreadableDocument
 from adfunnel.functions.dates import DateRange
 from adfunnel.operators.quality import FAILED, WRITTEN
 from adfunnel.plans import archive, daily, dashboard, landing, monthly, refresh
@@ -21,6 +22,7 @@ from adfunnel.plans.review import NeverRefreshed, Review
 from adfunnel.plans.scoring import train_and_score
 from adfunnel.plans.tables import SEGMENTS
 from adfunnel.session import session_builder
+from adfunnel.sources.day_table import TARGET_FILE_BYTES
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import CATALOG, SchemaMismatch, Sources
 from adfunnel.streaming.daily_funnel import stream_daily_funnel
@@ -71,6 +73,11 @@ def _merge_late(sources: Sources, store: Store, arguments: Arguments) -> Outcome
     return {DAILY: outcome}
 
 
+def _compact(_sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
+    """Merge the daily history's small files, month by month, for the months that have ended."""
+    return {DAILY: daily.compact_history(store, arguments.as_of, arguments.target_mb << 20)}
+
+
 def _other_segments(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
     """Refresh the segments of verticals whose own teams deliver figures and price thresholds."""
     sources.verify([*TRAFFIC, "leads", "ads", "other_price_tiers", "other_effectiveness"])
@@ -104,10 +111,9 @@ def _land(sources: Sources, store: Store, _arguments: Arguments) -> Outcomes:
 
 def _restore(_sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
     """Seed the store from an existing JSON document."""
-    document = read_document_file(store.spark, arguments.file, arguments.kind)
-    if latest_document(document, arguments.kind).isEmpty():
-        return {arguments.kind: Outcome(FAILED, f"{arguments.file} is missing or no {arguments.kind} document")}
-    archive.restore(store, document, arguments.kind)
+    if not store.files.exists(arguments.file):
+        return {arguments.kind: Outcome(FAILED, f"{arguments.file} is missing")}
+    archive.seed(store, read_document(store.spark, arguments.file, arguments.kind), arguments.kind)
     return {arguments.kind: Outcome(WRITTEN, f"from {arguments.file}")}
 
 
@@ -162,6 +168,9 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command("backfill", _backfill).add_argument("months", nargs="+", type=_month, metavar="YYYY-MM")
     command("merge-late", _merge_late)
+    options = command("compact", _compact, reads_sources=False)
+    options.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today, in UTC")
+    options.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="size of a merged file")
     command("other-segments", _other_segments).add_argument("verticals", nargs="+", metavar="vertical")
     command("estimate-segments", _estimate_segments).add_argument("verticals", nargs="+", metavar="vertical")
     command("publish", _publish)
@@ -184,7 +193,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     sources = Sources(spark, arguments.sources, arguments.format, arguments.columns)
     try:
         outcomes = arguments.run(sources, Store(spark, arguments.store), arguments)
-    except (SchemaMismatch, NeverRefreshed, archive.UnreadableDocument, dashboard.UndiagnosedCampaigns) as refusal:
+    except (SchemaMismatch, NeverRefreshed, UnreadableDocument, dashboard.UndiagnosedCampaigns) as refusal:
         outcomes = {arguments.command: Outcome(FAILED, str(refusal))}
     for name, (status, reason) in outcomes.items():
         print(f"{name}: {status} ({reason})")

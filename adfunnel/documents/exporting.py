@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from adfunnel.config import FUNNEL, FunnelRules
 from adfunnel.dataset import Dataset
 from adfunnel.documents import layout
-from adfunnel.documents.importing import read_document_file
-from adfunnel.documents.json_file import MEMBER_SCHEMA, containers, list_items, object_members, write_json
-from adfunnel.documents.layout import DAILY, LIVE, MONTHLY, PERIOD_KEYS, SECTION_KEYS, SEGMENT
+from adfunnel.documents.json_file import MEMBER_SCHEMA, containers, list_items, object_members, overlaid, write_json
+from adfunnel.documents.layout import DAILY, LIVE, MONTHLY, PERIOD_KEYS, SECTION_KEYS
+from adfunnel.documents.splitting import split_file
 from adfunnel.functions.dates import month_of
 from adfunnel.functions.frames import small_table, union_all
-from adfunnel.functions.json_text import json_list, json_scalar, object_nodes
+from adfunnel.functions.json_text import json_list, json_scalar
+from adfunnel.sources.files import Files
 
 
 def _json_object(fields: Mapping[str, str]) -> Column:
@@ -70,25 +71,47 @@ def export_live(dataset: Dataset, path: str, generated_at: datetime, rules: Funn
     write_json(_dataset_members(dataset, LIVE, generated_at, {"window_days": rules.window_days}), path)
 
 
-def export_monthly(dataset: Dataset, path: str, generated_at: datetime, through: date) -> None:
-    """Write the monthly history, counted `through` that date. Saves aren't counted by month, so they show 0."""
-    dataset = dataset._replace(summary=dataset.summary.withColumn("save_users", F.lit(0)))
-    stamps = {"current_month": month_of(through), "current_month_through": through}
-    write_json(_dataset_members(dataset, MONTHLY, generated_at, stamps), path)
+def _counted(dataset: Dataset, adopted: DataFrame | None) -> Dataset:
+    return dataset if adopted is None else dataset.map(lambda rows: rows.where(~F.col("adopted")))
 
 
-def export_daily(dataset: Dataset, path: str, generated_at: datetime, as_of: date, rules: FunnelRules = FUNNEL) -> None:
-    """Write the daily history. `last_day` is the latest day with traffic, and `as_of` only without any."""
+def export_monthly(
+    dataset: Dataset, path: str, generated_at: datetime, through: date | None, adopted: DataFrame | None = None
+) -> None:
+    """Write the monthly history, whose current month is counted `through` that date. Its saves show as 0.
+
+    `adopted` are the members of an earlier document, from which the rows marked `adopted` came. Its months and
+    top-level keys are written exactly as they were, unless they have been counted since.
+    """
+    counted = _counted(dataset._replace(summary=dataset.summary.withColumn("save_users", F.lit(0))), adopted)
+    stamps = {"current_month": month_of(through), "current_month_through": through} if through else {}
+    members = _dataset_members(counted, MONTHLY, generated_at, stamps)
+    write_json(members if adopted is None else overlaid(adopted, members), path)
+
+
+def export_daily(
+    dataset: Dataset,
+    path: str,
+    generated_at: datetime,
+    as_of: date,
+    rules: FunnelRules = FUNNEL,
+    adopted: DataFrame | None = None,
+) -> None:
+    """Write the daily history. `last_day` is the latest day with traffic, and `as_of` only without any.
+
+    `adopted` is kept as in `export_monthly`. Spend is upserted, so there a day keeps its other campaigns too.
+    """
     latest = dataset.summary.agg(F.coalesce(F.max("date"), F.lit(as_of)).alias("date"))
     last_day = object_members(latest, [], F.lit("last_day"), json_scalar("date"))
-    members = _dataset_members(dataset, DAILY, generated_at, {"history_start": rules.history_start})
-    write_json(members.unionByName(last_day), path)
+    stamps = {"history_start": rules.history_start}
+    members = _dataset_members(_counted(dataset, adopted), DAILY, generated_at, stamps).unionByName(last_day)
+    write_json(members if adopted is None else overlaid(adopted, members, SECTION_KEYS[DAILY].spend), path)
 
 
 def export_segments(segments: DataFrame, grand_totals: DataFrame, path: str, generated_at: datetime) -> None:
     """Write each given vertical's week, and keep the entries of other verticals in an existing file.
 
-    An existing file that can't be parsed is an error, since overwriting it would lose those entries.
+    An existing file that can't be parsed raises `UnreadableDocument`, since overwriting it would lose those entries.
     """
     vertical = [F.col("vertical")]
     row, total = (
@@ -104,19 +127,12 @@ def export_segments(segments: DataFrame, grand_totals: DataFrame, path: str, gen
     # The layout has a place for the total of extra users needed, but always shows 0 there.
     headers = grand_totals.withColumn("extra_users_needed", F.lit(0.0)).select("vertical", named)
 
-    entry = F.when(F.col("is_string"), json_scalar("text")).otherwise(F.translate("text", "\r\n", ""))
-    existing = (
-        read_document_file(segments.sparkSession, path, SEGMENT)
-        .select(F.posexplode(object_nodes(F.col("body"))).alias("place", "node"))
-        .select("place", "node.*")
-        .groupBy(F.col("key").alias("vertical"))
-        .agg(F.max_by(F.coalesce(entry, F.lit("null")), "place").alias("entry"))
-    )
-    others = existing.join(grand_totals, "vertical", "left_anti")
     parts = [
         object_members(headers, vertical, F.col("key"), F.col("value")),
         containers(grand_totals, [*vertical, F.lit("segments")], is_list=True),
         list_items(segments, [*vertical, F.lit("segments")], F.col("rank"), row),
-        object_members(others, [], F.col("vertical"), F.col("entry")),
     ]
-    write_json(union_all(parts), path)
+    spark, members = segments.sparkSession, union_all(parts)
+    if Files(spark).exists(path):
+        members = overlaid(split_file(spark, path, depth=1).drop("node"), members)
+    write_json(members, path)

@@ -2,9 +2,12 @@
 
 An archive has one document per row: `snapshot_id`, `kind` and `body`. A body is readable if it is one
 complete JSON object with its layout's types. Missing parts are tolerated and unknown keys ignored.
+
+A document in a file can be of any size. It is split by period, and each part is checked and typed by itself.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +15,12 @@ from pyspark.sql import functions as F
 from adfunnel.dataset import Dataset
 from adfunnel.documents import layout, typed_json
 from adfunnel.documents.layout import DAILY, LIVE, MONTHLY, PERIOD_KEYS, SECTION_KEYS, SEGMENT
+from adfunnel.documents.splitting import UnreadableDocument, split_body, split_file
 from adfunnel.documents.typed_json import Fields, Items, Keyed, Layout, Positions
-from adfunnel.functions.frames import small_table, stack, union_all
+from adfunnel.functions.frames import stack, union_all
 from adfunnel.functions.scalars import total
 from adfunnel.operators.periods import ROLLING
-from adfunnel.sources.files import Files
-from adfunnel.sources.schemas import SCHEMAS
+from adfunnel.session import materialize_measuring
 
 # Top-level text fields, and the measures that each kind of document keeps.
 _STAMPS = {
@@ -59,20 +62,45 @@ def document_layout(kind: str) -> Layout:
     return Fields(fields)
 
 
-def read_document_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """One JSON file as an archive. A missing file gives an empty one."""
-    if not Files(spark).exists(path):
-        return small_table(spark, [], SCHEMAS["stored_snapshots"])
-    body = spark.read.text(path, wholetext=True)
-    return body.select(F.lit(1).cast("bigint"), F.lit(kind), "value").toDF("snapshot_id", "kind", "body")
+class Document(NamedTuple):
+    """One readable document in pieces: typed `parts` in the form of `parse_documents`, and its `members` as text."""
+
+    parts: DataFrame
+    members: DataFrame
+
+
+def read_document(spark: SparkSession, path: str, kind: str) -> Document:
+    """The document in a file, one period or vertical to a row. If it isn't readable, `UnreadableDocument` says why."""
+    return _typed_pieces(split_file(spark, path, _split_depth(kind)), kind)
+
+
+def split_document(body: DataFrame, kind: str) -> Document:
+    """`read_document` for the `body` of a frame's only row."""
+    return _typed_pieces(split_body(body, _split_depth(kind)), kind)
+
+
+def _split_depth(kind: str) -> int:
+    return 1 if kind == SEGMENT else 2
+
+
+def _typed_pieces(pieces: DataFrame, kind: str) -> Document:
+    checked = pieces.select(F.lit(1).cast("bigint").alias("snapshot_id"), "node", _readable(kind).alias("readable"))
+    parts, readable = materialize_measuring(_with_document(checked, kind), F.bool_and("readable"))
+    if not readable:
+        raise UnreadableDocument(f"it doesn't have the types of a {kind} document")
+    return Document(parts, pieces.drop("node"))
+
+
+def _readable(kind: str) -> Column:
+    return F.isnotnull("node") & typed_json.fits("node", document_layout(kind)).eqNullSafe(True)
 
 
 def _checked(archive: DataFrame, kind: str) -> DataFrame:
     """The documents of this kind with their top `node`, and whether they are `readable`."""
     # As a generator the parse runs once, instead of once for each use of its result.
     node = F.explode(F.array(typed_json.single_value(F.col("body")))).alias("node")
-    readable = F.isnotnull("node") & typed_json.fits("node", document_layout(kind)).eqNullSafe(True)
-    return archive.where(F.col("kind") == kind).select("snapshot_id", "body", node).withColumn("readable", readable)
+    documents = archive.where(F.col("kind") == kind).select("snapshot_id", "body", node)
+    return documents.withColumn("readable", _readable(kind))
 
 
 def _with_document(checked: DataFrame, kind: str) -> DataFrame:
@@ -168,7 +196,7 @@ def describe_periods(documents: DataFrame, kind: str) -> DataFrame:
         rows = stack("section", summary=segments, total=grand_totals).join(stamps, ["snapshot_id", "vertical"])
         period = F.col("vertical")
     else:
-        stamps = documents.select("snapshot_id", "document.generated_at")
+        stamps = documents.groupBy("snapshot_id").agg(F.max("document.generated_at").alias("generated_at"))
         rows = flatten_dataset(documents, kind).stacked().join(stamps, "snapshot_id")
         period = F.lit(ROLLING) if kind == LIVE else F.col(*PERIOD_KEYS[kind]).cast("string")
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.frames import small_table
-from adfunnel.functions.json_text import json_scalar, list_nodes, object_nodes
+from adfunnel.functions.json_text import json_scalar, list_nodes, node_json, object_nodes
 from adfunnel.session import materialize, materialize_measuring
 from adfunnel.sources.files import Files
 
@@ -49,6 +49,27 @@ def containers(rows: DataFrame, path: Sequence[Column], is_list: bool = False) -
     return _members(rows, path, is_list, F.lit(None), F.lit(None))
 
 
+def _own_path() -> Column:
+    """The keys that lead to a member. A list is only ever replaced whole, so its items share its path."""
+    unnamed = F.col("in_list") | F.isnull("json")
+    return F.when(unnamed, F.col("parent")).otherwise(F.array_append("parent", F.col("key")))
+
+
+def overlaid(kept: DataFrame, fresh: DataFrame, merge_under: str | None = None) -> DataFrame:
+    """The `fresh` members, and those of `kept` that they neither replace nor write into.
+
+    An object under the top-level key `merge_under` that is written into keeps its other members.
+    """
+    steps = F.transform(_own_path(), lambda _, at: F.slice(_own_path(), 1, at + 1))
+    written = materialize(fresh.select(F.explode(steps).alias("written")).distinct())
+    is_written = _own_path() == F.col("written")
+    if merge_under:
+        objects = kept.where(F.col("parent") == F.lit([merge_under])).where(F.col("json").startswith("{"))
+        inside = objects.join(written, is_written, "left_semi").withColumn("it", F.explode(object_nodes(F.col("json"))))
+        kept = kept.union(inside.select(_own_path(), F.lit(False), "it.key", node_json(F.col("it"))))
+    return kept.join(written, is_written, "left_anti").unionByName(fresh)
+
+
 def _label(name: Column) -> Column:
     return F.concat(json_scalar(name), F.lit(": "))
 

@@ -32,10 +32,23 @@ def _node(key: Column, text: Column, marked: Column) -> Column:
 def object_nodes(json: Column) -> Column:
     """An object's members as structs of `key`, `text` and `is_string`. Malformed JSON is an error.
 
-    A string's `text` is unescaped, that of null is null, and any other value's is its JSON.
+    A string's `text` is unescaped, that of null is null, and any other value's is its JSON. Of repeated keys only
+    the last is there.
     """
     texts, marks = (F.from_json(it, "map<string, string>", {"mode": "FAILFAST"}) for it in (json, mark_strings(json)))
-    return F.zip_with(F.map_entries(texts), F.map_values(marks), lambda it, mark: _node(it["key"], it["value"], mark))
+    nodes = F.zip_with(F.map_entries(texts), F.map_values(marks), lambda it, mark: _node(it["key"], it["value"], mark))
+    return F.transform(F.array(nodes), _last_of_each_key)[0]
+
+
+def _last_of_each_key(nodes: Column) -> Column:
+    keys, size = nodes["key"], F.array_size(nodes)
+    unrepeated = F.filter(nodes, lambda node, at: ~F.array_contains(F.slice(keys, at + 2, size), node["key"]))
+    return F.when(F.array_size(F.array_distinct(keys)) < size, unrepeated).otherwise(nodes)
+
+
+def node_json(node: Column) -> Column:
+    """The JSON text of a node's value."""
+    return F.when(node["is_string"], json_scalar(node["text"])).otherwise(F.coalesce(node["text"], F.lit("null")))
 
 
 def list_nodes(json: Column) -> Column:

@@ -11,22 +11,20 @@ from pyspark.sql import functions as F
 from adfunnel.config import FUNNEL, FunnelRules
 from adfunnel.dataset import SECTIONS, Dataset
 from adfunnel.documents import exporting, importing
-from adfunnel.documents.layout import DAILY, LIVE, MONTHLY, SEGMENT
-from adfunnel.plans.daily import read_daily, write_spend_days, write_summary_days
+from adfunnel.documents.json_file import overlaid
+from adfunnel.documents.layout import DAILY, LIVE, MONTHLY, SECTION_KEYS, SEGMENT
+from adfunnel.documents.splitting import UnreadableDocument
+from adfunnel.plans.daily import write_spend_days, write_summary_days
 from adfunnel.plans.live import read_live, write_live
-from adfunnel.plans.monthly import read_monthly, write_months
+from adfunnel.plans.monthly import write_months
 from adfunnel.plans.segments import write_segments
-from adfunnel.plans.tables import SEGMENT_TOTALS, SEGMENTS
+from adfunnel.plans.tables import ADOPTED_TEXT, DAILY_SPEND, DAILY_SUMMARY, MONTHLY_HISTORY, SEGMENT_TOTALS, SEGMENTS
 from adfunnel.session import materialize, materialize_measuring, run_concurrently
 from adfunnel.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
 
-class UnreadableDocument(ValueError):
-    """A store's only copy of a dataset is a document that can't be read, so it must not be overwritten."""
-
-
 def document_path(store: Store, kind: str) -> str:
     """Where the dashboard finds the JSON document of one dataset."""
     return store.path("documents", f"{kind}.json")
@@ -37,7 +35,8 @@ def export_if_changed(
 ) -> None:
     """Write a dataset's JSON document if its tables have changed since, stamped by default with the time of now.
 
-    In the segment document only the verticals that changed are written anew.
+    Adopted months and days stay exactly as they were until they are counted here. In the segment document only the
+    verticals that changed are written anew.
     """
     progress, path, stamp = store.progress(kind), document_path(store, kind), generated_at or datetime.now(UTC)
     if progress.get("exported", True) or progress.get("adopting"):
@@ -45,10 +44,12 @@ def export_if_changed(
     if kind == LIVE:
         exporting.export_live(read_live(store), path, stamp, rules)
     elif kind == MONTHLY:
-        through = date.fromisoformat(progress.get("current_month_through", as_of.isoformat()))
-        exporting.export_monthly(read_monthly(store), path, stamp, through)
+        through = progress.get("current_month_through")
+        history = Dataset(*MONTHLY_HISTORY.read(store))
+        exporting.export_monthly(history, path, stamp, through and date.fromisoformat(through), _adopted(store, kind))
     elif kind == DAILY:
-        exporting.export_daily(read_daily(store), path, stamp, as_of, rules)
+        history = Dataset(summary=DAILY_SUMMARY.read(store), spend=DAILY_SPEND.read(store))
+        exporting.export_daily(history, path, stamp, as_of, rules, _adopted(store, kind))
     else:
         published = progress.get("published", []) if store.files.exists(path) else []
         changed = (store.read(table).where(~F.col("vertical").isin(published)) for table in (SEGMENTS, SEGMENT_TOTALS))
@@ -56,6 +57,10 @@ def export_if_changed(
     _record_exported(store, kind)
 
 
+def _adopted(store: Store, kind: str) -> DataFrame | None:
+    return store.read(ADOPTED_TEXT[kind]) if store.holds(ADOPTED_TEXT[kind]) else None
+
+
 def _record_exported(store: Store, kind: str, **more: object) -> None:
     verticals = {"published": list(store.progress(kind).get("weeks", {}))} if kind == SEGMENT else {}
     store.record(kind, exported=True, **verticals, **more)
@@ -65,16 +70,17 @@ def adopt_document(store: Store, kind: str) -> None:
     """Fill a dataset's tables from its document, if the store has only that, so no save or past period is lost.
 
     The document stays as it is. An adoption that was interrupted starts over, and nothing is exported meanwhile.
+    A document that can't be read raises `UnreadableDocument`: it is the only copy, so it must not be overwritten.
     """
     progress, path = store.progress(kind), document_path(store, kind)
     if (progress and not progress.get("adopting")) or not store.files.exists(path):
         return
-    document = importing.latest_document(importing.read_document_file(store.spark, path, kind), kind)
-    document, readable = materialize_measuring(document, F.count("*"))
-    if not readable:
-        raise UnreadableDocument(f"{path} is no readable {kind} document; repair it or move it away")
+    try:
+        document = importing.read_document(store.spark, path, kind)
+    except UnreadableDocument as problem:
+        raise UnreadableDocument(f"{path} can't be read, because {problem}; repair it or move it away") from problem
     store.record(kind, adopting=True)
-    _write_tables(store, document, kind)
+    seed(store, document, kind)
     _record_exported(store, kind, adopting=False)
 
 
@@ -89,7 +95,23 @@ def _dataset_of(document: DataFrame, kind: str) -> Dataset:
 
 def restore(store: Store, archive: DataFrame, kind: str) -> None:
     """Seed the store from the newest readable document of one kind, so the jobs carry on from there."""
-    _write_tables(store, materialize(importing.latest_document(archive, kind)), kind)
+    if kind not in ADOPTED_TEXT:
+        _write_tables(store, materialize(importing.latest_document(archive, kind)), kind)
+        return
+    body, found = materialize_measuring(importing.latest_body(archive, kind), F.count("*"))
+    if found:
+        seed(store, importing.split_document(body, kind), kind)
+
+
+def seed(store: Store, document: importing.Document, kind: str) -> None:
+    """Take a document's periods into the store, in place of any that it already has. Other periods stay."""
+    if kind in ADOPTED_TEXT:
+        members, earlier = document.members, _adopted(store, kind)
+        if earlier is not None:
+            sections = [key for key in SECTION_KEYS[kind] if key]
+            members = materialize(overlaid(earlier.where(F.get("parent", 0).isin(sections)), members))
+        store.replace(ADOPTED_TEXT[kind], members)
+    _write_tables(store, document.parts, kind)
 
 
 def _write_tables(store: Store, document: DataFrame, kind: str) -> None:
@@ -101,10 +123,10 @@ def _write_tables(store: Store, document: DataFrame, kind: str) -> None:
     if kind == LIVE:
         write_live(store, history, as_of=None)
     elif kind == MONTHLY:
-        write_months(store, history, history.stacked().agg(F.collect_set("month")).first()[0])
+        write_months(store, history, history.stacked().agg(F.collect_set("month")).first()[0], adopted=True)
     else:
-        write_spend_days(store, history.spend)
-        write_summary_days(store, history.summary)
+        write_spend_days(store, history.spend, adopted=True)
+        write_summary_days(store, history.summary, adopted=True)
         store.record(DAILY, last_day=history.summary.agg(F.max("date")).first()[0], exported=False)
 
 

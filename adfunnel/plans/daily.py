@@ -1,8 +1,8 @@
-"""Grows the daily history from a cursor, and restates days whose visits came late."""
+"""Grows the daily history from a cursor, restates days whose visits came late, and compacts closed months."""
 
 import logging
-from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from adfunnel.config import FUNNEL, FunnelRules
 from adfunnel.dataset import Dataset
 from adfunnel.documents.layout import DAILY
-from adfunnel.functions.dates import DateRange, month_label
-from adfunnel.functions.frames import spread_in_ranges
+from adfunnel.functions.dates import DateRange, month_of
+from adfunnel.functions.frames import stack
 from adfunnel.operators.funnel import CELL, MEASURES, fill_grid, funnel_summary
 from adfunnel.operators.periods import Timeframe, date_range
 from adfunnel.operators.quality import SKIPPED, WRITTEN, daily_load_status
@@ -19,7 +19,9 @@ from adfunnel.operators.traffic import paid_traffic
 from adfunnel.plans.datasets import count_datasets, read_reported_touches, reported
 from adfunnel.plans.outcome import Outcome
 from adfunnel.plans.tables import DAILY_SPEND, DAILY_SUMMARY
-from adfunnel.sources.store import Store, Table
+from adfunnel.session import run_concurrently
+from adfunnel.sources.day_table import TARGET_FILE_BYTES
+from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
 
 log = logging.getLogger(__name__)
@@ -29,22 +31,17 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 def read_daily(store: Store) -> Dataset:
     """The stored daily history; empty if there is none yet. It has no campaign funnels."""
-    return Dataset(summary=store.read(DAILY_SUMMARY).drop("month"), spend=store.read(DAILY_SPEND).drop("month"))
+    return Dataset(summary=DAILY_SUMMARY.read(store).drop("adopted"), spend=DAILY_SPEND.read(store).drop("adopted"))
 
 
-def _write_days(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    store.overwrite_partitions(table, spread_in_ranges(rows, keys).withColumn("month", month_label()))
-
-
-def write_summary_days(store: Store, summary: DataFrame) -> None:
+def write_summary_days(store: Store, summary: DataFrame, adopted: bool = False) -> None:
     """Add or replace whole days of the funnel."""
-    _write_days(store, DAILY_SUMMARY, summary, ["date", *CELL])
+    DAILY_SUMMARY.replace_days(store, summary.withColumn("adopted", F.lit(adopted)))
 
 
-def write_spend_days(store: Store, spend: DataFrame) -> None:
+def write_spend_days(store: Store, spend: DataFrame, adopted: bool = False) -> None:
     """Add or replace spend by date and campaign."""
-    keys = ["date", "campaign"]
-    _write_days(store, DAILY_SPEND, store.upserted(DAILY_SPEND, spend, keys), keys)
+    DAILY_SPEND.upsert(store, spend.withColumn("adopted", F.lit(adopted)))
 
 
 def day_cursor(store: Store) -> date | None:
@@ -53,8 +50,7 @@ def day_cursor(store: Store) -> date | None:
     It never comes from the run date: the sources lag, and a cursor on an empty day would skip it forever.
     """
     recorded = store.progress(DAILY).get("last_day")
-    finished = [day for day in store.partition_folders(DAILY_SUMMARY) if day <= recorded] if recorded else []
-    return date.fromisoformat(max(finished)) if finished else None
+    return DAILY_SUMMARY.latest_day(store, date.fromisoformat(recorded)) if recorded else None
 
 
 def pending_days(store: Store, as_of: date, rules: FunnelRules = FUNNEL) -> Timeframe:
@@ -123,6 +119,29 @@ def merge_late_days(sources: Sources, store: Store, as_of: date, rules: FunnelRu
     return Outcome(WRITTEN, f"restated {len(late_days)} days between {min(late_days)} and {max(late_days)}")
 
 
+def compact_history(store: Store, as_of: date, target_bytes: int = TARGET_FILE_BYTES) -> Outcome:
+    """Merge the daily files of each month before that of `as_of`, per table, into files of up to `target_bytes`.
+
+    No row changes and the cursor stays, so loads and merges go on as before, also within the compacted months.
+    """
+    jobs = [partial(table.compact, store, month_of(as_of), target_bytes) for table in (DAILY_SUMMARY, DAILY_SPEND)]
+    months = sorted(set().union(*run_concurrently(store.spark, jobs)))
+    return Outcome(WRITTEN, f"compacted {', '.join(months)}") if months else Outcome(SKIPPED, "nothing to compact")
+
+
+def describe_storage(store: Store, as_of: date) -> DataFrame:
+    """Per table and month of the daily history: whether it is closed, what it holds, and in how many files."""
+    rows = stack("section", summary=DAILY_SUMMARY.read_with_files(store), spend=DAILY_SPEND.read_with_files(store))
+    return rows.groupBy("section", "month").agg(
+        (F.col("month") < month_of(as_of)).alias("closed"),
+        F.count_distinct("date").alias("days"),
+        F.count("*").alias("row_count"),
+        F.sum(F.coalesce("total_leads", "spend_leads")).alias("leads"),
+        F.sum("spend").alias("spend"),
+        F.count_distinct("file").alias("files"),
+    )
+
+
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     """The daily cells `after` a merge, with their earlier users and leads and the kind of `change`."""
     key = ["date", *CELL]

@@ -1,11 +1,13 @@
-"""Keeps the monthly history current, and recomputes past months on request."""
+"""Keeps the monthly history current, and recomputes past months on request.
+
+A month's summary, campaigns, spend and through-date change as one unit, so a run may be stopped at any point.
+"""
 
 import logging
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -20,8 +22,7 @@ from adfunnel.operators.quality import FAILED, SKIPPED, WRITTEN
 from adfunnel.operators.traffic import keep_verticals
 from adfunnel.plans.datasets import count_dataset
 from adfunnel.plans.outcome import Outcome, gate_counts
-from adfunnel.plans.tables import MONTHLY_TABLES
-from adfunnel.session import run_concurrently
+from adfunnel.plans.tables import MONTHLY_HISTORY
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
 
@@ -30,19 +31,25 @@ log = logging.getLogger(__name__)
 
 def read_monthly(store: Store) -> Dataset:
     """The stored monthly history; empty if there is none yet."""
-    return Dataset(*map(store.read, MONTHLY_TABLES))
+    return Dataset(*(rows.drop("adopted") for rows in MONTHLY_HISTORY.read(store)))
+
 
+def write_months(
+    store: Store, dataset: Dataset, months: Collection[str], through: date | None = None, adopted: bool = False
+) -> None:
+    """Replace these months in all three tables at once, also where a table has no rows for one of them.
 
-def write_months(store: Store, dataset: Dataset, months: Collection[str]) -> None:
-    """Replace these months in all three tables, also where a table has no rows for one of them."""
-    store.record(MONTHLY, exported=False)
-    writes = [partial(store.replace_partitions, *pair, months) for pair in zip(MONTHLY_TABLES, dataset)]
-    run_concurrently(store.spark, writes)
+    With `through`, that date's month becomes the current one in the same step.
+    """
+    current = {"current_month": month_of(through), "current_month_through": through} if through else {}
+    parts = (rows.withColumn("adopted", F.lit(adopted)) for rows in dataset)
+    MONTHLY_HISTORY.replace(store, parts, months, exported=False, **current)
 
 
 def _replace_passing_months(
-    store: Store, counted: Dataset, months: Sequence[str], rules: FunnelRules, minimums: Mapping[str, int]
+    store: Store, counted: Dataset, months: Mapping[str, date | None], rules: FunnelRules, minimums: Mapping[str, int]
 ) -> dict[str, Outcome]:
+    """`months` gives the through-date to record if a month is the last that passes, or None to leave it as it is."""
     sizes = stack("check", funnel=counted.summary, campaigns=counted.campaigns).groupBy("month", "check").count()
     counts = defaultdict(dict)
     for month, check, size in sizes.collect():
@@ -56,7 +63,7 @@ def _replace_passing_months(
             summary=fill_grid(counted.summary, rules, ["month"]),
             campaigns=rank_campaigns(keep_verticals(counted.campaigns, rules.verticals), ["month"], campaign_rows),
         )
-        write_months(store, fresh, passed)
+        write_months(store, fresh, passed, months[passed[-1]])
     return outcomes
 
 
@@ -74,10 +81,7 @@ def commit_open_months(
 ) -> dict[str, Outcome]:
     """Store each of the counted `open_months` unless it is thin. A month still empty on its first day is skipped."""
     through = {month_of(dates.last): dates.last for dates in open_months(as_of, rules).periods()}
-    outcomes = _replace_passing_months(store, counted, list(through), rules, minimums)
-    written = [month for month, outcome in outcomes.items() if outcome.status == WRITTEN]
-    if written:
-        store.record(MONTHLY, current_month=written[-1], current_month_through=through[written[-1]])
+    outcomes = _replace_passing_months(store, counted, through, rules, minimums)
     if as_of.day == 1 and counted.summary.where(F.col("month") == month_of(as_of)).isEmpty():
         outcomes[month_of(as_of)] = Outcome(SKIPPED, "no traffic yet on its first day")
     return outcomes
@@ -137,4 +141,4 @@ def backfill_months(
         return {}
     spans = [DateRange.month(month) for month in months]
     counted = count_dataset(sources.dated_within(spans), Timeframe(DateRange.spanning(spans), "month"), rules)
-    return _replace_passing_months(store, counted, months, rules, minimums)
+    return _replace_passing_months(store, counted, dict.fromkeys(months), rules, minimums)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, MINIMUM_ROWS, PROPERTY, FunnelRules, SegmentRules
 from adfunnel.documents.layout import DAILY, LIVE, MONTHLY, SEGMENT
+from adfunnel.documents.splitting import UnreadableDocument
 from adfunnel.functions.frames import stack
 from adfunnel.functions.scalars import total
 from adfunnel.operators.quality import FAILED
-from adfunnel.plans.archive import UnreadableDocument, adopt_document, export_if_changed
+from adfunnel.plans.archive import adopt_document, export_if_changed
 from adfunnel.plans.daily import commit_days, pending_days, read_daily
 from adfunnel.plans.datasets import count_datasets, rolling_timeframe
 from adfunnel.plans.live import commit_live, live_measures, read_live

@@ -1,5 +1,9 @@
 """The tables that the refresh jobs maintain."""
 
+from adfunnel.documents.json_file import MEMBER_SCHEMA
+from adfunnel.documents.layout import DAILY, MONTHLY
+from adfunnel.sources.day_table import DayTable
+from adfunnel.sources.slotted import SlottedTables
 from adfunnel.sources.store import Table
 
 _FUNNEL = "users bigint, adview_users bigint, lead_users bigint, total_leads bigint"
@@ -11,6 +15,8 @@ _DEMAND = (
     "extra_users_needed double"
 )
 _PAID = "paid_leads bigint, paid_share double"
+# Whether a row of the history was taken over from a document, and not counted here.
+_ORIGIN = "adopted boolean"
 
 # The rolling dataset alternates between two slots, so the one in use is never written to.
 LIVE_TABLES = (
@@ -19,15 +25,21 @@ LIVE_TABLES = (
     Table("live_spend", f"{_SPEND}, slot string", "slot"),
 )
 
-MONTHLY_TABLES = (
-    Table("monthly_summary", f"month string, {_CELLS}", "month"),
-    Table("monthly_campaigns", f"month string, {_CAMPAIGNS}", "month"),
-    Table("monthly_spend", f"month string, {_SPEND}", "month"),
+MONTHLY_HISTORY = SlottedTables(
+    MONTHLY,
+    "month",
+    {
+        "monthly_summary": f"month string, {_CELLS}, {_ORIGIN}",
+        "monthly_campaigns": f"month string, {_CAMPAIGNS}, {_ORIGIN}",
+        "monthly_spend": f"month string, {_SPEND}, {_ORIGIN}",
+    },
 )
 
-# Each day is its own partition, so that no write, finished or not, touches the files of another day.
-DAILY_SUMMARY = Table("daily_summary", f"date date, {_CELLS}, month string", "date", filed_under=("month",))
-DAILY_SPEND = Table("daily_spend", f"date date, {_SPEND}, month string", "date", filed_under=("month",))
+DAILY_SUMMARY = DayTable("daily_summary", f"date date, {_CELLS}, {_ORIGIN}", ("date", "vertical", "channel"))
+DAILY_SPEND = DayTable("daily_spend", f"date date, {_SPEND}, {_ORIGIN}", ("date", "campaign"))
+
+# The text of the adopted history documents. It holds more than the tables do, such as saves and unknown keys.
+ADOPTED_TEXT = {kind: Table(f"adopted_{kind}_text", MEMBER_SCHEMA) for kind in (MONTHLY, DAILY)}
 
 SEGMENTS = Table(
     "segments",

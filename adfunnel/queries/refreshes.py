@@ -16,9 +16,10 @@ from adfunnel.functions.scalars import lookup
 from adfunnel.operators.quality import SKIPPED
 from adfunnel.plans import archive, daily, landing, live, monthly, other_segments, refresh, segments
 from adfunnel.plans.estimated_segments import refresh_estimated_segments
-from adfunnel.plans.tables import SEGMENTS
+from adfunnel.plans.tables import MONTHLY_HISTORY, SEGMENTS
 from adfunnel.queries import REPORT_DATE
 from adfunnel.session import materialize, materialize_measuring, run_concurrently
+from adfunnel.sources.day_table import TARGET_FILE_BYTES
 from adfunnel.sources.store import Store, Table
 from adfunnel.sources.warehouse import Sources
 
@@ -46,6 +47,35 @@ class StoppingStore(Store):
         self._has_written = True
 
 
+class TearingStore(Store):
+    """A store that stops the run during its write of one table, with about half of the rows left behind."""
+
+    def __init__(self, spark: SparkSession, root: str, torn: Table):
+        super().__init__(spark, root)
+        self._torn = torn
+
+    def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
+        if table != self._torn:
+            super().overwrite_partitions(table, rows)
+            return
+        super().overwrite_partitions(table, rows.where(F.xxhash64(*rows.columns) > 0))
+        raise Interrupted(f"stopped while writing {table.name}")
+
+
+def store_of_documents(bodies: Mapping[str, DataFrame]) -> Store:
+    """A new store without tables, holding as each kind's document the `body` of a frame's only row, if it has one."""
+    spark = next(iter(bodies.values())).sparkSession
+    store = Store.scratch(spark)
+
+    def install(kind: str) -> None:
+        body, found = materialize_measuring(bodies[kind], F.count("*"))
+        if found:
+            store.files.write_lines(archive.document_path(store, kind), body)
+
+    run_concurrently(spark, [partial(install, kind) for kind in bodies])
+    return store
+
+
 def _restored(sources: Sources, kind: str) -> Store:
     store = Store.scratch(sources.spark)
     archive.restore(store, sources.read("stored_snapshots"), kind)
@@ -70,18 +100,16 @@ def refresh_all(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -
 
 def refresh_from_documents(spark: SparkSession, location: str, run_time: datetime = TAKEOVER_TIME) -> DataFrame:
     """Run the daily refresh on a store that holds only the newest archived documents, and describe them afterwards."""
-    sources, store, kinds = Sources(spark, location), Store.scratch(spark), (LIVE, MONTHLY, DAILY, SEGMENT)
-
-    def install(kind: str) -> None:
-        body, found = materialize_measuring(importing.latest_body(sources.read("stored_snapshots"), kind), F.count("*"))
-        if found:
-            store.files.write_lines(archive.document_path(store, kind), body)
+    sources, kinds = Sources(spark, location), (LIVE, MONTHLY, DAILY, SEGMENT)
+    archived = sources.read("stored_snapshots")
+    store = store_of_documents({kind: importing.latest_body(archived, kind) for kind in kinds})
 
     def describe(kind: str) -> DataFrame:
-        file = importing.read_document_file(spark, archive.document_path(store, kind), kind)
-        return importing.describe_periods(materialize(importing.parse_documents(file, kind)), kind)
+        path = archive.document_path(store, kind)
+        if not store.files.exists(path):
+            return importing.describe_periods(importing.parse_documents(archived.where(F.lit(False)), kind), kind)
+        return importing.describe_periods(importing.read_document(spark, path, kind).parts, kind)
 
-    run_concurrently(spark, [partial(install, kind) for kind in kinds])
     reports = refresh.refresh_all(sources, store, run_time.date(), generated_at=run_time)
     held = stack("kind", **dict(zip(kinds, run_concurrently(spark, [partial(describe, kind) for kind in kinds]))))
     status = lookup(F.col("kind"), {report.stage: report.status for report in reports}).alias("status")
@@ -120,6 +148,24 @@ def close_month(
     return union_all(states)
 
 
+def recover_month_refresh(
+    spark: SparkSession,
+    location: str,
+    first_run: date = date(2026, 7, 31),
+    as_of: date = date(2026, 8, 2),
+    closing_days: int = 2,
+) -> DataFrame:
+    """The monthly history after each of five runs, of which the middle three are stopped while writing a table."""
+    sources = Sources(spark, location)
+    store, states = _restored(sources, MONTHLY), []
+    stopped = [(as_of, TearingStore(spark, store.root, table)) for table in MONTHLY_HISTORY.tables]
+    for run, (day, target) in enumerate([(first_run, store), *stopped, (as_of, store)], start=1):
+        with suppress(Interrupted):
+            monthly.close_months(sources.as_loaded_by(run_instant(day)), target, day, closing_days)
+        states.append(materialize(monthly.read_monthly(store).stacked().select(F.lit(run).alias("run"), "*")))
+    return union_all(states)
+
+
 def backfill_months(spark: SparkSession, location: str, months: Sequence[str] = PAST_MONTHS) -> DataFrame:
     """Recompute past months in the newest archived history, and sum up every month asked for or held."""
     sources = Sources(spark, location)
@@ -151,6 +197,20 @@ def resume_daily_history(
     return daily.read_daily(store).checksums("date").drop("campaign_rows")
 
 
+def compact_daily_history(
+    spark: SparkSession,
+    location: str,
+    run_dates: Sequence[date] = (date(2026, 8, 10), REPORT_DATE),
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Load the daily history and compact it after each run. Per table and month: what it holds, in how many files."""
+    sources, store = Sources(spark, location), Store.scratch(spark)
+    for as_of in run_dates:
+        daily.append_days(sources, store, as_of)
+        daily.compact_history(store, as_of, target_bytes)
+    return daily.describe_storage(store, run_dates[-1])
+
+
 def merge_late_days(
     spark: SparkSession, location: str, first_run: date = date(2026, 8, 15), as_of: date = REPORT_DATE
 ) -> DataFrame:

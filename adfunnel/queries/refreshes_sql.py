@@ -69,6 +69,15 @@ OR ({IN_AUGUST} AND {_seen_by_sql("2026-08-22")})
 )"""
 REFRESHED_MONTHS = f"{_monthly_store_sql(_LAST_RUN_OF_EACH_MONTH)} SELECT * FROM store"
 
+_JULY_RUN = _monthly_store_sql(f"date BETWEEN DATE '2026-07-01' AND DATE '2026-07-31' AND {_seen_by_sql('2026-07-31')}")
+_CLOSING_RUN = _monthly_store_sql(
+    f"date BETWEEN DATE '2026-07-01' AND DATE '2026-08-02' AND {_seen_by_sql('2026-08-02')}"
+)
+RECOVERED_MONTHS = f"""
+SELECT unnest([1, 2, 3, 4]) AS run, * FROM ({_JULY_RUN} FROM store)
+UNION ALL SELECT 5, * FROM ({_CLOSING_RUN} FROM store)
+"""
+
 BACKFILLED_MONTHS = f"""{_monthly_store_sql("date BETWEEN DATE '2026-01-01' AND DATE '2026-07-31'")}
 SELECT month, CASE WHEN month IN (SELECT month FROM passing) THEN 'written' WHEN asked THEN 'failed'
                    ELSE 'kept' END AS status,
@@ -113,6 +122,13 @@ SELECT date, count(users) AS cells, coalesce(sum(users), 0)::BIGINT AS user_cell
 FROM store GROUP BY date
 """
 
+# Without the number of files, which no table states.
+COMPACTED_DAYS = f"""{_daily_store_sql({"2026-08-10": "true", "2026-08-22": "true"})}
+SELECT section, strftime(date, '%Y-%m') AS month, date < DATE '2026-08-01' AS closed, count(DISTINCT date) AS days,
+       count(*) AS row_count, sum(coalesce(total_leads, spend_leads))::BIGINT AS leads, sum(spend)::BIGINT AS spend
+FROM store GROUP BY ALL
+"""
+
 MERGED_DAYS = f"""
 SELECT n.*, p.users AS previous_users, p.total_leads AS previous_leads,
        CASE WHEN p.users IS NULL THEN 'inserted' WHEN n = p THEN 'unchanged' ELSE 'updated' END AS change

@@ -30,6 +30,11 @@ class Files:
         system, target = self._resolve(folder)
         return [entry.getPath().getName() for entry in system.listStatus(target)] if system.exists(target) else []
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all the files under a folder."""
+        system, target = self._resolve(path)
+        return system.getContentSummary(target).getLength()
+
     def qualified(self, path: str) -> str:
         """The absolute form of `path`, with its scheme."""
         system, target = self._resolve(path)
@@ -70,6 +75,14 @@ class Files:
         finally:
             system.delete(folder, True)
 
+    @contextmanager
+    def standby_folder(self, parent: str) -> Iterator[str]:
+        """The name of a new folder in `parent`. It is removed on exit, unless an error may have left it in use."""
+        name = uuid.uuid4().hex
+        system, folder = self._resolve(f"{parent}/{name}")
+        yield name
+        system.delete(folder, True)
+
     def _hadoop(self, class_name: str) -> JavaClass:
         return getattr(self._context._jvm, f"org.apache.hadoop.{class_name}")
 
@@ -90,7 +103,9 @@ class Files:
         try:
             with closing(system.create(draft)) as stream:
                 yield stream
-            context = self._hadoop("fs.FileContext").getFileContext(system.getUri(), self._settings)
-            context.rename(draft, target, overwrite)
+            # Locally it is the plain rename that replaces in one step, and on HDFS the one that asks to overwrite.
+            if system.getUri().getScheme() != "file" or not system.rename(draft, target):
+                context = self._hadoop("fs.FileContext").getFileContext(system.getUri(), self._settings)
+                context.rename(draft, target, overwrite)
         finally:
             system.delete(draft, False)

@@ -8,12 +8,11 @@ from itertools import repeat
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from adfunnel.dataset import SECTIONS, Dataset
 from adfunnel.documents import exporting, importing
 from adfunnel.documents.json_file import MEMBER_SCHEMA, read_scalars, write_json
+from adfunnel.documents.splitting import UnreadableDocument
 from adfunnel.functions.frames import small_table
 from adfunnel.plans import archive
 from adfunnel.queries import documents, funnels_sql, refreshes_sql, segments_sql
@@ -253,7 +252,7 @@ def test_a_segment_export_replaces_its_vertical_and_keeps_the_others(spark, tmp_
 def test_a_segment_export_does_not_overwrite_a_file_it_cannot_read(spark, tmp_path):
     path = tmp_path / "segment.json"
     path.write_text('{"veh": {')
-    with pytest.raises((Py4JJavaError, PySparkException), match="MALFORMED"):
+    with pytest.raises(UnreadableDocument, match="brackets"):
         export_segment_entry(spark, path)
     assert path.read_text() == '{"veh": {'
 

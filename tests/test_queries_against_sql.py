@@ -89,6 +89,7 @@ STATEMENTS = {
     refreshes.refresh_all: refreshes_sql.STAGE_REPORTS,
     refreshes.refresh_live: refreshes_sql.REFRESHED_LIVE,
     refreshes.refresh_month: refreshes_sql.REFRESHED_MONTHS,
+    refreshes.recover_month_refresh: refreshes_sql.RECOVERED_MONTHS,
     refreshes.backfill_months: refreshes_sql.BACKFILLED_MONTHS,
     refreshes.append_days: refreshes_sql.APPENDED_DAYS,
     refreshes.resume_daily_history: refreshes_sql.RESUMED_DAYS,

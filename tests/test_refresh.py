@@ -163,7 +163,7 @@ def test_spend_ahead_of_the_cursor_is_upserted_and_never_deleted(spark, store):
     assert mapping_of(daily.read_daily(store).spend, "campaign", "spend") == {None: 7, "refunded": 5}
 
 
-@pytest.mark.parametrize("doomed", [DAILY_SPEND, DAILY_SUMMARY, None], ids=["spend", "summary", "progress"])
+@pytest.mark.parametrize("doomed", [DAILY_SPEND.stored, DAILY_SUMMARY.stored, None], ids=["spend", "summary", "progress"])
 def test_an_interrupted_daily_load_is_repaired_by_the_next(spark, store, doomed):
     days = [JULY - timedelta(days=1), JULY, DAY]
     sources = sources_of(spark, visits=[visit(day=day) for day in days], spend=[cost(5, day=day) for day in days])
@@ -183,7 +183,7 @@ def test_a_restored_cursor_that_ran_past_its_data_is_not_trusted(store):
 def test_a_merge_restates_only_days_with_late_visits_and_is_idempotent(spark, store):
     on_time = [visit(day=JULY), visit(day=DAY), visit(day=date(2026, 8, 1))]
     daily.merge_late_days(sources_of(spark, visits=on_time), store, AS_OF, RULES)
-    neighbour = store.path("daily_summary", "month=2026-08", "date=2026-08-01")
+    neighbour = store.path("daily_summary", "month=2026-08", "day=2026-08-01")
     untouched = files_under(neighbour)
     # The other days' visits are gone from the source, so recounting those days would show.
     sources = sources_of(spark, visits=[on_time[1], *(visit(client, loaded=at(AS_OF)) for client in "cd")])

@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 
 from adfunnel.plans import archive
+from adfunnel.plans.daily import compact_history
+from adfunnel.plans.monthly import read_monthly
 from adfunnel.plans.past_reviews import replay_reviews
 from adfunnel.plans.refresh import refresh_all
-from adfunnel.plans.tables import MONTHLY_TABLES
+from adfunnel.plans.tables import MONTHLY_HISTORY
 from adfunnel.queries import refreshes
 from tests.support import AS_OF, DAY, at, cost, rows_of, sources_of, table, touch, visit, week_row, write_sources
 from tests.test_refresh import MINIMUMS, RULES, Crash, CrashingStore, two_campaigns
@@ -63,6 +65,39 @@ def test_a_refresh_carries_on_from_documents_alone(spark, tmp_path):
     ]
 
 
+def test_adopted_periods_and_unknown_keys_outlive_refreshes_and_compaction(spark, store):
+    note = {"remark": ["kept", 1.5, 2**70, True, None, {"a,": []}]}
+    cells = {"pty": {"Display": {"dau": 9, "save": 4} | note}, "pets": {}}
+    kept = {
+        "monthly": note | {"monthly_summary": {"2025-11": cells, "2026-08": cells}, "monthly_campaigns": None},
+        "daily": note | {"daily_summary": {"2026-07-01": cells, "no date": cells, "2026-07-02": None}},
+    }
+    kept["monthly"]["spend_by_month"] = {"2025-10": {}, "2026-08": {"gone": note}}
+    kept["daily"]["spend_by_day"] = {day: {"old": note, "spring": note} for day in ("2026-07-01", "2026-08-12")}
+    paths = {kind: install(store, kind, json.dumps(document, indent=1)) for kind, document in kept.items()}
+    later = DAY + timedelta(days=1)
+    sources = sources_of(spark, visits=two_campaigns() + two_campaigns(later), spend=[cost(5)])
+    for as_of in (DAY, later):
+        refresh_all(sources, store, as_of, RULES, minimums=MINIMUMS, generated_at=datetime.fromisoformat(NEW))
+        compact_history(store, as_of)
+
+    months, days = (json.loads(path.read_bytes()) for path in paths.values())
+    counted = {"dau": 1, "adview": 0, "lead": 1, "totalLead": 2}
+    assert months["monthly_summary"].pop("2026-08")["pty"]["Display"] == counted | {"save": 0, "totalLead": 4}
+    assert all(days["daily_summary"].pop(str(day))["pty"]["Display"] == counted for day in (DAY, later))
+    spring, campaign = {"spring": {"lead": 1, "spend": 5}}, ["spring", "Display", 1, 0, 1, 4]
+    assert months == note | {
+        "generated_at": NEW,
+        "current_month": "2026-08",
+        "current_month_through": "2026-08-13",
+        "monthly_summary": {"2025-11": cells},
+        "monthly_campaigns": {"2026-08": dict.fromkeys(RULES.verticals, []) | {"pty": [campaign]}},
+        "spend_by_month": {"2025-10": {}, "2026-08": spring},
+    }
+    kept["daily"]["spend_by_day"]["2026-08-12"] |= spring
+    assert days == kept["daily"] | {"generated_at": NEW, "history_start": "2026-07-01", "last_day": "2026-08-13"}
+
+
 def test_an_unreadable_document_fails_its_stage_and_stays_as_do_the_later_ones(spark, store):
     kept = {"monthly": '{"monthly_summary": {', "daily": json.dumps(DOCUMENTS["daily"])}
     paths = {kind: install(store, kind, body) for kind, body in kept.items()}
@@ -77,11 +112,11 @@ def test_an_unreadable_document_fails_its_stage_and_stays_as_do_the_later_ones(s
 def test_an_interrupted_adoption_exports_nothing_and_starts_over(store):
     path = install(store, "monthly", json.dumps(DOCUMENTS["monthly"]))
     with pytest.raises(Crash):
-        archive.adopt_document(CrashingStore(store, MONTHLY_TABLES[2]), "monthly")
+        archive.adopt_document(CrashingStore(store, MONTHLY_HISTORY.tables[2]), "monthly")
     archive.export_if_changed(store, "monthly", AS_OF)
     archive.adopt_document(store, "monthly")
     assert json.loads(path.read_text()) == DOCUMENTS["monthly"]
-    assert rows_of(store.read(MONTHLY_TABLES[2])) == [("2025-10", "old", None, 7)]
+    assert rows_of(read_monthly(store).spend) == [("2025-10", "old", None, 7)]
 
 
 def test_a_month_is_closed_on_the_next_ones_first_two_days_only(spark, tmp_path):
