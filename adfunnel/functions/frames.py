@@ -1,5 +1,6 @@
 """General DataFrame helpers: constant tables, unions, joins and numbering."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import product
@@ -16,8 +17,10 @@ from adfunnel.session import materialize, materialize_measuring
 SINGLE_TASK_ROWS = 1_000_000
 # Most rows of a lookup table that is sent to every executor.
 BROADCAST_ROWS = 100_000
-# A key bitmap has at most this many 64-bit words, however many keys it stands for.
-BITMAP_WORDS = 1 << 19
+# A key bitmap is made of blocks of 64-bit words, and aims at this many bits per key.
+BLOCK_WORDS, BITS_PER_KEY = 8, 16
+# Its blocks where the keys haven't been counted, and at most, which makes a broadcast of about 130 MB.
+DEFAULT_BLOCKS, MAX_BLOCKS = 1 << 16, 1 << 20
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -66,19 +69,38 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 class KeyBitmap:
-    """The hashed join keys of a table as a broadcast bitmap, which thins out the other side before its shuffle.
+    """The join keys of a table as a broadcast Bloom filter, which thins out the other side before its shuffle.
 
-    It is lossless: a row with a partner always passes. Its size is bounded, so with tens of millions of keys
-    it merely lets more rows through. Each word also counts the table's rows, which reveals the hot keys.
+    It is lossless: a row with a partner always passes. Given an upper bound for the `key_count`, it is sized so that
+    under 1% of the others do. Beyond 33 million keys it stops growing, and about 9% pass at 100 million.
+    Each block also counts the table's rows, which reveals the hot keys.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], single_task_rows: int = SINGLE_TASK_ROWS):
-        hashed = F.xxhash64(*keys)
-        self._word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
-        self._bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
-        pieces = F.ceil(F.count("*") / single_task_rows).alias("_pieces")
-        words = table.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bit).alias("_bits"), pieces)
-        self._words = F.broadcast(words)
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        single_task_rows: int = SINGLE_TASK_ROWS,
+        key_count: int | None = None,
+        max_blocks: int = MAX_BLOCKS,
+    ):
+        self.blocks, self.hashes, block_bits = DEFAULT_BLOCKS, 1, 64 * BLOCK_WORDS
+        if key_count is not None:
+            self.blocks = min(max_blocks, key_count * BITS_PER_KEY // block_bits + 1)
+            self.hashes = min(6, math.ceil(self.blocks * block_bits / (key_count + 1) / 2))
+
+        # A key's bits share one word, so that a lookup is a single probe.
+        place = F.xxhash64(*keys)
+        choices = (F.shiftright(place, 6 * turn).bitwiseAND(63).cast("int") for turn in range(self.hashes))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), choice) for choice in choices)
+        self._address = {
+            "_block": F.pmod(F.shiftright(place, 39), F.lit(self.blocks)),
+            "_word": F.pmod(F.shiftright(place, 36), F.lit(BLOCK_WORDS)).cast("int"),
+            "_mask": reduce(lambda mask, bit: mask.bitwiseOR(bit), bits),
+        }
+        words = F.array(*(F.expr(f"bit_or(if(_word = {word}, _mask, 0))") for word in range(BLOCK_WORDS)))
+        measures = words.alias("_bits"), F.ceil(F.count("*") / single_task_rows).alias("_pieces")
+        self._blocks = F.broadcast(table.withColumns(self._address).groupBy("_block").agg(*measures))
 
     def possible_partners(self, rows: DataFrame) -> DataFrame:
         """The rows whose keys may be in the table."""
@@ -86,8 +108,8 @@ class KeyBitmap:
 
     def with_pieces(self, rows: DataFrame) -> DataFrame:
         """`possible_partners`, with the number of task-sized `_pieces` that the table's rows for their key make."""
-        placed = rows.withColumn("_word", self._word).join(self._words, "_word")
-        return placed.where(F.col("_bits").bitwiseAND(self._bit) != 0).drop("_word", "_bits")
+        placed = rows.withColumns(self._address).join(self._blocks, "_block")
+        return placed.where("_bits[_word] & _mask = _mask").drop(*self._address, "_bits")
 
 
 def join_summary(
@@ -104,8 +126,8 @@ def join_summary(
     Facts whose keys no row has are dropped before they are shuffled, and a key with too many rows is salted.
     Spark's own skew handling couldn't split that key, because the join's other side is an aggregate.
     """
-    rows = materialize(rows)
-    bitmap = KeyBitmap(rows, keys, single_task_rows)
+    rows, size = materialize_measuring(rows, F.count("*"))
+    bitmap = KeyBitmap(rows, keys, single_task_rows, key_count=size)
     summary = bitmap.with_pieces(facts).groupBy(*keys, *by, "_pieces").agg(*measures)
     copied = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
     spread = bitmap.with_pieces(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_pieces"))

@@ -62,6 +62,18 @@ def test_a_key_bitmap_keeps_every_partner_and_few_others(spark):
     assert partners == 20_000 and others < 300
 
 
+@pytest.mark.parametrize(
+    ("max_blocks", "hashes", "rate"),
+    [(1 << 20, 6, 0.01), (1_048, 3, 0.11)],
+    ids=["sized for its keys", "as full as with 100 million keys"],
+)
+def test_a_sized_key_bitmap_passes_no_more_than_it_promises(spark, max_blocks, hashes, rate):
+    bitmap = KeyBitmap(spark.range(100_000), ["id"], key_count=100_000, max_blocks=max_blocks)
+    passed = bitmap.possible_partners(spark.range(1_100_000))
+    partners, others = passed.agg(F.count_if(F.col("id") < 100_000), F.count_if(F.col("id") >= 100_000)).first()
+    assert (partners, bitmap.hashes) == (100_000, hashes) and others < rate * 1_000_000
+
+
 def test_the_copies_of_a_much_repeated_row_come_from_several_tasks(spark, many_partitions):
     rows = small_table(spark, [("hot", 205), ("even", 20), ("once", 1)], "key string, times bigint")
     copies = rows_of(repeat_rows(rows, F.col("times"), single_task_rows=10).select("key", F.spark_partition_id()))
