@@ -22,6 +22,14 @@ def stream_daily_funnel(spark: SparkSession, location: str, as_of: date = REPORT
     return store.read(daily_funnel.CLOSED_DAYS)
 
 
+def stream_late_visits(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """What each closed day of `stream_daily_funnel` lacks, from the table that keeps the visits that came too late."""
+    sources, store = Sources(spark, location), Store.scratch(spark)
+    job = partial(daily_funnel.stream_late_visits, dates=DateRange(FUNNEL.history_start, as_of))
+    replay(job, {"visits": sources.visits()}, sources, store)
+    return daily_funnel.missed_by_closed_days(store, sources.read("categories"))
+
+
 def stream_monthly_campaigns(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The monthly funnel of each sizeable campaign, kept current batch by batch."""
     sources, store = Sources(spark, location), Store.scratch(spark)

@@ -10,6 +10,13 @@ WHERE epoch_us(loaded_at) < closes AND closes <= (SELECT max(epoch_us(loaded_at)
 GROUP BY ALL
 """
 
+MISSED_BY_CLOSED_DAYS = f"""
+SELECT date, vertical, channel, count(*) AS late_touches, count(DISTINCT client_id) AS late_clients,
+       coalesce(sum(lead_count), 0)::BIGINT AS late_leads, max(delay) // 3600000000 AS most_hours_late
+FROM (SELECT *, epoch_us(loaded_at) - epoch_us(date + INTERVAL 3 DAY) AS delay FROM {TOUCHES} WHERE {IN_HISTORY})
+WHERE delay >= 0 GROUP BY ALL
+"""
+
 RUNNING_MONTHLY_CAMPAIGNS = f"SELECT * EXCLUDE (rank) FROM ({MONTHLY_CAMPAIGN_FUNNEL})"
 
 TIMELY_PAID_LEADS = f"""

@@ -1,15 +1,21 @@
-"""Emits each day's exact funnel once, when the time allowed for late visits has passed."""
+"""Emits each day's exact funnel once, when the time allowed for late visits has passed.
 
-from pyspark.sql import DataFrame
+No paid visit goes unaccounted for: each batch reports how many came in time and how many too late, and a second job
+keeps the late ones in a table of their own.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adfunnel.config import FUNNEL, FunnelRules
 from adfunnel.functions.dates import SECONDS_PER_DAY, DateRange
-from adfunnel.operators.funnel import funnel_summary
+from adfunnel.functions.scalars import total
+from adfunnel.operators.funnel import CELL, funnel_summary
 from adfunnel.operators.traffic import attribute_verticals, explode_touches, is_paid, keep_verticals
+from adfunnel.sources.schemas import visits_schema
 from adfunnel.sources.store import Store, Table
-from adfunnel.sources.warehouse import Sources
+from adfunnel.sources.warehouse import FUNNEL_TOUCH_FIELDS, Sources
 from adfunnel.streaming.runner import CATCH_UP, StreamOptions, start
 
 CLOSED_DAYS = Table(
@@ -17,6 +23,13 @@ CLOSED_DAYS = Table(
     "date date, vertical string, channel string, "
     "users bigint, adview_users bigint, lead_users bigint, total_leads bigint",
 )
+LATE_VISITS = Table("late_visits", f"{visits_schema(FUNNEL_TOUCH_FIELDS)}, closed_at timestamp")
+# The name under which a batch's progress reports its `timely` and `late` paid visits.
+ARRIVAL_METRICS = "paid_visits"
+
+
+def _closing_time(late_days: int) -> Column:
+    return F.timestamp_seconds((F.unix_date("date").cast("bigint") + 1 + late_days) * SECONDS_PER_DAY)
 
 
 def closed_days(
@@ -27,10 +40,11 @@ def closed_days(
     Only arrival time closes days, so a wrongly dated row can't close any early. Rows that arrive after
     their day's close are dropped by a plain comparison, which makes the result independent of batching.
     """
-    clocked = visits.withWatermark("loaded_at", "0 seconds")
-    close = F.timestamp_seconds((F.unix_date("date").cast("bigint") + 1 + late_days) * SECONDS_PER_DAY)
+    close, wanted = _closing_time(late_days), is_paid(rules.channels) & dates.covers()
+    counts, is_late = wanted & (F.col("loaded_at") < close), wanted & (F.col("loaded_at") >= close)
+    observed = visits.observe(ARRIVAL_METRICS, F.count_if(counts).alias("timely"), F.count_if(is_late).alias("late"))
+    clocked = observed.withWatermark("loaded_at", "0 seconds")
     # A row filter would run ahead of the watermark. Blanking the touches lets every visit move the clock.
-    counts = is_paid(rules.channels) & dates.covers() & (F.col("loaded_at") < close)
     counted = clocked.select(
         "date",
         "channel",
@@ -55,3 +69,34 @@ def stream_daily_funnel(
     days = closed_days(streams.visits(), streams.read("categories"), dates, late_days, rules)
     writer = days.writeStream.format("parquet").option("path", store.path(CLOSED_DAYS.name))
     return start(writer, store, CLOSED_DAYS.name, options)
+
+
+def late_visits(visits: DataFrame, dates: DateRange, late_days: int, rules: FunnelRules = FUNNEL) -> DataFrame:
+    """The paid visits that `closed_days` leaves out, with the time at which their day had closed. It needs no state."""
+    paid = visits.where(is_paid(rules.channels) & dates.covers()).withColumn("closed_at", _closing_time(late_days))
+    return paid.where(F.col("loaded_at") >= F.col("closed_at")).select(*LATE_VISITS.columns)
+
+
+def stream_late_visits(
+    streams: Sources,
+    store: Store,
+    dates: DateRange,
+    late_days: int = 2,
+    rules: FunnelRules = FUNNEL,
+    options: StreamOptions = CATCH_UP,
+) -> StreamingQuery:
+    """Append to `LATE_VISITS`, exactly once, what `stream_daily_funnel` with the same arguments drops."""
+    writer = late_visits(streams.visits(), dates, late_days, rules).writeStream.format("parquet")
+    return start(writer.option("path", store.path(LATE_VISITS.name)), store, LATE_VISITS.name, options)
+
+
+def missed_by_closed_days(store: Store, categories: DataFrame, rules: FunnelRules = FUNNEL) -> DataFrame:
+    """Per day and cell: the touches, clients and leads that came too late, and by how many whole hours at most."""
+    touches = explode_touches(store.read(LATE_VISITS))
+    hours = F.expr("(unix_micros(loaded_at) - unix_micros(closed_at)) div 3600000000")
+    return attribute_verticals(touches, keep_verticals(categories, rules.verticals)).groupBy("date", *CELL).agg(
+        F.count("*").alias("late_touches"),
+        F.count_distinct("client_id").alias("late_clients"),
+        total("lead_count").alias("late_leads"),
+        F.max(hours).alias("most_hours_late"),
+    )

@@ -12,7 +12,13 @@ from adfunnel.functions.dates import DateRange
 from adfunnel.sources.schemas import FACTS
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
-from adfunnel.streaming.daily_funnel import CLOSED_DAYS, stream_daily_funnel
+from adfunnel.streaming.daily_funnel import (
+    ARRIVAL_METRICS,
+    CLOSED_DAYS,
+    LATE_VISITS,
+    stream_daily_funnel,
+    stream_late_visits,
+)
 from adfunnel.streaming.daily_spend import RUNNING_SPEND, read_daily_spend, stream_daily_spend
 from adfunnel.streaming.lead_attribution import MATCHED_LEADS, VISIT_SALTS, read_daily_ad_leads, stream_lead_attribution
 from adfunnel.streaming.monthly_campaigns import read_monthly_campaigns, stream_monthly_campaigns
@@ -90,6 +96,25 @@ def test_a_day_is_emitted_once_when_any_arrival_closes_it(spark, store, feed):
     assert spark.conf.getAll == settings
 
 
+def test_counted_and_late_visits_add_up_to_the_paid_input_across_restarts(store, feed):
+    def paid(client, hours, day=DAY):
+        return visit(client, touch(leads=1), day=day, loaded=at(DAY, hours))
+
+    deliveries = [
+        [paid("a", 25), paid(None, 71.999), paid("on the dot", 72), visit("bot", bot=True, loaded=at(DAY, 72))],
+        [paid("late", 90), paid("late", 90), paid("b", 90, DAY + timedelta(1)), visit(channel=None, loaded=at(AS_OF))],
+    ]
+    side, reported = feed(partial(stream_late_visits, dates=DATES)), []
+    for visits in deliveries:
+        side.deliver(visits=visits)
+        funnel = stream_daily_funnel(side.streams, store, DATES, options=StreamOptions(state_partitions=2))
+        funnel.awaitTermination()
+        reported.append(tuple(funnel.recentProgress[0].observedMetrics[ARRIVAL_METRICS]))
+    assert reported == [(2, 1), (1, 2)]
+    assert rows_of(store.read(LATE_VISITS), "client_id") == [("late",), ("late",), ("on the dot",)]
+    assert mapping_of(store.read(CLOSED_DAYS), "date", "total_leads") == {DAY: 2, DAY + timedelta(1): 1}
+
+
 def test_a_client_counts_once_per_month_across_batches_stops_and_clocks(store, feed):
     def result():
         streamed = read_monthly_campaigns(store, FunnelRules(min_campaign_users=2))
