@@ -16,16 +16,18 @@ from adfunnel.functions.dates import DateRange
 from adfunnel.operators.quality import FAILED, WRITTEN
 from adfunnel.plans import archive, daily, dashboard, landing, monthly, refresh
 from adfunnel.plans.estimated_segments import refresh_estimated_segments
+from adfunnel.plans.market_health import MEASURED_HEALTH, refresh_health
 from adfunnel.plans.other_segments import refresh_other_segments
 from adfunnel.plans.outcome import Outcome
 from adfunnel.plans.review import NeverRefreshed, Review
 from adfunnel.plans.scoring import train_and_score
 from adfunnel.plans.tables import SEGMENTS
+from adfunnel.plans.visit_buckets import CAMPAIGN_AD_LEADS, attribute_history
 from adfunnel.session import session_builder
 from adfunnel.sources.day_table import TARGET_FILE_BYTES
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import CATALOG, SchemaMismatch, Sources
-from adfunnel.streaming.daily_funnel import stream_daily_funnel
+from adfunnel.streaming.daily_funnel import stream_daily_funnel, stream_late_visits
 from adfunnel.streaming.daily_spend import stream_daily_spend
 from adfunnel.streaming.lead_attribution import stream_lead_attribution
 from adfunnel.streaming.monthly_campaigns import stream_monthly_campaigns
@@ -38,6 +40,7 @@ TRAFFIC = ("visits", "categories")
 # The tables that each streaming job reads.
 STREAM_SOURCES = {
     "daily-funnel": TRAFFIC,
+    "late-visits": ("visits",),
     "monthly-campaigns": TRAFFIC,
     "daily-spend": ("spend",),
     "lead-attribution": ("leads", "visits"),
@@ -51,7 +54,8 @@ def _rules(arguments: Arguments) -> FunnelRules:
 def _refresh(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
     """Refresh the live, monthly, daily and segment datasets and their documents."""
     rules = replace(_rules(arguments), closing_days=arguments.closing_days)
-    reports = refresh.refresh_all(sources, store, arguments.as_of, rules, recount_saves=arguments.recount_saves)
+    options = {"recount_saves": arguments.recount_saves, "incremental": arguments.incremental}
+    reports = refresh.refresh_all(sources, store, arguments.as_of, rules, **options)
     return {report.stage: Outcome(report.status, report.reason) for report in reports}
 
 
@@ -96,6 +100,20 @@ def _estimate_segments(sources: Sources, store: Store, arguments: Arguments) ->
     return outcomes
 
 
+def _attribute(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
+    """Land new days of visits and leads in buckets, and attribute all paid leads to campaigns and listings."""
+    sources.verify(["visits", "leads"])
+    attribute_history(sources, store, DateRange(arguments.history_start, arguments.as_of), arguments.buckets)
+    return {"attribution": Outcome(WRITTEN, f"under {store.path(CAMPAIGN_AD_LEADS.name)}")}
+
+
+def _health(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
+    """Measure the marketplace health readings, and add them to the store's health sheet."""
+    sources.verify([*TRAFFIC, "leads", "ads", "listing_periods"])
+    refresh_health(sources, store, arguments.as_of, arguments.window_days)
+    return {"health": Outcome(WRITTEN, f"under {store.path(MEASURED_HEALTH.name)}")}
+
+
 def _publish(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
     """Write the dashboard's panels from the stored datasets."""
     review = Review.from_store(sources, store, funnel_rules=_rules(arguments))
@@ -130,6 +148,7 @@ def _stream(sources: Sources, store: Store, arguments: Arguments) -> Outcomes:
     dates, rules = DateRange(arguments.history_start, date.max), _rules(arguments)
     jobs = {
         "daily-funnel": partial(stream_daily_funnel, dates=dates, rules=rules),
+        "late-visits": partial(stream_late_visits, dates=dates, rules=rules),
         "monthly-campaigns": partial(stream_monthly_campaigns, dates=dates, rules=rules),
         "daily-spend": partial(stream_daily_spend, dates=dates),
         "lead-attribution": partial(stream_lead_attribution, rules=rules),
@@ -163,6 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command("refresh", _refresh)
     options.add_argument("--recount-saves", action="store_true", help="count saves instead of carrying them over")
+    options.add_argument("--incremental", action="store_true", help="keep client bitmaps, and read only changed days")
     options.add_argument(
         "--closing-days", type=int, default=FUNNEL.closing_days, help="days on which last month is redone too"
     )
@@ -173,6 +193,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="size of a merged file")
     command("other-segments", _other_segments).add_argument("verticals", nargs="+", metavar="vertical")
     command("estimate-segments", _estimate_segments).add_argument("verticals", nargs="+", metavar="vertical")
+    command("attribute", _attribute).add_argument("--buckets", type=int, help="default: the shuffle partitions")
+    command("health", _health).add_argument("--window-days", type=int, default=FUNNEL.window_days)
     command("publish", _publish)
     command("land", _land)
     command("score", _score)

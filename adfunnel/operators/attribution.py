@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, PROPERTY, SegmentRules
 from adfunnel.functions.dates import month_label, month_start
-from adfunnel.functions.frames import join_summary
-from adfunnel.functions.scalars import first_match, totals
+from adfunnel.functions.frames import KeyBitmap, join_summary, stack
+from adfunnel.functions.scalars import first_match, total, totals
 from adfunnel.operators.listings import has_segment, in_categories, is_eligible
 from adfunnel.operators.traffic import is_paid, paid_traffic
+from adfunnel.session import materialize_measuring
 from adfunnel.sources.schemas import VISIT_KEY
 
 
@@ -34,6 +35,39 @@ def attribute_leads(
     return matched.select(*VISIT_KEY, *visit_columns, "ad_id", pairs.alias("paid_leads"))
 
 
+def attribute_counted_leads(
+    leads: DataFrame, visits: DataFrame, rules: SegmentRules = PROPERTY, channels: Sequence[str] = FUNNEL.channels
+) -> DataFrame:
+    """`attribute_leads` for tables that give equal rows once, with their number of `rows`. Visit columns are kept.
+
+    If both are bucketed alike by client and visit number, neither is shuffled.
+    """
+    sent = leads.where(in_categories(rules)).withColumnsRenamed({"date": "lead_date", "rows": "lead_rows"})
+    # As a third join key the date would make Spark ignore the buckets.
+    same_day = F.datediff("date", "lead_date") == 0
+    pairs = paid_traffic(visits, channels).join(sent, ["client_id", "visit_id"]).where(same_day)
+    return pairs.withColumn("paid_leads", F.col("rows") * F.col("lead_rows")).drop("rows", "lead_rows", "lead_date")
+
+
+def filter_pass_rates(
+    leads: DataFrame, visits: DataFrame, rules: SegmentRules = PROPERTY, channels: Sequence[str] = FUNNEL.channels
+) -> DataFrame:
+    """Per month: the `paid_visits`, those `with_lead`, and those `shuffled` because the leads' key filter passes them.
+
+    `false_pass_rate` is the share of the visits without a lead that are shuffled all the same.
+    """
+    sent, size = materialize_measuring(leads.where(in_categories(rules)).select(*VISIT_KEY).distinct(), F.count("*"))
+    paid = paid_traffic(visits, channels).select(*VISIT_KEY)
+    passed = KeyBitmap(sent, VISIT_KEY, key_count=size).possible_partners(paid).groupBy(*VISIT_KEY).count()
+    checked = passed.join(sent.withColumn("has_lead", F.lit(True)), list(VISIT_KEY), "left")
+    rows = stack("step", paid=paid.groupBy("date").count(), passed=checked)
+    counts = {"paid_visits": "step = 'paid'", "with_lead": "has_lead", "shuffled": "step = 'passed'"}
+    monthly = rows.groupBy(month_label().alias("month")).agg(
+        *(total(F.when(F.expr(condition), F.col("count"))).alias(name) for name, condition in counts.items())
+    )
+    return monthly.withColumn("false_pass_rate", F.expr("try_divide(shuffled - with_lead, paid_visits - with_lead)"))
+
+
 def leads_per_ad(attributed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Paid leads per listing. Summing here keeps a promoted listing from skewing later joins."""
     return attributed.groupBy(*by, "ad_id").agg(*totals("paid_leads"))

@@ -1,16 +1,17 @@
 """Marketplace health: whether a vertical's supply and demand can absorb the traffic it is sent."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, HEALTH_THRESHOLDS, FunnelRules
 from adfunnel.functions.dates import DateRange
-from adfunnel.functions.frames import small_table
+from adfunnel.functions.frames import broadcast_if_small, small_table
 from adfunnel.functions.scalars import nan_to_null, total, totals
 from adfunnel.operators.goals import metric_total
-from adfunnel.operators.listings import live_ads
+from adfunnel.operators.reach import BLOCK_BITS
 from adfunnel.operators.traffic import attribute_verticals, explode_touches, keep_verticals
 from adfunnel.session import materialize
 
@@ -31,51 +32,51 @@ def supply_demand_health(readings: DataFrame, thresholds: Mapping[str, float] =
     return readings.withColumns(flags).withColumn("badge", badge)
 
 
-def _traffic(touches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each vertical's `visitors`, `viewers` and `buyers`, and each category's ad `views`, from one scan."""
-    levels = [["vertical", "client_id"], ["vertical", "category"]]
-    counted = materialize(
-        touches.groupingSets(levels, "vertical", "category", "client_id")
-        .agg(F.sum("adview_count").alias("views"), F.max("lead_count").alias("most_leads"))
-        .groupBy("vertical", "category")
-        .agg(
-            total("views").alias("views"),
-            F.count("client_id").alias("visitors"),
-            F.count(F.when(F.col("views") > 0, F.col("client_id"))).alias("viewers"),
-            F.count(F.when(F.col("most_leads") > 0, F.col("client_id"))).alias("buyers"),
-        )
-    )
-    audience = counted.where(F.isnull("category")).select("vertical", "visitors", "viewers", "buyers")
-    return audience, counted.where(F.isnotnull("category")).select("category", "views")
-
-
-def _supply(live: DataFrame, leads_needed: float) -> DataFrame:
-    """Per category: its live `listings`, those `contacted`, and those `served` by a market with enough leads."""
-    markets = live.groupBy("category", "city_id").agg(
-        F.count("*").alias("listings"), F.count_if(F.col("leads") > 0).alias("contacted"), *totals("leads")
-    )
-    served = F.when(F.col("leads") >= F.col("listings") * leads_needed, F.col("listings"))
-    return markets.groupBy("category").agg(*totals("listings", "contacted"), total(served).alias("served"))
+def _live_days(listing_periods: DataFrame, dates: DateRange) -> DataFrame:
+    """Each listing that was live within `dates`, with a bit for each such day in the words of `live_days`.
 
+    However many spells a listing has, and however they overlap, it is one row before it meets its leads.
+    """
 
-def _listing_shares(categories: DataFrame) -> DataFrame:
-    """The readings that are shares of a vertical's live listings, from its categories' supply and views."""
-    listings, views, vertical = F.col("listings"), F.col("views"), Window.partitionBy("vertical")
-    average_views = F.sum(views).over(vertical) / F.sum(listings).over(vertical)
-    idle = listings - F.col("contacted")
-
-    def share(part: Column) -> Column:
-        return total(part) / F.sum(listings)
-
+    def word(offset: int) -> Column:
+        start, size = F.lit(dates.first + timedelta(days=offset)), min(BLOCK_BITS, dates.days - offset)
+        first = F.greatest(F.datediff("live_from", start), F.lit(0))
+        last = F.least(F.datediff("live_until", start), F.lit(size - 1))
+        from_first, after_last = (F.call_function("shiftleft", F.expr("-1L"), day) for day in (first, last + 1))
+        return F.bit_or(F.when(first <= last, from_first.bitwiseXOR(after_last)).otherwise(0))
+
+    within = F.greatest("live_from", F.lit(dates.first)) <= F.least("live_until", F.lit(dates.last))
+    words = F.array(*map(word, range(0, dates.days, BLOCK_BITS)))
+    return listing_periods.where(F.isnotnull("live_from") & within).groupBy("ad_id").agg(words.alias("live_days"))
+
+
+def _contacts(leads: DataFrame, listings: DataFrame, dates: DateRange) -> DataFrame:
+    """The leads within `dates`, with their listing's vertical and category, and whether they were `served`."""
+    day = F.datediff("date", F.lit(dates.first))
+    was_live = F.bit_get(F.get("live_days", F.floor(day / BLOCK_BITS).cast("int")), day % BLOCK_BITS).eqNullSafe(1)
+    recent = leads.where(dates.covers()).select("date", "client_id", "ad_id")
+    return recent.join(listings, "ad_id").select("vertical", "category", "ad_id", "client_id", was_live.alias("served"))
+
+
+def _supply(listings: DataFrame, contacts: DataFrame, touches: DataFrame) -> DataFrame:
+    """Per vertical: its `live_ads`, their `served_leads`, and how many have such a lead, lack views, or have views."""
+    key = ["vertical", "category"]
+    live = listings.dropna(subset="live_days").groupBy(*key).agg(F.count("*").alias("live_ads"))
+    served = contacts.where("served").groupBy(*key)
+    served = served.agg(F.count("*").alias("served_leads"), F.count_distinct("ad_id").alias("covered_ads"))
+    views = touches.groupBy(*key).agg(total("adview_count").alias("views"))
+    categories = live.join(served, key, "left").join(views, key, "full").fillna(0)
+
+    vertical = Window.partitionBy("vertical")
+    usual = F.try_divide(F.sum("views").over(vertical), F.sum("live_ads").over(vertical))
+    idle, little_seen = F.col("live_ads") - F.col("covered_ads"), F.col("little_seen")
     return (
-        categories.withColumn("well_seen", (views > 0) & (views / listings >= average_views))
+        categories.withColumn("little_seen", F.try_divide("views", "live_ads") < usual)
         .groupBy("vertical")
         .agg(
-            F.sum(listings).alias("live_listings"),
-            share(F.col("contacted")).alias("ad_coverage"),
-            share(F.col("served")).alias("demand_balance"),
-            share(F.when(F.col("well_seen"), idle)).alias("conversion_issue_rate"),
-            share(F.when(~F.col("well_seen"), idle)).alias("demand_issue_rate"),
+            *totals("live_ads", "served_leads", "covered_ads"),
+            total(F.when(little_seen, idle)).alias("unseen_ads"),
+            total(F.when(~little_seen, idle)).alias("unconverted_ads"),
         )
     )
 
@@ -88,34 +89,43 @@ def measure_readings(
     listing_periods: DataFrame,
     dates: DateRange,
     rules: FunnelRules = FUNNEL,
-    leads_needed: float = 1.0,
 ) -> DataFrame:
-    """Compute each vertical's six readings over `dates`, from human traffic of all channels.
+    """Each vertical's `live_ads`, its `buyers` and its six readings over `dates`.
 
-    A listing is live if it had a spell on the site within `dates` or got a lead. A market is a category
-    in a city.
+    A listing is live if one of its spells reaches into `dates`. A lead belongs to its listing's vertical, and is served
+    if the listing was live that very day. Buyers are the known clients who sent a lead.
 
-    - `ad_coverage`: live listings that got a lead, as a share of all live listings.
-    - `buyer_coverage`: visitors who found an ad to view, as a share of all visitors.
-    - `demand_balance`: the share of live listings in markets that reach `leads_needed` per listing.
-    - `supply_balance`: live listings per visitor who sent a lead.
-    - `conversion_issue_rate`: the share of live listings that got no lead although their category has at
-      least the vertical's average views per listing. Better listings help these, more traffic doesn't.
-    - `demand_issue_rate`: the share that got no lead in a category with fewer views than that.
+    - `ad_coverage`, `buyer_coverage`: the shares of live listings and of buyers that had a served lead.
+    - `demand_balance`: served leads per live listing.
+    - `supply_balance`: live listings per buyer.
+    - `demand_issue_rate`: the share of live listings without a served lead in a category that gets fewer views per live
+      listing than its vertical, from human traffic of all channels. More traffic would help these.
+    - `conversion_issue_rate`: the share without one in any other category. These need better listings instead.
 
-    `ad_coverage` and the two issue rates add up to 1.
+    `ad_coverage` and the two issue rates add up to 1. A reading with nothing to divide by is null.
     """
     categories = keep_verticals(categories, rules.verticals)
+    placed = ads.select("ad_id", "category").join(broadcast_if_small(categories), "category")
+    listings = materialize(placed.join(_live_days(listing_periods, dates), "ad_id", "left"))
+    contacts = materialize(_contacts(leads, listings, dates))
     humans = visits.where(dates.covers() & ~F.col("is_bot").eqNullSafe(True))
-    audience, views = _traffic(attribute_verticals(explode_touches(humans), categories))
-    supply = _supply(live_ads(ads, listing_periods, leads, dates), leads_needed)
-    shares = _listing_shares(supply.join(categories, "category").join(views, "category", "left").fillna({"views": 0}))
-    periods = [(name, dates.last.isoformat()) for name in rules.verticals]
-    return (
-        small_table(ads.sparkSession, periods, "vertical string, period string")
-        .join(shares, "vertical", "left")
-        .join(audience, "vertical", "left")
-        .withColumn("buyer_coverage", F.try_divide("viewers", "visitors"))
-        .withColumn("supply_balance", F.try_divide("live_listings", "buyers"))
-        .select("vertical", "period", *READINGS)
+    supply = _supply(listings, contacts, attribute_verticals(explode_touches(humans), categories))
+    demand = (
+        contacts.dropna(subset="client_id")
+        .groupBy("vertical", "client_id")
+        .agg(F.bool_or("served").alias("served"))
+        .groupBy("vertical")
+        .agg(F.count("*").alias("buyers"), F.count_if("served").alias("served_buyers"))
     )
+    ratios = {
+        "ad_coverage": ("covered_ads", "live_ads"),
+        "buyer_coverage": ("served_buyers", "buyers"),
+        "demand_balance": ("served_leads", "live_ads"),
+        "supply_balance": ("live_ads", "buyers"),
+        "conversion_issue_rate": ("unconverted_ads", "live_ads"),
+        "demand_issue_rate": ("unseen_ads", "live_ads"),
+    }
+    verticals = small_table(ads.sparkSession, zip(rules.verticals), "vertical string")
+    counts = verticals.join(supply, "vertical", "left").join(demand, "vertical", "left").fillna(0)
+    readings = (F.try_divide(*parts).alias(name) for name, parts in ratios.items())
+    return counts.select("vertical", "live_ads", "buyers", *readings)

@@ -117,7 +117,11 @@ def count_grains(
         .withColumn("by_campaign", one_row_each({grain.by_campaign for grain in grains}))
         .withColumn("campaign", F.when(F.col("by_campaign"), F.col("campaign")))
     )
-    counted = materialize(count_groups(levels, groups, [*CELL, "campaign"], measures))
+    return split_by_grain(materialize(count_groups(levels, groups, [*CELL, "campaign"], measures)), grains)
+
+
+def split_by_grain(counted: DataFrame, grains: Sequence[Grain]) -> dict[Grain, DataFrame]:
+    """Each grain's own rows and columns, of rows that have the number of their `grain` and a `period_start`."""
 
     def rows_of(number: int, grain: Grain) -> DataFrame:
         rows = grain.timeframe.label_periods(counted.where(F.col("grain") == number).drop("grain"))

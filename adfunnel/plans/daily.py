@@ -4,7 +4,7 @@ import logging
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, FunnelRules
@@ -20,6 +20,7 @@ from adfunnel.plans.datasets import count_datasets, read_reported_touches, repor
 from adfunnel.plans.outcome import Outcome
 from adfunnel.plans.tables import DAILY_SPEND, DAILY_SUMMARY
 from adfunnel.session import run_concurrently
+from adfunnel.sources.arrivals import index_arrivals
 from adfunnel.sources.day_table import TARGET_FILE_BYTES
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
@@ -95,17 +96,23 @@ def append_days(sources: Sources, store: Store, as_of: date, rules: FunnelRules
 def merge_late_days(sources: Sources, store: Store, as_of: date, rules: FunnelRules = FUNNEL) -> Outcome:
     """Restate the days that got paid visits since the last merge; on the first merge that is all of them.
 
-    Distinct users can't be patched, so each such day is counted again in full. Finding the days reads
-    only the newly arrived rows, without their touches.
+    Distinct users can't be patched, so each such day is counted again in full. The store's index of the visits' files
+    tells which days had any arrival, so no other day's files are opened. Of those only the new rows are looked at.
     """
     progress = store.progress(DAILY)
-    arrivals = date_range(paid_traffic(sources.visits(), rules.channels), rules.history_start, as_of)
-    if "merged_loads_through" in progress:
+
+    def is_new(arrival: str) -> Column:
+        if "merged_loads_through" not in progress:
+            return F.lit(True)
         # Rows dated after the last merge's horizon were out of its reach, whenever they arrived.
-        arrivals = arrivals.where(
-            (F.col("loaded_at") > datetime.fromisoformat(progress["merged_loads_through"]))
-            | (F.col("date") > date.fromisoformat(progress["merged_dates_through"]))
-        )
+        out_of_reach = F.col("date") > date.fromisoformat(progress["merged_dates_through"])
+        return out_of_reach | (F.col(arrival) > datetime.fromisoformat(progress["merged_loads_through"]))
+
+    paid = date_range(paid_traffic(sources.visits(), rules.channels), rules.history_start, as_of)
+    arrivals = paid.where(is_new("loaded_at"))
+    if sources.is_plain_files("visits"):
+        touched = index_arrivals(sources, store, "visits").where(is_new("newest")).agg(F.collect_set("date"))
+        arrivals = arrivals.where(F.col("date").isin(touched.first()[0]))
     late_days, newest = arrivals.agg(F.collect_set("date"), F.max(F.unix_micros("loaded_at"))).first()
     if not late_days:
         return Outcome(SKIPPED, "no visits have arrived since the last merge")

@@ -14,7 +14,9 @@ from adfunnel.operators.periods import Timeframe
 from adfunnel.operators.reach import Grain, count_grains
 from adfunnel.operators.spend import spend_per_timeframe
 from adfunnel.operators.traffic import attributed_touches, keep_verticals, reported_touches
+from adfunnel.plans.incremental import count_incrementally
 from adfunnel.session import run_concurrently
+from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
 
 
@@ -47,15 +49,21 @@ def count_datasets(
     spend: Sequence[Timeframe] = (),
     rules: FunnelRules = FUNNEL,
     measures: Sequence[str] = MEASURES,
+    bitmaps: Store | None = None,
 ) -> dict[Timeframe, Dataset]:
     """Compute and materialize each part for the timeframes named, with one scan of the visits and one of the spend.
 
-    The counts still cover every vertical and have no zero cells, which is what the gates look at.
+    The counts still cover every vertical and have no zero cells, which is what the gates look at. Given a store
+    for daily client `bitmaps`, they are the same, but only the days of visits that it lacks are read.
     """
     grains = [Grain(timeframe) for timeframe in summaries] + [Grain(timeframe, True) for timeframe in campaigns]
-    touches = attributed_touches(sources.visits(touch_fields(measures)), sources.read("categories"), rules)
+    if bitmaps is None:
+        touches = attributed_touches(sources.visits(touch_fields(measures)), sources.read("categories"), rules)
+        count = partial(count_grains, touches, grains, measures)
+    else:
+        count = partial(count_incrementally, sources, bitmaps, grains, measures, rules)
     sum_spend = partial(spend_per_timeframe, sources.read("spend"), spend) if spend else dict
-    funnels, costs = run_concurrently(sources.spark, [partial(count_grains, touches, grains, measures), sum_spend])
+    funnels, costs = run_concurrently(sources.spark, [count, sum_spend])
 
     def dataset(timeframe: Timeframe) -> Dataset:
         by_campaign = funnels.get(Grain(timeframe, True))
@@ -69,10 +77,14 @@ def count_datasets(
 
 
 def count_dataset(
-    sources: Sources, timeframe: Timeframe, rules: FunnelRules = FUNNEL, measures: Sequence[str] = MEASURES
+    sources: Sources,
+    timeframe: Timeframe,
+    rules: FunnelRules = FUNNEL,
+    measures: Sequence[str] = MEASURES,
+    bitmaps: Store | None = None,
 ) -> Dataset:
     """All three parts of one timeframe's dataset."""
-    return count_datasets(sources, [timeframe], [timeframe], [timeframe], rules, measures)[timeframe]
+    return count_datasets(sources, [timeframe], [timeframe], [timeframe], rules, measures, bitmaps)[timeframe]
 
 
 def reported(counted: Dataset, timeframe: Timeframe, rules: FunnelRules = FUNNEL) -> Dataset:

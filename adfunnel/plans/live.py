@@ -74,7 +74,12 @@ def refresh_live(
     rules: FunnelRules = FUNNEL,
     minimums: Mapping[str, int] = MINIMUM_ROWS[LIVE],
     recount_saves: bool = False,
+    incremental: bool = False,
 ) -> Outcome:
-    """Recompute the rolling window and replace the stored dataset, unless the result is thin."""
-    counted = count_dataset(sources, rolling_timeframe(as_of, rules), rules, live_measures(recount_saves))
+    """Recompute the rolling window and replace the stored dataset, unless the result is thin.
+
+    An `incremental` run keeps daily client bitmaps in the store, and reads only new and restated days of visits.
+    """
+    window, bitmaps = rolling_timeframe(as_of, rules), store if incremental else None
+    counted = count_dataset(sources, window, rules, live_measures(recount_saves), bitmaps)
     return commit_live(store, counted, as_of, rules, minimums)

@@ -80,6 +80,7 @@ def refresh_all(
     minimums: Mapping[str, Mapping[str, int]] = MINIMUM_ROWS,
     recount_saves: bool = False,
     generated_at: datetime | None = None,
+    incremental: bool = False,
 ) -> list[StageReport]:
     """Refresh the live, monthly, daily and segment datasets, and publish their JSON documents.
 
@@ -89,13 +90,15 @@ def refresh_all(
 
     A store that holds documents but no tables is taken over, with its saves and history. The documents are
     stamped `generated_at`, by default the time at which the run starts.
+
+    An `incremental` run keeps daily client bitmaps in the store, and reads only new and restated days of visits.
     """
     generated_at, kinds = generated_at or datetime.now(UTC), (LIVE, MONTHLY, DAILY, SEGMENT)
     sources.verify(WAREHOUSE_SCHEMAS)
     refusals = dict(zip(kinds, run_concurrently(store.spark, [partial(_adopted, store, kind) for kind in kinds])))
     window, months, days = rolling_timeframe(as_of, rules), open_months(as_of, rules), pending_days(store, as_of, rules)
-    timeframes = [window, months, days]
-    counted = count_datasets(sources, timeframes, [window, months], timeframes, rules, live_measures(recount_saves))
+    timeframes, measures, bitmaps = [window, months, days], live_measures(recount_saves), store if incremental else None
+    counted = count_datasets(sources, timeframes, [window, months], timeframes, rules, measures, bitmaps)
     stages = {
         LIVE: partial(commit_live, store, counted[window], as_of, rules, minimums[LIVE]),
         MONTHLY: partial(commit_month, store, counted[months], as_of, rules, minimums[MONTHLY]),

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from adfunnel.config import FUNNEL, PROPERTY, run_instant
 from adfunnel.documents import importing
 from adfunnel.documents.layout import DAILY, LIVE, MONTHLY, SEGMENT
+from adfunnel.functions.dates import utc_date
 from adfunnel.functions.frames import small_table, stack, union_all
 from adfunnel.functions.scalars import lookup
 from adfunnel.operators.quality import SKIPPED
-from adfunnel.plans import archive, daily, landing, live, monthly, other_segments, refresh, segments
+from adfunnel.plans import archive, daily, datasets, landing, live, monthly, other_segments, refresh, segments
 from adfunnel.plans.estimated_segments import refresh_estimated_segments
+from adfunnel.plans.incremental import update_bitmaps
 from adfunnel.plans.tables import MONTHLY_HISTORY, SEGMENTS
 from adfunnel.queries import REPORT_DATE
 from adfunnel.session import materialize, materialize_measuring, run_concurrently
+from adfunnel.sources.arrivals import index_arrivals
 from adfunnel.sources.day_table import TARGET_FILE_BYTES
+from adfunnel.sources.schemas import FACTS
 from adfunnel.sources.store import Store, Table
 from adfunnel.sources.warehouse import Sources
 
@@ -125,6 +129,17 @@ def refresh_live(spark: SparkSession, location: str, as_of: date = REPORT_DATE)
     return live.read_live(store).stacked().withColumn("status", F.lit(outcome.status))
 
 
+def incremental_rolling_funnel(
+    spark: SparkSession, location: str, first_run: date = date(2026, 8, 15), as_of: date = REPORT_DATE
+) -> DataFrame:
+    """The rolling cells and campaigns, savers included, from daily client bitmaps that an earlier run has begun."""
+    sources, store, measures = Sources(spark, location), Store.scratch(spark), live.live_measures(recount_saves=True)
+    update_bitmaps(sources.as_loaded_by(run_instant(first_run)), store, datasets.rolling_timeframe(first_run).dates)
+    window = datasets.rolling_timeframe(as_of)
+    counted = datasets.count_datasets(sources, [window], [window], measures=measures, bitmaps=store)[window]
+    return datasets.reported(counted, window).stacked()
+
+
 def refresh_month(spark: SparkSession, location: str, run_dates: Sequence[date] = MONTHLY_RUNS) -> DataFrame:
     """Extend the newest archived monthly history with runs that each see only what had arrived by then."""
     sources = Sources(spark, location)
@@ -222,6 +237,14 @@ def merge_late_days(
     return daily.restatements(before, daily.read_daily(store).summary)
 
 
+def arrival_index(spark: SparkSession, location: str) -> DataFrame:
+    """Index the event tables' files. Per table and date: the UTC day of its last arrival, and how late that was."""
+    sources, store = Sources(spark, location), Store.scratch(spark)
+    entries = union_all(index_arrivals(sources, store, name) for name in FACTS).dropna(subset="date")
+    days = entries.groupBy("source", "date").agg(utc_date(F.max("newest")).alias("last_arrival"))
+    return days.withColumn("days_to_settle", F.datediff("last_arrival", "date"))
+
+
 def refresh_segments(spark: SparkSession, location: str) -> DataFrame:
     """Run the weekly property refresh twice; the second run finds its week stored and skips."""
     sources, store = Sources(spark, location), Store.scratch(spark)

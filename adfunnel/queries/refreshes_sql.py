@@ -41,6 +41,22 @@ SELECT *, 'failed' AS status FROM ({PREVIOUS_LIVE}) WHERE NOT (SELECT passed FRO
 UNION ALL BY NAME SELECT *, 'written' AS status FROM fresh WHERE (SELECT passed FROM gate)
 """
 
+_WITH_SAVES = f"{funnels.FUNNEL}, count(DISTINCT client_id) FILTER (save_count > 0) AS save_users"
+RECOUNTED_WINDOW = f"""
+WITH recent AS (FROM {funnels.TOUCHES} WHERE {funnels.IN_WINDOW})
+SELECT 'summary' AS section, vertical, channel, NULL::VARCHAR AS campaign, {_WITH_SAVES}
+FROM {funnels.CELLS} LEFT JOIN recent USING (vertical, channel) GROUP BY ALL
+UNION ALL SELECT 'campaign', vertical, channel, campaign, {_WITH_SAVES} FROM recent GROUP BY ALL HAVING users >= 100
+"""
+
+LAST_ARRIVALS = """
+SELECT source, date, make_timestamp(max(epoch_us(loaded_at)))::DATE AS last_arrival,
+       (last_arrival - date)::INT AS days_to_settle
+FROM (SELECT 'visits' AS source, date, loaded_at FROM visits
+      UNION ALL SELECT 'leads', date, loaded_at FROM leads UNION ALL SELECT 'spend', date, loaded_at FROM spend)
+GROUP BY source, date
+"""
+
 
 def _monthly_store_sql(recomputed: str) -> str:
     """Defines `passing` and `store`, after the months of the source rows that meet `recomputed` were redone."""

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from adfunnel.config import FUNNEL
 from adfunnel.functions.dates import DateRange
 from adfunnel.functions.frames import repeat_rows
-from adfunnel.operators import attribution, demand, health, listings
+from adfunnel.operators import attribution, demand, listings
+from adfunnel.plans.market_health import refresh_health
 from adfunnel.plans.segments import leads_by_segment, week_rows, weekly_ad_leads
+from adfunnel.plans.visit_buckets import attribute_history
 from adfunnel.queries import REPORT_DATE
+from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
 
 
@@ -81,11 +84,19 @@ def lead_attribution_losses(spark: SparkSession, location: str) -> DataFrame:
     return attribution.lead_outcomes(sources.read("leads"), sources.visits(), sources.read("ads"))
 
 
-def supply_demand_metrics(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The six marketplace readings, measured over the rolling window.
+def bucketed_lead_attribution(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Land visits and leads in buckets by visit, and attribute each day's paid leads to campaigns and listings."""
+    return attribute_history(Sources(spark, location), Store.scratch(spark), DateRange(FUNNEL.history_start, as_of))
 
-    They get no badge, because the thresholds were set for the hand-kept readings, whose formulas are unknown.
-    """
+
+def visit_filter_pass_rates(spark: SparkSession, location: str) -> DataFrame:
+    """How many paid visits lead attribution has to shuffle each month, against how many really have a lead."""
     sources = Sources(spark, location)
-    tables = sources.read("ads"), sources.visits(), *map(sources.read, ("leads", "categories", "listing_periods"))
-    return health.measure_readings(*tables, DateRange.rolling(as_of, FUNNEL.window_days))
+    return attribution.filter_pass_rates(sources.read("leads"), sources.visits())
+
+
+def supply_demand_metrics(
+    spark: SparkSession, location: str, as_of: date = REPORT_DATE, window_days: int = FUNNEL.window_days
+) -> DataFrame:
+    """Each vertical's live listings, buyers and six marketplace readings, measured over the rolling window."""
+    return refresh_health(Sources(spark, location), Store.scratch(spark), as_of, window_days)

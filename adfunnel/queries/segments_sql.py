@@ -1,6 +1,6 @@
 """The segment reports as plain DuckDB SQL, with no regard for cost."""
 
-from adfunnel.queries.funnels_sql import IS_PAID
+from adfunnel.queries.funnels_sql import CALENDAR, IN_HISTORY, IN_WINDOW, IS_PAID, VERTICALS
 
 LATEST_WEEK = "(SELECT max(week_ending) FROM effectiveness)"
 WEEK_ROWS = f"(SELECT * FROM effectiveness WHERE week_ending = {LATEST_WEEK})"
@@ -127,3 +127,51 @@ WITH judged AS (
 SELECT month, outcome, count(*) AS lead_rows, count(*) / sum(count(*)) OVER (PARTITION BY month) AS month_share
 FROM judged GROUP BY month, outcome
 """
+
+CAMPAIGN_AD_LEADS = f"""
+SELECT date, campaign, ad_id, count(*) AS paid_leads FROM {LEAD_VISIT_PAIRS} WHERE {IN_HISTORY} GROUP BY ALL
+"""
+
+# Without the visits that the filter passes by chance, which no table states.
+PAID_VISITS_WITH_LEADS = f"""
+SELECT strftime(date, '%Y-%m') AS month, count(*) AS paid_visits, count(has_lead) AS with_lead
+FROM visits LEFT JOIN (
+    SELECT DISTINCT date, client_id, visit_id, true AS has_lead FROM leads WHERE category BETWEEN 1000 AND 1050
+) USING (date, client_id, visit_id)
+WHERE {IS_PAID} GROUP BY ALL
+"""
+
+MEASURED_READINGS = f"""
+WITH placed AS (SELECT ad_id, category, vertical FROM ads JOIN categories USING (category)),
+live_days AS (
+    SELECT DISTINCT ad_id, date, true AS served FROM listing_periods, {CALENDAR}
+    WHERE {IN_WINDOW} AND date BETWEEN live_from AND coalesce(live_until, date)
+), contacts AS (
+    SELECT vertical, ad_id, client_id, served
+    FROM leads JOIN placed USING (ad_id) LEFT JOIN live_days USING (ad_id, date) WHERE {IN_WINDOW}
+), live AS (
+    SELECT *, (SELECT count(served) FROM contacts WHERE contacts.ad_id = placed.ad_id) AS leads
+    FROM placed SEMI JOIN live_days USING (ad_id)
+), viewed AS (
+    SELECT vertical, category, touch.adview_count AS views
+    FROM (SELECT unnest(touches) AS touch FROM visits WHERE {IN_WINDOW} AND is_bot IS NOT TRUE)
+    JOIN categories ON category = try_cast(trim(touch.category_id) AS BIGINT)
+    WHERE regexp_full_match(touch.category_id, ' *[+-]?[0-9]+ *')
+), judged AS (
+    SELECT *, (SELECT coalesce(sum(views), 0) FROM viewed WHERE viewed.category = live.category)
+                  / count(*) OVER (PARTITION BY category)
+            < (SELECT coalesce(sum(views), 0) FROM viewed WHERE viewed.vertical = live.vertical)
+                  / count(*) OVER (PARTITION BY vertical) AS little_seen
+    FROM live
+), demand AS (
+    SELECT vertical, count(DISTINCT client_id) AS buyers, count(DISTINCT client_id) FILTER (served) AS served_buyers
+    FROM {VERTICALS} LEFT JOIN contacts USING (vertical) GROUP BY vertical
+)
+SELECT vertical, count(ad_id) AS live_ads, buyers,
+       count(*) FILTER (leads > 0) / nullif(live_ads, 0) AS ad_coverage,
+       served_buyers / nullif(buyers, 0) AS buyer_coverage,
+       sum(leads) / nullif(live_ads, 0) AS demand_balance, live_ads / nullif(buyers, 0) AS supply_balance,
+       count(*) FILTER (leads = 0 AND NOT little_seen) / nullif(live_ads, 0) AS conversion_issue_rate,
+       count(*) FILTER (leads = 0 AND little_seen) / nullif(live_ads, 0) AS demand_issue_rate
+FROM demand LEFT JOIN judged USING (vertical) GROUP BY vertical, buyers, served_buyers
+"""

@@ -77,6 +77,20 @@ class Sources:
         """The visits, reading only the named fields of their touches from files."""
         return self.read("visits", visits_schema(touch_fields))
 
+    def is_plain_files(self, name: str) -> bool:
+        """Whether a table is exactly what its files hold, so that their listing shows every change."""
+        return self.format != CATALOG and name not in self.overrides and not self.event_filters and not self.streaming
+
+    def scan_files(self, name: str) -> DataFrame:
+        """The files of a table under the source's own column names, with the file metadata within reach."""
+        stored = self._under_source_names(name, StructType.fromDDL(SCHEMAS[name]))
+        return self.spark.read.load(self.path(name), self.format, stored)
+
+    def declared(self, name: str, *columns: str) -> list[Column]:
+        """Columns of `scan_files` under their declared names."""
+        theirs = self._source_names(name)
+        return [F.col(f"`{theirs.get(column, column)}`").alias(column) for column in columns]
+
     def verify(self, names: Iterable[str]) -> None:
         """Raise `SchemaMismatch` naming every declared column that is missing or wrongly typed.
 
@@ -99,8 +113,11 @@ class Sources:
             return rows
         return rows.select(*(f"`{column}`" for column in stored.names)).toDF(*declared.names)
 
+    def _source_names(self, name: str) -> dict[str, str]:
+        return {ours: source for source, ours in self.columns.get(name, {}).items()}
+
     def _under_source_names(self, name: str, declared: StructType) -> StructType:
-        theirs = {ours: source for source, ours in self.columns.get(name, {}).items()}
+        theirs = self._source_names(name)
         return StructType([StructField(theirs.get(f.name, f.name), f.dataType) for f in declared])
 
     def _mismatches(self, name: str) -> list[str]:

@@ -69,6 +69,8 @@ STATEMENTS = {
     segments.campaign_segment_leads: segments_sql.CAMPAIGN_SEGMENT_LEADS,
     segments.paid_share_history: segments_sql.PAID_SHARE_HISTORY,
     segments.lead_attribution_losses: segments_sql.LEAD_ATTRIBUTION_LOSSES,
+    segments.bucketed_lead_attribution: segments_sql.CAMPAIGN_AD_LEADS,
+    segments.supply_demand_metrics: segments_sql.MEASURED_READINGS,
     audits.classify_networks: audits_sql.CLASSIFY_NETWORKS,
     audits.network_rule_change: audits_sql.NETWORK_RULE_CHANGE,
     audits.check_row_counts: audits_sql.CHECK_ROW_COUNTS,
@@ -94,8 +96,11 @@ STATEMENTS = {
     refreshes.append_days: refreshes_sql.APPENDED_DAYS,
     refreshes.resume_daily_history: refreshes_sql.RESUMED_DAYS,
     refreshes.merge_late_days: refreshes_sql.MERGED_DAYS,
+    refreshes.incremental_rolling_funnel: refreshes_sql.RECOUNTED_WINDOW,
+    refreshes.arrival_index: refreshes_sql.LAST_ARRIVALS,
     refreshes.refresh_segments: segments_sql.SEGMENT_DEMAND,
     streams.stream_daily_funnel: streams_sql.CLOSED_DAY_FUNNEL,
+    streams.stream_late_visits: streams_sql.MISSED_BY_CLOSED_DAYS,
     streams.stream_monthly_campaigns: streams_sql.RUNNING_MONTHLY_CAMPAIGNS,
     streams.stream_daily_spend: funnels_sql.DAILY_SPEND,
     streams.stream_lead_attribution: streams_sql.TIMELY_PAID_LEADS,

@@ -1,12 +1,12 @@
 import unicodedata
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
-from adfunnel.functions.dates import DateRange
 from adfunnel.functions.frames import small_table
 from adfunnel.operators import attribution, demand, health, listings
 from adfunnel.plans.estimated_segments import refresh_estimated_segments
+from adfunnel.plans.market_health import MEASURED_HEALTH, refresh_health
 from adfunnel.plans.segments import leads_by_segment, weekly_ad_leads
 from adfunnel.plans.tables import SEGMENTS
 from adfunnel.queries.segments import supply_demand_metrics
@@ -111,20 +111,22 @@ def test_paid_share_bands_include_their_lower_bounds(spark):
     assert mapping_of(demand.band_paid_share(shares), "paid_share", "band") == expected
 
 
-def test_measured_readings_on_a_tiny_market(spark):
+@pytest.mark.parametrize("window_days", [30, 100])
+def test_measured_readings_on_a_tiny_market(spark, store, window_days):
     sources = sources_of(
         spark,
         ads=[ad(1, year=2022), ad(2, year=2026), ad(3, year=2022), *(ad(n, year=2026, category=1020) for n in (4, 5))],
         visits=[visit("a", touch(adviews=9, leads=1), channel="Direct"), visit("b"), visit("bot", bot=True)],
-        leads=[lead("a"), lead("a")],
-        listing_periods=[(2, WEEK, None), (3, date(2022, 6, 1), date(2026, 7, 22)), (3, AS_OF, WEEK)]
+        leads=[lead("a"), lead("too early", 2), *[lead("b", 2, day=AS_OF)] * 2, lead(None, 2, day=WEEK)],
+        listing_periods=[(2, WEEK, None), (3, date(2022, 6, 1), AS_OF - timedelta(window_days + 1)), (3, AS_OF, WEEK)]
         + [(4, WEEK, WEEK), (4, WEEK, AS_OF), (5, date(2026, 6, 1), date(2026, 7, 23))],
     )
-    tables = [sources.read(name) for name in ("ads", "visits", "leads", "categories", "listing_periods")]
-    readings = health.measure_readings(*tables, DateRange.rolling(AS_OF, 30))
-    by_vertical = {row[0]: row[1:] for row in rows_of(readings, "vertical", *health.READINGS)}
-    assert by_vertical["pty"] == (0.25, 0.5, 0.5, 4.0, 0.25, 0.5)
-    assert by_vertical["veh"] == (None,) * 6
+    readings = refresh_health(sources, store, AS_OF, window_days)
+    by_vertical = {row[0]: row[1:] for row in rows_of(readings)}
+    assert by_vertical["pty"] == (3, 3, 1 / 3, 1 / 3, 1.0, 1.0, 0.0, 2 / 3)
+    assert by_vertical["veh"] == (0, 0, *[None] * 6)
+    sheet = health.readings_by_period(store.read(MEASURED_HEALTH).where("sheet = 'health' AND period = '2026-08-22'"))
+    assert rows_of(sheet, "vertical", *health.READINGS) == rows_of(readings, "vertical", *health.READINGS)
 
 
 def test_every_live_listing_is_covered_or_has_one_issue(spark, data_dir):
