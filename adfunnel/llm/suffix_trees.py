@@ -13,7 +13,7 @@ import math
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -115,7 +115,8 @@ def _range_loads(texts: DataFrame, plan: Plan, depth: int, group_bytes: int) ->
 def _measure(batches: Iterator[pa.RecordBatch], plan: Broadcast, depth: int) -> Iterator[pa.RecordBatch]:
     for text, starts in _suffixes(batches, depth):
         groups, _, hashes = text.route(starts, plan.value)
-        unplaced = groups == _EXTENDED
+        # The suffixes that end with an extended prefix are all one leaf, so extending it again wouldn't divide them.
+        unplaced = (groups == _EXTENDED) & (text.lengths[starts] > len(plan.value))
         ranges, codes = _distinct(_top_bits(hashes[unplaced], RANGE_BITS))
         yield pa.record_batch({"range": ranges, "bytes": _sums(codes, text.memory(starts[unplaced]), len(ranges))})
 
@@ -132,13 +133,12 @@ def _leaf_blocks(batches: Iterator[pa.RecordBatch], plan: Broadcast, depth: int)
         heads, cuts = order[firsts], np.append(firsts, len(order))
 
         lengths = text.lengths[starts[order]]
-        words = text.vocabulary.take(text.ids[_covered(starts[order], lengths)])
-        _, word_offsets, word_bytes = words.buffers()
+        word_bytes, word_offsets = _buffers(text.vocabulary.take(text.ids[_covered(starts[order], lengths)]))
         columns = {
             "lang": text.langs.take(text.lang_ids[starts[heads]]),
             "prefix_words": prefix_words[heads],
             "group": groups[heads],
-            "words": binary_array(word_bytes, np.frombuffer(word_offsets, np.int64)[offsets_of(lengths)[cuts]]),
+            "words": binary_array(word_bytes, word_offsets[offsets_of(lengths)[cuts]]),
             "lengths": binary_array(lengths, cuts),
             "counts": binary_array(counts[order].astype("<i4"), 4 * cuts),
         }
@@ -173,18 +173,24 @@ class _Text:
             bytes_before=offsets_of(ends + 1 - starts),
         )
 
+    @cached_property
+    def word_hashes(self) -> np.ndarray:
+        data, offsets = _buffers(self.vocabulary)
+        return TextBytes(data.to_pybytes(), offsets).hashes(offsets[:-1], offsets[1:])
+
     def memory(self, starts: np.ndarray) -> np.ndarray:
         """What each of these suffixes needs in its subtree, if no other is equal to it."""
         return self.bytes_before[starts + self.lengths[starts]] - self.bytes_before[starts] + LEAF_BYTES
 
     def route(self, starts: np.ndarray, plan: Plan) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each suffix's group, with the length and hash of the prefix that decides it, or that is next to be tried."""
-        word_hashes, hashes = _hashes(self.vocabulary), _hashes(self.langs)[self.lang_ids[starts]]
+        names = TextBytes.of(self.langs)
+        hashes = names.hashes(names.offsets[:-1], names.offsets[1:])[self.lang_ids[starts]]
         groups, prefix_words = np.full(len(starts), _EXTENDED, np.int32), np.zeros(len(starts), np.int32)
         for place in range(len(plan) + 1):
             unplaced = np.flatnonzero(groups == _EXTENDED)
             at = starts[unplaced]
-            next_words = word_hashes[self.ids.take(at + place, mode="clip")] * (self.lengths[at] > place)
+            next_words = self.word_hashes[self.ids.take(at + place, mode="clip")] * (self.lengths[at] > place)
             hashes[unplaced], prefix_words[unplaced] = extend_hash(hashes[unplaced], next_words), place + 1
             if place < len(plan):
                 groups[unplaced] = plan[place][_top_bits(hashes[unplaced], len(plan[place]).bit_length() - 1)]
@@ -261,10 +267,13 @@ def _equal_runs(
     ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, roots: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """One sample of each class of runs that have the same root and ids, and the class of every run."""
-    codes = roots
+    codes, bits = roots.astype(np.int64), (int(ids.max()) + 1).bit_length()
     for place in range(lengths.max()):
-        next_ids = (ids.take(starts + place, mode="clip") + 1) * (lengths > place)
-        _, codes = _distinct(codes.astype(np.int64) << 32 | next_ids)
+        # Ids are packed into one number, which is made small again only when the next wouldn't fit.
+        if int(codes.max()).bit_length() + bits > 63:
+            codes = _distinct(codes)[1].astype(np.int64)
+        codes = codes << bits | (ids.take(starts + place, mode="clip") + 1) * (lengths > place)
+    _, codes = _distinct(codes)
     samples = np.empty(codes.max() + 1, np.int64)
     samples[codes] = np.arange(len(codes))
     return samples, codes
@@ -286,9 +295,9 @@ def _covered(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts, lengths) + places_within(lengths)
 
 
-def _hashes(values: pa.Array) -> np.ndarray:
-    buffer = TextBytes.of(values)
-    return buffer.hashes(buffer.offsets[:-1], buffer.offsets[1:])
+def _buffers(words: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    _, offsets, data = words.buffers()
+    return data, np.frombuffer(offsets, np.int64, len(words) + 1)
 
 
 def _top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:

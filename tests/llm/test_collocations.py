@@ -112,8 +112,8 @@ def test_no_group_of_suffixes_exceeds_the_budget(spark):
     starts = np.arange(len(text.ids))
     groups, prefix_words, _ = text.route(starts, plan)
     loads = Counter()
-    for group, words, memory in zip(groups, prefix_words, text.memory(starts)):
-        loads[words, group] += memory
+    for group, words, length, memory in zip(groups, prefix_words, text.lengths, text.memory(starts)):
+        loads[words, group] += memory if length >= words else 0
     assert len(plan) == 4 and groups.min() >= 0
     assert max(load for (words, _), load in loads.items() if words < 4) <= budget
     assert len(loads) < 3 * loads.total() / budget
