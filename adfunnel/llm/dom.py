@@ -1,10 +1,12 @@
-"""A page as a tree of its block elements, with its runs of text as leaves. Broken markup is mended as it comes."""
+"""A page as a tree of its blocks and named inline elements, with texts as leaves. Broken markup is mended."""
 
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+BLOCK_SEPARATOR = "\n\n"
+
 # HTML elements by the part they play in the tree. Any other element is a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rp rt ruby s samp "
@@ -32,7 +34,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass
 class Node:
-    """An element, or a run of text if it has `text`. `names` are the words of its class, id and role."""
+    """An element with the words of its class and role as `names`, or a `text` with the `gap` that comes before it."""
 
     tag: str
     parent: int
@@ -41,6 +43,12 @@ class Node:
     text: str = ""
     chars: int = 0
     link_chars: int = 0
+    gap: str = BLOCK_SEPARATOR
+    id_words: list[str] = field(default_factory=list)
+
+    @property
+    def begins_block(self) -> bool:
+        return self.gap == BLOCK_SEPARATOR
 
 
 def parse(html: str) -> list[Node]:
@@ -61,6 +69,22 @@ def parse(html: str) -> list[Node]:
     return builder.nodes
 
 
+def joined(tree: list[Node], kept: list[bool]) -> str:
+    """The kept texts in page order, with the widest of the gaps that lie between each two."""
+    parts, gap = [], ""
+    for node, is_kept in zip(tree, kept):
+        if node.text:
+            gap = max(gap, node.gap, key=len)
+            if is_kept:
+                parts += gap, node.text
+                gap = ""
+    return "".join(parts[1:])
+
+
+def _words(*names: str | None) -> list[str]:
+    return [word.lower() for name in names if name for word in _NAME_WORD.findall(name)]
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -69,7 +93,7 @@ class _TreeBuilder(HTMLParser):
         self.open_depths = defaultdict(lambda: [0])
         self.unseen_from = 0
         self.in_link = False
-        self.pieces, self.link_chars = [], 0
+        self.pieces, self.link_chars, self.gap = [], 0, BLOCK_SEPARATOR
 
     def handle_starttag(self, tag, attrs):
         if tag in VOID:
@@ -80,9 +104,10 @@ class _TreeBuilder(HTMLParser):
             return
         attributes = dict(attrs)
         unseen = tag in UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        if tag in INLINE and not unseen and not self.unseen_from:
-            self.in_link = self.in_link or (tag == "a" and "href" in attributes)
-        elif tag not in ("html", "head", "body"):
+        self.in_link = self.in_link or (tag == "a" and "href" in attributes)
+        # Within a named inline element, one of the same tag is opened too, or else its end would close the outer one.
+        is_plain = not (unseen or self.unseen_from or self._innermost([tag]) or {"class", "id"} & attributes.keys())
+        if not (tag in INLINE and is_plain) and tag not in ("html", "head", "body"):
             self._open(tag, attributes, bool(unseen))
 
     def handle_endtag(self, tag):
@@ -96,20 +121,23 @@ class _TreeBuilder(HTMLParser):
             self.pieces.append(data)
             self.link_chars += len(data) if self.in_link else 0
 
-    def end_text(self):
-        if self.pieces and (text := " ".join("".join(self.pieces).split())):
+    def end_text(self, ends_block: bool = True):
+        raw = "".join(self.pieces)
+        if raw[:1].isspace():
+            self.gap = self.gap or " "
+        if text := " ".join(raw.split()):
             link_chars = min(self.link_chars, len(text))
-            self.nodes.append(Node("#text", self.path[-1], len(self.path), [], text, len(text), link_chars))
-        self.pieces, self.link_chars = [], 0
+            self.nodes.append(Node("#text", self.path[-1], len(self.path), [], text, len(text), link_chars, self.gap))
+            self.gap = " " * raw[-1].isspace()
+        self.pieces, self.link_chars, self.gap = [], 0, BLOCK_SEPARATOR if ends_block else self.gap
 
     def _open(self, tag: str, attributes: dict, unseen: bool):
         if tag not in INLINE and tag not in UNSEEN:
             self._close_implied_by(tag)
-            if not unseen and not self.unseen_from:
-                self.end_text()
-        described = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        depth = len(self.path)
-        self.nodes.append(Node(tag, self.path[-1], depth, [word.lower() for word in _NAME_WORD.findall(described)]))
+        if not unseen and not self.unseen_from:
+            self.end_text(ends_block=tag not in INLINE)
+        depth, names = len(self.path), _words(attributes.get("class"), attributes.get("role"))
+        self.nodes.append(Node(tag, self.path[-1], depth, names, id_words=_words(attributes.get("id"))))
         self.path.append(len(self.nodes) - 1)
         self.open_depths[tag].append(depth)
         if unseen and not self.unseen_from:
@@ -128,8 +156,9 @@ class _TreeBuilder(HTMLParser):
     def _close(self, depth: int):
         """End the open element at `depth` and all within it. The text around an unseen element stays one run."""
         if not 0 < self.unseen_from <= depth:
-            self.end_text()
-            self.in_link = False
+            ends_block = any(self.nodes[index].tag not in INLINE for index in self.path[depth:])
+            self.end_text(ends_block)
+            self.in_link = self.in_link and not ends_block
         if depth <= self.unseen_from:
             self.unseen_from = 0
         while len(self.path) > depth:

@@ -1,12 +1,13 @@
 """Main-text extraction with a tree-structured random field over the DOM.
 
-Every element and run of text is content or boilerplate. A node's potential comes from its markup and its text, and
-parent-child potentials carry that evidence through the page, so a two-word paragraph is kept for the article around
-it and a long one is dropped for the sidebar around it. The text runs whose marginal is over a half are the result.
+Every element and run of text holds content or doesn't. A node's potential comes from the shape of its text, its place
+in the page and the hashed tags and names of the elements around it. Parent-child potentials carry that evidence through
+the page, so a two-word paragraph is kept for the article around it. The texts whose marginal is over a half are the
+result. All weights are learned: first from composed pages of many layouts, then from the corpus's own.
 """
 
-from bisect import bisect
 from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,199 +15,118 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.llm.arrays import map_texts
-from adfunnel.llm.dom import HEADINGS, Node, parse
-from adfunnel.llm.random_field import Forest, RandomField, fit_field
+from adfunnel.llm.dom import BLOCK_SEPARATOR, Node, joined, parse
+from adfunnel.llm.layouts import CONTENT_WORD, composed_page
+from adfunnel.llm.page_features import EDGE_KINDS, page_forest
+from adfunnel.llm.random_field import RandomField, fit_field
 from adfunnel.llm.training import SampleSize, bounded_sample
 
 SAMPLE_SIZE = SampleSize(rows=400, bytes=8_000_000)
-# Each step of training walks every level, so the rare page that nests deeper than this isn't learned from.
 SAMPLE_DEPTH = 256
-BLOCK_SEPARATOR = "\n\n"
-
-# Tags, and words in class, id and role attributes, by which pages declare what a part of them is.
-CONTENT_TAGS = frozenset({"article", "main"})
-CONTENT_NAMES = frozenset({"article", "content", "entry", "main", "post", "story"})
-BOILERPLATE_TAGS = frozenset({"aside", "dialog", "footer", "form", "header", "menu", "nav"})
-BOILERPLATE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disclaimer footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split()
-)
-# Tags that the model tells apart, in groups that share a weight.
-TAG_GROUPS = {
-    "text": {"#text"},
-    "root": {"#root"},
-    "prose": {"blockquote", "p", "pre"},
-    "heading": HEADINGS,
-    "list": {"dd", "dl", "dt", "li", "ol", "ul"},
-    "table": {"caption", "table", "tbody", "td", "tfoot", "th", "thead", "tr"},
-}
-# Where the bins are divided for a node's characters, its share of linked text and its share of the page's text.
-LENGTH_BINS = (20, 80, 250, 1000)
-LINK_BINS = (0.05, 0.3, 0.7)
-PAGE_SHARE_BINS = (0.05, 0.2, 0.5, 1.0)
-# The kinds of edges, named after the child.
-TEXT, PLAIN, TOP_LEVEL, CONTENT, BOILERPLATE = range(5)
-
-_GROUP_OF = {tag: group for group, tags in TAG_GROUPS.items() for tag in tags}
-_FEATURES = {
-    name: index
-    for index, name in enumerate(
-        [("tag", group) for group in (*TAG_GROUPS, "other")]
-        + [("kind", kind) for kind in range(5)]
-        + [("length", place) for place in range(len(LENGTH_BINS) + 1)]
-        + [("links", place) for place in range(len(LINK_BINS) + 1)]
-        + [("page share", place) for place in range(len(PAGE_SHARE_BINS) + 1)]
-    )
-}
+COMPOSED_PAGES = 1_500
+# A feature gets a weight once the training pages show it this often.
+MIN_OCCURRENCES = 2
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """A field whose label 1 is content."""
+    """A field whose label 1 is content, with a node weight for each of the sorted feature `hashes`."""
 
+    hashes: np.ndarray
     field: RandomField
 
+    @classmethod
+    def untrained(cls) -> "ContentModel":
+        return cls(np.empty(0, int), RandomField(np.empty(0), np.zeros((len(EDGE_KINDS), 2, 2))))
+
     def main_text(self, html: Column) -> Column:
         """The content blocks of each whole page, in page order with a blank line between them.
 
         A page that is null, empty or without content gives the empty string. Markup may be broken or nested to any
-        depth, and text without any markup is one block.
+        depth, and text without any markup is one block. Repeated rows get equal texts, and an empty table none.
         """
         return map_texts(html, self.main_texts, "string")
 
     def main_texts(self, pages: pa.Array) -> pa.Array:
         """`main_text` for pages in memory."""
         trees = [parse(html) for html in pages.to_pylist()]
-        is_content = iter((self.field.marginals(_forest(trees)) > 0.5).tolist())
-        return pa.array([_joined(tree, [next(is_content) for _ in tree]) for tree in trees], pa.string())
+        return pa.array(map(joined, trees, self.content(trees)), pa.string())
 
+    def content(self, trees: list[list[Node]]) -> list[list[bool]]:
+        """Whether each node of each page more likely holds content than not."""
+        forest = page_forest(trees).within(self.hashes)
+        verdicts = iter((self.field.marginals(forest)[forest.places] > 0.5).tolist())
+        return [[next(verdicts) for _ in tree] for tree in trees]
 
-def fit(labelled_pages: DataFrame, size: SampleSize = SAMPLE_SIZE) -> ContentModel:
-    """Learn from a sample of at most `size` of the rows of `html` and its `main_text`, given as blocks.
+    def taught(
+        self, trees: list[list[Node]], content: list[list[bool]], l2: float, steps: int, only_new: bool = False
+    ) -> "ContentModel":
+        """The model after learning which texts of these pages are `content`, with this one as its prior.
 
-    Other columns are ignored, repeated rows count once and rows without a main text not at all. Without any example
-    the model is its prior, which trusts what the markup declares.
+        With `only_new`, the weights that it has already stay as they are.
+        """
+        forest = page_forest(trees)
+        texts = [bool(node.text and kept) for page in zip(trees, content) for node, kept in zip(*page)]
+        labels = np.zeros(len(forest.parents), bool)
+        labels[forest.places[texts]] = True
+        for level in reversed(forest.levels):
+            labels[forest.parents[level[labels[level]]]] = True
+
+        seen, occurrences = np.unique(forest.features, return_counts=True)
+        hashes = np.union1d(self.hashes, seen[occurrences >= MIN_OCCURRENCES])
+        prior = RandomField(np.zeros(len(hashes)), self.field.edge_weights)
+        prior.node_weights[np.searchsorted(hashes, self.hashes)] = self.field.node_weights
+        # A child without content says nothing about its parent, or else enough adverts would outvote an article.
+        free_edges = np.tile([False, not only_new], (len(EDGE_KINDS), 2, 1))
+        free = RandomField(~(np.isin(hashes, self.hashes) & only_new), free_edges)
+        return ContentModel(hashes, fit_field(forest.within(hashes), labels, prior, l2, steps, free))
+
+
+@cache
+def general_model(pages: int = COMPOSED_PAGES) -> ContentModel:
+    """What so many composed pages teach a model that starts from nothing."""
+    trees = [parse(composed_page(seed)) for seed in range(pages)]
+    content = [[node.text.startswith(CONTENT_WORD) for node in tree] for tree in trees]
+    return ContentModel.untrained().taught(trees, content, l2=0.1, steps=100)
+
+
+def fit(labelled_pages: DataFrame, size: SampleSize = SAMPLE_SIZE, max_depth: int = SAMPLE_DEPTH) -> ContentModel:
+    """Adapt the `general_model` to a sample of the rows of `html` and its `main_text`, given as blocks.
+
+    The sample is bounded by `size`, and as each step of training walks every level, by the pages' `max_depth`. Other
+    columns are ignored, repeated rows count once and rows without a main text not at all. Without any example the
+    general model is returned.
     """
     examples = labelled_pages.select(F.col("html").alias("text"), F.col("main_text").alias("label"))
-    trees, labels = [], []
+    trees, content = [], []
     for example in bounded_sample(examples, size).to_pylist():
-        blocks = {" ".join(block.split()) for block in example["label"].split(BLOCK_SEPARATOR)}
         trees.append(parse(example["text"]))
-        labels.append([node.text in blocks for node in trees[-1]])
-    return _fit_trees(trees, labels)
+        content.append(_texts_within(trees[-1], example["label"]))
+    return _adapted(trees, content, max_depth, only_new=False)
 
 
-def fit_from_markup(pages: DataFrame, size: SampleSize = SAMPLE_SIZE) -> ContentModel:
-    """As `fit`, where nobody has labelled pages: those with an `article` or `main` element label themselves.
+def fit_from_markup(pages: DataFrame, size: SampleSize = SAMPLE_SIZE, max_depth: int = SAMPLE_DEPTH) -> ContentModel:
+    """As `fit`, where nobody has labelled pages.
 
-    Text is content if it lies in such an element, and in none that declares itself boilerplate.
+    Those with an `article` or `main` element are easy, so the general model labels them. They are also learned from
+    without these elements, which teaches the corpus's own class names for its pages that have none.
     """
     marked_up = pages.select(F.col("html").alias("text"), F.lit(0).alias("label"))
     sample = bounded_sample(marked_up.where(F.col("text").rlike(r"(?i)<(article|main)[\s>]")), size)
     trees = [parse(html) for html in sample["text"].to_pylist()]
-    return _fit_trees(trees, [_declared_content(tree) for tree in trees])
-
-
-def prior() -> RandomField:
-    """What is believed before training: children follow their parents, except as their markup declares."""
-    nodes = np.zeros(len(_FEATURES))
-    nodes[_FEATURES["kind", CONTENT]] = 3.0
-    nodes[_FEATURES["links", len(LINK_BINS)]] = -1.5
-    nodes[_FEATURES["page share", len(PAGE_SHARE_BINS) - 1]] = 1.0
-    nodes[_FEATURES["page share", len(PAGE_SHARE_BINS)]] = 6.0
-    # Rows are the parent's label and columns the child's, boilerplate first.
-    edges = {
-        TEXT: [[0, -20], [-20, 0]],
-        PLAIN: [[0, -12], [-8, 0]],
-        TOP_LEVEL: [[0, -0.5], [0, -0.5]],
-        CONTENT: [[0, 0], [-8, 0]],
-        BOILERPLATE: [[0, -50], [0, -50]],
-    }
-    return RandomField(nodes, np.array([edges[kind] for kind in sorted(edges)], float))
-
-
-def _fit_trees(trees: list[list[Node]], content: list[list[bool]], l2: float = 10.0, steps: int = 60) -> ContentModel:
-    """Fit on every page as it is and once more without its declarations, to learn pages that make none."""
-    pages = [(tree, texts) for tree, texts in zip(trees, content) if max(node.depth for node in tree) <= SAMPLE_DEPTH]
-    trees, labels = [tree for tree, _ in pages], [label for page in pages for label in _node_labels(*page)]
-    undeclared = [
-        [replace(node, tag=node.tag if node.tag in _GROUP_OF else "div", names=[]) for node in tree] for tree in trees
-    ]
-    return ContentModel(fit_field(_forest(trees + undeclared), np.array(labels * 2), prior(), l2, steps))
-
-
-def _node_labels(tree: list[Node], is_content: list[bool]) -> list[bool]:
-    """Extend the labels of the text runs to the elements: one is content if most of the text below it is."""
-    content_chars = [node.chars if node.text and content else 0 for node, content in zip(tree, is_content)]
-    for index in range(len(tree) - 1, 0, -1):
-        content_chars[tree[index].parent] += content_chars[index]
-    return [2 * chars > node.chars for node, chars in zip(tree, content_chars)]
-
-
-def _declared_content(tree: list[Node]) -> list[bool]:
-    within = [False]
-    for node, kind in zip(tree[1:], _edge_kinds(tree)[1:]):
-        within.append(kind != BOILERPLATE and (within[node.parent] or node.tag in CONTENT_TAGS))
-    return within
-
-
-def _wrappers(tree: list[Node]) -> set[int]:
-    """The elements around the first `main`, `article` or `h1` that hold most text, whatever their names."""
-    landmarks = (index for tag in ("main", "article", "h1") for index, node in enumerate(tree) if node.tag == tag)
-    index, around = next(landmarks, 0), set()
-    while index:
-        around.add(index)
-        index = tree[index].parent
-    return {index for index in around if 2 * tree[index].chars > tree[0].chars}
-
-
-def _edge_kinds(tree: list[Node]) -> list[int]:
-    """The kind of each node's edge. All that lies within declared boilerplate has that kind."""
-    kinds, wrappers = [TOP_LEVEL], _wrappers(tree)
-    for index, node in enumerate(tree[1:], 1):
-        declared = node.tag in BOILERPLATE_TAGS or not BOILERPLATE_NAMES.isdisjoint(node.names)
-        if kinds[node.parent] == BOILERPLATE or (declared and index not in wrappers):
-            kinds.append(BOILERPLATE)
-        elif node.text:
-            kinds.append(TEXT if node.parent else TOP_LEVEL)
-        elif node.tag in CONTENT_TAGS or not CONTENT_NAMES.isdisjoint(node.names):
-            kinds.append(CONTENT)
-        else:
-            splits_page = tree[node.parent].chars == tree[0].chars and kinds[node.parent] == TOP_LEVEL
-            is_section = node.tag not in _GROUP_OF or 2 * node.link_chars > node.chars
-            kinds.append(TOP_LEVEL if splits_page and is_section else PLAIN)
-    return kinds
-
-
-def _emphasis(tree: list[Node], node: Node, kind: int) -> float:
-    """How much a node's features count: fully for a section of the page, and within one by its share of the text.
-
-    A mere wrapper doesn't count at all. Thus neither long lists nor deep nesting can outvote the rest of the page.
-    """
-    if kind in (TOP_LEVEL, CONTENT):
-        return 1.0
-    return 0.0 if kind != TEXT and node.chars == tree[node.parent].chars else node.chars / tree[0].chars
-
-
-def _forest(trees: list[list[Node]]) -> Forest:
-    rows, emphasis = [], []
-    for tree in trees:
-        first, page_chars = len(rows), max(1, tree[0].chars - tree[0].link_chars)
-        for node, kind in zip(tree, _edge_kinds(tree)):
-            features = (
-                _FEATURES["tag", _GROUP_OF.get(node.tag, "other")],
-                _FEATURES["kind", kind],
-                _FEATURES["length", bisect(LENGTH_BINS, node.chars)],
-                _FEATURES["links", bisect(LINK_BINS, node.link_chars / max(1, node.chars))],
-                _FEATURES["page share", bisect(PAGE_SHARE_BINS, (node.chars - node.link_chars) / page_chars)],
-            )
-            rows.append((first + node.parent, node.depth, kind, *features))
-            emphasis.append(_emphasis(tree, node, kind))
-    table = np.array(rows, int) if rows else np.empty((0, 3), int)
-    return Forest(*table[:, :3].T, table[:, 3:], np.array(emphasis))
-
-
-def _joined(tree: list[Node], is_content: list[bool]) -> str:
-    return BLOCK_SEPARATOR.join(node.text for node, content in zip(tree, is_content) if content and node.text)
+    plain = [[replace(node, tag="div") if node.tag in ("article", "main") else node for node in tree] for tree in trees]
+    return _adapted(trees + plain, general_model().content(trees) * 2, max_depth, only_new=True)
+
+
+def _adapted(trees: list[list[Node]], content: list[list[bool]], max_depth: int, only_new: bool) -> ContentModel:
+    pages = [page for page in zip(trees, content) if max(node.depth for node in page[0]) <= max_depth]
+    return general_model().taught(*zip(*pages), l2=1.0, steps=30, only_new=only_new) if pages else general_model()
+
+
+def _texts_within(tree: list[Node], main_text: str) -> list[bool]:
+    """Which texts are a block of the main text, or within a block that inline markup divides, a part of one."""
+    blocks = {" ".join(block.split()) for block in main_text.split(BLOCK_SEPARATOR)}
+    texts = [index for index, node in enumerate(tree) if node.text]
+    parts = {index for pair in zip(texts, texts[1:]) if not tree[pair[1]].begins_block for index in pair}
+    whole = BLOCK_SEPARATOR.join(blocks)
+    return [node.text in (whole if index in parts else blocks) for index, node in enumerate(tree)]

@@ -69,7 +69,7 @@ class QualityModel:
     def assess(self, text: Column) -> Column:
         """A struct of each whole text's `score` from 0 to 1 and its `line_scores`, one per line that isn't blank.
 
-        A null, empty or blank text has no lines and scores 0.
+        A null, empty or blank text has no lines and scores 0. Repeated rows score alike, and no rows give none.
         """
         return map_texts(text, self.assessments, "score double, line_scores array<double>")
 
@@ -142,7 +142,7 @@ def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
         "ends_sentence": np.isin(data[ends - 1], list(b'.?!"')),
     }
     bins = np.stack([np.digitize(values[name], edges) for name, edges in MEASURES.items()], axis=1)
-    return bins + _BIN_OFFSETS[:-1], lengths, counts
+    return (bins + _BIN_OFFSETS[:-1]).astype(np.int16), lengths, counts
 
 
 def _trimmed_lines(buffer: TextBytes) -> tuple[np.ndarray, np.ndarray]:

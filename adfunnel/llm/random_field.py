@@ -17,20 +17,27 @@ from adfunnel.llm.arrays import sigmoid
 class Forest:
     """Numbered nodes, each with its parent, the kind of the edge to it, and a row of feature indexes.
 
-    Roots have depth 0, and their parent and edge kind aren't read. A node's features all have its `emphasis` as value.
+    Roots have depth 0, and their parent and edge kind aren't read.
     """
 
     parents: np.ndarray
     depths: np.ndarray
     edge_kinds: np.ndarray
     features: np.ndarray
-    emphasis: np.ndarray | float = 1.0
 
     def __post_init__(self):
         by_depth, level_ends = np.argsort(self.depths, kind="stable"), np.cumsum(np.bincount(self.depths))
         self.roots, *self.levels = np.split(by_depth, level_ends[:-1])
         self.children = np.flatnonzero(self.depths)
 
+    def node_scores(self, weights: np.ndarray) -> np.ndarray:
+        """The summed weights of each node's features. They are added a column at a time, which saves memory."""
+        return sum((weights[column] for column in self.features.T), np.zeros(len(self.features)))
+
+    def feature_totals(self, node_values: np.ndarray, features: int) -> np.ndarray:
+        """For each of so many features, the summed values of the nodes that have it."""
+        return np.bincount(self.features.ravel(), np.repeat(node_values, self.features.shape[1]), features)
+
 
 @dataclass(frozen=True)
 class RandomField:
@@ -45,7 +52,7 @@ class RandomField:
 
     def sum_product(self, forest: Forest) -> tuple[np.ndarray, np.ndarray, float]:
         """The marginals, each node's probability of 1 given either label of its parent, and the log normaliser."""
-        odds = self.node_weights[forest.features].sum(axis=1) * forest.emphasis
+        odds = forest.node_scores(self.node_weights)
         edges = self.edge_weights[forest.edge_kinds]
         for level in reversed(forest.levels):
             message = np.logaddexp(edges[level, :, 0], edges[level, :, 1] + odds[level, None])
@@ -69,10 +76,12 @@ class RandomField:
         return RandomField(weights[:split], weights[split:].reshape(self.edge_weights.shape))
 
 
-def fit_field(forest: Forest, labels: np.ndarray, prior: RandomField, l2: float, steps: int) -> RandomField:
+def fit_field(
+    forest: Forest, labels: np.ndarray, prior: RandomField, l2: float, steps: int, free: RandomField | None = None
+) -> RandomField:
     """The field that makes the labels likeliest, under a Gaussian prior of precision `l2` around `prior`.
 
-    A weight that the examples say nothing about stays as it is in the prior.
+    A weight that the examples say nothing about stays as it is in the prior, and so does one that is 0 in `free`.
     """
 
     def feature_counts(ones: np.ndarray, given_parent: np.ndarray) -> np.ndarray:
@@ -80,14 +89,13 @@ def fit_field(forest: Forest, labels: np.ndarray, prior: RandomField, l2: float,
         parent, child = ones[forest.parents[children]], given_parent[children]
         joint = np.stack([1 - parent, parent], 1)[:, :, None] * np.stack([1 - child, child], 2)
         by_kind = [joint[forest.edge_kinds[children] == kind].sum(0) for kind in range(len(prior.edge_weights))]
-        values = np.repeat(ones * forest.emphasis, forest.features.shape[1])
-        by_feature = np.bincount(forest.features.ravel(), values, len(prior.node_weights))
-        return RandomField(by_feature, np.array(by_kind)).flattened()
+        return RandomField(forest.feature_totals(ones, len(prior.node_weights)), np.array(by_kind)).flattened()
 
     labels, centre = labels.astype(float), prior.flattened()
     observed = feature_counts(labels, np.stack([labels, labels], 1))
     # Steps are taken in units that even out frequent and rare features, which saves most of them.
     scale = (l2 + feature_counts(np.full(len(labels), 0.5), np.full((len(labels), 2), 0.5)) / 10) ** -0.5
+    scale *= 1 if free is None else free.flattened()
 
     def loss(offset: np.ndarray) -> tuple[float, np.ndarray]:
         shift = offset * scale

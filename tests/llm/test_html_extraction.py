@@ -1,3 +1,5 @@
+from statistics import fmean
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from adfunnel.functions.frames import small_table
 from adfunnel.llm import html_extraction
 from adfunnel.llm.dom import parse
+from adfunnel.llm.layouts import CONTENT_WORD, composed_page
 from adfunnel.llm.queries import read_table
 from tests.llm.support import applied, prose
 
@@ -45,6 +48,37 @@ def test_a_model_from_one_kind_of_markup_handles_others(model, layout):
     assert model.main_texts(pa.array(pages)).to_pylist() == list(texts)
 
 
+FIRST, SECOND, CHATTER = prose(26, "first"), prose(22, "second"), f"<p>{prose(27, 'chatter')}</p>"
+OPENING, MENU = f"<h1>Title</h1><p>{FIRST}</p>", f"<nav><ul>{LINKS}</ul></nav>"
+MISLEADING_PAGES = {
+    f'<article class="post category-social">{OPENING}</article><div class="comments">{CHATTER * 6}</div>': [],
+    f'<article>{OPENING}<section id="social-history"><h2>Past</h2><p>{SECOND}</p></article>': ["Past", SECOND],
+    f'<article>{OPENING}<h2 id="related-work">Related work</h2><p>{SECOND}</p></article>': ["Related work", SECOND],
+    f"<header>Site</header><article><header><h1>Title</h1></header><p>{FIRST}</p></article>": [],
+    f'<article>{OPENING}<ins class="ad">Buy now</ins><span class="cookie-notice">We use cookies.</span></article>': [],
+    f'<main><article>{OPENING}</article><div id="discussion"><h3>Readers</h3>{CHATTER * 3}</div></main>': [],
+    f'<article>{OPENING}<p>Un<a class=x href=/x>link</a>ed <b class=ad>Buy</b> end.</article>': ["Unlinked end."],
+    f'<article>{OPENING}{"<div class=ad>Buy</div>" * 300}<div id="comments">{CHATTER * 3_000}</div></article>': [],
+}
+
+
+@pytest.mark.parametrize("number", range(len(MISLEADING_PAGES)))
+def test_a_name_is_weighed_with_its_surroundings(model, number):
+    body, more_blocks = list(MISLEADING_PAGES.items())[number]
+    (text,) = model.main_texts(pa.array([f"{MENU}{body}<footer>© Site</footer>"])).to_pylist()
+    assert text.split("\n\n") == ["Title", FIRST, *more_blocks]
+
+
+def test_training_beats_the_untrained_model_on_layouts_it_has_not_seen():
+    trees = [parse(composed_page(html_extraction.COMPOSED_PAGES + n)) for n in range(300)]
+
+    def accuracy(model) -> float:
+        verdicts = (pair for page in zip(trees, model.content(trees)) for pair in zip(*page))
+        return fmean(kept == node.text.startswith(CONTENT_WORD) for node, kept in verdicts if node.text)
+
+    assert accuracy(html_extraction.general_model()) > 0.97 > 0.8 > accuracy(html_extraction.ContentModel.untrained())
+
+
 def test_odd_pages(spark, model):
     long_article = [f"Paragraph {n} of many." for n in range(10_000)]
     cases = {
@@ -67,7 +101,17 @@ def test_labelled_pages_teach_a_layout_without_declarations(spark):
     model = html_extraction.fit(labelled.withColumn("text", F.lit("x")))
     html, text = page("bare", "unseen")
     assert model.main_texts(pa.array([html])).to_pylist() == [text]
-    assert (model.field.edge_weights != html_extraction.prior().edge_weights).any()
+    assert (model.field.edge_weights != html_extraction.general_model().field.edge_weights).any()
+
+
+def test_marked_up_pages_teach_the_corpuss_own_names_for_its_other_pages(spark):
+    def own_page(tag, seed):
+        return f'{MENU}<{tag} class="inhalt"><p>{prose(20, seed)}</p></{tag}><div class="kommentare">{CHATTER * 2}</div>'
+
+    pages = small_table(spark, [(own_page("main", n),) for n in range(40)], "html string")
+    model, unmarked = html_extraction.fit_from_markup(pages), pa.array([own_page("div", "unseen")])
+    assert model.main_texts(unmarked).to_pylist() == [prose(20, "unseen")]
+    assert html_extraction.general_model().main_texts(unmarked) != model.main_texts(unmarked)
 
 
 def test_without_pages_the_model_trusts_the_markup(spark):
@@ -99,5 +143,5 @@ SCRAPS = "<p> </p> <a <li> </ul> <svg> <td> <![ <!-- &# > x <b\thidden> </b> <ma
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_a_tree_and_a_text(parts):
     tree = parse("".join(parts))
-    assert html_extraction.ContentModel(html_extraction.prior()).main_texts(pa.array(["".join(parts)]))[0].is_valid
+    assert html_extraction.general_model().main_texts(pa.array(["".join(parts)]))[0].is_valid
     assert all(node.parent < at and node.depth == tree[node.parent].depth + 1 for at, node in enumerate(tree) if at)
