@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from adfunnel.llm.arrays import (
     sorted_distinct,
     text_windows,
 )
+from adfunnel.session import materialize
 
 # Most shingles whose frequency is collected and sent to the executors.
 COMMON_SHINGLES = 200_000
@@ -56,7 +57,7 @@ def shingle_set(text: Column, width: int) -> Column:
 
 
 def common_shingles(documents: DataFrame, width: int, limit: int = COMMON_SHINGLES) -> HashTable:
-    """The `limit` shingles that repeat most in the corpus, with the binary logarithm of their repeats.
+    """At most `limit` of the shingles that repeat most in the corpus, with the binary logarithm of their repeats.
 
     All texts are read, and only what repeats among neighbouring texts is shuffled. The table merely orders the
     shingles: a join gives the same links under any order, but has the least to compare when rare ones come first.
@@ -72,7 +73,12 @@ def common_shingles(documents: DataFrame, width: int, limit: int = COMMON_SHINGL
     limit_batches(documents.sparkSession)
     counted = documents.select("text").mapInArrow(repeats, "shingle long, repeats long")
     totals = counted.groupBy("shingle").agg(F.sum("repeats").alias("repeats"))
-    top = totals.orderBy(F.desc("repeats"), "shingle").limit(limit).toArrow()
+    # Four tiers to each doubling, and each tier in 64 parts, so that the cut falls close to the limit.
+    tier = 64 * F.floor(4 * F.log2("repeats")) + F.pmod("shingle", F.lit(64))
+    tiered = materialize(totals.withColumn("tier", tier))
+    tiers = sorted(tiered.groupBy("tier").count().collect(), reverse=True)
+    left_out = [row.tier for row, size in zip(tiers, accumulate(row["count"] for row in tiers)) if size > limit]
+    top = tiered.where(F.col("tier") > max(left_out, default=-1)).toArrow()
     return HashTable(top["shingle"].to_numpy(), np.log2(top["repeats"].to_numpy()).astype(np.uint8) + 1)
 
 
