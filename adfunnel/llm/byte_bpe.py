@@ -64,7 +64,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LE
     """The documents with `token_ids`, the encoding of their whole `text`, without special tokens.
 
     A null or empty text has no tokens. Of pairs with equal rank the leftmost merges first. Every row is kept, repeated
-    or not, with all its columns; one that is named `token_ids` is replaced. `lexicon_words` changes only the speed.
+    or not, with all its columns; one that is named `token_ids` is replaced. An empty table stays empty.
+    `lexicon_words` changes only the speed.
     """
     context = documents.sparkSession.sparkContext
     rank_map = _rank_map(documents.sparkSession, vocabulary)

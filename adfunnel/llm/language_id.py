@@ -75,7 +75,8 @@ class LanguageModel:
         """A struct of each whole text's `family`, `language` and a `score` from 0 to 1.
 
         The language is `und`, with a null family and a score of 0, if the text is null or has no letter, or if the
-        model has learned no language. An exact tie goes to the name that sorts first.
+        model has learned no language. An exact tie goes to the name that sorts first. Repeated rows get equal
+        verdicts, and no rows give none.
         """
         return map_texts(text, self.predictions, "family string, language string, score double")
 

@@ -83,7 +83,7 @@ def find_secrets(text: Column, rules: Sequence[Rule] = RULES) -> Column:
     """The secrets in each whole text, as structs of `kind`, `start` and `end`: code points from 0, the end excluded.
 
     They are ordered by start, and those with the same start as their rules are. Spans of different kinds may overlap.
-    A null or empty text has none.
+    A null or empty text has none. Repeated rows get equal spans, and no rows give none.
     """
     scanner = Scanner(rules)
     spans = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))

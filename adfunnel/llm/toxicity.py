@@ -2,7 +2,7 @@
 
 FTRL-proximal (McMahan et al., 2013) gives each feature its own learning rate and keeps most weights at exactly zero,
 so the model is a short list of hashes. Features count by presence and aren't scaled by length: an insult weighs the
-same in a line as in a book.
+same in a line as in a book. A book scores as its worst passage, so faint signs that lie far apart don't add up.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,8 @@ SAMPLE_SIZE = SampleSize(rows=6_000, bytes=10_000_000)
 PAIR_DISTANCES = (1, 2)
 # A word also counts by its first few bytes, so that the forms of one insult share their evidence.
 STEM_BYTES = (5, 7)
+# A longer text is scored in consecutive passages of this many words.
+PASSAGE_WORDS = 2_000
 # Imagined documents, with the usual share of toxic ones, that every feature is taken to have been seen in.
 PRIOR_DOCUMENTS = 4
 # A feature is considered if the log of its frequency in toxic over clean documents exceeds this.
@@ -40,6 +42,7 @@ MIN_LOG_RATIO = 1.0
 # The bias is exempt from the penalties. It starts here and has its own `alpha`.
 START_BIAS, BIAS_RATE = -2.0, 0.3
 _NO_FEATURE = 0
+_FEATURES_PER_WORD = 1 + len(PAIR_DISTANCES) + len(STEM_BYTES)
 
 
 @dataclass(frozen=True)
@@ -66,7 +69,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column) -> Column:
-        """The probability that each whole text is toxic. Null, empty and wordless texts get that of the bias alone."""
+        """The probability that each whole text is toxic.
+
+        Null, empty and wordless texts get that of the bias alone. Repeated rows score alike, and no rows give none.
+        """
         return map_texts(text, self.probabilities, "double")
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
@@ -74,8 +80,13 @@ class ToxicityModel:
         features, counts = _features(texts)
         hits = np.flatnonzero(self.weights.get(features))
         owners = np.searchsorted(offsets_of(counts), hits, side="right") - 1
-        owners, present = np.unique(np.stack([owners, features[hits]]), axis=1)
-        return pa.array(sigmoid(self.bias + np.bincount(owners, self.weights.get(present), len(texts))))
+        first_entries, passage_entries = offsets_of(counts)[owners], PASSAGE_WORDS * _FEATURES_PER_WORD
+        starts = hits - (hits - first_entries) % passage_entries
+        starts, present, owners = np.unique(np.stack([starts, features[hits], owners]), axis=1)
+        _, passages = np.unique(starts, return_inverse=True)
+        worst = np.zeros(len(texts))
+        np.maximum.at(worst, owners, np.bincount(passages, self.weights.get(present))[passages])
+        return pa.array(sigmoid(self.bias + worst))
 
 
 def fit(examples: DataFrame, size: SampleSize = SAMPLE_SIZE, ftrl: Ftrl = Ftrl()) -> ToxicityModel:
@@ -138,7 +149,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = buffer.runs(ALPHANUMERIC)
     words, counts = buffer.hashes(starts, ends), buffer.per_text(starts)
     owners = np.repeat(np.arange(len(counts)), counts)
-    features = np.full((len(words), 1 + len(PAIR_DISTANCES) + len(STEM_BYTES)), _NO_FEATURE, np.uint64)
+    features = np.full((len(words), _FEATURES_PER_WORD), _NO_FEATURE, np.uint64)
     features[:, 0] = words
     for column, distance in enumerate(PAIR_DISTANCES, 1):
         pairs = extend_hash(words[:-distance] + np.uint64(distance), words[distance:])

@@ -1,3 +1,4 @@
+import math
 import random
 from itertools import product
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from adfunnel.functions.frames import small_table
 from adfunnel.llm import language_id, quality, toxicity
-from adfunnel.llm.random_field import Forest, RandomField
+from adfunnel.llm.arrays import HashTable
+from adfunnel.llm.random_field import Forest, RandomField, fit_field
 from adfunnel.llm.training import SampleSize, bounded_sample, is_held_out, labelled_texts
 from tests.llm.support import applied, invented_words, prose, texts_table
 
@@ -55,6 +57,62 @@ def test_a_score_does_not_depend_on_the_neighbouring_texts():
     assert np.count_nonzero(features) == 2 and counts.tolist() == [5, 5]
 
 
+def test_faint_signs_add_up_within_a_passage_but_not_over_a_book():
+    signs = [f"s{n}" for n in range(20)]
+    hashes = toxicity._features(pa.array(signs))[0][:: toxicity._FEATURES_PER_WORD]
+    model = toxicity.ToxicityModel(HashTable(hashes, np.full(20, 0.25)), bias=-3.0)
+    filler = " x " * toxicity.PASSAGE_WORDS
+    far_apart, together = model.probabilities(pa.array([filler.join(signs), filler * 20 + " ".join(signs)])).to_pylist()
+    assert (far_apart, together) == pytest.approx((1 / (1 + math.exp(2.75)), 1 / (1 + math.exp(-2))))
+
+
+def test_the_ftrl_update_equals_the_published_one_taken_a_coordinate_at_a_time():
+    rng, ftrl = np.random.default_rng(1), toxicity.Ftrl(l1=5, l2=0.1, dropout=0, epochs=1)
+    examples, values = [np.flatnonzero(rng.random(8) < 0.4) for _ in range(200)], rng.uniform(1, 2, 8)
+    labels = np.array([0 in features or 1 in features for features in examples])
+    z, n, bias, bias_n = [0.0] * 8, [0.0] * 8, toxicity.START_BIAS, 0.0
+
+    def weight(i):
+        return 0.0 if z[i] >= -ftrl.l1 else -(z[i] + ftrl.l1) / ((ftrl.beta + math.sqrt(n[i])) / ftrl.alpha + ftrl.l2)
+
+    for features, label in zip(examples, labels):
+        error = 1 / (1 + math.exp(-bias - sum(weight(i) * values[i] for i in features))) - label
+        for i, gradient in zip(features, error * values[features]):
+            z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / ftrl.alpha * weight(i)
+            n[i] += gradient**2
+        bias_n += error**2
+        bias -= toxicity.BIAS_RATE * error / (ftrl.beta + math.sqrt(bias_n))
+    weights, fitted_bias = toxicity.follow_the_regularised_leader(examples, values, labels, ftrl)
+    assert [*weights, fitted_bias] == pytest.approx([*map(weight, range(8)), bias]) and 0 in weights
+
+
+def test_a_machine_minimises_the_squared_hinge_loss():
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(60, 5))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    signs = np.sign(points[:, 0] + rng.normal(0, 0.3, 60))
+    examples = [((np.arange(5), point), sign) for point, sign in zip(points, signs)]
+    weights = language_id.support_vector_machine(examples, tolerance=1e-5, max_epochs=1_000)[:5]
+    shortfalls = np.maximum(1 - signs * (points @ weights), 0)
+    assert weights == pytest.approx(2 * (shortfalls * signs) @ points, abs=1e-3)
+
+
+def test_a_fitted_field_is_the_likeliest_by_enumeration():
+    rng, labels = np.random.default_rng(3), np.array([1, 1, 0, 1, 0, 0])
+    forest = Forest(np.arange(6) - 1, np.arange(6), np.zeros(6, int), rng.integers(0, 4, (6, 2)))
+    fitted = fit_field(forest, labels, RandomField(np.zeros(4), np.zeros((1, 2, 2))), l2=0.5, steps=100)
+
+    def loss(weights):
+        def score(row):
+            return row @ weights[forest.features].sum(axis=1) + weights[4 + 2 * row[:-1] + row[1:]].sum()
+
+        everything = np.logaddexp.reduce([score(np.array(row)) for row in product([0, 1], repeat=6)])
+        return everything - score(labels) + 0.25 * weights @ weights
+
+    best = fitted.flattened()
+    assert all(loss(best) < loss(best + 0.05 * step) for step in [*np.eye(8), *-np.eye(8)])
+
+
 def shouted(text):
     return "\n".join("!! ".join(line.upper().split()) + "!!" for line in text.split("\n"))
 

@@ -102,6 +102,13 @@ def test_held_out_accuracy(results, folder, query, table, label, prediction, acc
     assert sum(right) / len(right) >= accuracy
 
 
+def test_most_held_out_toxic_texts_are_caught(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    toxic, scores = column_by_id(folder, "labels", "toxic"), queries.toxicity_scores(spark, folder).where("held_out")
+    verdicts = Counter((toxic.get(row.doc_id), row.predicted) for row in scores.collect())
+    assert verdicts[1, 1] >= 0.9 * (verdicts[1, 1] + verdicts[1, 0]) and verdicts[0, 1] <= 0.02 * verdicts[0, 0]
+
+
 def test_token_digests_equal_the_library(results, folder, tokenizer):
     texts = column_by_id(folder, "documents", "text")
     encoded = [(key, text, tokenizer.encode_ordinary(text)) for key, text in texts.items()]
@@ -144,10 +151,13 @@ def test_every_vector_gets_a_verdict(results, folder):
 
 
 def test_each_source_comes_within_half_a_document_of_its_target(results, folder):
+    sizes = [len(text.encode().split()) for text in column_by_id(folder, "documents", "text").values()]
+    assert [row.size for row in results[queries.curriculum_mix]] == sizes
     source_of, targets = column_by_id(folder, "documents", "source"), []
     for source in set(source_of.values()):
         rows = [row for row in results[queries.curriculum_mix] if source_of[row.doc_id] == source]
         targets.append(rows[0].target)
+        assert rows[0].target <= 2 * rows[0].source_size == 2 * sum(row.size for row in rows)
         assert abs(sum(row.taken for row in rows) - rows[0].target) <= max(row.size for row in rows) / 2
     assert sum(targets) == pytest.approx(1.5 * sum(row.size for row in results[queries.curriculum_mix]))
 
