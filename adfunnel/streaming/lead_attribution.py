@@ -1,7 +1,13 @@
-"""Matches leads to paid visits as both arrive, in either order, with a watermarked stream-to-stream join."""
+"""Matches leads to paid visits as both arrive, in either order, with a watermarked stream-to-stream join.
 
+Equal rows are counted where they are read. So the copies of a lead or a visit are shuffled, kept in state and paired
+as one row, and multiply as numbers.
+"""
+
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,27 +23,35 @@ from adfunnel.streaming.runner import CATCH_UP, StreamOptions, start
 
 MATCHED_LEADS = Table(
     "matched_leads",
-    "date date, client_id string, visit_id bigint, ad_id bigint, lead_loaded_at timestamp, visit_loaded_at timestamp",
+    "date date, client_id string, visit_id bigint, ad_id bigint, lead_loaded_at timestamp, visit_loaded_at timestamp, "
+    "pairs bigint",
 )
 
 # A lead and a visit match if they arrive within this time of each other.
 MATCH_WITHIN = timedelta(hours=48)
 # How far a row may be out of arrival order. Rows of one instant can be split over batches, so this can't be zero.
 DISORDER = "1 minute"
-# The tasks that share the copies of one visit. Like the state's partitions, this is fixed by a job's first run.
-VISIT_SALTS = 8
 
 
-def _clocked(events: DataFrame, wanted: Column, arrival: str, *columns: Column | str) -> DataFrame:
-    """The wanted events with their key, on a clock that every arrival moves.
+def _counted(events: DataFrame, wanted: Column, side: str, *columns: str) -> DataFrame:
+    """The wanted events' key and arrival, with their number of rows, on a clock that every arrival moves.
 
-    Spark would run a plain filter ahead of the watermark. It can't if the condition reads the event time.
+    A streaming aggregate would hold rows back until the watermark has passed them, so each task counts its own.
     """
+    arrival, rows = f"{side}_loaded_at", f"{side}_rows"
+
+    def count_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([([], "count_all")])
+            yield from counts.rename_columns([*batch.column_names, rows]).to_batches()
+
     clocked = events.withWatermark("loaded_at", DISORDER)
-    kept = clocked.where(F.when(wanted, F.col("loaded_at")) == F.col("loaded_at"))
-    # The join would also send its not-null conditions on the keys ahead, unless those read the event time too.
-    keys = (F.when(F.isnotnull("loaded_at"), F.col(name)).alias(name) for name in VISIT_KEY)
-    return kept.select(*keys, F.col("loaded_at").alias(arrival), *columns)
+    has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in VISIT_KEY))
+    # Spark would run a plain filter ahead of the watermark. It can't if the condition reads the event time.
+    kept = clocked.where(F.when(wanted & has_key, F.col("loaded_at")) == F.col("loaded_at"))
+    kept = kept.select(*VISIT_KEY, F.col("loaded_at").alias(arrival), *columns)
+    counted = kept.mapInArrow(count_equal, f"{kept.schema.toNullable().toDDL()}, {rows} bigint")
+    return counted.withMetadata(arrival, clocked.schema["loaded_at"].metadata)
 
 
 def matched_pairs(
@@ -46,20 +60,20 @@ def matched_pairs(
     within: timedelta = MATCH_WITHIN,
     segment_rules: SegmentRules = PROPERTY,
     rules: FunnelRules = FUNNEL,
-    salts: int = VISIT_SALTS,
+    salts: int = 1,
 ) -> DataFrame:
-    """One row per pair of a lead and a paid visit row, as a stream. State goes once both streams have passed it.
+    """The `pairs` of a lead and a paid visit row, as a stream. State goes once both streams have passed it.
 
-    Copies of a visit are alike in every column, so each gets a random salt. The far fewer leads wait under every
-    salt, which makes the result the same however the salts fall.
+    If one visit keeps arriving at very many different instants, it can be spread over several `salts`. Each lead then
+    waits under all of them. Like the state's partitions, their number is fixed by a job's first run.
     """
-    sent = _clocked(leads, in_categories(segment_rules), "lead_loaded_at", "ad_id")
-    paid = _clocked(visits, is_paid(rules.channels), "visit_loaded_at")
-    sent = sent.dropna(subset=VISIT_KEY).withColumn("salt", one_row_each(range(salts)))
-    paid = paid.dropna(subset=VISIT_KEY).withColumn("salt", (F.rand(0) * salts).cast("int"))
+    sent = _counted(leads, in_categories(segment_rules), "lead", "ad_id").withColumn("salt", one_row_each(range(salts)))
+    paid = _counted(visits, is_paid(rules.channels), "visit")
+    paid = paid.withColumn("salt", F.pmod(F.xxhash64("visit_loaded_at"), F.lit(salts)).cast("int"))
     arrival = F.col("visit_loaded_at")
     timely = F.col("lead_loaded_at").between(arrival - F.lit(within), arrival + F.lit(within))
-    return sent.join(paid, [*VISIT_KEY, "salt"]).where(timely).select(*MATCHED_LEADS.columns)
+    matched = sent.join(paid, [*VISIT_KEY, "salt"]).where(timely)
+    return matched.withColumn("pairs", F.col("lead_rows") * F.col("visit_rows")).select(*MATCHED_LEADS.columns)
 
 
 def stream_lead_attribution(
@@ -69,13 +83,14 @@ def stream_lead_attribution(
     segment_rules: SegmentRules = PROPERTY,
     rules: FunnelRules = FUNNEL,
     options: StreamOptions = CATCH_UP,
+    salts: int = 1,
 ) -> StreamingQuery:
     """Append each pair to `MATCHED_LEADS` exactly once. Each of the two streams must come in order of arrival."""
-    pairs = matched_pairs(streams.read("leads"), streams.visits(), within, segment_rules, rules)
+    pairs = matched_pairs(streams.read("leads"), streams.visits(), within, segment_rules, rules, salts)
     writer = pairs.writeStream.format("parquet").option("path", store.path(MATCHED_LEADS.name))
     return start(writer, store, MATCHED_LEADS.name, options)
 
 
 def read_daily_ad_leads(store: Store) -> DataFrame:
     """The streamed paid leads per date and listing."""
-    return store.read(MATCHED_LEADS).groupBy("date", "ad_id").agg(F.count("*").alias("paid_leads"))
+    return store.read(MATCHED_LEADS).groupBy("date", "ad_id").agg(F.sum("pairs").alias("paid_leads"))

@@ -20,7 +20,7 @@ from adfunnel.streaming.daily_funnel import (
     stream_late_visits,
 )
 from adfunnel.streaming.daily_spend import RUNNING_SPEND, read_daily_spend, stream_daily_spend
-from adfunnel.streaming.lead_attribution import MATCHED_LEADS, VISIT_SALTS, read_daily_ad_leads, stream_lead_attribution
+from adfunnel.streaming.lead_attribution import MATCHED_LEADS, read_daily_ad_leads, stream_lead_attribution
 from adfunnel.streaming.monthly_campaigns import read_monthly_campaigns, stream_monthly_campaigns
 from adfunnel.streaming.runner import StreamOptions
 from tests.support import AS_OF, CATEGORIES, DAY, at, cost, files_under, lead, mapping_of, rows_of, table, touch, visit
@@ -165,15 +165,22 @@ def test_leads_match_visits_within_48_hours_in_either_order_exactly_once(store,
     assert mapping_of(read_daily_ad_leads(store), "ad_id", "paid_leads") == {None: 4, 2: 1}
 
 
-def test_copies_of_a_visit_are_spread_and_any_arrivals_release_their_state(store, feed):
-    stream = feed(stream_lead_attribution)
-    stream.deliver(visits=[visit()] * 100, leads=[lead()])
+def test_a_visit_that_keeps_arriving_is_spread_over_its_salts(store, feed):
+    stream = feed(partial(stream_lead_attribution, salts=8))
+    stream.deliver(visits=[visit(loaded=at(DAY, 25 + n / 100)) for n in range(100)], leads=[lead()])
     assert mapping_of(read_daily_ad_leads(store), "ad_id", "paid_leads") == {1: 100}
     assert len(set(rows_of(store.read(MATCHED_LEADS).select(F.input_file_name())))) == 2
 
+
+def test_copies_are_held_as_counts_and_any_arrivals_release_their_state(store, feed):
+    stream = feed(stream_lead_attribution)
+    stream.deliver(visits=[visit()] * 3_000, leads=[lead()] * 1_000)
+    assert mapping_of(read_daily_ad_leads(store), "ad_id", "paid_leads") == {1: 3_000_000}
+    files = len(list(Path(stream.streams.location).rglob("part-*")))
+
     unpaid, foreign = visit(None, channel="Direct", loaded=at(AS_OF)), lead(None, category=2010, loaded=at(AS_OF))
     (join,) = stream.deliver(visits=[unpaid], leads=[foreign]).lastProgress["stateOperators"]
-    assert join["numRowsRemoved"] == 100 + VISIT_SALTS
+    assert 2 <= join["numRowsRemoved"] <= files
 
 
 def test_a_job_with_an_interval_keeps_running(spark, store, feed):
