@@ -17,10 +17,10 @@ from adfunnel.documents import layout, typed_json
 from adfunnel.documents.layout import DAILY, LIVE, MONTHLY, PERIOD_KEYS, SECTION_KEYS, SEGMENT
 from adfunnel.documents.splitting import UnreadableDocument, split_body, split_file
 from adfunnel.documents.typed_json import Fields, Items, Keyed, Layout, Positions
-from adfunnel.functions.frames import stack, union_all
+from adfunnel.functions.frames import materialize_lookup, stack, union_all
 from adfunnel.functions.scalars import total
 from adfunnel.operators.periods import ROLLING
-from adfunnel.session import materialize_measuring
+from adfunnel.session import materialize, materialize_measuring, parallel_tasks
 
 # Top-level text fields, and the measures that each kind of document keeps.
 _STAMPS = {
@@ -113,6 +113,23 @@ def parse_documents(archive: DataFrame, kind: str) -> DataFrame:
     return _with_document(_checked(archive, kind), kind)
 
 
+def parse_periods(archive: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """The readable documents of this kind, parsed, and the `snapshot_id` of each of the others.
+
+    A monthly or daily document is only checked for its syntax where it is read. Its periods are typed in other tasks,
+    so it comes as many rows, each with a `document` that holds just one of them.
+    """
+    if PERIOD_KEYS.get(kind):
+        periods = F.posexplode(F.expr(document_layout(kind).divided("node"))).alias("part", "node")
+        divided = _checked(archive, kind).select("snapshot_id", periods)
+        spread = divided.repartition(parallel_tasks(archive.sparkSession), "snapshot_id", "part")
+        parts = materialize(_with_document(spread.withColumn("readable", _readable(kind)), kind))
+    else:
+        parts = materialize(parse_documents(archive, kind))
+    unreadable = parts.where(~F.col("readable")).select("snapshot_id").distinct()
+    return parts.join(materialize_lookup(unreadable), "snapshot_id", "left_anti"), unreadable
+
+
 def _latest(archive: DataFrame, kind: str) -> DataFrame:
     return _checked(archive, kind).where("readable").orderBy(F.desc("snapshot_id")).limit(1)
 

@@ -220,8 +220,18 @@ def read_scalars(spark: SparkSession, path: str) -> DataFrame:
     members = lines.where(~F.col("opens")).join(_locate_runs(lines, deepest), ["split", "run"])
     # Parsing costs far more than reading, so it is spread wider than the file's splits.
     spread = members.repartition(spark.sparkContext.defaultParallelism, "serial")
-    nodes = spread.select(F.inline(_scalars(F.col("path"), F.concat(index, "text"))).alias("path", "text", "is_string"))
+    return _scalar_rows(spread, F.col("path"), F.concat(index, "text"))
 
+
+def document_scalars(members: DataFrame) -> DataFrame:
+    """What `read_scalars` would find in the document of these members, whose list items are keyed by their index."""
+    path = F.aggregate("parent", F.lit(""), _pointer)
+    name = F.when(F.col("in_list"), F.col("key").cast("bigint").cast("string")).otherwise(F.col("key"))
+    return _scalar_rows(members.dropna(subset="json"), path, F.concat(_label(name), "json"))
+
+
+def _scalar_rows(rows: DataFrame, path: Column, member: Column) -> DataFrame:
+    nodes = rows.select(F.inline(_scalars(path, member)).alias("path", "text", "is_string"))
     text, is_string = F.col("text"), F.col("is_string")
     is_text = is_string | text.isin("true", "false")
     return nodes.select(

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfunnel.documents import typed_json
-from adfunnel.functions.frames import broadcast_if_small
-from adfunnel.session import materialize, materialize_measuring
+from adfunnel.functions.frames import materialize_lookup
+from adfunnel.session import materialize, materialize_measuring, parallel_tasks
 from adfunnel.sources.files import Files
 
 _BLANKS = " \t\r\n"
@@ -90,11 +90,9 @@ def _pieces(records: DataFrame, depth: int, file_bytes: int | None = None) -> Da
     numbers = [(F.col(f"{name}_before") + F.col(name)).alias(name) for name in ("member", "piece")]
     in_order = F.sort_array(F.collect_list(F.struct("split", "serial", "text")))
     from_depth = F.min_by("depth_before", F.struct("split", "serial"))
-    spark = records.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return materialize(
         cut.select("split", "serial", "text", "depth", "depth_before", *numbers)
-        .repartition(tasks, "piece")
+        .repartition(parallel_tasks(records.sparkSession), "piece")
         .groupBy("member", "piece")
         .agg(
             F.btrim(F.array_join(in_order["text"], ","), F.lit(_BLANKS)).alias("text"),
@@ -124,7 +122,10 @@ def _sections(pieces: DataFrame) -> DataFrame:
     """Per top-level member: its key as `label` and `section`, its `opening` bracket, and whether it is `current`."""
     member = F.regexp_replace("text", r"\A\{\s*+", "")
     heads = pieces.where(F.col("from_depth") <= 1).select(
-        "member", _label(member).alias("label"), F.regexp_extract(_value(member), r"\A[{\[]", 0).alias("opening")
+        "member",
+        F.col("piece").alias("first_piece"),
+        _label(member).alias("label"),
+        F.regexp_extract(_value(member), r"\A[{\[]", 0).alias("opening"),
     )
     is_last = F.col("member") == F.max("member").over(Window.partitionBy("section"))
     return heads.withColumn("section", _name(F.col("label"))).withColumn("current", is_last)
@@ -144,10 +145,10 @@ def _standalone() -> Column:
 def _members(pieces: DataFrame, depth: int) -> DataFrame:
     opened, in_list = (F.col("opening") != "") & F.lit(depth > 1), (F.col("opening") == "[") & F.lit(depth > 1)
     section, whole, inner = F.col("section"), F.col("whole"), _content(F.col("whole"))
-    position = F.lpad(F.col("piece").cast("string"), 19, "0")
+    position = F.lpad((F.col("piece") - F.col("first_piece")).cast("string"), 19, "0")
     json = F.when(in_list, inner).when(opened, _value(inner)).otherwise(whole)
     described = (
-        pieces.join(broadcast_if_small(materialize(_sections(pieces))), "member")
+        pieces.join(materialize_lookup(_sections(pieces)), "member")
         .withColumn("body", _standalone())
         .withColumn("whole", _value(_content(F.col("body"))))
         .select(
@@ -164,5 +165,5 @@ def _members(pieces: DataFrame, depth: int) -> DataFrame:
 
     last = F.max("piece").over(Window.partitionBy("member", "key"))
     overridden = checked.select("piece", last.alias("last")).where(F.col("piece") < F.col("last")).drop("last")
-    current = checked.where("current").join(broadcast_if_small(materialize(overridden)), "piece", "left_anti")
+    current = checked.where("current").join(materialize_lookup(overridden), "piece", "left_anti")
     return current.select("parent", "in_list", "key", "json", "node")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,14 +50,14 @@ class Keyed:
     opening = "{"
 
     def fits(self, node: str) -> str:
-        return f"forall({self._members(node)}, member -> {_fits('member.text', self.member)})"
+        return f"forall({self.members(node)}, member -> {_fits('member.text', self.member)})"
 
     def value(self, node: str) -> str:
         entry = f"struct({_value('member.key', 'string')}, {_value('member.text', self.member)})"
-        return f"map_from_entries(transform({self._members(node)}, member -> {entry}))"
+        return f"map_from_entries(transform({self.members(node)}, member -> {entry}))"
 
     @staticmethod
-    def _members(node: str) -> str:
+    def members(node: str) -> str:
         """The parser keeps repeated keys. Sorted by key and place, the last of each is followed by another key."""
         entries = f"map_entries(from_json({node}, 'map<string, string>'))"
         placed = f"transform({entries}, (entry, at) -> named_struct('key', entry.key, 'at', at, 'text', entry.value))"
@@ -79,6 +80,20 @@ class Fields:
         values = (f"'{name}', {_value(self._member(name), layout)}" for name, layout in self.members.items())
         return _let("parts", self._parts(node), f"if(parts IS NULL, NULL, named_struct({', '.join(values)}))")
 
+    def divided(self, node: str) -> str:
+        """Nodes of this layout with one member each, a `Keyed` one cut down to one key. All fit if `node` does."""
+
+        def nodes_of(name: str, layout: Layout) -> str:
+            member, label = self._member(name), f"'{STRING_MARK}{name}'"
+            whole = f"array({_object(label, member)})"
+            if not isinstance(layout, Keyed):
+                return whole
+            per_key = f"transform({layout.members(member)}, it -> {_object(label, _object('it.key', 'it.text'))})"
+            return f"if(startswith({member}, '{{'), {per_key}, {whole})"
+
+        nodes = _let("parts", self._parts(node), f"concat({', '.join(starmap(nodes_of, self.members.items()))})")
+        return f"if(startswith({node}, '{{'), {nodes}, array({node}))"
+
     def _parts(self, node: str) -> str:
         return f"from_json({node}, '{', '.join(f'{STRING_MARK}{name} string' for name in self.members)}')"
 
@@ -135,5 +150,15 @@ def _value(node: str, layout: Layout) -> str:
     return f"try_cast({node} AS {layout})" if isinstance(layout, str) else layout.value(node)
 
 
+def _json(node: str) -> str:
+    """A node as JSON again. Only strings have lost their quotes."""
+    quoted = _let("listed", "to_json(array(text))", "substr(listed, 2, length(listed) - 2)")
+    return _let("text", node, f"if(startswith(text, '{STRING_MARK}'), {quoted}, coalesce(text, 'null'))")
+
+
+def _object(key: str, node: str) -> str:
+    return f"concat('{{', {_json(key)}, ':', {_json(node)}, '}}')"
+
+
 def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -58,6 +58,12 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
     return F.broadcast(lookup) if lookup.offset(max_rows).isEmpty() else lookup
 
 
+def materialize_lookup(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """`broadcast_if_small` for a table that is dear to compute: it is stored, and counted on the way."""
+    stored, size = materialize_measuring(lookup, F.count("*"))
+    return F.broadcast(stored) if size <= max_rows else stored
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join on which null matches null, keeping one copy of the key columns."""
     other = {key: f"_right_{key}" for key in keys}

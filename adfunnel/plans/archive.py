@@ -135,13 +135,13 @@ def import_archive(store: Store, archive: DataFrame, kind: str) -> Mapping[str,
 
     Documents that can't be read don't stop the import: they are listed in the section "unreadable".
     """
-    documents = materialize(importing.parse_documents(archive, kind))
+    documents, unreadable_ids = importing.parse_periods(archive, kind)
     if kind == SEGMENT:
         sections = dict(zip(("segment", "total"), importing.flatten_segments(documents)))
     else:
         parts = zip(SECTIONS, importing.flatten_dataset(documents, kind))
         sections = {name: rows for name, rows in parts if rows is not None}
-    sections["unreadable"] = documents.where(~F.col("readable")).select("snapshot_id")
+    sections["unreadable"] = unreadable_ids
 
     tables = {name: Table.like(f"archive_{kind}_{name}", rows) for name, rows in sections.items()}
     writes = [partial(store.replace, tables[name], rows) for name, rows in sections.items()]

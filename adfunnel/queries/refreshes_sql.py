@@ -41,12 +41,12 @@ SELECT *, 'failed' AS status FROM ({PREVIOUS_LIVE}) WHERE NOT (SELECT passed FRO
 UNION ALL BY NAME SELECT *, 'written' AS status FROM fresh WHERE (SELECT passed FROM gate)
 """
 
-_WITH_SAVES = f"{funnels.FUNNEL}, count(DISTINCT client_id) FILTER (save_count > 0) AS save_users"
 RECOUNTED_WINDOW = f"""
-WITH recent AS (FROM {funnels.TOUCHES} WHERE {funnels.IN_WINDOW})
-SELECT 'summary' AS section, vertical, channel, NULL::VARCHAR AS campaign, {_WITH_SAVES}
-FROM {funnels.CELLS} LEFT JOIN recent USING (vertical, channel) GROUP BY ALL
-UNION ALL SELECT 'campaign', vertical, channel, campaign, {_WITH_SAVES} FROM recent GROUP BY ALL HAVING users >= 100
+SELECT s.*, adview_users, lead_users, total_leads FROM ({funnels.RECOUNT_SAVE_USERS}) AS s JOIN (
+    SELECT 'summary' AS section, * FROM ({funnels.ROLLING_FUNNEL})
+    UNION ALL BY NAME SELECT 'campaign' AS section, * FROM ({funnels.ROLLING_CAMPAIGN_FUNNEL})
+) AS c ON s.section = c.section AND s.vertical = c.vertical AND s.channel = c.channel
+    AND s.campaign IS NOT DISTINCT FROM c.campaign
 """
 
 LAST_ARRIVALS = """

@@ -47,6 +47,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """The tasks for work that costs far more than its bytes suggest, which adaptive execution would bunch together."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that reuse is cheap and survives lost executors."""
     spark = rows.sparkSession

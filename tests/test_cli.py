@@ -7,9 +7,10 @@ from pyarrow import parquet
 
 from adfunnel.cli import main
 from adfunnel.plans.live import read_live
+from adfunnel.plans.visit_buckets import CAMPAIGN_AD_LEADS
 from adfunnel.sources.store import Store
 from adfunnel.streaming.daily_spend import read_daily_spend
-from tests.support import DAY, cost, rows_of, visit, write_sources
+from tests.support import DAY, cost, lead, rows_of, visit, write_sources
 
 
 def test_refresh_publish_and_move_to_another_store(spark, data_dir, tmp_path, store, capsys):
@@ -26,6 +27,15 @@ def test_refresh_publish_and_move_to_another_store(spark, data_dir, tmp_path, st
     assert main(["restore", "live", str(tmp_path / "missing.json"), "--store", other.root]) == 1
 
 
+def test_compaction_attribution_and_health_run_from_the_command_line(spark, tmp_path, store, capsys):
+    location = write_sources(spark, tmp_path / "in", visits=[visit()], leads=[lead()])
+    common = ["--store", store.root, "--as-of", "2026-09-01"]
+    for command in (["merge-late"], ["attribute", "--buckets", "2"], ["health", "--window-days", "7"]):
+        assert main([*command, "--sources", location, *common]) == 0
+    assert main(["compact", *common]) == 0 and "compacted 2026-08" in capsys.readouterr().out
+    assert rows_of(store.read(CAMPAIGN_AD_LEADS)) == [(DAY, "spring", 1, 1)]
+
+
 def test_a_blocked_refresh_exits_with_an_error(spark, tmp_path, store, capsys):
     assert main(["refresh", "--sources", write_sources(spark, tmp_path / "in"), "--store", store.root]) == 1
     assert "live: failed (too few rows" in capsys.readouterr().out

@@ -163,7 +163,12 @@ def test_randomly_damaged_documents_are_judged_as_a_plain_type_check_judges_them
     parsed = importing.parse_documents(archive_of(spark, "monthly", *texts), "monthly")
     expected = [body is not None and fits(body, layout) for body in map(loaded, texts)]
     assert rows_of(parsed, "snapshot_id", "readable") == list(enumerate(expected))
-    assert all(expected[row.snapshot_id] for row in importing.flatten_dataset(parsed, "monthly").stacked().collect())
+    rows = rows_of(importing.flatten_dataset(parsed, "monthly").stacked())
+    assert all(expected[snapshot_id] for snapshot_id, *_ in rows)
+
+    periods, unreadable = importing.parse_periods(archive_of(spark, "monthly", *texts), "monthly")
+    assert rows_of(unreadable) == [(number,) for number, readable in enumerate(expected) if not readable]
+    assert rows_of(importing.flatten_dataset(periods, "monthly").stacked()) == rows
 
 
 def test_of_repeated_keys_the_last_counts_at_every_level(spark):

@@ -163,7 +163,9 @@ def test_spend_ahead_of_the_cursor_is_upserted_and_never_deleted(spark, store):
     assert mapping_of(daily.read_daily(store).spend, "campaign", "spend") == {None: 7, "refunded": 5}
 
 
-@pytest.mark.parametrize("doomed", [DAILY_SPEND.stored, DAILY_SUMMARY.stored, None], ids=["spend", "summary", "progress"])
+@pytest.mark.parametrize(
+    "doomed", [DAILY_SPEND.stored, DAILY_SUMMARY.stored, None], ids=["spend", "summary", "progress"]
+)
 def test_an_interrupted_daily_load_is_repaired_by_the_next(spark, store, doomed):
     days = [JULY - timedelta(days=1), JULY, DAY]
     sources = sources_of(spark, visits=[visit(day=day) for day in days], spend=[cost(5, day=day) for day in days])

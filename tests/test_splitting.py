@@ -9,11 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from adfunnel.documents import importing
+from adfunnel.documents.json_file import document_scalars
 from adfunnel.documents.splitting import UnreadableDocument
 from adfunnel.functions.dates import DateRange
 from adfunnel.session import run_concurrently
 from tests.support import rows_of
-from tests.test_documents import CELL, FUNNEL_DOCUMENTS, ODD_NAMES, archive_of, damaged, imported, with_repeated_keys
+from tests.test_documents import (
+    CELL,
+    FUNNEL_DOCUMENTS,
+    ODD_NAMES,
+    archive_of,
+    as_scalars,
+    damaged,
+    imported,
+    scalars,
+    with_repeated_keys,
+)
 
 TRICKY_NAMES = [*ODD_NAMES[:-1], ",", '",', '\\",\\', "},{", ":[", ",,"]
 BODIES = [
@@ -59,7 +70,7 @@ def test_a_large_daily_document_is_read_and_typed_in_several_tasks(spark, tmp_pa
     days = [day.isoformat() for day in DateRange(date(2025, 1, 1), date(2025, 2, 9))]
     document = {
         "daily_summary": {day: {"pty": {"Display": CELL | {"dau": number}}} for number, day in enumerate(days)},
-        "note": "longer than a split, " * 200,
+        "note": ["longer than a split, " * 200, {"a/b": [None, True]}, [], 1.5],
         "spend_by_day": {day: {name: {"spend": 1} for name in TRICKY_NAMES} for day in days},
     }
     path = tmp_path / "daily.json"
@@ -69,6 +80,6 @@ def test_a_large_daily_document_is_read_and_typed_in_several_tasks(spark, tmp_pa
     parts, members = importing.read_document(spark, str(path), "daily")
     per_task = rows_of(parts.groupBy(F.spark_partition_id()).count(), "count")
     assert len(per_task) >= 8 and per_task[-1][0] < len(days)
-    assert reassembled(members.collect()) == document
+    assert reassembled(members.collect()) == document and as_scalars(document_scalars(members)) == scalars(document)
     whole = imported(spark, "daily", document).stacked()
     assert rows_of(importing.flatten_dataset(parts, "daily").stacked().drop("snapshot_id")) == rows_of(whole)
