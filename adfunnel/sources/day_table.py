@@ -83,11 +83,12 @@ class DayTable:
         if merged:
             rows, days = materialize_measuring(rows.select(*self.columns), F.collect_set("date"))
         restated = merged.intersection(map(month_of, days))
-        by_day = spread_in_ranges(rows.where(~month_label().isin(*restated)), self.key)
+        in_merged_month = month_label().isin(*restated)
+        by_day = spread_in_ranges(rows.where(~in_merged_month), self.key)
         store.overwrite_partitions(self.stored, _filed(by_day, F.col("date").cast("string")))
         if restated:
             other_days = self.read_with_files(store, restated).where(~F.col("date").isin(days))
-            self._rewrite(store, other_days.select(*self.columns).unionByName(rows), restated)
+            self._rewrite(store, other_days.select(*self.columns).unionByName(rows.where(in_merged_month)), restated)
 
     def upsert(self, store: Store, rows: DataFrame) -> None:
         """Add or replace rows by key, null matching null. `rows` are read twice, so they should be cheap to read."""

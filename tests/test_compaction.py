@@ -85,9 +85,10 @@ def test_a_stop_at_any_step_loses_and_doubles_no_row(spark, history, tmp_path):
     run_concurrently(spark, [partial(stop_and_finish, step) for step in range(1, 6)])
 
 
-def test_days_of_a_compacted_month_can_be_restated_and_added(spark, history, store):
+@pytest.mark.parametrize("as_of", [AS_OF, date(2026, 9, 1)], ids=["beside an open month", "all closed"])
+def test_days_of_a_compacted_month_can_be_restated_and_added(spark, history, store, as_of):
     copytree(history.root, store.root)
-    daily.compact_history(store, date(2026, 9, 1))
+    daily.compact_history(store, as_of)
     assert daily.day_cursor(store) == DAY
     next_day = DAY + timedelta(days=1)
     visits = [*VISITS, visit("late", day=JULY, loaded=at(AS_OF)), visit(day=next_day)]
@@ -96,7 +97,8 @@ def test_days_of_a_compacted_month_can_be_restated_and_added(spark, history, sto
     daily.merge_late_days(sources, store, AS_OF, RULES)
     held = rows_of(daily.read_daily(store).checksums("date"), "date", "cells", "user_cell_sum", "spend")
     assert held == [*((day, 8, 1 + (day == JULY), 20) for day in DAYS), (next_day, 8, 1, 9)]
-    assert daily.day_cursor(store) == next_day and len(data_files(store)) == 4
+    assert daily.day_cursor(store) == next_day
+    assert all(row.closed == (row.files == 1) for row in daily.describe_storage(store, as_of).collect())
 
 
 def test_a_load_after_a_stopped_compaction_builds_on_the_standby_copy(history, store):

@@ -14,7 +14,7 @@ from adfunnel.plans.refresh import refresh_all
 from adfunnel.plans.tables import MONTHLY_HISTORY
 from adfunnel.queries import refreshes
 from tests.support import AS_OF, DAY, at, cost, rows_of, sources_of, table, touch, visit, week_row, write_sources
-from tests.test_refresh import MINIMUMS, RULES, Crash, CrashingStore, two_campaigns
+from tests.test_refresh import MINIMUMS, RULES, Crash, CrashingStore, restore, two_campaigns
 
 OLD, NEW = "2025-12-02T03:00:00+00:00", "2026-08-22T07:41:09+00:00"
 CELL = {"pty": {"Display": {"dau": 9, "save": 4, "totalLead": 5}}}
@@ -109,6 +109,20 @@ def test_an_unreadable_document_fails_its_stage_and_stays_as_do_the_later_ones(s
     assert abs(datetime.fromisoformat(stamp) - started) < timedelta(minutes=1)
 
 
+def test_an_empty_document_and_then_two_restored_ones_add_up(spark, store):
+    path = install(store, "monthly", "{}")
+    archive.adopt_document(store, "monthly")
+    first = {"monthly_summary": {"2025-10": CELL, "2025-11": CELL}, "remark": [1, 2], "current_month": "2025-11"}
+    second = {"monthly_summary": {"2025-11": {"veh": {"Display": {}}}}, "remark": {"a": 3}}
+    for document in (first, second):
+        restore(store, "monthly", document)
+    archive.export_if_changed(store, "monthly", AS_OF, generated_at=datetime.fromisoformat(NEW))
+    added = {"generated_at": NEW, "monthly_campaigns": {}, "spend_by_month": {}}
+    months = first["monthly_summary"] | second["monthly_summary"]
+    assert json.loads(path.read_bytes()) == second | added | {"monthly_summary": months}
+    assert rows_of(read_monthly(store).summary, "month", "vertical") == [("2025-10", "pty"), ("2025-11", "veh")]
+
+
 def test_an_interrupted_adoption_exports_nothing_and_starts_over(store):
     path = install(store, "monthly", json.dumps(DOCUMENTS["monthly"]))
     with pytest.raises(Crash):
