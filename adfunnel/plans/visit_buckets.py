@@ -1,6 +1,6 @@
 """Keeps visits and leads in the same buckets by visit, so that attributing leads shuffles neither of them.
 
-Each day is shuffled once, when it is landed, and again only if it changes. After that any span of history can be
+A day is shuffled when it is landed, and again only if it changes. After that any span of history can be
 attributed, for any vertical or set of channels, by reading the two tables bucket by bucket. Equal rows are landed as
 one row with a count, so a visit that comes a million times doesn't swell its bucket.
 """
