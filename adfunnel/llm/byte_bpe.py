@@ -34,12 +34,14 @@ LEXICON_BYTES = 32_000_000
 COUNTING_BYTES = 32 << 20
 # The fold takes time quadratic in a word's length, so longer words are merged with a heap, to the same result.
 FOLDED_WORD_BYTES = 512
-# Spark searches a map from end to end, so the rank map is stored as an array of this many small maps.
+# Spark searches a map from end to end, so a rank map is stored as an array of this many small maps.
 RANK_BUCKETS = 1 << 14
 
-_OFFSET_BITS = FOLDED_WORD_BYTES.bit_length()
-_OFFSET_MASK = (1 << _OFFSET_BITS) - 1
-_UNRANKED = 2**31 - 1
+_RANK_BITS, _OFFSET_BITS = 24, FOLDED_WORD_BYTES.bit_length()
+_BUCKET_SHIFT = 6
+_UNRANKED = (1 << _RANK_BITS) - 1
+# Modulo this, the CRC-32 tells apart all single bytes and the empty string.
+_BYTE_SLOTS = 1792
 _LEXICON = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 
@@ -52,6 +54,8 @@ class Vocabulary:
     def __post_init__(self):
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary must rank each of the 256 single bytes.")
+        if not all(0 <= rank < _UNRANKED for rank in self.ranks.values()):
+            raise ValueError(f"Ranks must lie from 0 to below {_UNRANKED}.")
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Vocabulary":
@@ -72,8 +76,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LE
     frequent = _frequent_words(documents, rank_map, lexicon_words)
     lexicon = _Lexicon(context.broadcast(frequent), context.broadcast(vocabulary.ranks))
     stretches = map_texts(F.col("text"), lexicon.stretches, "array<struct<known: array<int>, unknown: binary>>")
-    completed = F.transform(stretches, lambda part: F.concat(part.known, _merge_word(part.unknown, rank_map)))
-    return documents.withColumn("token_ids", F.flatten(completed))
+    completed = F.transform(stretches, lambda part: F.array(part.known, _merge_word(part.unknown, rank_map)))
+    return documents.withColumn("token_ids", F.flatten(F.flatten(completed)))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -86,62 +90,62 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _merge_word(word: Column, rank_map: Column) -> Column:
-    """The token ids of one binary word."""
+    """The token ids of one binary word. One that is a token itself isn't merged at all."""
 
-    def with_table(table: Column) -> Column:
-        def rank_of(piece: Column) -> Column:
-            return table[F.crc32(piece).bitwiseAND(RANK_BUCKETS - 1)][F.hex(piece)]
-
-        return _let(word, lambda held: F.when(F.length(held) > 0, _fold(held, rank_of)).otherwise(F.array()))
+    def ids_of(held: Column, ranks: Column) -> Column:
+        own = ranks.of_words[F.crc32(held).bitwiseAND(RANK_BUCKETS - 1)][F.hex(held)]
+        return F.when(own.isNull(), _fold(held, ranks)).otherwise(F.array(own))
 
     # Bound once, or else the plan would hold a copy of the whole map for each place that looks something up.
-    return _let(rank_map, with_table)
+    return _let(rank_map, lambda only: _let(only[0], lambda ranks: _let(word, lambda held: ids_of(held, ranks))))
 
 
-def _fold(word: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """Unless the word is a token itself, its best-ranked adjacent pair is merged until no pair has a rank.
+def _fold(word: Column, ranks: Column) -> Column:
+    """Start from a word's bytes, and merge its best-ranked adjacent pair until no pair has a rank.
 
-    The fold's state has an entry per byte, which is null unless a piece ends there. Otherwise it packs, from the
-    highest bits down, the rank of joining that piece to the next, the byte before that pair and the pair's last byte.
-    So the smallest entry is the leftmost of the best pairs, and a merge changes only the two entries that it names.
+    The fold's state has an entry per piece, and a blank one at each end. From the highest bits down, an entry packs
+    the rank of joining the piece to the next, its offset and its own id. So the smallest entry is the leftmost of the
+    best pairs, and its rank is the id of the merged piece.
     """
+    piece_bits = _OFFSET_BITS + _RANK_BITS
 
-    def before_of(pair: Column) -> Column:
-        return F.shiftright(pair, _OFFSET_BITS).bitwiseAND(_OFFSET_MASK).cast("int") - 1
-
-    def last_of(pair: Column) -> Column:
-        return pair.bitwiseAND(_OFFSET_MASK).cast("int")
+    def entry(piece: Column, own: Column, following: Column) -> Column:
+        pair = F.shiftleft(own, _RANK_BITS).bitwiseOR(following)
+        bucket = F.shiftleft(own, _BUCKET_SHIFT).bitwiseXOR(following).bitwiseAND(RANK_BUCKETS - 1)
+        rank = F.coalesce(ranks.of_pairs[bucket][pair], F.lit(_UNRANKED))
+        return F.shiftleft(rank, piece_bits).bitwiseOR(piece)
 
-    def rank_between(before: Column, last: Column) -> Column:
-        return _let(F.substring(word, before + 2, last - before), rank_of)
+    def first_entries(ids: Column) -> Column:
+        def first_entry(own: Column, at: Column) -> Column:
+            return entry(F.shiftleft(at.cast("long"), _RANK_BITS).bitwiseOR(own), own, F.get(ids, at + 1))
 
-    def pair_around(at: Column, before: Column, last: Column) -> Column:
-        rank = F.coalesce(F.when(at < last, rank_between(before, last)), F.lit(_UNRANKED)).cast("long")
-        return F.shiftleft(rank, 2 * _OFFSET_BITS) + (F.shiftleft(before + 1, _OFFSET_BITS) + last)
+        return F.transform(ids, first_entry)
 
-    def merged(pairs: Column, before: Column, last: Column) -> Column:
-        def after_merge(pair: Column, at: Column) -> Column:
-            grown = F.when(at == last, F.array(before, last_of(pair))).otherwise(F.array(before_of(pair), last))
-            neighbour = _let(grown, lambda ends: pair_around(at, ends[0], ends[1]))
-            return F.when(at > last, pair).when(at < before, pair).when((at == last) | (at == before), neighbour)
+    def merged(entries: Column, at: Column) -> Column:
+        joined = F.shiftright(entries[at - 1], piece_bits)
+        before, after = entries[at - 2], entries[at + 1].bitwiseAND(_UNRANKED)
+        offset = entries[at - 1].bitwiseAND((1 << piece_bits) - 1 - _UNRANKED)
+        changed = F.array(
+            entry(before.bitwiseAND((1 << piece_bits) - 1), before.bitwiseAND(_UNRANKED), joined),
+            entry(offset.bitwiseOR(joined), joined, after),
+        )
+        return F.flatten(F.array(F.slice(entries, 1, at - 2), changed, F.slice(entries, at + 2, FOLDED_WORD_BYTES)))
 
-        return F.transform(pairs, after_merge)
+    def step(entries: Column, _: Column) -> Column:
+        best = F.array_min(entries)
+        merge = _let(F.array_position(entries, best).cast("int"), lambda at: merged(entries, at))
+        return F.when(best < _UNRANKED << piece_bits, merge).otherwise(entries)
 
-    def step(pairs: Column, best: Column) -> Column:
-        merge = _let(before_of(best), lambda before: _let(last_of(best), lambda last: merged(pairs, before, last)))
-        return F.when(best < _UNRANKED << 2 * _OFFSET_BITS, merge).otherwise(pairs)
+    def token_ids(entries: Column) -> Column:
+        return F.transform(F.slice(entries, 2, F.size(entries) - 2), lambda it: it.bitwiseAND(_UNRANKED).cast("int"))
 
-    def ids_of(pairs: Column) -> Column:
-        ids = F.transform(pairs, lambda pair, at: F.when(pair.isNotNull(), rank_between(before_of(pair), at)))
-        return F.array_compact(ids)
+    def byte_id(at: Column) -> Column:
+        byte = ranks.of_bytes[F.crc32(F.substring(word, at, 1)) % _BYTE_SLOTS]
+        return F.when(at > 0, byte).otherwise(F.lit(_UNRANKED).cast("long"))
 
-    def fold(last: Column) -> Column:
-        places = F.sequence(F.lit(0), last)
-        start = F.transform(places, lambda at: pair_around(at, at - 1, F.least(at + 1, last))).cast("array<long>")
-        return F.aggregate(places, start, lambda pairs, _: _let(F.array_min(pairs), lambda it: step(pairs, it)), ids_of)
-
-    whole = _let(rank_of(word), lambda rank: F.when(rank.isNotNull(), F.array(rank)))
-    return F.coalesce(whole, _let(F.length(word) - 1, fold))
+    start = _let(F.transform(F.sequence(F.lit(0), F.length(word) + 1), byte_id), first_entries).cast("array<long>")
+    turns = F.array_repeat(F.lit(0), F.length(word) - 1)
+    return F.aggregate(turns, start, step, token_ids)
 
 
 def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -168,8 +172,11 @@ def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once however often `use` mentions it. Spark shares no subexpressions inside a lambda."""
-    return F.transform(F.array(value), use)[0]
+    """Evaluate `value` once however often `use` mentions it. Spark shares no subexpressions inside a lambda.
+
+    A fold over nothing is the cheapest way to bind it, since `transform` would copy the result.
+    """
+    return F.aggregate(F.array(), value, lambda held, _: held, use)
 
 
 @lru_cache(maxsize=8)
@@ -181,16 +188,29 @@ def _session_constant(spark: SparkSession, json_text: str, schema: str) -> Colum
     """
     name = f"session.constant_{uuid.uuid4().hex}"
     spark.sql(f"DECLARE VARIABLE {name} {schema}")
-    spark.sql(f"SET VARIABLE {name} = from_json(:text, '{schema}')", {"text": json_text})
+    with_text_keys = schema.replace("map<long", "map<string")
+    spark.sql(f"SET VARIABLE {name} = cast(from_json(:text, '{with_text_keys}') AS {schema})", {"text": json_text})
     return F.expr(name)
 
 
 def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
-    """Ranks by the piece's CRC-32 and then by its hexadecimal form."""
-    buckets = [{} for _ in range(RANK_BUCKETS)]
-    for piece, rank in vocabulary.ranks.items():
-        buckets[zlib.crc32(piece) % RANK_BUCKETS][piece.hex().upper()] = rank
-    return _session_constant(spark, json.dumps(buckets, separators=(",", ":")), "array<map<string, int>>")
+    """Ranks `of_bytes` by their CRC-32, `of_words` by that and their hexadecimal form, and `of_pairs` by their ids.
+
+    They are the only item of an array, because a plan's description would spell out a bare struct.
+    """
+    ranks, of_bytes = vocabulary.ranks, [_UNRANKED] * _BYTE_SLOTS
+    of_words, of_pairs = ([{} for _ in range(RANK_BUCKETS)] for _ in range(2))
+    for piece, rank in ranks.items():
+        of_words[zlib.crc32(piece) % RANK_BUCKETS][piece.hex().upper()] = rank
+        if len(piece) == 1:
+            of_bytes[zlib.crc32(piece) % _BYTE_SLOTS] = rank
+        for cut in range(1, len(piece)):
+            if piece[:cut] in ranks and piece[cut:] in ranks:
+                left, right = ranks[piece[:cut]], ranks[piece[cut:]]
+                of_pairs[(left << _BUCKET_SHIFT ^ right) % RANK_BUCKETS][left << _RANK_BITS | right] = rank
+    listed = json.dumps([{"of_bytes": of_bytes, "of_words": of_words, "of_pairs": of_pairs}], separators=(",", ":"))
+    schema = "struct<of_bytes: array<long>, of_words: array<map<string, int>>, of_pairs: array<map<long, long>>>"
+    return _session_constant(spark, listed, f"array<{schema}>")
 
 
 def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
