@@ -133,9 +133,11 @@ def incremental_rolling_funnel(
     spark: SparkSession, location: str, first_run: date = date(2026, 8, 15), as_of: date = REPORT_DATE
 ) -> DataFrame:
     """The rolling cells and campaigns, savers included, from daily client bitmaps that an earlier run has begun."""
-    sources, store, measures = Sources(spark, location), Store.scratch(spark), live.live_measures(recount_saves=True)
-    update_bitmaps(sources.as_loaded_by(run_instant(first_run)), store, datasets.rolling_timeframe(first_run).dates)
-    window = datasets.rolling_timeframe(as_of)
+    store, measures = Store.scratch(spark), live.live_measures(recount_saves=True)
+    earlier, window = datasets.rolling_timeframe(first_run), datasets.rolling_timeframe(as_of)
+    # The first run has to be shown fewer rows than the files hold, so both tell changed days by their rows.
+    sources = Sources(spark, location).dated_within([earlier.dates, window.dates])
+    update_bitmaps(sources.as_loaded_by(run_instant(first_run)), store, earlier.dates)
     counted = datasets.count_datasets(sources, [window], [window], measures=measures, bitmaps=store)[window]
     return datasets.reported(counted, window).stacked()
 
@@ -254,9 +256,10 @@ def refresh_segments(spark: SparkSession, location: str) -> DataFrame:
 
 
 def refresh_other_segments(spark: SparkSession, location: str) -> DataFrame:
-    """The weekly segment table for vehicles, goods and jobs, each for the latest week that its team has delivered."""
-    store = Store.scratch(spark)
-    other_segments.refresh_other_segments(Sources(spark, location), store, OTHER_VERTICALS)
+    """Run the weekly refresh of vehicles, goods and jobs twice, each for the latest week of its own team."""
+    sources, store = Sources(spark, location), Store.scratch(spark)
+    for _ in range(2):
+        other_segments.refresh_other_segments(sources, store, OTHER_VERTICALS)
     return store.read(SEGMENTS)
 
 

@@ -85,15 +85,35 @@ OR ({IN_AUGUST} AND {_seen_by_sql("2026-08-22")})
 )"""
 REFRESHED_MONTHS = f"{_monthly_store_sql(_LAST_RUN_OF_EACH_MONTH)} SELECT * FROM store"
 
-_JULY_RUN = _monthly_store_sql(f"date BETWEEN DATE '2026-07-01' AND DATE '2026-07-31' AND {_seen_by_sql('2026-07-31')}")
-_CLOSING_RUN = _monthly_store_sql(
-    f"date BETWEEN DATE '2026-07-01' AND DATE '2026-08-02' AND {_seen_by_sql('2026-08-02')}"
-)
+
+def _since_july_sql(run_date: str) -> str:
+    """`_monthly_store_sql` after the daily runs up to this one, of which that of 2 August is the last to redo July."""
+    july_seen, august_seen = _seen_by_sql(min(run_date, "2026-08-02")), _seen_by_sql(run_date)
+    in_range = f"date BETWEEN DATE '2026-07-01' AND DATE '{run_date}'"
+    return _monthly_store_sql(f"{in_range} AND if(date < DATE '2026-08-01', {july_seen}, {august_seen})")
+
+
 RECOVERED_MONTHS = f"""
-SELECT unnest([1, 2, 3, 4]) AS run, * FROM ({_JULY_RUN} FROM store)
-UNION ALL SELECT 5, * FROM ({_CLOSING_RUN} FROM store)
+SELECT unnest([1, 2, 3, 4]) AS run, * FROM ({_since_july_sql("2026-07-31")} FROM store)
+UNION ALL SELECT 5, * FROM ({_since_july_sql("2026-08-02")} FROM store)
 """
 
+_MONTHS_TRIED = {
+    "2026-07-31": ["2026-07"],
+    "2026-08-01": ["2026-07", "2026-08"],
+    "2026-08-02": ["2026-07", "2026-08"],
+    "2026-08-03": ["2026-08"],
+}
+CLOSED_MONTHS = " UNION ALL ".join(
+    f"""FROM ({_since_july_sql(day)}
+SELECT DATE '{day}' AS as_of, *, CASE
+    WHEN month NOT IN {tried} THEN 'kept' WHEN month IN (FROM passing) THEN 'written'
+    WHEN month || '-01' = '{day}' AND NOT EXISTS (FROM {ANY_TOUCHES} WHERE date = '{day}' AND {_seen_by_sql(day)})
+        THEN 'kept' ELSE 'failed' END AS status
+FROM store)"""
+    for day, tried in _MONTHS_TRIED.items()
+)
+
 BACKFILLED_MONTHS = f"""{_monthly_store_sql("date BETWEEN DATE '2026-01-01' AND DATE '2026-07-31'")}
 SELECT month, CASE WHEN month IN (SELECT month FROM passing) THEN 'written' WHEN asked THEN 'failed'
                    ELSE 'kept' END AS status,

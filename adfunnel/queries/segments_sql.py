@@ -26,6 +26,10 @@ FROM scaled
 
 AD_PRICE_TIERS = f"SELECT ad_id, approval_year, factor, tier FROM {_TIERED}"
 
+_REGION = """
+coalesce(MAP {'Tp Hồ Chí Minh': 'HCM', 'Bình Dương': 'BD', 'Hà Nội': 'HN', 'Đà Nẵng': 'DN'}[city_name], 'other')
+"""
+
 AD_SEGMENTS = f"""
 SELECT *, domain || '-' || category_name || '-' || region || '-' || tier AS segment
 FROM (
@@ -34,8 +38,7 @@ FROM (
                 WHEN 'sell' THEN if(p.ad_id IS NULL, 'secondary_sale', 'primary_sale') END AS domain,
            MAP {{1010: 'Apartments', 1020: 'Houses', 1030: 'Offices', 1040: 'Land', 1050: 'Rooms'}}[category::INT]
                AS category_name,
-           coalesce(MAP {{'Tp Hồ Chí Minh': 'HCM', 'Bình Dương': 'BD', 'Hà Nội': 'HN', 'Đà Nẵng': 'DN'}}[city_name],
-                    'other') AS region,
+           {_REGION} AS region,
            coalesce(tier, 'unknown') AS tier
     FROM {_TIERED} AS a LEFT JOIN primary_ads AS p ON p.ad_id = a.ad_id
 )
@@ -64,19 +67,50 @@ SELECT e.*, coalesce(p.paid_leads, 0) AS paid_leads
 FROM {WEEK_ROWS} AS e LEFT JOIN ({SEGMENT_PAID_LEADS}) AS p ON p.segment IS NOT DISTINCT FROM e.segment
 )"""
 
-SEGMENT_DEMAND = f"""
+
+def _demand_sql(weeks: str) -> str:
+    """The stored rows of each vertical in `weeks` that passes its gate."""
+    return f"""
 SELECT * EXCLUDE (rank), {_PAID_SHARE} AS paid_share, rank
 FROM (
-    SELECT 'pty' AS vertical, w.* REPLACE (
+    SELECT w.* REPLACE (
                coalesce(distinct_ads, 0) AS distinct_ads, coalesce(total_leads, 0) AS total_leads,
                round_even(coalesce(lead_users, 0), 1) AS lead_users, round_even(coalesce(lead_need, 0), 1) AS lead_need,
                round_even(coalesce(lead_deficit, 0), 1) AS lead_deficit,
                round_even(extra_users_needed, 1) AS extra_users_needed),
-           row_number() OVER (ORDER BY w.lead_deficit DESC NULLS LAST, segment NULLS LAST)::INT AS rank
-    FROM {_WEEK_WITH_PAID} AS w QUALIFY count(*) OVER () >= 10
+           row_number() OVER (own ORDER BY w.lead_deficit DESC NULLS LAST, segment NULLS LAST)::INT AS rank
+    FROM ({weeks}) AS w WINDOW own AS (PARTITION BY vertical) QUALIFY count(*) OVER own >= 10
 )
 """
 
+
+SEGMENT_DEMAND = _demand_sql(f"SELECT 'pty' AS vertical, * FROM {_WEEK_WITH_PAID}")
+
+OTHER_SEGMENT_DEMAND = _demand_sql(f"""
+WITH weeks AS (
+    FROM other_effectiveness WHERE vertical IN ('veh', 'gds', 'jobs')
+    QUALIFY week_ending = max(week_ending) OVER (PARTITION BY vertical)
+), placed AS (
+    SELECT vertical, ad_id,
+           CASE ads.ad_type WHEN 'sell' THEN 'sale' WHEN 'let' THEN 'rental' END
+           || '-' || (SELECT min(category_name) FROM other_price_tiers AS named WHERE named.category = ads.category)
+           || '-' || {_REGION} || '-' || CASE
+               WHEN isnan(price) THEN 'unknown' WHEN price < nullif(mid_price, 'NaN') THEN 'low'
+               WHEN price < nullif(high_price, 'NaN') THEN 'mid' WHEN price >= high_price THEN 'high' ELSE 'unknown'
+           END AS segment
+    FROM ads JOIN categories USING (category)
+    LEFT JOIN other_price_tiers AS t ON t.city_id = ads.city_id AND t.category = ads.category
+        AND t.ad_type = ads.ad_type AND approval_year = year(make_timestamp(epoch_us(approved_at)))
+    WHERE approved_at IS NOT NULL
+), paid AS (
+    SELECT vertical, segment, date FROM leads JOIN visits USING (date, client_id, visit_id)
+    JOIN categories USING (category) JOIN placed USING (vertical, ad_id) WHERE {IS_PAID}
+)
+SELECT *, (SELECT count(*) FROM paid WHERE paid.vertical = weeks.vertical
+           AND paid.segment IS NOT DISTINCT FROM weeks.segment AND week_ending - date BETWEEN 0 AND 6) AS paid_leads
+FROM weeks
+""")
+
 SEGMENT_TOTAL = f"""
 SELECT *, {_PAID_SHARE} AS paid_share
 FROM (

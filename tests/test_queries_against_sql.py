@@ -91,6 +91,7 @@ STATEMENTS = {
     refreshes.refresh_all: refreshes_sql.STAGE_REPORTS,
     refreshes.refresh_live: refreshes_sql.REFRESHED_LIVE,
     refreshes.refresh_month: refreshes_sql.REFRESHED_MONTHS,
+    refreshes.close_month: refreshes_sql.CLOSED_MONTHS,
     refreshes.recover_month_refresh: refreshes_sql.RECOVERED_MONTHS,
     refreshes.backfill_months: refreshes_sql.BACKFILLED_MONTHS,
     refreshes.append_days: refreshes_sql.APPENDED_DAYS,
@@ -99,6 +100,7 @@ STATEMENTS = {
     refreshes.incremental_rolling_funnel: refreshes_sql.RECOUNTED_WINDOW,
     refreshes.arrival_index: refreshes_sql.LAST_ARRIVALS,
     refreshes.refresh_segments: segments_sql.SEGMENT_DEMAND,
+    refreshes.refresh_other_segments: segments_sql.OTHER_SEGMENT_DEMAND,
     streams.stream_daily_funnel: streams_sql.CLOSED_DAY_FUNNEL,
     streams.stream_late_visits: streams_sql.MISSED_BY_CLOSED_DAYS,
     streams.stream_monthly_campaigns: streams_sql.RUNNING_MONTHLY_CAMPAIGNS,
