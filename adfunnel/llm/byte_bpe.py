@@ -249,8 +249,17 @@ def _frequent_words(documents: DataFrame, rank_map: Column, max_words: int) -> l
 
 
 def _hashes(words: pa.Array, at_once: int = 1 << 16) -> np.ndarray:
-    buffers = (TextBytes.of(words.slice(start, at_once)) for start in range(0, len(words) + 1, at_once))
-    return np.concatenate([buffer.hashes(buffer.offsets[:-1], buffer.offsets[1:]) for buffer in buffers]).view(np.int64)
+    """Hashed straight from the Arrow buffer. The empty word gets any hash, which the lookup's comparison catches."""
+
+    def of_slice(part: pa.Array) -> np.ndarray:
+        _, offsets, data = part.buffers()
+        offsets = np.frombuffer(offsets, np.int32)[part.offset :][: len(part) + 1].astype(np.int64)
+        buffer = TextBytes(bytes(data[offsets[0] : offsets[-1]]) + b"\n", offsets - offsets[0])
+        starts = buffer.offsets[:-1]
+        return buffer.hashes(starts, np.maximum(buffer.offsets[1:], starts + 1))
+
+    parts = (of_slice(words.slice(start, at_once)) for start in range(0, len(words), at_once))
+    return np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64)
 
 
 class _Lexicon:
@@ -286,7 +295,9 @@ class _Lexicon:
     def _known_ids(self, words: pa.Array) -> pa.ListArray:
         """The ids of the distinct words that are in the table or too long to fold, and null for the others."""
         listed_words, listed_ids, rows_by_hash = self._index
-        found = rows_by_hash.get(_hashes(words))
+        # In order of hash, one search finds in the cache what the one before it has read.
+        hashes, places = np.unique(_hashes(words), return_inverse=True)
+        found = rows_by_hash.get(hashes)[places]
         slots = pa.array(found - 1, mask=found == 0)
         ids = listed_ids.take(pc.if_else(pc.equal(listed_words.take(slots), words), slots, None))
 
