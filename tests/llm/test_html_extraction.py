@@ -106,7 +106,7 @@ def test_labelled_pages_teach_a_layout_without_declarations(spark):
 
 def test_marked_up_pages_teach_the_corpuss_own_names_for_its_other_pages(spark):
     def own_page(tag, seed):
-        return f'{MENU}<{tag} class="inhalt"><p>{prose(20, seed)}</p></{tag}><div class="kommentare">{CHATTER * 2}</div>'
+        return f'{MENU}<{tag} class="inhalt"><p>{prose(20, seed)}</{tag}><div class="kommentare">{CHATTER * 2}</div>'
 
     pages = small_table(spark, [(own_page("main", n),) for n in range(40)], "html string")
     model, unmarked = html_extraction.fit_from_markup(pages), pa.array([own_page("div", "unseen")])
