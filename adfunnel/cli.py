@@ -193,7 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="size of a merged file")
     command("other-segments", _other_segments).add_argument("verticals", nargs="+", metavar="vertical")
     command("estimate-segments", _estimate_segments).add_argument("verticals", nargs="+", metavar="vertical")
-    command("attribute", _attribute).add_argument("--buckets", type=int, help="default: the shuffle partitions")
+    command("attribute", _attribute).add_argument("--buckets", type=int, help="default: by the busiest day")
     command("health", _health).add_argument("--window-days", type=int, default=FUNNEL.window_days)
     command("publish", _publish)
     command("land", _land)

@@ -6,6 +6,7 @@ one row with a count, so a visit that comes a million times doesn't swell its bu
 """
 
 import hashlib
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -16,13 +17,18 @@ from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, PROPERTY, FunnelRules, SegmentRules
 from adfunnel.functions.dates import DateRange
+from adfunnel.functions.frames import union_all
 from adfunnel.operators.attribution import attribute_counted_leads, leads_per_ad
+from adfunnel.operators.periods import Timeframe
+from adfunnel.session import parallel_tasks
 from adfunnel.sources.arrivals import refresh_days
 from adfunnel.sources.store import Store, Table
 from adfunnel.sources.warehouse import Sources
 
 # The date is left to the partitions, so that a day's rows spread over all buckets.
 BUCKET_KEY = ("client_id", "visit_id")
+# Visits of the busiest day that a bucket starts with, which leaves its files room to grow.
+BUCKET_ROWS = 2_000_000
 CAMPAIGN_AD_LEADS = Table("campaign_ad_leads", "date date, campaign string, ad_id bigint, paid_leads bigint")
 
 
@@ -64,8 +70,9 @@ class BucketedCounts:
         events = sources.read(self.source).where(F.col("date").isin(*days)).dropna(subset=BUCKET_KEY)
         columns, landed = self.table.columns, Observation()
         counts = events.groupBy(*(column for column in columns if column != "rows")).agg(F.count("*").alias("rows"))
-        # The shuffle hashes as the buckets do, which makes one file per bucket and day.
-        dealt = counts.select(*columns).repartition(buckets, *BUCKET_KEY)
+        # This is the hash that Spark buckets by, so each bucket of a day is one task's and becomes one file.
+        bucket = F.pmod(F.hash(*BUCKET_KEY), F.lit(buckets))
+        dealt = counts.select(*columns).repartition(parallel_tasks(sources.spark), "date", bucket)
         dealt.observe(landed, F.collect_set("date").alias("days")).write.insertInto(name, overwrite=True)
         return landed.get["days"]
 
@@ -74,11 +81,12 @@ VISIT_COUNTS = BucketedCounts("visits", "channel string, campaign string, is_bot
 LEAD_COUNTS = BucketedCounts("leads", "ad_id bigint, category bigint")
 
 
-def _bucket_count(store: Store, wanted: int | None) -> int:
-    """The number that the store's first landing fixed, by default that of the session's shuffle partitions."""
+def _bucket_count(sources: Sources, store: Store, dates: DateRange, wanted: int | None) -> int:
+    """The number that the store's first landing fixed. Every day has a file per bucket, so it follows their size."""
     fixed = store.progress("buckets").get("count")
     if fixed is None:
-        fixed = wanted or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+        busiest = sources.read("visits").where(dates.covers()).groupBy("date").count().agg(F.max("count"))
+        fixed = wanted or math.ceil((busiest.first()[0] or 1) / BUCKET_ROWS)
         store.record("buckets", count=fixed)
     if wanted not in (None, fixed):
         raise ValueError(f"The store at {store.root} has {fixed} buckets, not {wanted}. Land into a new store.")
@@ -94,10 +102,17 @@ def bucketed_ad_leads(
     segment_rules: SegmentRules = PROPERTY,
     rules: FunnelRules = FUNNEL,
 ) -> DataFrame:
-    """Paid leads within `dates` per listing and per the visit columns in `by`, from the store's buckets."""
-    count = _bucket_count(store, buckets)
-    leads, visits = (table.update(sources, store, dates, count) for table in (LEAD_COUNTS, VISIT_COUNTS))
-    return leads_per_ad(attribute_counted_leads(leads, visits, segment_rules, rules.channels), by)
+    """Paid leads within `dates` per listing and per the visit columns in `by`, from the store's buckets.
+
+    Each month is joined by itself, so a longer span makes more tasks and not larger ones.
+    """
+    count = _bucket_count(sources, store, dates, buckets)
+    tables = [table.update(sources, store, dates, count) for table in (LEAD_COUNTS, VISIT_COUNTS)]
+    attributed = (
+        attribute_counted_leads(*(rows.where(month.covers()) for rows in tables), segment_rules, rules.channels)
+        for month in Timeframe(dates, "month").periods() or [dates]
+    )
+    return leads_per_ad(union_all(attributed), by)
 
 
 def attribute_history(

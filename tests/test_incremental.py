@@ -145,7 +145,7 @@ def test_bucketed_attribution_equals_the_plain_one_and_shuffles_neither_side(spa
     plain = attribution.leads_per_ad(attribution.attribute_leads(*tables, visit_columns=["campaign"]), ["campaign"])
     assert rows_of(attributed) == rows_of(plain) and ("spring", 1, 7) in rows_of(plain)
     plan = plan_of(attributed.select("*"))
-    assert plan.count("Bucketed: true") == 2 and "SortMergeJoin" in plan
+    assert plan.count("Bucketed: true") == 4 and "Bucketed: false" not in plan and "SortMergeJoin" in plan
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["campaign"]
     with pytest.raises(ValueError, match="has 4 buckets"):
         bucketed_ad_leads(warehouse.sources, store, HISTORY, buckets=8)
