@@ -4,7 +4,7 @@ import zlib
 from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 
@@ -54,7 +54,7 @@ class PageForest(Forest):
 
 def page_forest(trees: list[list[Node]]) -> PageForest:
     """An element and a child that has all of its text are one node, so that nesting alone carries no weight."""
-    nodes, features, places = [], [], []
+    nodes, features, places, hashed = [], [], [], cache(_hash)
     for tree in trees:
         first = len(places)
         for node, (own, declared) in zip(tree, _describe(tree)):
@@ -66,14 +66,13 @@ def page_forest(trees: list[list[Node]]) -> PageForest:
                 nodes.append([parent, nodes[parent][1] + 1 if node.depth else 0, ELEMENT, ()])
             if node.chars:
                 nodes[places[-1]][2:] = TEXT if node.text else ELEMENT, own
-                features += [(places[-1], _hash(feature), True) for feature in declared]
-    features += [(place, _hash(feature), False) for place, node in enumerate(nodes) for feature in node[3]]
+                features += [(places[-1], hashed(feature), True) for feature in declared]
+    features += [(place, hashed(feature), False) for place, node in enumerate(nodes) for feature in node[3]]
     parents, depths, kinds = np.array([node[:3] for node in nodes], int).reshape(-1, 3).T
     owners, hashes, inherited = np.array(features, int).reshape(-1, 3).T
     return PageForest(parents, depths, kinds, hashes, owners, inherited.astype(bool), np.array(places, int))
 
 
-@lru_cache(maxsize=1 << 16)
 def _hash(feature: tuple) -> int:
     return zlib.crc32(repr(feature).encode())
 

@@ -1,9 +1,12 @@
+import subprocess
+import sys
 from statistics import fmean
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from adfunnel.functions.frames import small_table
@@ -79,6 +82,13 @@ def test_training_beats_the_untrained_model_on_layouts_it_has_not_seen():
     assert accuracy(html_extraction.general_model()) > 0.97 > 0.8 > accuracy(html_extraction.ContentModel.untrained())
 
 
+def test_the_model_runs_where_this_package_is_not_installed(tmp_path):
+    script = "import pickle, sys, pyarrow; print(pickle.load(sys.stdin.buffer)(pyarrow.array(['<article>Hi.']))[0])"
+    task = cloudpickle.dumps(html_extraction.general_model().main_texts)
+    worker = subprocess.run([sys.executable, "-E", "-c", script], input=task, cwd=tmp_path, capture_output=True)
+    assert worker.stdout == b"Hi.\n", worker.stderr
+
+
 def test_odd_pages(spark, model):
     long_article = [f"Paragraph {n} of many." for n in range(10_000)]
     cases = {
