@@ -4,12 +4,18 @@ A unit vector is rotated at random and only its signs are kept. The factor is th
 vector. Signs over factor equal the vector plus an error that is perpendicular to it and has no preferred direction,
 so inner products with it are unbiased and their variance is known. Each vector has two codes under independent
 rotations, one for either side of a comparison, which keeps the estimate unbiased when both vectors are coded.
+
+Vectors that share a direction would get much the same signs, so what is coded is each one's residual from a common
+centre. The residual's length, its radius, is a further factor.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
+# Shorter residuals are rounding noise.
+SMALLEST_RADIUS = 1e-6
+
 
 @dataclass(frozen=True)
 class Reconstruction:
@@ -18,10 +24,10 @@ class Reconstruction:
     vectors: np.ndarray
     variances: np.ndarray
 
-    def may_reach(self, others: "Reconstruction", cosine: float, sigmas: float) -> np.ndarray:
-        """For every pair: whether the estimate is within `sigmas` standard deviations of `cosine`, or above."""
+    def may_reach(self, others: "Reconstruction", cosine: float | np.ndarray, sigmas: float) -> np.ndarray:
+        """For every pair: whether the estimate is within `sigmas` standard deviations of its `cosine`, or above."""
         own, other = self.variances[:, None], others.variances[None, :]
-        variance = (1 - cosine**2) * (own + other) + self.vectors.shape[1] * own * other
+        variance = (1 - np.clip(cosine, 0, 1) ** 2) * (own + other) + self.vectors.shape[1] * own * other
         return self.vectors @ others.vectors.T + sigmas * np.sqrt(variance) >= cosine - 1e-4
 
 
@@ -55,3 +61,16 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Non-zero rows at length 1, however large or small their components."""
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def residuals(units: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The direction and the distance from its centre to each unit vector. One on the centre keeps its direction."""
+    offsets = units - centres
+    radii = np.linalg.norm(offsets, axis=1)
+    return unit_rows(np.where(radii[:, None] < SMALLEST_RADIUS, units, offsets)), np.maximum(radii, SMALLEST_RADIUS)
+
+
+def residual_cosines(own_radii: np.ndarray, other_radii: np.ndarray, cosine: float) -> np.ndarray:
+    """For every pair of radii: the cosine that the residuals have if the unit vectors themselves have `cosine`."""
+    own, other = own_radii[:, None], other_radii[None, :]
+    return (own**2 + other**2 - 2 * (1 - cosine + SMALLEST_RADIUS)) / (2 * own * other)

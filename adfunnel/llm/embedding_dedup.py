@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, screened by binary codes and confirmed by exact cosines.
 
-Equal vectors are coded once. A label's vectors are filed into buckets by some of their code bits, in enough
-independent bands that a pair at the threshold almost surely shares one. A bucket that is still too large, such as a
-big group of near copies, is cut into blocks, and each two blocks make a tile. Only codes travel to the tiles at first.
+Equal vectors are coded once, as residuals from their label's mean. A label's vectors are filed into buckets by some
+of their code bits, in enough bands that a pair at the threshold almost surely shares one. A vector so near the mean
+that bands would cost more than they save meets its whole label instead. A bucket that is too large, such as a big
+group of near copies, is cut into blocks, and each two blocks make a tile. Only codes travel to the tiles at first.
 A vector follows where a confidence bound leaves room for a link, and the tile reports link counts and a spanning
 forest, never the pairs.
 """
@@ -14,26 +15,29 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from adfunnel.llm.arrays import list_array, padded_matrix
-from adfunnel.llm.binary_codes import Codebook, unit_rows
+from adfunnel.llm.binary_codes import Codebook, residual_cosines, residuals, unit_rows
 from adfunnel.llm.graph import connected_components, summary_by, with_component
 from adfunnel.session import materialize
 
 TILE = ("label", "dimensions", "band", "bucket", "row", "column")
 # Vectors that are coded, or compared with a block, at once.
 ROWS_AT_ONCE = 512
+# The band with a single bucket, in which the vectors without bands meet all others of their label.
+WHOLE_LABEL = -1
 
 
 @dataclass(frozen=True)
 class Screening:
     """Vectors link from a cosine of `threshold`. None below it ever does.
 
-    A pair right at the threshold is missed with a chance of about `miss_rate`, by sharing no bucket, plus the chance
-    that its estimate is `sigmas` standard deviations too low. Closer pairs are missed far more rarely. A label of up
-    to `block_rows` vectors needs no bits to fit a block, and so is a single bucket.
+    Bands are counted so that a pair right at the threshold shares no bucket with a chance of `miss_rate`. In very
+    large labels it is some times that, because their bands reuse bits. A pair is also missed if its estimate is
+    `sigmas` standard deviations too low. Closer pairs are missed far more rarely. A label of a few times `block_rows`
+    vectors gains nothing from bands, and so is a single bucket.
     """
 
     threshold: float = 0.93
@@ -47,23 +51,36 @@ class Screening:
         if not 0 < self.threshold <= 1 or not 0 < self.miss_rate < 1:
             raise ValueError("The threshold and the miss rate must lie above 0 and up to 1.")
 
-    def bands(self, label_rows: int) -> np.ndarray:
-        """For each band, the code bits that name a bucket: enough to bring the buckets down to a block."""
-        bits = max(0, math.ceil(math.log2(label_rows / self.block_rows)))
-        apart = 1 - (1 - math.acos(self.threshold) / math.pi) ** bits
-        count = math.ceil(math.log(self.miss_rate) / math.log(apart)) if apart else 1
-        chooser = np.random.default_rng(self.seed)
-        return np.stack([chooser.choice(2 * self.min_bits, bits, replace=False) for _ in range(count)])
+    def band_bits(self, label_rows: int) -> int:
+        """The code bits that name a bucket: enough to bring the buckets down to a block."""
+        return max(0, math.ceil(math.log2(label_rows / self.block_rows)))
 
-    def buckets(self, codes: np.ndarray, label_rows: int) -> np.ndarray:
-        """Each code's bucket in every band."""
-        bands = self.bands(label_rows)
-        return np.unpackbits(codes, axis=1)[:, bands] @ (1 << np.arange(bands.shape[1]))
+    def band_counts(self, radii: np.ndarray, label_rows: int) -> np.ndarray:
+        """In how many of the first bands to file vectors of these radii, or 0 where the label has fewer blocks.
 
-
-def near_duplicate_vectors(embeddings: DataFrame, screening: Screening = Screening()) -> DataFrame:
+        The further out a vector lies, the smaller the angle at the centre between it and any partner. So the bands
+        that two vectors have in common, those of the outer one, are enough.
+        """
+        reach = math.sqrt(2 * (1 - self.threshold))
+        agreeing = 1 - np.arcsin(np.minimum(reach / radii, 1)) / math.pi
+        together = np.minimum(agreeing ** self.band_bits(label_rows), 1 - self.miss_rate / 2)
+        counts = np.ceil(math.log(self.miss_rate) / np.log1p(-together))
+        return np.where((radii > reach) & (counts < label_rows / self.block_rows), counts, 0).astype(np.int32)
+
+    def buckets(self, codes: np.ndarray, label_rows: int, bands: int) -> Iterator[np.ndarray]:
+        """The codes' buckets in each of the first `bands` bands."""
+        bits, width = np.unpackbits(codes, axis=1), self.band_bits(label_rows)
+        for chosen in np.random.default_rng(self.seed).integers(2 * self.min_bits, size=(bands, width)):
+            yield bits[:, chosen] @ (1 << np.arange(width))
+
+
+def near_duplicate_vectors(
+    embeddings: DataFrame, screening: Screening = Screening(), effort: Observation | None = None
+) -> DataFrame:
     """One row per vector: `vec_id`, `n_links`, `component_id` (the smallest id its links reach) and `kept`.
 
+    `effort`, if given, gets the number of `exact_cosines`: the pairs of different vectors that the codes left in doubt.
+
     Only `vec_id`, `label` and `embedding` are read, and only vectors of equal label and dimension are compared.
     A row links with nothing if its id, label or vector is null, or the vector is empty or zero or has a null or
     non-finite component; with a null id it has a null component and is kept. Repeated rows link with each other like
@@ -82,12 +99,14 @@ def near_duplicate_vectors(embeddings: DataFrame, screening: Screening = Screeni
     )
 
     tasks = _Tasks(screening)
-    placed = _in_tiles(_coded(vectors, tasks), screening.block_rows)
+    placed = _in_tiles(_coded(vectors, tasks), tasks)
     in_doubt = placed.groupBy(*TILE).applyInArrow(lambda tile: tasks.screen(tile), placed.schema)
     with_vectors = in_doubt.join(vectors.drop("label"), "fingerprint").groupBy(*TILE)
-    found = materialize(
-        with_vectors.applyInArrow(lambda tile: tasks.confirm(tile), "fingerprint binary, a long, b long, links long")
-    )
+    schema = "fingerprint binary, a long, b long, links long, compared long"
+    confirmed = with_vectors.applyInArrow(lambda tile: tasks.confirm(tile), schema)
+    if effort is not None:
+        confirmed = confirmed.observe(effort, F.coalesce(F.sum("compared"), F.lit(0)).alias("exact_cosines"))
+    found = materialize(confirmed.where(F.col("links") > 0))
 
     link_counts = found.select("fingerprint", "links").union(vectors.select("fingerprint", F.col("copies") - 1))
     placed_vectors = with_component(vectors.select("fingerprint", "id"), connected_components(found))
@@ -107,26 +126,48 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _centres(vectors: DataFrame) -> DataFrame:
+    """Per label and dimension: the number of vectors, and the mean of them all at length 1."""
+    measured = vectors.withColumn("length", F.aggregate("embedding", F.lit(0.0), lambda total, x: F.hypot(total, x)))
+    means = (
+        measured.select("label", "dimensions", "length", F.posexplode("embedding").alias("axis", "x"))
+        .groupBy("label", "dimensions", "axis")
+        .agg(F.count("*").alias("rows"), F.avg(F.col("x") / F.col("length")).cast("float").alias("mean"))
+    )
+    centre = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"]
+    return summary_by(means, ["label", "dimensions"], F.max("rows").alias("label_rows"), centre.alias("centre"))
+
+
 def _coded(vectors: DataFrame, tasks: "_Tasks") -> DataFrame:
-    """The stored index: each distinct vector's `code`, correction `factors` and `buckets`."""
+    """The stored index: each distinct vector's `code`, correction `factors`, `radius` and number of `bands`."""
     shaped = vectors.select("fingerprint", "label", F.size("embedding").alias("dimensions"), "embedding")
-    sizes = summary_by(shaped, ["label", "dimensions"], F.count("*").alias("label_rows"))
     kept = "label string, dimensions int, fingerprint binary, label_rows long"
-    schema = f"{kept}, code binary, factors array<float>, buckets array<long>"
-    return materialize(shaped.join(sizes, ["label", "dimensions"]).mapInArrow(tasks.encode, schema))
+    schema = f"{kept}, code binary, factors array<float>, radius float, bands int"
+    return materialize(shaped.join(_centres(shaped), ["label", "dimensions"]).mapInArrow(tasks.encode, schema))
 
 
-def _in_tiles(coded: DataFrame, block_rows: int) -> DataFrame:
-    """A row for each tile that a code belongs to: in every band, its block against each block of its bucket."""
+def _in_tiles(coded: DataFrame, tasks: "_Tasks") -> DataFrame:
+    """A row for each tile that a code belongs to: in every band, its block against each block of its bucket.
+
+    In the bucket of the whole label, the vectors with bands are guests. Their blocks don't meet each other.
+    """
     bucket = TILE[:4]
-    filed = coded.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
-    sizes = summary_by(filed, bucket, F.ceil(F.count("*") / block_rows).alias("blocks"))
+    filed = coded.mapInArrow(tasks.file, f"{coded.schema.toDDL()}, band int, bucket long")
+    guest = (F.col("band") == WHOLE_LABEL) & (F.col("bands") > 0)
+    hosts, guests = F.col("host_blocks"), F.col("guest_blocks")
+    sizes = summary_by(
+        filed,
+        bucket,
+        F.ceil(F.count_if(~guest) / tasks.screening.block_rows).alias("host_blocks"),
+        F.ceil(F.count_if(guest) / tasks.screening.block_rows).alias("guest_blocks"),
+    )
+    dealt = F.xxhash64("fingerprint")
     return (
-        filed.join(sizes, list(bucket))
-        .withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        filed.join(sizes.where(hosts > 0), list(bucket))
+        .withColumn("block", F.when(guest, hosts + F.pmod(dealt, guests)).otherwise(F.pmod(dealt, hosts)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(guest, hosts).otherwise(hosts + guests) - 1)))
         .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .drop("bands", "host_blocks", "guest_blocks", "other")
     )
 
 
@@ -143,21 +184,33 @@ class _Tasks:
         return self._codebooks[dimensions]
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace each `embedding` by its code, factors and buckets."""
-        for batch in batches:
-            shapes = np.stack([batch["dimensions"].to_numpy(), batch["label_rows"].to_numpy()], axis=1)
-            for dimensions, label_rows in np.unique(shapes, axis=0).tolist():
-                alike = batch.filter((shapes == (dimensions, label_rows)).all(axis=1))
-                for start in range(0, len(alike), ROWS_AT_ONCE):
-                    rows = alike.slice(start, ROWS_AT_ONCE)
-                    codes, factors = self.codebook(dimensions).encode(unit_rows(padded_matrix(rows["embedding"])))
-                    buckets = self.screening.buckets(codes, label_rows)
-                    yield (
-                        rows.drop_columns("embedding")
-                        .append_column("code", pa.array([code.tobytes() for code in codes]))
-                        .append_column("factors", list_array(list(factors), np.float32))
-                        .append_column("buckets", list_array(list(buckets), np.int64))
-                    )
+        """Replace each `embedding` and `centre` by the residual's code, factors, radius and number of bands."""
+        for alike, dimensions, label_rows in _by_shape(batches):
+            for start in range(0, len(alike), ROWS_AT_ONCE):
+                rows = alike.slice(start, ROWS_AT_ONCE)
+                units = unit_rows(padded_matrix(rows["embedding"]))
+                directions, radii = residuals(units, padded_matrix(rows["centre"]))
+                codes, factors = self.codebook(dimensions).encode(directions)
+                yield (
+                    rows.drop_columns(["embedding", "centre"])
+                    .append_column("code", pa.array([code.tobytes() for code in codes]))
+                    .append_column("factors", list_array(list(factors), np.float32))
+                    .append_column("radius", pa.array(radii.astype(np.float32)))
+                    .append_column("bands", pa.array(self.screening.band_counts(radii, label_rows)))
+                )
+
+    def file(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Repeat each coded row with a `band` and a `bucket`: once for its whole label, and once per band."""
+
+        def filed(rows: pa.RecordBatch, band: int, buckets: np.ndarray) -> pa.RecordBatch:
+            banded = rows.append_column("band", pa.array(np.full(len(rows), band, np.int32)))
+            return banded.append_column("bucket", pa.array(buckets))
+
+        for rows, _, label_rows in _by_shape(batches):
+            yield filed(rows, WHOLE_LABEL, np.zeros(len(rows), np.int64))
+            bands = rows["bands"].to_numpy()
+            for band, buckets in enumerate(self.screening.buckets(_codes(rows), label_rows, bands.max())):
+                yield filed(rows, band, buckets).filter(bands > band)
 
     def screen(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile whose codes can't rule out every link."""
@@ -167,18 +220,19 @@ class _Tasks:
         return tile.filter(in_doubt)
 
     def confirm(self, tile: pa.Table) -> pa.Table:
-        """Per linked vector `a`: the rows it `links` with here, and the first vector `b` that those links reach."""
+        """Per vector `a`: the rows it `links` with here, the first vector `b` they reach, and the pairs `compared`."""
         tile = tile.sort_by("id")
         units, copies = unit_rows(padded_matrix(tile["embedding"])), tile["copies"].to_numpy()
-        links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+        (links, compared), roots = np.zeros((2, len(tile)), np.int64), np.arange(len(tile))
         for left, right, candidates in self._candidates(tile):
             linked = candidates & (units[left] @ units[right].T >= self.screening.threshold)
+            compared[left] += candidates.sum(axis=1)
             links[left] += linked @ copies[right]
             links[right] += copies[left] @ linked
             rows, columns = np.nonzero(linked)
             roots = _united(roots, left[rows], right[columns])
-        columns = {"fingerprint": tile["fingerprint"], "a": tile["id"], "b": tile["id"].take(roots), "links": links}
-        return pa.table(columns).filter(links > 0)
+        ends = {"fingerprint": tile["fingerprint"], "a": tile["id"], "b": tile["id"].take(roots)}
+        return pa.table(ends | {"links": links, "compared": compared})
 
     def _candidates(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Some row numbers of either side, with a matrix of the pairs among them that need an exact cosine.
@@ -186,9 +240,8 @@ class _Tasks:
         A pair is a candidate in one tile only: that of the first band in which it shares a bucket.
         """
         screening, facts = self.screening, tile.slice(0, 1).to_pylist()[0]
-        codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)
-        factors, blocks = padded_matrix(tile["factors"]), tile["block"].to_numpy()
-        earlier = screening.buckets(codes, facts["label_rows"]).T[: facts["band"]]
+        codes, factors = _codes(tile), padded_matrix(tile["factors"])
+        radii, blocks = tile["radius"].to_numpy(), tile["block"].to_numpy()
         order = pc.rank(tile["fingerprint"]).to_numpy() if facts["row"] == facts["column"] else blocks
         lefts, right = np.flatnonzero(blocks == facts["row"]), np.flatnonzero(blocks == facts["column"])
         codebook = self.codebook(facts["dimensions"])
@@ -196,13 +249,29 @@ class _Tasks:
         for start in range(0, len(lefts), ROWS_AT_ONCE):
             left = lefts[start : start + ROWS_AT_ONCE]
             own = codebook.decode(codes[left], factors[left], side=0)
-            pairs = own.may_reach(others, screening.threshold, screening.sigmas) & (order[left, None] < order[right])
+            needed = residual_cosines(radii[left], radii[right], screening.threshold)
+            pairs = own.may_reach(others, needed, screening.sigmas) & (order[left, None] < order[right])
             some_left, some_right, pairs = _occupied(left, right, pairs)
-            for buckets in earlier:
-                pairs &= buckets[some_left, None] != buckets[some_right]
+            in_doubt = codes[np.append(some_left, some_right)]
+            for buckets in screening.buckets(in_doubt, facts["label_rows"], max(facts["band"], 0)):
+                if not pairs.any():
+                    break
+                pairs &= buckets[: len(some_left), None] != buckets[len(some_left) :]
             yield _occupied(some_left, some_right, pairs)
 
 
+def _by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, int]]:
+    """The rows of each batch that agree in `dimensions` and `label_rows`, with those two numbers."""
+    for batch in batches:
+        shapes = np.stack([batch["dimensions"].to_numpy(), batch["label_rows"].to_numpy()], axis=1)
+        for dimensions, label_rows in np.unique(shapes, axis=0).tolist():
+            yield batch.filter((shapes == (dimensions, label_rows)).all(axis=1)), dimensions, label_rows
+
+
+def _codes(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(rows), -1)
+
+
 def _occupied(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows, columns = pairs.any(axis=1), pairs.any(axis=0)
     return left[rows], right[columns], pairs[rows][:, columns]

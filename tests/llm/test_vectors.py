@@ -3,11 +3,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyarrow import parquet
 from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from adfunnel.functions.frames import small_table
-from adfunnel.llm.binary_codes import Codebook, unit_rows
+from adfunnel.llm import queries
+from adfunnel.llm.binary_codes import Codebook, residuals, unit_rows
 from adfunnel.llm.embedding_dedup import Screening, near_duplicate_vectors
 from adfunnel.llm.top_k import Selection, quantise, top_k
 from tests.llm.support import side_by_side
@@ -83,7 +86,7 @@ SEARCHED = [row for row in ROWS if row[1] != [1e200, 2e200]]
 
 
 @pytest.fixture(scope="module")
-def results(spark):
+def results(spark, tmp_path_factory):
     def table(rows):
         clashing = dict.fromkeys(["id", "score", "row", "fingerprint", "kept"], F.lit("x"))
         return small_table(spark, rows, SCHEMA).withColumns(clashing).coalesce(2)
@@ -92,8 +95,12 @@ def results(spark):
         vectors = table(rows).withColumn("vector", quantise(F.col("embedding")))
         return rows_of(top_k(vectors, vectors, 5, selection))
 
+    folder = tmp_path_factory.mktemp("vectors")
+    parquet.write_table(table(ROWS).toArrow(), folder / "embeddings.parquet")
     actions = {
-        "duplicates": lambda: near_duplicate_vectors(table(ROWS), Screening(block_rows=64)).collect(),
+        "blocks": lambda: near_duplicate_vectors(table(ROWS), Screening(block_rows=64)).collect(),
+        "bands": lambda: near_duplicate_vectors(table(ROWS), Screening(block_rows=8)).collect(),
+        "query": lambda: queries.embedding_near_dedup(spark, str(folder)).collect(),
         "no duplicates": lambda: near_duplicate_vectors(table([])).collect(),
         "best": lambda: search(SEARCHED, Selection(bins=100, query_block=200, candidate_block=90)),
         "few": lambda: search(HUGE, Selection(bins=1 << 20)),
@@ -103,8 +110,40 @@ def results(spark):
     return side_by_side(spark, actions)
 
 
-def test_links_and_classes_equal_brute_force_across_bands_and_blocks(results):
-    assert sorted(map(tuple, results["duplicates"]), key=str) == sorted(near_duplicates_by_hand(), key=str)
+@pytest.mark.parametrize("run", ["blocks", "bands", "query"])
+def test_links_and_classes_equal_brute_force_across_bands_and_blocks(results, run):
+    assert sorted(map(tuple, results[run]), key=str) == sorted(near_duplicates_by_hand(), key=str)
+
+
+def crowded(rng, count):
+    """Unit vectors around one direction, with a mean cosine of 0.75 between any two."""
+    return unit_rows(math.sqrt(0.75) * np.eye(64)[0] + 0.5 * rng.standard_normal((count, 64)) / 8)
+
+
+@pytest.mark.parametrize("block_rows", [2048, 24], ids=["one bucket", "bands and inner vectors"])
+def test_vectors_that_share_a_direction_are_screened_without_losing_a_link(spark, block_rows):
+    rng, effort = np.random.default_rng(8), Observation()
+    units = np.vstack([np.eye(64)[0], crowded(rng, 1_299)])
+    units = np.vstack([units, [turned(rng, unit, 0.9301) for unit in units[:200]]])
+    rows = small_table(spark, [(at, unit, 0) for at, unit in enumerate(units.tolist())], SCHEMA)
+    verdicts = sorted(near_duplicate_vectors(rows, Screening(block_rows=block_rows), effort).collect())
+    cosines = units @ units.T
+    assert cosines.mean() == pytest.approx(0.75, abs=0.02)
+    assert [row.n_links for row in verdicts] == ((cosines >= 0.93).sum(axis=1) - 1).tolist()
+    assert 200 <= effort.get["exact_cosines"] < 0.01 * math.comb(len(units), 2)
+
+
+def test_the_bands_of_a_huge_crowded_label_join_partners_and_part_the_rest():
+    rng, screening, label_rows = np.random.default_rng(9), Screening(), 100_000_000
+    units = crowded(rng, 300)
+    units = np.vstack([units, [turned(rng, unit, 0.93) for unit in units]])
+    directions, radii = residuals(units, units[:300].mean(axis=0))
+    codes, bands = Codebook(64, 256, 0).encode(directions)[0], screening.band_counts(radii, label_rows)
+    in_common = np.minimum(bands[:300, None], bands[300:])
+    met = in_common == 0
+    for band, buckets in enumerate(screening.buckets(codes, label_rows, in_common.max())):
+        met |= (buckets[:300, None] == buckets[300:]) & (band < in_common)
+    assert met.diagonal().mean() >= 0.99 and met.mean() < 0.05
 
 
 def test_top_k_equals_brute_force_with_ties_across_blocks(results):
