@@ -2,9 +2,11 @@
 
 Both steps are votes of one-versus-one linear support vector machines over hashed byte n-grams of the whole text. The
 machines of the second step see only relatives, so they can spend their weights on what tells those apart.
+Languages without a listed family are grouped by likeness, and every machine is trained in a task of its own.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 
@@ -14,12 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.arrays import TextBytes, chunks, map_texts, sigmoid
-from adfunnel.llm.training import SampleSize, bounded_sample
+from adfunnel.functions.frames import small_table
+from adfunnel.llm.arrays import TextBytes, chunks, list_array, map_texts, offsets_of, padded_matrix, sigmoid
+from adfunnel.llm.training import SampleSize, sampled_rows
+from adfunnel.session import materialize, parallel_tasks
 
 SAMPLE_SIZE = SampleSize(rows=4_000, bytes=8_000_000)
 UNDETERMINED = "und"
-# ISO 639-1 codes by family. Any other language is a family of its own.
+# ISO 639-1 codes by family. The families of other languages are learned.
 FAMILIES = {
     "Baltic": ("lt", "lv"),
     "Celtic": ("br", "cy", "ga", "gd"),
@@ -33,6 +37,10 @@ FAMILIES = {
 }
 LONGEST_NGRAM = 3
 HASH_BITS = 14
+# The weights of a whole model, at four bytes each. Beyond about 100 languages, n-grams get fewer hash bits to fit.
+MAX_WEIGHTS = 1 << 23
+# Hash bits of the mean profiles by which languages are found alike.
+LIKENESS_BITS = 11
 # Each training text also lends its first few words as an example, so that short texts are learned too.
 EXCERPT_CHARACTERS = 48
 # Log odds per unit of margin: a text on a machine's margin is taken to be right 19 times in 20.
@@ -66,10 +74,11 @@ class Tournament:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tournament between the families, and one within each."""
+    """A tournament between the families, and one within each, over n-grams hashed to so many `bits`."""
 
     families: Tournament
     languages: dict[str, Tournament]
+    bits: int
 
     def predict(self, text: Column) -> Column:
         """A struct of each whole text's `family`, `language` and a `score` from 0 to 1.
@@ -85,7 +94,7 @@ class LanguageModel:
         readable = pc.match_substring_regex(texts, r"\pL").to_pylist()
         verdicts = [
             self._verdict(profile) if has_letter and self.languages else (None, UNDETERMINED, 0.0)
-            for profile, has_letter in zip(_profiles(texts), readable)
+            for profile, has_letter in zip(_profiles(texts, self.bits), readable)
         ]
         return pa.array(verdicts, pa.struct({"family": pa.string(), "language": pa.string(), "score": pa.float64()}))
 
@@ -96,37 +105,64 @@ class LanguageModel:
 
 
 def fit(
-    examples: DataFrame, size: SampleSize = SAMPLE_SIZE, families: Mapping[str, tuple[str, ...]] = FAMILIES
+    examples: DataFrame,
+    size: SampleSize = SAMPLE_SIZE,
+    families: Mapping[str, tuple[str, ...]] = FAMILIES,
+    max_weights: int = MAX_WEIGHTS,
 ) -> LanguageModel:
     """Learn from a sample of at most `size` of the rows of `text` and `lang`, in which the languages take turns.
 
-    Other columns are ignored, and repeated rows count once. Rows without a language or a letter are left out.
+    The model has `max_weights` at most, however many languages there are. Other columns are ignored, and repeated
+    rows count once. Rows without a language or a letter are left out.
     """
     readable = examples.select("text", F.col("lang").cast("string").alias("label")).where(F.col("text").rlike(r"\p{L}"))
-    sample = bounded_sample(readable, size, balanced=True)
-    texts = sample["text"].combine_chunks()
-    texts = pa.concat_arrays([texts, pc.utf8_slice_codeunits(texts, 0, EXCERPT_CHARACTERS)])
-    profiles = [profile for chunk in chunks(texts) for profile in _profiles(chunk)]
-    languages = sample["label"].to_pylist() * 2
-
-    family_of = {language: family for family, members in families.items() for language in members}
-    labelled = [(profile, family_of.get(name, name), name) for profile, name in zip(profiles, languages)]
-    between = _tournament([(profile, family) for profile, family, _ in labelled])
-    within = {
-        family: _tournament([(profile, name) for profile, own_family, name in labelled if own_family == family])
-        for family in between.classes
-    }
-    return LanguageModel(between, within)
+    sample = materialize(sampled_rows(readable, size, balanced=True))
+    members = _families(_mean_profiles(sample), families)
+
+    # The sides of each tournament, as lists of languages: first the families, then the members of each.
+    rosters = [list(members.values()), *([[language] for language in family] for family in members.values())]
+    duels = [duel for roster in rosters for duel in combinations(roster, 2)]
+    bits = min(HASH_BITS, (max_weights // max(1, len(duels))).bit_length() - 1)
+    if bits < 1:
+        raise ValueError(f"{len(duels)} machines don't fit into {max_weights} weights.")
+    weights = _trained_machines(sample, duels, bits)
+    bounds = pairwise(offsets_of([math.comb(len(roster), 2) for roster in rosters]))
+    between, *within = (
+        Tournament(classes, weights[start:end].T.copy())
+        for classes, (start, end) in zip([list(members), *members.values()], bounds)
+    )
+    return LanguageModel(between, dict(zip(members, within)), bits)
+
+
+def group_by_likeness(profiles: Mapping[str, np.ndarray]) -> list[list[str]]:
+    """Families for languages with these mean profiles, found by uniting the families of the most alike pairs first.
+
+    The number of families is the one at which both steps together need the fewest machines, and none grows beyond
+    twice the mean size.
+    """
+    names = sorted(profiles)
+    wanted = math.ceil((len(names) ** 2 / 2) ** (1 / 3))
+    family_of, count = {name: (name,) for name in names}, len(names)
+    for first, second in sorted(combinations(names, 2), key=lambda pair: -profiles[pair[0]] @ profiles[pair[1]]):
+        united = family_of[first] + family_of[second]
+        if count > wanted and second not in family_of[first] and len(united) <= 2 * len(names) / wanted:
+            family_of |= dict.fromkeys(united, united)
+            count -= 1
+    return sorted(map(sorted, set(family_of.values())))
 
 
 def support_vector_machine(
-    examples: list[tuple[Profile, float]], cost: float = 1.0, tolerance: float = 0.05, max_epochs: int = 50
+    examples: list[tuple[Profile, float]],
+    cost: float = 1.0,
+    tolerance: float = 0.05,
+    max_epochs: int = 50,
+    bits: int = HASH_BITS,
 ) -> np.ndarray:
     """Weights that separate the examples with sign 1 from those with sign -1, under the squared hinge loss.
 
     This is dual coordinate descent (Hsieh et al., 2008). It ends when no example's gradient exceeds `tolerance`.
     """
-    weights, duals = np.zeros(1 << HASH_BITS, np.float32), [0.0] * len(examples)
+    weights, duals = np.zeros(1 << bits, np.float32), [0.0] * len(examples)
     ridge, shuffler = 1 / (2 * cost), np.random.default_rng(0)
     for _ in range(max_epochs):
         largest_step = 0.0
@@ -142,16 +178,59 @@ def support_vector_machine(
     return weights
 
 
-def _tournament(examples: list[tuple[Profile, str]]) -> Tournament:
-    classes = sorted({label for _, label in examples})
-    machines = [
-        support_vector_machine([(profile, signs[label]) for profile, label in examples if label in signs])
-        for signs in ({first: 1.0, second: -1.0} for first, second in combinations(classes, 2))
+def _mean_profiles(sample: DataFrame) -> dict[str, np.ndarray]:
+    """Each language's summed profiles at length 1."""
+
+    def summed(rows: pa.Table) -> pa.Table:
+        total = np.zeros(1 << LIKENESS_BITS)
+        for chunk in chunks(rows.sort_by("key")["text"].combine_chunks()):
+            for indexes, values in _profiles(chunk, LIKENESS_BITS):
+                total[indexes] += values
+        return pa.table({"label": rows["label"][:1], "mean": list_array([total / np.linalg.norm(total)], np.float32)})
+
+    means = sample.groupBy("label").applyInArrow(summed, "label string, mean array<float>").toArrow()
+    return dict(zip(means["label"].to_pylist(), padded_matrix(means["mean"])))
+
+
+def _families(profiles: Mapping[str, np.ndarray], listed: Mapping[str, tuple[str, ...]]) -> dict[str, list[str]]:
+    """The languages by family, all in order of name. A learned family is named after its first language."""
+    family_of = {language: family for family, members in listed.items() for language in members}
+    for relatives in group_by_likeness({name: mean for name, mean in profiles.items() if name not in family_of}):
+        family_of |= dict.fromkeys(relatives, relatives[0])
+    members: dict[str, list[str]] = {}
+    for family, language in sorted((family_of[language], language) for language in profiles):
+        members.setdefault(family, []).append(language)
+    return members
+
+
+def _trained_machines(sample: DataFrame, duels: Sequence[tuple[list[str], list[str]]], bits: int) -> np.ndarray:
+    """A row of weights per duel, positive for the languages of its first side. A task sees one duel's texts at once."""
+
+    def trained(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("key")
+        texts = rows["text"].combine_chunks()
+        texts = pa.concat_arrays([texts, pc.utf8_slice_codeunits(texts, 0, EXCERPT_CHARACTERS)])
+        profiles = [profile for chunk in chunks(texts) for profile in _profiles(chunk, bits)]
+        weights = support_vector_machine(list(zip(profiles, rows["sign"].to_pylist() * 2)), bits=bits)
+        return pa.table({"duel": rows["duel"][:1], "weights": list_array([weights], np.float32)})
+
+    spark = sample.sparkSession
+    entrants = [
+        (duel, language, sign)
+        for duel, sides in enumerate(duels)
+        for side, sign in zip(sides, (1.0, -1.0))
+        for language in side
     ]
-    return Tournament(classes, np.array(machines, np.float32).reshape(len(machines), 1 << HASH_BITS).T.copy())
+    machines = (
+        sample.join(small_table(spark, entrants, "duel int, label string, sign double"), "label")
+        .repartition(parallel_tasks(spark), "duel")
+        .groupBy("duel")
+        .applyInArrow(trained, "duel int, weights array<float>")
+    )
+    return padded_matrix(machines.toArrow().sort_by("duel")["weights"]).reshape(len(duels), 1 << bits)
 
 
-def _profiles(texts: pa.Array) -> list[Profile]:
+def _profiles(texts: pa.Array, bits: int) -> list[Profile]:
     """The square roots of each text's relative n-gram frequencies. Runs of anything but letters count as one space."""
     buffer = TextBytes.normalised(texts)
     letters = buffer.translated(_LETTERS_ONLY)
@@ -161,7 +240,7 @@ def _profiles(texts: pa.Array) -> list[Profile]:
 
     slots, ngrams = np.empty((len(letters), LONGEST_NGRAM), np.uint16), letters
     for length in range(LONGEST_NGRAM):
-        slots[:, length] = (ngrams * _HASH_MULTIPLIER) >> np.uint32(32 - HASH_BITS)
+        slots[:, length] = (ngrams * _HASH_MULTIPLIER) >> np.uint32(32 - bits)
         # Nothing before a space is part of the n-grams after it, so none reaches back into another word or text.
         ngrams = np.roll(np.where(letters == ord(" "), letters, ngrams), 1) << np.uint32(8) | letters
 
