@@ -1,10 +1,12 @@
 """Document quality from a linear-chain conditional random field that labels every line good or bad.
 
 A line is described by its own shape and by that of the lines before and after it. Forward-backward gives each line's
-probability of being good, and the document's score is their mean, weighted by the lines' lengths.
+probability of being good, and the document's score is their mean, weighted by the lines' lengths. Training needs
+labels for whole documents only: each is a chain of its own, whose lines' labels are latent.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,14 +24,11 @@ from adfunnel.llm.arrays import (
     offsets_of,
     places_within,
 )
-from adfunnel.llm.random_field import Forest, RandomField, fit_field
+from adfunnel.llm.chain_field import ChainField, Chains, fit_chain_field
 from adfunnel.llm.training import SampleSize, bounded_sample
 
 SAMPLE_SIZE = SampleSize(rows=6_000, bytes=12_000_000)
 SAMPLE_LINES = 100_000
-# For training, the documents' lines are laid end to end and cut into chains of this length. Labels are per document,
-# so only the joints show a change of label. In long chains the model would learn little more than to copy labels.
-TRAINING_CHAIN_LINES = 4
 
 _SHARES = (0.001, 0.02, 0.05, 0.1, 0.2, 0.35, 0.6)
 # What is measured of a line, and where each measure's bins are divided. Every bin is a feature.
@@ -48,8 +47,7 @@ MEASURES = {
     "ends_sentence": (0.5,),
 }
 _BIN_OFFSETS = offsets_of([len(edges) + 1 for edges in MEASURES.values()])
-# One more bin stands for a neighbour that doesn't exist.
-_BINS = int(_BIN_OFFSETS[-1]) + 1
+_FIRST_BINS = dict(zip(MEASURES, _BIN_OFFSETS.tolist()))
 
 _PUNCTUATION = b".,;:'\"()-"
 _BYTE_CLASSES = {
@@ -64,7 +62,7 @@ _BYTE_CLASSES = {
 class QualityModel:
     """A field whose label 1 is a good line."""
 
-    field: RandomField
+    field: ChainField
 
     def assess(self, text: Column) -> Column:
         """A struct of each whole text's `score` from 0 to 1 and its `line_scores`, one per line that isn't blank.
@@ -76,10 +74,10 @@ class QualityModel:
     def assessments(self, texts: pa.Array) -> pa.Array:
         """`assess` for texts in memory."""
         bins, lengths, counts = _describe_lines(texts)
-        good = self.field.marginals(_chains(bins, counts, counts))
+        chains = _chains(bins, lengths, counts)
+        good = self.field.marginals(chains)
         owners = np.repeat(np.arange(len(texts)), counts)
-        good_bytes, all_bytes = (np.bincount(owners, weights, len(texts)) for weights in (good * lengths, lengths))
-        scores = np.clip(good_bytes / np.maximum(all_bytes, 1), 0, 1)
+        scores = np.clip(np.bincount(owners, good * chains.weights, len(texts)), 0.0, 1.0)
         line_scores = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), good)
         return pa.StructArray.from_arrays([scores, line_scores], ["score", "line_scores"])
 
@@ -89,60 +87,60 @@ def fit(
 ) -> QualityModel:
     """Learn from a sample of at most `size` and `lines` of the rows of `text` and `label`: 1 for good, else 0.
 
-    Every line takes its document's label. Other columns are ignored, repeated rows count once and rows without a label
-    not at all. Without any example every line scores 0.5.
+    Other columns are ignored, repeated rows count once, and rows without a label or a line not at all. Without any
+    example every line scores 0.5.
     """
     sample = bounded_sample(examples, size)
     described = [_describe_lines(chunk) for chunk in chunks(sample["text"].combine_chunks())]
-    bins, _, counts = (np.concatenate(parts) for parts in zip(*described))
+    bins, lengths, counts = (np.concatenate(parts) for parts in zip(*described))
     # If there are too many lines, the documents with the most are the ones to go.
     by_lines, taken = np.argsort(counts, kind="stable"), np.empty(len(counts), bool)
     taken[by_lines] = np.cumsum(counts[by_lines]) <= lines
-    bins, labels = bins[np.repeat(taken, counts)], np.repeat(sample["label"].to_numpy()[taken], counts[taken])
+    taken &= counts > 0
+    taken_lines, labels = np.repeat(taken, counts), sample["label"].to_numpy()[taken]
+    chains = _chains(np.asfortranarray(bins[taken_lines]), lengths[taken_lines], counts[taken])
+    return QualityModel(fit_chain_field(chains, labels, _BIN_OFFSETS[-1], l2, steps))
 
-    chain_lengths = np.diff(np.arange(0, len(bins), TRAINING_CHAIN_LINES), append=len(bins))
-    untrained = RandomField(np.zeros(3 * _BINS), np.zeros((1, 2, 2)))
-    return QualityModel(fit_field(_chains(bins, counts[taken], chain_lengths), labels, untrained, l2, steps))
 
-
-def _chains(bins: np.ndarray, lines_per_text: np.ndarray, chain_lengths: np.ndarray) -> Forest:
-    """Each line hangs on the one before it, and has its own bins and those of its neighbours in the text."""
-    place, count = places_within(lines_per_text)[:, None], len(bins)
-    is_last = place == np.repeat(lines_per_text, lines_per_text)[:, None] - 1
-    before = np.where(place == 0, _BINS - 1, np.roll(bins, 1, axis=0))
-    after = np.where(is_last, _BINS - 1, np.roll(bins, -1, axis=0))
-    features = np.hstack([bins, before + _BINS, after + 2 * _BINS])
-    return Forest(np.arange(count) - 1, places_within(chain_lengths), np.zeros(count, int), features)
+def _chains(bins: np.ndarray, lengths: np.ndarray, lines_per_text: np.ndarray) -> Chains:
+    """One chain per text that has lines, in which a line weighs its share of their length."""
+    totals = np.diff(offsets_of(lengths)[offsets_of(lines_per_text)])
+    return Chains(bins, places_within(lines_per_text) == 0, lengths / np.repeat(totals, lines_per_text))
 
 
 def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bin of every measure and the length of each line that isn't blank, and each text's number of such lines."""
     buffer = TextBytes.of(texts)
-    data = np.frombuffer(buffer.data, np.uint8)
     starts, ends = _trimmed_lines(buffer)
-    lengths, counts = ends - starts, buffer.per_text(starts)
+    bins = [
+        (np.digitize(values, MEASURES[name]) + _FIRST_BINS[name]).astype(np.uint8)
+        for name, values in _measures(buffer, starts, ends)
+    ]
+    return np.stack(bins).T, ends - starts, buffer.per_text(starts)
+
+
+def _measures(buffer: TextBytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
+    """Each measure's name and its value for every line. They come one at a time, to save memory."""
+    lengths = ends - starts
 
     def per_line(positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(positions, ends) - np.searchsorted(positions, starts)
 
+    yield "bytes", lengths
+    yield "document_bytes", np.repeat(np.diff(buffer.offsets) - 1, buffer.per_text(starts))
+    yield "starts_with_capital", buffer.translated(_BYTE_CLASSES["capitals"])[starts]
+    yield "ends_sentence", np.isin(np.frombuffer(buffer.data, np.uint8)[ends - 1], list(b'.?!"'))
+    for name, table in _BYTE_CLASSES.items():
+        yield name, per_line(np.flatnonzero(buffer.translated(table).view(bool))) / lengths
+
     word_starts, word_ends = buffer.runs(ALPHANUMERIC)
-    word_counts = np.maximum(per_line(word_starts), 1)
-    word_bytes = offsets_of(word_ends - word_starts)
-    letters = word_bytes[np.searchsorted(word_starts, ends)] - word_bytes[np.searchsorted(word_starts, starts)]
     doubled, repeated = _repetitions(buffer.hashes(word_starts, word_ends), buffer.per_text(word_starts))
-    classes = {name: buffer.translated(table).view(bool) for name, table in _BYTE_CLASSES.items()}
-    values = {name: per_line(np.flatnonzero(found)) / lengths for name, found in classes.items()} | {
-        "bytes": lengths,
-        "document_bytes": np.repeat(np.diff(buffer.offsets) - 1, counts),
-        "word_length": letters / word_counts,
-        "short_words": per_line(word_starts[word_ends - word_starts <= 3]) / word_counts,
-        "doubled_words": per_line(word_starts[doubled]) / word_counts,
-        "repeated_phrases": per_line(word_starts[repeated]) / word_counts,
-        "starts_with_capital": classes["capitals"][starts],
-        "ends_sentence": np.isin(data[ends - 1], list(b'.?!"')),
-    }
-    bins = np.stack([np.digitize(values[name], edges) for name, edges in MEASURES.items()], axis=1)
-    return (bins + _BIN_OFFSETS[:-1]).astype(np.int16), lengths, counts
+    word_counts, word_bytes = np.maximum(per_line(word_starts), 1), offsets_of(word_ends - word_starts)
+    letters = word_bytes[np.searchsorted(word_starts, ends)] - word_bytes[np.searchsorted(word_starts, starts)]
+    yield "word_length", letters / word_counts
+    yield "short_words", per_line(word_starts[word_ends - word_starts <= 3]) / word_counts
+    yield "doubled_words", per_line(word_starts[doubled]) / word_counts
+    yield "repeated_phrases", per_line(word_starts[repeated]) / word_counts
 
 
 def _trimmed_lines(buffer: TextBytes) -> tuple[np.ndarray, np.ndarray]:
