@@ -38,13 +38,15 @@ class Similarity:
     """Two texts link if their sets of `width`-word shingles share `percent` of their union or more.
 
     The other fields change the cost only. `boundary` fixes the length from which a prefix is large, instead of
-    choosing it by cost. `block_shingles` is about how many shingles a verifying task holds in memory.
+    choosing it by cost. `block_shingles` is about how many shingles a verifying task holds in memory. Sets that
+    share a prefix shingle in a `crowd` of so many or more are connected ahead of the join where they can be.
     """
 
     width: int = 5
     percent: int = 80
     boundary: int | None = None
     block_shingles: int = 2_000_000
+    crowd: int = 16
 
     def __post_init__(self):
         if self.width < 1 or not 50 < self.percent <= 100:
@@ -68,8 +70,9 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles` and `component_id`, the smallest `doc_id` its links reach.
 
-    Each set is first compared with its likeliest partner alone, which connects a group of near copies in linear
-    work. The join then looks only at pairs that aren't connected yet, as no other pair can change a class.
+    The join would list every pair of a large group of near copies. So a set in such a crowd is first compared with
+    its likeliest partner alone, which connects the group in linear work. The join then finds all other links, and
+    passes over pairs that are connected already, as they can't change a class.
 
     Only `doc_id` and `text` are read, and texts of any length are taken whole. A null or blank text has no shingles
     and is a class of its own. A row with a null id links with nothing and has a null class. Repeated rows each get
@@ -77,7 +80,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     """
     texts = _texts(documents)
     members, postings = _index(texts, similarity)
-    groups = connected_components(_verified(_likeliest_partners(postings, similarity.percent), texts, similarity))
+    groups = connected_components(_verified(_likeliest_partners(postings, similarity), texts, similarity))
     bridges = _verified(_candidates(with_component(postings, groups), similarity), texts, similarity)
     classes = connected_components(bridges.select("a", "b").union(groups))
     return with_component(members, classes).select("doc_id", "n_shingles", F.col("component").alias("component_id"))
@@ -137,16 +140,17 @@ def _index(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     return members.select("doc_id", F.col("size").alias("n_shingles"), "id"), postings
 
 
-def _likeliest_partners(postings: DataFrame, percent: int) -> DataFrame:
-    """At most one pair per set: itself as `b`, and as `a` the set that leads most of its lists, if that is enough.
+def _likeliest_partners(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """At most one pair per set in a crowd: itself as `b`, and as `a` the set that leads most of its lists.
 
     A list's leader has the shingle earliest in its prefix. Among near copies that is the one with the fewest edits.
     """
-    leaders = summary_by(postings, ["shingle"], F.min(F.struct("place", "id", "size")).alias("leader"))
-    sizes = F.col("size"), F.col("leader.size")
+    leader = F.min(F.struct("place", "id", "size")).alias("leader")
+    leaders = summary_by(postings, ["shingle"], leader, F.count("*").alias("listed"))
+    sizes, percent = (F.col("size"), F.col("leader.size")), similarity.percent
     # The overlap that a link needs, less what could lie beyond the prefixes.
     in_prefixes = (sizes[0] + sizes[1]) * percent / (100 + percent) - F.greatest(*sizes) * percent / 100
-    likely = F.count("*") >= F.min(in_prefixes) / 2
+    likely = (F.count("*") >= F.min(in_prefixes) / 2) & (F.max("listed") >= similarity.crowd)
     return (
         postings.join(leaders, "shingle")
         .where((F.col("leader.id") != F.col("id")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)))

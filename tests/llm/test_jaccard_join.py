@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adfunnel.functions.frames import small_table
+from adfunnel.llm import jaccard_join
 from adfunnel.llm.graph import connected_components
 from adfunnel.llm.jaccard_join import Similarity, cheapest_boundary, near_duplicate_classes, similar_pairs
 from adfunnel.llm.shingles import shingle_sets
@@ -63,6 +64,11 @@ def corpus():
 
 
 ROWS = corpus()
+# Sixty near copies of one text, each with another word changed.
+CROWD = [
+    (1_000 + n, " ".join("changed" if at == 3 * n else word for at, word in enumerate(invented_words(200, "crowd"))))
+    for n in range(60)
+]
 
 
 @pytest.fixture(scope="module")
@@ -74,8 +80,15 @@ def results(spark):
         links, members = similar_pairs(documents, Similarity(boundary=boundary, block_shingles=9_000))
         return rows_of(links, "a", "b"), rows_of(members, "doc_id", "representative")
 
+    def partners_ahead_of_the_join():
+        _, postings = jaccard_join._index(crowded, Similarity())
+        return rows_of(jaccard_join._likeliest_partners(postings, Similarity()))
+
+    crowded = small_table(spark, ROWS + CROWD, SCHEMA).coalesce(2)
     actions = {
         "classes": lambda: near_duplicate_classes(documents).collect(),
+        "crowded classes": lambda: near_duplicate_classes(crowded).collect(),
+        "ahead of the join": partners_ahead_of_the_join,
         "empty": lambda: near_duplicate_classes(small_table(spark, [], SCHEMA)).collect(),
         "all large": lambda: pairs(0),
         "mostly small": lambda: pairs(20),
@@ -89,6 +102,12 @@ def test_classes_equal_brute_force_odd_rows_included(results):
     assert 20 < len({component for _, _, component in expected}) < len(ROWS) - 40
 
 
+def test_only_a_crowd_is_connected_ahead_of_the_join(results):
+    assert sorted(map(tuple, results["crowded classes"]), key=str) == sorted(classes_by_hand(ROWS + CROWD), key=str)
+    assert {doc_id for pair in results["ahead of the join"] for doc_id in pair} == set(dict(CROWD))
+    assert len(results["ahead of the join"]) <= len(CROWD)
+
+
 @pytest.mark.parametrize("boundary", ["all large", "mostly small"])
 def test_no_link_is_lost_on_either_side_of_the_boundary(results, boundary):
     links, members = results[boundary]
