@@ -109,7 +109,7 @@ def fit_field(
 def minimise(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int, tolerance: float = 1e-5
 ) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, towards a local minimum of a `loss` that returns its value and gradient."""
+    """Limited-memory BFGS with backtracking, to a local minimum of a `loss` that returns its value and gradient."""
     value, gradient = loss(point)
     history = deque(maxlen=10)
     for _ in range(steps):
