@@ -23,13 +23,15 @@ PLACEHOLDER = "[REDACTED]"
 class Rule:
     """The secret is `group` of each leftmost, non-overlapping match, if it has `min_length` characters or more.
 
-    Character classes and case folding know ASCII only.
+    Its span is that of the group, or else that of the `whole_match`. Character classes and case folding know ASCII
+    only.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Assigned passwords and keys, cloud access key ids, and long hexadecimal strings.
@@ -75,7 +77,7 @@ class Scanner:
                 for match in expression.finditer(strings[candidate]):
                     start, end = match.span(rule.group)
                     if end - start >= rule.min_length:
-                        found[candidate].append((rule.kind, start, end))
+                        found[candidate].append((rule.kind, *match.span(0 if rule.whole_match else rule.group)))
         return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 

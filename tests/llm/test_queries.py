@@ -132,7 +132,7 @@ def test_base_secrets_equal_a_full_scan(results, folder):
     texts, seen = column_by_id(folder, "documents", "text").values(), Counter()
     for row, text in zip(results[queries.secret_spans], texts, strict=True):
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, pattern, group, length in rules
             for match in re.finditer(pattern, text)
             if len(match[group]) >= length

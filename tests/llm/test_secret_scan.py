@@ -1,6 +1,7 @@
 """Every credential here is made up for the test."""
 
 import re
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -8,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from adfunnel.llm.queries import secret_spans
 from adfunnel.llm.secret_scan import RULES, Scanner, find_secrets, redact_secrets
 from adfunnel.llm.trigram_index import EVERY_TEXT, TrigramIndex, trigram_query
-from tests.llm.support import applied
+from tests.llm.support import applied, texts_table
 
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP012345"
@@ -31,6 +33,13 @@ def test_spans_are_in_code_points_and_short_matches_are_dropped(spark):
     assert applied(spark, [], find_secrets(F.col("text"))) == []
 
 
+def test_the_report_spans_an_assignment_from_its_keyword_but_measures_only_its_value(spark, tmp_path):
+    texts_table(spark, [f'😀 token = "{HEX}" password=1234567']).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = secret_spans(spark, str(tmp_path)).collect()
+    spans = "assign:2:43,hex:11:43"
+    assert row[1:] == (1, 0, 1, sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     cases = {None: None, "": "", "clean": "clean", f"é token={HEX}.x, {ACCESS}": "é token=[REDACTED], [REDACTED]"}
     assert applied(spark, cases, redact_secrets(F.col("text"))) == list(cases.values())
