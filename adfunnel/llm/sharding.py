@@ -138,45 +138,51 @@ def _settle(queues: DataFrame, nodes: DataFrame, ring: Ring, rows: int) -> DataF
     """Divide the queues into runs of `rows` from their `first` turn, each with its `shard` and `first_slot`.
 
     A step that leaves rows waiting has filled a shard, and usually fills about half of those that had room.
+    It works on tables of the ring's size, in one task and without a join, so steps leave no shuffles or broadcasts.
     """
     unplaced = {"shard": F.lit(None).cast("int"), "first_slot": F.lit(None).cast("long")}
     runs, waiting = materialize(queues.withColumns({"first": F.lit(1).cast("long"), **unplaced})), rows
     while waiting:
-        placed = runs.where(F.isnotnull("shard"))
-        stops = _stops(nodes, placed, ring.capacity(rows))
-        offered = _advance(runs.where(F.isnull("shard")).drop(*unplaced), stops, ring.largest_load(rows))
+        offered = _advance(_stops(nodes, runs, ring.capacity(rows)), ring.largest_load(rows))
         runs, waiting = materialize_measuring(
-            placed.unionByName(_admit(offered)).hint("rebalance", *_QUEUE), F.count_if(F.isnull("shard"))
+            runs.where(F.isnotnull("shard")).unionByName(_admit(offered)).coalesce(1), F.count_if(F.isnull("shard"))
         )
     return runs
 
 
-def _stops(nodes: DataFrame, placed: DataFrame, capacity: Column) -> DataFrame:
-    """Each node with its shard's `load` and `room`. Nodes with room are the `stops`, and `stop` numbers the next."""
-    loads = placed.groupBy("shard").agg(F.sum("rows").alias("load"))
-    loaded = nodes.join(F.broadcast(loads), "shard", "left").fillna({"load": 0})
-    clockwise, open_nodes = Window.orderBy("node"), F.count_if(F.col("room") > 0)
-    return loaded.withColumn("room", capacity - F.col("load")).withColumns(
-        {
-            "stop": open_nodes.over(clockwise.rowsBetween(Window.unboundedPreceding, -1)),
-            "stops": open_nodes.over(clockwise.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
+def _stops(nodes: DataFrame, runs: DataFrame, capacity: Column) -> DataFrame:
+    """The waiting runs, among the nodes whose shard has `room` beyond its `load`. Only a run has a `first` turn.
+
+    Those nodes are the `stops`. `stop` numbers each of them, and for a run the next one from its own node on.
+    """
+    both = nodes.drop("point").unionByName(runs, allowMissingColumns=True).coalesce(1)
+    loaded = both.withColumn("load", F.sum(F.coalesce("rows", F.lit(0))).over(Window.partitionBy("shard")))
+    clockwise, open_nodes = Window.orderBy("node"), F.count_if("is_stop")
+    numbers = {
+        "replica": F.max("replica").over(Window.partitionBy("node")),
+        "stop": open_nodes.over(clockwise.rangeBetween(Window.unboundedPreceding, -1)),
+        "stops": open_nodes.over(clockwise.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    return (
+        loaded.withColumn("room", capacity - F.col("load"))
+        .withColumn("is_stop", F.isnull("first") & (F.col("room") > 0))
+        .withColumns(numbers)
+        .where(F.col("is_stop") | F.isnull("shard"))
     )
 
 
-def _advance(waiting: DataFrame, stops: DataFrame, largest_load: int) -> DataFrame:
+def _advance(stops: DataFrame, largest_load: int) -> DataFrame:
     """Move each run to the next stop. What a shard could never hold goes straight on, a shardful to each stop."""
-    rows, passed = F.col("rows"), F.col("passed")
+    rows, passed = F.coalesce("rows", F.lit(1)), F.col("passed")
     pieces = F.posexplode(F.sequence(F.lit(0), rows - 1, F.lit(largest_load))).alias("piece", "passed")
     moved = {
         "stop": (F.col("stop") + F.col("piece")) % F.col("stops"),
         "first": F.col("first") + passed,
         "rows": F.least(rows - passed, F.lit(largest_load)),
     }
-    starts = stops.select("node", "replica", "stop", "stops")
-    ends = stops.where(F.col("room") > 0).select("stop", "shard", "load", "room")
-    leaving = waiting.join(F.broadcast(starts), "node").select("*", pieces)
-    return leaving.withColumns(moved).join(F.broadcast(ends), "stop")
+    is_stop, at_stop = F.col("is_stop"), Window.partitionBy("stop")
+    reached = {name: F.max(F.when(is_stop, F.col(name))).over(at_stop) for name in ("shard", "load", "room")}
+    return stops.select("*", pieces).withColumns(moved).withColumns(reached).where(~is_stop)
 
 
 def _admit(offered: DataFrame) -> DataFrame:

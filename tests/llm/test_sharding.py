@@ -9,7 +9,8 @@ from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from adfunnel.functions.frames import small_table
-from adfunnel.llm.sharding import Ring, assign_shards, write_shards
+from adfunnel.llm.sharding import Ring, _settle, assign_shards, write_shards
+from adfunnel.session import materialize
 from tests.llm.support import side_by_side, texts_table
 
 TEXTS = [f"text {n}" for n in range(3_000)] + [f"copy {n % 50}" for n in range(203)]
@@ -105,6 +106,20 @@ def test_shards_are_written_in_order_of_their_slots_without_python_workers(spark
     assert not any(operator in plan for operator in ("Python", "Arrow", "Pandas", "NestedLoop", "Cartesian"))
 
 
+def test_overflow_is_settled_without_shuffles_however_many_partitions_the_session_has(spark, many_partitions):
+    ring, context = Ring(6, nodes_per_shard=4), spark.sparkContext
+    nodes = materialize(ring.virtual_nodes(spark))
+    queues = small_table(spark, [(0, False, 50), (7, True, 10)], "node int, single boolean, rows long").coalesce(1)
+    context.setLocalProperty("spark.jobGroup.id", "settling")
+    try:
+        runs = _settle(queues, nodes, ring, 60)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(runs.groupBy("shard").sum("rows").collect()) == [(shard, 10) for shard in range(6)]
+    tracker = context.statusTracker()
+    assert {len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("settling")} == {1}
+
+
 def test_a_ring_has_a_bounded_size():
     with pytest.raises(ValueError, match="nodes"):
         Ring(100_000)
