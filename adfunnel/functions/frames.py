@@ -15,6 +15,8 @@ from adfunnel.session import materialize, materialize_measuring
 
 # Most rows of one group or key that a single task is given.
 SINGLE_TASK_ROWS = 1_000_000
+# Rows that a task is dealt on average, where it keeps an entry in memory for nearly each of them.
+TASK_ROWS = 500_000
 # Most rows of a lookup table that is sent to every executor.
 BROADCAST_ROWS = 100_000
 # A key bitmap is made of blocks of 64-bit words, and aims at this many bits per key.
@@ -148,6 +150,11 @@ def repeat_rows(rows: DataFrame, times: Column, single_task_rows: int = SINGLE_T
     return pieces.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies))).select(*rows.columns)
 
 
+def tasks_for(spark: SparkSession, rows: float, task_rows: int = TASK_ROWS) -> int:
+    """The tasks that keep every core busy and get no more than `task_rows` each, on average."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / task_rows))
+
+
 def spread_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal rows out over all cores for a write that is partitioned by the first key.
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, FunnelRules
 from adfunnel.functions.dates import DateRange, month_label, month_start
-from adfunnel.functions.frames import combinations_table, one_row_each, small_table
-from adfunnel.functions.scalars import lookup, total
+from adfunnel.functions.frames import TASK_ROWS, combinations_table, one_row_each, small_table, tasks_for
+from adfunnel.functions.scalars import lookup, total, totals
 from adfunnel.operators.funnel import CELL, MEASURES, STEPS
 from adfunnel.operators.periods import Timeframe
 from adfunnel.session import materialize
@@ -25,6 +25,8 @@ from adfunnel.session import materialize
 ALL = "all"
 # Groups that fit in one integer. More are spread over blocks, and a client has a row per block it touches.
 BLOCK_BITS = 63
+# Per task: the rows looked at to size a spread, and the lots of clients, which are enough to even out the tasks.
+PROBES_PER_TASK, LOTS_PER_TASK = 500, 64
 
 
 @dataclass(frozen=True)
@@ -54,14 +56,55 @@ class Groups:
         )
 
 
+@dataclass(frozen=True)
+class ClientSpread:
+    """How touches are dealt to `tasks` by client. It decides where they are counted, and has no bearing on the counts.
+
+    Most clients have few touches, so combining rows ahead of the shuffle would save little and hold a whole input
+    split in memory. The `busy` clients and the null one would swamp a task, and are dealt to many.
+    """
+
+    tasks: int
+    busy: Sequence[str] = ()
+
+    @classmethod
+    def sized_for(cls, events: DataFrame, task_rows: int = TASK_ROWS) -> "ClientSpread":
+        """About `task_rows` of these visits or touches per task, judged from a sample of their client ids."""
+        share = min(1.0, PROBES_PER_TASK / task_rows)
+        clients = events.select("client_id").sample(share, seed=0).groupBy("client_id").count()
+        busy = F.when(F.col("count") > share * task_rows / 4, F.col("client_id"))
+        probes, names = clients.agg(total("count"), F.collect_list(busy)).first()
+        return cls(tasks_for(events.sparkSession, probes / share, task_rows), sorted(names))
+
+    def is_divided(self) -> Column:
+        """Whether a row's client is dealt to several tasks."""
+        return F.isnull("client_id") | F.col("client_id").isin(list(self.busy))
+
+    def deal(self, touches: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The touches, shuffled by a `lot` that is the same for all those of an undivided client."""
+        place = F.xxhash64("client_id", F.when(self.is_divided(), F.xxhash64("date", *by)))
+        return touches.withColumn("lot", F.pmod(place, self.tasks * LOTS_PER_TASK)).repartition(self.tasks, "lot")
+
+
 def count_groups(
-    touches: DataFrame, groups: Groups, by: Sequence[str] = (), measures: Sequence[str] = MEASURES
+    touches: DataFrame,
+    groups: Groups,
+    by: Sequence[str] = (),
+    measures: Sequence[str] = MEASURES,
+    spread: ClientSpread | None = None,
 ) -> DataFrame:
     """The funnel per group and `by`, as `count_funnel` would give it for each group on its own.
 
     Touches are reduced to each client's masks, clients with equal masks are counted as one profile, and
-    each profile is added to the groups whose bits it has.
+    each profile is added to the groups whose bits it has. Without a `spread`, a further scan sizes one.
     """
+    spread = spread or ClientSpread.sized_for(touches)
+    return _count_dealt(spread.deal(touches, by), groups, by, measures, spread)
+
+
+def _count_dealt(
+    touches: DataFrame, groups: Groups, by: Sequence[str], measures: Sequence[str], spread: ClientSpread
+) -> DataFrame:
     masks, bits = groups.tables(touches.sparkSession)
     keys, labels = masks.columns[:-2], bits.columns[:-2]
     reach = {"users": "bit_or(mask)"}
@@ -74,11 +117,16 @@ def count_groups(
         .withColumn("is_sum", F.expr(f"explode(if({leads} != 0, array(false, true), array(false)))"))
         .withColumns({"client_id": F.expr("if(is_sum, NULL, client_id)"), "summed": F.expr("if(is_sum, mask, 0)")})
     )
+    clients = rows.groupBy("lot", "block", *by, "client_id", "summed").agg(
+        *(F.expr(formula).alias(step) for step, formula in reach.items()), F.expr(f"sum({leads}) AS leads")
+    )
+    # A divided client is a profile of its own, in which its masks from all tasks are united.
+    divided = F.when(spread.is_divided(), F.col("client_id")).alias("divided")
+    alike = [F.when(~spread.is_divided(), F.col(step)).alias(f"alike_{step}") for step in reach]
     profiles = (
-        rows.groupBy("block", *by, "client_id", "summed")
-        .agg(*(F.expr(formula).alias(step) for step, formula in reach.items()), F.expr(f"sum({leads}) AS leads"))
-        .groupBy("block", *by, "summed", *reach)
-        .agg(F.count("client_id").alias("clients"), F.sum("leads").alias("leads"))
+        clients.groupBy("block", *by, "summed", divided, *alike)
+        .agg(*(F.bit_or(step).alias(step) for step in reach), F.count("client_id").alias("clients"), *totals("leads"))
+        .withColumn("clients", F.expr("if(divided IS NULL, clients, 1)"))
     )
     counts = {step: f"sum(if({step} & bit != 0, clients, 0))" for step in reach}
     counts["total_leads"] = "sum(if(summed & bit != 0, leads, 0))"
@@ -99,7 +147,7 @@ class Grain:
 
 
 def count_grains(
-    touches: DataFrame, grains: Sequence[Grain], measures: Sequence[str] = MEASURES
+    touches: DataFrame, grains: Sequence[Grain], measures: Sequence[str] = MEASURES, spread: ClientSpread | None = None
 ) -> dict[Grain, DataFrame]:
     """Count the funnel at several grains in one scan of the touches, and materialize the result."""
     periods = sorted(
@@ -112,12 +160,15 @@ def count_grains(
         for by_campaign, last, first, number in periods
     }
     groups = Groups("grain int, period_start date", "by_campaign boolean, date date", members)
+    dated = touches.where(DateRange.spanning(grain.timeframe.dates for grain in grains).covers())
+    by, spread = [*CELL, "campaign"], spread or ClientSpread.sized_for(dated)
+    # A touch is shuffled once, and only then repeated for the two levels.
     levels = (
-        touches.where(DateRange.spanning(grain.timeframe.dates for grain in grains).covers())
+        spread.deal(dated, by)
         .withColumn("by_campaign", one_row_each({grain.by_campaign for grain in grains}))
         .withColumn("campaign", F.when(F.col("by_campaign"), F.col("campaign")))
     )
-    return split_by_grain(materialize(count_groups(levels, groups, [*CELL, "campaign"], measures)), grains)
+    return split_by_grain(materialize(_count_dealt(levels, groups, by, measures, spread)), grains)
 
 
 def split_by_grain(counted: DataFrame, grains: Sequence[Grain]) -> dict[Grain, DataFrame]:
@@ -130,7 +181,9 @@ def split_by_grain(counted: DataFrame, grains: Sequence[Grain]) -> dict[Grain, D
     return {grain: rows_of(number, grain) for number, grain in enumerate(grains)}
 
 
-def funnel_rollup(touches: DataFrame, as_of: date, rules: FunnelRules = FUNNEL) -> DataFrame:
+def funnel_rollup(
+    touches: DataFrame, as_of: date, rules: FunnelRules = FUNNEL, spread: ClientSpread | None = None
+) -> DataFrame:
     """The year-to-date funnel by quarter and year, each with true totals over verticals and channels."""
     quarters = range(1, (as_of.month + 2) // 3 + 1)
     periods = {f"{as_of.year}-Q{quarter}": [quarter] for quarter in quarters} | {str(as_of.year): quarters}
@@ -142,33 +195,43 @@ def funnel_rollup(touches: DataFrame, as_of: date, rules: FunnelRules = FUNNEL)
     }
     cell = "vertical string, channel string"
     this_year = touches.where(DateRange.year_to_date(as_of).covers()).withColumn("quarter", F.quarter("date"))
-    return count_groups(this_year, Groups(f"period string, {cell}", f"quarter int, {cell}", members))
+    return count_groups(this_year, Groups(f"period string, {cell}", f"quarter int, {cell}", members), spread=spread)
 
 
 def _count_windows(
-    touches: DataFrame, windows: Mapping[date, DateRange], by: Mapping[str, Sequence[str]], measures: Sequence[str]
+    touches: DataFrame,
+    windows: Mapping[date, DateRange],
+    by: Mapping[str, Sequence[str]],
+    measures: Sequence[str],
+    spread: ClientSpread | None,
 ) -> DataFrame:
     """The funnel of each date's window, with a row for every `date` and combination of the values in `by`."""
     groups = Groups("date date", "date date", {(end,): [(day,) for day in dates] for end, dates in windows.items()})
-    counted = count_groups(touches.where(DateRange.spanning(windows.values()).covers()), groups, list(by), measures)
+    dated = touches.where(DateRange.spanning(windows.values()).covers())
+    counted = count_groups(dated, groups, list(by), measures, spread)
     schema = ", ".join(["date date", *(f"{name} string" for name in by)])
     grid = combinations_table(touches.sparkSession, schema, windows, *by.values())
     return grid.join(counted, grid.columns, "left").fillna(0)
 
 
-def rolling_history(touches: DataFrame, as_of_dates: DateRange, rules: FunnelRules = FUNNEL) -> DataFrame:
+def rolling_history(
+    touches: DataFrame, as_of_dates: DateRange, rules: FunnelRules = FUNNEL, spread: ClientSpread | None = None
+) -> DataFrame:
     """The rolling funnel as it stood on each of `as_of_dates`."""
     windows = {day: DateRange.rolling(day, rules.window_days) for day in as_of_dates}
     cells = {"vertical": rules.verticals, "channel": rules.channels}
-    return _count_windows(touches, windows, cells, MEASURES).withColumnRenamed("date", "as_of")
+    return _count_windows(touches, windows, cells, MEASURES, spread).withColumnRenamed("date", "as_of")
 
 
 def month_to_date_progress(
-    touches: DataFrame, dates: DateRange, verticals: Sequence[str] = FUNNEL.verticals
+    touches: DataFrame,
+    dates: DateRange,
+    verticals: Sequence[str] = FUNNEL.verticals,
+    spread: ClientSpread | None = None,
 ) -> DataFrame:
     """Each vertical's distinct users and leads from the first of the month through each date."""
     windows = {day: DateRange.month_to_date(day) for day in dates}
-    return _count_windows(touches, windows, {"vertical": verticals}, ["users", "total_leads"])
+    return _count_windows(touches, windows, {"vertical": verticals}, ["users", "total_leads"], spread)
 
 
 def vertical_overlap(touches: DataFrame, verticals: Sequence[str] = FUNNEL.verticals) -> DataFrame:

@@ -11,9 +11,9 @@ from adfunnel.dataset import Dataset
 from adfunnel.functions.dates import DateRange
 from adfunnel.operators.funnel import MEASURES, fill_grid, rank_campaigns, sizeable_campaigns, touch_fields
 from adfunnel.operators.periods import Timeframe
-from adfunnel.operators.reach import Grain, count_grains
+from adfunnel.operators.reach import ClientSpread, Grain, count_grains
 from adfunnel.operators.spend import spend_per_timeframe
-from adfunnel.operators.traffic import attributed_touches, keep_verticals, reported_touches
+from adfunnel.operators.traffic import attributed_touches, keep_verticals, paid_traffic, reported_touches
 from adfunnel.plans.incremental import count_incrementally
 from adfunnel.session import run_concurrently
 from adfunnel.sources.store import Store
@@ -42,6 +42,11 @@ def read_reported_touches(sources: Sources, rules: FunnelRules = FUNNEL) -> Data
     return reported_touches(sources.visits(), sources.read("categories"), rules)
 
 
+def client_spread(sources: Sources, dates: DateRange, rules: FunnelRules = FUNNEL) -> ClientSpread:
+    """The tasks for counting the paid visits within `dates`. Sizing them reads no touches."""
+    return ClientSpread.sized_for(paid_traffic(sources.visits(), rules.channels).where(dates.covers()))
+
+
 def count_datasets(
     sources: Sources,
     summaries: Sequence[Timeframe] = (),
@@ -51,7 +56,7 @@ def count_datasets(
     measures: Sequence[str] = MEASURES,
     bitmaps: Store | None = None,
 ) -> dict[Timeframe, Dataset]:
-    """Compute and materialize each part for the timeframes named, with one scan of the visits and one of the spend.
+    """Compute and materialize each part for the timeframes named, with one scan of the touches and one of the spend.
 
     The counts still cover every vertical and have no zero cells, which is what the gates look at. Given a store
     for daily client `bitmaps`, they are the same, but only the days of visits that it lacks are read.
@@ -59,7 +64,8 @@ def count_datasets(
     grains = [Grain(timeframe) for timeframe in summaries] + [Grain(timeframe, True) for timeframe in campaigns]
     if bitmaps is None:
         touches = attributed_touches(sources.visits(touch_fields(measures)), sources.read("categories"), rules)
-        count = partial(count_grains, touches, grains, measures)
+        spread = client_spread(sources, DateRange.spanning(grain.timeframe.dates for grain in grains), rules)
+        count = partial(count_grains, touches, grains, measures, spread)
     else:
         count = partial(count_incrementally, sources, bitmaps, grains, measures, rules)
     sum_spend = partial(spend_per_timeframe, sources.read("spend"), spend) if spend else dict

@@ -22,6 +22,10 @@ def _history(spark: SparkSession, location: str, as_of: date) -> DataFrame:
     return date_range(_touches(spark, location), FUNNEL.history_start, as_of)
 
 
+def _spread(spark: SparkSession, location: str, dates: DateRange) -> reach.ClientSpread:
+    return datasets.client_spread(Sources(spark, location), dates)
+
+
 def _spend(spark: SparkSession, location: str, timeframe: Timeframe) -> DataFrame:
     return spend.spend_per_period(Sources(spark, location).read("spend"), timeframe)
 
@@ -87,17 +91,21 @@ def allocate_spend(spark: SparkSession, location: str, as_of: date = REPORT_DATE
 
 def funnel_rollup(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The funnel by quarter and year, with true distinct totals over verticals and channels."""
-    return reach.funnel_rollup(_touches(spark, location), as_of)
+    spread = _spread(spark, location, DateRange.year_to_date(as_of))
+    return reach.funnel_rollup(_touches(spark, location), as_of, spread=spread)
 
 
 def rolling_funnel_history(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The rolling funnel as of every day so far, which the daily overwrite doesn't keep."""
-    return reach.rolling_history(_touches(spark, location), DateRange(FUNNEL.history_start, as_of))
+    first_window = DateRange.rolling(FUNNEL.history_start, FUNNEL.window_days)
+    spread = _spread(spark, location, DateRange(first_window.first, as_of))
+    return reach.rolling_history(_touches(spark, location), DateRange(FUNNEL.history_start, as_of), spread=spread)
 
 
 def plan_pacing(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Each vertical's month-to-date users and leads, day by day, against the monthly plan."""
-    progress = reach.month_to_date_progress(_touches(spark, location), DateRange(FUNNEL.history_start, as_of))
+    dates = DateRange(FUNNEL.history_start, as_of)
+    progress = reach.month_to_date_progress(_touches(spark, location), dates, spread=_spread(spark, location, dates))
     return trends.pace_against_plan(progress, sheet(Sources(spark, location).read("vertical_figures"), "plan"))
 
 

@@ -98,6 +98,23 @@ def test_grains_counted_together_equal_those_counted_alone(spark):
     assert rows_of(together[monthly]) == rows_of(funnel.count_monthly_funnel(chosen, [*funnel.CELL, "campaign"]))
 
 
+def test_tasks_grow_with_the_touches_and_a_busy_client_is_divided_but_counted_once(spark):
+    def of(client, n):
+        steps = touch(adviews=int(n == 7), leads=n % 3)
+        return visit(client, steps, day=DATES.first + timedelta(n % 6), campaign=f"x{n % 5}")
+
+    touches = touches_of(spark, *(of(client, n) for n in range(200) for client in ("busy", None, f"c{n}")))
+    spread = reach.ClientSpread.sized_for(touches, task_rows=12)
+    assert spread.tasks >= 50 and spread.busy == ["busy"]
+    dealt = spread.deal(touches, ["campaign"]).selectExpr("client_id", "spark_partition_id()").distinct().collect()
+    assert all(sum(client == name for client, _ in dealt) > 10 for name in ("busy", None))
+
+    whole, monthly = Grain(Timeframe(DATES)), Grain(Timeframe(DATES, "month"), by_campaign=True)
+    counted = reach.count_grains(touches, [whole, monthly], spread=spread)
+    assert rows_of(counted[whole]) == rows_of(funnel.funnel_summary(touches))
+    assert rows_of(counted[monthly]) == rows_of(funnel.count_monthly_funnel(touches, [*funnel.CELL, "campaign"]))
+
+
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(random_touches)
 def test_overlapping_groups_equal_a_count_by_hand(spark, rows):

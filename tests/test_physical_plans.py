@@ -9,7 +9,7 @@ import pytest
 from adfunnel.functions.frames import broadcast_if_small
 from adfunnel.queries import audits, funnels, segments
 from adfunnel.sources.warehouse import Sources
-from tests.support import CATEGORIES, table, visit
+from tests.support import CATEGORIES, table, visit, write_sources
 
 
 def plan_of(frame) -> str:
@@ -58,6 +58,13 @@ def test_the_funnel_pushes_its_filters_down_and_reads_only_what_it_needs(spark,
     assert "Expand" not in plan and plan.count("RLIKE") == 1
 
 
+def test_overlapping_groups_keep_no_table_of_clients_while_they_scan(spark, tmp_path):
+    with redirect_stdout(StringIO()) as text:
+        funnels.funnel_rollup(spark, write_sources(spark, tmp_path, visits=[visit()])).explain()
+    *_, counting, scanning = text.getvalue().split("Exchange hashpartitioning")
+    assert "FileScan" in scanning and "Aggregate" not in scanning and "client_id" in counting
+
+
 def test_attribution_reads_one_week_of_visits_without_their_touches(spark, data_dir):
     (scan,) = visit_scans(plan_of(segments.segment_paid_leads(spark, str(data_dir / "sf0.001"))))
     assert "GreaterThanOrEqual(date,2026-08-10)" in scan and "touches" not in scan
