@@ -9,11 +9,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from adfunnel.functions.frames import union_all
+from adfunnel.functions.frames import TASK_ROWS, union_all
 from adfunnel.session import run_concurrently
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
@@ -21,8 +21,8 @@ from adfunnel.sources.warehouse import Sources
 STATE_STORE = "spark.sql.streaming.stateStore"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Rows of one delivery that a state partition should get.
-FEWEST_PARTITION_ROWS, MOST_PARTITION_ROWS = 30_000, 5_000_000
+# Rows of one delivery that a state partition should get. State is on disk, but a batch's own keys pass through memory.
+FEWEST_PARTITION_ROWS, MOST_PARTITION_ROWS = 30_000, TASK_ROWS
 
 _SETTINGS_LOCK = threading.Lock()
 
@@ -32,11 +32,13 @@ class StreamOptions:
     """How a job runs. Without an `interval` it handles what has arrived and stops, to be resumed later.
 
     State has an entry per client or event, so it is always kept on disk, by default in as many partitions as
-    the session's shuffles have. Their number is fixed by a job's first run.
+    the session's shuffles have. Their number is fixed by a job's first run. A task that reads files combines all
+    its rows in memory ahead of the shuffle, so it is given no more than `split_bytes` of them.
     """
 
     interval: str | None = None
     state_partitions: int | None = None
+    split_bytes: int = 16 << 20
 
     @classmethod
     def sized_for(cls, rows: int, deliveries: int, cores: int) -> StreamOptions:
@@ -58,6 +60,7 @@ def _state_settings(spark: SparkSession, options: StreamOptions) -> dict[str, st
         f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true" if options.interval else "false",
     }
     settings = {key: spark.conf.get(key, value) for key, value in on_disk.items()}
+    settings["spark.sql.files.maxPartitionBytes"] = str(options.split_bytes)
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     return settings
@@ -101,6 +104,11 @@ def _deliveries(events: Mapping[str, DataFrame], count: int) -> tuple[list[Colum
     return [since & until for since, until in zip(starts, stops)], rows or 0
 
 
+def _inbox_writer(rows: DataFrame) -> DataFrameWriter:
+    """A row group can't be divided between tasks, so no file gets more rows than one task should."""
+    return rows.write.mode("append").option("maxRecordsPerFile", TASK_ROWS)
+
+
 def replay(
     job: StreamingJob, events: Mapping[str, DataFrame], sources: Sources, store: Store, deliveries: int = 3
 ) -> None:
@@ -114,7 +122,7 @@ def replay(
     options = StreamOptions.sized_for(size, deliveries, spark.sparkContext.defaultParallelism)
     with store.files.temporary_folder("inbox") as inbox:
         for due in conditions:
-            writers = {name: rows.where(due).write.mode("append") for name, rows in events.items()}
+            writers = {name: _inbox_writer(rows.where(due)) for name, rows in events.items()}
             run_concurrently(spark, [partial(writer.parquet, f"{inbox}/{name}") for name, writer in writers.items()])
             streams = {name: spark.readStream.schema(events[name].schema).parquet(f"{inbox}/{name}") for name in events}
             job(sources.overriding(**streams), store, options=options).awaitTermination()

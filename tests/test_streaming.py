@@ -4,6 +4,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from adfunnel.streaming.daily_funnel import (
 from adfunnel.streaming.daily_spend import RUNNING_SPEND, read_daily_spend, stream_daily_spend
 from adfunnel.streaming.lead_attribution import MATCHED_LEADS, read_daily_ad_leads, stream_lead_attribution
 from adfunnel.streaming.monthly_campaigns import read_monthly_campaigns, stream_monthly_campaigns
-from adfunnel.streaming.runner import StreamOptions
+from adfunnel.streaming.runner import StreamOptions, replay, start
 from tests.support import AS_OF, CATEGORIES, DAY, at, cost, files_under, lead, mapping_of, rows_of, table, touch, visit
 
 DATES = DateRange(date(2026, 1, 1), AS_OF)
@@ -198,4 +199,21 @@ def test_a_job_with_an_interval_keeps_running(spark, store, feed):
 def test_replay_options_grow_with_the_input():
     assert StreamOptions.sized_for(0, 3, 8) == StreamOptions(state_partitions=1)
     assert StreamOptions.sized_for(10**7, 3, 8) == StreamOptions(state_partitions=8)
-    assert StreamOptions.sized_for(3 * 10**11, 3, 4_000).state_partitions == 20_000
+    assert StreamOptions.sized_for(3 * 10**11, 3, 4_000).state_partitions == 200_000
+
+
+def test_a_large_delivery_is_read_in_small_files_and_splits(spark, store):
+    seen = {}
+
+    def note(batch, _):
+        files = [name.removeprefix("file://") for (name,) in batch.select("file").distinct().collect()]
+        seen["rows"] = sorted(parquet.read_metadata(name).num_rows for name in files)
+        seen["split"] = batch.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def job(streams, store, options):
+        files = streams.read("leads").select(F.input_file_name().alias("file"))
+        return start(files.writeStream.foreachBatch(note), store, "sizes", options)
+
+    leads = spark.range(0, 600_000, 1, 1).withColumn("loaded_at", F.lit(at(DAY)))
+    replay(job, {"leads": leads}, Sources(spark, "unused"), store, deliveries=1)
+    assert seen == {"rows": [100_000, 500_000], "split": str(16 << 20)}
