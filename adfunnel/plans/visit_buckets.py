@@ -7,9 +7,9 @@ one row with a count, so a visit that comes a million times doesn't swell its bu
 
 import hashlib
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from adfunnel.config import FUNNEL, PROPERTY, FunnelRules, SegmentRules
 from adfunnel.functions.dates import DateRange
-from adfunnel.functions.frames import union_all
+from adfunnel.functions.frames import tasks_for, union_all
 from adfunnel.operators.attribution import attribute_counted_leads, leads_per_ad
 from adfunnel.operators.periods import Timeframe
-from adfunnel.session import parallel_tasks
 from adfunnel.sources.arrivals import refresh_days
 from adfunnel.sources.store import Store, Table
 from adfunnel.sources.warehouse import Sources
@@ -28,7 +27,9 @@ from adfunnel.sources.warehouse import Sources
 # The date is left to the partitions, so that a day's rows spread over all buckets.
 BUCKET_KEY = ("client_id", "visit_id")
 # Visits of the busiest day that a bucket starts with, which leaves its files room to grow.
-BUCKET_ROWS = 2_000_000
+BUCKET_ROWS = 250_000
+# Rows of one bucket, over all the days of a span, that a task sorts and joins at once.
+JOIN_ROWS = 2_000_000
 CAMPAIGN_AD_LEADS = Table("campaign_ad_leads", "date date, campaign string, ad_id bigint, paid_leads bigint")
 
 
@@ -66,14 +67,18 @@ class BucketedCounts:
         return name
 
     def _land(self, sources: Sources, name: str, buckets: int, days: Sequence[date]) -> list[date]:
-        """Rows with a null key can match nothing, so they are left out."""
+        """Rows with a null key can match nothing, so they are left out.
+
+        Few rows are equal, so they are counted after the shuffle, in as many tasks as their number calls for.
+        """
         events = sources.read(self.source).where(F.col("date").isin(*days)).dropna(subset=BUCKET_KEY)
         columns, landed = self.table.columns, Observation()
-        counts = events.groupBy(*(column for column in columns if column != "rows")).agg(F.count("*").alias("rows"))
         # This is the hash that Spark buckets by, so each bucket of a day is one task's and becomes one file.
-        bucket = F.pmod(F.hash(*BUCKET_KEY), F.lit(buckets))
-        dealt = counts.select(*columns).repartition(parallel_tasks(sources.spark), "date", bucket)
-        dealt.observe(landed, F.collect_set("date").alias("days")).write.insertInto(name, overwrite=True)
+        placed = events.withColumn("bucket", F.pmod(F.hash(*BUCKET_KEY), F.lit(buckets)))
+        dealt = placed.repartition(tasks_for(sources.spark, events.count()), "date", "bucket")
+        equal = dealt.groupBy("bucket", *(column for column in columns if column != "rows"))
+        counts = equal.agg(F.count("*").alias("rows")).select(*columns)
+        counts.observe(landed, F.collect_set("date").alias("days")).write.insertInto(name, overwrite=True)
         return landed.get["days"]
 
 
@@ -93,6 +98,19 @@ def _bucket_count(sources: Sources, store: Store, dates: DateRange, wanted: int
     return fixed
 
 
+def _join_spans(dates: DateRange, day_rows: Mapping[date, int], most_rows: int) -> Iterator[DateRange]:
+    """The months of `dates`, cut further wherever several days together would have more than `most_rows`."""
+    for month in Timeframe(dates, "month").periods():
+        first, held = month.first, 0
+        for day in month:
+            rows = day_rows.get(day, 0)
+            if held and rows and held + rows > most_rows:
+                yield DateRange(first, day - timedelta(days=1))
+                first, held = day, 0
+            held += rows
+        yield DateRange(first, month.last)
+
+
 def bucketed_ad_leads(
     sources: Sources,
     store: Store,
@@ -104,13 +122,14 @@ def bucketed_ad_leads(
 ) -> DataFrame:
     """Paid leads within `dates` per listing and per the visit columns in `by`, from the store's buckets.
 
-    Each month is joined by itself, so a longer span makes more tasks and not larger ones.
+    A few days are joined at a time, so more or busier days make more tasks and not larger ones.
     """
     count = _bucket_count(sources, store, dates, buckets)
     tables = [table.update(sources, store, dates, count) for table in (LEAD_COUNTS, VISIT_COUNTS)]
+    day_rows = dict(union_all(rows.select("date") for rows in tables).groupBy("date").count().collect())
     attributed = (
-        attribute_counted_leads(*(rows.where(month.covers()) for rows in tables), segment_rules, rules.channels)
-        for month in Timeframe(dates, "month").periods() or [dates]
+        attribute_counted_leads(*(rows.where(span.covers()) for rows in tables), segment_rules, rules.channels)
+        for span in list(_join_spans(dates, day_rows, count * JOIN_ROWS)) or [dates]
     )
     return leads_per_ad(union_all(attributed), by)
 

@@ -151,6 +151,15 @@ def test_bucketed_attribution_equals_the_plain_one_and_shuffles_neither_side(spa
         bucketed_ad_leads(warehouse.sources, store, HISTORY, buckets=8)
 
 
+def test_a_busy_month_is_joined_a_few_days_at_a_time(spark, store, many_partitions, monkeypatch):
+    monkeypatch.setattr("adfunnel.plans.visit_buckets.JOIN_ROWS", 4)
+    days = [DAY + timedelta(n) for n in range(5)]
+    sources = sources_of(spark, visits=[visit(day=day) for day in days] * 2, leads=[lead(day=day) for day in days])
+    attributed = bucketed_ad_leads(sources, store, DateRange.month_to_date(AS_OF), ["date"])
+    assert rows_of(attributed) == [(day, 1, 2) for day in days]
+    assert len(re.findall(r"\(\d+\) SortMergeJoin", plan_of(attributed.select("*")))) == 3
+
+
 def test_few_visits_without_a_lead_pass_the_filter(spark, data_dir):
     rates = segments.visit_filter_pass_rates(spark, str(data_dir / "sf0.01"))
     assert_matches_sql(rates.select(rates.columns[:3]), data_dir / "sf0.01", segments_sql.PAID_VISITS_WITH_LEADS)
