@@ -18,6 +18,7 @@ from adfunnel.config import FUNNEL, FunnelRules
 from adfunnel.functions.dates import DateRange, month_label, month_start
 from adfunnel.functions.frames import TASK_ROWS, combinations_table, one_row_each, small_table, tasks_for
 from adfunnel.functions.scalars import lookup, total, totals
+from adfunnel.operators.client_profiles import tally_profiles
 from adfunnel.operators.funnel import CELL, MEASURES, STEPS
 from adfunnel.operators.periods import Timeframe
 from adfunnel.session import materialize
@@ -99,41 +100,47 @@ def count_groups(
     each profile is added to the groups whose bits it has. Without a `spread`, a further scan sizes one.
     """
     spread = spread or ClientSpread.sized_for(touches)
-    return _count_dealt(spread.deal(touches, by), groups, by, measures, spread)
-
-
-def _count_dealt(
-    touches: DataFrame, groups: Groups, by: Sequence[str], measures: Sequence[str], spread: ClientSpread
-) -> DataFrame:
     masks, bits = groups.tables(touches.sparkSession)
-    keys, labels = masks.columns[:-2], bits.columns[:-2]
     reach = {"users": "bit_or(mask)"}
     reach |= {step: f"bit_or(if({STEPS[step]} > 0, mask, 0))" for step in measures if step in STEPS}
 
     # Bits can't hold a sum. So a touch with leads gets a second row, keyed by its mask instead of its client.
     leads = "lead_count" if "total_leads" in measures else "0L"
-    rows = (
-        touches.join(F.broadcast(masks), keys)
+    clients = (
+        spread.deal(touches, by)
+        .join(F.broadcast(masks), masks.columns[:-2])
         .withColumn("is_sum", F.expr(f"explode(if({leads} != 0, array(false, true), array(false)))"))
         .withColumns({"client_id": F.expr("if(is_sum, NULL, client_id)"), "summed": F.expr("if(is_sum, mask, 0)")})
+        .groupBy("lot", "block", *by, "client_id", "summed")
+        .agg(*(F.expr(formula).alias(step) for step, formula in reach.items()), F.expr(f"sum({leads}) AS leads"))
+        .withColumns({"leads": F.expr("if(summed != 0, leads, 0)"), "rows": F.lit(1)})
     )
-    clients = rows.groupBy("lot", "block", *by, "client_id", "summed").agg(
-        *(F.expr(formula).alias(step) for step, formula in reach.items()), F.expr(f"sum({leads}) AS leads")
-    )
+    return _add_to_groups(clients, list(reach), bits, by, measures, spread)
+
+
+def _add_to_groups(
+    clients: DataFrame,
+    steps: Sequence[str],
+    bits: DataFrame,
+    by: Sequence[str],
+    measures: Sequence[str],
+    spread: ClientSpread,
+) -> DataFrame:
+    """The funnels, from masks that each stand for a number of `rows`: of clients, or else of so many `leads`."""
     # A divided client is a profile of its own, in which its masks from all tasks are united.
-    divided = F.when(spread.is_divided(), F.col("client_id")).alias("divided")
-    alike = [F.when(~spread.is_divided(), F.col(step)).alias(f"alike_{step}") for step in reach]
+    alike = [F.when(F.isnull("divided"), F.col(step)).alias(f"alike_{step}") for step in steps]
+    sums = F.expr("sum(if(client_id IS NULL, 0, rows)) AS clients"), F.expr("sum(leads * rows) AS leads")
     profiles = (
-        clients.groupBy("block", *by, "summed", divided, *alike)
-        .agg(*(F.bit_or(step).alias(step) for step in reach), F.count("client_id").alias("clients"), *totals("leads"))
+        clients.withColumn("divided", F.when(spread.is_divided(), F.col("client_id")))
+        .groupBy("block", *by, "divided", *alike)
+        .agg(*(F.bit_or(step).alias(step) for step in steps), *sums)
         .withColumn("clients", F.expr("if(divided IS NULL, clients, 1)"))
     )
-    counts = {step: f"sum(if({step} & bit != 0, clients, 0))" for step in reach}
-    counts["total_leads"] = "sum(if(summed & bit != 0, leads, 0))"
+    counts = {step: f"sum(if({step} & bit != 0, clients, 0))" for step in steps} | {"total_leads": "sum(leads)"}
     return (
         profiles.join(F.broadcast(bits), "block")
         .where("users & bit != 0")
-        .groupBy(*labels, *by)
+        .groupBy(*bits.columns[:-2], *by)
         .agg(*(F.expr(counts[measure]).alias(measure) for measure in measures))
     )
 
@@ -151,24 +158,24 @@ def count_grains(
 ) -> dict[Grain, DataFrame]:
     """Count the funnel at several grains in one scan of the touches, and materialize the result."""
     periods = sorted(
-        (grain.by_campaign, dates.last, dates.first, number)
-        for number, grain in enumerate(grains)
-        for dates in grain.timeframe.periods()
+        (dates.last, dates.first, number) for number, grain in enumerate(grains) for dates in grain.timeframe.periods()
     )
-    members = {
-        (number, first): [(by_campaign, day) for day in DateRange(first, last)]
-        for by_campaign, last, first, number in periods
-    }
-    groups = Groups("grain int, period_start date", "by_campaign boolean, date date", members)
+    members = {(number, first): [(day,) for day in DateRange(first, last)] for last, first, number in periods}
+    masks, bits = Groups("grain int, period_start date", "date date", members).tables(touches.sparkSession)
+    levels = {grain.by_campaign: [0] * (len(members) // BLOCK_BITS + 1) for grain in grains}
+    for position, (number, _) in enumerate(members):
+        block, place = divmod(position, BLOCK_BITS)
+        levels[grains[number].by_campaign][block] |= 1 << place
+
     dated = touches.where(DateRange.spanning(grain.timeframe.dates for grain in grains).covers())
     by, spread = [*CELL, "campaign"], spread or ClientSpread.sized_for(dated)
-    # A touch is shuffled once, and only then repeated for the two levels.
-    levels = (
-        spread.deal(dated, by)
-        .withColumn("by_campaign", one_row_each({grain.by_campaign for grain in grains}))
-        .withColumn("campaign", F.when(F.col("by_campaign"), F.col("campaign")))
-    )
-    return split_by_grain(materialize(_count_dealt(levels, groups, by, measures, spread)), grains)
+    steps = {"users": F.lit(True)}
+    steps |= {step: F.expr(f"({STEPS[step]} > 0) IS TRUE") for step in measures if step in STEPS}
+    leads = F.expr("coalesce(lead_count, 0L)" if "total_leads" in measures else "0L")
+    dealt = spread.deal(dated, by).join(F.broadcast(masks), "date")
+    flagged = dealt.withColumns({**steps, "leads": leads, "is_divided": spread.is_divided()})
+    profiles = tally_profiles(flagged, list(steps), levels)
+    return split_by_grain(materialize(_add_to_groups(profiles, list(steps), bits, by, measures, spread)), grains)
 
 
 def split_by_grain(counted: DataFrame, grains: Sequence[Grain]) -> dict[Grain, DataFrame]:

@@ -8,6 +8,7 @@ from adfunnel.config import FunnelRules
 from adfunnel.functions.dates import DateRange
 from adfunnel.functions.frames import small_table
 from adfunnel.operators import funnel, reach, spend
+from adfunnel.operators.client_profiles import tally_profiles
 from adfunnel.operators.funnel import MEASURES
 from adfunnel.operators.periods import Timeframe, month_to_date, rolling_window, week_window
 from adfunnel.operators.reach import Grain
@@ -115,6 +116,19 @@ def test_tasks_grow_with_the_touches_and_a_busy_client_is_divided_but_counted_on
     assert rows_of(counted[monthly]) == rows_of(funnel.count_monthly_funnel(touches, [*funnel.CELL, "campaign"]))
 
 
+def test_clients_who_did_the_same_leave_their_task_as_one_row_per_level(spark):
+    labels = "0 AS block", "'pty' AS vertical", "'Display' AS channel", "'x' AS campaign", "false AS is_divided"
+    varying = "string(id div 2) AS client_id", "if(id % 2 = 0, 5L, 6L) AS mask", "id % 2 * 3 AS leads", "true AS users"
+    touches = spark.range(0, 30_000, 1, 1).selectExpr(*labels, *varying)
+    profiles = tally_profiles(touches, ["users"], {False: [3], True: [4]})
+    assert rows_of(profiles, "campaign", "users", "leads", "rows") == [
+        ("x", 4, 0, 15_000),
+        ("x", 4, 3, 15_000),
+        (None, 2, 3, 15_000),
+        (None, 3, 0, 15_000),
+    ]
+
+
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(random_touches)
 def test_overlapping_groups_equal_a_count_by_hand(spark, rows):
