@@ -1,67 +1,118 @@
 """Reduces a task's touches to profiles: the groups that a client reached at each step, and how many did the same.
 
 Clients are counted per cell and per campaign. As a hash aggregate, that takes two entries with long text keys for
-nearly every touch. Here the texts become numbers once, and each level is one sort of those numbers.
+nearly every touch. Here the texts become numbers once, and one sort of those numbers serves both levels.
+
+Handing a row to Python costs by the column, and more than the counting does. So a touch's cell and campaign travel
+as one `label`, and its flags as one number.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import sys
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adfunnel.operators.funnel import CELL
 
+LABEL_PARTS = (*CELL, "campaign")
+# Bytes that never occur in UTF-8.
+_SEPARATOR, _NULL = b"\xff", b"\xfe"
+
+# Task-side functions travel with the job, so executors don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _narrowed(touches: DataFrame, flags: Sequence[str]) -> DataFrame:
+    parts = [F.coalesce(F.col(name).cast("binary"), F.lit(_NULL)) for name in LABEL_PARTS]
+    separated = [piece for part in parts for piece in (F.lit(_SEPARATOR), part)][1:]
+    bits = F.expr(" | ".join(f"if({flag}, {1 << place}, 0)" for place, flag in enumerate(flags)))
+    return touches.withColumns({"label": F.concat(*separated), "flags": bits}).drop(*LABEL_PARTS, *flags)
+
+
+def _numbered_labels(labels: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, dict[str, pa.Array]]:
+    """Each row's label number, each number's first one in the same cell, and each number's texts.
+
+    The labels of a cell have consecutive numbers.
+    """
+    encoded = labels.dictionary_encode().combine_chunks()
+    order = pc.sort_indices(encoded.dictionary)
+    split = pc.split_pattern(encoded.dictionary.take(order), _SEPARATOR, max_splits=len(CELL))
+    parts = [pc.list_element(split, place) for place in range(len(LABEL_PARTS))]
+    cells = pc.binary_join_element_wise(*parts[:-1], _SEPARATOR)
+    texts = [pc.if_else(pc.equal(part, _NULL), None, part).view(pa.string()) for part in parts]
+    numbers = np.argsort(order.to_numpy())[encoded.indices.to_numpy()]
+    return numbers, pc.index_in(cells, cells).to_numpy(), dict(zip(LABEL_PARTS, texts))
+
 
-def tally_profiles(touches: DataFrame, steps: Sequence[str], levels: Mapping[bool, Sequence[int]]) -> DataFrame:
+def tally_profiles(
+    touches: DataFrame,
+    steps: Sequence[str],
+    levels: Mapping[bool, Sequence[int]],
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The number of `rows` per `block`, cell, campaign and masks of `steps`, with the `client_id` of one of them.
 
-    A touch has its `mask` in the block, its `leads` and a flag per step. All those of a client are in one partition,
-    unless the client `is_divided`; such a client shares no profile. `levels` gives each block's bits that are counted
-    by campaign, and those that aren't. Touches with `leads` are also tallied by their own mask, without a client.
+    A touch has its `leads` and a flag per step. After `arrange`, which gets the narrowed rows, it has its `mask` in
+    the block, and all those of a client are in one partition, unless the client `is_divided`; such a client shares no
+    profile. `levels` gives each block's bits that are counted by campaign, and those that aren't. Touches with `leads`
+    are also tallied by their own mask, without a client.
     """
-    labels = ["block", *CELL, "campaign", "client_id"]
+    flags = [*steps, "is_divided"]
 
     def tally(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        codes = {name: rows[name].dictionary_encode("encode").combine_chunks().indices.to_numpy() for name in labels}
-        flags, leads = {step: rows[step].to_numpy() for step in steps}, rows["leads"].to_numpy()
-        apart = np.where(rows["is_divided"].to_numpy(), codes["client_id"], -1)
+        clients = rows["client_id"].dictionary_encode("encode").combine_chunks()
+        label, cell_of, texts = _numbered_labels(rows["label"].cast(pa.binary()))
+        client, code = clients.indices.to_numpy(), rows["code"].to_numpy()
+        owner = client.astype(np.int64) * ((code.max() >> len(flags)) + 1) + (code >> len(flags))
+        order = np.argsort(owner * len(cell_of) + label)
+        client, owner, label, code = client[order], owner[order], label[order], code[order]
+        mask, leads, block = rows["mask"].to_numpy()[order], rows["leads"].to_numpy()[order], code >> len(flags)
+        apart = np.where(code >> len(steps) & 1, client, -1)
         for by_campaign, bits in levels.items():
-            masks = rows["mask"].to_numpy() & np.array(bits)[rows["block"].to_numpy()]
-            parts = [codes[name] for name in labels[: -1 if by_campaign else -2]]
-            cells = np.ravel_multi_index(parts, [part.max() + 1 for part in parts])
-            owners, counted = cells * len(rows) + codes["client_id"], np.flatnonzero(masks)
-            order = counted[np.argsort(owners[counted])]
-            starts = np.flatnonzero(np.diff(owners[order], prepend=-1))
-            reached = {step: np.bitwise_or.reduceat((masks * flag)[order], starts) for step, flag in flags.items()}
-            sent, pooled = counted[leads[counted] != 0], [] if by_campaign else ["campaign"]
+            masks, group = mask & np.array(bits)[block], label if by_campaign else cell_of[label]
+            starts = np.flatnonzero(np.diff(owner * len(cell_of) + group, prepend=-1))
+            counted = np.flatnonzero(np.bitwise_or.reduceat(masks, starts))
+            reached = {
+                step: np.bitwise_or.reduceat(masks * (code >> place & 1), starts)[counted]
+                for place, step in enumerate(steps)
+            }
+            sent, pooled = np.flatnonzero((masks != 0) & (leads != 0)), [] if by_campaign else ["campaign"]
             for at, values, blank in (
-                (order[starts], reached | {"leads": np.zeros_like(starts)}, pooled),
+                (starts[counted], reached, pooled),
                 (sent, dict.fromkeys(steps, masks[sent]) | {"leads": leads[sent]}, [*pooled, "client_id"]),
             ):
-                keys = {"cell": cells[at], "apart": apart[at], **values}
-                alike = pa.table(keys | {"at": at}).group_by(list(keys), use_threads=False)
-                found = alike.aggregate([("at", "min"), ([], "count_all")])
-                shown = rows.select(labels).take(found["at_min"])
-                named = {name: pa.nulls(len(found), pa.string()) if name in blank else shown[name] for name in labels}
-                figures = {name: found[name] for name in values} | {"rows": found["count_all"]}
-                yield from pa.table(named | figures).to_batches()
+                keys = {"block": block[at], "group": group[at], "apart": apart[at], **values}
+                alike = pa.table(keys | {"client": client[at]}).group_by(list(keys), use_threads=False)
+                found = alike.aggregate([("client", "min"), ([], "count_all")])
+                named = {name: text.take(found["group"]) for name, text in texts.items()}
+                named["client_id"] = clients.dictionary.take(found["client_min"])
+                named |= dict.fromkeys(blank, pa.nulls(len(found), pa.string()))
+                figures = {name: found[name] for name in values}
+                figures.setdefault("leads", np.zeros(len(found), np.int64))
+                profiles = {"block": found["block"], **named, **figures, "rows": found["count_all"]}
+                yield from pa.table(profiles).to_batches()
 
     def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             # Divided clients needn't wait for their other touches, so they never take up much of a task's memory.
-            if batch["is_divided"].true_count > len(batch) / 4:
-                yield from tally(pa.table(batch.filter(batch["is_divided"])))
-                batch = batch.filter(pc.invert(batch["is_divided"]))
+            is_divided = batch["code"].to_numpy() >> len(steps) & 1 == 1
+            if is_divided.sum() > len(batch) / 4:
+                yield from tally(pa.table(batch.filter(is_divided)))
+                batch = batch.filter(~is_divided)
             if len(batch):
                 held.append(batch)
         if held:
-            rows = pa.Table.from_batches(held).combine_chunks()
-            held.clear()
-            yield from tally(rows)
+            yield from tally(pa.Table.from_batches(held))
 
+    names = ", ".join(f"{name} string" for name in (*LABEL_PARTS, "client_id"))
     figures = ", ".join(f"{name} bigint" for name in (*steps, "leads", "rows"))
-    narrow = touches.select(*labels, "is_divided", "mask", "leads", *steps)
-    return narrow.mapInArrow(tally_partition, f"{touches.select(labels).schema.toNullable().toDDL()}, {figures}")
+    narrow = arrange(_narrowed(touches, flags)).selectExpr(
+        "label", "client_id", f"shiftleft(block, {len(flags)}) | flags AS code", "mask", "leads"
+    )
+    return narrow.mapInArrow(tally_partition, f"block int, {names}, {figures}")

@@ -21,7 +21,7 @@ from adfunnel.functions.scalars import lookup, total, totals
 from adfunnel.operators.client_profiles import tally_profiles
 from adfunnel.operators.funnel import CELL, MEASURES, STEPS
 from adfunnel.operators.periods import Timeframe
-from adfunnel.session import materialize
+from adfunnel.session import materialize, narrow_arrow_rows
 
 ALL = "all"
 # Groups that fit in one integer. More are spread over blocks, and a client has a row per block it touches.
@@ -172,10 +172,13 @@ def count_grains(
     steps = {"users": F.lit(True)}
     steps |= {step: F.expr(f"({STEPS[step]} > 0) IS TRUE") for step in measures if step in STEPS}
     leads = F.expr("coalesce(lead_count, 0L)" if "total_leads" in measures else "0L")
-    dealt = spread.deal(dated, by).join(F.broadcast(masks), "date")
-    flagged = dealt.withColumns({**steps, "leads": leads, "is_divided": spread.is_divided()})
-    profiles = tally_profiles(flagged, list(steps), levels)
-    return split_by_grain(materialize(_add_to_groups(profiles, list(steps), bits, by, measures, spread)), grains)
+    flagged = dated.withColumns({**steps, "leads": leads, "is_divided": spread.is_divided()})
+    profiles = tally_profiles(
+        flagged, list(steps), levels, lambda rows: spread.deal(rows, ["label"]).join(F.broadcast(masks), "date")
+    )
+    with narrow_arrow_rows(touches.sparkSession):
+        counted = materialize(_add_to_groups(profiles, list(steps), bits, by, measures, spread))
+    return split_by_grain(counted, grains)
 
 
 def split_by_grain(counted: DataFrame, grains: Sequence[Grain]) -> dict[Grain, DataFrame]:

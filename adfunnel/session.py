@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def session_builder(app_name: str = "adfunnel") -> SparkSession.Builder:
@@ -66,6 +67,21 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return materialize(rows.observe(observation, measure.alias("measure"))), observation.get["measure"]
 
 
+@contextmanager
+def narrow_arrow_rows(spark: SparkSession) -> Iterator[None]:
+    """Limit the Arrow batches of this thread's jobs by their rows alone, unless the session sets a size of its own.
+
+    Under a limit in bytes Spark measures the batch after every row, which for narrow rows costs more than writing them.
+    """
+    context = spark.sparkContext
+    before = context.getLocalProperty(ARROW_BATCH_BYTES)
+    context.setLocalProperty(ARROW_BATCH_BYTES, str(2**31 - 1))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(ARROW_BATCH_BYTES, before)
+
+
 @contextmanager
 def alongside(spark: SparkSession) -> Iterator[Callable[[Callable[[], Result]], Future]]:
     """A function that starts a Spark action while the block goes on.

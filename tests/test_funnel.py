@@ -129,6 +129,18 @@ def test_clients_who_did_the_same_leave_their_task_as_one_row_per_level(spark):
     ]
 
 
+def test_a_touch_reaches_python_in_five_columns_and_keeps_its_texts(spark, capsys):
+    labels = [("a", "bc", None), ("ab", "c", None), ("ab", "c", ""), ("ab", "", "c"), (None, "c", "\xff\xfe\0")]
+    touches = small_table(spark, labels, "vertical string, channel string, campaign string").selectExpr(
+        "*", "'c' AS client_id", "0 AS block", "1L AS mask", "0L AS leads", "true AS users", "false AS is_divided"
+    )
+    profiles = tally_profiles(touches.coalesce(1), ["users"], {True: [1]})
+    profiles.explain()
+    (handover,) = [line for line in capsys.readouterr().out.splitlines() if "MapInArrow" in line]
+    assert handover.partition(")")[0].count("#") == 5
+    assert set(rows_of(profiles, *funnel.CELL, "campaign", "rows")) == {(*label, 1) for label in labels}
+
+
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(random_touches)
 def test_overlapping_groups_equal_a_count_by_hand(spark, rows):

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from adfunnel.session import run_concurrently, scratch_folder, shared_folder
+from adfunnel.session import ARROW_BATCH_BYTES, narrow_arrow_rows, run_concurrently, scratch_folder, shared_folder
 
 
 def session_on(master: str, **settings: str) -> SimpleNamespace:
@@ -34,3 +34,10 @@ def test_concurrent_actions_all_end_before_an_error_is_raised(spark):
         run_concurrently(spark, [lambda: 1 / 0, slow])
     assert ended
     assert run_concurrently(spark, [spark.range(3).count, spark.range(2).count]) == [3, 2]
+
+
+def test_the_arrow_byte_limit_is_lifted_only_within_the_block(spark):
+    settings, context = spark.conf.getAll, spark.sparkContext
+    with narrow_arrow_rows(spark):
+        assert context.getLocalProperty(ARROW_BATCH_BYTES) == str(2**31 - 1) and spark.conf.getAll == settings
+    assert context.getLocalProperty(ARROW_BATCH_BYTES) is None
