@@ -11,7 +11,7 @@ from adfunnel.queries import REPORT_DATE
 from adfunnel.sources.store import Store
 from adfunnel.sources.warehouse import Sources
 from adfunnel.streaming import daily_funnel, daily_spend, lead_attribution, monthly_campaigns
-from adfunnel.streaming.runner import replay
+from adfunnel.streaming.runner import PACKED_PARTITION_ROWS, replay
 
 
 def stream_daily_funnel(spark: SparkSession, location: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -50,5 +50,5 @@ def stream_lead_attribution(spark: SparkSession, location: str) -> DataFrame:
     """Paid property leads per day and listing, matched to their visits as both arrive."""
     sources, store = Sources(spark, location), Store.scratch(spark)
     events = {"leads": sources.read("leads"), "visits": sources.visits().drop("campaign", "touches")}
-    replay(lead_attribution.stream_lead_attribution, events, sources, store)
+    replay(lead_attribution.stream_lead_attribution, events, sources, store, partition_rows=PACKED_PARTITION_ROWS)
     return lead_attribution.read_daily_ad_leads(store)

@@ -2,12 +2,17 @@
 
 Equal rows are counted where they are read. So the copies of a lead or a visit are shuffled, kept in state and paired
 as one row, and multiply as numbers.
+
+Most visits never meet a lead, so they get no state entry of their own. A date's events are divided into lots by their
+key, and the join holds and pairs packs: what a batch brought for one lot within `PACK_SPAN`. The rows of two paired
+packs are then matched exactly.
 """
 
 from collections.abc import Iterator
 from datetime import timedelta
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +24,7 @@ from adfunnel.operators.traffic import is_paid
 from adfunnel.sources.schemas import VISIT_KEY
 from adfunnel.sources.store import Store, Table
 from adfunnel.sources.warehouse import Sources
+from adfunnel.streaming.packs import chunks, lot_of, pack, pack_schema, unpack
 from adfunnel.streaming.runner import CATCH_UP, StreamOptions, start
 
 MATCHED_LEADS = Table(
@@ -31,27 +37,56 @@ MATCHED_LEADS = Table(
 MATCH_WITHIN = timedelta(hours=48)
 # How far a row may be out of arrival order. Rows of one instant can be split over batches, so this can't be zero.
 DISORDER = "1 minute"
+# The rows of a pack arrived less than this apart. The join allows for that, and so releases a pack this much later.
+PACK_SPAN = timedelta(hours=12)
+# Lots per date. A lead is compared with its whole lot, so a job with many small batches does better with more.
+LOTS = 128
+
+_MICROSECOND = timedelta(microseconds=1)
+_LOT, _KEY_IN_DAY = ["day", "lot"], ["client_id", "visit_id"]
+_MATCH = {"day": "int", "client_id": "string"} | dict.fromkeys(
+    ["visit_id", "ad_id", "arrival_lead", "arrival_visit", "rows_lead", "rows_visit"], "bigint"
+)
 
 
-def _counted(events: DataFrame, wanted: Column, side: str, *columns: str) -> DataFrame:
-    """The wanted events' key and arrival, with their number of rows, on a clock that every arrival moves.
+def _packed(
+    events: DataFrame, wanted: Column, side: str, lots: int, salt: Column, *columns: str
+) -> tuple[DataFrame, pa.Schema]:
+    """The wanted events in packs per `day` and `lot`, timed by their last row, on a clock that every arrival moves.
 
-    A streaming aggregate would hold rows back until the watermark has passed them, so each task counts its own.
+    A streaming aggregate would hold rows back until the watermark has passed them, so each task packs its own. The
+    packs of a lot are then merged, or else the pairs of packs would grow with the square of the reading tasks.
     """
-    arrival, rows = f"{side}_loaded_at", f"{side}_rows"
-
-    def count_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([([], "count_all")])
-            yield from counts.rename_columns([*batch.column_names, rows]).to_batches()
-
     clocked = events.withWatermark("loaded_at", DISORDER)
     has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in VISIT_KEY))
     # Spark would run a plain filter ahead of the watermark. It can't if the condition reads the event time.
     kept = clocked.where(F.when(wanted & has_key, F.col("loaded_at")) == F.col("loaded_at"))
-    kept = kept.select(*VISIT_KEY, F.col("loaded_at").alias(arrival), *columns)
-    counted = kept.mapInArrow(count_equal, f"{kept.schema.toNullable().toDDL()}, {rows} bigint")
-    return counted.withMetadata(arrival, clocked.schema["loaded_at"].metadata)
+    kept = kept.withColumn("salt", salt).select(
+        F.unix_date("date").alias("day"),
+        (lot_of(VISIT_KEY, lots) + F.col("salt") * lots).alias("lot"),
+        *_KEY_IN_DAY,
+        F.unix_micros("loaded_at").alias("arrival"),
+        *columns,
+    )
+    schema = pack_schema(kept.drop(*_LOT)).append(pa.field("rows", pa.int64()))
+
+    def count_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chunks(batches):
+            counts = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
+            yield pack(counts.rename_columns([*rows.column_names, "rows"]), _LOT, schema)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packs in chunks(batches):
+            rows = unpack(packs["pack"], schema)
+            for name in _LOT:
+                rows = rows.append_column(name, packs[name].take(rows["origin"]))
+            rows = rows.append_column("span", [rows["arrival"].to_numpy() // (PACK_SPAN // _MICROSECOND)])
+            yield pack(rows, [*_LOT, "span"], schema, greatest=["arrival"])
+
+    gathered = kept.mapInArrow(count_equal, "day int, lot int, pack binary").repartition(*_LOT)
+    merged = gathered.mapInArrow(merge, "day int, lot int, span bigint, arrival bigint, pack binary")
+    last = F.timestamp_micros("arrival").alias(f"last_{side}", metadata=clocked.schema["loaded_at"].metadata)
+    return merged.select(*_LOT, last, F.col("pack").alias(f"{side}s")), schema
 
 
 def matched_pairs(
@@ -61,19 +96,38 @@ def matched_pairs(
     segment_rules: SegmentRules = PROPERTY,
     rules: FunnelRules = FUNNEL,
     salts: int = 1,
+    lots: int = LOTS,
 ) -> DataFrame:
     """The `pairs` of a lead and a paid visit row, as a stream. State goes once both streams have passed it.
 
     If one visit keeps arriving at very many different instants, it can be spread over several `salts`. Each lead then
-    waits under all of them. Like the state's partitions, their number is fixed by a job's first run.
+    waits under all of them. Like the state's partitions, the numbers of salts and `lots` must stay as in a job's first
+    run.
     """
-    sent = _counted(leads, in_categories(segment_rules), "lead", "ad_id").withColumn("salt", one_row_each(range(salts)))
-    paid = _counted(visits, is_paid(rules.channels), "visit")
-    paid = paid.withColumn("salt", F.pmod(F.xxhash64("visit_loaded_at"), F.lit(salts)).cast("int"))
-    arrival = F.col("visit_loaded_at")
-    timely = F.col("lead_loaded_at").between(arrival - F.lit(within), arrival + F.lit(within))
-    matched = sent.join(paid, [*VISIT_KEY, "salt"]).where(timely)
-    return matched.withColumn("pairs", F.col("lead_rows") * F.col("visit_rows")).select(*MATCHED_LEADS.columns)
+    salt = F.pmod(F.xxhash64("loaded_at"), F.lit(salts)).cast("int")
+    sent, lead_schema = _packed(leads, in_categories(segment_rules), "lead", lots, one_row_each(range(salts)), "ad_id")
+    paid, visit_schema = _packed(visits, is_paid(rules.channels), "visit", lots, salt)
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for paired in chunks(batches):
+            seen, asked = unpack(paired["visits"], visit_schema), unpack(paired["leads"], lead_schema)
+            rows = seen.join(asked, ["origin", *_KEY_IN_DAY], None, "inner", "_visit", "_lead", use_threads=False)
+            apart = pc.abs(pc.subtract(rows["arrival_lead"], rows["arrival_visit"]))
+            rows = rows.filter(pc.less_equal(apart, within // _MICROSECOND))
+            rows = rows.append_column("day", paired["day"].take(rows["origin"]))
+            yield from rows.select(list(_MATCH)).combine_chunks().to_batches()
+
+    last, reach = F.col("last_visit"), F.lit(within + PACK_SPAN)
+    paired = sent.join(paid, _LOT).where(F.col("last_lead").between(last - reach, last + reach))
+    matched = paired.select("day", "leads", "visits").mapInArrow(match, ", ".join(map(" ".join, _MATCH.items())))
+    return matched.withColumns(
+        {
+            "date": F.date_from_unix_date("day"),
+            "lead_loaded_at": F.timestamp_micros("arrival_lead"),
+            "visit_loaded_at": F.timestamp_micros("arrival_visit"),
+            "pairs": F.col("rows_lead") * F.col("rows_visit"),
+        }
+    ).select(*MATCHED_LEADS.columns)
 
 
 def stream_lead_attribution(
@@ -84,9 +138,10 @@ def stream_lead_attribution(
     rules: FunnelRules = FUNNEL,
     options: StreamOptions = CATCH_UP,
     salts: int = 1,
+    lots: int = LOTS,
 ) -> StreamingQuery:
     """Append each pair to `MATCHED_LEADS` exactly once. Each of the two streams must come in order of arrival."""
-    pairs = matched_pairs(streams.read("leads"), streams.visits(), within, segment_rules, rules, salts)
+    pairs = matched_pairs(streams.read("leads"), streams.visits(), within, segment_rules, rules, salts, lots)
     writer = pairs.writeStream.format("parquet").option("path", store.path(MATCHED_LEADS.name))
     return start(writer, store, MATCHED_LEADS.name, options)
 

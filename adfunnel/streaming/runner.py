@@ -23,6 +23,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 # Rows of one delivery that a state partition should get. State is on disk, but a batch's own keys pass through memory.
 FEWEST_PARTITION_ROWS, MOST_PARTITION_ROWS = 30_000, TASK_ROWS
+# The most for a job that keeps its rows in packs, and so has no key per row.
+PACKED_PARTITION_ROWS = 4_000_000
 
 _SETTINGS_LOCK = threading.Lock()
 
@@ -41,9 +43,9 @@ class StreamOptions:
     split_bytes: int = 16 << 20
 
     @classmethod
-    def sized_for(cls, rows: int, deliveries: int, cores: int) -> StreamOptions:
+    def sized_for(cls, rows: int, deliveries: int, cores: int, most_rows: int = MOST_PARTITION_ROWS) -> StreamOptions:
         """Every state partition costs a commit per batch, so use no more than the rows justify."""
-        fewest, most = (math.ceil(rows / deliveries / size) for size in (MOST_PARTITION_ROWS, FEWEST_PARTITION_ROWS))
+        fewest, most = (math.ceil(rows / deliveries / size) for size in (most_rows, FEWEST_PARTITION_ROWS))
         return cls(state_partitions=max(1, fewest, min(cores, most)))
 
 
@@ -110,7 +112,12 @@ def _inbox_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def replay(
-    job: StreamingJob, events: Mapping[str, DataFrame], sources: Sources, store: Store, deliveries: int = 3
+    job: StreamingJob,
+    events: Mapping[str, DataFrame],
+    sources: Sources,
+    store: Store,
+    deliveries: int = 3,
+    partition_rows: int = MOST_PARTITION_ROWS,
 ) -> None:
     """Run `job` over `events` at rest, handing it their rows unchanged and in order of arrival.
 
@@ -119,7 +126,7 @@ def replay(
     """
     spark = store.spark
     conditions, size = _deliveries(events, deliveries)
-    options = StreamOptions.sized_for(size, deliveries, spark.sparkContext.defaultParallelism)
+    options = StreamOptions.sized_for(size, deliveries, spark.sparkContext.defaultParallelism, partition_rows)
     with store.files.temporary_folder("inbox") as inbox:
         for due in conditions:
             writers = {name: _inbox_writer(rows.where(due)) for name, rows in events.items()}

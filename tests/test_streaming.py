@@ -184,6 +184,18 @@ def test_copies_are_held_as_counts_and_any_arrivals_release_their_state(store, f
     assert 2 <= join["numRowsRemoved"] <= files
 
 
+def test_visits_share_state_entries_and_still_match_by_their_own_arrival(store, feed):
+    stream = feed(stream_lead_attribution)
+    visits = [visit(f"c{n}", loaded=at(DAY, 24 + n % 12)) for n in range(3_000)]
+    (join,) = stream.deliver(visits=visits, leads=[lead("c1", 99, number=2)]).recentProgress[0]["stateOperators"]
+    assert join["numRowsUpdated"] < 300
+
+    clock = visit(channel="Direct", loaded=at(DAY, 78))
+    stream.deliver(visits=[clock], leads=[lead(category=2010, loaded=at(DAY, 78))])
+    stream.deliver(leads=[lead(f"c{n}", n % 12, loaded=at(DAY, hours)) for n in range(3_000) for hours in (78, 83.5)])
+    assert mapping_of(read_daily_ad_leads(store), "ad_id", "paid_leads") == dict.fromkeys(range(6, 12), 250)
+
+
 def test_a_job_with_an_interval_keeps_running(spark, store, feed):
     streams = feed(None).streams
     query = stream_daily_spend(streams, store, DATES, StreamOptions("100 milliseconds", state_partitions=1))
