@@ -18,7 +18,8 @@ def stream_daily_funnel(spark: SparkSession, location: str, as_of: date = REPORT
     """The exact funnel of every day that has closed, after two days of allowed lateness."""
     sources, store = Sources(spark, location), Store.scratch(spark)
     job = partial(daily_funnel.stream_daily_funnel, dates=DateRange(FUNNEL.history_start, as_of))
-    replay(job, {"visits": sources.visits().drop("visit_id", "campaign")}, sources, store)
+    events = {"visits": sources.visits().drop("visit_id", "campaign")}
+    replay(job, events, sources, store, partition_rows=PACKED_PARTITION_ROWS)
     return store.read(daily_funnel.CLOSED_DAYS)
 
 

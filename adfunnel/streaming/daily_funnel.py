@@ -4,18 +4,24 @@ No paid visit goes unaccounted for: each batch reports how many came in time and
 keeps the late ones in a table of their own.
 """
 
+from collections.abc import Iterator
+from itertools import product
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adfunnel.config import FUNNEL, FunnelRules
 from adfunnel.functions.dates import SECONDS_PER_DAY, DateRange
-from adfunnel.functions.scalars import total
-from adfunnel.operators.funnel import CELL, funnel_summary
+from adfunnel.functions.scalars import first_match, lookup, total, totals
+from adfunnel.operators.funnel import CELL, MEASURES, STEPS
 from adfunnel.operators.traffic import attribute_verticals, explode_touches, is_paid, keep_verticals
 from adfunnel.sources.schemas import visits_schema
 from adfunnel.sources.store import Store, Table
 from adfunnel.sources.warehouse import FUNNEL_TOUCH_FIELDS, Sources
+from adfunnel.streaming.packs import chunks, lot_of, pack, pack_schema, unpack
 from adfunnel.streaming.runner import CATCH_UP, StreamOptions, start
 
 CLOSED_DAYS = Table(
@@ -26,35 +32,89 @@ CLOSED_DAYS = Table(
 LATE_VISITS = Table("late_visits", f"{visits_schema(FUNNEL_TOUCH_FIELDS)}, closed_at timestamp")
 # The name under which a batch's progress reports its `timely` and `late` paid visits.
 ARRIVAL_METRICS = "paid_visits"
+# Lots into which a day's clients are divided. A lot is counted in memory, so these suit up to 50 million touches a day.
+LOTS = 128
 
 
 def _closing_time(late_days: int) -> Column:
     return F.timestamp_seconds((F.unix_date("date").cast("bigint") + 1 + late_days) * SECONDS_PER_DAY)
 
 
+def _funnels_at_close(touches: DataFrame, closes_at: Column, rules: FunnelRules, lots: int) -> DataFrame:
+    """The daily `funnel_summary` of a stream, with a state entry per day and lot of clients instead of per client.
+
+    A lot collects its touches in packs and is counted once, as its day closes. No client is in two lots, so the lots'
+    counts add up exactly. A client's touches are combined where they are read, so a busy one swamps no lot.
+    """
+    steps, cells = [step for step in MEASURES if step in STEPS], list(product(rules.verticals, rules.channels))
+    in_cell = ((F.col("vertical") == vertical) & (F.col("channel") == channel) for vertical, channel in cells)
+    placed = touches.select(
+        (F.unix_date("date").cast("bigint") * lots + lot_of(["client_id"], lots)).alias("day_lot"),
+        first_match(zip(in_cell, range(len(cells)))).cast("int").alias("cell"),
+        "client_id",
+        *(STEPS[step] for step in steps),
+    )
+    key, merges = ["day_lot", "cell"], {STEPS[step]: "max" for step in steps} | {"total_leads": "sum"}
+    schema = pack_schema(placed.drop("day_lot")).append(pa.field("total_leads", pa.int64()))
+
+    def per_client(rows: pa.Table) -> pa.Table:
+        clients = rows.group_by([*key, "client_id"], use_threads=False).aggregate(list(merges.items()))
+        return clients.rename_columns([*key, "client_id", *merges])
+
+    def pack_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chunks(batches):
+            yield pack(per_client(rows.append_column("total_leads", rows["lead_count"])), ["day_lot"], schema)
+
+    def count_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for closed in chunks(batches):
+            rows = unpack(pc.list_flatten(closed["packs"]), schema)
+            day_lots = closed["day_lot"].take(pc.list_parent_indices(closed["packs"])).take(rows["origin"])
+            clients = per_client(rows.append_column("day_lot", day_lots))
+            for step in steps:
+                reached = pc.and_(clients["client_id"].is_valid(), pc.greater(clients[STEPS[step]], 0))
+                clients = clients.append_column(step, reached.cast(pa.int64()))
+            sums = [("client_id", "count"), *((measure, "sum") for measure in (*steps, "total_leads"))]
+            funnels = clients.group_by(key, use_threads=False).aggregate(sums)
+            yield from funnels.rename_columns([*key, *MEASURES]).to_batches()
+
+    def dated(rows: DataFrame) -> DataFrame:
+        day = F.floor(F.col("day_lot") / lots).cast("int")
+        return rows.withColumn("date", F.date_from_unix_date(day)).select("*", closes_at)
+
+    packs = dated(placed.mapInArrow(pack_lots, "day_lot bigint, pack binary"))
+    waited = packs.groupBy("closes_at", "day_lot").agg(F.collect_list("pack").alias("packs"))
+    figures = ", ".join(f"{measure} bigint" for measure in MEASURES)
+    counted = dated(waited.drop("closes_at").mapInArrow(count_lots, f"day_lot bigint, cell int, {figures}"))
+    for place, name in enumerate(CELL):
+        names = {number: cell[place] for number, cell in enumerate(cells)}
+        counted = counted.withColumn(name, lookup(F.col("cell"), names).cast("string"))
+    return counted.groupBy("closes_at", "date", *CELL).agg(*totals(*MEASURES))
+
+
 def closed_days(
-    visits: DataFrame, categories: DataFrame, dates: DateRange, late_days: int, rules: FunnelRules = FUNNEL
+    visits: DataFrame,
+    categories: DataFrame,
+    dates: DateRange,
+    late_days: int,
+    rules: FunnelRules = FUNNEL,
+    lots: int = LOTS,
 ) -> DataFrame:
     """The funnel rows of each day, as a stream. A day closes `late_days` after it ends, in UTC.
 
     Only arrival time closes days, so a wrongly dated row can't close any early. Rows that arrive after
     their day's close are dropped by a plain comparison, which makes the result independent of batching.
+    Like the state's partitions, the number of `lots` must stay as in a job's first run.
     """
     close, wanted = _closing_time(late_days), is_paid(rules.channels) & dates.covers()
     counts, is_late = wanted & (F.col("loaded_at") < close), wanted & (F.col("loaded_at") >= close)
     observed = visits.observe(ARRIVAL_METRICS, F.count_if(counts).alias("timely"), F.count_if(is_late).alias("late"))
     clocked = observed.withWatermark("loaded_at", "0 seconds")
     # A row filter would run ahead of the watermark. Blanking the touches lets every visit move the clock.
-    counted = clocked.select(
-        "date",
-        "channel",
-        "client_id",
-        F.when(counts, F.col("touches")).alias("touches"),
-        # As the event-time column, the close decides when a day is emitted and its state released.
-        close.alias("closes_at", metadata=clocked.schema["loaded_at"].metadata),
-    )
+    counted = clocked.select("date", "channel", "client_id", F.when(counts, F.col("touches")).alias("touches"))
     touches = attribute_verticals(explode_touches(counted), keep_verticals(categories, rules.verticals))
-    return funnel_summary(touches, ["closes_at", "date"]).select(*CLOSED_DAYS.columns)
+    # As the event-time column, the close decides when a day is emitted and its state released.
+    closes_at = close.alias("closes_at", metadata=clocked.schema["loaded_at"].metadata)
+    return _funnels_at_close(touches, closes_at, rules, lots).select(*CLOSED_DAYS.columns)
 
 
 def stream_daily_funnel(
@@ -64,9 +124,10 @@ def stream_daily_funnel(
     late_days: int = 2,
     rules: FunnelRules = FUNNEL,
     options: StreamOptions = CATCH_UP,
+    lots: int = LOTS,
 ) -> StreamingQuery:
     """Append closed days to `CLOSED_DAYS`. The file sink's commit log makes that exactly-once."""
-    days = closed_days(streams.visits(), streams.read("categories"), dates, late_days, rules)
+    days = closed_days(streams.visits(), streams.read("categories"), dates, late_days, rules, lots)
     writer = days.writeStream.format("parquet").option("path", store.path(CLOSED_DAYS.name))
     return start(writer, store, CLOSED_DAYS.name, options)
 

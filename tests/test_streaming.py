@@ -97,6 +97,18 @@ def test_a_day_is_emitted_once_when_any_arrival_closes_it(spark, store, feed):
     assert spark.conf.getAll == settings
 
 
+def test_clients_share_state_entries_and_still_count_once_across_batches(store, feed):
+    stream = feed(partial(stream_daily_funnel, dates=DATES))
+    query = stream.deliver(visits=[visit(f"c{n}", touch(adviews=n % 2, leads=None)) for n in range(3_000)])
+    assert sum(operator["numRowsUpdated"] for operator in query.recentProgress[0]["stateOperators"]) < 300
+
+    again = [visit(f"c{n}", touch(adviews=None, leads=2), loaded=at(DAY, 30)) for n in range(2_900, 3_100)]
+    nobody = visit(None, touch(adviews=1, leads=-1), touch("2010", 1, None), loaded=at(DAY, 30))
+    stream.deliver(visits=[*again, nobody, visit(channel="Direct", loaded=at(DAY, 72))])
+    expected = [(DAY, "pty", "Display", 3_100, 1_500, 200, 399), (DAY, "veh", "Display", 0, 0, 0, 0)]
+    assert rows_of(store.read(CLOSED_DAYS)) == expected
+
+
 def test_counted_and_late_visits_add_up_to_the_paid_input_across_restarts(store, feed):
     def paid(client, hours, day=DAY):
         return visit(client, touch(leads=1), day=day, loaded=at(DAY, hours))
