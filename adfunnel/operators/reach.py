@@ -81,6 +81,10 @@ class ClientSpread:
         """Whether a row's client is dealt to several tasks."""
         return F.isnull("client_id") | F.col("client_id").isin(list(self.busy))
 
+    def client_marks(self) -> tuple[Column, Column]:
+        """Whether a row is `anonymous`, and as `divided` its client's id if other tasks may see that client too."""
+        return F.isnull("client_id").alias("anonymous"), F.when(self.is_divided(), F.col("client_id")).alias("divided")
+
     def deal(self, touches: DataFrame, by: Sequence[str]) -> DataFrame:
         """The touches, shuffled by a `lot` that is the same for all those of an undivided client."""
         place = F.xxhash64("client_id", F.when(self.is_divided(), F.xxhash64("date", *by)))
@@ -113,34 +117,30 @@ def count_groups(
         .withColumns({"client_id": F.expr("if(is_sum, NULL, client_id)"), "summed": F.expr("if(is_sum, mask, 0)")})
         .groupBy("lot", "block", *by, "client_id", "summed")
         .agg(*(F.expr(formula).alias(step) for step, formula in reach.items()), F.expr(f"sum({leads}) AS leads"))
-        .withColumns({"leads": F.expr("if(summed != 0, leads, 0)"), "rows": F.lit(1)})
+        .withColumn("leads", F.expr("if(summed != 0, leads, 0)"))
     )
-    return _add_to_groups(clients, list(reach), bits, by, measures, spread)
+    profiles = clients.groupBy("block", *by, *reach, "leads", *spread.client_marks()).agg(F.count("*").alias("rows"))
+    return _add_to_groups(profiles, list(reach), bits, by, measures)
 
 
 def _add_to_groups(
-    clients: DataFrame,
-    steps: Sequence[str],
-    bits: DataFrame,
-    by: Sequence[str],
-    measures: Sequence[str],
-    spread: ClientSpread,
+    profiles: DataFrame, steps: Sequence[str], bits: DataFrame, by: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """The funnels, from masks that each stand for a number of `rows`: of clients, or else of so many `leads`."""
-    # A divided client is a profile of its own, in which its masks from all tasks are united.
-    alike = [F.when(F.isnull("divided"), F.col(step)).alias(f"alike_{step}") for step in steps]
-    sums = F.expr("sum(if(client_id IS NULL, 0, rows)) AS clients"), F.expr("sum(leads * rows) AS leads")
-    profiles = (
-        clients.withColumn("divided", F.when(spread.is_divided(), F.col("client_id")))
-        .groupBy("block", *by, "divided", *alike)
-        .agg(*(F.bit_or(step).alias(step) for step in steps), *sums)
-        .withColumn("clients", F.expr("if(divided IS NULL, clients, 1)"))
-    )
-    counts = {step: f"sum(if({step} & bit != 0, clients, 0))" for step in steps} | {"total_leads": "sum(leads)"}
+    """The funnels, from masks that each stand for a number of `rows`: of clients, or else of so many `leads`.
+
+    The more clients there are, the more masks differ. So each task adds its own to the groups, and only one row per
+    group leaves it. A `divided` client has rows of its own, and counts once however many tasks saw it.
+    """
+    key = [*bits.columns[:-2], *by]
+    sums = {step: f"sum(if({step} & bit != 0 AND NOT anonymous, rows, 0))" for step in steps}
+    counts = {step: f"sum(if(divided IS NULL, {step}, least({step}, 1)))" for step in steps}
+    sums["total_leads"], counts["total_leads"] = "sum(leads * rows)", "sum(total_leads)"
     return (
         profiles.join(F.broadcast(bits), "block")
         .where("users & bit != 0")
-        .groupBy(*bits.columns[:-2], *by)
+        .groupBy(*key, "divided")
+        .agg(*(F.expr(sums[measure]).alias(measure) for measure in measures))
+        .groupBy(*key)
         .agg(*(F.expr(counts[measure]).alias(measure) for measure in measures))
     )
 
@@ -175,9 +175,9 @@ def count_grains(
     flagged = dated.withColumns({**steps, "leads": leads, "is_divided": spread.is_divided()})
     profiles = tally_profiles(
         flagged, list(steps), levels, lambda rows: spread.deal(rows, ["label"]).join(F.broadcast(masks), "date")
-    )
+    ).select("*", *spread.client_marks())
     with narrow_arrow_rows(touches.sparkSession):
-        counted = materialize(_add_to_groups(profiles, list(steps), bits, by, measures, spread))
+        counted = materialize(_add_to_groups(profiles, list(steps), bits, by, measures))
     return split_by_grain(counted, grains)
 
 
