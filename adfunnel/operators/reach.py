@@ -21,7 +21,7 @@ from adfunnel.functions.scalars import lookup, total, totals
 from adfunnel.operators.client_profiles import tally_profiles
 from adfunnel.operators.funnel import CELL, MEASURES, STEPS
 from adfunnel.operators.periods import Timeframe
-from adfunnel.session import materialize, narrow_arrow_rows
+from adfunnel.session import materialize, narrow_arrow_rows, small_splits
 
 ALL = "all"
 # Groups that fit in one integer. More are spread over blocks, and a client has a row per block it touches.
@@ -176,7 +176,7 @@ def count_grains(
     profiles = tally_profiles(
         flagged, list(steps), levels, lambda rows: spread.deal(rows, ["label"]).join(F.broadcast(masks), "date")
     ).select("*", *spread.client_marks())
-    with narrow_arrow_rows(touches.sparkSession):
+    with narrow_arrow_rows(touches.sparkSession), small_splits(touches.sparkSession):
         counted = materialize(_add_to_groups(profiles, list(steps), bits, by, measures))
     return split_by_grain(counted, grains)
 

@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+SMALL_SPLIT = "32m"
 
 
 def session_builder(app_name: str = "adfunnel") -> SparkSession.Builder:
@@ -82,6 +84,22 @@ def narrow_arrow_rows(spark: SparkSession) -> Iterator[None]:
         context.setLocalProperty(ARROW_BATCH_BYTES, before)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in small splits meanwhile, unless the session sets a size of its own.
+
+    A task that feeds more than 200 others holds all it has read until it ends, at many times its size in the files.
+    """
+    if spark.conf.get(SPLIT_BYTES, None) is not None:
+        yield
+        return
+    spark.conf.set(SPLIT_BYTES, SMALL_SPLIT)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SPLIT_BYTES)
+
+
 @contextmanager
 def alongside(spark: SparkSession) -> Iterator[Callable[[Callable[[], Result]], Future]]:
     """A function that starts a Spark action while the block goes on.

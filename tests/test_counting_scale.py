@@ -28,3 +28,20 @@ def test_a_counting_task_hands_on_its_groups_and_not_its_clients_masks(spark, mo
     after_tally = capsys.readouterr().out.partition("MapInArrow")[0]
     shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*)", after_tally)
     assert shuffle_keys and all("period_start" in key and "users" not in key for key in shuffle_keys)
+
+
+def test_visits_are_counted_in_small_splits_unless_the_session_has_its_own_size(spark, monkeypatch):
+    setting, seen = "spark.sql.files.maxPartitionBytes", []
+
+    def note_size(_=None):
+        seen.append(spark.conf.get(setting, None))
+
+    watch_counting(spark, monkeypatch, note_size)
+    note_size()
+    spark.conf.set(setting, "4m")
+    try:
+        watch_counting(spark, monkeypatch, note_size)
+        note_size()
+    finally:
+        spark.conf.unset(setting)
+    assert seen == ["32m", None, "4m", "4m"]
