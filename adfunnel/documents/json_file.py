@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.frames import small_table
-from adfunnel.functions.json_text import json_scalar, list_nodes, node_json, object_nodes
+from adfunnel.functions.json_text import json_scalar, list_nodes, nesting_depth, node_json, object_nodes
 from adfunnel.session import materialize, materialize_measuring
 from adfunnel.sources.files import Files
 
@@ -184,8 +184,7 @@ def _locate_runs(lines: DataFrame, deepest: int) -> DataFrame:
 def _scalars(path: Column, members: Column) -> Column:
     """The scalars within some members of the container at `path`, at any depth, each with its own pointer as `key`.
 
-    The fold opens one level per step. It has a step for every opening bracket, which is never too few, and a step
-    that finds nothing left to open costs nothing.
+    The fold opens one level per step. Each step copies all that was found so far, so there is none to spare.
     """
 
     def is_container(node: Column) -> Column:
@@ -204,7 +203,7 @@ def _scalars(path: Column, members: Column) -> Column:
     whole = F.struct(path, F.concat(F.lit("{"), members, F.lit("}")), F.lit(False))
     done_and_pending = "array<array<struct<key: string, text: string, is_string: boolean>>>"
     start = F.array(F.array(), F.array(whole)).cast(done_and_pending)
-    steps = F.sequence(F.lit(0), F.regexp_count(members, F.lit(r"[{\[]")))
+    steps = F.sequence(F.lit(0), nesting_depth(members))
     return F.aggregate(steps, start, open_level, lambda state: F.flatten(state))
 
 

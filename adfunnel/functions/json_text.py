@@ -24,6 +24,17 @@ def mark_strings(json: Column) -> Column:
     return F.regexp_replace(json, _REST_OF_STRING, f'"{STRING_MARK}$1')
 
 
+def nesting_depth(json: Column) -> Column:
+    """The most objects and lists that are open at once. Brackets within strings don't count."""
+
+    def passed(state: Column, bracket: Column) -> Column:
+        depth = state[0] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, state[1]))
+
+    brackets = F.regexp_extract_all(F.regexp_replace(json, _REST_OF_STRING, ""), F.lit(r"[{}\[\]]"), 0)
+    return F.aggregate(brackets, F.lit([0, 0]), passed, lambda state: state[1])
+
+
 def _node(key: Column, text: Column, marked: Column) -> Column:
     is_string = marked.startswith(STRING_MARK).eqNullSafe(True)
     return F.struct(key.cast("string").alias("key"), text.alias("text"), is_string.alias("is_string"))
