@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.operators.funnel import CELL
+from adfunnel.operators.touch_packs import deal_in_packs, unpacked
 
 LABEL_PARTS = (*CELL, "campaign")
 # Bytes that never occur in UTF-8.
@@ -41,7 +42,7 @@ def _numbered_labels(labels: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, d
     """
     encoded = labels.dictionary_encode().combine_chunks()
     order = pc.sort_indices(encoded.dictionary)
-    split = pc.split_pattern(encoded.dictionary.take(order), _SEPARATOR, max_splits=len(CELL))
+    split = pc.split_pattern(encoded.dictionary.take(order).cast(pa.binary()), _SEPARATOR, max_splits=len(CELL))
     parts = [pc.list_element(split, place) for place in range(len(LABEL_PARTS))]
     cells = pc.binary_join_element_wise(*parts[:-1], _SEPARATOR)
     texts = [pc.if_else(pc.equal(part, _NULL), None, part).view(pa.string()) for part in parts]
@@ -54,6 +55,7 @@ def tally_profiles(
     steps: Sequence[str],
     levels: Mapping[bool, Sequence[int]],
     arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The number of `rows` per `block`, cell, campaign and masks of `steps`, with the `client_id` of one of them.
 
@@ -61,12 +63,14 @@ def tally_profiles(
     the block, and all those of a client are in one partition, unless the client `is_divided`; such a client shares no
     profile. `levels` gives each block's bits that are counted by campaign, and those that aren't. Touches with `leads`
     are also tallied by their own mask, without a client.
+
+    Given a number of `tasks`, `arrange` only names each touch's partition as its `task`, and it goes there in a pack.
     """
     flags = [*steps, "is_divided"]
 
     def tally(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         clients = rows["client_id"].dictionary_encode("encode").combine_chunks()
-        label, cell_of, texts = _numbered_labels(rows["label"].cast(pa.binary()))
+        label, cell_of, texts = _numbered_labels(rows["label"])
         client, code = clients.indices.to_numpy(), rows["code"].to_numpy()
         owner = client.astype(np.int64) * ((code.max() >> len(flags)) + 1) + (code >> len(flags))
         order = np.argsort(owner * len(cell_of) + label)
@@ -112,7 +116,9 @@ def tally_profiles(
 
     names = ", ".join(f"{name} string" for name in (*LABEL_PARTS, "client_id"))
     figures = ", ".join(f"{name} bigint" for name in (*steps, "leads", "rows"))
-    narrow = arrange(_narrowed(touches, flags)).selectExpr(
-        "label", "client_id", f"shiftleft(block, {len(flags)}) | flags AS code", "mask", "leads"
-    )
-    return narrow.mapInArrow(tally_partition, f"block int, {names}, {figures}")
+    schema, arranged = f"block int, {names}, {figures}", arrange(_narrowed(touches, flags))
+    narrow = ["label", "client_id", f"shiftleft(block, {len(flags)}) | flags AS code", "mask", "leads"]
+    if tasks is None:
+        return arranged.selectExpr(*narrow).mapInArrow(tally_partition, schema)
+    packs = deal_in_packs(arranged.selectExpr(*narrow, "task"), tasks)
+    return packs.mapInArrow(lambda batches: tally_partition(map(unpacked, batches)), schema)

@@ -87,8 +87,14 @@ class ClientSpread:
 
     def deal(self, touches: DataFrame, by: Sequence[str]) -> DataFrame:
         """The touches, shuffled by a `lot` that is the same for all those of an undivided client."""
-        place = F.xxhash64("client_id", F.when(self.is_divided(), F.xxhash64("date", *by)))
-        return touches.withColumn("lot", F.pmod(place, self.tasks * LOTS_PER_TASK)).repartition(self.tasks, "lot")
+        return touches.withColumn("lot", self._place(by, self.tasks * LOTS_PER_TASK)).repartition(self.tasks, "lot")
+
+    def address(self, touches: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The touches, not yet shuffled, with a `task` that is the same for all those of an undivided client."""
+        return touches.withColumn("task", self._place(by, self.tasks).cast("int"))
+
+    def _place(self, by: Sequence[str], places: int) -> Column:
+        return F.pmod(F.xxhash64("client_id", F.when(self.is_divided(), F.xxhash64("date", *by))), places)
 
 
 def count_groups(
@@ -173,9 +179,11 @@ def count_grains(
     steps |= {step: F.expr(f"({STEPS[step]} > 0) IS TRUE") for step in measures if step in STEPS}
     leads = F.expr("coalesce(lead_count, 0L)" if "total_leads" in measures else "0L")
     flagged = dated.withColumns({**steps, "leads": leads, "is_divided": spread.is_divided()})
-    profiles = tally_profiles(
-        flagged, list(steps), levels, lambda rows: spread.deal(rows, ["label"]).join(F.broadcast(masks), "date")
-    ).select("*", *spread.client_marks())
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        return spread.address(rows, ["label"]).join(F.broadcast(masks), "date")
+
+    profiles = tally_profiles(flagged, list(steps), levels, arrange, spread.tasks).select("*", *spread.client_marks())
     with narrow_arrow_rows(touches.sparkSession), small_splits(touches.sparkSession):
         counted = materialize(_add_to_groups(profiles, list(steps), bits, by, measures))
     return split_by_grain(counted, grains)

@@ -30,6 +30,13 @@ def test_a_counting_task_hands_on_its_groups_and_not_its_clients_masks(spark, mo
     assert shuffle_keys and all("period_start" in key and "users" not in key for key in shuffle_keys)
 
 
+def test_touches_cross_their_shuffle_in_packs(spark, monkeypatch, capsys):
+    watch_counting(spark, monkeypatch, lambda rows: rows.explain())
+    plan = capsys.readouterr().out
+    *_, first_shuffled = re.findall(r"- Exchange .*\n(.*)", plan)
+    assert "MapInArrow pack_partition" in first_shuffled
+
+
 def test_visits_are_counted_in_small_splits_unless_the_session_has_its_own_size(spark, monkeypatch):
     setting, seen = "spark.sql.files.maxPartitionBytes", []
 
