@@ -120,5 +120,5 @@ def tally_profiles(
     narrow = ["label", "client_id", f"shiftleft(block, {len(flags)}) | flags AS code", "mask", "leads"]
     if tasks is None:
         return arranged.selectExpr(*narrow).mapInArrow(tally_partition, schema)
-    packs = deal_in_packs(arranged.selectExpr(*narrow, "task"), tasks)
+    packs = deal_in_packs(arranged.selectExpr(*narrow, "task"), tasks, len(flags))
     return packs.mapInArrow(lambda batches: tally_partition(map(unpacked, batches)), schema)

@@ -32,6 +32,21 @@ def _cut(data: bytes, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def _merged(touches: pa.RecordBatch, flag_bits: int) -> pa.RecordBatch:
+    """The touches, of which one without leads only adds its flags to the one before, if all else is equal.
+
+    The touches of a visit follow one another, and those in one vertical have the same label.
+    """
+    code, mask = touches["code"].to_numpy(), touches["mask"].to_numpy()
+    repeats = (np.diff(code >> flag_bits, prepend=-1) == 0) & (touches["leads"].to_numpy() == 0)
+    repeats[1:] &= mask[1:] == mask[:-1]
+    for texts in touches["label"], touches["client_id"]:
+        repeats[1:] &= pc.equal(texts[1:], texts[:-1]).fill_null(False).to_numpy(zero_copy_only=False)
+    firsts = np.flatnonzero(~repeats)
+    codes = pa.array(np.bitwise_or.reduceat(code, firsts))
+    return touches.drop_columns("code").take(firsts).append_column("code", codes)
+
+
 def _packed(touches: pa.Table) -> pa.RecordBatch:
     labels = touches["label"].cast(pa.binary()).dictionary_encode().combine_chunks()
     task, label = touches["task"].to_numpy(), labels.indices.to_numpy()
@@ -73,14 +88,17 @@ def unpacked(packs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(texts | {name: numbers[name] for name in _NUMBERS.names[1:]})
 
 
-def deal_in_packs(touches: DataFrame, tasks: int, gathered_rows: int = GATHERED_ROWS) -> DataFrame:
-    """Packs of the touches' `label`, `client_id`, `code`, `mask` and `leads`, in the partition that is their `task`."""
+def deal_in_packs(touches: DataFrame, tasks: int, flag_bits: int = 0, gathered_rows: int = GATHERED_ROWS) -> DataFrame:
+    """Packs of the touches' `label`, `client_id`, `code`, `mask` and `leads`, in the partition that is their `task`.
+
+    The lowest `flag_bits` of a code are flags. Neighbours that count as one touch with the flags of both are merged.
+    """
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, rows = [], 0
         for batch in batches:
-            gathered.append(batch)
-            rows += len(batch)
+            gathered.append(_merged(batch, flag_bits))
+            rows += len(gathered[-1])
             if rows >= gathered_rows:
                 yield _packed(pa.Table.from_batches(gathered))
                 gathered, rows = [], 0

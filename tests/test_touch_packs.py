@@ -1,4 +1,4 @@
-"""Packs carry every touch to its task unchanged, in few rows. All ids and labels are made up."""
+"""Packs carry all that is counted of the touches to their tasks, in few rows. All ids and labels are made up."""
 
 from collections import Counter
 
@@ -37,3 +37,19 @@ def test_packs_are_few_and_bounded_however_many_touches_a_task_reads(spark):
     sizes = [sum(pack.label_rows) for pack in packs.collect()]
     assert sum(sizes) == 55_000 and max(sizes) == PACK_ROWS and len(sizes) < 500
     assert deal_in_packs(touches.where("client_id = ''"), tasks=3).isEmpty()
+
+
+def test_neighbours_are_merged_only_where_no_count_can_tell(spark):
+    merging = [(b"x", "a", 0b001, 1, 3), (b"x", "a", 0b010, 1, 0), (b"x", "a", 0b001, 1, 0)]
+    staying = [
+        (b"x", "a", 0b001, 1, 3),
+        (b"x", "a", 0b101, 1, 0),
+        (b"x", "a", 0b101, 2, 0),
+        (b"y", "a", 0b101, 2, 0),
+        (b"y", "", 0b101, 2, 0),
+        (b"y", None, 0b101, 2, 0),
+    ]
+    touches = small_table(spark, [(*touch, 0) for touch in merging + staying], SCHEMA).coalesce(1)
+    (packs,) = deal_in_packs(touches, tasks=1, flag_bits=2).toArrow().to_batches()
+    arrived = Counter(tuple(touch.values()) for touch in unpacked(packs).to_pylist())
+    assert arrived == Counter([(b"x", "a", 0b011, 1, 3), *staying])
